@@ -1,0 +1,58 @@
+"""Size checks that choose between plans. The choice never changes a result.
+
+Two session settings steer them:
+
+``spark.ledgersieve.sliceRows``
+    how many rows of one group a task may be given before the group is split;
+``spark.ledgersieve.broadcastRows``
+    how many rows a computed lookup table may have and still be broadcast.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgersieve.sources.storage import staged
+
+SLICE_ROWS_SETTING = "spark.ledgersieve.sliceRows"
+BROADCAST_ROWS_SETTING = "spark.ledgersieve.broadcastRows"
+
+_STORED_BYTES_PER_ROW = 64
+_MAX_BROADCAST_BYTES = 64 << 20
+
+
+def slice_rows(spark: SparkSession) -> int:
+    """The number of rows of one group that a single task handles comfortably."""
+    return int(spark.conf.get(SLICE_ROWS_SETTING, "500000"))
+
+
+def input_bytes(df: DataFrame) -> int:
+    """The size of the largest table that ``df`` reads, without running a job; huge if unknown."""
+    tables = df._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(tables.apply(i).stats().sizeInBytes()) for i in range(tables.size()))
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether each input of ``df`` is no more than one task's work, so that skew cannot matter."""
+    return input_bytes(df) <= slice_rows(df.sparkSession) * _STORED_BYTES_PER_ROW
+
+
+def reusable(df: DataFrame) -> DataFrame:
+    """Prepare ``df`` for several passes: stage it, unless computing it again is cheaper."""
+    return df if is_small(df) else staged(df)
+
+
+def pinned(df: DataFrame) -> DataFrame:
+    """Compute a table of a few rows now. The caller must know that their number is bounded."""
+    return df.sparkSession.createDataFrame(df.toArrow(), df.schema)
+
+
+def broadcastable(table: DataFrame) -> DataFrame | None:
+    """``table`` marked for broadcast if it proves small enough, else None."""
+    if is_small(table):
+        return F.broadcast(table)
+    spark = table.sparkSession
+    max_rows = int(spark.conf.get(BROADCAST_ROWS_SETTING, "100000"))
+    rows = table.limit(max_rows + 1).toArrow()
+    if rows.num_rows > max_rows or rows.nbytes > _MAX_BROADCAST_BYTES:
+        return None
+    return F.broadcast(spark.createDataFrame(rows, table.schema))

@@ -1,0 +1,85 @@
+"""Records of CSV files too large for one task, although their cells may hold line breaks.
+
+Spark splits a text file into blocks of lines. Whether a block begins inside a quoted cell follows
+from the number of quoting toggles in the blocks before it, a table of one row per block. The lines
+that finish a record are handed back to the block where it began. That gives *chunks* of whole
+records, which are assembled and numbered independently.
+"""
+
+from pyspark.sql import DataFrame
+
+from ledgersieve.functions.sql import extend, named
+from ledgersieve.operators.sizing import broadcastable
+from ledgersieve.sources.csv_syntax import cells, toggles_quoting
+from ledgersieve.sources.storage import staged
+
+# A quote that stays open for this long is taken to be broken, so that no chunk grows without bound.
+_MAX_OPEN_BYTES = 256 << 20
+
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_EARLIER_BLOCKS = f"OVER (PARTITION BY file_path ORDER BY block {_EARLIER})"
+_ALONG_CHUNK = "PARTITION BY file_path, chunk ORDER BY block, line_id"
+
+
+def records(text: DataFrame) -> DataFrame:
+    """``file_path``, ``record_no``, ``text`` and ``header`` from a text source of LF-ended lines."""
+    # Blocks and line ids depend on the cluster's size at the time, so they are fixed by staging.
+    lines = staged(
+        text.select(
+            *named(
+                file_path="_metadata.file_path",
+                block="_metadata.file_block_start",
+                line_id="monotonically_increasing_id()",
+                line="value",
+                toggles=f"int({toggles_quoting('value')})",
+                empty="value IN ('', '\\r')",
+            )
+        )
+    )
+    chunked = _in_chunks(lines)
+    numbered = _numbered(chunked)
+    sizes = numbered.groupBy("file_path", "chunk").agg(*named(records="max(position)"))
+    earlier = f"sum(records) OVER (PARTITION BY file_path ORDER BY chunk {_EARLIER})"
+    chunks = staged(extend(sizes, earlier=f"coalesce({earlier}, 0)").drop("records"))
+    first_chunks = _join(chunked, chunks.where("earlier = 0"), ["file_path", "chunk"])
+    headers = _assembled(_numbered(first_chunks).where("position = 1")).select(
+        "file_path", *named(header=cells("text"))
+    )
+    placed = _join(_assembled(numbered), chunks.join(headers, "file_path"), ["file_path", "chunk"])
+    with_numbers = extend(placed, record_no="earlier + position - 1")
+    return with_numbers.where("record_no > 0").select("file_path", "header", "record_no", "text")
+
+
+def _in_chunks(lines: DataFrame) -> DataFrame:
+    """Add ``chunk``, the block in which the line's record begins."""
+    blocks = lines.groupBy("file_path", "block").agg(
+        *named(toggle_count="sum(toggles)", first_toggle="min(IF(toggles = 1, line_id, NULL))")
+    )
+    blocks = extend(blocks, open=f"coalesce(sum(toggle_count) {_EARLIER_BLOCKS}, 0) % 2 = 1")
+    has_record_end = "NOT open OR first_toggle IS NOT NULL"
+    blocks = extend(blocks, home=f"max(IF({has_record_end}, block, NULL)) {_EARLIER_BLOCKS}")
+    continues = (
+        f"open AND block - home <= {_MAX_OPEN_BYTES} AND (line_id > first_toggle) IS NOT TRUE"
+    )
+    placed = _join(lines, blocks, ["file_path", "block"])
+    return placed.select(*lines.columns, *named(chunk=f"IF({continues}, home, block)"))
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Drop empty lines between records, and add the ``position`` of each record in its chunk."""
+    toggles_before = f"sum(toggles) OVER ({_ALONG_CHUNK} ROWS UNBOUNDED PRECEDING) - toggles"
+    kept = extend(lines, continues=f"({toggles_before}) % 2 = 1").where("continues OR NOT empty")
+    starts = f"count_if(NOT continues) OVER ({_ALONG_CHUNK} ROWS UNBOUNDED PRECEDING)"
+    return extend(kept, position=starts)
+
+
+def _assembled(lines: DataFrame) -> DataFrame:
+    joined = "array_join(sort_array(collect_list(struct(block, line_id, line))).line, '\\n')"
+    whole = lines.groupBy("file_path", "chunk", "position").agg(*named(text=joined))
+    return extend(whole, text="IF(endswith(text, '\\r'), left(text, length(text) - 1), text)")
+
+
+def _join(rows: DataFrame, per_block: DataFrame, keys: list[str]) -> DataFrame:
+    """Blocks are of even size, so the join is free of skew where it cannot be a broadcast."""
+    small = broadcastable(per_block)
+    return rows.join(per_block if small is None else small, keys)

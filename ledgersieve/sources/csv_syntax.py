@@ -1,0 +1,41 @@
+"""SQL that cuts CSV text into records and cells.
+
+The patterns never backtrack, so they run in linear time and constant stack on cells of any length.
+A quote in the middle of a cell, or one that is never closed, is an ordinary character.
+"""
+
+from ledgersieve.functions.sql import literal
+
+_BYTE_ORDER_MARK = literal(chr(0xFEFF))
+
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_CELL = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n|\z))*+"
+# A record starts after a line feed, is not an empty line, and stops before its own line end.
+_RECORD = literal(rf"(?<![^\n])(?!\r?(?:\n|\z)){_CELL}(?:,{_CELL})*+")
+_CELL_AFTER_COMMA = literal(rf",((?:{_QUOTED})?+[^,]*+)")
+_QUOTE_AT_CELL_EDGE = literal(r'(?:\A|,)"|"(?:,|\r?\z)')
+
+
+def without_byte_order_mark(text: str) -> str:
+    """The start of a file without its byte-order mark."""
+    return f"IF(startswith({text}, {_BYTE_ORDER_MARK}), substring({text}, 2), {text})"
+
+
+def records(content: str) -> str:
+    """The records of a whole file, header included, without their line ends."""
+    return f"regexp_extract_all({content}, {_RECORD}, 0)"
+
+
+def cells(record: str) -> str:
+    """The cells of one record, unquoted."""
+    enclosed = """length(cell) > 1 AND startswith(cell, '"') AND endswith(cell, '"')"""
+    inner = """replace(substring(cell, 2, length(cell) - 2), '""', '"')"""
+    written = f"regexp_extract_all(',' || {record}, {_CELL_AFTER_COMMA})"
+    unquoted = f"transform({written}, cell -> IF({enclosed}, {inner}, cell))"
+    return f"""IF(contains({record}, '"'), {unquoted}, split({record}, ','))"""
+
+
+def toggles_quoting(line: str) -> str:
+    """Whether a line opens a quoted cell without closing it, or the other way around."""
+    quotes = f"""octet_length({line}) - octet_length(replace({line}, '"', ''))"""
+    return f"(({quotes}) % 2 = 1 AND {line} RLIKE {_QUOTE_AT_CELL_EDGE})"

@@ -1,0 +1,151 @@
+"""Folders on the cluster's shared file system: scratch space and replaceable outputs.
+
+Everything goes through the session's Hadoop file systems, so any scheme that Spark can write to
+works here too.
+"""
+
+import re
+import tempfile
+import time
+from collections.abc import Callable
+from urllib.parse import unquote
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+_CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+class Location:
+    """A file or folder, with the few operations that DataFrame readers and writers lack."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path or "/")
+        self._system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self._hadoop_path.getName()
+
+    @property
+    def uri(self) -> str:
+        return self._system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
+    @property
+    def parent(self) -> "Location":
+        qualified = self._system.makeQualified(self._hadoop_path)
+        return Location(self.spark, qualified.getParent().toString())
+
+    def exists(self) -> bool:
+        return self._system.exists(self._hadoop_path)
+
+    def is_folder(self) -> bool:
+        return self._system.isDirectory(self._hadoop_path)
+
+    def children(self) -> list[str]:
+        """The names in this folder, sorted; none if it does not exist."""
+        if not self.is_folder():
+            return []
+        entries = self._system.listStatus(self._hadoop_path)
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._hadoop_path)
+
+    def make_temporary_folder(self, label: str) -> "Location":
+        """Make a new subfolder that is removed again when the application ends."""
+        folder = self / f"{label}-{uuid4().hex}"
+        folder.make_folder()
+        folder._system.deleteOnExit(folder._hadoop_path)
+        return folder
+
+    def move_to(self, target: "Location") -> None:
+        """Rename; refuses a target that exists."""
+        if target.exists() or not self._system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
+    def read_text(self) -> str:
+        stream = self._system.open(self._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Create a small file that appears whole or not at all; refuses to replace one."""
+        draft = self.parent / f"_draft-{uuid4().hex}"
+        stream = self._system.create(draft._hadoop_path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        draft.move_to(self)
+
+
+def literal_path(uri: str) -> str:
+    """A file's URI as a path that Spark's readers take literally instead of as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    context = spark.sparkContext
+    root = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not root:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {_CHECKPOINT_SETTING} to a folder that all executors share")
+        root = tempfile.gettempdir()
+    return Location(spark, root).make_temporary_folder(f"ledgersieve-{label}").path
+
+
+def staged(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into shared scratch space, where it outlives any lost executor."""
+    spark = df.sparkSession
+    path = f"{scratch_folder(spark, 'stage')}/rows"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def replace_output(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` fill a new folder, and put that in the place of any earlier output.
+
+    The earlier output stays readable until the new one is complete. It is never deleted: it moves
+    to ``_replaced`` beside it, for the operator's retention rules. A path that holds anything
+    other than Spark output is refused.
+    """
+    target = Location(spark, path)
+    if not target.exists():
+        write(target.path)
+        return
+    if not target.is_folder() or not all(map(_is_spark_output, target.children())):
+        raise FileExistsError(f"{path} holds something other than earlier output")
+    stamp = f"{target.name}-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid4().hex[:8]}"
+    incoming, replaced = target.parent / f"_incoming-{stamp}", target.parent / "_replaced"
+    write(incoming.path)
+    replaced.make_folder()
+    target.move_to(replaced / stamp)
+    incoming.move_to(target)
+
+
+def save_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet in the place of earlier output, and return the written table."""
+    spark = df.sparkSession
+    rows = df.hint("rebalance", partition_by) if partition_by else df
+    replace_output(spark, path, lambda folder: rows.write.parquet(folder, partitionBy=partition_by))
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def require_complete(spark: SparkSession, path: str) -> None:
+    """Refuse a folder whose writer has not finished. A single file counts as complete."""
+    location = Location(spark, path)
+    if location.is_folder() and not (location / "_SUCCESS").exists():
+        raise OSError(f"{path} is incomplete: it has no _SUCCESS marker")
+
+
+def _is_spark_output(name: str) -> bool:
+    return name.startswith(("part-", ".part-", "_", "._")) or "=" in name

@@ -1,0 +1,158 @@
+"""A partitioned Parquet table that is updated safely, a few partitions at a time.
+
+Overwriting partitions in place can lose them: a job that stops between deleting the old files and
+publishing the new ones leaves neither. Here an update writes a new folder and then one small commit
+file, which lists the current folders of every partition together with the job's own notes, such as
+the last batch it applied. Data and notes thus change at the same instant, and an update that stops
+early changes nothing.
+
+A table has one writer at a time. No file is ever deleted; ``unused_folders`` lists what may go.
+"""
+
+import json
+from collections.abc import Iterable, Mapping, Sequence
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from ledgersieve.functions.sql import extend, is_in, named
+from ledgersieve.sources.storage import Location
+
+_PART = "_part"
+
+
+class StoredTable:
+    """The table under ``path``, whose rows are filed by the SQL expression ``partition``.
+
+    Partition values are never null, are fit for a folder name, and are few: days or bucket numbers.
+    Without ``partition`` the table is a single one. Readers can always leave it out.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition: str | None = None):
+        self.spark = spark
+        self._partition = partition and f"string({partition})"
+        self._root = Location(spark, path)
+        self._state = {"version": 0, "partitions": {}, "notes": {}}
+        commits = [name for name in (self._root / "commits").children() if name.endswith(".json")]
+        if commits:
+            self._state = json.loads((self._root / f"commits/{commits[-1]}").read_text())
+
+    @property
+    def exists(self) -> bool:
+        return self._state["version"] > 0
+
+    @property
+    def notes(self) -> Mapping[str, Any]:
+        """What the updates so far have recorded about themselves."""
+        return self._state["notes"]
+
+    @property
+    def partitions(self) -> Mapping[str, Sequence[str]]:
+        """The current folders of each partition, relative to the table's path."""
+        return self._state["partitions"]
+
+    def touched_by(self, rows: DataFrame) -> list[str]:
+        """The existing partitions in which some of ``rows`` would be filed."""
+        if not self._partition or not self.partitions:
+            return list(self.partitions)
+        names = rows.selectExpr(self._partition).distinct().collect()
+        return [name for (name,) in names if name in self.partitions]
+
+    def within(self, partitions: Iterable[str], rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` that would be filed in the given partitions."""
+        return rows.where(is_in(self._partition, partitions))
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The current rows of the given partitions, or of all. Later updates do not affect them."""
+        names = self.partitions if partitions is None else partitions
+        return self._read(folder for name in names for folder in self.partitions.get(name, ()))
+
+    def last_written(self) -> DataFrame:
+        """The rows that the latest update wrote."""
+        return self._read(self._state.get("written", ()))
+
+    def append(self, rows: DataFrame, **notes: Any) -> None:
+        """Add rows, and record ``notes`` in the same commit."""
+        self.replace([], rows, **notes)
+
+    def replace(self, partitions: Iterable[str], rows: DataFrame, **notes: Any) -> None:
+        """Empty the given partitions and add ``rows``, recording ``notes`` in the same commit."""
+        version = self._state["version"] + 1
+        batch = f"data/{version:08d}-{uuid4().hex[:8]}"
+        written = self._write(rows, batch)
+        emptied = set(partitions)
+        current = {name: kept for name, kept in self.partitions.items() if name not in emptied}
+        for name, folder in written.items():
+            current[name] = [*current.get(name, ()), folder]
+        state = {
+            "version": version,
+            "schema": rows.schema.jsonValue(),
+            "partitions": current,
+            "written": list(written.values()),
+            "notes": {**self.notes, **notes},
+        }
+        (self._root / f"commits/{version:08d}.json").create_text(json.dumps(state))
+        self._state = state
+
+    def merge(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        combine: Mapping[str, str],
+        touched: Sequence[str] | None = None,
+        **notes: Any,
+    ) -> None:
+        """Insert rows with new keys, and fold the others into the stored ones.
+
+        ``combine`` has the SQL aggregate for each other column. A caller that already knows the
+        ``touched`` partitions saves a pass by naming them.
+        """
+        touched = self.touched_by(rows) if touched is None else touched
+        together = rows.unionByName(self.read(touched)) if self.exists else rows
+        merged = together.groupBy(*keys).agg(*named(**combine))
+        # Sums widen their type, while the files of all updates have to share one schema.
+        same_types = {name: f"CAST({name} AS {kind})" for name, kind in rows.dtypes}
+        self.replace(touched, merged.select(*named(**same_types)), **notes)
+
+    def compact(self, max_folders: int = 8) -> None:
+        """Rewrite the partitions that appends have spread over more than ``max_folders``."""
+        crowded = [name for name, folders in self.partitions.items() if len(folders) > max_folders]
+        if crowded:
+            self.replace(crowded, self.read(crowded))
+
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced or unfinished updates, which can go once no job is using the table."""
+        current = {folder for folders in self.partitions.values() for folder in folders}
+        folders = []
+        for name in (self._root / "data").children():
+            folders += self._partition_folders(f"data/{name}").values() or [f"data/{name}"]
+        return [f"{self._root.path}/{folder}" for folder in folders if folder not in current]
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        if not self.exists:
+            raise FileNotFoundError(f"nothing has been committed to {self._root.path}")
+        reader = self.spark.read.schema(StructType.fromJson(self._state["schema"]))
+        return reader.parquet(*(f"{self._root.path}/{folder}" for folder in folders))
+
+    def _write(self, rows: DataFrame, batch: str) -> dict[str, str]:
+        """Write a new batch of files, and return the folder of each partition in it."""
+        path = f"{self._root.path}/{batch}"
+        if not self._partition:
+            rows.write.parquet(path)
+            return {"all": batch}
+        # Rebalancing gives each partition few files, and splits a partition too big for one task.
+        filed = extend(rows, **{_PART: self._partition}).hint("rebalance", _PART)
+        filed.write.partitionBy(_PART).parquet(path)
+        return self._partition_folders(batch)
+
+    def _partition_folders(self, batch: str) -> dict[str, str]:
+        prefix = f"{_PART}="
+        names = [name for name in (self._root / batch).children() if name.startswith(prefix)]
+        return {name.removeprefix(prefix): f"{batch}/{name}" for name in names}
+
+
+def day_order(day: str) -> tuple[int, ...]:
+    """A sort key for partitions named after dates, valid for years of any sign and length."""
+    return tuple(map(int, day.rsplit("-", 2)))
