@@ -77,12 +77,9 @@ def _spent_per_slice(rows: DataFrame, slices: Slices, limit: int) -> DataFrame:
     later rows that exceed what is left of the limit, which is nearly all of them.
     """
     in_time = slices.order
-    pending = (
-        slices.assign(rows)
-        .where(f"{SLICE} > 0 AND __spend > 0")
-        .select(*_KEYS, *in_time, "__spend", *named(__home=SLICE, __settled="0L"))
-    )
-    spent = []
+    hot = slices.assign(rows).where(f"{SLICE} > 0")
+    pending = hot.select(*_KEYS, *in_time, "__spend", *named(__home=SLICE, __settled="0L"))
+    spent = [pinned(extend(pending.select(*_KEYS, "__home").distinct(), __accepted="0L"))]
     while True:
         pending = staged(pending.where(f"__settled + __spend <= {literal(limit)}"))
         step = Slices(pending, _KEYS, in_time)

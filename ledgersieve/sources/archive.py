@@ -36,7 +36,8 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> str:
                 system.move(draft, f"{root}/{name.as_py()}")
             yield batch.select(["name"])
 
-    encoded = "replace(replace(url_encode(file_name), '+', '%20'), '*', '%2A')"
+    # Dots are encoded too, or a name that ends in .gz would be taken for a compressed file.
+    encoded = r"regexp_replace(replace(url_encode(file_name), '+', '%20'), '[.](?!csv$)', '%2E')"
     name = f"IF(length({encoded}) <= {_LONGEST_NAME}, {encoded}, sha2(file_name, 256))"
     files = deliveries.selectExpr(f"concat(file_id, '__', {name}) AS name", "content")
     files.mapInArrow(write, "name string").write.format("noop").mode("append").save()
