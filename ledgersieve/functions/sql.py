@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 def quoted(column: str) -> str:
     """A column name as an identifier, whatever characters it holds."""
-    return "`" + column.replace("`", "``") + "`"
+    name = "`" + column.replace("`", "``") + "`"
+    return f"IDENTIFIER({literal(name)})" if "${" in column else name
 
 
 def literal(value: str | int | float | None) -> str:

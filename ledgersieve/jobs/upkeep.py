@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.functions import clock
 from ledgersieve.functions.parsing import is_blank
-from ledgersieve.functions.sql import extend, literal, named
-from ledgersieve.operators.validation import validate, validate_alone
+from ledgersieve.functions.sql import extend, literal, named, quoted
+from ledgersieve.operators.validation import validate_alone
+from ledgersieve.operators.versions import validate_as_of
 from ledgersieve.policy import SHIPPED, Policy, PolicyVersion
 from ledgersieve.schema import VERDICT_COLUMNS
+from ledgersieve.sources.policies import version_as_json, version_from_json
 from ledgersieve.sources.stored_table import StoredTable, day_order
 
 _TX_DATE = clock.utc_date("timestamp")
@@ -28,7 +30,18 @@ LATEST_COLUMNS = (
     "validation_status",
     "violated_rules",
 )
-_ID_BUCKETS = 16
+_ONE_DELIVERY = {
+    "row": f"struct({', '.join(LATEST_COLUMNS)})",
+    "first_ingest_seq": "ingest_seq",
+    "first_load_date": "load_date",
+    "deliveries": "1L",
+}
+_COMBINE_DELIVERIES = {
+    "row": "max(row)",
+    "first_ingest_seq": "min(first_ingest_seq)",
+    "first_load_date": "min(first_load_date)",
+    "deliveries": "sum(deliveries)",
+}
 
 
 def delivery_dates(transactions: DataFrame) -> list[str]:
@@ -49,16 +62,54 @@ def apply_deliveries(transactions: DataFrame, path: str, policy: Policy = SHIPPE
     """Add the deliveries that the results table under ``path`` has not seen yet.
 
     A late row raises the totals of the rows that follow it in its account's day, so the days that
-    the new rows fall on are judged again. All other days are neither read nor written.
+    the new rows fall on are judged again. All other days are neither read nor written. ``policy``
+    applies wherever no version has been backfilled.
     """
     table = StoredTable(transactions.sparkSession, path, _BY_DAY)
-    new, applied = _not_applied(transactions, table)
+    new, applied = _not_applied(transactions, delivery_dates(transactions), table)
     if new is None:
         return table
-    days = table.touched_by(new)
-    rows = new.unionByName(table.read(days).select(*new.columns)) if days else new
-    results = validate(rows, policy, total_as="daily_accumulated_usd", reasons=False)
-    table.replace(days, extend(results, tx_date=_TX_DATE), deliveries=applied)
+    rows = extend(new, previous_status="string(NULL)")
+    if days := table.touched_by(new):
+        backfilled = named(previous_status="IF(policy_id IS NULL, NULL, previous_status)")
+        rows = rows.union(table.read(days).select(*map(quoted, new.columns), *backfilled))
+    results = extend(
+        validate_as_of(rows, _backfilled_versions(table), policy),
+        previous_status="coalesce(previous_status, validation_status)",
+        tx_date=_TX_DATE,
+    )
+    table.replace(days, results, deliveries=applied)
+    return table
+
+
+def backfill(spark: SparkSession, path: str, version: PolicyVersion) -> StoredTable:
+    """Judge the results table under ``path`` again from the moment ``version`` took effect.
+
+    Those rows get its ``policy_id`` and keep their former status as ``previous_status``. Earlier
+    days are left alone, and the stored day totals still hold. Versions must come in their order.
+    """
+    table = StoredTable(spark, path)
+    earlier = _backfilled_versions(table)
+    if any(other.policy_id == version.policy_id for other in earlier):
+        return table
+    if any(other.precedence > version.precedence for other in earlier):
+        raise ValueError(f"a later version than {version.policy_id} has been backfilled already")
+    first_day = day_order(clock.utc_date_text(version.effective_from))
+    dated = [name for name in table.partitions if not name.startswith(_UNDATED)]
+    days = [day for day in dated if day_order(day) >= first_day]
+
+    stored = table.read(days)
+    revised = [*VERDICT_COLUMNS, "policy_id", "previous_status"]
+    before = extend(stored, __before=f"struct({', '.join(revised)})").drop(*revised)
+    after = extend(
+        validate_alone(before, version.policy, supplied_total="daily_accumulated_usd", reasons=False),
+        policy_id=literal(version.policy_id),
+        previous_status="__before.validation_status",
+    )
+    reached = f"timestamp >= {clock.instant_at(version.effective_from)}"
+    rows = extend(after, **{name: f"IF({reached}, {name}, __before.{name})" for name in revised})
+    history = [version_as_json(applied) for applied in (*earlier, version)]
+    table.replace(days, rows.select(*map(quoted, stored.columns)), policies=history)
     return table
 
 
@@ -69,26 +120,24 @@ def upsert_latest(results: DataFrame, output: str) -> None:
     without an id go to the table ``quarantine`` under ``output``.
     """
     spark = results.sparkSession
-    without_id = is_blank("transaction_id")
+    dates, without_id = delivery_dates(results), is_blank("transaction_id")
 
     quarantine = StoredTable(spark, f"{output}/quarantine")
-    new, applied = _not_applied(results, quarantine)
+    new, applied = _not_applied(results, dates, quarantine)
     if new is not None:
         quarantine.append(new.where(without_id), deliveries=applied)
 
-    latest = StoredTable(spark, f"{output}/latest", f"pmod(xxhash64(transaction_id), {_ID_BUCKETS})")
-    new, applied = _not_applied(results, latest)
+    # Ids are filed by their first delivery. Resends are few and mostly recent, so a run reads the
+    # stored ids but rewrites only the deliveries that hold a resent one.
+    latest = StoredTable(spark, f"{output}/latest", "first_load_date")
+    new, applied = _not_applied(results, dates, latest)
     if new is not None:
-        single = named(
-            row=f"struct({', '.join(LATEST_COLUMNS)})", first_ingest_seq="ingest_seq", deliveries="1L"
-        )
-        combine = {
-            "row": "max(row)",
-            "first_ingest_seq": "min(first_ingest_seq)",
-            "deliveries": "sum(deliveries)",
-        }
-        rows = new.where(f"NOT {without_id}").select("transaction_id", *single)
-        latest.merge(rows, ["transaction_id"], combine, deliveries=applied)
+        rows = new.where(f"NOT {without_id}").select("transaction_id", *named(**_ONE_DELIVERY))
+        touched = []
+        if latest.exists:
+            ids = rows.select("transaction_id").distinct()
+            touched = latest.touched_by(latest.read().join(ids, "transaction_id", "left_semi"))
+        latest.merge(rows, ["transaction_id"], _COMBINE_DELIVERIES, touched, deliveries=applied)
 
 
 def read_latest(spark: SparkSession, output: str) -> DataFrame:
@@ -97,41 +146,13 @@ def read_latest(spark: SparkSession, output: str) -> DataFrame:
     return latest.select("transaction_id", "row.*", "first_ingest_seq", "deliveries")
 
 
-def start_history(transactions: DataFrame, path: str) -> StoredTable:
-    """Store results under the shipped policy, ready for ``backfill``, unless that has been done."""
-    table = StoredTable(transactions.sparkSession, path, _BY_DAY)
-    if not table.exists:
-        results = validate(transactions, total_as="daily_accumulated_usd", reasons=False)
-        table.append(extend(results, policy_id="bigint(NULL)", previous_status="validation_status"))
-    return table
-
-
-def backfill(spark: SparkSession, path: str, version: PolicyVersion) -> StoredTable:
-    """Judge stored results again from the moment ``version`` took effect.
+def read_unidentified(spark: SparkSession, output: str) -> DataFrame:
+    """The results that ``upsert_latest`` set aside for having no transaction id."""
+    return StoredTable(spark, f"{output}/quarantine").read()
 
-    Those rows get its ``policy_id`` and keep their former status as ``previous_status``. Earlier
-    days are left alone. The stored day totals still hold, so they are not computed again.
-    """
-    table = StoredTable(spark, path, _BY_DAY)
-    if table.notes.get("policy_id") == version.policy_id:
-        return table
-    start = clock.instant_at(version.effective_from)
-    first_day = day_order(clock.utc_date_text(version.effective_from))
-    dated = [name for name in table.partitions if not name.startswith(_UNDATED)]
-    days = [day for day in dated if day_order(day) >= first_day]
 
-    stored = table.read(days)
-    revised = [*VERDICT_COLUMNS, "policy_id", "previous_status"]
-    before = extend(stored, __before=f"struct({', '.join(revised)})").drop(*revised)
-    judged = validate_alone(
-        before, version.policy, supplied_total="daily_accumulated_usd", reasons=False
-    )
-    after = extend(
-        judged, policy_id=literal(version.policy_id), previous_status="__before.validation_status"
-    )
-    chosen = {name: f"IF(timestamp >= {start}, {name}, __before.{name})" for name in revised}
-    table.replace(days, extend(after, **chosen).select(*stored.columns), policy_id=version.policy_id)
-    return table
+def _backfilled_versions(table: StoredTable) -> list[PolicyVersion]:
+    return [version_from_json(saved) for saved in table.notes.get("policies", [])]
 
 
 def _delivered_on(transactions: DataFrame, dates: list[str]) -> DataFrame:
@@ -139,10 +160,12 @@ def _delivered_on(transactions: DataFrame, dates: list[str]) -> DataFrame:
     return transactions.where(f"load_date IN ({listed})" if dates else "false")
 
 
-def _not_applied(rows: DataFrame, table: StoredTable) -> tuple[DataFrame | None, list[str]]:
-    """The rows of deliveries new to the table (None if there is nothing to do), and all dates."""
+def _not_applied(
+    rows: DataFrame, dates: list[str], table: StoredTable
+) -> tuple[DataFrame | None, list[str]]:
+    """The rows of the dates new to the table, or None; and the dates it will then have applied."""
     applied = table.notes.get("deliveries", [])
-    new = [date for date in delivery_dates(rows) if date not in applied]
+    new = [date for date in dates if date not in applied]
     if table.exists and not new:
         return None, applied
     return _delivered_on(rows, new), [*applied, *new]

@@ -60,15 +60,19 @@ def amount_histogram(transactions: DataFrame, bins: int = 60) -> DataFrame:
     if low == high:
         low, high = (low or 0.0) - 0.5, (high or 0.0) + 0.5
     lo, hi = literal(low), literal(high)
-    position = f"try_divide(value / 2 - {lo} / 2, {hi} / 2 - {lo} / 2)"
+    # Working with halves keeps the range finite even between the largest doubles.
+    half_range = literal(high / 2 - low / 2)
+    position = f"try_divide(value / 2 - {lo} / 2, {half_range})"
     ones = values.select(*named(bin=f"least(floor({position} * {bins:d}) + 1, {bins:d})", n="1L"))
     counts = ones.union(every_bin.selectExpr("id", "0L")).groupBy("bin").agg(*named(n="sum(n)"))
-    edges = named(
-        bin="int(bin)",
-        lower_edge=f"{lo} + (bin - 1) * ({hi} - {lo}) / {bins:d}",
-        upper_edge=f"IF(bin = {bins:d}, {hi}, {lo} + bin * ({hi} - {lo}) / {bins:d})",
+
+    def edge(index: str) -> str:
+        return f"2 * ({lo} / 2 + {index} * ({half_range} / {bins:d}))"
+
+    upper_edge = f"IF(bin = {bins:d}, {hi}, {edge('bin')})"
+    return counts.select(
+        *named(bin="int(bin)", lower_edge=edge("(bin - 1)"), upper_edge=upper_edge), "n"
     )
-    return counts.select(*edges, "n")
 
 
 def amount_box_by_type(transactions: DataFrame) -> DataFrame:

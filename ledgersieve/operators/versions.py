@@ -5,20 +5,25 @@ Their parameters are constants in the plan, and nothing is joined.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.functions import money
 from ledgersieve.functions.clock import instant_at
-from ledgersieve.functions.sql import extend, literal, named
+from ledgersieve.functions.sql import extend, let, literal, named
 from ledgersieve.operators.chain import HITS, ROW_HITS, RuleChain
 from ledgersieve.operators.normalize import typed, with_typed_values
-from ledgersieve.operators.totals import with_day_total
+from ledgersieve.operators.totals import DAY_TOTAL, with_day_total
 from ledgersieve.operators.validation import results_of, validate
-from ledgersieve.policy import SHIPPED, PolicyVersion
+from ledgersieve.policy import SHIPPED, Policy, PolicyVersion
 from ledgersieve.schema import ARRIVAL_ORDER
 
+# Zero, by way of a lambda. That makes Spark compile the conditions of all versions as many small
+# methods, where a fused stage would be one method too long for the JVM to compile.
+_NO_HITS = let("zero", "0L", "zero")
+
 
 def validate_under(
     transactions: DataFrame, version: PolicyVersion | None, order: Sequence[str] = ARRIVAL_ORDER
@@ -30,17 +35,22 @@ def validate_under(
 
 
 def validate_as_of(
-    transactions: DataFrame, versions: Sequence[PolicyVersion], order: Sequence[str] = ARRIVAL_ORDER
+    transactions: DataFrame,
+    versions: Sequence[PolicyVersion],
+    initial: Policy = SHIPPED,
+    *,
+    order: Sequence[str] = ARRIVAL_ORDER,
 ) -> DataFrame:
     """Judge each transaction under the version in force when it happened, named in ``policy_id``.
 
     Of versions that start together the greatest id wins. Rows from before the first version, or
-    without a timestamp, fall under the shipped policy. A change does not restart a day's total.
+    without a timestamp, fall under ``initial``, whose added rules apply throughout. A change does
+    not restart a day's total, which is returned as ``daily_accumulated_usd``.
     """
-    in_order = sorted(versions, key=lambda version: (version.effective_from, version.policy_id))
+    in_order = sorted(versions, key=lambda version: version.precedence)
     in_force = {version.effective_from: version for version in in_order}
-    shipped = RuleChain(SHIPPED, transactions)
-    chains = {start: _chain(version, transactions) for start, version in in_force.items()}
+    first = RuleChain(initial, transactions)
+    chains = {start: _chain(version, initial, transactions) for start, version in in_force.items()}
 
     def by_time(choices: dict[int, Column], otherwise: Column) -> Column:
         for start, choice in choices.items():
@@ -49,11 +59,11 @@ def validate_as_of(
         return otherwise
 
     def by_chain(part: Callable[[RuleChain], Column]) -> Column:
-        return by_time({start: part(chain) for start, chain in chains.items()}, part(shipped))
+        return by_time({start: part(chain) for start, chain in chains.items()}, part(first))
 
     ids = {start: F.lit(version.policy_id) for start, version in in_force.items()}
     screened = with_typed_values(transactions).withColumn(
-        ROW_HITS, by_chain(lambda chain: chain.hits(needs_day_total=False))
+        ROW_HITS, by_chain(lambda chain: chain.hits(needs_day_total=False, start=_NO_HITS))
     )
     judged = with_day_total(screened, order).withColumns(
         {
@@ -62,18 +72,23 @@ def validate_as_of(
             "__policy_id": by_time(ids, F.expr("bigint(NULL)")),
         }
     )
-    extras = {"policy_id": "__policy_id"}
-    return results_of(shipped, judged, extras, enabled="__enabled", reasons=False)
+    extras = {"policy_id": "__policy_id", "daily_accumulated_usd": DAY_TOTAL}
+    return results_of(first, judged, extras, enabled="__enabled", reasons=False)
 
 
 def policy_comparison(
-    transactions: DataFrame, versions: Sequence[PolicyVersion], order: Sequence[str] = ARRIVAL_ORDER
+    transactions: DataFrame,
+    versions: Sequence[PolicyVersion],
+    baseline: Policy = SHIPPED,
+    *,
+    order: Sequence[str] = ARRIVAL_ORDER,
 ) -> DataFrame:
-    """Per version, the rows and the money that move from each shipped status to each new one."""
-    chains = [RuleChain(SHIPPED, transactions), *(_chain(v, transactions) for v in versions)]
+    """Per version, the rows and the money that move from each baseline status to each new one."""
+    chains = [RuleChain(baseline, transactions)]
+    chains += [_chain(version, baseline, transactions) for version in versions]
     hits = {f"__hits_{i}": chain for i, chain in enumerate(chains)}
     screened = with_typed_values(transactions).withColumns(
-        {name: chain.hits(needs_day_total=False) for name, chain in hits.items()}
+        {name: chain.hits(needs_day_total=False, start=_NO_HITS) for name, chain in hits.items()}
     )
     judged = with_day_total(screened, order).withColumns(
         {name: chain.hits(needs_day_total=True, start=name) for name, chain in hits.items()}
@@ -82,17 +97,18 @@ def policy_comparison(
     patterns = judged.groupBy(*hits).agg(
         *named(n="count(*)", total=money.total(money.finite_positive(typed("amount"))))
     )
-    baseline, *others = hits
+    unchanged, *others = hits
     ids = f"CAST(array({', '.join(literal(v.policy_id) for v in versions)}) AS array<bigint>)"
     masks = f"CAST(array({', '.join(others)}) AS array<bigint>)"
     spread = patterns.selectExpr("*", f"inline(arrays_zip({ids}, {masks})) AS (policy_id, {HITS})")
-    statuses = named(baseline_status=chains[0].status(baseline), policy_status=chains[0].status())
+    statuses = named(baseline_status=chains[0].status(unchanged), policy_status=chains[0].status())
     return spread.groupBy("policy_id", *statuses).agg(
         *named(n="sum(n)", total_amount=money.value(money.merged("total")))
     )
 
 
-def _chain(version: PolicyVersion, transactions: DataFrame) -> RuleChain:
-    if version.policy.added_rules:
-        raise ValueError("versions that are judged together may only use the built-in rules")
-    return RuleChain(version.policy, transactions)
+def _chain(version: PolicyVersion, base: Policy, transactions: DataFrame) -> RuleChain:
+    """Chains that are judged together need the same rules in the same places."""
+    if version.policy.added_rules not in ((), base.added_rules):
+        raise ValueError("added rules apply to all versions, so they belong in the base policy")
+    return RuleChain(replace(version.policy, added_rules=base.added_rules), transactions)

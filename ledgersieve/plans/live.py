@@ -38,7 +38,7 @@ def upsert_latest_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_policy_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored results after a backfill from the start of the latest production policy."""
     path = output(spark, "results")
-    table = upkeep.start_history(history(spark, data_dir), path)
+    table = upkeep.apply_deliveries(history(spark, data_dir), path)
     if version := current_version(policy_table(spark, data_dir)):
         table = upkeep.backfill(spark, path, version)
     kept = ("ingest_seq", "policy_id", "previous_status", "validation_status", "violated_rules")

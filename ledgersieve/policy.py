@@ -100,3 +100,8 @@ class PolicyVersion:
     policy_id: int
     effective_from: int
     policy: Policy
+
+    @property
+    def precedence(self) -> tuple[int, int]:
+        """Of two versions that have both started, the one that is greater in this applies."""
+        return self.effective_from, self.policy_id

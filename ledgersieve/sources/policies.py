@@ -30,6 +30,7 @@ _PARAMETERS = {
     "RG-007": ("start_hour_utc", "end_hour_utc", "amount_threshold_usd"),
     "RG-008": ("required_fields", "valid_transaction_types"),
 }
+_STORED = ("disabled_rules", *(name for names in _PARAMETERS.values() for name in names))
 
 
 def load_policy(path: str | None = None) -> Policy:
@@ -72,17 +73,27 @@ def current_version(policies: DataFrame, environment: str = "production") -> Pol
     return next(iter(_first_versions(policies, environment, 1, oldest_first=False)), None)
 
 
+def version_as_json(version: PolicyVersion) -> dict[str, Any]:
+    """A version's id, start and parameters as plain values. Added rules are code, and left out."""
+    parameters = {name: getattr(version.policy, name) for name in _STORED}
+    return {"id": version.policy_id, "from": version.effective_from, "parameters": parameters}
+
+
+def version_from_json(saved: Mapping[str, Any]) -> PolicyVersion:
+    """The inverse of ``version_as_json``."""
+    return PolicyVersion(saved["id"], saved["from"], _configured(saved["parameters"]))
+
+
 def _first_versions(
     policies: DataFrame, environment: str | None, count: int, oldest_first: bool
 ) -> list[PolicyVersion]:
     if environment is not None:
         policies = policies.where(F.col("environment") == environment)
-    parameters = [name for names in _PARAMETERS.values() for name in names]
     rows = (
         policies.selectExpr(
             "policy_id",
             "unix_micros(effective_from) AS effective_from",
-            f"struct(disabled_rules, {', '.join(parameters)}) AS parameters",
+            f"struct({', '.join(_STORED)}) AS parameters",
         )
         .orderBy("effective_from", "policy_id", ascending=oldest_first)
         .take(count)

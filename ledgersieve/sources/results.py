@@ -79,7 +79,9 @@ def read_results_csv(spark: SparkSession, path: str, columns: list[str] | None =
     """
     require_complete(spark, path)
     schema = ", ".join(f"{quoted(name)} string" for name in columns) if columns else None
-    text = spark.read.options(**_CSV_OPTIONS, multiLine=True).csv(path, schema=schema)
+    # Left at its default, the last option makes the reader drop NUL characters beside a quote.
+    reader = spark.read.options(**_CSV_OPTIONS, multiLine=True, charToEscapeQuoteEscaping='"')
+    text = reader.csv(path, schema=schema)
     counts = ("violation_count", "rules_evaluated")
     return extend(text, **{name: f"try_cast({name} AS int)" for name in counts})
 

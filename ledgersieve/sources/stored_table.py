@@ -27,17 +27,17 @@ class StoredTable:
     """The table under ``path``, whose rows are filed by the SQL expression ``partition``.
 
     Partition values are never null, are fit for a folder name, and are few: days or bucket numbers.
-    Without ``partition`` the table is a single one. Readers can always leave it out.
+    Without ``partition`` there is only one. The first commit fixes the expression for good.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition: str | None = None):
         self.spark = spark
-        self._partition = partition and f"string({partition})"
         self._root = Location(spark, path)
         self._state = {"version": 0, "partitions": {}, "notes": {}}
         commits = [name for name in (self._root / "commits").children() if name.endswith(".json")]
         if commits:
             self._state = json.loads((self._root / f"commits/{commits[-1]}").read_text())
+        self._partition = self._state.get("filed_by", partition and f"string({partition})")
 
     @property
     def exists(self) -> bool:
@@ -89,6 +89,7 @@ class StoredTable:
         state = {
             "version": version,
             "schema": rows.schema.jsonValue(),
+            "filed_by": self._partition,
             "partitions": current,
             "written": list(written.values()),
             "notes": {**self.notes, **notes},

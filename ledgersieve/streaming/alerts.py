@@ -23,7 +23,6 @@ _COMBINE_REJECTIONS = {
     "amounts": "sum(amounts)",
     "total": money.merged("total"),
 }
-_PROFILE_BUCKETS = 8
 
 
 def start_review_alerts(
@@ -111,9 +110,11 @@ def start_risk_profiles(results: DataFrame, output: str, every: str | None = Non
     The state is one row per account and does not grow with time, so Spark's own state store holds
     it. Each batch yields the changed profiles, which take the place of the stored ones.
     """
+    # The same buckets as the state store's partitions, so that each task writes to just one.
+    partitions = int(results.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = f"pmod(hash(account_id), {partitions})"
 
     def apply_batch(changed: DataFrame, batch_id: int) -> None:
-        bucket = f"pmod(xxhash64(account_id), {_PROFILE_BUCKETS})"
         profiles = StoredTable(changed.sparkSession, f"{output}/profiles", bucket)
         # This also runs on a replayed batch: Spark only advances its state if the batch is read.
         buckets = profiles.touched_by(changed)
