@@ -1,18 +1,15 @@
 """Exact sums of amounts that arrive as doubles, and their spelling in messages.
 
 Adding doubles gives a result that depends on the order of the rows, so a verdict near a limit could
-change from one run to the next. A *money* value is a struct of two parts that are summed apart:
+change from one run to the next. A *money* value is therefore a struct of two whole numbers that are
+summed apart: the nearest number of ``units``, and the rest in ``millionths``.
 
-``exact``
-    the amount as a decimal with six places;
-``excess``
-    the amount as a double if it is too large for that, infinity included, and otherwise 0.
+The units are a double. It adds whole numbers exactly up to 9e15 and, unlike a decimal, takes any
+larger or infinite amount without failing. It also sums several times faster.
 """
 
 from ledgersieve.functions.sql import literal
 
-# A double of this size has no cents left. The bound leaves room to add 1e14 amounts exactly.
-_EXACT_BELOW = "1e15"
 _INFINITY = literal(float("inf"))
 
 
@@ -31,57 +28,61 @@ def contribution(amount: str) -> str:
     return f"IF({amount} > 0 AND NOT isnan({amount}), {amount}, 0)"
 
 
-def exact_part(amount: str) -> str:
-    """The ``exact`` part of an amount; null for a null amount."""
-    # Spark casts a double to a decimal by way of its text. Counting millionths is much quicker.
-    millionths = f"CAST(bigint({amount} * 1e6 + signum({amount}) / 2) AS decimal(18, 0))"
-    return f"""CASE
-        WHEN abs({amount}) < 1e9 THEN {millionths} * 0.000001
-        ELSE CAST(IF(abs({amount}) >= {_EXACT_BELOW}, 0, {amount}) AS decimal(25, 6))
-    END"""
-
+def parts(amount: str) -> dict[str, str]:
+    """The ``units`` and ``millionths`` of an amount rounded to six decimals; null if it is null."""
+    rest = f"nanvl({amount} - rint({amount}), 0)"
+    return {"units": f"rint({amount})", "millionths": f"bigint(rint({rest} * 1e6))"}
 
-def excess_part(amount: str) -> str:
-    """The ``excess`` part of an amount."""
-    return f"IF(abs({amount}) >= {_EXACT_BELOW}, {amount}, 0)"
 
-
-def of_parts(exact: str, excess: str) -> str:
+def of_parts(units: str, millionths: str) -> str:
     """Money from its two parts."""
-    return f"named_struct('exact', {exact}, 'excess', {excess})"
+    return f"named_struct('units', {units}, 'millionths', {millionths})"
 
 
 def total(amount: str) -> str:
     """Aggregate: the sum of amounts, as money."""
-    return of_parts(f"sum({exact_part(amount)})", f"sum({excess_part(amount)})")
+    return of_parts(*(f"sum({part})" for part in parts(amount).values()))
+
 
+def merged(money: str, over: str = "") -> str:
+    """Aggregate, or with ``over`` a window function: the sum of money values."""
+    return of_parts(f"sum({money}.units) {over}", f"sum({money}.millionths) {over}")
 
-def merged(money: str) -> str:
-    """Aggregate: the sum of money values, for combining partial totals."""
-    return of_parts(f"sum({money}.exact)", f"sum({money}.excess)")
+
+def exact_sum(amount: str) -> str:
+    """Aggregate: the exact sum of amounts, as a double; null if there are none."""
+    return value_of_parts(*(f"sum({part})" for part in parts(amount).values()))
 
 
 def value(money: str) -> str:
-    """Money as a double; null if it is the total of no amounts."""
-    return f"(double({money}.exact) + {money}.excess)"
+    """Money as the nearest double."""
+    return value_of_parts(f"{money}.units", f"{money}.millionths")
 
 
-def exact_sum(amount: str) -> str:
-    """Aggregate: the exact sum of amounts, as a double."""
-    return value(total(amount))
+def value_of_parts(units: str, millionths: str) -> str:
+    """The nearest double to the money with these parts."""
+    # While the count of millionths is exact in a double, one division rounds only once.
+    exact = f"({units} * 1e6 + {millionths}) / 1e6"
+    return f"IF(abs({units}) < 4e9, {exact}, {units} + {millionths} / 1e6)"
+
+
+def as_decimal(money: str) -> str:
+    """Money as a decimal; null where it is too large to be exact."""
+    units = f"bigint(IF(abs({money}.units) < 9e15, {money}.units, NULL))"
+    return f"({units} + {money}.millionths * 0.000001)"
 
 
 def to_cents(money: str) -> str:
     """Money as a double, rounded half away from zero to two decimals."""
-    return f"(double(round({money}.exact, 2)) + {money}.excess)"
+    return f"coalesce(double(round({as_decimal(money)}, 2)), {money}.units)"
 
 
 def mean_to_cents(money: str, count: str) -> str:
     """Money divided by a count, rounded like ``to_cents``."""
-    # Decimal division rounds at six places. Dropping the remainder first avoids rounding twice.
-    divisible = f"{money}.exact - try_mod({money}.exact, {count} * 0.000001)"
-    mean = of_parts(f"try_divide({divisible}, {count})", f"try_divide({money}.excess, {count})")
-    return to_cents(mean)
+    # Decimal division rounds too. Dropping the remainder first avoids rounding twice.
+    divisible = f"{as_decimal(money)} - try_mod({as_decimal(money)}, {count} * 0.000001)"
+    exact = f"double(round(try_divide({divisible}, {count}), 2))"
+    return f"coalesce({exact}, try_divide({money}.units, {count}))"
 
 
 def spelled(amount: str, decimals: int) -> str:

@@ -11,7 +11,6 @@ from ledgersieve.functions.sql import literal, named
 from ledgersieve.operators import requests as online
 from ledgersieve.operators.effectiveness import reports_rule
 from ledgersieve.operators.rules import rules_of
-from ledgersieve.operators.sizing import reusable
 from ledgersieve.operators.validation import validate
 from ledgersieve.policy import SHIPPED, Policy
 from ledgersieve.schema import ARRIVAL_ORDER, STATUSES
@@ -73,7 +72,7 @@ def validate_csv_files(
     """
     started = time.perf_counter()
     policy = load_policy(policy_file)
-    records = reusable(read_csv_files(spark, source, columns).drop("record_text"))
+    records = read_csv_files(spark, source, columns).drop("record_text")
     results = validate(records, policy, order=RECORD_ORDER, unreadable="malformed")
     kept = results.drop("file_path", "malformed")
     return _save(kept, saved.write_results_csv, output, policy, started)

@@ -15,6 +15,7 @@ from ledgersieve.functions.sql import literal
 from ledgersieve.jobs.batch import validate_csv_files
 from ledgersieve.operators import amounts, audits, effectiveness, monitoring, profiling, reports
 from ledgersieve.operators.period import ONE_DAY, Period
+from ledgersieve.operators.sizing import clustered
 from ledgersieve.policy import SHIPPED, Policy
 from ledgersieve.sources.results import register_results, typed_results
 from ledgersieve.sources.storage import save_table, staged
@@ -136,8 +137,8 @@ def publish_rate_pivot(results: DataFrame, output: str) -> DataFrame:
 
 def publish_review_queue(results: DataFrame, output: str) -> DataFrame:
     """Write every row in review with its violations, filed by day, and return the daily sizes."""
-    queue = save_table(monitoring.review_queue(results), output, partition_by="tx_date")
-    return monitoring.review_queue_daily(queue)
+    queue = clustered(monitoring.review_queue(results), "tx_date")
+    return monitoring.review_queue_daily(save_table(queue, output, partition_by="tx_date"))
 
 
 def publish_restatements(

@@ -47,10 +47,11 @@ def validate_accepted_only(
     limit_bit = chain.bits[DAILY_LIMIT]
 
     capped = f"least({CONTRIBUTION}, {literal(policy.daily_limit_usd + 1.0)})"
+    units, millionths = money.parts(capped).values()
     rows = extend(
         chain.judged(with_day(chain.screened()), CONTRIBUTION),
         __other_hits=f"{HITS} & {literal(~limit_bit)}",
-        __asked=f"bigint({money.exact_part(capped)} * 1000000)",
+        __asked=f"bigint({units}) * 1000000 + {millionths}",
     )
     spends = f"{DAY} IS NOT NULL AND {chain.status('__other_hits')} != 'REJECTED'"
     rows = extend(rows, __spend=f"IF({spends}, __asked, 0)")

@@ -116,9 +116,11 @@ def restatements(
         raise ValueError("restatements cover the built-in rules only")
     chain = RuleChain(policy, transactions)
     account_day, in_time = [DAY, "account_id"], [typed("timestamp"), *order]
-    # Totals are subtracted, so an enormous amount is capped and an infinite one counted apart.
+    # Totals get subtracted, so they must stay exact. No amount needs to count for more than it
+    # takes to break the limit, and infinite ones are counted apart.
+    cap = min(max(policy.daily_limit_usd, 0) + 1.0, 1e15)
     terms = {
-        "sum": money.exact_part(f"least({CONTRIBUTION}, 9e14)"),
+        **money.parts(f"least({CONTRIBUTION}, {literal(cap)})"),
         "infinite": f"int({CONTRIBUTION} = double('inf'))",
     }
     rows = with_day(chain.screened()).select(
@@ -134,21 +136,27 @@ def restatements(
     hidden = {f"unseen_{name}": f"IF(unseen, {name}, 0)" for name in terms}
     totals = running_sums(timeline, account_day, in_time, **final)
     totals = running_sums(totals, [*account_day, "load_date"], in_time, **hidden).where("NOT unseen")
-    totals = extend(totals, final_sum=f"IF({DAY} IS NULL, sum, final_sum)")
 
-    status = chain.status()
-    judged = extend(chain.judged(totals, "double(final_sum - unseen_sum)"), first_status=status)
-    return chain.judged(judged, "double(final_sum)").select(
+    first_total = money.value_of_parts(
+        "(final_units - unseen_units)", "(final_millionths - unseen_millionths)"
+    )
+    final_total = money.value_of_parts("final_units", "final_millionths")
+    alone = money.value_of_parts("units", "millionths")
+    for name, total in (("first_status", first_total), ("final_status", final_total)):
+        judged = chain.judged(totals, f"IF({DAY} IS NULL, {alone}, {total})")
+        totals = extend(judged, **{name: chain.status()})
+    grew = "(unseen_units != 0 OR unseen_millionths != 0)"
+    return totals.select(
         *order,
         "account_id",
         "load_date",
         *named(
             tx_date=DAY,
             late=f"({DAY} < load_date) IS TRUE",
-            total_revised="unseen_sum > 0 AND final_infinite = unseen_infinite",
-            first_status="first_status",
-            final_status=status,
+            total_revised=f"{grew} AND final_infinite = unseen_infinite",
         ),
+        "first_status",
+        "final_status",
     )
 
 

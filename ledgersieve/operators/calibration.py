@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from ledgersieve.functions import clock, money
 from ledgersieve.functions.sql import extend, literal, named
-from ledgersieve.operators.chain import HITS, RuleChain
+from ledgersieve.operators.chain import RuleChain
 from ledgersieve.operators.order_statistics import values_at_ranks
 from ledgersieve.operators.rules import DAILY_LIMIT
 from ledgersieve.operators.sizing import reusable
@@ -137,18 +137,18 @@ def history_based_daily_limit(
     days = extend(
         _account_days(transactions),
         history_days=f"int(count(*) {earlier})",
-        past=money.of_parts(f"sum(total.exact) {earlier}", f"sum(total.excess) {earlier}"),
+        past=money.merged("total", earlier),
     )
     has_history = f"history_days >= {max(min_history_days, 1):d}"
-    allowance = money.of_parts(f"past.exact * {multiple:d}", f"past.excess * {multiple:d}")
-    flat = literal(float(policy.daily_limit_usd))
+    mean, flat = f"{money.value('past')} / history_days", literal(float(policy.daily_limit_usd))
     limits = extend(
         days,
         day_total=money.value("total"),
-        daily_limit=f"IF({has_history}, {money.value(allowance)} / history_days, {flat})",
+        daily_limit=f"IF({has_history}, {multiple:d} * {mean}, {flat})",
     )
-    exceeded = f"""IF({has_history} AND total.excess + past.excess = 0,
-        total.exact * history_days > {allowance}.exact, day_total > daily_limit)"""
+    today, past = money.as_decimal("total"), money.as_decimal("past")
+    exactly = f"IF({has_history}, {today} * history_days > {past} * {multiple:d}, NULL)"
+    exceeded = f"coalesce({exactly}, day_total > daily_limit)"
     kept = ("account_id", "tx_date", "day_total", "history_days", "daily_limit")
     return limits.select(*kept, *named(exceeded=exceeded))
 

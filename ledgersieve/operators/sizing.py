@@ -41,6 +41,17 @@ def reusable(df: DataFrame) -> DataFrame:
     return df if is_small(df) else staged(df)
 
 
+def clustered(df: DataFrame, column: str) -> DataFrame:
+    """Arrange ``df`` for a write partitioned by ``column``, so that each value gets few files.
+
+    A value too big for one task is split. A small table is spread over the cores instead of being
+    merged into one task, since creating the files is then most of the work.
+    """
+    if is_small(df):
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, column)
+    return df.hint("rebalance", column)
+
+
 def pinned(df: DataFrame) -> DataFrame:
     """Compute a table of a few rows now. The caller must know that their number is bounded."""
     return df.sparkSession.createDataFrame(df.toArrow(), df.schema)

@@ -55,10 +55,8 @@ def with_arrival_total(
     if opening is None:
         return _accumulate(terms, (), order)
     # Opening totals enter as rows that sort first, which spares a join on the skewed key.
-    brought_forward = opening.select(
-        "account_id",
-        *named(**{DAY: "tx_date"}, __exact="total.exact", __excess="total.excess", __old="true"),
-    )
+    brought = {"__units": "total.units", "__millionths": "total.millionths", "__old": "true"}
+    brought_forward = opening.select("account_id", *named(**{DAY: "tx_date"}, **brought))
     together = terms.unionByName(brought_forward, allowMissingColumns=True)
     return _accumulate(together, (), order).where("__old IS NULL").drop("__old")
 
@@ -81,15 +79,14 @@ def account_day_totals(transactions: DataFrame) -> DataFrame:
 def _with_terms(rows: DataFrame) -> DataFrame:
     # Rows that have a day keep it, so that a second total reuses the first one's shuffle.
     dated = rows if DAY in rows.columns else with_day(rows)
-    return extend(
-        dated, __exact=money.exact_part(CONTRIBUTION), __excess=money.excess_part(CONTRIBUTION)
-    )
+    units, millionths = money.parts(CONTRIBUTION).values()
+    return extend(dated, __units=units, __millionths=millionths)
 
 
 def _accumulate(terms: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:
     keys = [*within, DAY, "account_id"]
-    sums = running_sums(terms, keys, order, __exact_sum="__exact", __excess_sum="__excess")
-    alone = money.value(money.of_parts("__exact", "__excess"))
-    so_far = money.value(money.of_parts("__exact_sum", "__excess_sum"))
+    sums = running_sums(terms, keys, order, __day_units="__units", __day_millionths="__millionths")
+    alone = money.value_of_parts("__units", "__millionths")
+    so_far = money.value_of_parts("__day_units", "__day_millionths")
     totals = extend(sums, **{DAY_TOTAL: f"IF({DAY} IS NULL, {alone}, {so_far})"})
-    return totals.drop("__exact", "__excess", "__exact_sum", "__excess_sum")
+    return totals.drop("__units", "__millionths", "__day_units", "__day_millionths")

@@ -6,6 +6,8 @@ that finish a record are handed back to the block where it began. That gives *ch
 records, which are assembled and numbered independently.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from ledgersieve.functions.sql import extend, named
@@ -16,38 +18,42 @@ from ledgersieve.sources.storage import staged
 # A quote that stays open for this long is taken to be broken, so that no chunk grows without bound.
 _MAX_OPEN_BYTES = 256 << 20
 
+_CHUNK = ["file_path", "chunk"]
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _EARLIER_BLOCKS = f"OVER (PARTITION BY file_path ORDER BY block {_EARLIER})"
 _ALONG_CHUNK = "PARTITION BY file_path, chunk ORDER BY block, line_id"
 
 
-def records(text: DataFrame) -> DataFrame:
-    """``file_path``, ``record_no``, ``text`` and ``header`` from a text source of LF-ended lines."""
-    # Blocks and line ids depend on the cluster's size at the time, so they are fixed by staging.
-    lines = staged(
-        text.select(
-            *named(
-                file_path="_metadata.file_path",
-                block="_metadata.file_block_start",
-                line_id="monotonically_increasing_id()",
-                line="value",
-                toggles=f"int({toggles_quoting('value')})",
-                empty="value IN ('', '\\r')",
-            )
+class LargeFiles:
+    """The files of a text source of LF-ended lines. ``headers`` has each one's ``header``."""
+
+    def __init__(self, text: DataFrame):
+        described = named(
+            file_path="_metadata.file_path",
+            block="_metadata.file_block_start",
+            line_id="monotonically_increasing_id()",
+            line="value",
+            toggles=f"int({toggles_quoting('value')})",
+            empty="value IN ('', '\\r')",
         )
-    )
-    chunked = _in_chunks(lines)
-    numbered = _numbered(chunked)
-    sizes = numbered.groupBy("file_path", "chunk").agg(*named(records="max(position)"))
-    earlier = f"sum(records) OVER (PARTITION BY file_path ORDER BY chunk {_EARLIER})"
-    chunks = staged(extend(sizes, earlier=f"coalesce({earlier}, 0)").drop("records"))
-    first_chunks = _join(chunked, chunks.where("earlier = 0"), ["file_path", "chunk"])
-    headers = _assembled(_numbered(first_chunks).where("position = 1")).select(
-        "file_path", *named(header=cells("text"))
-    )
-    placed = _join(_assembled(numbered), chunks.join(headers, "file_path"), ["file_path", "chunk"])
-    with_numbers = extend(placed, record_no="earlier + position - 1")
-    return with_numbers.where("record_no > 0").select("file_path", "header", "record_no", "text")
+        # Blocks and line ids depend on the cluster's size at the time, so staging fixes them.
+        lines = _in_chunks(staged(text.select(*described)))
+        self._numbered = _numbered(lines)
+
+        sizes = self._numbered.groupBy(*_CHUNK).agg(*named(records="max(position)"))
+        earlier = f"sum(records) OVER (PARTITION BY file_path ORDER BY chunk {_EARLIER})"
+        self._chunks = staged(extend(sizes, earlier=f"coalesce({earlier}, 0)").drop("records"))
+
+        opening_lines = _join(lines, self._chunks.where("earlier = 0"), _CHUNK)
+        first_records = _assembled(_numbered(opening_lines).where("position = 1"))
+        self.headers = staged(first_records.select("file_path", *named(header=cells("text"))))
+
+    def records(self, per_file: Mapping[str, str]) -> DataFrame:
+        """Each ``record_no`` and ``text``, with columns made from ``file_path`` and ``header``."""
+        chunks = self._chunks.join(self.headers.select(*named(**per_file)), "file_path")
+        placed = _join(_assembled(self._numbered), chunks, _CHUNK)
+        numbered = extend(placed, record_no="earlier + position - 1")
+        return staged(numbered.where("record_no > 0").select(*per_file, "record_no", "text"))
 
 
 def _in_chunks(lines: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Spark's CSV source takes one header for all files, does not number records, and cannot split a file
 whose cells hold line breaks. Deliveries need all three, so the files are read as text and cut with
-Spark's string functions. A small file is cut where it is read, with no shuffle. A large one is
-read in blocks by many tasks; see ``csv_blocks``.
+Spark's string functions. A small file is cut where it is read, with no shuffle. Large and
+compressed ones are read as lines, by as many tasks as their format allows; see ``csv_blocks``.
 
 The dialect: commas, double quotes that are doubled inside a cell, LF or CRLF after a record, and
 backslashes as ordinary characters. A byte-order mark and empty lines are ignored.
@@ -14,8 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.functions.sql import extend, literal, named
-from ledgersieve.operators.sizing import input_bytes
-from ledgersieve.sources import csv_blocks
+from ledgersieve.sources.csv_blocks import LargeFiles
 from ledgersieve.sources.csv_syntax import cells, records, without_byte_order_mark
 
 WHOLE_FILE_SETTING = "spark.ledgersieve.wholeFileBytes"
@@ -27,6 +26,7 @@ RECORD_COLUMNS = ("file_id", "file_name", "file_path", "record_no", "malformed",
 RECORD_ORDER = ("file_id", "file_path", "record_no")
 
 _MAX_COLUMNS = 1_000
+_COMPRESSED = "[.](gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 
 
 def read_csv_files(
@@ -39,19 +39,34 @@ def read_csv_files(
     more cells than its header is ``malformed``: its columns are null and ``record_text`` holds it.
     See ``file_identity`` for ``file_id`` and ``file_name``.
     """
-    rows = _records(spark, [paths] if isinstance(paths, str) else list(paths))
+    small, large = _by_size(spark, [paths] if isinstance(paths, str) else list(paths))
     if columns is None:
-        columns = _header_names(rows)
-    if reserved := set(columns) & set(RECORD_COLUMNS):
+        columns = _header_names(small, large)
+    if reserved := {name.lower() for name in columns} & set(RECORD_COLUMNS):
         raise ValueError(f"these column names are reserved for the reader: {sorted(reserved)}")
-    split = extend(extend(rows, cells=cells("text")), malformed="size(cells) > size(header)")
-    values = {name: _cell(name) for name in columns}
+
+    # Each header is looked through once, before its file is spread out into records.
+    positions = ", ".join(f"int(array_position(header, {literal(name)})) - 1" for name in columns)
+    layout = {"positions": f"CAST(array({positions}) AS array<int>)", "width": "size(header)"}
+    per_file = {**file_identity("file_path"), "file_path": "file_path", **layout}
+    rows = (
+        small.select(*named(**per_file), "texts")
+        .selectExpr(*per_file, "posexplode_outer(texts) AS (record_no, text)")
+        .where("record_no > 0")
+    )
+    if large is not None:
+        rows = rows.unionByName(large.records(per_file))
+
+    split = extend(extend(rows, cells=cells("text")), malformed="size(cells) > width")
+    values = {
+        name: f"nullif(get(cells, IF(malformed, -1, positions[{i}])), '')"
+        for i, name in enumerate(columns)
+    }
     return split.select(
         "file_id",
         "file_name",
         "file_path",
-        "record_no",
-        *named(**values),
+        *named(record_no="bigint(record_no)", **values),
         "malformed",
         *named(record_text="IF(malformed, text, NULL)"),
     )
@@ -72,48 +87,33 @@ def file_identity(path: str) -> dict[str, str]:
     }
 
 
-def _records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Each record's text, with its file, its number and the file's header."""
+def _by_size(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, LargeFiles | None]:
+    """The small files, each a row of ``file_path``, ``header`` and ``texts``; and any others."""
     limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(32 << 20)))
-    files = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
-    whole = _whole_file_records(files.where(f"_metadata.file_size <= {limit}"))
-    if input_bytes(files) <= limit:
-        return whole
+    is_small = f"_metadata.file_size <= {limit} AND NOT _metadata.file_name RLIKE '{_COMPRESSED}'"
+    files = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
+    texts = records(without_byte_order_mark("string(content)"))
+    cut = files.where(is_small).select(*named(file_path="_metadata.file_path", texts=texts))
+    small = extend(cut, header=cells("get(texts, 0)"))
+    if files.where(f"NOT ({is_small})").isEmpty():
+        return small, None
     lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-    large = lines.where(f"_metadata.file_size > {limit}")
-    if large.isEmpty():
-        return whole
-    return whole.unionByName(extend(csv_blocks.records(large), **file_identity("file_path")))
+    return small, LargeFiles(lines.where(f"NOT ({is_small})"))
 
 
-def _whole_file_records(files: DataFrame) -> DataFrame:
-    cut = files.select(
-        *named(file_path="_metadata.file_path", texts=records(without_byte_order_mark("value")))
-    )
-    per_file = extend(cut, header=cells("get(texts, 0)"), **file_identity("file_path"))
-    kept = ["file_id", "file_name", "file_path", "header"]
-    exploded = per_file.selectExpr(*kept, "posexplode_outer(texts) AS (position, text)")
-    return exploded.where("position > 0").selectExpr(*kept, "bigint(position) AS record_no", "text")
-
-
-def _header_names(rows: DataFrame) -> list[str]:
-    """All header names, each where it first stands; of names equal but for case, the commonest."""
+def _header_names(small: DataFrame, large: LargeFiles | None) -> list[str]:
+    """All header names in order of appearance; of those equal but for case, the lower-case one."""
+    headers = small.select("file_path", "header")
+    if large is not None:
+        headers = headers.unionByName(large.headers)
     found = (
-        rows.where("record_no = 1")
-        .selectExpr("posexplode(header) AS (position, name)", "file_id", "file_path")
+        headers.selectExpr("file_path", "posexplode_outer(header) AS (position, name)")
         .where("name != ''")
-        .groupBy("name")
-        .agg(*named(first="min(struct(file_id, file_path, position))", files="count(*)"))
         .groupBy(*named(folded="lower(name)"))
-        .agg(*named(name="max(struct(name = lower(name), files, name)).name", first="min(first)"))
+        .agg(*named(name="max(name)", first="min(struct(file_path, position))"))
         .orderBy("first")
         .take(_MAX_COLUMNS + 1)
     )
     if len(found) > _MAX_COLUMNS:
         raise ValueError(f"the headers hold over {_MAX_COLUMNS} names; say which columns to read")
     return [row.name for row in found]
-
-
-def _cell(column: str) -> str:
-    position = f"int(array_position(header, {literal(column)})) - 1"
-    return f"IF(malformed, NULL, nullif(get(cells, {position}), ''))"

@@ -10,10 +10,10 @@ from ledgersieve.schema import FIELD_TYPES, FIELDS
 
 _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
-# From the end of the last match, everything up to the next number outside a string, and the number.
-_NEXT_NUMBER = literal(
-    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)'
-    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,\]}])"
+# The end of a key, and the number that is its value. A quote right after a letter or digit always
+# closes a string, so this cannot match inside one.
+_KEY_AND_NUMBER = literal(
+    r'("(?<=\w")\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,}])'
 )
 
 
@@ -41,7 +41,7 @@ def decode_bodies(requests: DataFrame, fields: Sequence[str] = FIELDS) -> DataFr
     last wins. Absent keys, JSON nulls and undecodable bodies give null.
     """
     # Spark would respell numbers (1.50 as 1.5), so they are put in quotes before it sees them.
-    verbatim = f"""regexp_replace(body, {_NEXT_NUMBER}, '$1"$2"')"""
+    verbatim = f"""regexp_replace(body, {_KEY_AND_NUMBER}, '$1"$2"')"""
     # Spark also ignores text after the first value. In a list it cannot: the closing element, which
     # the body has no way to foresee, is only reached if the body is one whole value.
     seal = "string(xxhash64(body))"

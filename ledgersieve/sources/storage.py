@@ -135,15 +135,18 @@ def replace_output(spark: SparkSession, path: str, write: Callable[[str], None])
 def save_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet in the place of earlier output, and return the written table."""
     spark = df.sparkSession
-    rows = df.hint("rebalance", partition_by) if partition_by else df
-    replace_output(spark, path, lambda folder: rows.write.parquet(folder, partitionBy=partition_by))
+    replace_output(spark, path, lambda folder: df.write.parquet(folder, partitionBy=partition_by))
     return spark.read.schema(df.schema).parquet(path)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to this folder has finished."""
+    return Location(spark, f"{path}/_SUCCESS").exists()
+
+
 def require_complete(spark: SparkSession, path: str) -> None:
     """Refuse a folder whose writer has not finished. A single file counts as complete."""
-    location = Location(spark, path)
-    if location.is_folder() and not (location / "_SUCCESS").exists():
+    if Location(spark, path).is_folder() and not is_complete(spark, path):
         raise OSError(f"{path} is incomplete: it has no _SUCCESS marker")
 
 

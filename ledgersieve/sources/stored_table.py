@@ -10,6 +10,7 @@ A table has one writer at a time. No file is ever deleted; ``unused_folders`` li
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 from uuid import uuid4
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgersieve.functions.sql import extend, is_in, named
+from ledgersieve.operators.sizing import clustered
 from ledgersieve.sources.storage import Location
 
 _PART = "_part"
@@ -34,9 +36,8 @@ class StoredTable:
         self.spark = spark
         self._root = Location(spark, path)
         self._state = {"version": 0, "partitions": {}, "notes": {}}
-        commits = [name for name in (self._root / "commits").children() if name.endswith(".json")]
-        if commits:
-            self._state = json.loads((self._root / f"commits/{commits[-1]}").read_text())
+        if version := self._latest_version():
+            self._state = json.loads(self._commit(version).read_text())
         self._partition = self._state.get("filed_by", partition and f"string({partition})")
 
     @property
@@ -75,6 +76,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows, and record ``notes`` in the same commit."""
+        self.compact()
         self.replace([], rows, **notes)
 
     def replace(self, partitions: Iterable[str], rows: DataFrame, **notes: Any) -> None:
@@ -94,7 +96,7 @@ class StoredTable:
             "written": list(written.values()),
             "notes": {**self.notes, **notes},
         }
-        (self._root / f"commits/{version:08d}.json").create_text(json.dumps(state))
+        self._commit(version).create_text(json.dumps(state))
         self._state = state
 
     def merge(
@@ -117,7 +119,7 @@ class StoredTable:
         same_types = {name: f"CAST({name} AS {kind})" for name, kind in rows.dtypes}
         self.replace(touched, merged.select(*named(**same_types)), **notes)
 
-    def compact(self, max_folders: int = 8) -> None:
+    def compact(self, max_folders: int = 32) -> None:
         """Rewrite the partitions that appends have spread over more than ``max_folders``."""
         crowded = [name for name, folders in self.partitions.items() if len(folders) > max_folders]
         if crowded:
@@ -131,6 +133,18 @@ class StoredTable:
             folders += self._partition_folders(f"data/{name}").values() or [f"data/{name}"]
         return [f"{self._root.path}/{folder}" for folder in folders if folder not in current]
 
+    def _commit(self, version: int) -> Location:
+        return self._root / f"commits/{version:08d}.json"
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last however long the history is."""
+        bound = 1
+        while self._commit(bound).exists():
+            bound *= 2
+        known = bound // 2
+        unknown = range(known + 1, bound)
+        return known + bisect_left(unknown, True, key=lambda v: not self._commit(v).exists())
+
     def _read(self, folders: Iterable[str]) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"nothing has been committed to {self._root.path}")
@@ -143,8 +157,7 @@ class StoredTable:
         if not self._partition:
             rows.write.parquet(path)
             return {"all": batch}
-        # Rebalancing gives each partition few files, and splits a partition too big for one task.
-        filed = extend(rows, **{_PART: self._partition}).hint("rebalance", _PART)
+        filed = clustered(extend(rows, **{_PART: self._partition}), _PART)
         filed.write.partitionBy(_PART).parquet(path)
         return self._partition_folders(batch)
 

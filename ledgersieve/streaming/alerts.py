@@ -114,16 +114,17 @@ def start_risk_profiles(results: DataFrame, output: str, every: str | None = Non
     partitions = int(results.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket = f"pmod(hash(account_id), {partitions})"
 
-    def apply_batch(changed: DataFrame, batch_id: int) -> None:
-        profiles = StoredTable(changed.sparkSession, f"{output}/profiles", bucket)
-        # This also runs on a replayed batch: Spark only advances its state if the batch is read.
-        buckets = profiles.touched_by(changed)
-        if not batches.is_new(profiles, batch_id):
-            return
-        if buckets:
-            unchanged = profiles.read(buckets).join(changed, "account_id", "left_anti")
-            changed = changed.unionByName(unchanged)
-        profiles.replace(buckets, changed, batch_id=batch_id)
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        profiles = StoredTable(batch.sparkSession, f"{output}/profiles", bucket)
+        with batches.cached(batch) as changed:
+            # Spark only advances its state if the whole batch is read, a replayed one too.
+            changed.count()
+            if not batches.is_new(profiles, batch_id):
+                return
+            if buckets := profiles.touched_by(changed):
+                unchanged = profiles.read(buckets).join(changed, "account_id", "left_anti")
+                changed = changed.unionByName(unchanged)
+            profiles.replace(buckets, changed, batch_id=batch_id)
 
     return batches.start(account_risk_profile(results), output, apply_batch, every, mode="update")
 

@@ -1,12 +1,13 @@
 """Starting a stream, applying each of its batches once, and replaying a table as a stream."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgersieve.functions.sql import array_of, extend, literal, quoted
-from ledgersieve.sources.storage import Location, scratch_folder
+from ledgersieve.sources.storage import Location, is_complete, save_table, scratch_folder
 from ledgersieve.sources.stored_table import StoredTable
 
 
@@ -17,20 +18,9 @@ def start(
     every: str | None = None,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``apply_batch`` at intervals of ``every``, or else until the input runs out.
-
-    The batch is cached meanwhile, since a job usually asks which days it touches before using it.
-    """
-
-    def with_cache(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            apply_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
-
+    """Call ``apply_batch`` at intervals of ``every``, or else until the input runs out."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(with_cache).trigger(**trigger)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(apply_batch).trigger(**trigger)
     return writer.option("checkpointLocation", f"{output}/checkpoint").start()
 
 
@@ -39,6 +29,28 @@ def is_new(table: StoredTable, batch_id: int) -> bool:
     return batch_id > table.notes.get("batch_id", -1)
 
 
+def append_once(
+    spark: SparkSession, path: str, batch_id: int, compute: Callable[[], DataFrame]
+) -> DataFrame:
+    """Add a batch's rows to a plain Parquet dataset unless they are in it; returns them as stored."""
+    folder = f"{path}/batch={batch_id}"
+    return spark.read.parquet(folder) if is_complete(spark, folder) else save_table(compute(), folder)
+
+
+def read_appended(spark: SparkSession, path: str) -> DataFrame:
+    """All rows that ``append_once`` has added."""
+    return spark.read.parquet(path).drop("batch")
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in memory while a batch uses them more than once."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def wave_number(table: DataFrame, order: str, waves: int) -> str:
     """SQL that numbers about equal, consecutive ranges of the integer column ``order`` from 0."""
     shares = array_of(i / waves for i in range(waves))

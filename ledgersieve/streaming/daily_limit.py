@@ -49,23 +49,25 @@ def start_daily_limit(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         totals = _totals(batch.sparkSession, output)
-        verdicts = StoredTable(batch.sparkSession, f"{output}/verdicts")
+        if not batches.is_new(totals, batch_id):
+            return
         arrived = account_day_totals(batch)
         days = totals.touched_by(arrived)
-        # Verdicts go first: if the job stops between the two, the totals are still the opening ones.
-        if batches.is_new(verdicts, batch_id):
+
+        def judge() -> DataFrame:
             opening = totals.read(days) if days else None
-            results = validate_in_arrival_order(batch, policy, opening=opening, reasons=False)
-            verdicts.append(results, batch_id=batch_id)
-        if batches.is_new(totals, batch_id):
-            totals.merge(arrived, _ACCOUNT_DAY, _COMBINE, touched=days, batch_id=batch_id)
+            return validate_in_arrival_order(batch, policy, opening=opening, reasons=False)
+
+        # Verdicts go first: if the job stops between the two, the totals are still the opening ones.
+        batches.append_once(batch.sparkSession, f"{output}/verdicts", batch_id, judge)
+        totals.merge(arrived, _ACCOUNT_DAY, _COMBINE, touched=days, batch_id=batch_id)
 
     return batches.start(transactions, output, apply_batch, every)
 
 
 def read_verdicts(spark: SparkSession, output: str) -> DataFrame:
     """The transactions judged so far, each with the total that it was judged by."""
-    return StoredTable(spark, f"{output}/verdicts").read()
+    return batches.read_appended(spark, f"{output}/verdicts")
 
 
 def _totals(spark: SparkSession, output: str) -> StoredTable:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgersieve.functions.sql import extend, named
-from ledgersieve.operators.sizing import pinned, reusable
+from ledgersieve.operators.sizing import pinned
 from ledgersieve.operators.validation import validate
 from ledgersieve.policy import SHIPPED, Policy
 from ledgersieve.schema import FIELDS
@@ -25,6 +25,8 @@ from ledgersieve.streaming import batches
 # Bounds the list of a batch's files, which is collected and broadcast.
 _FILES_PER_BATCH = 10_000
 
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 _LOG_COUNTS = {
     "n_records": "count(validation_status)",
     "approved": "count_if(validation_status = 'APPROVED')",
@@ -50,18 +52,23 @@ def start_watching(
 
     def apply_batch(arrived: DataFrame, batch_id: int) -> None:
         session = arrived.sparkSession
-        results, log = (StoredTable(session, f"{output}/{name}") for name in ("results", "log"))
+        log = StoredTable(session, f"{output}/log")
         if not batches.is_new(log, batch_id):
             return
-        files = pinned(_unprocessed(arrived, log))
-        if batches.is_new(results, batch_id):
+        # This session is the stream's own. By default it would start a task to look up each file.
+        session.conf.set(_LISTING_TASKS_SETTING, session.sparkContext.defaultParallelism)
+        files = _unprocessed(arrived, log)
+
+        def judge() -> DataFrame:
             paths = [literal_path(row.file_path) for row in files.collect()]
-            records = reusable(read_csv_files(session, paths, columns).drop("record_text"))
+            records = read_csv_files(session, paths, columns).drop("record_text")
             judged = validate(
                 records, policy, order=["record_no"], within=["file_name"], unreadable="malformed"
             )
-            results.append(saved_form(judged.drop("file_path", "malformed")), batch_id=batch_id)
-        statuses = results.last_written().select("file_name", "validation_status")
+            return saved_form(judged.drop("file_path", "malformed"))
+
+        results = batches.append_once(session, f"{output}/results", batch_id, judge)
+        statuses = results.select("file_name", "validation_status")
         every_file = statuses.union(files.select("file_name", F.lit(None)))
         log.append(every_file.groupBy("file_name").agg(*named(**_LOG_COUNTS)), batch_id=batch_id)
 
@@ -82,7 +89,7 @@ def read_file_log(spark: SparkSession, output: str) -> DataFrame:
 
 def read_file_results(spark: SparkSession, output: str) -> DataFrame:
     """The results of all processed records, each with its file name."""
-    return StoredTable(spark, f"{output}/results").read()
+    return batches.read_appended(spark, f"{output}/results")
 
 
 def replay_deliveries(deliveries: DataFrame, columns: Sequence[str] = FIELDS, waves: int = 3) -> str:
@@ -101,9 +108,9 @@ def replay_deliveries(deliveries: DataFrame, columns: Sequence[str] = FIELDS, wa
 def _unprocessed(arrived: DataFrame, log: StoredTable) -> DataFrame:
     identified = extend(arrived, **file_identity("file_path"))
     first = named(file_path="min(struct(file_id, file_path)).file_path")
-    files = identified.groupBy("file_name").agg(*first)
+    files = pinned(identified.groupBy("file_name").agg(*first))
     if not log.exists:
         return files
     # The log is only scanned: the batch's few names go to it, and the matches come back.
     known = log.read().join(F.broadcast(files), "file_name", "left_semi").select("file_name")
-    return files.join(F.broadcast(known), "file_name", "left_anti")
+    return pinned(files.join(F.broadcast(known), "file_name", "left_anti"))

@@ -78,6 +78,7 @@ def test_no_join_pairs_every_row_with_every_other(cramped, sample, plan_of, quer
 @pytest.mark.parametrize(
     "query",
     [
+        feeds.scan_transactions_csv,
         feeds.scan_transactions_json,
         scoring.fraud_score,
         screening.rule_schema,

@@ -92,6 +92,7 @@ def test_json_fields_keep_the_text_that_was_sent(spark):
         '{"amount": 12E+400}': "12E+400",
         '{"memo": "\\\\\\" 7,", "amount": "\\u0031 [2]"}': "1 [2]",
         '{"amount": [1, {"amount": 2.5}, "a b"]}': '[1,{"amount":2.5},"a b"]',
+        '{"amount": ": 5, \\"x\\": 6}"}': ': 5, "x": 6}',
         '{"amount": true}': "true",
         '{"amount": 1, "amount": 2}': "2",
         '{"inner": {"amount": 1}, "AMOUNT": 1}': None,
