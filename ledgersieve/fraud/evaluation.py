@@ -46,9 +46,9 @@ def escalate(scored: DataFrame, percent: int = 2) -> DataFrame:
     quota = f"({percent:d} * count_if({approved}) + 99) DIV 100"
     quotas = rows.groupBy("tx_date").agg(*named(__quota=quota))
     with_quota = lookup(rows, quotas, ["tx_date"], ARRIVAL_ORDER)
-    ranked = running_sums(with_quota, ["tx_date"], _BY_SCORE, __place=f"int({approved})")
-    final = f"IF({approved} AND __place <= __quota, 'REVIEW', validation_status)"
-    return extend(ranked, final_status=final).drop("__negated_score", "__quota", "__place")
+    ranked = running_sums(with_quota, ["tx_date"], _BY_SCORE, __rank=f"int({approved})")
+    final = f"IF({approved} AND __rank <= __quota, 'REVIEW', validation_status)"
+    return extend(ranked, final_status=final).drop("__negated_score", "__quota", "__rank")
 
 
 def rule_fraud_weights(results: DataFrame, policy: Policy = SHIPPED) -> DataFrame:

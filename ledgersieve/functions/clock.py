@@ -6,6 +6,9 @@ import numpy as np
 
 from ledgersieve.functions.sql import literal
 
+# For Spark's CSV and JSON writers, which by default drop the microseconds.
+ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def micros(length: timedelta) -> int:
     """A length of time in microseconds."""

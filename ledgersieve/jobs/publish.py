@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.functions.sql import literal
 from ledgersieve.jobs.batch import validate_csv_files
-from ledgersieve.operators import amounts, audits, effectiveness, monitoring, profiling, reports
+from ledgersieve.operators import amounts, effectiveness, monitoring, profiling, reports
 from ledgersieve.operators.period import ONE_DAY, Period
+from ledgersieve.operators.restatements import restatements, restatements_by_delivery
 from ledgersieve.operators.sizing import clustered
 from ledgersieve.policy import SHIPPED, Policy
 from ledgersieve.sources.results import register_results, typed_results
@@ -145,9 +146,9 @@ def publish_restatements(
     transactions: DataFrame, output: str, policy: Policy = SHIPPED
 ) -> DataFrame:
     """Write the rows whose status a later delivery overturned, and return counts per delivery."""
-    restated = staged(audits.restatements(transactions, policy))
+    restated = staged(restatements(transactions, policy))
     save_table(restated.where("first_status != final_status"), output)
-    return audits.restatements_by_delivery(restated)
+    return restatements_by_delivery(restated)
 
 
 def run_end_to_end(

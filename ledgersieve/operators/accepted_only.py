@@ -78,7 +78,7 @@ def _spent_per_slice(rows: DataFrame, slices: Slices, limit: int) -> DataFrame:
     later rows that exceed what is left of the limit, which is nearly all of them.
     """
     in_time = slices.order
-    hot = slices.assign(rows).where(f"{SLICE} > 0")
+    hot = slices.hot_rows(rows)
     pending = hot.select(*_KEYS, *in_time, "__spend", *named(__home=SLICE, __settled="0L"))
     spent = [pinned(extend(pending.select(*_KEYS, "__home").distinct(), __accepted="0L"))]
     while True:

@@ -1,18 +1,13 @@
-"""Checks on the feeds themselves: bad fields, resent transactions, daily counts and late rows."""
-
-from collections.abc import Sequence
+"""Checks on the feeds themselves: bad fields, resent transactions and the senders' daily counts."""
 
 from pyspark.sql import DataFrame
 
 from ledgersieve.functions import clock, money
 from ledgersieve.functions.parsing import is_blank
 from ledgersieve.functions.sql import array_of, extend, literal, named, quoted
-from ledgersieve.operators.chain import ROW_HITS, RuleChain
-from ledgersieve.operators.normalize import typed, with_typed_values
+from ledgersieve.operators.normalize import with_typed_values
 from ledgersieve.operators.rules import schema_problems
-from ledgersieve.operators.sizing import reusable
-from ledgersieve.operators.skew import lookup, running_sums, sliced_join
-from ledgersieve.operators.totals import CONTRIBUTION, DAY, with_day
+from ledgersieve.operators.skew import lookup
 from ledgersieve.policy import SHIPPED, Policy
 from ledgersieve.schema import ARRIVAL_ORDER, FIELDS
 
@@ -99,74 +94,3 @@ def daily_count_reconciliation(transactions: DataFrame, policy: Policy = SHIPPED
     missed = f"observed_tx > {most} AND age < {young} AND (supplied_tx > {most}) IS NOT TRUE"
     differing = days.where("NOT observed_tx <=> supplied_tx")
     return extend(differing, missed_frequency_rule=f"({missed}) IS TRUE").drop("age")
-
-
-def restatements(
-    transactions: DataFrame, policy: Policy = SHIPPED, order: Sequence[str] = ARRIVAL_ORDER
-) -> DataFrame:
-    """Each row's ``first_status``, as known on its ``load_date``, and its ``final_status``.
-
-    ``total_revised`` says whether later deliveries changed its day total, and ``late`` whether the
-    row itself came after its day.
-
-    The history is not judged again per delivery. A row's first total is its final total less what
-    it could not see yet, and only the few late rows are copied to the deliveries that missed them.
-    """
-    if policy.added_rules:
-        raise ValueError("restatements cover the built-in rules only")
-    chain = RuleChain(policy, transactions)
-    account_day, in_time = [DAY, "account_id"], [typed("timestamp"), *order]
-    # Totals get subtracted, so they must stay exact. No amount needs to count for more than it
-    # takes to break the limit, and infinite ones are counted apart.
-    cap = min(max(policy.daily_limit_usd, 0) + 1.0, 1e15)
-    terms = {
-        **money.parts(f"least({CONTRIBUTION}, {literal(cap)})"),
-        "infinite": f"int({CONTRIBUTION} = double('inf'))",
-    }
-    rows = with_day(chain.screened()).select(
-        *account_day, *in_time, "load_date", ROW_HITS, *named(**terms, unseen="false")
-    )
-    dated = rows.where(f"{DAY} IS NOT NULL")
-    deliveries = dated.select(*account_day, *named(earlier="load_date")).distinct()
-    missed = sliced_join(dated.drop(ROW_HITS), deliveries, account_day, order)
-    unseen = extend(missed.where("earlier < load_date"), load_date="earlier", unseen="true")
-    timeline = reusable(rows.unionByName(unseen.drop("earlier"), allowMissingColumns=True))
-
-    final = {f"final_{name}": f"IF(unseen, 0, {name})" for name in terms}
-    hidden = {f"unseen_{name}": f"IF(unseen, {name}, 0)" for name in terms}
-    totals = running_sums(timeline, account_day, in_time, **final)
-    totals = running_sums(totals, [*account_day, "load_date"], in_time, **hidden).where("NOT unseen")
-
-    first_total = money.value_of_parts(
-        "(final_units - unseen_units)", "(final_millionths - unseen_millionths)"
-    )
-    final_total = money.value_of_parts("final_units", "final_millionths")
-    alone = money.value_of_parts("units", "millionths")
-    for name, total in (("first_status", first_total), ("final_status", final_total)):
-        judged = chain.judged(totals, f"IF({DAY} IS NULL, {alone}, {total})")
-        totals = extend(judged, **{name: chain.status()})
-    grew = "(unseen_units != 0 OR unseen_millionths != 0)"
-    return totals.select(
-        *order,
-        "account_id",
-        "load_date",
-        *named(
-            tx_date=DAY,
-            late=f"({DAY} < load_date) IS TRUE",
-            total_revised=f"{grew} AND final_infinite = unseen_infinite",
-        ),
-        "first_status",
-        "final_status",
-    )
-
-
-def restatements_by_delivery(restated: DataFrame) -> DataFrame:
-    """Per delivery: its rows, the late ones, and the totals and statuses revised since."""
-    return restated.groupBy("load_date").agg(
-        *named(
-            n="count(*)",
-            late_rows="count_if(late)",
-            totals_revised="count_if(total_revised)",
-            statuses_revised="count_if(first_status != final_status)",
-        )
-    )

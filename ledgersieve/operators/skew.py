@@ -6,13 +6,13 @@ whole. The sample only decides where the cuts fall, so results are exact whateve
 no hot group the plan is the plain window or join.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersieve.functions.sql import extend, named, quoted
+from ledgersieve.functions.clock import ISO_PATTERN
+from ledgersieve.functions.sql import extend, is_in, named, quoted
 from ledgersieve.operators.sizing import (
     broadcastable,
     input_bytes,
@@ -22,13 +22,15 @@ from ledgersieve.operators.sizing import (
     slice_rows,
 )
 
-# 0 in a group that stays whole; 1, 2, ... along a hot group.
+# 0 in a group that stays whole; positive and rising along a hot group.
 SLICE = "__slice"
 
 # Slices grow with the table beyond this many, which bounds the sample and everything broadcast.
 _MAX_SLICES = 65_536
 _SAMPLES_PER_SLICE = 32
 
+_EXACT_JSON = {"timeZone": "UTC", "timestampFormat": ISO_PATTERN}
+
 
 class Slices:
     """Where to cut the hot groups of ``df``, grouped by ``keys`` and sorted by ``order``.
@@ -41,16 +43,17 @@ class Slices:
         self.keys = list(keys)
         self.order = list(order)
         # Groups are told apart by a hash. A collision only cuts a group that did not need it.
-        self._group = f"xxhash64({_listed(keys)})" if keys else _constant_key(order[0])
-        self._position = f"struct({_listed(order)})"
-        self._cuts: DataFrame | None = None
-        self._most_cuts = 0
+        self._group = f"xxhash64({_listed(keys)})" if keys else "0L"
+        self._place = f"struct({self._group} AS __group, {_listed(order)})"
+        self._is_hot = "false"
+        self._cuts: Column | None = None
+        self._cut_count = 0
         if not is_small(df):
             self._find_cuts(df)
 
     @property
     def any_hot(self) -> bool:
-        return self._cuts is not None
+        return self._cut_count > 0
 
     @property
     def partition(self) -> list[str]:
@@ -58,20 +61,25 @@ class Slices:
         return [*self.keys, SLICE] if self.any_hot else self.keys
 
     def assign(self, df: DataFrame) -> DataFrame:
-        """Add each row's slice number, by a binary search among its group's cuts."""
+        """Add each row's slice number."""
         if not self.any_hot:
             return extend(df, **{SLICE: "0"})
-        rows = extend(self._with_cuts(df), **{SLICE: "IF(__cuts IS NULL, 0, 1)"})
-        for power in reversed(range(self._most_cuts.bit_length())):
-            step = 1 << power
-            beyond = f"get(__cuts, {SLICE} + {step - 2}) < {self._position}"
-            rows = extend(rows, **{SLICE: f"{SLICE} + IF({beyond}, {step}, 0)"})
-        return rows.drop("__cuts")
+        # The search reads the row's place at every step, so it is built once, beforehand.
+        placed, place = extend(df, __place=f"IF({self._is_hot}, {self._place}, NULL)"), F.col("__place")
+        number = F.when(place.isNull(), 0).otherwise(self._slice_after(lambda cut: cut < place))
+        return placed.withColumn(SLICE, number).drop("__place")
+
+    def hot_rows(self, df: DataFrame) -> DataFrame:
+        """The rows of the hot groups, with their slice numbers."""
+        return self.assign(df.where(self._is_hot))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Copy each row of a table with the same keys to every slice of its group."""
-        every_slice = "explode(IF(__cuts IS NULL, array(0), sequence(1, size(__cuts) + 1)))"
-        return extend(self._with_cuts(table), **{SLICE: every_slice}).drop("__cuts")
+        group = F.expr(self._group)
+        first = self._slice_after(lambda cut: cut["__group"] < group)
+        last = self._slice_after(lambda cut: cut["__group"] <= group)
+        numbers = F.when(F.expr(self._is_hot), F.sequence(first, last)).otherwise(F.lit([0]))
+        return table.withColumn(SLICE, F.explode(numbers))
 
     def carry_in(self, rows: DataFrame, slice_sums: DataFrame) -> DataFrame:
         """Give sliced rows what the earlier slices of their group add up to, or null.
@@ -90,25 +98,25 @@ class Slices:
         if input_bytes(df) > size * _MAX_SLICES:
             size = max(size, df.count() // _MAX_SLICES)
         spacing = min(_SAMPLES_PER_SLICE, size)
-        sample = df.sample(spacing / size, seed=0)
-        numbered = extend(
-            sample.select(*named(__group=self._group, at=self._position)),
-            n="row_number() OVER (PARTITION BY __group ORDER BY at)",
-        )
-        cuts = (
-            numbered.where(f"n % {spacing} = 0")
-            .groupBy("__group")
-            .agg(*named(__cuts="sort_array(collect_list(at))"))
-        )
-        # Fixed once, so that every pass and every retried task cuts in the same places.
-        found = cuts.toArrow()
-        if found.num_rows:
-            self._cuts = df.sparkSession.createDataFrame(found, cuts.schema)
-            self._most_cuts = pc.max(pc.list_value_length(found["__cuts"])).as_py()
-
-    def _with_cuts(self, df: DataFrame) -> DataFrame:
-        grouped = extend(df, __group=self._group)
-        return grouped.join(F.broadcast(self._cuts), "__group", "left").drop("__group")
+        sample = df.sample(spacing / size, seed=0).select(*named(cut=self._place))
+        numbered = extend(sample, n="row_number() OVER (PARTITION BY cut.__group ORDER BY cut)")
+        cuts = numbered.where(f"n % {spacing} = 0").agg(*named(cuts="collect_list(cut)"))
+        # The cuts become constants, so that every pass and every retried task uses the same ones.
+        as_json, groups = cuts.select(F.to_json("cuts", _EXACT_JSON), "cuts.__group").first()
+        if groups:
+            parsed = F.from_json(F.lit(as_json), cuts.schema["cuts"].dataType, _EXACT_JSON)
+            self._cuts, self._cut_count = F.sort_array(parsed), len(groups)
+            self._is_hot = is_in(self._group, sorted(set(groups)))
+
+    def _slice_after(self, precedes: Callable[[Column], Column]) -> Column:
+        """1 plus the number of cuts that precede the row, by binary search."""
+
+        def advance(number: Column, step: Column) -> Column:
+            passed = precedes(F.get(self._cuts, number + step - 2))
+            return F.when(passed, number + step).otherwise(number)
+
+        steps = [1 << power for power in reversed(range(self._cut_count.bit_length()))]
+        return F.aggregate(F.lit(steps), F.lit(1), advance)
 
 
 def running_sums(
@@ -125,15 +133,15 @@ def running_sums(
     if not slices.any_hot:
         return extend(df, **within_slice)
 
-    rows = slices.assign(df)
     carried = {name: f"__carried_{i}" for i, name in enumerate(terms)}
     slice_sums = (
-        rows.where(f"{SLICE} > 0")
+        slices.hot_rows(df)
         .groupBy(*slices.partition)
         .agg(*named(**{carried[name]: f"sum({term})" for name, term in terms.items()}))
     )
     complete = {name: f"{sql} + coalesce({carried[name]}, 0)" for name, sql in within_slice.items()}
-    return extend(slices.carry_in(rows, slice_sums), **complete).drop(SLICE, *carried.values())
+    opened = slices.carry_in(slices.assign(df), slice_sums)
+    return extend(opened, **complete).drop(SLICE, *carried.values())
 
 
 def sliced_join(
@@ -171,10 +179,5 @@ def _window(keys: Sequence[str], order: Sequence[str], until: str) -> str:
     return f"OVER ({partition}ORDER BY {_listed(order)} {frame})"
 
 
-def _constant_key(column: str) -> str:
-    """0 for every row, in a form that the optimizer keeps as a hash-join key."""
-    return f"pmod(xxhash64({quoted(column)}), 1)"
-
-
 def _listed(columns: Sequence[str]) -> str:
     return ", ".join(map(quoted, columns))

@@ -65,7 +65,7 @@ def write_results_csv(results: DataFrame, path: str) -> DataFrame:
         **_CSV_OPTIONS,
         emptyValue="",
         timeZone="UTC",
-        timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+        timestampFormat=clock.ISO_PATTERN,
         maxRecordsPerFile=_CSV_ROWS_PER_FILE,
     )
     replace_output(spark, path, writer.csv)
@@ -126,6 +126,6 @@ def write_documents(answers: DataFrame, path: str) -> DataFrame:
     """Save one JSON result document per line, and return the documents as read back."""
     spark = answers.sparkSession
     documents = as_documents(answers)
-    options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    options = {"timeZone": "UTC", "timestampFormat": clock.ISO_PATTERN}
     replace_output(spark, path, documents.write.options(**options, ignoreNullFields=False).json)
     return spark.read.options(**options).schema(documents.schema).json(path)

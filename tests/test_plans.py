@@ -5,6 +5,7 @@ import re
 import pytest
 
 from ledgersieve import validate
+from ledgersieve.operators.sizing import SLICE_ROWS_SETTING
 from ledgersieve.plans import feeds, inputs, profiles, reporting, scoring, screening, tuning
 
 # The JVM leaves longer methods to its interpreter, which is many times slower.
@@ -91,8 +92,10 @@ def test_no_join_pairs_every_row_with_every_other(cramped, sample, plan_of, quer
         tuning.status_summary,
     ],
 )
-def test_generated_methods_stay_short_enough_to_be_compiled(spark, sample, plan_of, query):
+@pytest.mark.parametrize("slice_rows", [2, 500_000])
+def test_generated_methods_stay_short_enough_to_compile(spark, sample, plan_of, query, slice_rows):
     session = spark.newSession()
+    session.conf.set(SLICE_ROWS_SETTING, slice_rows)
     session.conf.set("spark.sql.adaptive.enabled", "false")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(query(session, sample), "codegen"))
     assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD

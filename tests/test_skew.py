@@ -47,6 +47,13 @@ def test_a_group_with_a_third_of_the_rows_is_cut_into_bounded_slices(spark):
     assert {key for key, number, _ in sizes if number} == {-1}
 
 
+def test_the_greatest_number_of_slices_still_plans_and_runs(spark):
+    session = spark.newSession()
+    session.conf.set(SLICE_ROWS_SETTING, "2")
+    sums = running_sums(session.range(131_072), [], ["id"], total="id")
+    assert sums.where("total != id * (id + 1) / 2").count() == 0
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_sliced_join_neither_adds_nor_drops_rows(cramped, skewed, how):
     names = {"hot": "h", None: "none", "k1": "one", "absent": "unused"}
