@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.fraud.model import Scorecard
 from ledgersieve.jobs import batch, publish, upkeep
-from ledgersieve.operators.sizing import reusable
 from ledgersieve.session import get_session
+from ledgersieve.sizing import reusable
 from ledgersieve.sources import results as saved
 from ledgersieve.sources.policies import POLICY_VARIABLE, current_version, load_policy
-from ledgersieve.sources.storage import save_table
 from ledgersieve.sources.tables import SCHEMAS
-from ledgersieve.streaming import alerts, daily_limit, drop_folder, requests
+from ledgersieve.storage import save_table
+from ledgersieve.streaming import accounts, alerts, daily_limit, drop_folder, requests
 
 _RESULTS_SCHEMA = f"{SCHEMAS['bank_transactions']}, validation_status string"
 
@@ -25,8 +25,8 @@ _STREAMS = {
     "daily-limit": (SCHEMAS["bank_transactions"], daily_limit.start_daily_limit, True),
     "day-totals": (SCHEMAS["bank_transactions"], daily_limit.start_day_totals, False),
     "review-alerts": (_RESULTS_SCHEMA, alerts.start_review_alerts, False),
-    "top-rejected": (_RESULTS_SCHEMA, alerts.start_top_rejected, False),
-    "risk-profiles": (_RESULTS_SCHEMA, alerts.start_risk_profiles, False),
+    "top-rejected": (_RESULTS_SCHEMA, accounts.start_top_rejected, False),
+    "risk-profiles": (_RESULTS_SCHEMA, accounts.start_risk_profiles, False),
 }
 
 
@@ -115,7 +115,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _saved_results(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.format == "parquet":
         return saved.read_results_table(spark, args.input)
-    return reusable(saved.typed_results(saved.read_results_csv(spark, args.input)).drop("violations"))
+    text = saved.read_results_csv(spark, args.input)
+    return reusable(saved.typed_results(text).drop("violations"))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -152,5 +153,5 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream, policy=True)
     stream.add_argument("--job", choices=_STREAMS, required=True)
     for command in (stream, add("watch", _watch, policy=True)):
-        command.add_argument("--every", help="such as '1 minute'; else stop when the input runs out")
+        command.add_argument("--every", help="such as '1 minute'; else stop when input runs out")
     return parser

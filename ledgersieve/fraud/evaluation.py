@@ -12,7 +12,7 @@ from ledgersieve.operators.effectiveness import POSITIVE_STATUSES, flag_columns,
 from ledgersieve.operators.skew import lookup, running_sums
 from ledgersieve.policy import SHIPPED, Policy
 from ledgersieve.schema import ARRIVAL_ORDER
-from ledgersieve.sources.storage import staged
+from ledgersieve.storage import staged
 
 _BY_SCORE = ("__negated_score", *ARRIVAL_ORDER)
 
@@ -24,7 +24,9 @@ def score_versus_rules(scored: DataFrame) -> DataFrame:
             *ARRIVAL_ORDER, "is_flagged", "validation_status", *named(__negated_score="-score")
         )
     )
-    alerting = {name: is_in("validation_status", which) for name, which in POSITIVE_STATUSES.items()}
+    alerting = {
+        name: is_in("validation_status", statuses) for name, statuses in POSITIVE_STATUSES.items()
+    }
     alerts = labelled.agg(*named(**{n: f"count_if({sql})" for n, sql in alerting.items()})).first()
     rows = ", ".join(
         f"{literal(name)}, count(*), count_if(is_flagged), count_if({sql}), "

@@ -15,8 +15,10 @@ from ledgersieve.schema import ARRIVAL_ORDER
 
 
 def warning_signs(policy: Policy = SHIPPED) -> dict[str, str]:
-    """SQL for four signs taken from the rules, whether or not the chain reaches them; never null."""
-    busy, currency, country = rules.meets(policy, rules.FREQUENCY, rules.CURRENCY, rules.COUNTRY_RISK)
+    """SQL for four signs taken from the rules, reached by the chain or not; never null."""
+    busy, currency, country = rules.meets(
+        policy, rules.FREQUENCY, rules.CURRENCY, rules.COUNTRY_RISK
+    )
     return {
         "new_busy": busy,
         "unapproved_currency": currency,

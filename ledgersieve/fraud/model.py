@@ -18,7 +18,7 @@ from ledgersieve.fraud import logistic
 from ledgersieve.fraud.features import warning_signs
 from ledgersieve.functions.sql import extend, is_in, literal, named, quoted
 from ledgersieve.operators.normalize import typed, with_typed_values
-from ledgersieve.sources.storage import Location
+from ledgersieve.storage import Location
 
 # The commonest merchant categories get a weight each; all others share one level. With the other
 # traits this allows for some 130,000 combinations at most.
@@ -83,13 +83,13 @@ class Scorecard:
         Location(spark, path).create_text(json.dumps(asdict(self), indent=2))
 
     def score(self, transactions: DataFrame) -> DataFrame:
-        """Add ``score``, the estimated probability of fraud. It is never null and reads no label."""
+        """Add ``score``, the probability of fraud. It is never null and reads no label."""
         traits = _traits(list(self.weights.get("category", ())))
         levels = {f"__level_{trait}": traits[trait] for trait in self.weights}
         log_odds = [literal(self.intercept)]
         for trait, weights in self.weights.items():
             kind = str if trait == "category" else int
-            table = ", ".join(f"{literal(kind(level))}, {literal(w)}" for level, w in weights.items())
+            table = ", ".join(f"{literal(kind(key))}, {literal(w)}" for key, w in weights.items())
             log_odds.append(f"coalesce(try_element_at(map({table}), __level_{trait}), 0)")
         score = f"1 / (1 + exp(-({' + '.join(log_odds)}))) AS score"
         rows = extend(with_typed_values(transactions), **levels)
@@ -97,7 +97,7 @@ class Scorecard:
 
 
 def _traits(categories: list[str]) -> dict[str, str]:
-    """SQL for each trait's level, never null: text for the category and a small integer otherwise."""
+    """SQL for each trait's level, never null: text for the category, else a small integer."""
     flags = {
         **warning_signs(),
         "new_account": f"{typed('account_age_days')} < 30",

@@ -18,7 +18,7 @@ from ledgersieve.sources import results as saved
 from ledgersieve.sources.csv_files import RECORD_ORDER, read_csv_files
 from ledgersieve.sources.json_requests import decode_bodies, distinct_requests, read_json_files
 from ledgersieve.sources.policies import load_policy
-from ledgersieve.sources.storage import save_table
+from ledgersieve.storage import save_table
 
 logger = logging.getLogger(__name__)
 

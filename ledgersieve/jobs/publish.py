@@ -16,10 +16,10 @@ from ledgersieve.jobs.batch import validate_csv_files
 from ledgersieve.operators import amounts, effectiveness, monitoring, profiling, reports
 from ledgersieve.operators.period import ONE_DAY, Period
 from ledgersieve.operators.restatements import restatements, restatements_by_delivery
-from ledgersieve.operators.sizing import clustered
 from ledgersieve.policy import SHIPPED, Policy
+from ledgersieve.sizing import clustered
 from ledgersieve.sources.results import register_results, typed_results
-from ledgersieve.sources.storage import save_table, staged
+from ledgersieve.storage import save_table, staged
 
 logger = logging.getLogger(__name__)
 

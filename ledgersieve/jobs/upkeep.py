@@ -17,6 +17,7 @@ from ledgersieve.sources.policies import version_as_json, version_from_json
 from ledgersieve.sources.stored_table import StoredTable, day_order
 
 _TX_DATE = clock.utc_date("timestamp")
+_STORED_TOTAL = "daily_accumulated_usd"
 
 # Rows without a timestamp are never revised, so they are filed by delivery and written only once.
 _UNDATED = "undated-"
@@ -102,7 +103,7 @@ def backfill(spark: SparkSession, path: str, version: PolicyVersion) -> StoredTa
     revised = [*VERDICT_COLUMNS, "policy_id", "previous_status"]
     before = extend(stored, __before=f"struct({', '.join(revised)})").drop(*revised)
     after = extend(
-        validate_alone(before, version.policy, supplied_total="daily_accumulated_usd", reasons=False),
+        validate_alone(before, version.policy, supplied_total=_STORED_TOTAL, reasons=False),
         policy_id=literal(version.policy_id),
         previous_status="__before.validation_status",
     )

@@ -17,12 +17,12 @@ from ledgersieve.functions.sql import extend, literal, named, quoted
 from ledgersieve.operators.chain import HITS, RuleChain
 from ledgersieve.operators.normalize import typed
 from ledgersieve.operators.rules import DAILY_LIMIT
-from ledgersieve.operators.sizing import pinned
 from ledgersieve.operators.skew import SLICE, Slices, join_null_safe
 from ledgersieve.operators.totals import CONTRIBUTION, DAY, with_day, with_day_total
 from ledgersieve.policy import SHIPPED, Policy
 from ledgersieve.schema import ARRIVAL_ORDER
-from ledgersieve.sources.storage import staged
+from ledgersieve.sizing import pinned
+from ledgersieve.storage import staged
 
 _KEYS = [DAY, "account_id"]
 

@@ -76,7 +76,7 @@ def amount_histogram(transactions: DataFrame, bins: int = 60) -> DataFrame:
 
 
 def amount_box_by_type(transactions: DataFrame) -> DataFrame:
-    """Per transaction type: exact quartiles, the furthest amounts within the fences, and outliers."""
+    """Per transaction type: exact quartiles, the furthest amounts within the fences, outliers."""
     values = _amounts_by_type(transactions)
     quartiles = percentiles(values, ["transaction_type"], q1=25, median=50, q3=75)
     return _against_fences(

@@ -61,6 +61,7 @@ def repeated_transactions(results: DataFrame) -> DataFrame:
     # Few ids repeat. Finding them on two columns leaves few rows to compare on all the fields.
     copies = lookup(results, ids, ["transaction_id"], ARRIVAL_ORDER)
     is_first, is_last = "ingest_seq = first_ingest_seq", "ingest_seq = last_ingest_seq"
+    amount = money.finite_positive("amount")
     return copies.groupBy("transaction_id").agg(
         *named(
             deliveries="max(deliveries)",
@@ -69,7 +70,7 @@ def repeated_transactions(results: DataFrame) -> DataFrame:
             last_ingest_seq="max(last_ingest_seq)",
             first_status=f"max(IF({is_first}, validation_status, NULL))",
             last_status=f"max(IF({is_last}, validation_status, NULL))",
-            repeated_amount=money.exact_sum(f"IF({is_first}, 0, {money.finite_positive('amount')})"),
+            repeated_amount=money.exact_sum(f"IF({is_first}, 0, {amount})"),
         )
     )
 

@@ -9,11 +9,11 @@ from ledgersieve.functions.sql import extend, literal, named
 from ledgersieve.operators.chain import RuleChain
 from ledgersieve.operators.order_statistics import values_at_ranks
 from ledgersieve.operators.rules import DAILY_LIMIT
-from ledgersieve.operators.sizing import reusable
 from ledgersieve.operators.totals import DAY_TOTAL, with_day_total
 from ledgersieve.policy import SHIPPED, Policy
 from ledgersieve.schema import ARRIVAL_ORDER
-from ledgersieve.sources.storage import staged
+from ledgersieve.sizing import reusable
+from ledgersieve.storage import staged
 
 _MATURE_AGE_DAYS = 365
 
@@ -154,7 +154,7 @@ def history_based_daily_limit(
 
 
 def _against_any_limit(transactions: DataFrame, policy: Policy, order: Sequence[str]) -> DataFrame:
-    """Rows with their total, whether the chain has ``reached`` the limit, and ``rejected_anyway``."""
+    """Rows with their total, whether the chain ``reached`` the limit, and ``rejected_anyway``."""
     chain = RuleChain(policy.without(DAILY_LIMIT), transactions)
     return extend(
         chain.judged(with_day_total(chain.screened(), order)),

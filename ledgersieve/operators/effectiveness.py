@@ -22,7 +22,8 @@ POSITIVE_STATUSES = {"strict": ("REJECTED",), "loose": ("REJECTED", "REVIEW")}
 
 def reports_rule(rule_id: str) -> str:
     """SQL for whether ``violated_rules`` holds exactly the id that the SQL ``rule_id`` gives."""
-    return f"coalesce(contains(concat('|', violated_rules, '|'), concat('|', {rule_id}, '|')), false)"
+    listed, wanted = "concat('|', violated_rules, '|')", f"concat('|', {rule_id}, '|')"
+    return f"coalesce(contains({listed}, {wanted}), false)"
 
 
 def flag_columns(policy: Policy = SHIPPED) -> dict[str, str]:
@@ -64,10 +65,11 @@ def rule_violation_counts(counted: DataFrame, policy: Policy = SHIPPED) -> DataF
 
 def rule_cooccurrence(counted: DataFrame, policy: Policy = SHIPPED) -> DataFrame:
     """For each ordered pair of rules, how many of the rows that report the first report both."""
+    share = named(pct_of_a="try_divide(100 * n_both, n_a)")
     return (
         _rule_pairs(counted, policy)
         .where("rule_a != rule_b")
-        .selectExpr("rule_a", "rule_b", "n_both", "n_a", "try_divide(100 * n_both, n_a) AS pct_of_a")
+        .select("rule_a", "rule_b", "n_both", "n_a", *share)
     )
 
 

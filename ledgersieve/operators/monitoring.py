@@ -11,11 +11,11 @@ from ledgersieve.operators.normalize import typed, with_typed_values
 from ledgersieve.operators.period import ONE_DAY
 from ledgersieve.operators.recent_counts import with_recent_count
 from ledgersieve.operators.reports import TOLERATED_REVIEWS
-from ledgersieve.operators.sizing import reusable
 from ledgersieve.operators.skew import lookup, running_sums
 from ledgersieve.operators.totals import DAY, DAY_TOTAL, with_day_total
 from ledgersieve.policy import SHIPPED, Policy
 from ledgersieve.schema import ARRIVAL_ORDER
+from ledgersieve.sizing import reusable
 
 _TX_DATE = clock.utc_date("timestamp")
 
@@ -66,7 +66,8 @@ def daily_limit_breaches(
     ``currencies`` above 1 warns that the total adds up different currencies.
     """
     instant = typed("timestamp")
-    rows = with_day_total(with_typed_values(transactions).where(f"{instant} IS NOT NULL"), [sequence])
+    dated = with_typed_values(transactions).where(f"{instant} IS NOT NULL")
+    rows = with_day_total(dated, [sequence])
     over = f"{DAY_TOTAL} > {literal(float(policy.daily_limit_usd))}"
     crossing = f"min(IF({over}, struct({instant} AS at, {quoted(sequence)} AS seq), NULL))"
     days = rows.groupBy("account_id", *named(tx_date=DAY)).agg(
@@ -126,7 +127,9 @@ def kyc_priority_accounts(transactions: DataFrame, policy: Policy = SHIPPED) ->
 
     Activity from high-risk countries counts first, then the number of too frequent transactions.
     """
-    busy, risky, unapproved = rules.meets(policy, rules.FREQUENCY, rules.COUNTRY_RISK, rules.CURRENCY)
+    busy, risky, unapproved = rules.meets(
+        policy, rules.FREQUENCY, rules.COUNTRY_RISK, rules.CURRENCY
+    )
     figures = {
         "n_tx": "count(*)",
         "busy_tx": f"count_if({busy})",

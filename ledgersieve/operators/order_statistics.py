@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgersieve.functions.sql import extend, named, quoted
-from ledgersieve.operators.sizing import broadcastable, reusable
 from ledgersieve.operators.skew import join_null_safe, running_sums, sliced_join
-from ledgersieve.sources.storage import staged
+from ledgersieve.sizing import broadcastable, reusable
+from ledgersieve.storage import staged
 
 # Never falls as the value rises, and spans 0.8% of a value. All doubles fit in 182,000 buckets.
 _BUCKET = "floor(signum(value) * least(log1p(abs(value)), 710) * 128)"

@@ -47,7 +47,7 @@ class Period:
         return self._since(df, self.start)
 
     def whole_days(self, transactions: DataFrame) -> DataFrame:
-        """The period's rows and the earlier ones of its first day: all that its verdicts rest on."""
+        """The period's rows and the earlier ones of its first day, on which its verdicts rest."""
         midnight = None if self.start is None else self.start - self.start % micros(ONE_DAY)
         return self._since(transactions, midnight)
 

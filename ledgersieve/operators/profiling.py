@@ -49,7 +49,8 @@ def column_quality(
         )
         rows.append(f"{literal(column)}, {literal(types[column])}, n - filled_{i}, distinct_{i}")
     stacked = f"stack({len(rows)}, {', '.join(rows)}) AS (column_name, dtype, n_null, n_distinct)"
-    per_column = transactions.select(*named(**values)).agg(*named(**counts)).selectExpr("n", stacked)
+    counted = transactions.select(*named(**values)).agg(*named(**counts))
+    per_column = counted.selectExpr("n", stacked)
     share = named(null_pct=percent_half_even("n_null", "n", 2))
     return per_column.select("column_name", "dtype", "n_null", *share, "n_distinct")
 

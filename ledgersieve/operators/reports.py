@@ -32,11 +32,8 @@ def top_rejected_accounts(
 
 def rejections_by(results: DataFrame, *keys: str) -> DataFrame:
     """Per group, the rejected rows, how many of them have an amount, and their ``total``."""
-    return (
-        results.where("validation_status = 'REJECTED'")
-        .groupBy(*keys)
-        .agg(*named(rejected_tx="count(*)", amounts=f"count({_AMOUNT})", total=money.total(_AMOUNT)))
-    )
+    figures = named(rejected_tx="count(*)", amounts=f"count({_AMOUNT})", total=money.total(_AMOUNT))
+    return results.where("validation_status = 'REJECTED'").groupBy(*keys).agg(*figures)
 
 
 def most_rejected(rejections: DataFrame, top: int = 10) -> DataFrame:
@@ -75,7 +72,7 @@ def pivot_categories(rates: DataFrame) -> list[str]:
 
 
 def rejection_rate_cells(rates: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """``rejection_rates`` as one row per type, whose ``cells`` list every category's rate or null."""
+    """``rejection_rates`` as one row per type, with each category's rate or null in ``cells``."""
     by_category = "map_from_entries(collect_list(struct(merchant_category, rejection_rate_pct)))"
     cell = "struct(name AS merchant_category, try_element_at(rates, name) AS rejection_rate_pct)"
     names = f"CAST(array({', '.join(map(literal, categories))}) AS array<string>)"
@@ -120,7 +117,8 @@ def top_rule_by_country(results: DataFrame) -> DataFrame:
         .groupBy("country_code", "most_frequent_rule")
         .agg(*named(violations="sum(n)"))
     )
-    ranked = extend(counts, place="rank() OVER (PARTITION BY country_code ORDER BY violations DESC)")
+    place = "rank() OVER (PARTITION BY country_code ORDER BY violations DESC)"
+    ranked = extend(counts, place=place)
     return ranked.where("place = 1").drop("place").orderBy("country_code", "most_frequent_rule")
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from ledgersieve.functions.parsing import is_blank
 from ledgersieve.functions.sql import extend, named
@@ -33,7 +33,7 @@ def judge_requests(
 def answer_requests(
     requests: DataFrame, policy: Policy = SHIPPED, *, keep: Sequence[str] = ("request_id",)
 ) -> DataFrame:
-    """The answer to each request, beside the columns in ``keep``. Works on a stream as it stands."""
+    """The answer to each request, beside the columns in ``keep``. Also works on a stream."""
     judged = judge_requests(requests, policy)
     return judged.select(*keep, "transaction_id", "status", "violations", "rules_evaluated")
 
@@ -55,7 +55,9 @@ def undecodable_requests(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _quarantine_columns(source: str, source_id: str, record_no: str, reason: str, text: str) -> list:
+def _quarantine_columns(
+    source: str, source_id: str, record_no: str, reason: str, text: str
+) -> list[Column]:
     return named(
         source=source,
         source_id=source_id,

@@ -99,8 +99,8 @@ def schema_problems(policy: Policy, column_types: Mapping[str, str]) -> list[Pro
         for field in policy.required_fields
     ]
     invalid = [
-        Problem(field, "invalid", f"({valid}) IS NOT TRUE AND NOT {is_missing(field, column_types)}")
-        for field, valid in _domains(policy).items()
+        Problem(field, "invalid", f"({test}) IS NOT TRUE AND NOT {is_missing(field, column_types)}")
+        for field, test in _domains(policy).items()
         if field in column_types
     ]
     return absent + invalid

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgersieve.functions.clock import ISO_PATTERN
 from ledgersieve.functions.sql import extend, is_in, named, quoted
-from ledgersieve.operators.sizing import (
+from ledgersieve.sizing import (
     broadcastable,
     input_bytes,
     is_small,
@@ -65,7 +65,8 @@ class Slices:
         if not self.any_hot:
             return extend(df, **{SLICE: "0"})
         # The search reads the row's place at every step, so it is built once, beforehand.
-        placed, place = extend(df, __place=f"IF({self._is_hot}, {self._place}, NULL)"), F.col("__place")
+        placed = extend(df, __place=f"IF({self._is_hot}, {self._place}, NULL)")
+        place = F.col("__place")
         number = F.when(place.isNull(), 0).otherwise(self._slice_after(lambda cut: cut < place))
         return placed.withColumn(SLICE, number).drop("__place")
 

@@ -121,7 +121,9 @@ def decisions(transactions: DataFrame, policy: Policy = SHIPPED) -> DataFrame:
         __reviews=f"{chain.reported()} & {literal(~chain.rejecting)}",
     )
     deciding = "IF(__rejects != 0, __rejects, __reviews)"
-    first = " ".join(f"WHEN {chain.has(name, deciding)} THEN {literal(name)}" for name in chain.bits)
+    first = " ".join(
+        f"WHEN {chain.has(rule_id, deciding)} THEN {literal(rule_id)}" for rule_id in chain.bits
+    )
     extras = {
         "decided_by": f"CASE {first} END",
         "reject_violations": "bit_count(__rejects)",

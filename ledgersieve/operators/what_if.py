@@ -76,7 +76,7 @@ def risk_cohort_profile(
 def online_batch_disagreement(
     transactions: DataFrame, policy: Policy = SHIPPED, order: Sequence[str] = ARRIVAL_ORDER
 ) -> DataFrame:
-    """Rows and money by status without day totals, with totals in arrival order, and in time order."""
+    """Rows and money by status without day totals, with them in arrival order and in time order."""
     chain = RuleChain(policy, transactions)
     status = chain.status()
     rows = extend(chain.judged(with_day_total(chain.screened(), order)), batch_status=status)
@@ -88,7 +88,7 @@ def online_batch_disagreement(
 
 
 def _hits_per_rule(chain: RuleChain, order: Sequence[str]) -> DataFrame:
-    """The number ``n`` of rows with each pattern of hits, once for every ``rule_id`` and ``bit``."""
+    """The number ``n`` of rows with each pattern of hits, once per ``rule_id`` and its ``bit``."""
     judged = chain.judged(with_day_total(chain.screened(), order))
     # A pattern that counts nothing keeps every rule in the result when there are no rows.
     nothing = judged.sparkSession.sql("SELECT 0L, 0L")

@@ -8,8 +8,8 @@ from ledgersieve.operators.period import ONE_WEEK, Period
 from ledgersieve.operators.validation import validate
 from ledgersieve.schema import FIELDS
 from ledgersieve.sources.archive import unpack_deliveries
-from ledgersieve.sources.storage import scratch_folder
 from ledgersieve.sources.tables import read_table
+from ledgersieve.storage import scratch_folder
 
 CSV_COLUMNS = (*FIELDS, "memo")
 

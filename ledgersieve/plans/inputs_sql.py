@@ -39,7 +39,7 @@ def _whole(column: str) -> str:
     END"""
 
 
-def _present(columns: str, stored: dict[str, str]) -> str:
+def _present(columns: str, **stored: str) -> str:
     values = {name: stored.get(name, strip(f'"{name}"::VARCHAR')) for name in columns.split()}
     names = ", ".join(f"if({value} IS NULL, '', '{name}')" for name, value in values.items())
     return f"[{names}] AS present"
@@ -62,7 +62,7 @@ TYPED_HISTORY = f"""typed AS (
         daily_tx_count AS v_count,
         make_timestamp(epoch_us("timestamp")) AS v_time,
         {_CODES},
-        {_present(f"ingest_seq {_FIELDS} load_date", {"amount": "v_amount", "balance_before": "v_balance"})}
+        {_present(f"ingest_seq {_FIELDS} load_date", amount="v_amount", balance_before="v_balance")}
     FROM bank_transactions
 )"""
 
@@ -87,7 +87,7 @@ TYPED_FEED = rf"""spelled AS (
                 + to_minutes((zone[1:2]::INT * 60 + zone[3:4]::INT) * if(iso['zone'] ^@ '-', 1, -1))
         END AS v_time,
         {_CODES},
-        {_present(f"ingest_seq {_FIELDS} memo", {})}
+        {_present(f"ingest_seq {_FIELDS} memo")}
     FROM spelled
 )"""
 
@@ -177,6 +177,7 @@ def judged(
     for index, *rule in added:
         chain.insert(index, rule)
     met = ", ".join(f"if({condition}, '{name}', NULL)" for name, condition, _, _ in chain)
+    names = [name for name, *_ in chain]
     critical = [name for name, _, ends, _ in chain if ends]
     rejecting = [name for name, _, _, rejects in chain if rejects]
     return f"""(
@@ -193,8 +194,7 @@ def judged(
         FROM (SELECT *, [r FOR r IN hits IF list_contains({critical}, r)][1] AS ended_by
         FROM (SELECT *, [r FOR r IN [{met}] IF list_contains(enabled, r)] AS hits
         FROM (SELECT *, {problems(p)},
-            [r FOR r IN {[rule[0] for rule in chain]} IF NOT list_contains({p["disabled_rules"]}, r)]
-                AS enabled
+            [r FOR r IN {names} IF NOT list_contains({p["disabled_rules"]}, r)] AS enabled
         FROM {source}))))
     )"""
 

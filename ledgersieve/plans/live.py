@@ -4,17 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.fraud.model import Scorecard
 from ledgersieve.jobs import publish, upkeep
-from ledgersieve.plans.inputs import CSV_COLUMNS, history, output, policy_table, request_log, results
+from ledgersieve.plans.inputs import (
+    CSV_COLUMNS,
+    history,
+    output,
+    policy_table,
+    request_log,
+    results,
+)
 from ledgersieve.schema import VERDICT_COLUMNS
+from ledgersieve.sources.archive import with_full_names
 from ledgersieve.sources.policies import current_version
-from ledgersieve.sources.storage import staged
 from ledgersieve.sources.stored_table import StoredTable
 from ledgersieve.sources.tables import read_table
-from ledgersieve.streaming import alerts, daily_limit, drop_folder, requests
+from ledgersieve.storage import staged
+from ledgersieve.streaming import accounts, alerts, daily_limit, drop_folder, requests
 from ledgersieve.streaming.batches import replay
 
 _RUNS = 3
-_ALERT_COLUMNS = ("ingest_seq", "account_id", "amount", "timestamp", "validation_status")
+_MOVEMENT_COLUMNS = ("ingest_seq", "account_id", "amount", "timestamp")
+_ALERT_COLUMNS = (*_MOVEMENT_COLUMNS, "validation_status")
 
 
 def incremental_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +94,7 @@ def stream_daily_limit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_account_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store of totals per account and day, as the stream of transactions leaves it."""
-    transactions = history(spark, data_dir).select("ingest_seq", "account_id", "amount", "timestamp")
+    transactions = history(spark, data_dir).select(*_MOVEMENT_COLUMNS)
     folder = replay(transactions, "ingest_seq", daily_limit.start_day_totals)
     return daily_limit.read_day_totals(spark, folder)
 
@@ -93,13 +102,15 @@ def stream_account_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_review_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review alerts that the stream of results raises."""
     judged = results(spark, data_dir).select(*_ALERT_COLUMNS)
-    return alerts.read_review_alerts(spark, replay(judged, "ingest_seq", alerts.start_review_alerts))
+    folder = replay(judged, "ingest_seq", alerts.start_review_alerts)
+    return alerts.read_review_alerts(spark, folder)
 
 
 def stream_top_rejected_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list of the most rejected accounts, as the stream of results leaves it."""
     judged = results(spark, data_dir).select(*_ALERT_COLUMNS)
-    return alerts.read_top_rejected(spark, replay(judged, "ingest_seq", alerts.start_top_rejected))
+    folder = replay(judged, "ingest_seq", accounts.start_top_rejected)
+    return accounts.read_top_rejected(spark, folder)
 
 
 def stream_account_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,10 +118,12 @@ def stream_account_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame
     judged = results(spark, data_dir).select(
         *_ALERT_COLUMNS, "transaction_id", "is_flagged", "account_age_days"
     )
-    return alerts.read_risk_profiles(spark, replay(judged, "ingest_seq", alerts.start_risk_profiles))
+    folder = replay(judged, "ingest_seq", accounts.start_risk_profiles)
+    return accounts.read_risk_profiles(spark, folder)
 
 
 def stream_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of a watched folder into which the CSV deliveries were dropped."""
-    folder = drop_folder.replay_deliveries(read_table(spark, data_dir, "csv_files"), CSV_COLUMNS)
-    return drop_folder.read_file_log(spark, folder)
+    deliveries = read_table(spark, data_dir, "csv_files")
+    log = drop_folder.read_file_log(spark, drop_folder.replay_deliveries(deliveries, CSV_COLUMNS))
+    return with_full_names(log, deliveries)

@@ -19,7 +19,8 @@ FROM results
 """
 
 UPSERT_LATEST_RESULTS = f"""{WITH_RESULTS}
-SELECT transaction_id, ingest_seq, account_id, amount, is_flagged, validation_status, violated_rules,
+SELECT transaction_id, ingest_seq, account_id, amount, is_flagged, validation_status,
+    violated_rules,
     min(ingest_seq) OVER same_id AS first_ingest_seq, count(*) OVER same_id AS deliveries
 FROM results WHERE {strip("transaction_id")} IS NOT NULL
 WINDOW same_id AS (PARTITION BY transaction_id)

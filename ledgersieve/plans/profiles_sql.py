@@ -107,7 +107,8 @@ texts AS (
     FROM (UNPIVOT checked ON {FIELD_LIST} INTO NAME field VALUE text)
     WHERE list_contains(invalid_fields, field) GROUP BY ALL
 )
-SELECT field, (SELECT count(*) FROM checked WHERE list_contains(missing_fields, f.field)) AS missing,
+SELECT field,
+    (SELECT count(*) FROM checked WHERE list_contains(missing_fields, f.field)) AS missing,
     coalesce(sum(n), 0)::BIGINT AS invalid, first(text ORDER BY n DESC, text) AS top_invalid_text,
     coalesce(max(n), 0) AS top_invalid_n
 FROM (SELECT unnest({REQUIRED_FIELDS}) AS field) AS f LEFT JOIN texts USING (field) GROUP BY 1

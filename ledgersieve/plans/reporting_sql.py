@@ -29,7 +29,8 @@ FROM accounts ORDER BY total_rejected_usd DESC NULLS LAST, account_id NULLS LAST
 """
 
 REJECTION_RATE_LONG = f"""{WITH_RESULTS}
-SELECT transaction_type, coalesce(results.merchant_category, '(sin categoria)') AS merchant_category,
+SELECT transaction_type,
+    coalesce(results.merchant_category, '(sin categoria)') AS merchant_category,
     count(*) AS total_tx,
     ((2000 * count_if(validation_status = 'REJECTED') + count(*)) // (2 * count(*)))::DOUBLE / 10
         AS rejection_rate_pct
@@ -70,7 +71,7 @@ ORDER BY 2 DESC, 5 DESC NULLS LAST, 1
 
 REVIEW_BURST_HISTORY = f"""{WITH_RESULTS}, loads AS (
     SELECT account_id, "timestamp",
-        count(*) OVER (PARTITION BY account_id ORDER BY v_time RANGE INTERVAL 24 HOURS PRECEDING) AS n
+        count(*) OVER (PARTITION BY account_id ORDER BY v_time RANGE INTERVAL 1 DAY PRECEDING) AS n
     FROM results WHERE validation_status = 'REVIEW'
 )
 SELECT account_id, count(*) AS reviews, max(n) AS peak_24h,

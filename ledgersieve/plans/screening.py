@@ -139,4 +139,6 @@ def _with_house_rules() -> Policy:
 
 def _screen(spark: SparkSession, data_dir: str, rule_id: str) -> DataFrame:
     violating = validation.screen(raw_feed(spark, data_dir), rule_id)
-    return violating.select("ingest_seq", "transaction_id", "rule_id", "severity", "message", "field")
+    return violating.select(
+        "ingest_seq", "transaction_id", "rule_id", "severity", "message", "field"
+    )

@@ -21,7 +21,7 @@ def _money(value: str, decimals: int = 2) -> str:
 
 
 def feed_with_reasons(total: str) -> str:
-    """The feed as ``results``, with ``possible``: each rule's violation, were the row to have it."""
+    """The feed as ``results``, with ``possible``: each rule's violation, had the row met it."""
     possible = [
         (
             "CRITICA",
@@ -101,7 +101,9 @@ def _screen(position: int) -> str:
         FROM results WHERE list_contains(hits, 'RG-00{position}')"""
 
 
-VALIDATE_BATCH = f"{WITH_RESULTS} SELECT ingest_seq, {FIELD_LIST}, load_date, {VERDICT} FROM results"
+VALIDATE_BATCH = f"""{WITH_RESULTS}
+SELECT ingest_seq, {FIELD_LIST}, load_date, {VERDICT} FROM results
+"""
 
 VALIDATE_RAW_BATCH = f"""{feed_with_reasons("day_total")}
 SELECT ingest_seq, {FIELD_LIST}, memo, validation_status, violated_rules, violation_count,
@@ -166,7 +168,8 @@ VALIDATE_WITH_TOTALS = f"""{WITH_HISTORY}, claims AS (
     SELECT *, coalesce(claim, v_amount) AS total_used
     FROM typed LEFT JOIN claims USING (transaction_id)
 )
-SELECT ingest_seq, total_used, if(claim IS NULL, 'own_amount', 'supplied') AS total_source, {VERDICT}
+SELECT ingest_seq, total_used, if(claim IS NULL, 'own_amount', 'supplied') AS total_source,
+    {VERDICT}
 FROM {judged("matched", "total_used")}
 """
 

@@ -97,7 +97,8 @@ def history_based_daily_limit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accepted_only_daily_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's verdicts when only accepted transactions use up the daily limit."""
-    return validate_accepted_only(history(spark, data_dir)).drop("violation_count", "rules_evaluated")
+    verdicts = validate_accepted_only(history(spark, data_dir))
+    return verdicts.drop("violation_count", "rules_evaluated")
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

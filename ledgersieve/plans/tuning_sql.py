@@ -57,7 +57,8 @@ DETECTION_METRICS = f"""{WITH_RESULTS}, matrix AS (
         count(*) FILTER (list_contains(positive, validation_status) AND NOT is_flagged) AS fp,
         count(*) FILTER (is_flagged) - tp AS fn,
         count(*) FILTER (NOT is_flagged) - fp AS tn
-    FROM (VALUES ('strict', ['REJECTED']), ('loose', ['REJECTED', 'REVIEW'])) d(definition, positive)
+    FROM (VALUES ('strict', ['REJECTED']), ('loose', ['REJECTED', 'REVIEW']))
+        AS readings(definition, positive)
     LEFT JOIN results ON true
     GROUP BY 1
 )
@@ -91,7 +92,8 @@ FROM counts
 """
 
 _WITH_BASELINE = f"""{WITH_RESULTS}, baseline AS (
-    SELECT totals.*, validation_status AS baseline_status FROM totals JOIN results USING (ingest_seq)
+    SELECT totals.*, validation_status AS baseline_status
+    FROM totals JOIN results USING (ingest_seq)
 )"""
 
 RULE_ABLATION = f"""{_WITH_BASELINE}
@@ -117,7 +119,9 @@ FROM results GROUP BY ALL
 ONLINE_BATCH_DISAGREEMENT = f"""{WITH_RESULTS},
 arrived AS (SELECT *, {running_total("ingest_seq")} AS day_total FROM typed),
 online AS (SELECT ingest_seq, validation_status AS arrival_status FROM {judged("arrived")}),
-alone AS (SELECT ingest_seq, validation_status AS stateless_status FROM {judged("typed", "v_amount")})
+alone AS (
+    SELECT ingest_seq, validation_status AS stateless_status FROM {judged("typed", "v_amount")}
+)
 SELECT stateless_status, arrival_status, validation_status AS batch_status, count(*) AS n,
     sum({POSITIVE_AMOUNT})::DOUBLE AS total_amount
 FROM results JOIN online USING (ingest_seq) JOIN alone USING (ingest_seq) GROUP BY ALL

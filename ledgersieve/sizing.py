@@ -11,7 +11,7 @@ Two session settings steer them:
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgersieve.sources.storage import staged
+from ledgersieve.storage import staged
 
 SLICE_ROWS_SETTING = "spark.ledgersieve.sliceRows"
 BROADCAST_ROWS_SETTING = "spark.ledgersieve.broadcastRows"

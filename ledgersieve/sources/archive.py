@@ -4,18 +4,23 @@ import re
 
 from pyspark.sql import DataFrame
 
-from ledgersieve.sources.storage import Location
+from ledgersieve.functions.sql import extend, named
+from ledgersieve.storage import Location
+
+# Dots are encoded too, or a name that ends in .gz would be taken for a compressed file.
+_ENCODED = "regexp_replace(replace(url_encode(file_name), '+', '%20'), '[.](?!csv$)', '%2E')"
 
 # File systems allow 255 bytes in a name; this leaves room for the delivery number.
-_LONGEST_NAME = 230
+_FITS = f"length({_ENCODED}) <= 230"
+_DIGEST = "sha2(file_name, 256)"
 
 
 def unpack_deliveries(deliveries: DataFrame, folder: str) -> str:
-    """Write each row's ``content``, byte for byte, as ``<file_id>__<file_name>`` in ``folder``.
+    """Write each row's ``content`` as the file ``<file_id>__<file_name>``; returns ``folder``.
 
     The executors write the files, each under a hidden name first. A retried task thus rewrites the
-    same files, and a job that watches the folder never sees half of one. A name too long for a
-    file system is replaced by its digest. Returns ``folder``.
+    same files, and a job that watches the folder never sees half of one. An empty file gets a line
+    end, without which Spark would not list it. A name too long for a file stands as its digest.
     """
     spark = deliveries.sparkSession
     target = Location(spark, folder)
@@ -32,13 +37,20 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> str:
             for name, content in zip(batch["name"], batch["content"], strict=True):
                 draft = f"{root}/_draft-{uuid4().hex}"
                 with system.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_buffer())
+                    stream.write(content.as_buffer() or b"\n")
                 system.move(draft, f"{root}/{name.as_py()}")
             yield batch.select(["name"])
 
-    # Dots are encoded too, or a name that ends in .gz would be taken for a compressed file.
-    encoded = r"regexp_replace(replace(url_encode(file_name), '+', '%20'), '[.](?!csv$)', '%2E')"
-    name = f"IF(length({encoded}) <= {_LONGEST_NAME}, {encoded}, sha2(file_name, 256))"
-    files = deliveries.selectExpr(f"concat(file_id, '__', {name}) AS name", "content")
-    files.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+    name = f"concat(file_id, '__', IF({_FITS}, {_ENCODED}, {_DIGEST})) AS name"
+    written = deliveries.selectExpr(name, "content").mapInArrow(write, "name string")
+    written.write.format("noop").mode("append").save()
     return folder
+
+
+def with_full_names(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Put back each ``file_name`` that ``unpack_deliveries`` had to replace by its digest."""
+    long_names = deliveries.where(f"NOT {_FITS}").select(
+        *named(file_name=_DIGEST, __full_name="file_name")
+    )
+    matched = rows.join(long_names.distinct(), "file_name", "left")
+    return extend(matched, file_name="coalesce(__full_name, file_name)").drop("__full_name")

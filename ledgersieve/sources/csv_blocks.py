@@ -11,9 +11,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from ledgersieve.functions.sql import extend, named
-from ledgersieve.operators.sizing import broadcastable
+from ledgersieve.sizing import broadcastable
 from ledgersieve.sources.csv_syntax import cells, toggles_quoting
-from ledgersieve.sources.storage import staged
+from ledgersieve.storage import staged
 
 # A quote that stays open for this long is taken to be broken, so that no chunk grows without bound.
 _MAX_OPEN_BYTES = 256 << 20

@@ -55,7 +55,7 @@ def decode_bodies(requests: DataFrame, fields: Sequence[str] = FIELDS) -> DataFr
 
 
 def typed_requests(requests: DataFrame) -> DataFrame:
-    """Add ``decodable``, the typed fields, and ``unusable_fields``: those present but unreadable."""
+    """Add ``decodable``, the typed fields, and the present but unreadable ``unusable_fields``."""
     decoded = decode_bodies(requests)
     text_types = dict(decoded.dtypes)
     unusable = [

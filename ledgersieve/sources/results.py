@@ -6,7 +6,7 @@ from ledgersieve.functions import clock
 from ledgersieve.functions.sql import extend, named, quoted
 from ledgersieve.operators.normalize import normalize
 from ledgersieve.schema import FIELD_TYPES, VERDICT_COLUMNS, VIOLATIONS_TYPE
-from ledgersieve.sources.storage import replace_output, require_complete, save_table
+from ledgersieve.storage import replace_output, require_complete, save_table
 
 RESULTS_VIEW = "validation_results"
 

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgersieve.functions.sql import extend, is_in, named
-from ledgersieve.operators.sizing import clustered
-from ledgersieve.sources.storage import Location
+from ledgersieve.sizing import clustered
+from ledgersieve.storage import Location
 
 _PART = "_part"
 
@@ -126,7 +126,7 @@ class StoredTable:
             self.replace(crowded, self.read(crowded))
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished updates, which can go once no job is using the table."""
+        """Folders of replaced or unfinished updates, which can go once no job uses the table."""
         current = {folder for folders in self.partitions.values() for folder in folders}
         folders = []
         for name in (self._root / "data").children():

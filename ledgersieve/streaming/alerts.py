@@ -1,4 +1,10 @@
-"""Jobs on the stream of results: review alerts, the most rejected accounts and risk profiles."""
+"""The review alert on the stream of results, over 24-hour windows that start every full UTC hour.
+
+The state is one row per account and hour. One row per window would be 24 times as much, so the
+windows are put together from the hours, and only around the days that a batch touches.
+"""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,55 +12,45 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgersieve.functions import clock, money
 from ledgersieve.functions.sql import extend, named
-from ledgersieve.operators import reports
-from ledgersieve.operators.period import Period
-from ledgersieve.operators.profiling import account_risk_profile
-from ledgersieve.sources.stored_table import StoredTable, day_order
+from ledgersieve.operators.reports import TOLERATED_REVIEWS, review_alerts, reviews_by
+from ledgersieve.sources.stored_table import StoredTable
 from ledgersieve.streaming import batches
 
-_COMBINE_REVIEWS = {
+_COMBINE = {
     "review_tx_24h": "sum(review_tx_24h)",
     "first_review": "min(first_review)",
     "last_review": "max(last_review)",
     "total": money.merged("total"),
 }
-_COMBINE_REJECTIONS = {
-    "rejected_tx": "sum(rejected_tx)",
-    "amounts": "sum(amounts)",
-    "total": money.merged("total"),
-}
+
+
+class _Day(NamedTuple):
+    """A day with new reviews. Their windows start on it or before it, and end on it or after it."""
+
+    before: str
+    itself: str
+    after: str
 
 
 def start_review_alerts(
-    results: DataFrame,
-    output: str,
-    tolerated: int = reports.TOLERATED_REVIEWS,
-    every: str | None = None,
+    results: DataFrame, output: str, tolerated: int = TOLERATED_REVIEWS, every: str | None = None
 ) -> StreamingQuery:
-    """Alert on accounts with too many reviews in a 24-hour window; one starts every full UTC hour.
-
-    The state is one row per account and hour, not one per window, which would be 24 times as much.
-    Windows are put together from the hours, and only around the days that a batch touches.
-    """
+    """Insert and update an alert for each account and window with too many reviews."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         hours = StoredTable(spark, f"{output}/hours", clock.utc_date("hour"))
         alerts = StoredTable(spark, f"{output}/alerts", clock.utc_date("window_start"))
         reviews = batch.where("validation_status = 'REVIEW' AND timestamp IS NOT NULL")
-        days = _days_with_neighbours(reviews)
+        days = _days_of(reviews)
         if batches.is_new(hours, batch_id):
-            by_hour = extend(reviews, hour=clock.hour_start("timestamp"))
-            arrived = reports.reviews_by(by_hour, "account_id", "hour")
-            touched = [day for _, day, _ in days]
-            hours.merge(
-                arrived, ["account_id", "hour"], _COMBINE_REVIEWS, touched=touched, batch_id=batch_id
-            )
+            keys = ["account_id", "hour"]
+            arrived = reviews_by(extend(reviews, hour=clock.hour_start("timestamp")), *keys)
+            hours.merge(arrived, keys, _COMBINE, [day.itself for day in days], batch_id=batch_id)
         if batches.is_new(alerts, batch_id):
-            # A row lies in windows that start on its day or the one before, and end by the next.
-            starts = sorted({day for around in days for day in around[:2]})
-            windows = _windows(hours.read({day for around in days for day in around}))
-            current = reports.review_alerts(alerts.within(starts, windows), tolerated)
+            starts = sorted({name for day in days for name in (day.before, day.itself)})
+            windows = _windows(hours.read({name for day in days for name in day}))
+            current = review_alerts(alerts.within(starts, windows), tolerated)
             alerts.replace(starts, current, batch_id=batch_id)
 
     return batches.start(results, output, apply_batch, every)
@@ -65,100 +61,13 @@ def read_review_alerts(spark: SparkSession, output: str) -> DataFrame:
     return StoredTable(spark, f"{output}/alerts").read()
 
 
-def start_top_rejected(
-    results: DataFrame, output: str, top: int = 10, every: str | None = None
-) -> StreamingQuery:
-    """Keep the list of the most rejected accounts of the seven days up to the latest timestamp.
-
-    Rejections are stored twice: per account and day for the days that count whole, and per instant
-    for the day that the period's start cuts through. Days that fall out of the period are dropped.
-    """
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        state = StoredTable(spark, f"{output}/rejections", "concat(grain, '_', tx_date)")
-        ranking = StoredTable(spark, f"{output}/top")
-        week, first_day = _advanced(batch, state.notes.get("anchor"))
-
-        def stored(grain: str) -> dict[str, tuple[int, ...]]:
-            names = (name for name in state.partitions if name.startswith(grain))
-            return {name: day_order(name.partition("_")[2]) for name in names}
-
-        if batches.is_new(state, batch_id):
-            expired = [name for name, day in stored("").items() if day < first_day]
-            state.replace(expired, _both_grains(week.rows(batch)), anchor=week.anchor, batch_id=batch_id)
-        if batches.is_new(ranking, batch_id):
-            cut = state.read(name for name, day in stored("instant").items() if day == first_day)
-            whole = state.read(name for name, day in stored("day").items() if day > first_day)
-            by_account = week.rows(cut).union(whole).groupBy("account_id")
-            leaders = reports.most_rejected(by_account.agg(*named(**_COMBINE_REJECTIONS)), top)
-            dated = extend(leaders, anchor=clock.instant_at(week.anchor))
-            ranking.replace(ranking.partitions, dated, batch_id=batch_id)
-
-    return batches.start(results, output, apply_batch, every)
-
-
-def read_top_rejected(spark: SparkSession, output: str) -> DataFrame:
-    """The current list, each row with the ``anchor`` at which its period ends."""
-    leaders = StoredTable(spark, f"{output}/top").read()
-    return leaders.orderBy(F.desc_nulls_last("total_rejected_usd"), F.asc_nulls_last("account_id"))
-
-
-def start_risk_profiles(results: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Keep every account's risk profile current.
-
-    The state is one row per account and does not grow with time, so Spark's own state store holds
-    it. Each batch yields the changed profiles, which take the place of the stored ones.
-    """
-    # The same buckets as the state store's partitions, so that each task writes to just one.
-    partitions = int(results.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket = f"pmod(hash(account_id), {partitions})"
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        profiles = StoredTable(batch.sparkSession, f"{output}/profiles", bucket)
-        with batches.cached(batch) as changed:
-            # Spark only advances its state if the whole batch is read, a replayed one too.
-            changed.count()
-            if not batches.is_new(profiles, batch_id):
-                return
-            if buckets := profiles.touched_by(changed):
-                unchanged = profiles.read(buckets).join(changed, "account_id", "left_anti")
-                changed = changed.unionByName(unchanged)
-            profiles.replace(buckets, changed, batch_id=batch_id)
-
-    return batches.start(account_risk_profile(results), output, apply_batch, every, mode="update")
-
-
-def read_risk_profiles(spark: SparkSession, output: str) -> DataFrame:
-    """The profiles so far."""
-    return StoredTable(spark, f"{output}/profiles").read()
-
-
-def _days_with_neighbours(rows: DataFrame) -> list[tuple[str, str, str]]:
-    """For each UTC day with rows: the day before, the day itself and the day after."""
-    days = rows.select(*named(day=clock.utc_date("timestamp"))).distinct()
+def _days_of(reviews: DataFrame) -> list[_Day]:
+    days = reviews.select(*named(day=clock.utc_date("timestamp"))).distinct()
     around = days.selectExpr(*(f"string(date_add(day, {shift}))" for shift in (-1, 0, 1)))
-    return [tuple(row) for row in around.collect()]
+    return [_Day(*row) for row in around.collect()]
 
 
 def _windows(hours: DataFrame) -> DataFrame:
     windows = hours.groupBy(F.window("hour", "24 hours", "1 hour"), "account_id")
-    return windows.agg(*named(**_COMBINE_REVIEWS)).select(
-        *named(window_start="window.start", window_end="window.end"),
-        "account_id",
-        *_COMBINE_REVIEWS,
-    )
-
-
-def _advanced(batch: DataFrame, anchor: int | None) -> tuple[Period, tuple[int, ...]]:
-    """The week up to the latest timestamp so far, and the sort key of its first day."""
-    anchors = [at for at in (anchor, Period.up_to_latest(batch).anchor) if at is not None]
-    week = Period(max(anchors, default=None))
-    return week, day_order(clock.utc_date_text(week.start or 0))
-
-
-def _both_grains(results: DataFrame) -> DataFrame:
-    dated = extend(results, tx_date=clock.utc_date("timestamp"))
-    twice = extend(dated, grain="explode(array('day', 'instant'))")
-    keyed = extend(twice, timestamp="IF(grain = 'instant', timestamp, NULL)")
-    return reports.rejections_by(keyed, "grain", "tx_date", "timestamp", "account_id")
+    bounds = named(window_start="window.start", window_end="window.end")
+    return windows.agg(*named(**_COMBINE)).select(*bounds, "account_id", *_COMBINE)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgersieve.functions.sql import array_of, extend, literal, quoted
-from ledgersieve.sources.storage import Location, is_complete, save_table, scratch_folder
 from ledgersieve.sources.stored_table import StoredTable
+from ledgersieve.storage import Location, is_complete, save_table, scratch_folder
 
 
 def start(
@@ -32,9 +32,11 @@ def is_new(table: StoredTable, batch_id: int) -> bool:
 def append_once(
     spark: SparkSession, path: str, batch_id: int, compute: Callable[[], DataFrame]
 ) -> DataFrame:
-    """Add a batch's rows to a plain Parquet dataset unless they are in it; returns them as stored."""
+    """Add a batch's rows to a plain Parquet dataset, unless it has them; returns them as stored."""
     folder = f"{path}/batch={batch_id}"
-    return spark.read.parquet(folder) if is_complete(spark, folder) else save_table(compute(), folder)
+    if is_complete(spark, folder):
+        return spark.read.parquet(folder)
+    return save_table(compute(), folder)
 
 
 def read_appended(spark: SparkSession, path: str) -> DataFrame:

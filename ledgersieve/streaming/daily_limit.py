@@ -1,4 +1,4 @@
-"""Jobs on the stream of transactions: the store of day totals, and the daily limit enforced online."""
+"""Jobs on the stream of transactions: the store of day totals, and the online daily limit."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +22,7 @@ _COMBINE = {
 def start_day_totals(
     transactions: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
-    """Maintain the total of every account and UTC day, for callers of the daily limit to look up."""
+    """Maintain every account's total per UTC day, for callers of the daily limit to look up."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         totals = _totals(batch.sparkSession, output)
@@ -58,7 +58,7 @@ def start_daily_limit(
             opening = totals.read(days) if days else None
             return validate_in_arrival_order(batch, policy, opening=opening, reasons=False)
 
-        # Verdicts go first: if the job stops between the two, the totals are still the opening ones.
+        # Verdicts go first: after a stop between the two, the totals are still the opening ones.
         batches.append_once(batch.sparkSession, f"{output}/verdicts", batch_id, judge)
         totals.merge(arrived, _ACCOUNT_DAY, _COMBINE, touched=days, batch_id=batch_id)
 

@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgersieve.functions.sql import extend, named
-from ledgersieve.operators.sizing import pinned
 from ledgersieve.operators.validation import validate
 from ledgersieve.policy import SHIPPED, Policy
 from ledgersieve.schema import FIELDS
+from ledgersieve.sizing import pinned
 from ledgersieve.sources.archive import unpack_deliveries
 from ledgersieve.sources.csv_files import file_identity, read_csv_files
 from ledgersieve.sources.results import saved_form
-from ledgersieve.sources.storage import literal_path, scratch_folder
 from ledgersieve.sources.stored_table import StoredTable
+from ledgersieve.storage import literal_path, scratch_folder
 from ledgersieve.streaming import batches
 
 # Bounds the list of a batch's files, which is collected and broadcast.
@@ -92,15 +92,16 @@ def read_file_results(spark: SparkSession, output: str) -> DataFrame:
     return batches.read_appended(spark, f"{output}/results")
 
 
-def replay_deliveries(deliveries: DataFrame, columns: Sequence[str] = FIELDS, waves: int = 3) -> str:
+def replay_deliveries(
+    deliveries: DataFrame, columns: Sequence[str] = FIELDS, waves: int = 3
+) -> str:
     """Drop archived deliveries into a watched folder, oldest first; returns the output folder."""
     spark = deliveries.sparkSession
     scratch = scratch_folder(spark, "replay")
     folder, output = f"{scratch}/inbox", f"{scratch}/output"
-    visible = extend(deliveries, content="IF(content = '', '\\n', content)")
     wave = batches.wave_number(deliveries, "file_id", waves)
     for number in range(waves):
-        unpack_deliveries(visible.where(f"{wave} = {number}"), folder)
+        unpack_deliveries(deliveries.where(f"{wave} = {number}"), folder)
         start_watching(spark, folder, output, columns=columns).awaitTermination()
     return output
 

@@ -45,7 +45,7 @@ ODD_VALUES = {
 }
 
 ODD_TEXTS = {
-    "amount": [" 12.50\xa0", "1_250.00", "1.25e+04", "+.5", "7.", "-Infinity", "1,000", "12d", "_4"],
+    "amount": [" 12.50\xa0", "1_250.00", "1.25e+4", "+.5", "7.", "-Infinity", "1,000", "12d", "_4"],
     "timestamp": [
         "20250305T031500Z",
         "2025-03-05",
@@ -178,7 +178,7 @@ def _deliveries(chance: random.Random) -> list[dict]:
             ending = chance.choice(["\n", "\r\n", "\n\n"])
             csv.writer(text, quoting=quoting, lineterminator=ending).writerow(record)
         contents.append(chance.choice(["", "\N{BOM}"]) + text.getvalue().rstrip("\r\n"))
-    names = ["", "_hidden", "a/b c+%41.csv", "[x]*{y}:\\.csv", "d.csv", "D.csv", "\xf1.gz", "e", "f"]
+    names = ["\xe9" * 99, "", "_a/b c+%41", "[x]*{y}:\\", "d.csv", "D.csv", "\xf1.gz", "e", "f"]
     files = [*zip(names, contents, strict=True), ("d.csv", contents[6]), ("e", contents[5])]
     ids = chance.sample(range(-20, 200), len(files))
     return [(file_id, name, START, content) for file_id, (name, content) in zip(ids, files)]
@@ -204,6 +204,6 @@ def _claims(chance: random.Random, history: list[dict]) -> list[tuple]:
     ids = [row["transaction_id"] for row in history if row["transaction_id"] is not None]
     figures = [None, NAN, 0.0, 100.0, 50_000.0, 50_000.01, INF]
     return [
-        (chance.choice([*ids, "none"]), chance.choice(figures), START + timedelta(chance.randrange(3)))
+        (chance.choice([*ids, "none"]), chance.choice(figures), chance.choice([START, LATEST]))
         for _ in range(300)
     ]

@@ -84,17 +84,20 @@ class Expected:
     def stream_csv_folder(self):
         log = {}
         for file in self.files:
-            found = Counter(row["validation_status"] for row in _judged(csv_records(file["content"])))
+            results = _judged(csv_records(file["content"]))
+            found = Counter(row["validation_status"] for row in results)
             counts = [found[status] for status in ("APPROVED", "REVIEW", "REJECTED", "ERROR")]
             log.setdefault(file["file_name"], (file["file_name"], sum(counts), *counts))
         return list(log.values())
 
     def scan_transactions_json(self):
         rows = []
-        for request, clean in zip(self.requests, _on(self.requests, feeds_sql.NORMALIZE_TRANSACTIONS)):
+        normalized = _on(self.requests, feeds_sql.NORMALIZE_TRANSACTIONS)
+        for request, clean in zip(self.requests, normalized, strict=True):
             unusable = [f for f in FIELD_TYPES if clean[f] is None and (request[f] or "").strip()]
             typed = [clean[field] for field in FIELDS]
-            rows.append((request["request_id"], not request["malformed"], *typed, "|".join(unusable)))
+            decodable = not request["malformed"]
+            rows.append((request["request_id"], decodable, *typed, "|".join(unusable)))
         return rows
 
     def contain_bad_records(self):
@@ -156,5 +159,6 @@ def _judged(rows: list[dict], total: str = "day_total") -> list[dict]:
 def _report_sizes(records: list[dict]) -> dict[str, int]:
     connection = _as_feed(records)
     typed = connection.sql(feeds_sql.SCAN_RESULTS)
-    typed.select(f"ingest_seq, {screening_sql.FIELD_LIST}, 0 AS load_date").create("bank_transactions")
+    history = typed.select(f"ingest_seq, {screening_sql.FIELD_LIST}, 0 AS load_date")
+    history.create("bank_transactions")
     return {name: len(connection.sql(getattr(reporting_sql, name.upper()))) for name in REPORTS}

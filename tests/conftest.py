@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from ledgersieve.operators.sizing import BROADCAST_ROWS_SETTING, SLICE_ROWS_SETTING
+from ledgersieve.sizing import BROADCAST_ROWS_SETTING, SLICE_ROWS_SETTING
 from ledgersieve.sources.csv_files import WHOLE_FILE_SETTING
 
 pytest.register_assert_rewrite("tests.estimates", "tests.support")

@@ -27,7 +27,8 @@ def column_quality_approx(result, tables):
 
 def active_accounts_approx(result, tables):
     exact = tables.sql(f"""{WITH_RESULTS}
-        SELECT day, count(*) FILTER (tx_date = day), count(DISTINCT account_id) FILTER (tx_date = day),
+        SELECT day, count(*) FILTER (tx_date = day),
+            count(DISTINCT account_id) FILTER (tx_date = day),
             count(DISTINCT account_id),
             count(DISTINCT account_id) FILTER (validation_status = 'REJECTED')
         FROM (SELECT DISTINCT tx_date AS day FROM typed)
@@ -117,7 +118,8 @@ def area_under_curve(scores: pd.Series, fraud: pd.Series) -> float:
 def _holdout(tables) -> pd.DataFrame:
     rows = tables.sql(f"""
         SELECT ingest_seq, validation_status, signal_count, is_flagged AS label
-        FROM ({reporting_sql.TRAILING_PERIOD}) JOIN ({scoring_sql.FRAUD_FEATURES}) USING (ingest_seq)""")
+        FROM ({reporting_sql.TRAILING_PERIOD})
+        JOIN ({scoring_sql.FRAUD_FEATURES}) USING (ingest_seq)""")
     return rows.to_arrow_table().to_pandas()
 
 
@@ -137,13 +139,14 @@ def _with_holdout(result, tables) -> pd.DataFrame:
 
 
 def _amounts(tables) -> pd.DataFrame:
-    return tables.sql("SELECT transaction_type, amount FROM bank_transactions WHERE isfinite(amount)").df()
+    return tables.sql("FROM bank_transactions WHERE isfinite(amount)").df()
 
 
 def _has_rank(estimate: float, percent: int, amounts: pd.Series) -> bool:
     share, n = percent / 100, len(amounts)
     below, through = (amounts < estimate).sum(), (amounts <= estimate).sum()
-    return below < through and below <= (share + 0.001) * n + 1 and through >= (share - 0.001) * n - 1
+    slack = 0.001 * n + 1
+    return below < through and below <= share * n + slack and through >= share * n - slack
 
 
 def _assert_count_is_near(estimate: int, count: int) -> None:

@@ -35,7 +35,8 @@ def test_validate_then_report_and_analyze(run, delivery, tmp_path, caplog, capsy
     policy.write_text("rules: {RG-002: {daily_limit_usd: 300}}")
     run("validate", delivery, results, "--policy", policy)
     (part,) = results.glob("*.csv")
-    rows = [(r["branch"], r["violated_rules"]) for r in csv.DictReader(part.read_text().splitlines())]
+    written = csv.DictReader(part.read_text().splitlines())
+    rows = [(row["branch"], row["violated_rules"]) for row in written]
     assert rows == [("north", ""), ("", "RG-002"), ("", "RG-002|RG-004")]
     assert "3 transactions" in caplog.text and "REJECTED 2" in caplog.text
 
@@ -79,7 +80,8 @@ def test_train_and_score(run, data_root, tmp_path):
 
 def test_streams_stop_when_the_input_runs_out(run, spark, delivery, data_root, tmp_path):
     run("watch", delivery, tmp_path / "watched")
-    assert rows_of(drop_folder.read_file_log(spark, str(tmp_path / "watched"))) == [("day.csv", 3, 2, 0, 1, 0)]
+    log = drop_folder.read_file_log(spark, str(tmp_path / "watched"))
+    assert rows_of(log) == [("day.csv", 3, 2, 0, 1, 0)]
 
     history = pq.read_table(data_root / "sf0.001" / "bank_transactions.parquet")
     pq.write_to_dataset(history, tmp_path / "inbox")

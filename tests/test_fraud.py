@@ -59,14 +59,17 @@ def test_the_score_beats_counting_signs_on_another_feed(spark, data_root):
     scored = Scorecard.train(inputs.history(spark, folder)).score(requests)
     signs = fraud_features(requests, order=["request_id"]).where("is_flagged IS NOT NULL")
     both = signs.join(scored.select("request_id", "score"), "request_id").toArrow().to_pandas()
-    areas = {name: area_under_curve(both[name], both["is_flagged"]) for name in ("score", "signal_count")}
+    areas = {c: area_under_curve(both[c], both["is_flagged"]) for c in ("score", "signal_count")}
     assert areas["score"] > areas["signal_count"]
 
 
 def test_the_model_gets_as_many_alerts_as_the_rules_with_ties_to_earlier_rows(cramped):
     chance = random.Random(2)
     statuses = ["APPROVED", "APPROVED", "REVIEW", "REJECTED"]
-    rows = [(i, chance.random() < 0.3, chance.choice(statuses), chance.randrange(3) / 3) for i in range(300)]
+    rows = [
+        (i, chance.random() < 0.3, chance.choice(statuses), chance.randrange(3) / 3)
+        for i in range(300)
+    ]
     schema = "ingest_seq bigint, is_flagged boolean, validation_status string, score double"
     ranked = sorted(rows, key=lambda row: (-row[3], row[0]))
     for *_, alerts, _, caught in rows_of(score_versus_rules(frame(cramped, schema, rows))):

@@ -42,7 +42,8 @@ def assert_reads(spark, reader, cases: dict) -> None:
 
 def test_stripping_removes_unicode_white_space_only(spark):
     kept = "\N{ZERO WIDTH SPACE}USD"
-    cases = {None: None, "": None, "\t\xa0\n": None, " a b\N{EM SPACE}": "a b", kept: kept, "~~": "~~"}
+    cases = {None: None, "": None, "\t\xa0\n": None, " a b\N{EM SPACE}": "a b"}
+    cases |= {kept: kept, "~~": "~~"}
     assert_reads(spark, parsing.stripped, cases)
     assert_reads(spark, parsing.is_blank, {text: bare is None for text, bare in cases.items()})
 
@@ -50,7 +51,8 @@ def test_stripping_removes_unicode_white_space_only(spark):
 def test_numbers(spark):
     readable = {"12": 12, " 12.5\xa0": 12.5, "1e3": 1e3, "1_000.2_5": 1000.25, "+.5": 0.5, "7.": 7}
     readable |= {"inf": INF, "-INFINITY": -INF, "1e999": INF, "1E-2": 0.01}
-    unusable = [None, "", ".", "nan", "1,000", "1d", "0x1p3", "true", "_1", "1__0", "1_.0", "1e", "- 1"]
+    unusable = [None, "", ".", "nan", "1,000", "1d", "0x1p3", "true"]
+    unusable += ["_1", "1__0", "1_.0", "1e", "- 1"]
     unusable += ["\N{FULLWIDTH DIGIT ONE}", "1\n2"]
     assert_reads(spark, parsing.number, readable | dict.fromkeys(unusable))
 
@@ -63,7 +65,8 @@ def test_whole_numbers(spark):
 
 
 def test_booleans(spark):
-    cases = {"True": True, " 1": True, "FALSE": False, "0": False, "yes": None, "1.0": None, None: None}
+    cases = {"True": True, " 1": True, "FALSE": False, "0": False}
+    cases |= dict.fromkeys(["yes", "1.0", None])
     assert_reads(spark, parsing.boolean, cases)
 
 
@@ -84,7 +87,8 @@ def test_instants(spark):
     }
     unusable = ["2025", "2025-3-7", "2025-0307", "03:15:00", "07/03/2025 14:30", "1741357800", None]
     unusable += ["2025-02-30", "2025-02-29T10:00:00Z", "0000-01-01", "2025-W10-5", "2025-03-07Z"]
-    unusable += [f"2025-03-07T{t}" for t in ("", "24:00", "23:59:60", "10:00:00 UTC", "10+24", "10.5")]
+    bad_times = ("", "24:00", "23:59:60", "10:00:00 UTC", "10+24", "10.5")
+    unusable += [f"2025-03-07T{time}" for time in bad_times]
     cases = {text: utc(moment) for text, moment in readable.items()} | dict.fromkeys(unusable)
     assert_reads(spark, parsing.instant, cases)
 
@@ -102,7 +106,7 @@ def test_numbers_agree_with_python(spark, texts):
 
 
 @in_bulk
-@given(many(st.tuples(st.datetimes(datetime(2, 1, 1), datetime(9998, 1, 1)), st.integers(-1439, 1439))))
+@given(many(st.tuples(ANY_MOMENT, st.integers(-1439, 1439))))
 def test_the_written_offset_does_not_change_the_instant_or_its_utc_parts(spark, pairs):
     moments = [moment.replace(tzinfo=timezone(timedelta(minutes=shift))) for moment, shift in pairs]
     at = parsing.instant("x")
@@ -118,7 +122,8 @@ def test_the_written_offset_does_not_change_the_instant_or_its_utc_parts(spark,
 @pytest.mark.parametrize("decimals", [0, 2])
 def test_money_is_spelled_from_the_exact_value(spark, decimals):
     chance = random.Random(5)
-    amounts = [0.0, -0.0, -0.001, 0.005, 0.125, 0.5, 2.675, 50_000.5, 50_001.5, 1e15 + 0.125, INF, -INF]
+    amounts = [0.0, -0.0, -0.001, 0.005, 0.125, 0.5, 2.675, 50_000.5, 50_001.5]
+    amounts += [1e15 + 0.125, INF, -INF]
     amounts += [1e13, 1e18, 2.0**63, 1e23, -1e300, 1.7976931348623157e308, 5e-324]
     amounts += [chance.uniform(-1, 1) * 10.0 ** chance.randrange(-4, 40) for _ in range(600)]
     amounts += [chance.randrange(-(10**7), 10**7) / 1000 for _ in range(2000)]
@@ -139,7 +144,9 @@ def test_sums_survive_any_size(spark):
     assert evaluate(spark, money.exact_sum("x"), "double", [None]) == [None]
 
 
-@pytest.mark.parametrize("amounts", [[0.014999, 0, 0], [-0.015, 0, 0], [1.0, 0.01], [-0.014999, 0, 0]])
+@pytest.mark.parametrize(
+    "amounts", [[0.014999, 0, 0], [-0.015, 0, 0], [1.0, 0.01], [-0.014999, 0, 0]]
+)
 def test_a_mean_is_rounded_only_once(spark, amounts):
     exact = sum(Decimal(str(amount)) for amount in amounts) / len(amounts)
     mean = money.mean_to_cents(money.total("x"), "count(x)")

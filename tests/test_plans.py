@@ -5,8 +5,8 @@ import re
 import pytest
 
 from ledgersieve import validate
-from ledgersieve.operators.sizing import SLICE_ROWS_SETTING
 from ledgersieve.plans import feeds, inputs, profiles, reporting, scoring, screening, tuning
+from ledgersieve.sizing import SLICE_ROWS_SETTING
 
 # The JVM leaves longer methods to its interpreter, which is many times slower.
 LONGEST_COMPILED_METHOD = 8000

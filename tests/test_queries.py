@@ -47,7 +47,8 @@ def tables(request, spark, cramped, data_root, tmp_path_factory):
     else:
         session, folder = spark, awkward.write_empty_tables(tmp_path_factory.mktemp(kind))
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in items]
     with ThreadPoolExecutor(6) as pool:
         running = {
             name: pool.submit(lambda query: query(session, str(folder)).toArrow(), QUERIES[name])
@@ -60,10 +61,18 @@ def tables(request, spark, cramped, data_root, tmp_path_factory):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_returns_what_it_should(tables, name):
     kind, folder, running = tables
-    result, connection = running[name].result(), duck(folder)
-    statements = importlib.import_module(f"{QUERIES[name].__module__}_sql")
+    result = running[name].result()
     assert result.num_rows or kind == "empty"
-    if statement := getattr(statements, name.upper(), None):
+    check_result(name, result, folder)
+
+
+def statement_of(name: str) -> str | None:
+    return getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)
+
+
+def check_result(name: str, result, folder) -> None:
+    connection = duck(folder)
+    if statement := statement_of(name):
         expected = connection.sql(statement).to_arrow_table()
         assert_same_table(result, expected, ordered=name in ORDERED)
     elif hasattr(Expected, name):

@@ -14,13 +14,21 @@ from ledgersieve.plans import inputs, live_sql
 from ledgersieve.schema import VERDICT_COLUMNS
 from ledgersieve.sources.archive import unpack_deliveries
 from ledgersieve.sources.policies import current_version
-from ledgersieve.sources.storage import Location
 from ledgersieve.sources.tables import read_table
-from ledgersieve.streaming import alerts, daily_limit, drop_folder, requests
+from ledgersieve.storage import Location
+from ledgersieve.streaming import accounts, alerts, daily_limit, drop_folder, requests
 from ledgersieve.streaming.batches import replay
 from tests import awkward
 from tests.by_hand import Expected
-from tests.support import assert_same_rows, assert_same_table, duck, rows_of, transactions, utc
+from tests.support import (
+    assert_same_rows,
+    assert_same_table,
+    duck,
+    rows_of,
+    transactions,
+    utc,
+    values,
+)
 
 STOP = "stopped for the test"
 
@@ -64,14 +72,14 @@ STREAMS = {
     "stream_top_rejected_accounts": (
         inputs.results,
         "in_time",
-        alerts.start_top_rejected,
-        alerts.read_top_rejected,
+        accounts.start_top_rejected,
+        accounts.read_top_rejected,
     ),
     "stream_account_risk_profile": (
         inputs.results,
         "shuffled",
-        alerts.start_risk_profiles,
-        alerts.read_risk_profiles,
+        accounts.start_risk_profiles,
+        accounts.read_risk_profiles,
     ),
 }
 
@@ -142,12 +150,13 @@ def test_a_stream_loses_and_doubles_nothing(interrupted_streams, folder, name):
 
 def test_the_drop_folder_processes_each_name_once(spark, folder, stops, tmp_path):
     deliveries = read_table(spark, folder, "csv_files").where("content != ''")
-    again = deliveries.selectExpr("file_id + 1000 AS file_id", "file_name", "'amount\\n1' AS content")
+    again = deliveries.selectExpr("file_id + 1000 AS file_id", "file_name", "'a\\n1' AS content")
     inbox, output = str(tmp_path / "inbox"), str(tmp_path / "output")
     for wave in (deliveries, again):
         unpack_deliveries(wave, inbox)
         until_done(finished, drop_folder.start_watching, spark, inbox, output)
-    wanted = [row for row in Expected(duck(folder)).stream_csv_folder() if row[0] != ""]
+    names = values(deliveries, "file_name", by="file_id")
+    wanted = [row for row in Expected(duck(folder)).stream_csv_folder() if row[0] in names]
     assert_same_rows(rows_of(drop_folder.read_file_log(spark, output)), wanted)
     assert drop_folder.read_file_results(spark, output).count() == sum(row[1] for row in wanted)
 
@@ -193,9 +202,10 @@ def test_a_late_row_revises_its_own_day_and_no_other(spark, stops, tmp_path):
         row("2025-03-01T08:00", "2025-03-03", 30_000.0),
     )
     first, second = (
-        until_done(upkeep.apply_deliveries, run, str(tmp_path)) for run in upkeep.in_runs(history, 2)
+        until_done(upkeep.apply_deliveries, deliveries, str(tmp_path))
+        for deliveries in upkeep.in_runs(history, 2)
     )
-    verdicts = [dict(rows_of(t.read().select("ingest_seq", "violated_rules"))) for t in (first, second)]
+    verdicts = [dict(values(t.read(), "ingest_seq", "violated_rules")) for t in (first, second)]
     assert verdicts == [{0: "", 1: ""}, {0: "RG-002", 1: "", 2: ""}]
     assert second.partitions["2025-03-02"] == first.partitions["2025-03-02"]
 

@@ -64,7 +64,10 @@ CASES = {
     "RG-005": [
         ({"country_code": None}, None),
         ({"country_code": "VEN"}, None),
-        ({"country_code": "ve "}, "Origin country 'VE' is on the high-risk list; manual review required"),
+        (
+            {"country_code": "ve "},
+            "Origin country 'VE' is on the high-risk list; manual review required",
+        ),
     ],
     "RG-006": [
         (DEBIT | {"amount": "3000"}, None),
@@ -108,7 +111,10 @@ CASES = {
 VERDICTS = [
     ({}, ("APPROVED", "", 0, 8)),
     ({"country_code": "CU"}, ("REVIEW", "RG-005", 1, 8)),
-    ({"country_code": "CU", "amount": "6e3", "timestamp": NIGHT}, ("REVIEW", "RG-005|RG-007", 2, 8)),
+    (
+        {"country_code": "CU", "amount": "6e3", "timestamp": NIGHT},
+        ("REVIEW", "RG-005|RG-007", 2, 8),
+    ),
     ({"country_code": "CU", "amount": "6e4"}, ("REJECTED", "RG-002|RG-005", 2, 8)),
     ({"amount": "0", "currency": "XXX"}, ("REJECTED", "RG-001", 1, 1)),
     ({"currency": "XXX", "country_code": "CU"}, ("REJECTED", "RG-004", 1, 4)),
@@ -142,7 +148,8 @@ def test_a_supplied_total_replaces_the_amount_even_when_zero(spark):
 
 def test_running_totals(any_session):
     def at(clock, amount, account="a"):
-        return {"timestamp": clock and utc(f"2025-03-{clock}"), "amount": amount, "account_id": account}
+        moment = clock and utc(f"2025-03-{clock}")
+        return {"timestamp": moment, "amount": amount, "account_id": account}
 
     worked = [
         (at("04T10:00", 200.0), 500),
@@ -165,8 +172,10 @@ def test_running_totals(any_session):
 def test_disabled_rules_are_neither_applied_nor_counted(spark):
     rows = transactions(spark, {"amount": None}, {"currency": "XXX", "country_code": "CU"})
     results = validate(rows, SHIPPED.without("RG-001", "RG-004", "RG-099"))
-    assert values(results, *VERDICT_COLUMNS) == [("REJECTED", "RG-008", 1, 6), ("REVIEW", "RG-005", 1, 6)]
-    assert values(validate(rows, SHIPPED.without(*CASES)), *VERDICT_COLUMNS) == [("APPROVED", "", 0, 0)] * 2
+    wanted = [("REJECTED", "RG-008", 1, 6), ("REVIEW", "RG-005", 1, 6)]
+    assert values(results, *VERDICT_COLUMNS) == wanted
+    unchecked = validate(rows, SHIPPED.without(*CASES))
+    assert values(unchecked, *VERDICT_COLUMNS) == [("APPROVED", "", 0, 0)] * 2
 
 
 def test_messages_quote_the_policy_in_force(spark):
@@ -200,11 +209,14 @@ def test_added_rules_take_part_in_order_cut_and_status(spark):
     def is_watched(account: pd.Series) -> pd.Series:
         return account == "watched"
 
-    watch = Rule("W-1", Severity.CRITICAL, Action.REVIEW, is_watched("account_id"), "On the watch list")
+    watched = is_watched("account_id")
+    watch = Rule("W-1", Severity.CRITICAL, Action.REVIEW, watched, "On the watch list")
     message = F.format_string("Day at %.0f", DAY_TOTAL)
-    half = Rule("W-2", Severity.LOW, Action.REJECT, f"{DAY_TOTAL} > {typed('amount')}", message, "amount")
-    policy = SHIPPED.with_rule(watch, position=2).with_rule(half)
-    results = validate(transactions(spark, {}, {}, {"account_id": "watched", "currency": None}), policy)
+    not_the_first = f"{DAY_TOTAL} > {typed('amount')}"
+    repeat = Rule("W-2", Severity.LOW, Action.REJECT, not_the_first, message, "amount")
+    policy = SHIPPED.with_rule(watch, position=2).with_rule(repeat)
+    rows = transactions(spark, {}, {}, {"account_id": "watched", "currency": None})
+    results = validate(rows, policy)
     assert values(results, *VERDICT_COLUMNS) == [
         ("APPROVED", "", 0, 10),
         ("REJECTED", "W-2", 1, 10),

@@ -10,8 +10,8 @@ import pytest
 from ledgersieve.operators.accepted_only import validate_accepted_only
 from ledgersieve.operators.order_statistics import percentiles
 from ledgersieve.operators.recent_counts import with_recent_count
-from ledgersieve.operators.sizing import SLICE_ROWS_SETTING, broadcastable
 from ledgersieve.operators.skew import SLICE, Slices, running_sums, sliced_join
+from ledgersieve.sizing import SLICE_ROWS_SETTING, broadcastable
 from tests.support import assert_same_rows, frame, rows_of, transactions, utc, values
 
 
@@ -21,7 +21,9 @@ def skewed():
     chance = random.Random(3)
     keys = ["hot"] * 30 + [None] * 20 + [f"k{i}" for i in range(40)]
     times = [None, 1, 1, 1, 2, 3]
-    return [(i, chance.choice(keys), chance.choice(times), chance.randrange(-9, 99)) for i in range(900)]
+    return [
+        (i, chance.choice(keys), chance.choice(times), chance.randrange(-9, 99)) for i in range(900)
+    ]
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
@@ -40,7 +42,8 @@ def test_running_sums_equal_a_plain_loop(any_session, skewed, keys):
 def test_a_group_with_a_third_of_the_rows_is_cut_into_bounded_slices(spark):
     session = spark.newSession()
     session.conf.set(SLICE_ROWS_SETTING, "2000")
-    table = session.range(150_000).selectExpr("id", "IF(id % 3 = 0, -1, id % 1000) AS key", "0 AS at")
+    key = "IF(id % 3 = 0, -1, id % 1000) AS key"
+    table = session.range(150_000).selectExpr("id", key, "0 AS at")
     sliced = Slices(table, ["key"], ["at", "id"]).assign(table)
     sizes = rows_of(sliced.groupBy("key", SLICE).count())
     assert max(size for _, _, size in sizes) < 2 * 2000
@@ -58,7 +61,8 @@ def test_the_greatest_number_of_slices_still_plans_and_runs(spark):
 def test_a_sliced_join_neither_adds_nor_drops_rows(cramped, skewed, how):
     names = {"hot": "h", None: "none", "k1": "one", "absent": "unused"}
     table = frame(cramped, "id bigint, key string, at bigint, x bigint", skewed)
-    joined = sliced_join(table, frame(cramped, "key string, name string", names.items()), ["key"], ["id"], how)
+    named = frame(cramped, "key string, name string", names.items())
+    joined = sliced_join(table, named, ["key"], ["id"], how)
     wanted = [(*row, names.get(row[1])) for row in skewed if how == "left" or row[1] in names]
     assert_same_rows(rows_of(joined), wanted)
 
@@ -79,7 +83,10 @@ def test_percentiles_equal_numpy(any_session):
     rows = [(key, value) for key, listed in groups.items() for value in listed]
     table = frame(any_session, "key string, value double", rows)
     found = percentiles(table, ["key"], low=0, third=33, half=50, high=100)
-    wanted = [(key, len(v), *np.percentile(v, [0, 33, 50, 100]).tolist()) for key, v in groups.items()]
+    wanted = [
+        (key, len(listed), *np.percentile(listed, [0, 33, 50, 100]).tolist())
+        for key, listed in groups.items()
+    ]
     assert_same_rows(rows_of(found), wanted)
 
 
@@ -90,7 +97,8 @@ def test_recent_counts_equal_counting_pairs(cramped, same_instant):
     start = utc("2025-03-01")
     changes = [{"account_id": who, "timestamp": start + timedelta(hours=h)} for who, h in events]
     rows = transactions(cramped, *changes, {"account_id": None}, {"timestamp": None})
-    counted = with_recent_count(rows, "n", timedelta(days=1), ["ingest_seq"], same_instant=same_instant)
+    day = timedelta(days=1)
+    counted = with_recent_count(rows, "n", day, ["ingest_seq"], same_instant=same_instant)
     nearest = 0 if same_instant else 1
     wanted = [sum(a == b and nearest <= h - g <= 24 for b, g in events) for a, h in events]
     assert values(counted, "n") == [*wanted, None, None]

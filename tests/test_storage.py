@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from ledgersieve.sources import storage
+from ledgersieve import storage
 from ledgersieve.sources.results import read_results_table
 from ledgersieve.sources.stored_table import StoredTable, day_order
 from tests.support import frame, rows_of
@@ -24,7 +24,7 @@ def test_a_failed_rerun_leaves_the_earlier_output_readable(spark, tmp_path):
     path = str(tmp_path / "out")
     storage.save_table(spark.range(5), path)
     with pytest.raises(Exception, match="lost halfway"):
-        storage.save_table(spark.range(1).selectExpr("bigint(raise_error('lost halfway')) id"), path)
+        storage.save_table(spark.range(1).where("raise_error('lost halfway') IS NULL"), path)
     assert read_results_table(spark, path).count() == 5
 
 
