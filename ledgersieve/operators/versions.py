@@ -51,17 +51,11 @@ def validate_as_of(
     in_force = {version.effective_from: version for version in in_order}
     first = RuleChain(initial, transactions)
     chains = {start: _chain(version, initial, transactions) for start, version in in_force.items()}
-
-    def by_time(choices: dict[int, Column], otherwise: Column) -> Column:
-        for start, choice in choices.items():
-            started = F.expr(f"{typed('timestamp')} >= {instant_at(start)}")
-            otherwise = F.when(started, choice).otherwise(otherwise)
-        return otherwise
+    ids = {start: F.lit(version.policy_id) for start, version in in_force.items()}
 
     def by_chain(part: Callable[[RuleChain], Column]) -> Column:
-        return by_time({start: part(chain) for start, chain in chains.items()}, part(first))
+        return _as_of({start: part(chain) for start, chain in chains.items()}, part(first))
 
-    ids = {start: F.lit(version.policy_id) for start, version in in_force.items()}
     screened = with_typed_values(transactions).withColumn(
         ROW_HITS, by_chain(lambda chain: chain.hits(needs_day_total=False, start=_NO_HITS))
     )
@@ -69,7 +63,7 @@ def validate_as_of(
         {
             HITS: by_chain(lambda chain: chain.hits(needs_day_total=True, start=ROW_HITS)),
             "__enabled": by_chain(lambda chain: F.lit(chain.enabled)),
-            "__policy_id": by_time(ids, F.expr("bigint(NULL)")),
+            "__policy_id": _as_of(ids, F.expr("bigint(NULL)")),
         }
     )
     extras = {"policy_id": "__policy_id", "daily_accumulated_usd": DAY_TOTAL}
@@ -107,6 +101,14 @@ def policy_comparison(
     )
 
 
+def _as_of(choices: dict[int, Column], before_all: Column) -> Column:
+    """The choice with the latest start at or before the row's timestamp."""
+    cases = F.when(F.lit(False), None)
+    for start in sorted(choices, reverse=True):
+        cases = cases.when(F.expr(f"{typed('timestamp')} >= {instant_at(start)}"), choices[start])
+    return cases.otherwise(before_all)
+
+
 def _chain(version: PolicyVersion, base: Policy, transactions: DataFrame) -> RuleChain:
     """Chains that are judged together need the same rules in the same places."""
     if version.policy.added_rules not in ((), base.added_rules):

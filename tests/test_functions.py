@@ -15,6 +15,7 @@ from ledgersieve.functions.sql import literal, quoted
 from tests.support import frame, rows_of, utc
 
 INF = float("inf")
+ANY_MOMENT = st.datetimes(datetime(2, 1, 1), datetime(9998, 1, 1))
 
 # Every example costs a Spark job, so there are few of them and each is a long list.
 in_bulk = settings(
