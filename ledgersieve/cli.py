@@ -41,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate CSV files, or a Parquet table, and save the results in the same format."""
     if args.format == "csv":
-        batch.validate_csv_files(spark, args.input, args.output, args.policy)
+        batch.validate_csv_files(spark, args.input, args.output, args.policy, missing=args.missing)
     else:
         table = spark.read.parquet(args.input)
         batch.validate_table(table, args.output, load_policy(args.policy), args.order)
@@ -136,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     validate.add_argument(
         "--order", nargs="+", default=["ingest_seq"], help="unique Parquet columns that settle ties"
     )
+    validate.add_argument("--missing", nargs="+", default=[], help="CSV cells that mean no value")
     for command in (validate, add("report", _report), add("analyze", _analyze, policy=True)):
         command.add_argument("--format", choices=("csv", "parquet"), default="csv")
 

@@ -31,7 +31,7 @@ def array_of(values: Iterable[str | int | float]) -> str:
     return f"array({', '.join(map(literal, values))})"
 
 
-def is_in(value: str, options: Iterable[str]) -> str:
+def is_in(value: str, options: Iterable[str | int]) -> str:
     """Whether ``value`` is one of the constants; false if there are none."""
     listed = ", ".join(map(literal, options))
     return f"({value} IN ({listed}))" if listed else "false"

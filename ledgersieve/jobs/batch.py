@@ -64,15 +64,17 @@ def validate_csv_files(
     output: str,
     policy_file: str | None = None,
     columns: Sequence[str] | None = None,
+    missing: Sequence[str] = (),
 ) -> Run:
     """Validate a CSV file or a folder of them as one input, and save the results as CSV.
 
     Day totals run across the files. A record with too many cells gets the status ERROR, and no
-    record stops the job. The policy comes from ``load_policy``.
+    record stops the job. The policy comes from ``load_policy``, and ``read_csv_files`` explains
+    ``columns`` and ``missing``.
     """
     started = time.perf_counter()
     policy = load_policy(policy_file)
-    records = read_csv_files(spark, source, columns).drop("record_text")
+    records = read_csv_files(spark, source, columns, missing).drop("record_text")
     results = validate(records, policy, order=RECORD_ORDER, unreadable="malformed")
     kept = results.drop("file_path", "malformed")
     return _save(kept, saved.write_results_csv, output, policy, started)

@@ -51,8 +51,17 @@ _CONCURRENT_TABLES = 6
 
 
 def publish_reports(saved_results: DataFrame, output: str) -> dict[str, DataFrame]:
-    """Register saved results for SQL, and write the four compliance reports and the wide table."""
-    return _write_reports(register_results(saved_results), output)
+    """Register saved results for SQL, and write the four compliance reports and the wide table.
+
+    With more categories than a table can have columns, the rates are published in long form only.
+    """
+    tables = _write_reports(register_results(saved_results), output)
+    try:
+        wide = reports.rejection_rate_pivot(tables["rejection_rate_long"])
+    except reports.TooManyCategories as reason:
+        logger.warning("no wide table of rejection rates: %s", reason)
+        return tables
+    return tables | {"rejection_rate_pivot": save_table(wide, f"{output}/rejection_rate_pivot")}
 
 
 def report_digest(published: Mapping[str, DataFrame]) -> DataFrame:
@@ -181,7 +190,7 @@ def run_end_to_end(
 
 def _write_reports(results: DataFrame, output: str) -> dict[str, DataFrame]:
     week = Period.up_to_latest(results)
-    tables = _write_all(
+    return _write_all(
         results.sparkSession,
         output,
         top_rejected_accounts=lambda: reports.top_rejected_accounts(results, week),
@@ -189,8 +198,6 @@ def _write_reports(results: DataFrame, output: str) -> dict[str, DataFrame]:
         top_rule_by_country=lambda: reports.top_rule_by_country(results),
         review_burst_alert=lambda: reports.review_burst_alert(results, week.last(ONE_DAY)),
     )
-    wide = reports.rejection_rate_pivot(tables["rejection_rate_long"])
-    return tables | {"rejection_rate_pivot": save_table(wide, f"{output}/rejection_rate_pivot")}
 
 
 def _write_all(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.functions import money
-from ledgersieve.functions.sql import extend, literal, named, quoted
+from ledgersieve.functions.sql import extend, literal, named
 from ledgersieve.operators.chain import HITS, RuleChain
 from ledgersieve.operators.normalize import typed
 from ledgersieve.operators.rules import DAILY_LIMIT
@@ -58,14 +58,13 @@ def validate_accepted_only(
 
     slices = Slices(rows, _KEYS, in_time)
     judged = extend(chain.judged(with_day_total(rows, order)), batch_status=chain.status())
-    narrow = judged.select(*_KEYS, *in_time, "__other_hits", "__asked", "__spend", "batch_status")
     if slices.any_hot:
-        opened = slices.carry_in(slices.assign(narrow), _spent_per_slice(rows, slices, limit))
+        opened = slices.carry_in(slices.assign(judged), _spent_per_slice(rows, slices, limit))
     else:
-        opened = extend(narrow, __opening="0L")
+        opened = extend(judged, __opening="0L")
 
     over = f"IF(__spent + __asked > {literal(limit)}, {literal(limit_bit)}, 0)"
-    walked = _walk(opened, slices.partition, in_time, limit)
+    walked = _walk(opened, slices, limit, keep=[*order, "__other_hits", "__asked", "batch_status"])
     return extend(walked, **{HITS: f"__other_hits + {over}"}).select(
         *order, *named(spent_before="__spent / 1e6", **chain.verdict()), "batch_status"
     )
@@ -92,7 +91,7 @@ def _spent_per_slice(rows: DataFrame, slices: Slices, limit: int) -> DataFrame:
         )
         known = f"__opening <= {literal(limit)}"
         accepted = f"sum(IF(__spent + __spend <= {literal(limit)}, __spend, 0))"
-        walked = _walk(opened.where(known), step.partition, in_time, limit)
+        walked = _walk(opened.where(known), step, limit, keep=[*_KEYS, "__home"])
         spent.append(pinned(walked.groupBy(*_KEYS, "__home").agg(*named(__accepted=accepted))))
         if not step.any_hot:
             break
@@ -103,25 +102,26 @@ def _spent_per_slice(rows: DataFrame, slices: Slices, limit: int) -> DataFrame:
     return by_slice.agg(*named(__opening="sum(__accepted)"))
 
 
-def _walk(rows: DataFrame, partition: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
-    """Add ``__spent``: the partition's ``__opening`` plus every earlier ``__spend`` that fitted."""
+def _walk(rows: DataFrame, slices: Slices, limit: int, keep: Sequence[str]) -> DataFrame:
+    """Add ``__spent``: the slice's ``__opening`` plus every earlier ``__spend`` that fitted."""
 
     def walk(batches):
         import pyarrow as pa
 
         spent = 0
         for batch in batches:
+            starts, spends = (batch[name].to_numpy().tolist() for name in ("__start", "__spend"))
             before = []
-            for start, spend in zip(batch["__start"].to_pylist(), batch["__spend"].to_pylist()):
-                if start is not None:
+            for start, spend in zip(starts, spends, strict=True):
+                if start >= 0:
                     spent = start
                 before.append(spent)
                 if spent + spend <= limit:
                     spent += spend
             yield batch.append_column("__spent", pa.array(before, pa.int64()))
 
-    keys, sort = ", ".join(map(quoted, partition)), ", ".join(map(quoted, order))
-    is_first = f"row_number() OVER (PARTITION BY {keys} ORDER BY {sort}) = 1"
-    marked = extend(rows, __start=f"IF({is_first}, bigint(coalesce(__opening, 0)), NULL)")
-    schema = extend(marked, __spent="bigint(NULL)").schema
-    return marked.sortWithinPartitions(*partition, *order).mapInArrow(walk, schema)
+    is_first = f"row_number() {slices.so_far} = 1"
+    marked = extend(rows, __start=f"IF({is_first}, bigint(coalesce(__opening, 0)), -1)")
+    ordered = marked.sortWithinPartitions(*slices.partition, *slices.order)
+    narrow = ordered.select(*keep, "__start", "__spend")
+    return narrow.mapInArrow(walk, extend(narrow, __spent="bigint(NULL)").schema)

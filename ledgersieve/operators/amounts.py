@@ -13,7 +13,7 @@ from ledgersieve.functions.sql import array_of, extend, literal, named
 from ledgersieve.operators.order_statistics import percentiles, with_group_figures
 
 # Estimates are off by at most one part in this many of the rows.
-_ACCURACY = 5_000
+_ACCURACY = 2_000
 
 _FENCES = {
     "lower_fence": "round(q1 - 1.5D * (q3 - q1), 6)",

@@ -22,6 +22,10 @@ TOLERATED_REVIEWS = 3
 _AMOUNT = money.finite("amount")
 
 
+class TooManyCategories(ValueError):
+    """There are more merchant categories than a wide table may have columns."""
+
+
 def top_rejected_accounts(
     results: DataFrame, period: Period | None = None, top: int = 10
 ) -> DataFrame:
@@ -67,7 +71,7 @@ def pivot_categories(rates: DataFrame) -> list[str]:
     most = int(rates.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     found = rates.select("merchant_category").distinct().orderBy("merchant_category").take(most + 1)
     if len(found) > most:
-        raise ValueError(f"over {most} merchant categories; raise spark.sql.pivotMaxValues")
+        raise TooManyCategories(f"over {most} merchant categories; raise spark.sql.pivotMaxValues")
     return [row.merchant_category for row in found]
 
 

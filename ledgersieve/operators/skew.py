@@ -60,6 +60,11 @@ class Slices:
         """The columns to shuffle by after ``assign``."""
         return [*self.keys, SLICE] if self.any_hot else self.keys
 
+    @property
+    def so_far(self) -> str:
+        """The SQL window from the start of a row's slice up to the row."""
+        return _window(self.partition, self.order, "CURRENT ROW")
+
     def assign(self, df: DataFrame) -> DataFrame:
         """Add each row's slice number."""
         if not self.any_hot:
@@ -129,8 +134,7 @@ def running_sums(
     must not be null. The rows are shuffled once, whether or not a group is hot.
     """
     slices = Slices(df, keys, order)
-    so_far = _window(slices.partition, order, "CURRENT ROW")
-    within_slice = {name: f"sum({term}) {so_far}" for name, term in terms.items()}
+    within_slice = {name: f"sum({term}) {slices.so_far}" for name, term in terms.items()}
     if not slices.any_hot:
         return extend(df, **within_slice)
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersieve.functions.sql import extend, literal, named
+from ledgersieve.functions.sql import extend, is_in, literal, named
 from ledgersieve.sources.csv_blocks import LargeFiles
 from ledgersieve.sources.csv_syntax import cells, records, without_byte_order_mark
 
@@ -30,14 +30,17 @@ _COMPRESSED = "[.](gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 
 
 def read_csv_files(
-    spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str] | None = None
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    columns: Sequence[str] | None = None,
+    missing: Sequence[str] = (),
 ) -> DataFrame:
     """One row per record of the files in ``paths``, its cells bound by each file's own header.
 
-    ``columns`` defaults to every name in any header. Empty cells, cells that a short record lacks
-    and columns that a file lacks are null. ``record_no`` counts from 1 in each file. A record with
-    more cells than its header is ``malformed``: its columns are null and ``record_text`` holds it.
-    See ``file_identity`` for ``file_id`` and ``file_name``.
+    ``columns`` defaults to every name in any header. A cell is null if it is empty, spells one of
+    ``missing``, or is lacking from its record or file. ``record_no`` counts from 1 in each file. A
+    record with more cells than its header is ``malformed``: its columns are null and
+    ``record_text`` holds it. See ``file_identity`` for ``file_id`` and ``file_name``.
     """
     small, large = _by_size(spark, [paths] if isinstance(paths, str) else list(paths))
     if columns is None:
@@ -58,10 +61,7 @@ def read_csv_files(
         rows = rows.unionByName(large.records(per_file))
 
     split = extend(extend(rows, cells=cells("text")), malformed="size(cells) > width")
-    values = {
-        name: f"nullif(get(cells, IF(malformed, -1, positions[{i}])), '')"
-        for i, name in enumerate(columns)
-    }
+    values = {name: _cell(i, missing) for i, name in enumerate(columns)}
     return split.select(
         "file_id",
         "file_name",
@@ -117,3 +117,8 @@ def _header_names(small: DataFrame, large: LargeFiles | None) -> list[str]:
     if len(found) > _MAX_COLUMNS:
         raise ValueError(f"the headers hold over {_MAX_COLUMNS} names; say which columns to read")
     return [row.name for row in found]
+
+
+def _cell(column: int, missing: Sequence[str]) -> str:
+    text = f"get(cells, positions[{column}])"
+    return f"IF(malformed OR {is_in(text, ['', *missing])}, NULL, {text})"

@@ -124,7 +124,9 @@ def replace_output(spark: SparkSession, path: str, write: Callable[[str], None])
         return
     if not target.is_folder() or not all(map(_is_spark_output, target.children())):
         raise FileExistsError(f"{path} holds something other than earlier output")
-    stamp = f"{target.name}-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid4().hex[:8]}"
+    # Spark's readers skip names that start with an underscore, unless they hold an equals sign.
+    name = target.name.replace("=", "-")
+    stamp = f"{name}-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid4().hex[:8]}"
     incoming, replaced = target.parent / f"_incoming-{stamp}", target.parent / "_replaced"
     write(incoming.path)
     replaced.make_folder()

@@ -9,6 +9,7 @@ from ledgersieve import Period, validate
 from ledgersieve.jobs import batch, publish
 from ledgersieve.operators import amounts, monitoring, reports
 from ledgersieve.operators.period import trailing_period
+from ledgersieve.sources.results import saved_form
 from tests.support import CLEAN, frame, rows_of, transactions, values
 
 NOW = CLEAN["timestamp"]
@@ -74,3 +75,13 @@ def test_published_reports_are_complete_ordered_and_replaced_on_a_rerun(spark, t
     ]
     empty = pq.read_table(tmp_path / "reports" / "review_burst_alert")
     assert (empty.num_rows, empty.num_columns) == (0, 5)
+
+
+def test_too_many_categories_cost_only_the_wide_table(spark, tmp_path, caplog):
+    session = spark.newSession()
+    session.conf.set("spark.sql.pivotMaxValues", "2")
+    rows = transactions(session, *({"merchant_category": name} for name in "abc"))
+    published = publish.publish_reports(saved_form(validate(rows)), str(tmp_path))
+    assert published["rejection_rate_long"].count() == 3
+    assert "rejection_rate_pivot" not in published
+    assert "no wide table" in caplog.text

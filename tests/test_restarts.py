@@ -213,7 +213,7 @@ def test_a_late_row_revises_its_own_day_and_no_other(spark, stops, tmp_path):
 def test_the_end_to_end_run_can_be_repeated_after_a_stop(spark, folder, tmp_path, monkeypatch):
     source, output = inputs.delivery_folder(spark, folder), str(tmp_path)
     with monkeypatch.context() as patch, pytest.raises(AttributeError):
-        patch.delattr(publish.reports, "rejection_rate_pivot")
+        patch.delattr(publish.reports, "top_rule_by_country")
         publish.run_end_to_end(spark, source, output)
     assert not (tmp_path / "summary").exists()
     summary = publish.run_end_to_end(spark, source, output)

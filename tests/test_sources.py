@@ -76,6 +76,12 @@ def test_columns_are_discovered_across_plain_and_compressed_files(spark, tmp_pat
     assert cells == [("1", "2", None), (None, "3", "5")]
 
 
+def test_only_listed_spellings_mean_missing(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("a\nNA\nn/a\n")
+    records = read_csv_files(spark, str(tmp_path), missing=["n/a"])
+    assert values(records, "a", by="record_no") == ["NA", None]
+
+
 def test_deliveries_are_unpacked_byte_for_byte_and_keep_their_identity(spark, tmp_path):
     at = utc("2025-03-01")
     files = [(-1, "../x y+%.csv", at, "a\r\n1"), (7, "_\xe9.gz", at, "a\n2\n"), (8, "z", at, "a")]
