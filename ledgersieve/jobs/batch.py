@@ -106,16 +106,17 @@ def answer_json_files(
 
 
 def quarantine_bad_records(records: DataFrame, request_log: DataFrame, output: str) -> Quarantine:
-    """Save the CSV records and JSON bodies that cannot be decoded, with their original text."""
-    decoded = decode_bodies(distinct_requests(request_log), fields=[])
-    seen = {"csv": Observation(), "json": Observation()}
-    records = records.observe(seen["csv"], *named(read="count(*)", set_aside="count_if(malformed)"))
-    decoded = decoded.observe(
-        seen["json"], *named(read="count(*)", set_aside="count_if(NOT decodable)")
-    )
-    bad = online.malformed_records(records).unionByName(online.undecodable_requests(decoded))
-    table = save_table(bad, output)
-    counts = {source: _counts(seen[source], ("read", "set_aside")) for source in seen}
+    """Save the CSV records and JSON bodies that cannot be decoded, with their original text.
+
+    A repeated request is read each time but set aside once, so only bad records are shuffled.
+    """
+    parsed = Observation()
+    bad_csv = online.malformed_records(records.observe(parsed, *named(rows="count(*)")))
+    bad_json = online.undecodable_requests(decode_bodies(request_log, fields=[])).distinct()
+    table = save_table(bad_csv.union(bad_json), output)
+    read = {"csv": parsed.get["rows"], "json": request_log.count()}
+    set_aside = dict(table.groupBy("source").count().collect())
+    counts = {name: {"read": n, "set_aside": set_aside.get(name, 0)} for name, n in read.items()}
     for source, figures in counts.items():
         logger.info("%s: %d read, %d set aside", source, figures["read"], figures["set_aside"])
     return Quarantine(table, counts)
@@ -137,7 +138,7 @@ def _save(
     }
     observation = Observation()
     written = write(results.observe(observation, *named(**tallies)), output)
-    counts = _counts(observation, tallies)
+    counts = observation.get
     run = Run(
         written,
         counts["total"],
@@ -147,9 +148,3 @@ def _save(
     )
     logger.info("%s", run)
     return run
-
-
-def _counts(observation: Observation, names: Sequence[str]) -> dict[str, int]:
-    """Spark reports nothing for a branch that it has found to be empty."""
-    observed = observation.get
-    return {name: observed.get(name, 0) for name in names}

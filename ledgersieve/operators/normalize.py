@@ -43,7 +43,10 @@ def with_typed_values(transactions: DataFrame, fields: Iterable[str] = FIELDS) -
     for field in fields:
         wanted, stored = FIELD_TYPES[field], stored_types.get(field)
         if stored is None:
-            added[field] = added[typed(field)] = f"CAST(NULL AS {wanted})"
+            added[typed(field)] = f"CAST(NULL AS {wanted})"
+            # Spark would put a new column in the place of one that differs only by case.
+            if field not in map(str.lower, stored_types):
+                added[field] = added[typed(field)]
         elif stored == wanted != "string":
             added[typed(field)] = _without_nan(field, stored)
         else:

@@ -21,8 +21,10 @@ def judge_requests(
 
     The daily limit judges the column ``daily_accumulated_usd``, if the requests have it.
     """
-    fields = dict.fromkeys([*FIELDS, *policy.required_fields])
-    decoded = extend(decode_bodies(requests, list(fields)), undecodable="NOT decodable")
+    taken = {name.lower() for name in (*FIELDS, *requests.columns)}
+    also_required = sorted({name for name in policy.required_fields if name.lower() not in taken})
+    fields = decode_bodies(requests, [*FIELDS, *also_required])
+    decoded = extend(fields, undecodable="NOT decodable")
     supplied = _CALLERS_TOTAL if _CALLERS_TOTAL in requests.columns else None
     judged = validate_alone(
         decoded, policy, supplied_total=supplied, unreadable="undecodable", reasons=reasons

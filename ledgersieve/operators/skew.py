@@ -158,6 +158,9 @@ def sliced_join(
     """
     slices = Slices(df, keys, order)
     if slices.any_hot:
+        # Equal keys only hash alike if they are of the same type.
+        types = dict(df.dtypes)
+        table = extend(table, **{key: f"CAST({quoted(key)} AS {types[key]})" for key in keys})
         df, table = slices.assign(df), slices.replicate(table)
     return join_null_safe(df, table, slices.partition, how).drop(SLICE)
 

@@ -1,12 +1,19 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 _RECOMMENDED = {
     # The JVM never compiles a method beyond this size, which many added rules could bring about.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Unlike the default INT96, this type has statistics, so that period filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # By default Spark starts a task to look up each single file of a stream's batch.
+    LISTING_TASKS_SETTING: "200",
     # Keeps the state of a stream with very many accounts off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,3 +30,14 @@ def get_session(name: str = "ledgersieve") -> SparkSession:
         if not deployment.contains(setting):
             spark.conf.set(setting, value)
     return spark
+
+
+@contextmanager
+def with_setting(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
+    """Change one of the session's settings for the length of a block."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

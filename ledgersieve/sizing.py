@@ -22,7 +22,7 @@ _MAX_BROADCAST_BYTES = 64 << 20
 
 def slice_rows(spark: SparkSession) -> int:
     """The number of rows of one group that a single task handles comfortably."""
-    return int(spark.conf.get(SLICE_ROWS_SETTING, "500000"))
+    return int(spark.conf.get(SLICE_ROWS_SETTING, "250000"))
 
 
 def input_bytes(df: DataFrame) -> int:

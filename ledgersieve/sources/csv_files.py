@@ -19,7 +19,7 @@ from ledgersieve.sources.csv_syntax import cells, records, without_byte_order_ma
 
 WHOLE_FILE_SETTING = "spark.ledgersieve.wholeFileBytes"
 
-# What the reader says about each record, beside its cells.
+# What the reader says about each record. A file's own column of such a name gets a prefix.
 RECORD_COLUMNS = ("file_id", "file_name", "file_path", "record_no", "malformed", "record_text")
 
 # Delivery order: by delivery number, then by path, then as the records stand in the file.
@@ -45,8 +45,6 @@ def read_csv_files(
     small, large = _by_size(spark, [paths] if isinstance(paths, str) else list(paths))
     if columns is None:
         columns = _header_names(small, large)
-    if reserved := {name.lower() for name in columns} & set(RECORD_COLUMNS):
-        raise ValueError(f"these column names are reserved for the reader: {sorted(reserved)}")
 
     # Each header is looked through once, before its file is spread out into records.
     positions = ", ".join(f"int(array_position(header, {literal(name)})) - 1" for name in columns)
@@ -61,7 +59,10 @@ def read_csv_files(
         rows = rows.unionByName(large.records(per_file))
 
     split = extend(extend(rows, cells=cells("text")), malformed="size(cells) > width")
-    values = {name: _cell(i, missing) for i, name in enumerate(columns)}
+    values = {
+        f"input_{name}" if name.lower() in RECORD_COLUMNS else name: _cell(i, missing)
+        for i, name in enumerate(columns)
+    }
     return split.select(
         "file_id",
         "file_name",

@@ -19,6 +19,10 @@ def start(
     mode: str = "append",
 ) -> StreamingQuery:
     """Call ``apply_batch`` at intervals of ``every``, or else until the input runs out."""
+    # Without its checkpoint a stream counts batches from 0 again, and its tables would skip them.
+    existing = Location(stream.sparkSession, output).children()
+    if existing and "checkpoint" not in existing:
+        raise FileExistsError(f"{output} is neither empty nor holds this stream's checkpoint")
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(apply_batch).trigger(**trigger)
     return writer.option("checkpointLocation", f"{output}/checkpoint").start()

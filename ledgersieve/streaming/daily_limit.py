@@ -27,7 +27,8 @@ def start_day_totals(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         totals = _totals(batch.sparkSession, output)
         if batches.is_new(totals, batch_id):
-            totals.merge(account_day_totals(batch), _ACCOUNT_DAY, _COMBINE, batch_id=batch_id)
+            with batches.cached(account_day_totals(batch)) as arrived:
+                totals.merge(arrived, _ACCOUNT_DAY, _COMBINE, batch_id=batch_id)
 
     return batches.start(transactions, output, apply_batch, every)
 
@@ -51,16 +52,16 @@ def start_daily_limit(
         totals = _totals(batch.sparkSession, output)
         if not batches.is_new(totals, batch_id):
             return
-        arrived = account_day_totals(batch)
-        days = totals.touched_by(arrived)
 
         def judge() -> DataFrame:
             opening = totals.read(days) if days else None
             return validate_in_arrival_order(batch, policy, opening=opening, reasons=False)
 
-        # Verdicts go first: after a stop between the two, the totals are still the opening ones.
-        batches.append_once(batch.sparkSession, f"{output}/verdicts", batch_id, judge)
-        totals.merge(arrived, _ACCOUNT_DAY, _COMBINE, touched=days, batch_id=batch_id)
+        with batches.cached(account_day_totals(batch)) as arrived:
+            days = totals.touched_by(arrived)
+            # Verdicts go first, so that after a stop the totals are still the opening ones.
+            batches.append_once(batch.sparkSession, f"{output}/verdicts", batch_id, judge)
+            totals.merge(arrived, _ACCOUNT_DAY, _COMBINE, touched=days, batch_id=batch_id)
 
     return batches.start(transactions, output, apply_batch, every)
 

@@ -14,6 +14,7 @@ from ledgersieve.functions.sql import extend, named
 from ledgersieve.operators.validation import validate
 from ledgersieve.policy import SHIPPED, Policy
 from ledgersieve.schema import FIELDS
+from ledgersieve.session import LISTING_TASKS_SETTING, with_setting
 from ledgersieve.sizing import pinned
 from ledgersieve.sources.archive import unpack_deliveries
 from ledgersieve.sources.csv_files import file_identity, read_csv_files
@@ -25,8 +26,6 @@ from ledgersieve.streaming import batches
 # Bounds the list of a batch's files, which is collected and broadcast.
 _FILES_PER_BATCH = 10_000
 
-_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 _LOG_COUNTS = {
     "n_records": "count(validation_status)",
     "approved": "count_if(validation_status = 'APPROVED')",
@@ -55,8 +54,6 @@ def start_watching(
         log = StoredTable(session, f"{output}/log")
         if not batches.is_new(log, batch_id):
             return
-        # This session is the stream's own. By default it would start a task to look up each file.
-        session.conf.set(_LISTING_TASKS_SETTING, session.sparkContext.defaultParallelism)
         files = _unprocessed(arrived, log)
 
         def judge() -> DataFrame:
@@ -100,9 +97,10 @@ def replay_deliveries(
     scratch = scratch_folder(spark, "replay")
     folder, output = f"{scratch}/inbox", f"{scratch}/output"
     wave = batches.wave_number(deliveries, "file_id", waves)
-    for number in range(waves):
-        unpack_deliveries(deliveries.where(f"{wave} = {number}"), folder)
-        start_watching(spark, folder, output, columns=columns).awaitTermination()
+    with with_setting(spark, LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism):
+        for number in range(waves):
+            unpack_deliveries(deliveries.where(f"{wave} = {number}"), folder)
+            start_watching(spark, folder, output, columns=columns).awaitTermination()
     return output
 
 

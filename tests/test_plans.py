@@ -92,7 +92,7 @@ def test_no_join_pairs_every_row_with_every_other(cramped, sample, plan_of, quer
         tuning.status_summary,
     ],
 )
-@pytest.mark.parametrize("slice_rows", [2, 500_000])
+@pytest.mark.parametrize("slice_rows", [2, 250_000])
 def test_generated_methods_stay_short_enough_to_compile(spark, sample, plan_of, query, slice_rows):
     session = spark.newSession()
     session.conf.set(SLICE_ROWS_SETTING, slice_rows)

@@ -148,6 +148,12 @@ def test_a_stream_loses_and_doubles_nothing(interrupted_streams, folder, name):
         assert_same_table(result, tables.sql(getattr(live_sql, name.upper())).to_arrow_table())
 
 
+def test_a_stream_refuses_its_tables_without_its_checkpoint(spark, tmp_path):
+    (tmp_path / "day_totals").mkdir()
+    with pytest.raises(FileExistsError):
+        daily_limit.start_day_totals(spark.readStream.format("rate").load(), str(tmp_path))
+
+
 def test_the_drop_folder_processes_each_name_once(spark, folder, stops, tmp_path):
     deliveries = read_table(spark, folder, "csv_files").where("content != ''")
     again = deliveries.selectExpr("file_id + 1000 AS file_id", "file_name", "'a\\n1' AS content")

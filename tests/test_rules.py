@@ -188,10 +188,10 @@ def test_messages_quote_the_policy_in_force(spark):
 
 
 def test_extra_columns_pass_through_and_absent_ones_are_missing(spark):
-    rows = spark.sql("SELECT 1L AS ingest_seq, ' 5 ' AS amount, 'kept' AS `odd.name`")
+    rows = spark.sql("SELECT 1L AS ingest_seq, ' 5 ' AS amount, 'x' AS `a.b`, 'USD' AS Currency")
     results = validate(rows, reasons=False)
     assert results.columns == [*rows.columns, *VERDICT_COLUMNS]
-    assert tuple(results.first()) == (1, " 5 ", "kept", "REJECTED", "RG-004", 1, 4)
+    assert tuple(results.first()) == (1, " 5 ", "x", "USD", "REJECTED", "RG-004", 1, 4)
 
 
 def test_columns_of_any_type_are_read_without_failing(spark):

@@ -9,8 +9,9 @@ import re
 
 import pytest
 
-from ledgersieve import validate
+from ledgersieve import Policy, validate
 from ledgersieve.jobs import batch
+from ledgersieve.operators.requests import answer_requests
 from ledgersieve.schema import FIELDS
 from ledgersieve.sources import results as saved
 from ledgersieve.sources.archive import unpack_deliveries
@@ -68,10 +69,10 @@ def test_broken_quoting_and_bad_bytes_stop_nothing(request, session_name, tmp_pa
 
 
 def test_columns_are_discovered_across_plain_and_compressed_files(spark, tmp_path):
-    (tmp_path / "1.csv").write_text("b,a\n1,2\n")
+    (tmp_path / "1.csv").write_text("b,a,record_no\n1,2\n")
     (tmp_path / "2.csv.gz").write_bytes(gzip.compress(b"a,,my note,B\n3,4,5,6\n"))
     records = read_csv_files(spark, str(tmp_path))
-    assert records.columns[4:-2] == ["b", "a", "my note"]
+    assert records.columns[4:-2] == ["b", "a", "input_record_no", "my note"]
     cells = values(records, "b", "a", "my note", by="file_name")
     assert cells == [("1", "2", None), (None, "3", "5")]
 
@@ -168,4 +169,19 @@ def test_the_quarantine_keeps_the_original_text_and_counts_each_source(spark, tm
     quarantine = batch.quarantine_bad_records(records, log, str(tmp_path / "out"))
     assert values(quarantine.records, "original_text", by="source") == ['2,"too, many"', "[]"]
     assert quarantine.counts["csv"] == {"read": 3, "set_aside": 1}
-    assert quarantine.counts["json"] == {"read": 2, "set_aside": 1}
+    assert quarantine.counts["json"] == {"read": 3, "set_aside": 1}
+
+
+def test_clean_input_is_counted_although_nothing_is_set_aside(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("amount\n1\n")
+    log = frame(spark, SCHEMAS["validation_requests"], [(1, utc("2025-03-01"), "{}")])
+    records = read_csv_files(spark, str(tmp_path / "in.csv"))
+    quarantine = batch.quarantine_bad_records(records, log, str(tmp_path / "out"))
+    assert list(quarantine.counts.values()) == [{"read": 1, "set_aside": 0}] * 2
+
+
+def test_a_policy_may_require_keys_beyond_the_twelve_fields(spark):
+    bodies = [json.dumps(CLEAN | extra, default=str) for extra in ({"channel": "web"}, {})]
+    log = frame(spark, "request_id bigint, body string", enumerate(bodies))
+    answers = answer_requests(log, Policy(required_fields=("channel", "request_id")))
+    assert values(answers, "status", by="request_id") == ["APPROVED", "REJECTED"]
