@@ -14,7 +14,7 @@ from ledgersieve.sources import results as saved
 from ledgersieve.sources.policies import POLICY_VARIABLE, current_version, load_policy
 from ledgersieve.sources.tables import SCHEMAS
 from ledgersieve.storage import save_table
-from ledgersieve.streaming import accounts, alerts, daily_limit, drop_folder, requests
+from ledgersieve.streaming import accounts, alerts, batches, daily_limit, drop_folder, requests
 
 _RESULTS_SCHEMA = f"{SCHEMAS['bank_transactions']}, validation_status string"
 
@@ -107,7 +107,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the Parquet files that appear in a folder."""
     schema, start, applies_policy = _STREAMS[args.job]
-    source = spark.readStream.schema(schema).parquet(args.input, recursiveFileLookup=True)
+    source = batches.arriving_files(spark, schema).parquet(args.input)
     options = {"policy": load_policy(args.policy)} if applies_policy else {}
     start(source, args.output, every=args.every, **options).awaitTermination()
 

@@ -11,6 +11,7 @@ from dataclasses import asdict, dataclass
 from typing import Self
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +25,8 @@ from ledgersieve.storage import Location
 # traits this allows for some 130,000 combinations at most.
 _CATEGORIES = 32
 
-# The weight that the warning signs share is nearly free, while each level's own is held back. With
-# few labels the score thus stays close to a count of the signs instead of fitting noise.
+# The weights of the number of warning signs and of the amount's size are nearly free, while each
+# level's own is held back. With few labels the score thus stays simple instead of fitting noise.
 _SHARED_PENALTY = 0.1
 _LEVEL_PENALTY = 10.0
 
@@ -50,28 +51,7 @@ class Scorecard:
         if not logistic.has_both_labels(counts):
             flagged, labelled = counts["flagged"].sum(), counts["labelled"].sum()
             return cls(math.log((flagged + 1) / (labelled - flagged + 1)), {})
-
-        # Each term gives points to some levels. Most mark one level; two span several.
-        seen = {trait: sorted(counts[trait].unique().tolist()) for trait in traits}
-        shared = [
-            {(sign, 1): 1 for sign in warning_signs()},
-            {("amount_band", band): band for band in seen["amount_band"]},
-        ]
-        single = [{(trait, level): 1} for trait in traits for level in seen[trait]]
-        terms = shared + single
-        features = np.column_stack(
-            [sum(n * (counts[trait] == level) for (trait, level), n in t.items()) for t in terms]
-        )
-        penalties = [_SHARED_PENALTY] * len(shared) + [_LEVEL_PENALTY] * len(single)
-        intercept, fitted = logistic.fit(features, counts, penalties)
-        weights = {
-            trait: {
-                str(level): sum(w * term.get((trait, level), 0) for term, w in zip(terms, fitted))
-                for level in seen[trait]
-            }
-            for trait in traits
-        }
-        return cls(intercept, weights)
+        return cls(*_fitted(counts, list(traits)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -111,6 +91,25 @@ def _traits(categories: list[str]) -> dict[str, str]:
     }
 
 
+def _fitted(counts: pd.DataFrame, traits: list[str]) -> tuple[float, dict[str, dict[str, float]]]:
+    """Fit one weight per level and two that span levels, and fold them into one per level."""
+    levels = [(trait, level) for trait in traits for level in sorted(set(counts[trait]))]
+    has_level = np.column_stack([counts[trait] == level for trait, level in levels])
+
+    # Each column says how many points a fitted weight gives to each level.
+    signs = warning_signs()
+    sign_count = [level if trait in signs else 0 for trait, level in levels]
+    amount_trend = [level if trait == "amount_band" else 0 for trait, level in levels]
+    points = np.column_stack([sign_count, amount_trend, np.identity(len(levels))])
+    penalties = [_SHARED_PENALTY, _SHARED_PENALTY] + [_LEVEL_PENALTY] * len(levels)
+    intercept, fitted = logistic.fit(has_level @ points, counts, penalties)
+
+    weights = {trait: {} for trait in traits}
+    for (trait, level), weight in zip(levels, (points @ fitted).tolist(), strict=True):
+        weights[trait][str(level)] = weight
+    return intercept, weights
+
+
 def _commonest_categories(rows: DataFrame) -> list[str]:
     counts = rows.groupBy(*named(category=_CATEGORY)).count().where("category IS NOT NULL")
     return [row.category for row in counts.orderBy(F.desc("count"), "category").take(_CATEGORIES)]

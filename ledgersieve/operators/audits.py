@@ -9,7 +9,7 @@ from ledgersieve.operators.normalize import with_typed_values
 from ledgersieve.operators.rules import schema_problems
 from ledgersieve.operators.skew import lookup
 from ledgersieve.policy import SHIPPED, Policy
-from ledgersieve.schema import ARRIVAL_ORDER, FIELDS
+from ledgersieve.schema import ARRIVAL_ORDER, FIELDS, STATUSES
 
 
 def schema_problem_counts(transactions: DataFrame, policy: Policy = SHIPPED) -> DataFrame:
@@ -61,18 +61,26 @@ def repeated_transactions(results: DataFrame) -> DataFrame:
     # Few ids repeat. Finding them on two columns leaves few rows to compare on all the fields.
     copies = lookup(results, ids, ["transaction_id"], ARRIVAL_ORDER)
     is_first, is_last = "ingest_seq = first_ingest_seq", "ingest_seq = last_ingest_seq"
-    amount = money.finite_positive("amount")
-    return copies.groupBy("transaction_id").agg(
+    # Statuses are aggregated by number, since a text in the buffer would make Spark sort the rows.
+    statuses = array_of(STATUSES)
+    status = f"int(array_position({statuses}, validation_status))"
+    per_id = ("transaction_id", "deliveries", "first_ingest_seq", "last_ingest_seq")
+    versions = copies.groupBy(*per_id, *FIELDS[1:]).agg(
         *named(
-            deliveries="max(deliveries)",
-            versions=f"count(DISTINCT struct({', '.join(FIELDS)}))",
-            first_ingest_seq="max(first_ingest_seq)",
-            last_ingest_seq="max(last_ingest_seq)",
-            first_status=f"max(IF({is_first}, validation_status, NULL))",
-            last_status=f"max(IF({is_last}, validation_status, NULL))",
-            repeated_amount=money.exact_sum(f"IF({is_first}, 0, {amount})"),
+            first=f"max(IF({is_first}, {status}, NULL))",
+            last=f"max(IF({is_last}, {status}, NULL))",
+            repeated=money.total(f"IF({is_first}, 0, {money.finite_positive('amount')})"),
         )
     )
+    figures = {
+        "first_status": f"element_at({statuses}, max(first))",
+        "last_status": f"element_at({statuses}, max(last))",
+        "repeated_amount": money.value(money.merged("repeated")),
+    }
+    summary = versions.groupBy(*per_id).agg(*named(versions="count(*)", **figures))
+    return summary.select(
+        "transaction_id", "deliveries", "versions", "first_ingest_seq", "last_ingest_seq", *figures
+    )
 
 
 def daily_count_reconciliation(transactions: DataFrame, policy: Policy = SHIPPED) -> DataFrame:

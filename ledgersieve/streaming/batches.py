@@ -4,7 +4,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.types import StructType
 
 from ledgersieve.functions.sql import array_of, extend, literal, quoted
 from ledgersieve.sources.stored_table import StoredTable
@@ -57,11 +58,19 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def wave_number(table: DataFrame, order: str, waves: int) -> str:
-    """SQL that numbers about equal, consecutive ranges of the integer column ``order`` from 0."""
-    shares = array_of(i / waves for i in range(waves))
-    starts = table.selectExpr(f"percentile_approx({quoted(order)}, {shares}, 100)").first()[0]
-    return " + ".join(["0", *(f"int({quoted(order)} > {literal(s)})" for s in (starts or [])[1:])])
+def arriving_files(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    """A reader of all files that appear under a folder. By default Spark skips week-old ones."""
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+
+
+def wave_filters(table: DataFrame, order: str, waves: int) -> list[str]:
+    """SQL conditions for about equal, consecutive ranges of the integer column ``order``."""
+    column, shares = quoted(order), array_of(i / waves for i in range(waves))
+    found = table.selectExpr(f"percentile_approx({column}, {shares}, {20 * waves})").first()[0]
+    cuts = [literal(cut) for cut in (found or [])[1:]]
+    above = ["true", *(f"{column} > {cut}" for cut in cuts)]
+    below = [*(f"{column} <= {cut}" for cut in cuts), "true"]
+    return [f"{start} AND {end}" for start, end in zip(above, below, strict=True)]
 
 
 def replay(
@@ -78,7 +87,8 @@ def replay(
     spark = table.sparkSession
     folder = Location(spark, scratch_folder(spark, "replay"))
     waiting, inbox, output = folder / "waiting", folder / "inbox", (folder / "output").path
-    numbered = extend(table, __wave=wave_number(table, order, waves))
+    cases = [f"WHEN {part} THEN {i}" for i, part in enumerate(wave_filters(table, order, waves))]
+    numbered = extend(table, __wave=f"CASE {' '.join(cases)} END")
     numbered.write.partitionBy("__wave").parquet(waiting.path)
     arrivals = [wave for i in range(waves) if (wave := waiting / f"__wave={i}").exists()]
     if not arrivals:
@@ -87,7 +97,7 @@ def replay(
         table.write.parquet(arrivals[0].path)
 
     inbox.make_folder()
-    stream = spark.readStream.schema(table.schema).parquet(inbox.path, recursiveFileLookup=True)
+    stream = arriving_files(spark, table.schema).parquet(inbox.path)
     for number, wave in enumerate(arrivals):
         wave.move_to(inbox / f"wave-{number}")
         start_job(stream, output).awaitTermination()

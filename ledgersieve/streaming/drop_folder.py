@@ -70,9 +70,9 @@ def start_watching(
         log.append(every_file.groupBy("file_name").agg(*named(**_LOG_COUNTS)), batch_id=batch_id)
 
     # Only the listing is streamed. The contents go through the reader that can split large files.
-    source = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", _FILES_PER_BATCH)
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    listing = source.schema(schema).load(folder).select(*named(file_path="_metadata.file_path"))
+    source = batches.arriving_files(spark, schema).option("maxFilesPerTrigger", _FILES_PER_BATCH)
+    listing = source.load(folder, "binaryFile").select(*named(file_path="_metadata.file_path"))
     return batches.start(listing, output, apply_batch, every)
 
 
@@ -96,10 +96,12 @@ def replay_deliveries(
     spark = deliveries.sparkSession
     scratch = scratch_folder(spark, "replay")
     folder, output = f"{scratch}/inbox", f"{scratch}/output"
-    wave = batches.wave_number(deliveries, "file_id", waves)
+    # Spark takes files by the time they were written. Only a wave that fits in one batch is sure
+    # to be taken by delivery number, so a large archive gets more waves.
+    waves = max(waves, 2 * deliveries.count() // _FILES_PER_BATCH + 1)
     with with_setting(spark, LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism):
-        for number in range(waves):
-            unpack_deliveries(deliveries.where(f"{wave} = {number}"), folder)
+        for wave in batches.wave_filters(deliveries, "file_id", waves):
+            unpack_deliveries(deliveries.where(wave), folder)
             start_watching(spark, folder, output, columns=columns).awaitTermination()
     return output
 

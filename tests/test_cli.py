@@ -2,6 +2,7 @@
 
 import csv
 import json
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -79,9 +80,12 @@ def test_train_and_score(run, data_root, tmp_path):
 
 
 def test_streams_stop_when_the_input_runs_out(run, spark, delivery, data_root, tmp_path):
+    run("watch", delivery, tmp_path / "watched")
+    (delivery / "old.csv").write_text("amount\n")
+    os.utime(delivery / "old.csv", (1e9, 1e9))
     run("watch", delivery, tmp_path / "watched")
     log = drop_folder.read_file_log(spark, str(tmp_path / "watched"))
-    assert rows_of(log) == [("day.csv", 3, 2, 0, 1, 0)]
+    assert sorted(rows_of(log)) == [("day.csv", 3, 2, 0, 1, 0), ("old.csv", 0, 0, 0, 0, 0)]
 
     history = pq.read_table(data_root / "sf0.001" / "bank_transactions.parquet")
     pq.write_to_dataset(history, tmp_path / "inbox")
