@@ -110,7 +110,7 @@ def backfill(spark: SparkSession, path: str, version: PolicyVersion) -> StoredTa
     reached = f"timestamp >= {clock.instant_at(version.effective_from)}"
     rows = extend(after, **{name: f"IF({reached}, {name}, __before.{name})" for name in revised})
     history = [version_as_json(applied) for applied in (*earlier, version)]
-    table.replace(days, rows.select(*map(quoted, stored.columns)), policies=history)
+    table.replace(days, rows.select(*map(quoted, stored.columns)), shuffle=False, policies=history)
     return table
 
 

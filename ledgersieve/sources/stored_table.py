@@ -79,11 +79,16 @@ class StoredTable:
         self.compact()
         self.replace([], rows, **notes)
 
-    def replace(self, partitions: Iterable[str], rows: DataFrame, **notes: Any) -> None:
-        """Empty the given partitions and add ``rows``, recording ``notes`` in the same commit."""
+    def replace(
+        self, partitions: Iterable[str], rows: DataFrame, *, shuffle: bool = True, **notes: Any
+    ) -> None:
+        """Empty the given partitions and add ``rows``, recording ``notes`` in the same commit.
+
+        Rows that come straight from the table are already arranged and need no ``shuffle``.
+        """
         version = self._state["version"] + 1
         batch = f"data/{version:08d}-{uuid4().hex[:8]}"
-        written = self._write(rows, batch)
+        written = self._write(rows, batch, shuffle)
         emptied = set(partitions)
         current = {name: kept for name, kept in self.partitions.items() if name not in emptied}
         for name, folder in written.items():
@@ -151,14 +156,15 @@ class StoredTable:
         reader = self.spark.read.schema(StructType.fromJson(self._state["schema"]))
         return reader.parquet(*(f"{self._root.path}/{folder}" for folder in folders))
 
-    def _write(self, rows: DataFrame, batch: str) -> dict[str, str]:
+    def _write(self, rows: DataFrame, batch: str, shuffle: bool) -> dict[str, str]:
         """Write a new batch of files, and return the folder of each partition in it."""
         path = f"{self._root.path}/{batch}"
         if not self._partition:
             rows.write.parquet(path)
             return {"all": batch}
-        filed = clustered(extend(rows, **{_PART: self._partition}), _PART)
-        filed.write.partitionBy(_PART).parquet(path)
+        filed = extend(rows, **{_PART: self._partition})
+        arranged = clustered(filed, _PART) if shuffle else filed
+        arranged.write.partitionBy(_PART).parquet(path)
         return self._partition_folders(batch)
 
     def _partition_folders(self, batch: str) -> dict[str, str]:
