@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.fraud.model import Scorecard
 from ledgersieve.jobs import batch, publish, upkeep
+from ledgersieve.plans.catalog import QUERIES
 from ledgersieve.session import get_session
 from ledgersieve.sizing import reusable
 from ledgersieve.sources import results as saved
@@ -71,6 +72,11 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     publish.run_end_to_end(spark, args.input, args.output, args.policy).show(truncate=False)
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a named query on a folder of tables, and save its result as Parquet."""
+    save_table(QUERIES[args.name](spark, args.input), args.output)
+
+
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply a Parquet table's new deliveries to a stored results table."""
     upkeep.apply_deliveries(spark.read.parquet(args.input), args.output, load_policy(args.policy))
@@ -145,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     answer.add_argument("--day-total", type=float, help="the day's total, the request included")
 
     add("run", _run, policy=True)
+    add("query", _query).add_argument("--name", choices=QUERIES, metavar="NAME", required=True)
     add("deliver", _deliver, policy=True)
     add("upsert", _upsert)
     add("backfill", _backfill).add_argument("--environment", default="production")

@@ -18,7 +18,7 @@ from ledgersieve.sources import results as saved
 from ledgersieve.sources.csv_files import RECORD_ORDER, read_csv_files
 from ledgersieve.sources.json_requests import decode_bodies, distinct_requests, read_json_files
 from ledgersieve.sources.policies import load_policy
-from ledgersieve.storage import save_table
+from ledgersieve.storage import require_outside, save_table
 
 logger = logging.getLogger(__name__)
 
@@ -73,6 +73,7 @@ def validate_csv_files(
     ``columns`` and ``missing``.
     """
     started = time.perf_counter()
+    require_outside(spark, output, source)
     policy = load_policy(policy_file)
     records = read_csv_files(spark, source, columns, missing).drop("record_text")
     results = validate(records, policy, order=RECORD_ORDER, unreadable="malformed")
@@ -99,6 +100,7 @@ def answer_json_files(
 
     ``day_total`` is the caller's figure for the daily limit, which suits a single request.
     """
+    require_outside(spark, output, source)
     total = named(daily_accumulated_usd=f"double({literal(day_total)})")
     requests = read_json_files(spark, source, lines=lines).select("*", *total)
     answers = online.answer_requests(requests, load_policy(policy_file), keep=["file_path"])

@@ -152,5 +152,11 @@ def require_complete(spark: SparkSession, path: str) -> None:
         raise OSError(f"{path} is incomplete: it has no _SUCCESS marker")
 
 
+def require_outside(spark: SparkSession, output: str, source: str) -> None:
+    """Refuse an output within the input folder, where the next run would read it as input."""
+    if f"{Location(spark, output).uri}/".startswith(f"{Location(spark, source).uri}/"):
+        raise ValueError(f"the output {output} lies within the input {source}")
+
+
 def _is_spark_output(name: str) -> bool:
     return name.startswith(("part-", ".part-", "_", "._")) or "=" in name

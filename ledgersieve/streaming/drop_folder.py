@@ -20,7 +20,7 @@ from ledgersieve.sources.archive import unpack_deliveries
 from ledgersieve.sources.csv_files import file_identity, read_csv_files
 from ledgersieve.sources.results import saved_form
 from ledgersieve.sources.stored_table import StoredTable
-from ledgersieve.storage import literal_path, scratch_folder
+from ledgersieve.storage import literal_path, require_outside, scratch_folder
 from ledgersieve.streaming import batches
 
 # Bounds the list of a batch's files, which is collected and broadcast.
@@ -48,6 +48,7 @@ def start_watching(
     Day totals do not cross files. A name is processed once: of several deliveries in one batch the
     lowest number counts, and later ones are ignored.
     """
+    require_outside(spark, output, folder)
 
     def apply_batch(arrived: DataFrame, batch_id: int) -> None:
         session = arrived.sparkSession

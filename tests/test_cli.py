@@ -3,12 +3,14 @@
 import csv
 import json
 import os
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from ledgersieve import cli
 from ledgersieve.jobs import upkeep
+from ledgersieve.plans.catalog import QUERIES
 from ledgersieve.sources.stored_table import StoredTable
 from ledgersieve.streaming import daily_limit, drop_folder
 from tests.support import CLEAN, rows_of
@@ -50,6 +52,21 @@ def test_validate_then_report_and_analyze(run, delivery, tmp_path, caplog, capsy
     assert "mean_amount" in capsys.readouterr().out
 
 
+def test_results_may_not_be_written_into_the_input_folder(run, delivery):
+    with pytest.raises(ValueError, match="within the input"):
+        run("validate", delivery, delivery / "results")
+
+
+def test_a_named_query_is_saved(run, data_root, tmp_path):
+    run("query", data_root / "sf0.001", tmp_path / "out", "--name", "weekday_volume")
+    assert pq.read_table(tmp_path / "out").num_rows == 7
+
+
+def test_every_named_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"`{name}`" not in listing] == []
+
+
 def test_answer_a_single_request_with_the_callers_total(run, tmp_path):
     request = tmp_path / "request.json"
     request.write_text(json.dumps(CLEAN, default=str, indent=2))

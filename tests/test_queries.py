@@ -5,24 +5,15 @@ they take the plans for huge, skewed inputs. The last set has no rows at all.
 """
 
 import importlib
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from ledgersieve.plans.catalog import QUERIES
 from tests import awkward, estimates
 from tests.by_hand import Expected
 from tests.support import assert_same_rows, assert_same_table, duck, rows_of
 
-AREAS = ("screening", "feeds", "reporting", "profiles", "tuning", "scoring", "live")
-
-QUERIES = {
-    name: query
-    for module in (importlib.import_module(f"ledgersieve.plans.{area}") for area in AREAS)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
-}
-
 ORDERED = {
     "hourly_volume",
     "rejection_rate_long",

@@ -13,7 +13,7 @@ from ledgersieve.jobs import publish, upkeep
 from ledgersieve.plans import inputs, live_sql
 from ledgersieve.schema import VERDICT_COLUMNS
 from ledgersieve.sources.archive import unpack_deliveries
-from ledgersieve.sources.policies import current_version
+from ledgersieve.sources.policies import current_version, policy_versions
 from ledgersieve.sources.tables import read_table
 from ledgersieve.storage import Location
 from ledgersieve.streaming import accounts, alerts, daily_limit, drop_folder, requests
@@ -197,6 +197,19 @@ def test_a_backfill_spares_earlier_days_and_can_run_twice(spark, folder, stops,
     assert sorted(rewritten) == [f"2025-03-{day:02d}" for day in range(5, 13)]
 
 
+def test_a_backfilled_policy_stays_in_force_for_later_deliveries(spark, folder, stops, tmp_path):
+    history, path = inputs.history(spark, folder), str(tmp_path)
+    *_, earlier, latest = policy_versions(inputs.policy_table(spark, folder), "production")
+    until_done(upkeep.apply_deliveries, upkeep.in_runs(history, 2)[0], path)
+    until_done(upkeep.backfill, spark, path, latest)
+    table = until_done(upkeep.apply_deliveries, history, path)
+    statement = f"SELECT * EXCLUDE (previous_status) FROM ({live_sql.BACKFILL_POLICY_CHANGE})"
+    wanted = duck(folder).sql(statement).to_arrow_table()
+    assert_same_table(table.read().select(wanted.column_names), wanted)
+    with pytest.raises(ValueError, match="later version"):
+        upkeep.backfill(spark, path, earlier)
+
+
 def test_a_late_row_revises_its_own_day_and_no_other(spark, stops, tmp_path):
     def row(at, delivered, amount):
         return {"timestamp": utc(at), "load_date": utc(delivered).date(), "amount": amount}
