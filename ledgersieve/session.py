@@ -1,12 +1,20 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# Keeps a stream's state on disk instead of on the heap, and uploads only its changes.
+OFF_HEAP_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _RECOMMENDED = {
     # The JVM never compiles a method beyond this size, which many added rules could bring about.
     "spark.sql.codegen.hugeMethodLimit": "8000",
@@ -14,11 +22,6 @@ _RECOMMENDED = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # By default Spark starts a task to look up each single file of a stream's batch.
     LISTING_TASKS_SETTING: "200",
-    # Keeps the state of a stream with very many accounts off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -33,11 +36,16 @@ def get_session(name: str = "ledgersieve") -> SparkSession:
 
 
 @contextmanager
-def with_setting(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
-    """Change one of the session's settings for the length of a block."""
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, value)
+def with_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings for the length of a block. A stream started within it keeps them."""
+    before = {setting: spark.conf.get(setting, None) for setting in settings}
+    for setting, value in settings.items():
+        spark.conf.set(setting, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        for setting, value in before.items():
+            if value is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, value)

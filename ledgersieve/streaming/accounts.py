@@ -9,6 +9,7 @@ from ledgersieve.functions.sql import extend, named
 from ledgersieve.operators.period import Period
 from ledgersieve.operators.profiling import account_risk_profile
 from ledgersieve.operators.reports import most_rejected, rejections_by
+from ledgersieve.session import OFF_HEAP_STATE, with_settings
 from ledgersieve.sources.stored_table import StoredTable, day_order
 from ledgersieve.streaming import batches
 
@@ -59,7 +60,7 @@ def start_risk_profiles(
     """Keep every account's risk profile current.
 
     The state is one row per account and does not grow with time, so Spark's own state store holds
-    it. Each batch yields the changed profiles, which take the place of the stored ones.
+    it, in RocksDB. Each batch yields the changed profiles, which take the place of the stored ones.
     """
     # The same buckets as the state store's partitions, so that each task writes to just one.
     partitions = int(results.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -77,7 +78,8 @@ def start_risk_profiles(
                 changed = changed.unionByName(unchanged)
             profiles.replace(buckets, changed, batch_id=batch_id)
 
-    return batches.start(account_risk_profile(results), output, apply_batch, every, mode="update")
+    with with_settings(results.sparkSession, OFF_HEAP_STATE):
+        return batches.start(account_risk_profile(results), output, apply_batch, every, "update")
 
 
 def read_risk_profiles(spark: SparkSession, output: str) -> DataFrame:

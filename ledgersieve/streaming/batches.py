@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgersieve.functions.sql import array_of, extend, literal, quoted
-from ledgersieve.session import with_setting
+from ledgersieve.session import with_settings
 from ledgersieve.sizing import is_small
 from ledgersieve.sources.stored_table import StoredTable
 from ledgersieve.storage import Location, is_complete, save_table, scratch_folder
@@ -106,7 +106,7 @@ def replay(
     if is_small(table):
         # Adaptive execution never merges the partitions of a stream's state or of a cached batch.
         partitions = min(partitions, spark.sparkContext.defaultParallelism)
-    with with_setting(spark, _PARTITIONS_SETTING, partitions):
+    with with_settings(spark, {_PARTITIONS_SETTING: partitions}):
         for number, wave in enumerate(arrivals):
             wave.move_to(inbox / f"wave-{number}")
             start_job(stream, output).awaitTermination()

@@ -14,7 +14,7 @@ from ledgersieve.functions.sql import extend, named
 from ledgersieve.operators.validation import validate
 from ledgersieve.policy import SHIPPED, Policy
 from ledgersieve.schema import FIELDS
-from ledgersieve.session import LISTING_TASKS_SETTING, with_setting
+from ledgersieve.session import LISTING_TASKS_SETTING, with_settings
 from ledgersieve.sizing import pinned
 from ledgersieve.sources.archive import unpack_deliveries
 from ledgersieve.sources.csv_files import file_identity, read_csv_files
@@ -100,7 +100,7 @@ def replay_deliveries(
     # Spark takes files by the time they were written. Only a wave that fits in one batch is sure
     # to be taken by delivery number, so a large archive gets more waves.
     waves = max(waves, 2 * deliveries.count() // _FILES_PER_BATCH + 1)
-    with with_setting(spark, LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism):
+    with with_settings(spark, {LISTING_TASKS_SETTING: spark.sparkContext.defaultParallelism}):
         for wave in batches.wave_filters(deliveries, "file_id", waves):
             unpack_deliveries(deliveries.where(wave), folder)
             start_watching(spark, folder, output, columns=columns).awaitTermination()
