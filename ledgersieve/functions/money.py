@@ -5,7 +5,7 @@ change from one run to the next. A *money* value is therefore a struct of two wh
 summed apart: the nearest number of ``units``, and the rest in ``millionths``.
 
 The units are a double. It adds whole numbers exactly up to 9e15 and, unlike a decimal, takes any
-larger or infinite amount without failing. It also sums several times faster.
+larger or infinite amount without failing. It also sums faster.
 """
 
 from ledgersieve.functions.sql import literal

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersieve.functions.sql import extend, literal, named, quoted
+from ledgersieve.functions.sql import extend, let, literal, named, quoted
 from ledgersieve.operators.normalize import is_missing, typed, with_typed_values
 from ledgersieve.schema import FIELD_TYPES, FIELDS
 
@@ -47,11 +47,11 @@ def decode_bodies(requests: DataFrame, fields: Sequence[str] = FIELDS) -> DataFr
     seal = "string(xxhash64(body))"
     sealed = f"""concat('[', {verbatim}, ',{{"__seal":"', {seal}, '"}}]')"""
     listed = literal(f"array<{_text_struct([*fields, '__seal'])}>")
-    parsed = extend(requests, __items=f"from_json({sealed}, {listed}, {_STANDARD_JSON})")
-    intact = f"size(__items) = 2 AND get(__items, 1).__seal = {seal}"
-    objects = extend(parsed, __object=f"IF({intact}, get(__items, 0), NULL)")
+    items = f"from_json({sealed}, {listed}, {_STANDARD_JSON})"
+    if_intact = f"IF(size(items) = 2 AND get(items, 1).__seal = {seal}, get(items, 0), NULL)"
+    objects = extend(requests, __object=let("items", items, if_intact))
     texts = {field: _field_text(field) for field in fields}
-    return extend(objects, decodable="__object IS NOT NULL", **texts).drop("__items", "__object")
+    return extend(objects, decodable="__object IS NOT NULL", **texts).drop("__object")
 
 
 def typed_requests(requests: DataFrame) -> DataFrame:
