@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from ledgersieve.functions import money
 from ledgersieve.functions.sql import array_of, extend, literal, named
 from ledgersieve.operators.order_statistics import percentiles, with_group_figures
+from ledgersieve.sizing import for_sketching
 
 # Estimates are off by at most one part in this many of the rows.
 _ACCURACY = 2_000
@@ -35,7 +36,8 @@ def estimated_percentiles(
     transactions: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
     """One row per percentile, each ``estimate`` an actual amount of nearly that rank."""
-    sketch = _amounts(transactions).agg(*named(n="count(*)", found=_estimates(percents)))
+    values = for_sketching(_amounts(transactions))
+    sketch = values.agg(*named(n="count(*)", found=_estimates(percents)))
     rows = ", ".join(f"{percent:d}, n, found[{i}]" for i, percent in enumerate(percents))
     return sketch.selectExpr(f"stack({len(percents)}, {rows}) AS (pct, n, estimate)")
 
@@ -90,9 +92,8 @@ def amount_box_by_type(transactions: DataFrame) -> DataFrame:
 def estimated_box_by_type(transactions: DataFrame) -> DataFrame:
     """Per transaction type: estimated quartiles, and the exact count outside their fences."""
     values = _amounts_by_type(transactions)
-    sketches = values.groupBy("transaction_type").agg(
-        *named(n="count(*)", found=_estimates([25, 50, 75]))
-    )
+    by_type = for_sketching(values).groupBy("transaction_type")
+    sketches = by_type.agg(*named(n="count(*)", found=_estimates([25, 50, 75])))
     quartiles = extend(sketches, q1="found[0]", median="found[1]", q3="found[2]").select(*_BOX)
     return _against_fences(values, quartiles)
 

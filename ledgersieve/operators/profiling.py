@@ -9,6 +9,7 @@ from ledgersieve.functions import clock, money
 from ledgersieve.functions.ratios import percent_half_even
 from ledgersieve.functions.sql import extend, literal, named, quoted
 from ledgersieve.schema import FIELDS
+from ledgersieve.sizing import for_sketching
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
@@ -49,7 +50,8 @@ def column_quality(
         )
         rows.append(f"{literal(column)}, {literal(types[column])}, n - filled_{i}, distinct_{i}")
     stacked = f"stack({len(rows)}, {', '.join(rows)}) AS (column_name, dtype, n_null, n_distinct)"
-    counted = transactions.select(*named(**values)).agg(*named(**counts))
+    cells = transactions.select(*named(**values))
+    counted = (cells if exact else for_sketching(cells)).agg(*named(**counts))
     per_column = counted.selectExpr("n", stacked)
     share = named(null_pct=percent_half_even("n_null", "n", 2))
     return per_column.select("column_name", "dtype", "n_null", *share, "n_distinct")

@@ -52,6 +52,17 @@ def clustered(df: DataFrame, column: str) -> DataFrame:
     return df.hint("rebalance", column)
 
 
+def for_sketching(df: DataFrame) -> DataFrame:
+    """Give each core a few long tasks, without a shuffle.
+
+    Every task's sketch is merged in one place, so their number must follow the cluster's size and
+    not the table's.
+    """
+    spark = df.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.coalesce(max(shuffle_partitions, 4 * spark.sparkContext.defaultParallelism))
+
+
 def pinned(df: DataFrame) -> DataFrame:
     """Compute a table of a few rows now. The caller must know that their number is bounded."""
     return df.sparkSession.createDataFrame(df.toArrow(), df.schema)
