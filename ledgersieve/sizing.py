@@ -16,7 +16,9 @@ from ledgersieve.storage import staged
 SLICE_ROWS_SETTING = "spark.ledgersieve.sliceRows"
 BROADCAST_ROWS_SETTING = "spark.ledgersieve.broadcastRows"
 
-_STORED_BYTES_PER_ROW = 64
+# About how much smaller a row is in a Parquet file than Spark's nominal width for its columns.
+_COMPRESSION = 3
+
 _MAX_BROADCAST_BYTES = 64 << 20
 
 
@@ -27,13 +29,13 @@ def slice_rows(spark: SparkSession) -> int:
 
 def input_bytes(df: DataFrame) -> int:
     """The size of the largest table that ``df`` reads, without running a job; huge if unknown."""
-    tables = df._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(tables.apply(i).stats().sizeInBytes()) for i in range(tables.size()))
+    return max(size for size, _ in _inputs(df))
 
 
 def is_small(df: DataFrame) -> bool:
     """Whether each input of ``df`` is no more than one task's work, so that skew cannot matter."""
-    return input_bytes(df) <= slice_rows(df.sparkSession) * _STORED_BYTES_PER_ROW
+    rows = slice_rows(df.sparkSession)
+    return all(size * _COMPRESSION <= rows * width for size, width in _inputs(df))
 
 
 def reusable(df: DataFrame) -> DataFrame:
@@ -78,3 +80,10 @@ def broadcastable(table: DataFrame) -> DataFrame | None:
     if rows.num_rows > max_rows or rows.nbytes > _MAX_BROADCAST_BYTES:
         return None
     return F.broadcast(spark.createDataFrame(rows, table.schema))
+
+
+def _inputs(df: DataFrame) -> list[tuple[int, int]]:
+    """The stored size and the nominal row width, both in bytes, of each table that ``df`` reads."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    tables = [leaves.apply(i) for i in range(leaves.size())]
+    return [(int(t.stats().sizeInBytes()), max(t.schema().defaultSize(), 1)) for t in tables]
