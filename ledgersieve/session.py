@@ -1,10 +1,16 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
+import io
+import threading
+import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from ledgersieve.storage import Location, scratch_folder
+
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Keeps a stream's state on disk instead of on the heap, and uploads only its changes.
@@ -24,6 +30,9 @@ _RECOMMENDED = {
     LISTING_TASKS_SETTING: "200",
 }
 
+_PACKAGE_ARCHIVE = "ledgersieve-tasks.zip"
+_shipping = threading.Lock()
+
 
 def get_session(name: str = "ledgersieve") -> SparkSession:
     """The application's session, with the recommended values where the deployment sets none."""
@@ -35,6 +44,22 @@ def get_session(name: str = "ledgersieve") -> SparkSession:
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let tasks import this package even if only the submitting machine has it."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _shipping:
+        # A package that is no folder came as an archive, which spark-submit has already sent.
+        if not package.is_dir() or any(f.endswith(_PACKAGE_ARCHIVE) for f in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        target = Location(spark, scratch_folder(spark, "package")) / _PACKAGE_ARCHIVE
+        target.create(content.getvalue())
+        context.addPyFile(target.uri)
+
+
 @contextmanager
 def with_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Change settings for the length of a block. A stream started within it keeps them."""

@@ -27,6 +27,11 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, "250000"))
 
 
+def broadcast_rows(spark: SparkSession) -> int:
+    """The most rows of a computed table that may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, "100000"))
+
+
 def input_bytes(df: DataFrame) -> int:
     """The size of the largest table that ``df`` reads, without running a job; huge if unknown."""
     return max(size for size, _ in _inputs(df))
@@ -75,13 +80,19 @@ def broadcastable(table: DataFrame) -> DataFrame | None:
     if is_small(table):
         return F.broadcast(table)
     spark = table.sparkSession
-    max_rows = int(spark.conf.get(BROADCAST_ROWS_SETTING, "100000"))
+    max_rows = broadcast_rows(spark)
     rows = table.limit(max_rows + 1).toArrow()
     if rows.num_rows > max_rows or rows.nbytes > _MAX_BROADCAST_BYTES:
         return None
     return F.broadcast(spark.createDataFrame(rows, table.schema))
 
 
+def join_side(table: DataFrame) -> DataFrame:
+    """Stage a table of narrow rows for a join: broadcast if it counts few enough, else shuffled."""
+    table = staged(table)
+    return F.broadcast(table) if table.count() <= broadcast_rows(table.sparkSession) else table
+
+
 def _inputs(df: DataFrame) -> list[tuple[int, int]]:
     """The stored size and the nominal row width, both in bytes, of each table that ``df`` reads."""
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()

@@ -77,11 +77,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all; refuses to replace one."""
         draft = self.parent / f"_draft-{uuid4().hex}"
         stream = self._system.create(draft._hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
