@@ -77,7 +77,7 @@ def _judge(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -> DataFr
     docs = docs.select("doc_id", "text")
     item_windows = staged(_item_windows(benchmark, rule))
     windows = item_windows.select("width", "shingles").distinct()
-    widths = sorted(row.width for row in windows.select("width").distinct().collect())
+    widths = item_windows.agg(F.collect_set("width")).first()[0] or [rule.shingle_words]
     prefixes = staged(_prefixes(docs, windows, widths, rule))
     scanned = staged(_scan(docs, BloomFilter.of(prefixes, "shingle"), widths, rule))
 
@@ -111,7 +111,7 @@ def _judge(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -> DataFr
 
 
 def _item_windows(benchmark: DataFrame, rule: Contamination) -> DataFrame:
-    """(item_id, width, shingles) for each window. An item shorter than a shingle is a narrow one."""
+    """(item_id, width, shingles) for each window. A very short item is one narrow shingle."""
 
     def cut(items: pa.RecordBatch) -> pa.RecordBatch:
         words = _words(items["text"])
@@ -145,7 +145,7 @@ def _prefixes(
 
     def tally(rows: pa.RecordBatch) -> pa.RecordBatch:
         words = _words(rows["text"])
-        hashes = np.concatenate([np.empty(0, np.int64), *(shingles(words, w).values for w in widths)])
+        hashes = np.concatenate([shingles(words, width).values for width in widths])
         distinct, counts = np.unique(hashes[wanted.passing(hashes)], return_counts=True)
         return pa.record_batch({"shingle": distinct, "occurrences": counts})
 
@@ -154,17 +154,21 @@ def _prefixes(
         .groupBy("shingle")
         .agg(F.sum("occurrences").alias("occurrences"))
     )
-    rarest_first = Window.partitionBy("width", "shingles").orderBy("occurrences", "shingle", "place")
+    of_window = Window.partitionBy("width", "shingles")
+    rarest_first = of_window.orderBy("occurrences", "shingle", "place")
+    required = F.expr(f"(size(shingles) * {rule.containment_percent} + 99) DIV 100")
     return (
         placed.join(frequencies, "shingle", "left")
-        .withColumn("required", F.expr(f"(size(shingles) * {rule.containment_percent} + 99) DIV 100"))
+        .withColumn("required", required)
         .withColumn("rank", F.row_number().over(rarest_first))
         .where("rank <= size(shingles) - required + 1 AND occurrences > 0")
         .select("width", "shingle", "place", "shingles", "required")
     )
 
 
-def _scan(docs: DataFrame, wanted: BloomFilter, widths: list[int], rule: Contamination) -> DataFrame:
+def _scan(
+    docs: DataFrame, wanted: BloomFilter, widths: list[int], rule: Contamination
+) -> DataFrame:
     """Each row's number of words, and where it may hold a prefix, with the shingles around."""
 
     def sightings(words: Ragged, width: int) -> pa.RecordBatch:
@@ -185,7 +189,7 @@ def _scan(docs: DataFrame, wanted: BloomFilter, widths: list[int], rule: Contami
 
     def scan(texts: pa.Array) -> pa.Array:
         words = _words(texts)
-        found = pa.concat_batches([sightings(words, width) for width in widths or [1]])
+        found = pa.concat_batches([sightings(words, width) for width in widths])
         found = found.sort_by("text")
         offsets = np.searchsorted(found["text"], np.arange(len(texts) + 1)).astype(np.int32)
         by_text = pa.ListArray.from_arrays(offsets, found.drop_columns("text").to_struct_array())

@@ -73,7 +73,7 @@ class Network(NamedTuple):
         return odds
 
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> "Network":
-        """Backpropagate through time the mean cross-entropy of all bytes with their window's label."""
+        """Backpropagate through time the bytes' mean cross-entropy with their window's label."""
         size = self.proposal.shape[1]
         trace: list = []
         error = self.probabilities(windows, trace)

@@ -53,9 +53,8 @@ def find_licenses(
     or empty text has no licences.
     """
     scanner = _Scanner(standard_templates() if templates is None else templates, min_percent)
-    return apply_to(
-        text, scanner.scan, "array<struct<license: string, dice: double, start: bigint, end: bigint>>"
-    )
+    match = "struct<license: string, dice: double, start: bigint, end: bigint>"
+    return apply_to(text, scanner.scan, f"array<{match}>")
 
 
 class _Scanner:
@@ -108,7 +107,8 @@ class _Scanner:
         text, code = pairs >> 32, pairs & 0xFFFFFFFF
         entries = ranges(self.holders.offsets[code], self.holders.sizes[code])
         shared = np.minimum(entries.spread(repeats), self.entry_counts[entries.values])
-        which, pairs = pd.factorize(entries.spread(text) << 32 | self.holders.values[entries.values])
+        holders = self.holders.values[entries.values]
+        which, pairs = pd.factorize(entries.spread(text) << 32 | holders)
         text, template = pairs >> 32, pairs & 0xFFFFFFFF
         enough = np.bincount(which, shared) >= self.smallest[template]
         return list(zip(text[enough].tolist(), template[enough].tolist()))

@@ -79,7 +79,8 @@ def _role(tag: str, attribute_text: str) -> str | None:
         name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)
     }
     # The id of a heading or of inline text usually repeats its words instead of naming a part.
-    naming = ("class", "role") if tag in HEADINGS or tag in ("a", "span") else ("class", "role", "id")
+    is_text = tag in HEADINGS or tag in ("a", "span")
+    naming = ("class", "role") if is_text else ("class", "role", "id")
     names = _DESCRIBING_CLASS.sub("", " ".join(attributes.get(name, "") for name in naming))
     words = {word.lower() for word in _NAME_WORD.findall(names)}
     is_hidden = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", ""))

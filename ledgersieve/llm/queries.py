@@ -107,7 +107,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     checksum = F.crc32(F.coalesce("text", F.lit("")))
     sized = docs.select("doc_id", text_size().alias("size"), checksum.alias("text_crc32"))
     return assign_shards(sized, 16, ["doc_id"], F.col("size")).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        *sized.columns, "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
 
 

@@ -54,10 +54,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
     message_no; null for the first), linked (whether a quote showed that parent) and position (from
     0, in reply order).
     """
-    parsed = (
-        messages.selectExpr(f"{_KEY} AS key", "role", f"{_LINES} AS lines")
-        .withColumn("lines", F.expr(_WITHOUT_ATTRIBUTIONS))
-    )
+    split = messages.selectExpr(f"{_KEY} AS key", "role", f"{_LINES} AS lines")
+    parsed = split.withColumn("lines", F.expr(_WITHOUT_ATTRIBUTIONS))
     numbers = numbered(parsed.select("key").distinct(), "key")
     roots = numbers.groupBy(F.struct("key.conv_id").alias("thread")).agg(
         F.min("number").alias("root")

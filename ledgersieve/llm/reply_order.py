@@ -6,6 +6,7 @@ Neither step uses a window over a conversation, so one conversation may be any s
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgersieve.functions.sql import named
 from ledgersieve.storage import staged
 
 # Spark's increasing ids hold the partition above this bit, and the row within it below.
@@ -20,7 +21,7 @@ def numbered(rows: DataFrame, *order: str) -> DataFrame:
         .sortWithinPartitions(*order)
         .withColumn("number", F.monotonically_increasing_id())
     ).withColumn("partition", F.shiftright("number", _PARTITION_SHIFT))
-    sizes = ranged.groupBy("partition").agg(F.count("*").alias("rows"), F.min("number").alias("low"))
+    sizes = ranged.groupBy("partition").agg(*named(rows="count(*)", low="min(number)"))
     # There is one row per partition here.
     before = F.sum("rows").over(Window.orderBy("partition")) - F.col("rows")
     shifts = sizes.select("partition", (before - F.col("low")).alias("shift"))
@@ -72,8 +73,8 @@ def _walk(tree: DataFrame) -> DataFrame:
     siblings = numbered(tree, "parent", "message")
     elder = siblings.selectExpr("parent", "number + 1 AS number", "message AS elder")
     youngest = siblings.groupBy("parent").agg(F.max("message").alias("youngest"))
-    entering = siblings.join(elder, ["parent", "number"], "left").selectExpr(
-        "size", "2 * message AS step", "coalesce(2 * elder + 1, 2 * parent) AS back", "1L AS entered"
+    entering = siblings.join(elder, ["parent", "number"], "left").select(
+        "size", *named(step="2 * message", back="coalesce(2 * elder + 1, 2 * parent)", entered="1L")
     )
     leaving = siblings.select("message", "size").join(
         youngest.withColumnRenamed("parent", "message"), "message", "left"

@@ -70,8 +70,10 @@ def assign_shards(rows: DataFrame, shards: int, order: Sequence[str], size: Colu
     )
 
 
-def write_shards(docs: DataFrame, path: str, shards: int, order: Sequence[str] = ("doc_id",)):
-    """Save the documents as Parquet, one ``shard=`` folder per shard, and return the saved table."""
+def write_shards(
+    docs: DataFrame, path: str, shards: int, order: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Save the documents as Parquet, one ``shard=`` folder per shard, and return that table."""
     return save_table(assign_shards(docs, shards, order, text_size()), path, partition_by="shard")
 
 
