@@ -18,7 +18,6 @@ WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(
 _DIGITS = r"\d++(?:_\d++)*+"
 _DECIMAL = rf"(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?"
 _NUMBER = rf"[+-]?(?:{_DECIMAL}|(?i:inf|infinity))"
-_INTEGER = rf"[+-]?{_DIGITS}"
 _ISO_8601 = (
     r"(?!0000)(?<year>\d{4})(?<dash>-?)(?<month>\d\d)\k<dash>(?<day>\d\d)"
     r"(?:[T ](?<hour>[01]\d|2[0-3])"
@@ -29,7 +28,7 @@ _ISO_8601 = (
 
 # The everyday spellings, which Spark's casts read correctly as they stand.
 _PLAIN_NUMBER = r"-?\d++(?:\.\d++)?+"
-_PLAIN_INTEGER = r"\d{1,18}+"
+_PLAIN_INTEGER = r"\d{1,15}+"
 _PLAIN_TIME = r"[1-9]\d{3}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?+"
 _PLAIN_ZONE = r"(?:Z|[+-](?:0\d|1[0-7]):[0-5]\d)"
 
@@ -57,13 +56,10 @@ def number(text: str) -> str:
 
 
 def whole_number(text: str) -> str:
-    """A 64-bit integer from any number without a fraction, such as ``22``, ``22.0`` or ``1e3``."""
+    """A number's nearest double as a 64-bit integer, if it is whole: ``22``, ``22.0``, ``1e3``."""
     value = _cast_digits("bare", "double")
-    any_spelling = f"""CASE
-        WHEN {_spelled("bare", _INTEGER)} THEN {_cast_digits("bare", "bigint")}
-        WHEN {_spelled("bare", _NUMBER)} AND {value} % 1 = 0 AND {value} < {literal(2.0**63)}
-            THEN try_cast({value} AS bigint)
-    END"""
+    is_whole = f"{_spelled('bare', _NUMBER)} AND {value} % 1 = 0 AND {value} < {literal(2.0**63)}"
+    any_spelling = f"IF({is_whole}, try_cast({value} AS bigint), NULL)"
     return f"""CASE
         WHEN {_spelled(text, _PLAIN_INTEGER)} THEN bigint({text})
         ELSE {let("bare", _trimmed(text), any_spelling)}

@@ -32,11 +32,8 @@ def _number(column: str) -> str:
 
 
 def _whole(column: str) -> str:
-    text, value = strip(column), f"({_number(column)})"
-    return f"""CASE
-        WHEN regexp_full_match({text}, '[+-]?{_DIGITS}') THEN try_cast({text} AS BIGINT)
-        WHEN {value} = floor({value}) THEN try_cast({value} AS BIGINT)
-    END"""
+    value = f"({_number(column)})"
+    return f"CASE WHEN {value} = floor({value}) THEN try_cast({value} AS BIGINT) END"
 
 
 def _present(columns: str, **stored: str) -> str:
@@ -106,7 +103,7 @@ TOTALS = f"totals AS (SELECT *, {running_total('v_time, ingest_seq')} AS day_tot
 
 RULE_IDS = "['RG-001', 'RG-002', 'RG-003', 'RG-004', 'RG-005', 'RG-006', 'RG-007', 'RG-008']"
 
-_SHIPPED = {
+SHIPPED_POLICY = {
     "daily_limit_usd": "50000",
     "max_daily_tx": "20",
     "new_account_max_age_days": "30",
@@ -121,13 +118,13 @@ _SHIPPED = {
     "valid_transaction_types": "['TRANSFER', 'PAYMENT', 'WITHDRAWAL', 'DEPOSIT']",
     "disabled_rules": "[]::VARCHAR[]",
 }
-REQUIRED_FIELDS = _SHIPPED["required_fields"]
+REQUIRED_FIELDS = SHIPPED_POLICY["required_fields"]
 
 # The parameters of a row that has been joined to rule_policies; without a match, the shipped ones.
 STORED_POLICY = {
-    **{name: f"coalesce({name}, {value})" for name, value in _SHIPPED.items()},
-    "high_risk_countries": f"""CASE WHEN policy_id IS NULL THEN {_SHIPPED["high_risk_countries"]}
-        ELSE coalesce(high_risk_countries, []) END""",
+    **{name: f"coalesce({name}, {value})" for name, value in SHIPPED_POLICY.items()},
+    "high_risk_countries": f"""CASE WHEN policy_id IS NULL
+        THEN {SHIPPED_POLICY["high_risk_countries"]} ELSE coalesce(high_risk_countries, []) END""",
 }
 
 
@@ -135,7 +132,7 @@ def _listed(code: str, entries: str) -> str:
     return f"coalesce(list_contains([upper(entry) FOR entry IN {entries}], {code}), false)"
 
 
-def problems(policy: dict[str, str] = _SHIPPED) -> str:
+def problems(policy: dict[str, str] = SHIPPED_POLICY) -> str:
     """The columns ``missing_fields`` and ``invalid_fields``."""
     return f"""
         [f FOR f IN {policy["required_fields"]} IF NOT list_contains(present, f)] AS missing_fields,
@@ -160,7 +157,7 @@ def judged(
     ``policy`` overrides shipped parameters. ``added`` rules are (index, id, condition, critical,
     rejects).
     """
-    p = _SHIPPED | (policy or {})
+    p = SHIPPED_POLICY | (policy or {})
     debit = _listed("v_type", p["debit_types"])
     night = f"hour(v_time) >= {p['start_hour_utc']} AND hour(v_time) < {p['end_hour_utc']}"
     busy = f"v_age < {p['new_account_max_age_days']} AND v_count > {p['max_daily_tx']}"
