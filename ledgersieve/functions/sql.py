@@ -1,7 +1,7 @@
 """Safe quoting, and small helpers for putting SQL text into DataFrame calls."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,18 @@ def quoted(column: str) -> str:
     return f"IDENTIFIER({literal(name)})" if "${" in column else name
 
 
+def distinct_names(wanted: Iterable[str], taken: Iterable[str] = ()) -> Iterator[str]:
+    """Column names that differ by more than case: a clash gets a number, as in ``Memo (2)``."""
+    used = {name.casefold() for name in taken}
+    for name in wanted:
+        heading, copies = name or "(empty)", 1
+        while heading.casefold() in used:
+            copies += 1
+            heading = f"{name} ({copies})"
+        used.add(heading.casefold())
+        yield heading
+
+
 def literal(value: str | int | float | None) -> str:
     """A Python value as a SQL constant: text, a 64-bit integer, a double or null."""
     if value is None:

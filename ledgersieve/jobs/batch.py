@@ -13,7 +13,7 @@ from ledgersieve.operators.effectiveness import reports_rule
 from ledgersieve.operators.rules import rules_of
 from ledgersieve.operators.validation import validate
 from ledgersieve.policy import SHIPPED, Policy
-from ledgersieve.schema import ARRIVAL_ORDER, STATUSES
+from ledgersieve.schema import STATUSES
 from ledgersieve.sources import results as saved
 from ledgersieve.sources.csv_files import RECORD_ORDER, read_csv_files
 from ledgersieve.sources.json_requests import decode_bodies, distinct_requests, read_json_files
@@ -50,7 +50,7 @@ def validate_table(
     transactions: DataFrame,
     output: str,
     policy: Policy = SHIPPED,
-    order: Sequence[str] = ARRIVAL_ORDER,
+    order: Sequence[str] | None = None,
 ) -> Run:
     """Validate a table and save the results as Parquet, in the place of earlier output."""
     started = time.perf_counter()
@@ -102,8 +102,10 @@ def answer_json_files(
     """
     require_outside(spark, output, source)
     total = named(daily_accumulated_usd=f"double({literal(day_total)})")
-    requests = read_json_files(spark, source, lines=lines).select("*", *total)
-    answers = online.answer_requests(requests, load_policy(policy_file), keep=["file_path"])
+    requests = read_json_files(spark, source, lines=lines)
+    origin = requests.drop("body").columns
+    policy = load_policy(policy_file)
+    answers = online.answer_requests(requests.select("*", *total), policy, keep=origin)
     return saved.write_documents(answers, output)
 
 

@@ -39,9 +39,14 @@ def with_day(rows: DataFrame) -> DataFrame:
     return extend(rows, **{DAY: clock.utc_date(typed("timestamp"))})
 
 
-def with_day_total(rows: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
-    """Add ``DAY`` and ``DAY_TOTAL`` in time order; totals do not cross values of ``within``."""
-    return _accumulate(_with_terms(rows), within, [typed("timestamp"), *order])
+def with_day_total(
+    rows: DataFrame, order: Sequence[str], within: Sequence[str] = (), /, **also: str
+) -> DataFrame:
+    """Add ``DAY`` and ``DAY_TOTAL`` in time order; totals do not cross values of ``within``.
+
+    Each keyword adds the running sum of another term, in the same pass.
+    """
+    return _accumulate(_with_terms(rows), within, [typed("timestamp"), *order], **also)
 
 
 def with_arrival_total(
@@ -83,9 +88,11 @@ def _with_terms(rows: DataFrame) -> DataFrame:
     return extend(dated, __units=units, __millionths=millionths)
 
 
-def _accumulate(terms: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:
-    keys = [*within, DAY, "account_id"]
-    sums = running_sums(terms, keys, order, __day_units="__units", __day_millionths="__millionths")
+def _accumulate(
+    terms: DataFrame, within: Sequence[str], order: Sequence[str], **also: str
+) -> DataFrame:
+    parts = {"__day_units": "__units", "__day_millionths": "__millionths"}
+    sums = running_sums(terms, [*within, DAY, "account_id"], order, **parts, **also)
     alone = money.value_of_parts("__units", "__millionths")
     so_far = money.value_of_parts("__day_units", "__day_millionths")
     totals = extend(sums, **{DAY_TOTAL: f"IF({DAY} IS NULL, {alone}, {so_far})"})

@@ -4,13 +4,13 @@ The functions differ in the figure that the daily limit judges: the account's ru
 row's own amount, or a total that someone else supplies. Each adds ``validation_status``,
 ``violated_rules``, ``violation_count`` and ``rules_evaluated``, and with ``reasons`` the list
 ``violations``. Where ``unreadable`` names a boolean column, the rows that it marks get the status
-ERROR and reach no rule.
+ERROR and reach no rule. An input column called ``violations`` is kept as ``__input_violations``,
+and gets its name back when the results are saved.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from ledgersieve.functions.sql import extend, literal, named, quoted
 from ledgersieve.operators.chain import HITS, RuleChain, violation
@@ -18,7 +18,7 @@ from ledgersieve.operators.normalize import typed, with_typed_values
 from ledgersieve.operators.skew import sliced_join
 from ledgersieve.operators.totals import DAY_TOTAL, with_arrival_total, with_day_total
 from ledgersieve.policy import SHIPPED, Policy
-from ledgersieve.schema import ARRIVAL_ORDER
+from ledgersieve.schema import ARRIVAL_ORDER, FIELDS, SET_ASIDE, VIOLATIONS_TYPE
 
 OWN_AMOUNT = typed("amount")
 
@@ -27,7 +27,7 @@ def validate(
     transactions: DataFrame,
     policy: Policy = SHIPPED,
     *,
-    order: Sequence[str] = ARRIVAL_ORDER,
+    order: Sequence[str] | None = None,
     within: Sequence[str] = (),
     unreadable: str | None = None,
     total_as: str | None = None,
@@ -35,11 +35,18 @@ def validate(
 ) -> DataFrame:
     """Judge every transaction, the daily limit against its account's running total for the day.
 
-    ``order`` names unique columns that settle equal timestamps. Totals do not cross values of the
-    columns in ``within``. ``total_as`` names a column in which to return the total.
+    ``order`` names unique columns that settle equal timestamps. By default that is ``ingest_seq``;
+    a table without it is ordered by its fields, nulls last, and exact copies count one after
+    another. Totals do not cross values of the columns in ``within``. ``total_as`` names a column in
+    which to return the total.
     """
     chain = RuleChain(policy, transactions)
-    judged = chain.judged(with_day_total(chain.screened(), order, within))
+    rows = chain.screened()
+    if order is None and set(ARRIVAL_ORDER) <= set(transactions.columns):
+        order = ARRIVAL_ORDER
+    elif order is None:
+        rows, order = extend(rows, __content=_by_content(transactions.columns)), ["__content"]
+    judged = chain.judged(with_day_total(rows, order, within))
     extras = {total_as: DAY_TOTAL} if total_as else {}
     return results_of(chain, judged, extras, unreadable=unreadable, reasons=reasons)
 
@@ -159,8 +166,12 @@ def results_of(
     reasons: bool,
     unreadable: str | None = None,
     enabled: str | None = None,
+    violations: Column | None = None,
 ) -> DataFrame:
-    """Reduce judged rows to the chain's input columns, the ``extras`` and the verdict."""
+    """Reduce judged rows to the chain's input columns, the ``extras`` and the verdict.
+
+    ``enabled`` and ``violations`` are for rows that were judged under different policies.
+    """
     verdict = chain.verdict(enabled)
     if unreadable:
         broken = quoted(unreadable)
@@ -168,11 +179,27 @@ def results_of(
         verdict["validation_status"] = f"IF({broken}, 'ERROR', {verdict['validation_status']})"
         verdict["rules_evaluated"] = f"IF({broken}, 0, {verdict['rules_evaluated']})"
     added = {**extras, **verdict}
+    kept = {}
+    for name, kind in chain.transactions.dtypes:
+        if reasons and name.lower() == "violations":
+            if kind != VIOLATIONS_TYPE:
+                kept[SET_ASIDE + name] = quoted(name)
+        elif name not in added:
+            kept[name] = quoted(name)
+    columns = named(**kept, **added)
     if reasons:
-        judged = judged.withColumn("__violations", chain.violations())
-        added["violations"] = "__violations"
-    kept = [F.expr(quoted(name)) for name in chain.transactions.columns if name not in added]
-    return judged.select(*kept, *named(**added))
+        listed = chain.violations() if violations is None else violations
+        judged = judged.withColumn("__violations", listed)
+        columns += named(violations="__violations")
+    return judged.select(*columns)
+
+
+def _by_content(columns: Sequence[str]) -> str:
+    """SQL for a sort key of the fields in their order, nulls last, and then the other columns."""
+    fields = [quoted(name) for name in FIELDS if name in columns]
+    others = ", ".join(quoted(name) for name in columns if name not in FIELDS)
+    keys = [key for field in fields for key in (f"{field} IS NULL", field)]
+    return f"struct({', '.join([*keys, f'to_json(struct({others}))'])})"
 
 
 def _or_own_amount(total: str) -> str:

@@ -24,4 +24,10 @@ STATUSES = ("APPROVED", "REJECTED", "REVIEW", "ERROR")
 
 VERDICT_COLUMNS = ("validation_status", "violated_rules", "violation_count", "rules_evaluated")
 
+# The columns that saved results add to their input.
+RESULT_COLUMNS = (*VERDICT_COLUMNS, "violations_json", "processing_ms", "evaluated_at")
+
+# Stands before the name of an input column ``violations`` while the list of that name is beside it.
+SET_ASIDE = "__input_"
+
 VIOLATIONS_TYPE = "array<struct<rule_id:string,severity:string,message:string,field:string>>"

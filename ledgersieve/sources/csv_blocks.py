@@ -1,9 +1,10 @@
 """Records of CSV files too large for one task, although their cells may hold line breaks.
 
-Spark splits a text file into blocks of lines. Whether a block begins inside a quoted cell follows
-from the number of quoting toggles in the blocks before it, a table of one row per block. The lines
-that finish a record are handed back to the block where it began. That gives *chunks* of whole
-records, which are assembled and numbered independently.
+Spark splits a text file into blocks of lines. Between two lines, a reader is either within a quoted
+cell or not, and each line keeps that state, flips it, or fixes it whatever it was. The state at any
+point is thus the last fixed one, flipped as often as it was since. Windows work that out within
+each block, and then across a table of one row per block. The records are those that
+``csv_syntax.records`` finds in the whole text, wherever the blocks are cut.
 """
 
 from collections.abc import Mapping
@@ -12,16 +13,14 @@ from pyspark.sql import DataFrame
 
 from ledgersieve.functions.sql import extend, named
 from ledgersieve.sizing import broadcastable
-from ledgersieve.sources.csv_syntax import cells, toggles_quoting
+from ledgersieve.sources.csv_syntax import cells, quoting_of
 from ledgersieve.storage import staged
 
-# A quote that stays open for this long is taken to be broken, so that no chunk grows without bound.
-_MAX_OPEN_BYTES = 256 << 20
-
-_CHUNK = ["file_path", "chunk"]
+_BLOCK = ["file_path", "block"]
+_SO_FAR = "ROWS UNBOUNDED PRECEDING"
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_EARLIER_BLOCKS = f"OVER (PARTITION BY file_path ORDER BY block {_EARLIER})"
-_ALONG_CHUNK = "PARTITION BY file_path, chunk ORDER BY block, line_id"
+_LINES = "PARTITION BY file_path, block ORDER BY line_id"
+_BLOCKS = "PARTITION BY file_path ORDER BY block"
 
 
 class LargeFiles:
@@ -33,59 +32,77 @@ class LargeFiles:
             block="_metadata.file_block_start",
             line_id="monotonically_increasing_id()",
             line="value",
-            toggles=f"int({toggles_quoting('value')})",
-            empty="value IN ('', '\\r')",
+            **quoting_of("value"),
         )
         # Blocks and line ids depend on the cluster's size at the time, so staging fixes them.
-        lines = _in_chunks(staged(text.select(*described)))
-        self._numbered = _numbered(lines)
-
-        sizes = self._numbered.groupBy(*_CHUNK).agg(*named(records="max(position)"))
-        earlier = f"sum(records) OVER (PARTITION BY file_path ORDER BY chunk {_EARLIER})"
-        self._chunks = staged(extend(sizes, earlier=f"coalesce({earlier}, 0)").drop("records"))
-
-        opening_lines = _join(lines, self._chunks.where("earlier = 0"), _CHUNK)
-        first_records = _assembled(_numbered(opening_lines).where("position = 1"))
+        lines = staged(_within_blocks(staged(text.select(*described))))
+        self._records = staged(_assembled(_across_blocks(lines)))
+        first_records = self._records.where("record_no = 0")
         self.headers = staged(first_records.select("file_path", *named(header=cells("text"))))
 
     def records(self, per_file: Mapping[str, str]) -> DataFrame:
         """Each ``record_no`` and ``text``, with columns made from ``file_path`` and ``header``."""
-        chunks = self._chunks.join(self.headers.select(*named(**per_file)), "file_path")
-        placed = _join(_assembled(self._numbered), chunks, _CHUNK)
-        numbered = extend(placed, record_no="earlier + position - 1")
-        return staged(numbered.where("record_no > 0").select(*per_file, "record_no", "text"))
+        files = self.headers.select(*named(**per_file))
+        rows = _join(self._records.where("record_no > 0"), files, ["file_path"])
+        return rows.select(*per_file, "record_no", "text")
 
 
-def _in_chunks(lines: DataFrame) -> DataFrame:
-    """Add ``chunk``, the block in which the line's record begins."""
-    blocks = lines.groupBy("file_path", "block").agg(
-        *named(toggle_count="sum(toggles)", first_toggle="min(IF(toggles = 1, line_id, NULL))")
+def _within_blocks(lines: DataFrame) -> DataFrame:
+    """Add the state after each line and the records begun so far, for either starting state."""
+    blocks = lines.groupBy(*_BLOCK).agg(
+        *named(closes="min_by(closes, IF(closes IS NULL, NULL, line_id))")
+    )
+    later = named(closed_later=f"last(closes, true) OVER ({_BLOCKS} DESC {_EARLIER})")
+    lines = _join(lines, blocks.select(*_BLOCK, *later), _BLOCK)
+    next_closes = f"last(closes, true) OVER ({_LINES} DESC {_EARLIER})"
+    lines = extend(lines, will_close=f"coalesce({next_closes}, closed_later, false)")
+    lines = extend(
+        lines,
+        from_0="int(opens AND will_close)",
+        from_1="int(closes IS NULL OR reopens AND will_close)",
     )
-    blocks = extend(blocks, open=f"coalesce(sum(toggle_count) {_EARLIER_BLOCKS}, 0) % 2 = 1")
-    has_record_end = "NOT open OR first_toggle IS NOT NULL"
-    blocks = extend(blocks, home=f"max(IF({has_record_end}, block, NULL)) {_EARLIER_BLOCKS}")
-    continues = (
-        f"open AND block - home <= {_MAX_OPEN_BYTES} AND (line_id > first_toggle) IS NOT TRUE"
+    lines = _with_states(lines, _LINES)
+    for start in (0, 1):
+        begins = f"lag(after_{start}, 1, {start}) OVER ({_LINES}) = 0 AND line NOT IN ('', '\\r')"
+        lines = extend(lines, **{f"begins_{start}": begins})
+    counts = {f"begun_{s}": f"count_if(begins_{s}) OVER ({_LINES} {_SO_FAR})" for s in (0, 1)}
+    case = "struct(after_{0} AS after, begins_{0} AS begins, begun_{0} AS begun)".format
+    return extend(lines, **counts).select(
+        *_BLOCK, "line_id", "line", *named(cases=f"array({case(0)}, {case(1)})")
+    )
+
+
+def _across_blocks(lines: DataFrame) -> DataFrame:
+    """Give each line its ``record_no``, and say whether it is a ``whole`` record."""
+    ends = lines.groupBy(*_BLOCK).agg(*named(cases="max_by(cases, line_id)"))
+    blocks = _with_states(extend(ends, from_0="cases[0].after", from_1="cases[1].after"), _BLOCKS)
+    blocks = extend(blocks, start=f"lag(after_0, 1, 0) OVER ({_BLOCKS})")
+    earlier = named(earlier=f"coalesce(sum(cases[start].begun) OVER ({_BLOCKS} {_EARLIER}), 0)")
+    placed = _join(lines, blocks.select(*_BLOCK, "start", *earlier), _BLOCK)
+    kept = placed.where("cases[start].after = 1 OR line NOT IN ('', '\\r')")
+    return extend(
+        kept,
+        record_no="earlier + cases[start].begun - 1",
+        whole="cases[start].begins AND cases[start].after = 0",
     )
-    placed = _join(lines, blocks, ["file_path", "block"])
-    return placed.select(*lines.columns, *named(chunk=f"IF({continues}, home, block)"))
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Drop empty lines between records, and add the ``position`` of each record in its chunk."""
-    toggles_before = f"sum(toggles) OVER ({_ALONG_CHUNK} ROWS UNBOUNDED PRECEDING) - toggles"
-    kept = extend(lines, continues=f"({toggles_before}) % 2 = 1").where("continues OR NOT empty")
-    starts = f"count_if(NOT continues) OVER ({_ALONG_CHUNK} ROWS UNBOUNDED PRECEDING)"
-    return extend(kept, position=starts)
+def _with_states(steps: DataFrame, window: str) -> DataFrame:
+    """From what each step makes of state 0 and of state 1, what all steps up to it make of them."""
+    so_far = f"OVER ({window} {_SO_FAR})"
+    steps = extend(steps, flips=f"int(count_if(from_0 > from_1) {so_far} % 2)")
+    steps = extend(steps, fixed=f"last(IF(from_0 = from_1, from_0 ^ flips, NULL), true) {so_far}")
+    return extend(steps, after_0="nvl(fixed, 0) ^ flips", after_1="nvl(fixed, 1) ^ flips")
 
 
 def _assembled(lines: DataFrame) -> DataFrame:
+    """Only the records that span lines are shuffled."""
     joined = "array_join(sort_array(collect_list(struct(block, line_id, line))).line, '\\n')"
-    whole = lines.groupBy("file_path", "chunk", "position").agg(*named(text=joined))
-    return extend(whole, text="IF(endswith(text, '\\r'), left(text, length(text) - 1), text)")
+    spanning = lines.where("NOT whole").groupBy("file_path", "record_no").agg(*named(text=joined))
+    records = spanning.union(lines.where("whole").select("file_path", "record_no", "line"))
+    return extend(records, text="IF(endswith(text, '\\r'), left(text, length(text) - 1), text)")
 
 
-def _join(rows: DataFrame, per_block: DataFrame, keys: list[str]) -> DataFrame:
-    """Blocks are of even size, so the join is free of skew where it cannot be a broadcast."""
-    small = broadcastable(per_block)
-    return rows.join(per_block if small is None else small, keys)
+def _join(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    small = broadcastable(table)
+    return rows.join(table if small is None else small, keys)

@@ -13,19 +13,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersieve.functions.sql import extend, is_in, literal, named
+from ledgersieve.functions.sql import distinct_names, extend, is_in, literal, named
+from ledgersieve.schema import FIELDS, RESULT_COLUMNS
 from ledgersieve.sources.csv_blocks import LargeFiles
 from ledgersieve.sources.csv_syntax import cells, records, without_byte_order_mark
 
 WHOLE_FILE_SETTING = "spark.ledgersieve.wholeFileBytes"
 
-# What the reader says about each record. A file's own column of such a name gets a prefix.
+# What the reader says about each record.
 RECORD_COLUMNS = ("file_id", "file_name", "file_path", "record_no", "malformed", "record_text")
 
 # Delivery order: by delivery number, then by path, then as the records stand in the file.
 RECORD_ORDER = ("file_id", "file_path", "record_no")
 
-_MAX_COLUMNS = 1_000
+# Header names beyond so many do not become columns; their cells are listed in ``extras``.
+_NAMED_COLUMNS = 200
 _COMPRESSED = "[.](gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 
 
@@ -34,6 +36,8 @@ def read_csv_files(
     paths: str | Sequence[str],
     columns: Sequence[str] | None = None,
     missing: Sequence[str] = (),
+    *,
+    extras: bool = False,
 ) -> DataFrame:
     """One row per record of the files in ``paths``, its cells bound by each file's own header.
 
@@ -41,14 +45,24 @@ def read_csv_files(
     ``missing``, or is lacking from its record or file. ``record_no`` counts from 1 in each file. A
     record with more cells than its header is ``malformed``: its columns are null and
     ``record_text`` holds it. See ``file_identity`` for ``file_id`` and ``file_name``.
+
+    A name that the reader or the results use gets the prefix ``input_``, and one that differs from
+    another only by case gets a number. The column ``extras`` lists the name and value of every
+    filled cell that has no column. It is added on request, and whenever names that are repeated in
+    a header, or too many, keep some from becoming columns.
     """
     small, large = _by_size(spark, [paths] if isinstance(paths, str) else list(paths))
     if columns is None:
-        columns = _header_names(small, large)
+        columns, are_all = _header_names(small, large)
+        extras = extras or not are_all
 
     # Each header is looked through once, before its file is spread out into records.
     positions = ", ".join(f"int(array_position(header, {literal(name)})) - 1" for name in columns)
     layout = {"positions": f"CAST(array({positions}) AS array<int>)", "width": "size(header)"}
+    if extras:
+        is_bound = f"{is_in('h.name', columns)} AND array_position(header, h.name) = h.i + 1"
+        headings = "transform(header, (name, i) -> named_struct('name', name, 'i', i))"
+        layout["unbound"] = f"sort_array(filter({headings}, h -> NOT ({is_bound})))"
     per_file = {**file_identity("file_path"), "file_path": "file_path", **layout}
     rows = (
         small.select(*named(**per_file), "texts")
@@ -59,10 +73,10 @@ def read_csv_files(
         rows = rows.unionByName(large.records(per_file))
 
     split = extend(extend(rows, cells=cells("text")), malformed="size(cells) > width")
-    values = {
-        f"input_{name}" if name.lower() in RECORD_COLUMNS else name: _cell(i, missing)
-        for i, name in enumerate(columns)
-    }
+    values = {name: _cell(i, missing) for i, name in enumerate(_column_names(columns))}
+    if extras:
+        found = "transform(unbound, h -> named_struct('name', h.name, 'value', get(cells, h.i)))"
+        values["extras"] = f"filter({found}, cell -> cell.value != '' AND NOT malformed)"
     return split.select(
         "file_id",
         "file_name",
@@ -102,22 +116,39 @@ def _by_size(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, LargeFil
     return small, LargeFiles(lines.where(f"NOT ({is_small})"))
 
 
-def _header_names(small: DataFrame, large: LargeFiles | None) -> list[str]:
-    """All header names in order of appearance; of those equal but for case, the lower-case one."""
+def _header_names(small: DataFrame, large: LargeFiles | None) -> tuple[list[str], bool]:
+    """The names that become columns, in order of appearance, and whether they bind every cell.
+
+    The fields come first in that choice, then the names in the most files.
+    """
     headers = small.select("file_path", "header")
     if large is not None:
         headers = headers.unionByName(large.headers)
     found = (
-        headers.selectExpr("file_path", "posexplode_outer(header) AS (position, name)")
-        .where("name != ''")
-        .groupBy(*named(folded="lower(name)"))
-        .agg(*named(name="max(name)", first="min(struct(file_path, position))"))
-        .orderBy("first")
-        .take(_MAX_COLUMNS + 1)
+        extend(headers, repeats="size(array_distinct(header)) < size(header)")
+        .selectExpr("file_path", "repeats", "posexplode_outer(header) AS (position, name)")
+        .where("name IS NOT NULL")
+        .groupBy("name")
+        .agg(
+            *named(
+                weight=f"IF({is_in('name', FIELDS)}, NULL, -count(*))",
+                first="min(struct(file_path, position))",
+                repeats="bool_or(repeats)",
+            )
+        )
+        .orderBy("weight", "first")
+        .take(_NAMED_COLUMNS + 1)
     )
-    if len(found) > _MAX_COLUMNS:
-        raise ValueError(f"the headers hold over {_MAX_COLUMNS} names; say which columns to read")
-    return [row.name for row in found]
+    names = [row.name for row in sorted(found[:_NAMED_COLUMNS], key=lambda row: row.first)]
+    return names, len(names) == len(found) and not any(row.repeats for row in found)
+
+
+def _column_names(headings: Sequence[str]) -> list[str]:
+    reserved = (*RECORD_COLUMNS, *RESULT_COLUMNS, "extras")
+    others = [name for name in headings if name not in FIELDS]
+    wanted = (f"input_{n}" if n.lower() in reserved or n.startswith("__") else n for n in others)
+    renamed = dict(zip(others, distinct_names(wanted, FIELDS), strict=True))
+    return [renamed.get(name, name) for name in headings]
 
 
 def _cell(column: int, missing: Sequence[str]) -> str:

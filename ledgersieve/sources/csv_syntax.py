@@ -1,19 +1,23 @@
-"""SQL that cuts CSV text into records and cells.
+"""The one CSV grammar, as SQL that cuts a whole text or describes a single line of it.
 
-The patterns never backtrack, so they run in linear time and constant stack on cells of any length.
-A quote in the middle of a cell, or one that is never closed, is an ordinary character.
+A cell is quoted if it starts with a quote and the next quote that is not doubled ends it. Any other
+quote is an ordinary character, so a stray one never takes the records after it along. The patterns
+never backtrack, and run in linear time and constant stack on cells of any length.
 """
 
 from ledgersieve.functions.sql import literal
 
 _BYTE_ORDER_MARK = literal(chr(0xFEFF))
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
+_INSIDE = r'(?:[^"]++|"")*+'
+_CLOSING = r'"(?=,|\r?(?:\n|\z))'
+_QUOTED = f'"{_INSIDE}{_CLOSING}'
 _CELL = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n|\z))*+"
 # A record starts after a line feed, is not an empty line, and stops before its own line end.
 _RECORD = literal(rf"(?<![^\n])(?!\r?(?:\n|\z)){_CELL}(?:,{_CELL})*+")
 _CELL_AFTER_COMMA = literal(rf",((?:{_QUOTED})?+[^,]*+)")
-_QUOTE_AT_CELL_EDGE = literal(r'(?:\A|,)"|"(?:,|\r?\z)')
+_UNFINISHED = rf'"{_INSIDE}\z'
+_UP_TO_UNFINISHED = f"(?:(?!{_UNFINISHED}){_CELL},)*+{_UNFINISHED}"
 
 
 def without_byte_order_mark(text: str) -> str:
@@ -35,7 +39,19 @@ def cells(record: str) -> str:
     return f"""IF(contains({record}, '"'), {unquoted}, split({record}, ','))"""
 
 
-def toggles_quoting(line: str) -> str:
-    """Whether a line opens a quoted cell without closing it, or the other way around."""
-    quotes = f"""octet_length({line}) - octet_length(replace({line}, '"', ''))"""
-    return f"(({quotes}) % 2 = 1 AND {line} RLIKE {_QUOTE_AT_CELL_EDGE})"
+def quoting_of(line: str) -> dict[str, str]:
+    """What a line would do to a quoted cell that spans lines.
+
+    ``closes``: whether it would end one; null if it has no undoubled quote to decide that.
+    ``opens``: whether, as the start of a record, it ends within a cell that starts with a quote.
+    ``reopens``: the same, if it starts within a quoted cell instead.
+    """
+
+    def starts_with(pattern: str) -> str:
+        return f"""(contains({line}, '"') AND {line} RLIKE {literal(rf"\A{pattern}")})"""
+
+    return {
+        "closes": f"""IF({starts_with(_INSIDE + '"')}, {starts_with(_INSIDE + _CLOSING)}, NULL)""",
+        "opens": starts_with(_UP_TO_UNFINISHED),
+        "reopens": starts_with(f'{_INSIDE}",{_UP_TO_UNFINISHED}'),
+    }

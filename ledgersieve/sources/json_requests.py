@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.functions.sql import extend, let, literal, named, quoted
 from ledgersieve.operators.normalize import is_missing, typed, with_typed_values
+from ledgersieve.operators.skew import running_sums
 from ledgersieve.schema import FIELD_TYPES, FIELDS
+from ledgersieve.sources.listing import comparable, list_files
+from ledgersieve.storage import staged
 
 _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
@@ -16,16 +19,27 @@ _KEY_AND_NUMBER = literal(
     r'("(?<=\w")\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,}])'
 )
 
+# In valid JSON: everything since the last number, strings skipped whole, and the next number.
+_UP_TO_NUMBER = literal(r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d-][\d.eE+-]*+)')
+
 
 def read_json_files(spark: SparkSession, path: str, *, lines: bool = False) -> DataFrame:
     """Requests from files: each file is one body or, with ``lines``, each non-blank line is.
 
-    The result has ``file_path`` and ``body``. Nothing is decoded yet, so no content can fail it.
+    The result has ``file_path``, with ``lines`` the ``line_no`` from 1, and ``body``, which is
+    empty for an empty file. Nothing is decoded yet, so no content can fail it.
     """
     text = spark.read.text(path, wholetext=not lines, recursiveFileLookup=True)
+    file_path = named(file_path=comparable("_metadata.file_path"))
     if lines:
-        text = text.where("trim(value) != ''")
-    return text.select(*named(file_path="_metadata.file_path", body="value"))
+        place = named(block="_metadata.file_block_start", line_id="monotonically_increasing_id()")
+        placed = staged(text.select(*file_path, *place, *named(body="value")))
+        numbered = running_sums(placed, ["file_path"], ["block", "line_id"], line_no="1")
+        return numbered.where("trim(body) != ''").select("file_path", "line_no", "body")
+    filled = spark.read.format("binaryFile").load(path, recursiveFileLookup=True).select(*file_path)
+    listed = extend(list_files(spark, path), file_path=comparable("file_path"), body="''")
+    empty = listed.join(filled, "file_path", "left_anti")
+    return text.select(*file_path, *named(body="value")).union(empty)
 
 
 def distinct_requests(log: DataFrame) -> DataFrame:
@@ -69,9 +83,11 @@ def typed_requests(requests: DataFrame) -> DataFrame:
 
 
 def _field_text(field: str) -> str:
-    """The rare lists and objects are read again from the body, where their numbers are bare."""
-    text = f"__object.{quoted(field)}"
-    nested = f"from_json(body, {literal(_text_struct([field]))}).{quoted(field)}"
+    """The rare lists and objects are read again, their numbers in marked quotes that then go."""
+    text, mark = f"__object.{quoted(field)}", "string(xxhash64(body))"
+    marked = f"""regexp_replace(body, {_UP_TO_NUMBER}, concat('$1"', {mark}, '$2"'))"""
+    compact = f"from_json({marked}, {literal(_text_struct([field]))}).{quoted(field)}"
+    nested = f"""regexp_replace({compact}, concat('"', {mark}, '([^"]*)"'), '$1')"""
     return f"IF(startswith({text}, '[') OR startswith({text}, '{{'), {nested}, {text})"
 
 

@@ -1,0 +1,21 @@
+"""The files under a path as a table. Spark's readers give no row for a file of zero bytes."""
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path`` of every file that Spark's readers would list, empty ones included.
+
+    The paths come from the index that Spark builds for any read, so no file is opened.
+    """
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    # One call fetches them all. They are URIs, so none holds a space.
+    listed = spark._jvm.java.util.Arrays.toString(files._jdf.inputFiles())
+    paths = pa.array(filter(None, listed[1:-1].split(", ")), pa.string())
+    return spark.createDataFrame(pa.table({"file_path": paths}))
+
+
+def comparable(file_path: str) -> str:
+    """SQL for a URI in one spelling, since ``file:/a`` and ``file:///a`` are the same file."""
+    return f"regexp_replace({file_path}, '^([^/]*:)///', '$1/')"

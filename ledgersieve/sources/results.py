@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgersieve.functions import clock
 from ledgersieve.functions.sql import extend, named, quoted
 from ledgersieve.operators.normalize import normalize
-from ledgersieve.schema import FIELD_TYPES, VERDICT_COLUMNS, VIOLATIONS_TYPE
+from ledgersieve.schema import FIELD_TYPES, SET_ASIDE, VERDICT_COLUMNS, VIOLATIONS_TYPE
 from ledgersieve.storage import replace_output, require_complete, save_table
 
 RESULTS_VIEW = "validation_results"
@@ -39,7 +39,7 @@ def saved_form(results: DataFrame) -> DataFrame:
         "rules_evaluated": "rules_evaluated",
         **_TIMING,
     }
-    kept = {name: quoted(name) for name in inputs if name not in outputs}
+    kept = {name.removeprefix(SET_ASIDE): quoted(name) for name in inputs if name not in outputs}
     return results.select(*named(**kept, **outputs))
 
 
@@ -57,11 +57,12 @@ def read_results_table(spark: SparkSession, path: str) -> DataFrame:
 def write_results_csv(results: DataFrame, path: str) -> DataFrame:
     """Save results as a folder of UTF-8 CSV files, and return the text that the files hold.
 
-    Null and empty text both become empty cells; everything else survives unchanged.
+    Null and empty text both become empty cells, and lists become JSON. All else is unchanged.
     """
     spark = results.sparkSession
     saved = saved_form(results)
-    writer = saved.write.options(
+    lists = {name: f"to_json({quoted(name)})" for name, kind in saved.dtypes if "<" in kind}
+    writer = extend(saved, **lists).write.options(
         **_CSV_OPTIONS,
         emptyValue="",
         timeZone="UTC",

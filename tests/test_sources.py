@@ -49,32 +49,77 @@ def test_csv_is_read_as_the_standard_parser_reads_it(request, session_name, tmp_
         for _ in range(60):
             writer.writerow([nasty_text(chance) for _ in range(chance.choice([1, 3, 3, 3, 4]))])
         (tmp_path / name).write_text(text.getvalue(), encoding="utf-8-sig", newline="")
-        wanted += [(name, *row.values()) for row in csv_records(text.getvalue(), "abc")]
+        wanted += [(name, *row.values())[:-1] for row in csv_records(text.getvalue(), "abc")]
     records = read_csv_files(request.getfixturevalue(session_name), str(tmp_path), list("abc"))
     found = records.select("file_name", "record_no", *"abc", "malformed")
     assert rows_of(found.orderBy("file_name", "record_no")) == wanted
 
 
-@pytest.mark.parametrize("session_name", ["spark", "tiny_blocks"])
-def test_broken_quoting_and_bad_bytes_stop_nothing(request, session_name, tmp_path):
-    (tmp_path / "stray.csv").write_text('a,b\n5" nails,1\n' + "next,2\n" * 50)
-    (tmp_path / "unclosed.csv").write_text('a,b\nfirst,1\n"never closed,2\nlast,3\n')
-    (tmp_path / "binary.csv").write_bytes(b"a,b\n\xff\xfe,4\n")
-    records = read_csv_files(request.getfixturevalue(session_name), str(tmp_path), ["a", "b"])
-    found = rows_of(records.select("file_name", "record_no", "a", "b"))
-    assert ("stray.csv", 1, '5" nails', "1") in found
-    assert ("stray.csv", 51, "next", "2") in found
-    assert ("unclosed.csv", 1, "first", "1") in found
-    assert ("binary.csv", 1, "\N{REPLACEMENT CHARACTER}" * 2, "4") in found
+def test_records_do_not_depend_on_size_or_compression(spark, tiny_blocks, tmp_path):
+    chance = random.Random(10)
+    scraps = ['"', '"', '""', ',"', '",', ",", "\n", "\n", "\r\n", "\r", "text"]
+    contents = {
+        "stray": b'a,b\n1,pipe 5"\n' + b"next,2\n" * 50,
+        "unclosed": b'a,b\nfirst,1\n"oops,2\n' + b"next,2\n" * 50 + b'"last",3\n"oops,4',
+        "binary": b"a,b\n\xff\xfe,4\n",
+        "junk": ",".join(map(str, range(1001))).encode() + b"\n1,2\n",
+    }
+    for name in ("noise-1", "noise-2", "noise-3"):
+        contents[name] = "".join(["a,b\n", *chance.choices(scraps, k=500)]).encode()
+    for folder in ("plain", "packed"):
+        (tmp_path / folder).mkdir()
+    for name, content in contents.items():
+        (tmp_path / "plain" / name).write_bytes(content)
+        (tmp_path / "packed" / f"{name}.gz").write_bytes(gzip.compress(content))
+
+    def read(session, folder):
+        records = read_csv_files(session, str(tmp_path / folder), ["a", "b"])
+        columns = ("replace(file_name, '.gz')", "record_no", "a", "b", "record_text")
+        return sorted(rows_of(records.selectExpr(*columns)), key=lambda row: row[:2])
+
+    whole = read(spark, "plain")
+    assert read(spark, "packed") == whole == read(tiny_blocks, "plain")
+    cells = {name: [row[2:4] for row in whole if row[0] == name] for name in contents}
+    following = [("next", "2")] * 50
+    assert cells["stray"] == [("1", 'pipe 5"'), *following]
+    assert cells["unclosed"][:2] == [("first", "1"), ('"oops', "2")]
+    assert cells["unclosed"][2:] == [*following, ("last", "3"), ('"oops', "4")]
+    assert cells["binary"] == [("\N{REPLACEMENT CHARACTER}" * 2, "4")]
 
 
 def test_columns_are_discovered_across_plain_and_compressed_files(spark, tmp_path):
     (tmp_path / "1.csv").write_text("b,a,record_no\n1,2\n")
     (tmp_path / "2.csv.gz").write_bytes(gzip.compress(b"a,,my note,B\n3,4,5,6\n"))
     records = read_csv_files(spark, str(tmp_path))
-    assert records.columns[4:-2] == ["b", "a", "input_record_no", "my note"]
-    cells = values(records, "b", "a", "my note", by="file_name")
-    assert cells == [("1", "2", None), (None, "3", "5")]
+    assert records.columns[4:-2] == ["b", "a", "input_record_no", "(empty)", "my note", "B (2)"]
+    cells = values(records, "b", "a", "(empty)", "B (2)", by="file_name")
+    assert cells == [("1", "2", None, None), (None, "3", "4", "6")]
+
+
+def test_no_header_stops_the_csv_job_or_loses_a_cell(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "1.csv").write_text("amount,violations,rules_evaluated\n5,mine,ours\n")
+    junk = ",".join(f"c{i}" for i in range(1001))
+    (tmp_path / "in" / "2.csv").write_text(f"{junk}\nfirst{',' * 1000}last\n")
+    run = batch.validate_csv_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    columns = ("violations", "input_rules_evaluated", "c0", "extras")
+    assert values(run.results, *columns, by="file_name") == [
+        ("mine", "ours", None, "[]"),
+        (None, None, "first", '[{"name":"c1000","value":"last"}]'),
+    ]
+
+
+def test_every_json_file_and_line_gets_a_traceable_answer(spark, tmp_path):
+    source = tmp_path / "in box"
+    source.mkdir()
+    (source / "a.json").touch()
+    (source / "b c.json").write_text("{}\n\n{\n")
+    (source / "d.json").write_text("{}")
+    by_file = batch.answer_json_files(spark, str(source), str(tmp_path / "files"))
+    assert values(by_file, "status", by="file_path") == ["ERROR", "ERROR", "REJECTED"]
+    by_line = batch.answer_json_files(spark, str(source), str(tmp_path / "lines"), lines=True)
+    answers = sorted(rows_of(by_line.select("line_no", "status")))
+    assert answers == [(1, "REJECTED"), (1, "REJECTED"), (3, "ERROR")]
 
 
 def test_only_listed_spellings_mean_missing(spark, tmp_path):
@@ -101,6 +146,7 @@ def test_json_fields_keep_the_text_that_was_sent(spark):
         '{"memo": "\\\\\\" 7,", "amount": "\\u0031 [2]"}': "1 [2]",
         '{"amount": [1, {"amount": 2.5}, "a b"]}': '[1,{"amount":2.5},"a b"]',
         '{"amount": ": 5, \\"x\\": 6}"}': ': 5, "x": 6}',
+        '{"amount": [1e999, -0.10, "7"]}': '[1e999,-0.10,"7"]',
         '{"amount": true}': "true",
         '{"amount": 1, "amount": 2}': "2",
         '{"inner": {"amount": 1}, "AMOUNT": 1}': None,
