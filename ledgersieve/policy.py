@@ -1,8 +1,9 @@
 """What to enforce: the parameters of the built-in rules and any rules of the user's own."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 from enum import StrEnum
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import Column
 
@@ -78,13 +79,25 @@ class Policy:
     valid_transaction_types: tuple[str, ...] = ("TRANSFER", "PAYMENT", "WITHDRAWAL", "DEPOSIT")
     disabled_rules: tuple[str, ...] = ()
     added_rules: tuple[tuple[int | None, Rule], ...] = ()
+    # What a policy file sets for rules other than the built-in ones, by rule id.
+    rule_parameters: Mapping[str, Mapping[str, Any]] = field(default_factory=dict, hash=False)
 
     def with_rule(self, rule: Rule, position: int | None = None) -> Self:
         """This policy with one more rule, at ``position`` (counted from 1) or else at the end."""
         if position is not None and position < 1:
             raise ValueError(f"positions count from 1, got {position}")
+        if rule.rule_id in self.rule_parameters:
+            raise ValueError(f"{rule.rule_id} has parameters; add it by with_configured_rule")
         return replace(self, added_rules=(*self.added_rules, (position, rule)))
 
+    def with_configured_rule(
+        self, rule_id: str, build: Callable[..., Rule], position: int | None = None
+    ) -> Self:
+        """Add the rule that ``build`` makes, given this policy's parameters for it as keywords."""
+        others = dict(self.rule_parameters)
+        rule = build(**others.pop(rule_id, {}))
+        return replace(self, rule_parameters=others).with_rule(rule, position)
+
     def without(self, *rule_ids: str) -> Self:
         """This policy with the named rules switched off."""
         return replace(self, disabled_rules=(*self.disabled_rules, *rule_ids))

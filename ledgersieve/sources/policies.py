@@ -6,6 +6,7 @@ that does not list high-risk countries has none.
 
 import os
 from collections.abc import Mapping
+from dataclasses import replace
 from pathlib import Path
 from typing import Any
 
@@ -30,7 +31,10 @@ _PARAMETERS = {
     "RG-007": ("start_hour_utc", "end_hour_utc", "amount_threshold_usd"),
     "RG-008": ("required_fields", "valid_transaction_types"),
 }
-_STORED = ("disabled_rules", *(name for names in _PARAMETERS.values() for name in names))
+STORED_SETTINGS = ("disabled_rules", *(name for names in _PARAMETERS.values() for name in names))
+
+# What applies where a policy states nothing.
+UNSTATED = Policy(high_risk_countries=())
 
 
 def load_policy(path: str | None = None) -> Policy:
@@ -47,7 +51,7 @@ def load_policy(path: str | None = None) -> Policy:
 
 def policy_from_mapping(document: Mapping[str, Any]) -> Policy:
     """A policy from ``{"rules": {rule id: {"enabled": ..., parameter: ...}}}``."""
-    disabled, parameters = [], {}
+    disabled, parameters, of_added_rules = [], {}, {}
     for rule_id, section in (document.get("rules") or {}).items():
         for name, value in (section or {}).items():
             if name == "enabled":
@@ -57,7 +61,10 @@ def policy_from_mapping(document: Mapping[str, Any]) -> Policy:
                 parameters[name] = value
             elif rule_id in _PARAMETERS:
                 raise ValueError(f"{rule_id} has no parameter {name!r}")
-    return _configured({**parameters, "disabled_rules": disabled})
+            else:
+                of_added_rules.setdefault(rule_id, {})[name] = value
+    policy = _configured({**parameters, "disabled_rules": disabled})
+    return replace(policy, rule_parameters=of_added_rules)
 
 
 def policy_versions(policies: DataFrame, environment: str | None = None) -> list[PolicyVersion]:
@@ -75,7 +82,7 @@ def current_version(policies: DataFrame, environment: str = "production") -> Pol
 
 def version_as_json(version: PolicyVersion) -> dict[str, Any]:
     """A version's id, start and parameters as plain values. Added rules are code, and left out."""
-    parameters = {name: getattr(version.policy, name) for name in _STORED}
+    parameters = {name: getattr(version.policy, name) for name in STORED_SETTINGS}
     return {"id": version.policy_id, "from": version.effective_from, "parameters": parameters}
 
 
@@ -93,7 +100,7 @@ def _first_versions(
         policies.selectExpr(
             "policy_id",
             "unix_micros(effective_from) AS effective_from",
-            f"struct({', '.join(_STORED)}) AS parameters",
+            f"struct({', '.join(STORED_SETTINGS)}) AS parameters",
         )
         .orderBy("effective_from", "policy_id", ascending=oldest_first)
         .take(count)
@@ -106,7 +113,7 @@ def _first_versions(
 
 def _configured(parameters: Mapping[str, Any]) -> Policy:
     given = {name: _coerced(name, value) for name, value in parameters.items() if value is not None}
-    return Policy(**{"high_risk_countries": (), **given})
+    return replace(UNSTATED, **given)
 
 
 def _coerced(name: str, value: Any) -> int | float | tuple[str, ...]:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from ledgersieve import SHIPPED, load_policy
+from ledgersieve.plans.house_rules import structuring
 from ledgersieve.sources import policies
 from ledgersieve.sources.tables import SCHEMAS
 from tests.support import frame, utc
@@ -61,3 +62,11 @@ def test_versions_are_ordered_by_start_and_then_id(spark, monkeypatch):
     monkeypatch.setattr(policies, "MAX_VERSIONS", 3)
     with pytest.raises(ValueError, match="policy versions"):
         policies.policy_versions(table)
+
+
+def test_an_added_rule_receives_its_parameters_and_none_is_discarded(spark):
+    policy = policies.policy_from_mapping({"rules": {"CX-002": {"max_amount": 12_500}}})
+    ((_, rule),) = policy.with_configured_rule("CX-002", structuring).added_rules
+    assert "$12,500" in rule.message
+    with pytest.raises(ValueError, match="has parameters"):
+        policy.with_rule(structuring())
