@@ -1,8 +1,9 @@
 """A daily limit that only accepted transactions use up.
 
-Whether a transaction fits now depends on which earlier ones fitted, so no window can express it.
-The rows of an account's day are walked in order instead, a batch of Arrow rows at a time. A hot day
-is walked in slices at once, after a few short passes have worked out what each slice starts with.
+Until something does not fit, what an account has spent is a plain running sum, and most days never
+get beyond that. After a day's first overflow, whether a transaction fits depends on which earlier
+ones did, so no window can express it. Only those rows are walked in order, in Arrow batches. A hot
+day is walked in slices at once, after a few short passes have worked out what each starts with.
 """
 
 from collections.abc import Sequence
@@ -56,16 +57,31 @@ def validate_accepted_only(
     spends = f"{DAY} IS NOT NULL AND {chain.status('__other_hits')} != 'REJECTED'"
     rows = extend(rows, __spend=f"IF({spends}, __asked, 0)")
 
-    slices = Slices(rows, _KEYS, in_time)
-    judged = extend(chain.judged(with_day_total(rows, order)), batch_status=chain.status())
+    summed = with_day_total(rows, order, __wanted="CAST(__spend AS decimal(20, 0))")
+    kept = [*order, "__other_hits", "__asked", "batch_status"]
+    judged = staged(
+        extend(chain.judged(summed), batch_status=chain.status()).select(
+            *_KEYS, in_time[0], *kept, "__spend", *named(__before="__wanted - __spend")
+        )
+    )
+    all_fitted = f"__before <= {literal(limit)}"
+    certain = judged.where(all_fitted).select(*kept, *named(__spent="bigint(__before)"))
+
+    # The row that overflows first is refused, so in the walk it stands for all that came before.
+    tails = extend(
+        judged.where(f"__before + __spend > {literal(limit)}"),
+        __spend=f"IF({all_fitted}, bigint(__before), __spend)",
+    )
+    slices = Slices(tails, _KEYS, in_time)
     if slices.any_hot:
-        opened = slices.carry_in(slices.assign(judged), _spent_per_slice(rows, slices, limit))
+        opened = slices.carry_in(slices.assign(tails), _spent_per_slice(tails, slices, limit))
     else:
-        opened = extend(judged, __opening="0L")
+        opened = extend(tails, __opening="0L")
+    walked = _walk(opened, slices, limit, keep=[*kept, "__before"]).where(f"NOT {all_fitted}")
 
     over = f"IF(__spent + __asked > {literal(limit)}, {literal(limit_bit)}, 0)"
-    walked = _walk(opened, slices, limit, keep=[*order, "__other_hits", "__asked", "batch_status"])
-    return extend(walked, **{HITS: f"__other_hits + {over}"}).select(
+    spent = certain.union(walked.select(*kept, "__spent"))
+    return extend(spent, **{HITS: f"__other_hits + {over}"}).select(
         *order, *named(spent_before="__spent / 1e6", **chain.verdict()), "batch_status"
     )
 
