@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.functions.sql import literal
 from ledgersieve.jobs.batch import validate_csv_files
+from ledgersieve.jobs.upkeep import apply_deliveries
 from ledgersieve.operators import amounts, effectiveness, monitoring, profiling, reports
 from ledgersieve.operators.period import ONE_DAY, Period
 from ledgersieve.operators.restatements import restatements, restatements_by_delivery
 from ledgersieve.policy import SHIPPED, Policy
 from ledgersieve.sizing import clustered
 from ledgersieve.sources.results import register_results, typed_results
-from ledgersieve.storage import save_table, staged
+from ledgersieve.sources.stored_table import day_order
+from ledgersieve.storage import Location, is_complete, replace_output, save_table, staged
 
 logger = logging.getLogger(__name__)
 
@@ -51,17 +53,33 @@ _CONCURRENT_TABLES = 6
 
 
 def publish_reports(saved_results: DataFrame, output: str) -> dict[str, DataFrame]:
-    """Register saved results for SQL, and write the four compliance reports and the wide table.
+    """Register saved results for SQL, and write the four compliance reports and the wide table."""
+    tables = _write_reports(register_results(saved_results), output)
+    _write_wide_rates(tables["rejection_rate_long"], f"{output}/rejection_rate_pivot")
+    return tables
+
+
+def publish_edition(deliveries: DataFrame, output: str, policy: Policy = SHIPPED) -> None:
+    """Apply new deliveries to the results under ``output``, and publish the reports from those.
 
-    With more categories than a table can have columns, the rates are published in long form only.
+    The reports go to ``editions/<latest delivery>``, with their digest last. An edition that has
+    its digest is finished, and is never written again.
     """
-    tables = _write_reports(register_results(saved_results), output)
-    try:
-        wide = reports.rejection_rate_pivot(tables["rejection_rate_long"])
-    except reports.TooManyCategories as reason:
-        logger.warning("no wide table of rejection rates: %s", reason)
-        return tables
-    return tables | {"rejection_rate_pivot": save_table(wide, f"{output}/rejection_rate_pivot")}
+    spark = deliveries.sparkSession
+    table = apply_deliveries(deliveries, f"{output}/results", policy)
+    edition = max(table.notes["deliveries"], key=day_order, default=None)
+    folder = f"{output}/editions/{edition}"
+    if edition and not is_complete(spark, f"{folder}/digest"):
+        digest = report_digest(_write_reports(typed_results(table.read()), folder))
+        save_table(digest.selectExpr(f"DATE '{edition}' AS edition", "*"), f"{folder}/digest")
+
+
+def read_editions(spark: SparkSession, output: str) -> DataFrame:
+    """The digests of all finished editions."""
+    editions = Location(spark, f"{output}/editions")
+    digests = [f"{editions.path}/{name}/digest" for name in editions.children()]
+    schema = "edition date, report string, subject string, detail string, n bigint, figure double"
+    return spark.read.schema(schema).parquet(*(d for d in digests if is_complete(spark, d)))
 
 
 def report_digest(published: Mapping[str, DataFrame]) -> DataFrame:
@@ -140,9 +158,8 @@ def headline_figures(published: Mapping[str, DataFrame]) -> DataFrame:
 def publish_rate_pivot(results: DataFrame, output: str) -> DataFrame:
     """Write the wide table of rejection rates, and return its rows as lists of cells."""
     rates = staged(reports.rejection_rates(results))
-    categories = reports.pivot_categories(rates)
-    save_table(reports.rejection_rate_pivot(rates, categories), output)
-    return reports.rejection_rate_cells(rates, categories)
+    _write_wide_rates(rates, output)
+    return reports.rejection_rate_cells(rates)
 
 
 def publish_review_queue(results: DataFrame, output: str) -> DataFrame:
@@ -157,7 +174,7 @@ def publish_restatements(
     """Write the rows whose status a later delivery overturned, and return counts per delivery."""
     restated = staged(restatements(transactions, policy))
     save_table(restated.where("first_status != final_status"), output)
-    return restatements_by_delivery(restated)
+    return restatements_by_delivery(transactions, restated)
 
 
 def run_end_to_end(
@@ -200,6 +217,17 @@ def _write_reports(results: DataFrame, output: str) -> dict[str, DataFrame]:
     )
 
 
+def _write_wide_rates(rates: DataFrame, output: str) -> None:
+    """A table too wide for one is written as ``columns=0``, ``columns=1`` and so on."""
+    tables = list(reports.rejection_rate_pivots(rates))
+
+    def write(folder: str) -> None:
+        for number, table in enumerate(tables):
+            table.write.parquet(f"{folder}/columns={number}" if len(tables) > 1 else folder)
+
+    replace_output(rates.sparkSession, output, write)
+
+
 def _write_all(
     spark: SparkSession, output: str, /, **builders: Callable[[], DataFrame]
 ) -> dict[str, DataFrame]:

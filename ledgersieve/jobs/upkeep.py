@@ -2,22 +2,32 @@
 
 A delivery is the rows of one ``load_date``. Each job records what it has applied in the same commit
 as the rows, so it can be stopped at any point and run again without losing or doubling anything.
+A delivery must come whole: one that comes again with other rows is refused.
 """
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.functions import clock
 from ledgersieve.functions.parsing import is_blank
 from ledgersieve.functions.sql import extend, literal, named, quoted
+from ledgersieve.operators.skew import join_null_safe
 from ledgersieve.operators.validation import validate_alone
 from ledgersieve.operators.versions import validate_as_of
 from ledgersieve.policy import SHIPPED, Policy, PolicyVersion
-from ledgersieve.schema import VERDICT_COLUMNS
+from ledgersieve.schema import RESULT_COLUMNS
+from ledgersieve.sizing import broadcastable
 from ledgersieve.sources.policies import version_as_json, version_from_json
+from ledgersieve.sources.results import saved_form
 from ledgersieve.sources.stored_table import StoredTable, day_order
+from ledgersieve.sources.tally import Tally
 
 _TX_DATE = clock.utc_date("timestamp")
 _STORED_TOTAL = "daily_accumulated_usd"
+_ACCOUNT_DAY = ["account_id", "tx_date"]
+_ID_BUCKETS = 16
 
 # Rows without a timestamp are never revised, so they are filed by delivery and written only once.
 _UNDATED = "undated-"
@@ -34,13 +44,11 @@ LATEST_COLUMNS = (
 _ONE_DELIVERY = {
     "row": f"struct({', '.join(LATEST_COLUMNS)})",
     "first_ingest_seq": "ingest_seq",
-    "first_load_date": "load_date",
     "deliveries": "1L",
 }
 _COMBINE_DELIVERIES = {
     "row": "max(row)",
     "first_ingest_seq": "min(first_ingest_seq)",
-    "first_load_date": "min(first_load_date)",
     "deliveries": "sum(deliveries)",
 }
 
@@ -59,30 +67,56 @@ def in_runs(transactions: DataFrame, runs: int) -> list[DataFrame]:
     return [_delivered_on(transactions, group) for group in groups]
 
 
+def in_weeks(transactions: DataFrame) -> list[DataFrame]:
+    """Split a history into the deliveries of each week from Monday to Sunday, oldest first."""
+    monday = "date_sub(load_date, weekday(load_date))"
+    weeks = transactions.groupBy(*named(monday=monday)).agg(
+        *named(dates="collect_set(string(load_date))")
+    )
+    in_order = weeks.orderBy("monday").select("dates").collect()
+    return [_delivered_on(transactions, week.dates) for week in in_order]
+
+
 def apply_deliveries(transactions: DataFrame, path: str, policy: Policy = SHIPPED) -> StoredTable:
     """Add the deliveries that the results table under ``path`` has not seen yet.
 
-    A late row raises the totals of the rows that follow it in its account's day, so the days that
-    the new rows fall on are judged again. All other days are neither read nor written. ``policy``
-    applies wherever no version has been backfilled.
+    The table holds saved results, reasons included, so the reports can be published from it.
+    ``policy`` applies wherever no version has been backfilled.
     """
     table = StoredTable(transactions.sparkSession, path, _BY_DAY)
-    new, applied = _not_applied(transactions, delivery_dates(transactions), table)
-    if new is None:
-        return table
-    rows = extend(new, previous_status="string(NULL)")
-    if days := table.touched_by(new):
-        backfilled = named(previous_status="IF(policy_id IS NULL, NULL, previous_status)")
-        rows = rows.union(table.read(days).select(*map(quoted, new.columns), *backfilled))
-    results = extend(
-        validate_as_of(rows, _backfilled_versions(table), policy),
-        previous_status="coalesce(previous_status, validation_status)",
-        tx_date=_TX_DATE,
-    )
-    table.replace(days, results, deliveries=applied)
+    new, applied = _not_applied(transactions, _fingerprints(transactions), table)
+
+    def judge(rows: DataFrame) -> DataFrame:
+        results = validate_as_of(rows, _backfilled_versions(table), policy, reasons=True)
+        previous = "coalesce(IF(policy_id IS NULL, NULL, previous_status), validation_status)"
+        return saved_form(extend(results, previous_status=previous))
+
+    if new is not None:
+        rows = extend(new, previous_status="string(NULL)", tx_date=_TX_DATE)
+        merge_results(table, rows, judge, deliveries=applied)
     return table
 
 
+def merge_results(
+    table: StoredTable, new: DataFrame, judge: Callable[[DataFrame], DataFrame], **notes: Any
+) -> None:
+    """Add rows to a results table that is filed by ``tx_date``, and revise what they change.
+
+    A late row raises the totals of the rows that follow it in its account's day, so those
+    account-days are judged again. The rest of their days is copied without a shuffle, unless so
+    many are touched that judging the whole days is simpler. Other days are not even read.
+    """
+    rows, kept = new, None
+    if days := table.touched_by(new.where("tx_date IS NOT NULL")):
+        stored = table.read(days)
+        touched = broadcastable(table.within(days, new).select(*_ACCOUNT_DAY).distinct())
+        if touched is not None:
+            kept = join_null_safe(stored, touched, _ACCOUNT_DAY, "left_anti")
+            stored = join_null_safe(stored, touched, _ACCOUNT_DAY, "left_semi")
+        rows = new.union(stored.select(*map(quoted, new.columns)))
+    table.replace(days, judge(rows), kept=kept, **notes)
+
+
 def backfill(spark: SparkSession, path: str, version: PolicyVersion) -> StoredTable:
     """Judge the results table under ``path`` again from the moment ``version`` took effect.
 
@@ -100,10 +134,10 @@ def backfill(spark: SparkSession, path: str, version: PolicyVersion) -> StoredTa
     days = [day for day in dated if day_order(day) >= first_day]
 
     stored = table.read(days)
-    revised = [*VERDICT_COLUMNS, "policy_id", "previous_status"]
+    revised = [*RESULT_COLUMNS, "policy_id", "previous_status"]
     before = extend(stored, __before=f"struct({', '.join(revised)})").drop(*revised)
     after = extend(
-        validate_alone(before, version.policy, supplied_total=_STORED_TOTAL, reasons=False),
+        saved_form(validate_alone(before, version.policy, supplied_total=_STORED_TOTAL)),
         policy_id=literal(version.policy_id),
         previous_status="__before.validation_status",
     )
@@ -118,32 +152,27 @@ def upsert_latest(results: DataFrame, output: str) -> None:
     """Merge new deliveries of results into one current row per transaction id.
 
     The row with the greatest ``ingest_seq`` wins whole, so deliveries may come in any order. Rows
-    without an id go to the table ``quarantine`` under ``output``.
+    without an id go to the table ``quarantine`` under ``output``. A run writes one row per id that
+    it brings, and reads none of the stored ones.
     """
     spark = results.sparkSession
-    dates, without_id = delivery_dates(results), is_blank("transaction_id")
+    deliveries, without_id = _fingerprints(results), is_blank("transaction_id")
 
     quarantine = StoredTable(spark, f"{output}/quarantine")
-    new, applied = _not_applied(results, dates, quarantine)
+    new, applied = _not_applied(results, deliveries, quarantine)
     if new is not None:
         quarantine.append(new.where(without_id), deliveries=applied)
 
-    # Ids are filed by their first delivery. Resends are few and mostly recent, so a run reads the
-    # stored ids but rewrites only the deliveries that hold a resent one.
-    latest = StoredTable(spark, f"{output}/latest", "first_load_date")
-    new, applied = _not_applied(results, dates, latest)
+    latest = _latest(spark, output)
+    new, applied = _not_applied(results, deliveries, latest)
     if new is not None:
         rows = new.where(f"NOT {without_id}").select("transaction_id", *named(**_ONE_DELIVERY))
-        touched = []
-        if latest.exists:
-            ids = rows.select("transaction_id").distinct()
-            touched = latest.touched_by(latest.read().join(ids, "transaction_id", "left_semi"))
-        latest.merge(rows, ["transaction_id"], _COMBINE_DELIVERIES, touched, deliveries=applied)
+        latest.append(latest.fold(rows), deliveries=applied)
 
 
 def read_latest(spark: SparkSession, output: str) -> DataFrame:
     """The current result of each transaction id, as ``upsert_latest`` maintains it."""
-    latest = StoredTable(spark, f"{output}/latest").read()
+    latest = _latest(spark, output).read()
     return latest.select("transaction_id", "row.*", "first_ingest_seq", "deliveries")
 
 
@@ -161,12 +190,25 @@ def _delivered_on(transactions: DataFrame, dates: list[str]) -> DataFrame:
     return transactions.where(f"load_date IN ({listed})" if dates else "false")
 
 
+def _latest(spark: SparkSession, output: str) -> Tally:
+    bucket = f"pmod(xxhash64(transaction_id), {_ID_BUCKETS})"
+    return Tally(spark, f"{output}/latest", ["transaction_id"], _COMBINE_DELIVERIES, bucket)
+
+
+def _fingerprints(rows: DataFrame) -> dict[str, str]:
+    """Per delivery, a text that changes with its set of rows."""
+    fingerprint = named(fingerprint="concat(count(*), ':', bit_xor(xxhash64(ingest_seq)))")
+    return dict(rows.groupBy(*named(day="string(load_date)")).agg(*fingerprint).collect())
+
+
 def _not_applied(
-    rows: DataFrame, dates: list[str], table: StoredTable
-) -> tuple[DataFrame | None, list[str]]:
-    """The rows of the dates new to the table, or None; and the dates it will then have applied."""
-    applied = table.notes.get("deliveries", [])
-    new = [date for date in dates if date not in applied]
+    rows: DataFrame, deliveries: dict[str, str], table: StoredTable
+) -> tuple[DataFrame | None, dict[str, str]]:
+    """The rows of the deliveries new to the table, or None; and all that it will then have."""
+    applied = table.notes.get("deliveries", {})
+    if changed := [day for day, now in deliveries.items() if applied.get(day, now) != now]:
+        raise ValueError(f"the deliveries of {', '.join(changed)} were applied with other rows")
+    new = [day for day in deliveries if day not in applied]
     if table.exists and not new:
         return None, applied
-    return _delivered_on(rows, new), [*applied, *new]
+    return _delivered_on(rows, new), applied | deliveries

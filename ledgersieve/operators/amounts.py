@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from ledgersieve.functions import money
 from ledgersieve.functions.sql import array_of, extend, literal, named
 from ledgersieve.operators.order_statistics import percentiles, with_group_figures
-from ledgersieve.sizing import for_sketching
+from ledgersieve.sizing import by_sketch_group
 
-# Estimates are off by at most one part in this many of the rows.
-_ACCURACY = 2_000
+# A KLL sketch of this size is off by under 0.02% of the rows at 99% confidence, and by the promised
+# 0.1% practically never.
+_SKETCH_SIZE = 16_384
 
 _FENCES = {
     "lower_fence": "round(q1 - 1.5D * (q3 - q1), 6)",
@@ -36,8 +37,7 @@ def estimated_percentiles(
     transactions: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
     """One row per percentile, each ``estimate`` an actual amount of nearly that rank."""
-    values = for_sketching(_amounts(transactions))
-    sketch = values.agg(*named(n="count(*)", found=_estimates(percents)))
+    sketch = _estimates(_amounts(transactions), percents)
     rows = ", ".join(f"{percent:d}, n, found[{i}]" for i, percent in enumerate(percents))
     return sketch.selectExpr(f"stack({len(percents)}, {rows}) AS (pct, n, estimate)")
 
@@ -92,8 +92,7 @@ def amount_box_by_type(transactions: DataFrame) -> DataFrame:
 def estimated_box_by_type(transactions: DataFrame) -> DataFrame:
     """Per transaction type: estimated quartiles, and the exact count outside their fences."""
     values = _amounts_by_type(transactions)
-    by_type = for_sketching(values).groupBy("transaction_type")
-    sketches = by_type.agg(*named(n="count(*)", found=_estimates([25, 50, 75])))
+    sketches = _estimates(values, [25, 50, 75], "transaction_type")
     quartiles = extend(sketches, q1="found[0]", median="found[1]", q3="found[2]").select(*_BOX)
     return _against_fences(values, quartiles)
 
@@ -116,5 +115,13 @@ def _amounts_by_type(transactions: DataFrame) -> DataFrame:
     return _amounts(transactions.where("transaction_type IS NOT NULL"), "transaction_type")
 
 
-def _estimates(percents: Sequence[int]) -> str:
-    return f"percentile_approx(value, {array_of(p / 100 for p in percents)}, {_ACCURACY})"
+def _estimates(values: DataFrame, percents: Sequence[int], *keys: str) -> DataFrame:
+    """Per group, the number ``n`` of values and the list ``found`` of estimated percentiles."""
+    parts = by_sketch_group(values, *keys).agg(
+        *named(n="count(*)", sketch=f"kll_sketch_agg_double(value, {_SKETCH_SIZE})")
+    )
+    merged = parts.groupBy(*keys).agg(
+        *named(n="coalesce(sum(n), 0)", sketch=f"kll_merge_agg_double(sketch, {_SKETCH_SIZE})")
+    )
+    found = f"kll_sketch_get_quantile_double(sketch, {array_of(p / 100 for p in percents)})"
+    return extend(merged, found=f"IF(n > 0, {found}, NULL)")

@@ -9,7 +9,7 @@ from ledgersieve.functions import clock, money
 from ledgersieve.functions.ratios import percent_half_even
 from ledgersieve.functions.sql import extend, literal, named, quoted
 from ledgersieve.schema import FIELDS
-from ledgersieve.sizing import for_sketching
+from ledgersieve.sizing import by_sketch_group
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
@@ -39,19 +39,21 @@ def column_quality(
     Exact counts shuffle every distinct value. Estimates (``exact=False``) shuffle only sketches.
     """
     types = dict(transactions.dtypes)
-    values, counts, rows = {}, {"n": "count(*)"}, []
+    values, counts, distinct, rows = {}, {"n": "count(*)"}, {}, []
     for i, column in enumerate(columns):
         value, name = f"value_{i}", quoted(column)
         # Adding 0 turns -0.0 into 0.0, so that the two count as one value.
         values[value] = f"nanvl({name}, NULL) + 0" if types[column] in ("float", "double") else name
         counts[f"filled_{i}"] = f"count({value})"
-        counts[f"distinct_{i}"] = (
-            f"count(DISTINCT {value})" if exact else f"hll_sketch_estimate({_sketch(value)})"
-        )
+        distinct[f"distinct_{i}"] = f"count(DISTINCT {value})" if exact else _sketch(value)
         rows.append(f"{literal(column)}, {literal(types[column])}, n - filled_{i}, distinct_{i}")
     stacked = f"stack({len(rows)}, {', '.join(rows)}) AS (column_name, dtype, n_null, n_distinct)"
     cells = transactions.select(*named(**values))
-    counted = (cells if exact else for_sketching(cells)).agg(*named(**counts))
+    counted = (cells if exact else by_sketch_group(cells)).agg(*named(**counts, **distinct))
+    if not exact:
+        sums = {name: f"coalesce(sum({name}), 0)" for name in counts}
+        unions = {name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in distinct}
+        counted = counted.agg(*named(**sums, **unions))
     per_column = counted.selectExpr("n", stacked)
     share = named(null_pct=percent_half_even("n_null", "n", 2))
     return per_column.select("column_name", "dtype", "n_null", *share, "n_distinct")
@@ -85,24 +87,41 @@ def weekday_volume(transactions: DataFrame) -> DataFrame:
 def account_risk_profile(results: DataFrame) -> DataFrame:
     """Per account: volume, money, rejections, reviews, fraud labels and age.
 
-    ``n_tx`` counts only rows with a transaction id, so ``rejection_rate`` can exceed 1. This is one
-    aggregation, and works on a stream of results as it stands.
+    ``n_tx`` counts only rows with a transaction id, so ``rejection_rate`` can exceed 1.
     """
+    return risk_profiles_from(account_sums(results))
+
+
+def account_sums(results: DataFrame) -> DataFrame:
+    """Per account, the figures of its profile that can be added up from part to part."""
     amount = money.finite("amount")
-    total, rejected = money.exact_sum(amount), "count_if(validation_status = 'REJECTED')"
     figures = named(
         n_tx="count(transaction_id)",
-        total_amount=f"coalesce({total}, 0)",
-        avg_amount=f"try_divide({total}, count({amount}))",
-        rejected=rejected,
+        total=money.total(amount),
+        amounts=f"count({amount})",
+        rejected="count_if(validation_status = 'REJECTED')",
         in_review="count_if(validation_status = 'REVIEW')",
         flagged="count_if(is_flagged)",
         account_age="max(account_age_days)",
-        rejection_rate=f"try_divide({rejected}, count(transaction_id))",
     )
     return results.where("account_id IS NOT NULL").groupBy("account_id").agg(*figures)
 
 
+def risk_profiles_from(sums: DataFrame) -> DataFrame:
+    """The profiles that follow from ``account_sums``."""
+    total = money.value("total")
+    return sums.select(
+        "account_id",
+        "n_tx",
+        *named(total_amount=f"coalesce({total}, 0)", avg_amount=f"try_divide({total}, amounts)"),
+        "rejected",
+        "in_review",
+        "flagged",
+        "account_age",
+        *named(rejection_rate="try_divide(rejected, n_tx)"),
+    )
+
+
 def top_risky_accounts(profiles: DataFrame, top: int = 10) -> DataFrame:
     """The profiles with the highest rejection rate, the largest by money first, by ``place``."""
     order = [F.desc_nulls_last("rejection_rate"), F.desc("total_amount"), F.asc("account_id")]

@@ -4,14 +4,15 @@ They group by values as stored, so ``payment`` and ``PAYMENT`` are reported apar
 finite amounts without converting currencies.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from itertools import batched, chain, tee
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.functions import money
 from ledgersieve.functions.ratios import percent_half_up
-from ledgersieve.functions.sql import extend, literal, named
+from ledgersieve.functions.sql import distinct_names, extend, literal, named
 from ledgersieve.operators.period import ONE_DAY, Period
 
 NO_CATEGORY = "(sin categoria)"
@@ -22,10 +23,6 @@ TOLERATED_REVIEWS = 3
 _AMOUNT = money.finite("amount")
 
 
-class TooManyCategories(ValueError):
-    """There are more merchant categories than a wide table may have columns."""
-
-
 def top_rejected_accounts(
     results: DataFrame, period: Period | None = None, top: int = 10
 ) -> DataFrame:
@@ -66,46 +63,33 @@ def rejection_rates(results: DataFrame) -> DataFrame:
     )
 
 
-def pivot_categories(rates: DataFrame) -> list[str]:
-    """The categories of ``rejection_rates`` in code point order, if few enough to be columns."""
-    most = int(rates.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = rates.select("merchant_category").distinct().orderBy("merchant_category").take(most + 1)
-    if len(found) > most:
-        raise TooManyCategories(f"over {most} merchant categories; raise spark.sql.pivotMaxValues")
-    return [row.merchant_category for row in found]
-
-
-def rejection_rate_cells(rates: DataFrame, categories: Sequence[str]) -> DataFrame:
+def rejection_rate_cells(rates: DataFrame) -> DataFrame:
     """``rejection_rates`` as one row per type, with each category's rate or null in ``cells``."""
-    by_category = "map_from_entries(collect_list(struct(merchant_category, rejection_rate_pct)))"
+    categories = rates.agg(F.sort_array(F.collect_set("merchant_category"))).scalar()
     cell = "struct(name AS merchant_category, try_element_at(rates, name) AS rejection_rate_pct)"
-    names = f"CAST(array({', '.join(map(literal, categories))}) AS array<string>)"
     return (
-        rates.groupBy("transaction_type")
-        .agg(*named(rates=by_category))
-        .select("transaction_type", *named(cells=f"transform({names}, name -> {cell})"))
+        _rates_by_type(rates)
+        .withColumn("categories", categories)
         .orderBy(F.asc_nulls_last("transaction_type"))
+        .select("transaction_type", *named(cells=f"transform(categories, name -> {cell})"))
     )
 
 
-def rejection_rate_pivot(rates: DataFrame, categories: Sequence[str] | None = None) -> DataFrame:
+def rejection_rate_pivots(rates: DataFrame) -> Iterator[DataFrame]:
     """``rejection_rates`` as a wide table: a row per type and a column per category.
 
-    Column names must differ by more than case, so a category that clashes with an earlier one gets
-    a number, as in ``dining (2)``. The empty category is headed ``(empty)``.
+    Beyond ``spark.sql.pivotMaxValues`` categories the columns go on in further tables, each with
+    all the types. Column names must differ by more than case, so a category that clashes with an
+    earlier one gets a number, as in ``dining (2)``. The empty category is headed ``(empty)``.
     """
-    if categories is None:
-        categories = pivot_categories(rates)
-    taken = {"transaction_type"}
-    columns = {}
-    for i, category in enumerate(categories):
-        heading, copies = category or "(empty)", 1
-        while heading.casefold() in taken:
-            copies += 1
-            heading = f"{category} ({copies})"
-        taken.add(heading.casefold())
-        columns[heading] = f"cells[{i}].rejection_rate_pct"
-    return rejection_rate_cells(rates, categories).select("transaction_type", *named(**columns))
+    width = int(rates.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    found = rates.select("merchant_category").distinct().orderBy("merchant_category")
+    categories, to_name = tee(name for (name,) in found.toLocalIterator())
+    groups = batched(zip(distinct_names(to_name, ["transaction_type"]), categories), width)
+    by_type = _rates_by_type(rates).orderBy(F.asc_nulls_last("transaction_type"))
+    for group in chain([next(groups, ())], groups):
+        columns = {heading: f"try_element_at(rates, {literal(name)})" for heading, name in group}
+        yield by_type.select("transaction_type", *named(**columns))
 
 
 def top_rule_by_country(results: DataFrame) -> DataFrame:
@@ -151,3 +135,8 @@ def review_alerts(reviews: DataFrame, tolerated: int = TOLERATED_REVIEWS) -> Dat
     """The groups of ``reviews_by`` that raise an alert, with their total in cents."""
     alerts = reviews.where(f"review_tx_24h > {literal(tolerated)}")
     return extend(alerts, total_amount_usd=money.to_cents("total")).drop("total")
+
+
+def _rates_by_type(rates: DataFrame) -> DataFrame:
+    by_category = "map_from_entries(collect_list(struct(merchant_category, rejection_rate_pct)))"
+    return rates.groupBy("transaction_type").agg(*named(rates=by_category))

@@ -14,47 +14,54 @@ from pyspark.sql import DataFrame
 from ledgersieve.functions import money
 from ledgersieve.functions.sql import extend, named
 from ledgersieve.operators.chain import RuleChain
-from ledgersieve.operators.normalize import typed
-from ledgersieve.operators.skew import running_sums
+from ledgersieve.operators.normalize import typed, with_typed_values
+from ledgersieve.operators.skew import lookup, running_sums
 from ledgersieve.operators.totals import CONTRIBUTION, DAY, with_day
 from ledgersieve.policy import SHIPPED, Policy
 from ledgersieve.schema import ARRIVAL_ORDER
+from ledgersieve.storage import staged
 
 # Two digits cover 64 days of deliveries, and four cover eleven years.
 _BASE = 8
 
+_ACCOUNT_DAY = [DAY, "account_id"]
+
 
 def restatements(
     transactions: DataFrame, policy: Policy = SHIPPED, order: Sequence[str] = ARRIVAL_ORDER
 ) -> DataFrame:
-    """Each row's ``first_status``, as known on its ``load_date``, and its ``final_status``.
+    """The rows whose day total a later delivery changed.
 
-    ``total_revised`` says whether later deliveries changed its day total, and ``late`` whether the
-    row itself came after its day.
+    Each has its ``first_status``, as known on its ``load_date``, and its ``final_status``. Only
+    account-days that came in several deliveries are judged at all.
     """
     chain = RuleChain(policy, transactions)
-    rows = _split_by_delivery(with_day(chain.screened()), [typed("timestamp"), *order])
+    rows = with_day(chain.screened())
+    spans = rows.where(f"{DAY} IS NOT NULL").groupBy(*_ACCOUNT_DAY)
+    in_pieces = spans.agg(*named(several="min(load_date) < max(load_date)")).where("several")
+    rows = lookup(rows, in_pieces.drop("several"), _ACCOUNT_DAY, order)
+    rows = _split_by_delivery(staged(rows), [typed("timestamp"), *order])
     for name, millionths in (("first_status", "__seen"), ("final_status", "__seen + __unseen")):
-        judged = chain.judged(rows, f"IF({DAY} IS NULL, __own, {millionths}) / 1e6")
+        judged = chain.judged(rows, f"({millionths}) / 1e6")
         rows = extend(judged, **{name: chain.status()})
-    facts = named(
-        tx_date=DAY,
-        late=f"({DAY} < load_date) IS TRUE",
-        total_revised=f"{DAY} IS NOT NULL AND __unseen > 0 AND __seen < double('inf')",
+    return rows.where("__unseen > 0 AND __seen < double('inf')").select(
+        *order, "account_id", "load_date", *named(tx_date=DAY), "first_status", "final_status"
     )
-    return rows.select(*order, "account_id", "load_date", *facts, "first_status", "final_status")
-
-
-def restatements_by_delivery(restated: DataFrame) -> DataFrame:
-    """Per delivery: its rows, the late ones, and the totals and statuses revised since."""
-    return restated.groupBy("load_date").agg(
-        *named(
-            n="count(*)",
-            late_rows="count_if(late)",
-            totals_revised="count_if(total_revised)",
-            statuses_revised="count_if(first_status != final_status)",
-        )
+
+
+def restatements_by_delivery(transactions: DataFrame, restated: DataFrame) -> DataFrame:
+    """Per delivery: its rows, those that came after their day, and what was revised since."""
+    dated = with_day(with_typed_values(transactions, ["timestamp"]))
+    delivered = dated.select("load_date", *named(late=f"({DAY} < load_date) IS TRUE"))
+    revised = restated.select("load_date", *named(overturned="first_status != final_status"))
+    figures = named(
+        n="count(late)",
+        late_rows="count_if(late)",
+        totals_revised="count(overturned)",
+        statuses_revised="count_if(overturned)",
     )
+    both = delivered.unionByName(revised, allowMissingColumns=True)
+    return both.groupBy("load_date").agg(*figures)
 
 
 def _split_by_delivery(rows: DataFrame, in_time: Sequence[str]) -> DataFrame:
@@ -70,7 +77,7 @@ def _split_by_delivery(rows: DataFrame, in_time: Sequence[str]) -> DataFrame:
 
     units, millionths = money.parts(CONTRIBUTION).values()
     rows = extend(rows, __own=f"{units} * 1e6 + {millionths}", __seen="0D", __unseen="0D")
-    keys = [DAY, "account_id"]
+    keys = _ACCOUNT_DAY
     for place in place_values:
         rows = extend(rows, __digit=f"{delivery} DIV {place} % {_BASE}")
         per_digit = {f"__sum_{d}": f"IF(__digit = {d}, __own, 0)" for d in range(_BASE)}
@@ -81,7 +88,7 @@ def _split_by_delivery(rows: DataFrame, in_time: Sequence[str]) -> DataFrame:
             __unseen=f"__unseen + {_sums_where('>')}",
             __leading_digits=f"{delivery} DIV {place}",
         ).drop(*per_digit)
-        keys = [DAY, "account_id", "__leading_digits"]
+        keys = [*_ACCOUNT_DAY, "__leading_digits"]
     return rows
 
 

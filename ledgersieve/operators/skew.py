@@ -13,14 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgersieve.functions.clock import ISO_PATTERN
 from ledgersieve.functions.sql import extend, is_in, named, quoted
-from ledgersieve.sizing import (
-    broadcastable,
-    input_bytes,
-    is_small,
-    pinned,
-    reusable,
-    slice_rows,
-)
+from ledgersieve.sizing import broadcastable, input_rows, is_small, pinned, reusable, slice_rows
 
 # 0 in a group that stays whole; positive and rising along a hot group.
 SLICE = "__slice"
@@ -100,9 +93,7 @@ class Slices:
         return join_null_safe(rows, F.broadcast(pinned(carried)), one_slice, "left")
 
     def _find_cuts(self, df: DataFrame) -> None:
-        size = slice_rows(df.sparkSession)
-        if input_bytes(df) > size * _MAX_SLICES:
-            size = max(size, df.count() // _MAX_SLICES)
+        size = max(slice_rows(df.sparkSession), input_rows(df) // _MAX_SLICES)
         spacing = min(_SAMPLES_PER_SLICE, size)
         sample = df.sample(spacing / size, seed=0).select(*named(cut=self._place))
         numbered = extend(sample, n="row_number() OVER (PARTITION BY cut.__group ORDER BY cut)")
@@ -165,13 +156,22 @@ def sliced_join(
     return join_null_safe(df, table, slices.partition, how).drop(SLICE)
 
 
-def lookup(df: DataFrame, table: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Inner join to a computed table: by broadcast if it proves small, else by ``sliced_join``."""
+def lookup(
+    df: DataFrame, table: DataFrame, keys: Sequence[str], order: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join to a computed table: by broadcast if it proves small, else by ``sliced_join``."""
     table = reusable(table)
     small = broadcastable(table)
     if small is None:
-        return sliced_join(df, table, keys, order)
-    return join_null_safe(df, small, keys, "inner")
+        return sliced_join(df, table, keys, order, how)
+    return join_null_safe(df, small, keys, how)
+
+
+def matching(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose keys occur in ``arrived``; only scanned if those keys prove few."""
+    wanted = arrived.select(*keys).distinct()
+    few = broadcastable(wanted)
+    return join_null_safe(stored, wanted if few is None else few, keys, "left_semi")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

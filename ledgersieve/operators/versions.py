@@ -4,7 +4,7 @@ Day totals do not depend on the policy, so any number of versions share one scan
 Their parameters are constants in the plan, and nothing is joined.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -40,6 +40,7 @@ def validate_as_of(
     initial: Policy = SHIPPED,
     *,
     order: Sequence[str] = ARRIVAL_ORDER,
+    reasons: bool = False,
 ) -> DataFrame:
     """Judge each transaction under the version in force when it happened, named in ``policy_id``.
 
@@ -67,7 +68,10 @@ def validate_as_of(
         }
     )
     extras = {"policy_id": "__policy_id", "daily_accumulated_usd": DAY_TOTAL}
-    return results_of(first, judged, extras, enabled="__enabled", reasons=False)
+    listed = by_chain(RuleChain.violations) if reasons else None
+    return results_of(
+        first, judged, extras, reasons=reasons, enabled="__enabled", violations=listed
+    )
 
 
 def policy_comparison(
@@ -81,12 +85,7 @@ def policy_comparison(
     chains = [RuleChain(baseline, transactions)]
     chains += [_chain(version, baseline, transactions) for version in versions]
     hits = {f"__hits_{i}": chain for i, chain in enumerate(chains)}
-    screened = with_typed_values(transactions).withColumns(
-        {name: chain.hits(needs_day_total=False, start=_NO_HITS) for name, chain in hits.items()}
-    )
-    judged = with_day_total(screened, order).withColumns(
-        {name: chain.hits(needs_day_total=True, start=name) for name, chain in hits.items()}
-    )
+    judged = _judged_by_each(transactions, hits, order)
     # Rows are counted by their hits under all versions before anything is spread out per version.
     patterns = judged.groupBy(*hits).agg(
         *named(n="count(*)", total=money.total(money.finite_positive(typed("amount"))))
@@ -101,6 +100,50 @@ def policy_comparison(
     )
 
 
+def rule_trials(
+    transactions: DataFrame,
+    rule_id: str,
+    trials: Mapping[str, Policy],
+    baseline: Policy = SHIPPED,
+    *,
+    order: Sequence[str] = ARRIVAL_ORDER,
+) -> DataFrame:
+    """Back-test one rule under each named policy: one row per trial, zeros included.
+
+    Counts the rows that reach the rule, that violate it, and that the trial rejects although the
+    baseline does not; and among the last, the accounts and the labelled fraud.
+    """
+    base = RuleChain(baseline, transactions)
+    chains = {f"__hits_{i}": RuleChain(p, transactions) for i, p in enumerate(trials.values())}
+    judged = _judged_by_each(transactions, {HITS: base, **chains}, order)
+    newly, rows = {}, []
+    for trial, (hits, chain) in zip(trials, chains.items(), strict=True):
+        new = f"{hits}_rejects"
+        newly[new] = f"{chain.status(hits)} = 'REJECTED' AND {base.status()} != 'REJECTED'"
+        reached = chain.has(rule_id, f"({chain.reached(hits)} & {literal(chain.enabled)})")
+        rows.append(
+            f"""{literal(trial)}, count_if({reached}),
+            count_if({chain.has(rule_id, chain.reported(hits))}), count_if({new}),
+            count(DISTINCT IF({new}, account_id, NULL)),
+            count_if({new} AND {typed("is_flagged")})"""
+        )
+    columns = "trial, reached, violations, newly_rejected, accounts, fraud_caught"
+    stacked = f"stack({len(rows)}, {', '.join(rows)}) AS ({columns})"
+    return extend(judged, **newly).selectExpr(stacked)
+
+
+def _judged_by_each(
+    transactions: DataFrame, chains: Mapping[str, RuleChain], order: Sequence[str]
+) -> DataFrame:
+    """Add the hits of each chain, as the column of its name."""
+    screened = with_typed_values(transactions).withColumns(
+        {name: chain.hits(needs_day_total=False, start=_NO_HITS) for name, chain in chains.items()}
+    )
+    return with_day_total(screened, order).withColumns(
+        {name: chain.hits(needs_day_total=True, start=name) for name, chain in chains.items()}
+    )
+
+
 def _as_of(choices: dict[int, Column], before_all: Column) -> Column:
     """The choice with the latest start at or before the row's timestamp."""
     cases = F.when(F.lit(False), None)

@@ -3,8 +3,7 @@
 import io
 import threading
 import zipfile
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -13,14 +12,6 @@ from ledgersieve.storage import Location, scratch_folder
 
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-# Keeps a stream's state on disk instead of on the heap, and uploads only its changes.
-OFF_HEAP_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 _RECOMMENDED = {
     # The JVM never compiles a method beyond this size, which many added rules could bring about.
     "spark.sql.codegen.hugeMethodLimit": "8000",
@@ -60,17 +51,11 @@ def ship_package(spark: SparkSession) -> None:
         context.addPyFile(target.uri)
 
 
-@contextmanager
-def with_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Change settings for the length of a block. A stream started within it keeps them."""
-    before = {setting: spark.conf.get(setting, None) for setting in settings}
-    for setting, value in settings.items():
-        spark.conf.set(setting, value)
-    try:
-        yield
-    finally:
-        for setting, value in before.items():
-            if value is None:
-                spark.conf.unset(setting)
-            else:
-                spark.conf.set(setting, value)
+def session_with(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A session like ``spark`` but for these settings, which the caller's own never sees."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for setting, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(setting) != value:
+            session.conf.set(setting, value)
+    return session

@@ -8,18 +8,26 @@ Two session settings steer them:
     how many rows a computed lookup table may have and still be broadcast.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import unquote
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from ledgersieve.storage import staged
+from ledgersieve.storage import Location, staged
 
 SLICE_ROWS_SETTING = "spark.ledgersieve.sliceRows"
 BROADCAST_ROWS_SETTING = "spark.ledgersieve.broadcastRows"
 
-# About how much smaller a row is in a Parquet file than Spark's nominal width for its columns.
-_COMPRESSION = 3
+# Up to so many Parquet files are counted from their footers directly, which spares starting a job.
+_MAX_FOOTERS = 32
+# A file that is read whole is plain text, in which a transaction takes at least so many bytes.
+_BYTES_PER_RECORD = 32
+# A table that takes more than so many bytes for each row of a slice is large without counting.
+_LARGE_BYTES_PER_ROW = 1024
 
 _MAX_BROADCAST_BYTES = 64 << 20
+_SKETCH_GROUPS = 256
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -32,15 +40,17 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, "100000"))
 
 
-def input_bytes(df: DataFrame) -> int:
-    """The size of the largest table that ``df`` reads, without running a job; huge if unknown."""
-    return max(size for size, _ in _inputs(df))
+def input_rows(df: DataFrame) -> int:
+    """The number of rows of the largest table that ``df`` reads. Counting reads no column."""
+    return max(_row_count(df.sparkSession, table) for table in _inputs(df))
 
 
 def is_small(df: DataFrame) -> bool:
     """Whether each input of ``df`` is no more than one task's work, so that skew cannot matter."""
     rows = slice_rows(df.sparkSession)
-    return all(size * _COMPRESSION <= rows * width for size, width in _inputs(df))
+    if any(int(t.stats().sizeInBytes()) > rows * _LARGE_BYTES_PER_ROW for t in _inputs(df)):
+        return False
+    return input_rows(df) <= rows
 
 
 def reusable(df: DataFrame) -> DataFrame:
@@ -59,15 +69,10 @@ def clustered(df: DataFrame, column: str) -> DataFrame:
     return df.hint("rebalance", column)
 
 
-def for_sketching(df: DataFrame) -> DataFrame:
-    """Give each core a few long tasks, without a shuffle.
-
-    Every task's sketch is merged in one place, so their number must follow the cluster's size and
-    not the table's.
-    """
-    spark = df.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.coalesce(max(shuffle_partitions, 4 * spark.sparkContext.defaultParallelism))
+def by_sketch_group(df: DataFrame, *keys: str) -> GroupedData:
+    """Group for the first of two levels of sketches, so that no task merges those of all others."""
+    numbered = df.withColumn("__sketch_group", F.spark_partition_id() % _SKETCH_GROUPS)
+    return numbered.groupBy(*keys, "__sketch_group")
 
 
 def pinned(df: DataFrame) -> DataFrame:
@@ -76,9 +81,7 @@ def pinned(df: DataFrame) -> DataFrame:
 
 
 def broadcastable(table: DataFrame) -> DataFrame | None:
-    """``table`` marked for broadcast if it proves small enough, else None."""
-    if is_small(table):
-        return F.broadcast(table)
+    """``table`` computed and marked for broadcast if it measures small enough, else None."""
     spark = table.sparkSession
     max_rows = broadcast_rows(spark)
     rows = table.limit(max_rows + 1).toArrow()
@@ -93,8 +96,20 @@ def join_side(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= broadcast_rows(table.sparkSession) else table
 
 
-def _inputs(df: DataFrame) -> list[tuple[int, int]]:
-    """The stored size and the nominal row width, both in bytes, of each table that ``df`` reads."""
+def _inputs(df: DataFrame) -> list[JavaObject]:
+    """The plan of each table that ``df`` reads."""
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    tables = [leaves.apply(i) for i in range(leaves.size())]
-    return [(int(t.stats().sizeInBytes()), max(t.schema().defaultSize(), 1)) for t in tables]
+    return [leaves.apply(i) for i in range(leaves.size())]
+
+
+def _row_count(spark: SparkSession, table: JavaObject) -> int:
+    statistics = table.stats()
+    if statistics.rowCount().isDefined():
+        return int(statistics.rowCount().get())
+    source = table.relation().toString() if table.nodeName() == "LogicalRelation" else None
+    if source == "binaryFile":
+        return int(statistics.sizeInBytes()) // _BYTES_PER_RECORD
+    if source == "parquet" and len(files := table.relation().inputFiles()) <= _MAX_FOOTERS:
+        return sum(Location(spark, unquote(file)).parquet_rows() for file in files)
+    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return dataset.ofRows(spark._jsparkSession, table).count()

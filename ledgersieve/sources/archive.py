@@ -19,8 +19,8 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> str:
     """Write each row's ``content`` as the file ``<file_id>__<file_name>``; returns ``folder``.
 
     The executors write the files, each under a hidden name first. A retried task thus rewrites the
-    same files, and a job that watches the folder never sees half of one. An empty file gets a line
-    end, without which Spark would not list it. A name too long for a file stands as its digest.
+    same files, and a job that watches the folder never sees half of one. A name too long for a file
+    stands as its digest.
     """
     spark = deliveries.sparkSession
     target = Location(spark, folder)
@@ -37,13 +37,13 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> str:
             for name, content in zip(batch["name"], batch["content"], strict=True):
                 draft = f"{root}/_draft-{uuid4().hex}"
                 with system.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_buffer() or b"\n")
+                    stream.write(content.as_py())
                 system.move(draft, f"{root}/{name.as_py()}")
             yield batch.select(["name"])
 
     name = f"concat(file_id, '__', IF({_FITS}, {_ENCODED}, {_DIGEST})) AS name"
-    written = deliveries.selectExpr(name, "content").mapInArrow(write, "name string")
-    written.write.format("noop").mode("append").save()
+    files = deliveries.selectExpr(name, "binary(content) AS content")
+    files.mapInArrow(write, "name string").write.format("noop").mode("append").save()
     return folder
 
 

@@ -6,7 +6,9 @@ file, which lists the current folders of every partition together with the job's
 the last batch it applied. Data and notes thus change at the same instant, and an update that stops
 early changes nothing.
 
-A table has one writer at a time. No file is ever deleted; ``unused_folders`` lists what may go.
+A table has one writer at a time. By default no file is ever deleted, and ``unused_folders`` lists
+what may go. With ``spark.ledgersieve.keptVersions`` set, a job removes the folders that it has
+itself written since it started, once none of so many latest versions uses them.
 """
 
 import json
@@ -18,12 +20,17 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgersieve.functions.sql import extend, is_in, named
+from ledgersieve.functions.sql import extend, is_in
 from ledgersieve.sizing import clustered
 from ledgersieve.storage import Location
 
+KEPT_VERSIONS_SETTING = "spark.ledgersieve.keptVersions"
+
 _PART = "_part"
 
+# Per table, the folders that this process has written, each with the last version that used it.
+_own_folders: dict[str, dict[str, int]] = {}
+
 
 class StoredTable:
     """The table under ``path``, whose rows are filed by the SQL expression ``partition``.
@@ -80,15 +87,22 @@ class StoredTable:
         self.replace([], rows, **notes)
 
     def replace(
-        self, partitions: Iterable[str], rows: DataFrame, *, shuffle: bool = True, **notes: Any
+        self,
+        partitions: Iterable[str],
+        rows: DataFrame,
+        *,
+        shuffle: bool = True,
+        kept: DataFrame | None = None,
+        **notes: Any,
     ) -> None:
         """Empty the given partitions and add ``rows``, recording ``notes`` in the same commit.
 
-        Rows that come straight from the table are already arranged and need no ``shuffle``.
+        Rows that come straight from the table are already arranged and need no ``shuffle``. Those
+        in ``kept`` are such rows, and are copied in beside the others.
         """
         version = self._state["version"] + 1
         batch = f"data/{version:08d}-{uuid4().hex[:8]}"
-        written = self._write(rows, batch, shuffle)
+        written = self._write(rows, kept, batch, shuffle)
         emptied = set(partitions)
         current = {name: kept for name, kept in self.partitions.items() if name not in emptied}
         for name, folder in written.items():
@@ -103,26 +117,8 @@ class StoredTable:
         }
         self._commit(version).create_text(json.dumps(state))
         self._state = state
-
-    def merge(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        combine: Mapping[str, str],
-        touched: Sequence[str] | None = None,
-        **notes: Any,
-    ) -> None:
-        """Insert rows with new keys, and fold the others into the stored ones.
-
-        ``combine`` has the SQL aggregate for each other column. A caller that already knows the
-        ``touched`` partitions saves a pass by naming them.
-        """
-        touched = self.touched_by(rows) if touched is None else touched
-        together = rows.unionByName(self.read(touched)) if self.exists else rows
-        merged = together.groupBy(*keys).agg(*named(**combine))
-        # Sums widen their type, while the files of all updates have to share one schema.
-        same_types = {name: f"CAST({name} AS {kind})" for name, kind in rows.dtypes}
-        self.replace(touched, merged.select(*named(**same_types)), **notes)
+        if kept_versions := self.spark.conf.get(KEPT_VERSIONS_SETTING, None):
+            self._retire_own_folders(written.values(), max(int(kept_versions), 1))
 
     def compact(self, max_folders: int = 32) -> None:
         """Rewrite the partitions that appends have spread over more than ``max_folders``."""
@@ -156,17 +152,30 @@ class StoredTable:
         reader = self.spark.read.schema(StructType.fromJson(self._state["schema"]))
         return reader.parquet(*(f"{self._root.path}/{folder}" for folder in folders))
 
-    def _write(self, rows: DataFrame, batch: str, shuffle: bool) -> dict[str, str]:
+    def _write(
+        self, rows: DataFrame, kept: DataFrame | None, batch: str, shuffle: bool
+    ) -> dict[str, str]:
         """Write a new batch of files, and return the folder of each partition in it."""
         path = f"{self._root.path}/{batch}"
         if not self._partition:
-            rows.write.parquet(path)
+            (rows if kept is None else rows.unionByName(kept)).write.parquet(path)
             return {"all": batch}
         filed = extend(rows, **{_PART: self._partition})
         arranged = clustered(filed, _PART) if shuffle else filed
+        if kept is not None:
+            arranged = arranged.unionByName(extend(kept, **{_PART: self._partition}))
         arranged.write.partitionBy(_PART).parquet(path)
         return self._partition_folders(batch)
 
+    def _retire_own_folders(self, written: Iterable[str], kept_versions: int) -> None:
+        version = self._state["version"]
+        own = _own_folders.setdefault(self._root.path, {})
+        in_use = [folder for folders in self.partitions.values() for folder in folders]
+        own |= dict.fromkeys([*written, *(own.keys() & in_use)], version)
+        for folder in [folder for folder, used in own.items() if used <= version - kept_versions]:
+            (self._root / folder).remove_own_folder()
+            del own[folder]
+
     def _partition_folders(self, batch: str) -> dict[str, str]:
         prefix = f"{_PART}="
         names = [name for name in (self._root / batch).children() if name.startswith(prefix)]

@@ -1,0 +1,41 @@
+"""Running aggregates in a stored table, at a cost per update that does not grow with the table."""
+
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgersieve.functions.sql import named
+from ledgersieve.sources.stored_table import StoredTable
+
+
+class Tally(StoredTable):
+    """One current row per value of ``keys``, stored as the partial rows that updates append.
+
+    ``combine`` has the SQL aggregate that folds each other column. Reading folds the partial rows,
+    and now and then compaction stores them folded.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        combine: Mapping[str, str],
+        partition: str | None = None,
+    ):
+        super().__init__(spark, path, partition)
+        self._keys, self._combine = keys, combine
+
+    def partial_rows(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The rows as stored, so that a caller can pick a few keys before it calls ``fold``."""
+        return super().read(partitions)
+
+    def fold(self, partial_rows: DataFrame) -> DataFrame:
+        """One row per key."""
+        folded = partial_rows.groupBy(*self._keys).agg(*named(**self._combine))
+        # Sums widen their type, while the files of all updates have to share one schema.
+        types = {name: f"CAST({name} AS {kind})" for name, kind in partial_rows.dtypes}
+        return folded.select(*named(**types))
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        return self.fold(self.partial_rows(partitions))

@@ -8,6 +8,7 @@ import re
 import tempfile
 import time
 from collections.abc import Callable
+from contextlib import closing
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -76,6 +77,18 @@ class Location:
         finally:
             stream.close()
 
+    def parquet_rows(self) -> int:
+        """The number of rows that a Parquet file's footer states."""
+        jvm, settings = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        file = getattr(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+        opener = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(opener.open(file.fromPath(self._hadoop_path, settings))) as reader:
+            return reader.getRecordCount()
+
+    def remove_own_folder(self) -> None:
+        """Delete a folder that this process has itself created."""
+        self._system.delete(self._hadoop_path, True)
+
     def create_text(self, text: str) -> None:
         self.create(text.encode())
 

@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgersieve.functions import clock, money
 from ledgersieve.functions.sql import extend, named
 from ledgersieve.operators.period import Period
-from ledgersieve.operators.profiling import account_risk_profile
+from ledgersieve.operators.profiling import account_sums, risk_profiles_from
 from ledgersieve.operators.reports import most_rejected, rejections_by
-from ledgersieve.session import OFF_HEAP_STATE, with_settings
 from ledgersieve.sources.stored_table import StoredTable, day_order
+from ledgersieve.sources.tally import Tally
 from ledgersieve.streaming import batches
 
 _COMBINE_REJECTIONS = {
@@ -57,34 +57,26 @@ def read_top_rejected(spark: SparkSession, output: str) -> DataFrame:
 def start_risk_profiles(
     results: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep every account's risk profile current.
-
-    The state is one row per account and does not grow with time, so Spark's own state store holds
-    it, in RocksDB. Each batch yields the changed profiles, which take the place of the stored ones.
-    """
-    # The same buckets as the state store's partitions, so that each task writes to just one.
-    partitions = int(results.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket = f"pmod(hash(account_id), {partitions})"
+    """Keep every account's risk profile current. A batch writes one row per account in it."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        profiles = StoredTable(batch.sparkSession, f"{output}/profiles", bucket)
-        with batches.cached(batch) as changed:
-            # Spark only advances its state if the whole batch is read, a replayed one too.
-            changed.count()
-            if not batches.is_new(profiles, batch_id):
-                return
-            if buckets := profiles.touched_by(changed):
-                unchanged = profiles.read(buckets).join(changed, "account_id", "left_anti")
-                changed = changed.unionByName(unchanged)
-            profiles.replace(buckets, changed, batch_id=batch_id)
+        sums = _account_sums(batch.sparkSession, output)
+        if batches.is_new(sums, batch_id):
+            sums.append(account_sums(batch), batch_id=batch_id)
 
-    with with_settings(results.sparkSession, OFF_HEAP_STATE):
-        return batches.start(account_risk_profile(results), output, apply_batch, every, "update")
+    return batches.start(results, output, apply_batch, every)
 
 
 def read_risk_profiles(spark: SparkSession, output: str) -> DataFrame:
     """The profiles so far."""
-    return StoredTable(spark, f"{output}/profiles").read()
+    return risk_profiles_from(_account_sums(spark, output).read())
+
+
+def _account_sums(spark: SparkSession, output: str) -> Tally:
+    counts = ("n_tx", "amounts", "rejected", "in_review", "flagged")
+    combine = {name: f"sum({name})" for name in counts}
+    combine |= {"total": money.merged("total"), "account_age": "max(account_age)"}
+    return Tally(spark, f"{output}/profiles", ["account_id"], combine)
 
 
 def _at_both_grains(results: DataFrame) -> DataFrame:

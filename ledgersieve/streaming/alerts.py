@@ -1,11 +1,9 @@
 """The review alert on the stream of results, over 24-hour windows that start every full UTC hour.
 
 The state is one row per account and hour. One row per window would be 24 times as much, so the
-windows are put together from the hours, and only around the days that a batch touches.
+windows are put together from the hours, and only those that a batch adds a review to.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,9 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgersieve.functions import clock, money
 from ledgersieve.functions.sql import extend, named
 from ledgersieve.operators.reports import TOLERATED_REVIEWS, review_alerts, reviews_by
-from ledgersieve.sources.stored_table import StoredTable
+from ledgersieve.operators.skew import matching
+from ledgersieve.sources.tally import Tally
 from ledgersieve.streaming import batches
 
+_ACCOUNT_HOUR = ["account_id", "hour"]
 _COMBINE = {
     "review_tx_24h": "sum(review_tx_24h)",
     "first_review": "min(first_review)",
@@ -24,14 +24,6 @@ _COMBINE = {
 }
 
 
-class _Day(NamedTuple):
-    """A day with new reviews. Their windows start on it or before it, and end on it or after it."""
-
-    before: str
-    itself: str
-    after: str
-
-
 def start_review_alerts(
     results: DataFrame, output: str, tolerated: int = TOLERATED_REVIEWS, every: str | None = None
 ) -> StreamingQuery:
@@ -39,35 +31,47 @@ def start_review_alerts(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        hours = StoredTable(spark, f"{output}/hours", clock.utc_date("hour"))
-        alerts = StoredTable(spark, f"{output}/alerts", clock.utc_date("window_start"))
-        reviews = batch.where("validation_status = 'REVIEW' AND timestamp IS NOT NULL")
-        days = _days_of(reviews)
+        hours = Tally(spark, f"{output}/hours", _ACCOUNT_HOUR, _COMBINE, clock.utc_date("hour"))
         if batches.is_new(hours, batch_id):
-            keys = ["account_id", "hour"]
-            arrived = reviews_by(extend(reviews, hour=clock.hour_start("timestamp")), *keys)
-            hours.merge(arrived, keys, _COMBINE, [day.itself for day in days], batch_id=batch_id)
+            dated = extend(batch.where("timestamp IS NOT NULL"), hour=clock.hour_start("timestamp"))
+            hours.append(reviews_by(dated, *_ACCOUNT_HOUR), batch_id=batch_id)
+        alerts = _alerts(spark, output)
         if batches.is_new(alerts, batch_id):
-            starts = sorted({name for day in days for name in (day.before, day.itself)})
-            windows = _windows(hours.read({name for day in days for name in day}))
-            current = review_alerts(alerts.within(starts, windows), tolerated)
-            alerts.replace(starts, current, batch_id=batch_id)
+            arrived = hours.last_written()
+            nearby = matching(hours.partial_rows(_days_around(arrived)), arrived, ["account_id"])
+            alerts.append(review_alerts(_windows(nearby, arrived), tolerated), batch_id=batch_id)
 
     return batches.start(results, output, apply_batch, every)
 
 
 def read_review_alerts(spark: SparkSession, output: str) -> DataFrame:
     """The alerts so far, one per window and account, windows that are still open included."""
-    return StoredTable(spark, f"{output}/alerts").read()
+    return _alerts(spark, output).read()
+
+
+def _alerts(spark: SparkSession, output: str) -> Tally:
+    """A window only ever gains reviews, so its current alert is the one that counts the most."""
+    figures = ("review_tx_24h", "first_review", "last_review", "total_amount_usd")
+    latest = {name: f"max_by({name}, review_tx_24h)" for name in figures}
+    keys = ["window_start", "window_end", "account_id"]
+    return Tally(spark, f"{output}/alerts", keys, latest, clock.utc_date("window_start"))
 
 
-def _days_of(reviews: DataFrame) -> list[_Day]:
-    days = reviews.select(*named(day=clock.utc_date("timestamp"))).distinct()
-    around = days.selectExpr(*(f"string(date_add(day, {shift}))" for shift in (-1, 0, 1)))
-    return [_Day(*row) for row in around.collect()]
+def _days_around(hours: DataFrame) -> list[str]:
+    """The days that share a window with one of these hours."""
+    day = clock.utc_date("hour")
+    days = hours.selectExpr(f"explode(array({day} - 1, {day}, {day} + 1)) AS day").distinct()
+    return [name for (name,) in days.selectExpr("string(day)").collect()]
 
 
-def _windows(hours: DataFrame) -> DataFrame:
-    windows = hours.groupBy(F.window("hour", "24 hours", "1 hour"), "account_id")
+def _windows(hours: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The figures of the windows that hold one of the ``arrived`` hours."""
+    marks = arrived.select(*_ACCOUNT_HOUR, *named(is_new="true"))
     bounds = named(window_start="window.start", window_end="window.end")
-    return windows.agg(*named(**_COMBINE)).select(*bounds, "account_id", *_COMBINE)
+    return (
+        hours.unionByName(marks, allowMissingColumns=True)
+        .groupBy(F.window("hour", "24 hours", "1 hour"), "account_id")
+        .agg(*named(**_COMBINE, is_new="bool_or(is_new)"))
+        .where("is_new")
+        .select(*bounds, "account_id", *_COMBINE)
+    )

@@ -1,20 +1,16 @@
 """Starting a stream, applying each of its batches once, and replaying a table as a stream."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgersieve.functions.sql import array_of, extend, literal, quoted
-from ledgersieve.session import with_settings
-from ledgersieve.sizing import is_small
 from ledgersieve.sources.stored_table import StoredTable
 from ledgersieve.storage import Location, is_complete, save_table, scratch_folder
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-
 
 def start(
     stream: DataFrame,
@@ -53,18 +49,17 @@ def read_appended(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch")
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows in memory while a batch uses them more than once."""
-    try:
-        yield df.persist()
-    finally:
-        df.unpersist()
-
+def arriving_files(
+    spark: SparkSession, schema: StructType | str, archive: str | None = None
+) -> DataStreamReader:
+    """A reader of all files that appear under a folder. By default Spark skips week-old ones.
 
-def arriving_files(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
-    """A reader of all files that appear under a folder. By default Spark skips week-old ones."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    Processed files move to the folder ``archive``, if given, so that the listing stays short.
+    """
+    options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+    if archive:
+        options |= {"cleanSource": "archive", "sourceArchiveDir": archive}
+    return spark.readStream.schema(schema).options(**options)
 
 
 def wave_filters(table: DataFrame, order: str, waves: int) -> list[str]:
@@ -88,26 +83,39 @@ def replay(
     The job is stopped after each wave and started again from its checkpoint, as a scheduler would
     run it. This is how a streaming job is tried out on history before it goes live.
     """
-    spark = table.sparkSession
+    return replay_together([(table, order)], start_job, waves)
+
+
+def replay_together(
+    tables: Sequence[tuple[DataFrame, str]],
+    start_job: Callable[..., StreamingQuery],
+    waves: int = 3,
+) -> str:
+    """``replay`` for a job that takes several streams, each given as a table and its order."""
+    spark = tables[0][0].sparkSession
     folder = Location(spark, scratch_folder(spark, "replay"))
-    waiting, inbox, output = folder / "waiting", folder / "inbox", (folder / "output").path
+    output = (folder / "output").path
+    inboxes = [folder / f"inbox-{i}" for i in range(len(tables))]
+    streams, arrivals = [], []
+    for (table, order), inbox in zip(tables, inboxes, strict=True):
+        inbox.make_folder()
+        streams.append(arriving_files(spark, table.schema).parquet(inbox.path))
+        arrivals.append(_in_waves(table, order, waves, folder / f"before-{inbox.name}"))
+    for number, together in enumerate(zip_longest(*arrivals)):
+        for wave, inbox in zip(together, inboxes, strict=True):
+            if wave:
+                wave.move_to(inbox / f"wave-{number}")
+        start_job(*streams, output).awaitTermination()
+    return output
+
+
+def _in_waves(table: DataFrame, order: str, waves: int, waiting: Location) -> list[Location]:
+    """Write the table as one folder per wave."""
     cases = [f"WHEN {part} THEN {i}" for i, part in enumerate(wave_filters(table, order, waves))]
     numbered = extend(table, __wave=f"CASE {' '.join(cases)} END")
     numbered.write.partitionBy("__wave").parquet(waiting.path)
-    arrivals = [wave for i in range(waves) if (wave := waiting / f"__wave={i}").exists()]
-    if not arrivals:
-        # One empty batch lets the job create its empty tables.
-        arrivals = [waiting / "empty"]
-        table.write.parquet(arrivals[0].path)
-
-    inbox.make_folder()
-    stream = arriving_files(spark, table.schema).parquet(inbox.path)
-    partitions = int(spark.conf.get(_PARTITIONS_SETTING))
-    if is_small(table):
-        # Adaptive execution never merges the partitions of a stream's state or of a cached batch.
-        partitions = min(partitions, spark.sparkContext.defaultParallelism)
-    with with_settings(spark, {_PARTITIONS_SETTING: partitions}):
-        for number, wave in enumerate(arrivals):
-            wave.move_to(inbox / f"wave-{number}")
-            start_job(stream, output).awaitTermination()
-    return output
+    if filled := [wave for i in range(waves) if (wave := waiting / f"__wave={i}").exists()]:
+        return filled
+    # One empty batch lets the job create its empty tables.
+    table.write.parquet((waiting / "empty").path)
+    return [waiting / "empty"]

@@ -5,10 +5,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgersieve.functions import money
 from ledgersieve.functions.sql import named
+from ledgersieve.operators.skew import matching
 from ledgersieve.operators.totals import account_day_totals
 from ledgersieve.operators.validation import validate_in_arrival_order
 from ledgersieve.policy import SHIPPED, Policy
-from ledgersieve.sources.stored_table import StoredTable
+from ledgersieve.sources.results import saved_form
+from ledgersieve.sources.tally import Tally
 from ledgersieve.streaming import batches
 
 _ACCOUNT_DAY = ["account_id", "tx_date"]
@@ -27,8 +29,7 @@ def start_day_totals(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         totals = _totals(batch.sparkSession, output)
         if batches.is_new(totals, batch_id):
-            with batches.cached(account_day_totals(batch)) as arrived:
-                totals.merge(arrived, _ACCOUNT_DAY, _COMBINE, batch_id=batch_id)
+            totals.append(account_day_totals(batch), batch_id=batch_id)
 
     return batches.start(transactions, output, apply_batch, every)
 
@@ -52,24 +53,25 @@ def start_daily_limit(
         totals = _totals(batch.sparkSession, output)
         if not batches.is_new(totals, batch_id):
             return
+        arrived = account_day_totals(batch)
 
         def judge() -> DataFrame:
-            opening = totals.read(days) if days else None
-            return validate_in_arrival_order(batch, policy, opening=opening, reasons=False)
+            opening = None
+            if days := totals.touched_by(arrived):
+                opening = totals.fold(matching(totals.partial_rows(days), arrived, _ACCOUNT_DAY))
+            return saved_form(validate_in_arrival_order(batch, policy, opening=opening))
 
-        with batches.cached(account_day_totals(batch)) as arrived:
-            days = totals.touched_by(arrived)
-            # Verdicts go first, so that after a stop the totals are still the opening ones.
-            batches.append_once(batch.sparkSession, f"{output}/verdicts", batch_id, judge)
-            totals.merge(arrived, _ACCOUNT_DAY, _COMBINE, touched=days, batch_id=batch_id)
+        # Verdicts go first, so that after a stop the totals are still the opening ones.
+        batches.append_once(batch.sparkSession, f"{output}/verdicts", batch_id, judge)
+        totals.append(arrived, batch_id=batch_id)
 
     return batches.start(transactions, output, apply_batch, every)
 
 
 def read_verdicts(spark: SparkSession, output: str) -> DataFrame:
-    """The transactions judged so far, each with the total that it was judged by."""
+    """The transactions judged so far, each with its reasons and the total that it was judged by."""
     return batches.read_appended(spark, f"{output}/verdicts")
 
 
-def _totals(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, f"{output}/day_totals", "tx_date")
+def _totals(spark: SparkSession, output: str) -> Tally:
+    return Tally(spark, f"{output}/day_totals", _ACCOUNT_DAY, _COMBINE, "tx_date")

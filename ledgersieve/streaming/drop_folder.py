@@ -1,31 +1,33 @@
-"""Watching a drop folder, and validating each new CSV file once, as a batch of its own.
+"""Watching a drop folder for CSV files: judging each on its own, or all of them together.
 
-Spark's file source skips files of zero bytes, which cannot be told from uploads that have not
-begun. A sender marks a delivery without records by a header or an empty line.
+A name is processed once. Of all its deliveries that are waiting, the one with the lowest number
+counts, and later ones are ignored. Files must appear whole, and one of zero bytes has no records.
+Cells under any header but the twelve fields are kept in the list ``extras``.
+
+With ``archive``, Spark moves processed files to that folder, which keeps the listing short.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgersieve.functions import clock, parsing
 from ledgersieve.functions.sql import extend, named
+from ledgersieve.jobs.upkeep import merge_results
 from ledgersieve.operators.validation import validate
 from ledgersieve.policy import SHIPPED, Policy
 from ledgersieve.schema import FIELDS
-from ledgersieve.session import LISTING_TASKS_SETTING, with_settings
-from ledgersieve.sizing import pinned
+from ledgersieve.session import LISTING_TASKS_SETTING, session_with
 from ledgersieve.sources.archive import unpack_deliveries
-from ledgersieve.sources.csv_files import file_identity, read_csv_files
+from ledgersieve.sources.csv_files import RECORD_ORDER, file_identity, read_csv_files
+from ledgersieve.sources.listing import list_files
 from ledgersieve.sources.results import saved_form
 from ledgersieve.sources.stored_table import StoredTable
-from ledgersieve.storage import literal_path, require_outside, scratch_folder
+from ledgersieve.storage import literal_path, require_outside, scratch_folder, staged
 from ledgersieve.streaming import batches
 
-# Bounds the list of a batch's files, which is collected and broadcast.
-_FILES_PER_BATCH = 10_000
-
 _LOG_COUNTS = {
     "n_records": "count(validation_status)",
     "approved": "count_if(validation_status = 'APPROVED')",
@@ -40,41 +42,29 @@ def start_watching(
     folder: str,
     output: str,
     policy: Policy = SHIPPED,
-    columns: Sequence[str] = FIELDS,
     every: str | None = None,
+    archive: str | None = None,
 ) -> StreamingQuery:
-    """Append the results of each new file's records, and log the file with its counts.
+    """Append each new file's results, and log it with its counts. Totals stay within a file."""
 
-    Day totals do not cross files. A name is processed once: of several deliveries in one batch the
-    lowest number counts, and later ones are ignored.
-    """
-    require_outside(spark, output, folder)
-
-    def apply_batch(arrived: DataFrame, batch_id: int) -> None:
-        session = arrived.sparkSession
-        log = StoredTable(session, f"{output}/log")
+    def apply_batch(files: DataFrame, batch_id: int) -> None:
+        log = StoredTable(files.sparkSession, f"{output}/log")
         if not batches.is_new(log, batch_id):
             return
-        files = _unprocessed(arrived, log)
 
         def judge() -> DataFrame:
-            paths = [literal_path(row.file_path) for row in files.collect()]
-            records = read_csv_files(session, paths, columns).drop("record_text")
+            records = _records_of(files)
             judged = validate(
                 records, policy, order=["record_no"], within=["file_name"], unreadable="malformed"
             )
             return saved_form(judged.drop("file_path", "malformed"))
 
-        results = batches.append_once(session, f"{output}/results", batch_id, judge)
+        results = batches.append_once(files.sparkSession, f"{output}/results", batch_id, judge)
         statuses = results.select("file_name", "validation_status")
         every_file = statuses.union(files.select("file_name", F.lit(None)))
         log.append(every_file.groupBy("file_name").agg(*named(**_LOG_COUNTS)), batch_id=batch_id)
 
-    # Only the listing is streamed. The contents go through the reader that can split large files.
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    source = batches.arriving_files(spark, schema).option("maxFilesPerTrigger", _FILES_PER_BATCH)
-    listing = source.load(folder, "binaryFile").select(*named(file_path="_metadata.file_path"))
-    return batches.start(listing, output, apply_batch, every)
+    return _watch(spark, folder, output, apply_batch, every, archive)
 
 
 def read_file_log(spark: SparkSession, output: str) -> DataFrame:
@@ -90,29 +80,89 @@ def read_file_results(spark: SparkSession, output: str) -> DataFrame:
     return batches.read_appended(spark, f"{output}/results")
 
 
+def start_folder_results(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    policy: Policy = SHIPPED,
+    every: str | None = None,
+    archive: str | None = None,
+) -> StreamingQuery:
+    """Keep one results table of all files. Day totals cross files, and late records revise it."""
+
+    def apply_batch(files: DataFrame, batch_id: int) -> None:
+        table = _folder_results(files.sparkSession, output)
+        if batches.is_new(table, batch_id):
+            new = staged(_dated(_records_of(files)))
+            merge_results(table, new, lambda rows: _judged(rows, policy), batch_id=batch_id)
+
+    return _watch(spark, folder, output, apply_batch, every, archive)
+
+
+def read_folder_results(spark: SparkSession, output: str) -> DataFrame:
+    """The current results of all files, in the saved form that the reports read."""
+    table = _folder_results(spark, output)
+    if table.exists:
+        return table.read()
+    no_files = spark.range(0).select(*named(file_path="string(id)"))
+    return _judged(_dated(_records_of(no_files)), SHIPPED)
+
+
 def replay_deliveries(
-    deliveries: DataFrame, columns: Sequence[str] = FIELDS, waves: int = 3
+    deliveries: DataFrame,
+    start_job: Callable[[SparkSession, str, str], StreamingQuery],
+    waves: int = 3,
 ) -> str:
     """Drop archived deliveries into a watched folder, oldest first; returns the output folder."""
     spark = deliveries.sparkSession
+    session = session_with(spark, {LISTING_TASKS_SETTING: spark.sparkContext.defaultParallelism})
     scratch = scratch_folder(spark, "replay")
     folder, output = f"{scratch}/inbox", f"{scratch}/output"
-    # Spark takes files by the time they were written. Only a wave that fits in one batch is sure
-    # to be taken by delivery number, so a large archive gets more waves.
-    waves = max(waves, 2 * deliveries.count() // _FILES_PER_BATCH + 1)
-    with with_settings(spark, {LISTING_TASKS_SETTING: spark.sparkContext.defaultParallelism}):
-        for wave in batches.wave_filters(deliveries, "file_id", waves):
-            unpack_deliveries(deliveries.where(wave), folder)
-            start_watching(spark, folder, output, columns=columns).awaitTermination()
+    for wave in batches.wave_filters(deliveries, "file_id", waves):
+        unpack_deliveries(deliveries.where(wave), folder)
+        start_job(session, folder, output).awaitTermination()
     return output
 
 
-def _unprocessed(arrived: DataFrame, log: StoredTable) -> DataFrame:
-    identified = extend(arrived, **file_identity("file_path"))
-    first = named(file_path="min(struct(file_id, file_path)).file_path")
-    files = pinned(identified.groupBy("file_name").agg(*first))
-    if not log.exists:
-        return files
-    # The log is only scanned: the batch's few names go to it, and the matches come back.
-    known = log.read().join(F.broadcast(files), "file_name", "left_semi").select("file_name")
-    return pinned(files.join(F.broadcast(known), "file_name", "left_anti"))
+def _watch(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    process: Callable[[DataFrame, int], None],
+    every: str | None,
+    archive: str | None,
+) -> StreamingQuery:
+    """Call ``process`` with the new files whenever some appear; a replay gets the same ones."""
+    require_outside(spark, output, folder)
+
+    def apply_batch(arrived: DataFrame, batch_id: int) -> None:
+        taken = StoredTable(arrived.sparkSession, f"{output}/files")
+        if batches.is_new(taken, batch_id):
+            # The batch itself has no row for an empty file, so the folder is listed.
+            waiting = extend(list_files(arrived.sparkSession, folder), **file_identity("file_path"))
+            if taken.exists:
+                waiting = waiting.join(taken.read().select("file_name"), "file_name", "left_anti")
+            first = named(file_path="min(struct(file_id, file_path)).file_path")
+            taken.append(waiting.groupBy("file_name").agg(*first), batch_id=batch_id)
+        process(taken.last_written(), batch_id)
+
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    source = batches.arriving_files(spark, schema, archive).load(folder, "binaryFile")
+    return batches.start(source.select("path"), output, apply_batch, every)
+
+
+def _records_of(files: DataFrame) -> DataFrame:
+    paths = [literal_path(row.file_path) for row in files.collect()]
+    return read_csv_files(files.sparkSession, paths, FIELDS, extras=True).drop("record_text")
+
+
+def _dated(records: DataFrame) -> DataFrame:
+    return extend(records, tx_date=clock.utc_date(parsing.instant("timestamp")))
+
+
+def _judged(records: DataFrame, policy: Policy) -> DataFrame:
+    return saved_form(validate(records, policy, order=RECORD_ORDER, unreadable="malformed"))
+
+
+def _folder_results(spark: SparkSession, output: str) -> StoredTable:
+    return StoredTable(spark, f"{output}/results", "coalesce(string(tx_date), 'undated')")

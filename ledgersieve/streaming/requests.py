@@ -19,6 +19,7 @@ from ledgersieve.policy import SHIPPED, Policy
 from ledgersieve.sources.json_requests import distinct_requests
 from ledgersieve.sources.results import as_documents
 from ledgersieve.sources.stored_table import StoredTable
+from ledgersieve.sources.tally import Tally
 from ledgersieve.streaming import batches
 
 _REQUEST = ("request_id", "received_at")
@@ -80,20 +81,22 @@ def start_health_metrics(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         verdicts = _append_unseen(batch, batch_id, f"{output}/verdicts", judge)
-        # A few rows per hour stay small for centuries, so they need no partitions.
-        metrics = StoredTable(batch.sparkSession, f"{output}/metrics")
+        metrics = _metrics(batch.sparkSession, output)
         if batches.is_new(metrics, batch_id):
-            combine = {name: f"sum({name})" for name in _HEALTH_COUNTS}
-            counts = _hourly_counts(verdicts.last_written(), policy)
-            metrics.merge(counts, ["hour_start", "rule_id"], combine, batch_id=batch_id)
+            metrics.append(_hourly_counts(verdicts.last_written(), policy), batch_id=batch_id)
 
     return batches.start(requests, output, apply_batch, every)
 
 
 def read_health_metrics(spark: SparkSession, output: str) -> DataFrame:
     """The metrics so far: a row per UTC hour with requests and per rule, with its rate."""
-    metrics = StoredTable(spark, f"{output}/metrics").read()
-    return extend(metrics, violation_rate="violations / requests")
+    return extend(_metrics(spark, output).read(), violation_rate="violations / requests")
+
+
+def _metrics(spark: SparkSession, output: str) -> Tally:
+    """A few rows per hour stay small for centuries, so they need no partitions."""
+    combine = {name: f"sum({name})" for name in _HEALTH_COUNTS}
+    return Tally(spark, f"{output}/metrics", ["hour_start", "rule_id"], combine)
 
 
 def _append_unseen(

@@ -51,6 +51,15 @@ def test_work_on_single_rows_needs_no_shuffle_and_no_python(spark, sample, plan_
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize(
+    "query", [profiles.amount_percentiles_approx, profiles.column_quality_approx]
+)
+def test_sketches_keep_the_scans_tasks_and_merge_in_two_levels(spark, sample, plan_of, query):
+    plan = plan_of(query(spark, sample))
+    assert shuffles(plan) == 2
+    assert "Coalesce" not in plan
+
+
 def test_a_rule_reads_only_its_own_columns(spark, sample, plan_of):
     plan = plan_of(screening.rule_currency(spark, sample), "formatted")
     assert "ReadSchema: struct<ingest_seq:bigint,transaction_id:string,currency:string>" in plan

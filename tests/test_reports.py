@@ -77,11 +77,14 @@ def test_published_reports_are_complete_ordered_and_replaced_on_a_rerun(spark, t
     assert (empty.num_rows, empty.num_columns) == (0, 5)
 
 
-def test_too_many_categories_cost_only_the_wide_table(spark, tmp_path, caplog):
+def test_the_wide_table_goes_on_in_groups_of_columns_and_replaces_the_old_one(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.pivotMaxValues", "2")
-    rows = transactions(session, *({"merchant_category": name} for name in "abc"))
-    published = publish.publish_reports(saved_form(validate(rows)), str(tmp_path))
-    assert published["rejection_rate_long"].count() == 3
-    assert "rejection_rate_pivot" not in published
-    assert "no wide table" in caplog.text
+    for categories in ("z", "abc"):
+        rows = transactions(session, *({"merchant_category": name} for name in categories))
+        publish.publish_reports(saved_form(validate(rows)), str(tmp_path))
+    groups = sorted((tmp_path / "rejection_rate_pivot").iterdir())
+    assert [pq.read_table(group).to_pylist() for group in groups] == [
+        [{"transaction_type": "PAYMENT", "a": 0.0, "b": 0.0}],
+        [{"transaction_type": "PAYMENT", "c": 0.0}],
+    ]

@@ -7,6 +7,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from ledgersieve.operators import accepted_only
 from ledgersieve.operators.accepted_only import validate_accepted_only
 from ledgersieve.operators.order_statistics import percentiles
 from ledgersieve.operators.recent_counts import with_recent_count
@@ -72,6 +73,16 @@ def test_only_a_table_that_proves_small_is_broadcast(cramped):
     assert rows_of(broadcastable(cramped.range(10_000).where("id < 1"))) == [(0,)]
 
 
+def test_a_very_compressible_table_is_counted_and_not_guessed(spark, tmp_path):
+    spark.range(0, 3_000_000, 1, 1).selectExpr("'one' AS key", "id DIV 1000 AS at").write.parquet(
+        str(tmp_path / "rows")
+    )
+    table = spark.read.parquet(str(tmp_path / "rows"))
+    assert sum(file.stat().st_size for file in (tmp_path / "rows").iterdir()) < 100_000
+    assert Slices(table, ["key"], ["at"]).any_hot
+    assert broadcastable(table) is None
+
+
 def test_percentiles_equal_numpy(any_session):
     chance = random.Random(4)
     groups = {
@@ -114,3 +125,17 @@ def test_only_accepted_amounts_use_up_the_limit_on_a_hot_day(any_session):
         spent += amount * fits
     rows = transactions(any_session, *({"amount": amount / 100} for amount in cents))
     assert values(validate_accepted_only(rows), "spent_before", "validation_status") == wanted
+
+
+def test_rows_enter_python_only_from_their_days_first_overflow(spark, monkeypatch):
+    walked, walk = [], accepted_only._walk
+
+    def spy(rows, *args, **options):
+        walked.extend(values(rows, "ingest_seq"))
+        return walk(rows, *args, **options)
+
+    monkeypatch.setattr(accepted_only, "_walk", spy)
+    amounts = ({"amount": amount} for amount in (30_000.0, 10_000.0, 15_000.0, 5.0))
+    rows = transactions(spark, *amounts, *[{"account_id": "modest"}] * 20)
+    assert values(validate_accepted_only(rows), "spent_before")[:4] == [0, 30_000, 40_000, 40_000]
+    assert walked == [2, 3]

@@ -5,8 +5,10 @@ from pathlib import Path
 import pytest
 
 from ledgersieve import storage
+from ledgersieve.session import session_with
 from ledgersieve.sources.results import read_results_table
-from ledgersieve.sources.stored_table import StoredTable, day_order
+from ledgersieve.sources.stored_table import KEPT_VERSIONS_SETTING, StoredTable, day_order
+from ledgersieve.sources.tally import Tally
 from tests.support import frame, rows_of
 
 SCHEMA = "day string, n bigint"
@@ -47,18 +49,31 @@ def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     assert storage.scratch_folder(spark, "test").startswith(shared)
 
 
-def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), "day")
-    table.merge(frame(spark, SCHEMA, [("mon", 1), ("tue", 2)]), ["day"], {"n": "sum(n)"}, step=1)
-    before, snapshot = dict(table.partitions), table.read()
-    table.merge(frame(spark, SCHEMA, [("tue", 5), ("wed", 3)]), ["day"], {"n": "sum(n)"}, step=2)
+def test_a_tally_folds_its_updates_and_rewrites_only_crowded_partitions(spark, tmp_path):
+    table = Tally(spark, str(tmp_path), ["day"], {"n": "sum(n)"}, "day")
+    table.append(frame(spark, SCHEMA, [("mon", 1), ("tue", 2)]), step=1)
+    snapshot = table.read()
+    table.append(frame(spark, SCHEMA, [("tue", 5), ("wed", 3)]), step=2)
+    assert sorted(rows_of(table.read())) == [("mon", 1), ("tue", 7), ("wed", 3)]
+    before = dict(table.partitions)
+    table.compact(max_folders=1)
 
     reopened = StoredTable(spark, str(tmp_path))
     assert sorted(rows_of(reopened.read())) == [("mon", 1), ("tue", 7), ("wed", 3)]
     assert reopened.notes == {"step": 2}
     assert reopened.partitions["mon"] == before["mon"]
     assert sorted(rows_of(snapshot)) == [("mon", 1), ("tue", 2)]
-    assert reopened.unused_folders() == [str(tmp_path / before["tue"][0])]
+    assert reopened.unused_folders() == [str(tmp_path / folder) for folder in before["tue"]]
+
+
+def test_retention_removes_only_superseded_folders_written_under_it(spark, tmp_path):
+    StoredTable(spark, str(tmp_path)).append(frame(spark, SCHEMA, [("before", 0)]))
+    table = StoredTable(session_with(spark, {KEPT_VERSIONS_SETTING: 2}), str(tmp_path))
+    for n in range(1, 5):
+        table.replace(table.partitions, frame(spark, SCHEMA, [("mon", n)]))
+    left = spark.read.parquet(str(tmp_path / "data" / "*"))
+    assert sorted(rows_of(left)) == [("before", 0), ("mon", 3), ("mon", 4)]
+    assert spark.conf.get(KEPT_VERSIONS_SETTING, None) is None
 
 
 def test_of_two_writers_the_second_fails_and_changes_nothing(spark, tmp_path):
