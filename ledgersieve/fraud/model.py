@@ -1,29 +1,29 @@
 """The fraud scorecard: training, saving, loading and scoring.
 
 The model is logistic. Each trait of a transaction has a few levels, each level has a weight, and
-the weights add up to the log odds of fraud. All traits come from the transaction alone, so scoring
-is one expression that needs no shuffle and serves tables and streams alike.
+the weights add up to the log odds of fraud. Merchant categories can be any number, so their weights
+are a table that Spark computes and joins. All traits come from the transaction alone, so scoring
+serves tables and the batches of a stream alike.
 """
 
 import json
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, field
 from typing import Self
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgersieve.fraud import logistic
 from ledgersieve.fraud.features import warning_signs
-from ledgersieve.functions.sql import extend, is_in, literal, named, quoted
+from ledgersieve.functions.sql import extend, literal, named, quoted
 from ledgersieve.operators.normalize import typed, with_typed_values
-from ledgersieve.storage import Location
+from ledgersieve.operators.skew import lookup
+from ledgersieve.storage import Location, staged
 
-# The commonest merchant categories get a weight each; all others share one level. With the other
-# traits this allows for some 130,000 combinations at most.
-_CATEGORIES = 32
+# A category's weight is drawn towards 0 as if so many more rows of each label had met expectations.
+_CATEGORY_PRIOR = 10
 
 # The weights of the number of warning signs and of the amount's size are nearly free, while each
 # level's own is held back. With few labels the score thus stays simple instead of fitting noise.
@@ -32,52 +32,79 @@ _LEVEL_PENALTY = 10.0
 
 _CATEGORY = f"lower({typed('merchant_category')})"
 _AMOUNT = typed("amount")
+_LABEL = typed("is_flagged")
+_CATEGORY_WEIGHTS = "category string, weight double"
 
 
 @dataclass(frozen=True)
 class Scorecard:
-    """The log odds of fraud: an intercept, and per trait the weight of each level that has one."""
+    """The log odds of fraud: an intercept, each trait's weights, and each category's weight."""
 
     intercept: float
     weights: dict[str, dict[str, float]]
+    categories: DataFrame = field(compare=False)
 
     @classmethod
     def train(cls, transactions: DataFrame) -> Self:
         """Learn from the labelled rows. Unless both labels occur, every score will be the same."""
-        rows = with_typed_values(transactions).where(f"{typed('is_flagged')} IS NOT NULL")
-        traits = _traits(_commonest_categories(rows))
-        levels = rows.select(*named(**traits, is_flagged=typed("is_flagged")))
-        counts = logistic.label_counts(levels, list(traits))
+        rows = with_typed_values(transactions).where(f"{_LABEL} IS NOT NULL")
+        traits = _traits()
+        counts = logistic.label_counts(rows.select(*named(**traits, is_flagged=_LABEL)), [*traits])
         if not logistic.has_both_labels(counts):
             flagged, labelled = counts["flagged"].sum(), counts["labelled"].sum()
-            return cls(math.log((flagged + 1) / (labelled - flagged + 1)), {})
-        return cls(*_fitted(counts, list(traits)))
+            no_categories = rows.sparkSession.createDataFrame([], _CATEGORY_WEIGHTS)
+            return cls(math.log((flagged + 1) / (labelled - flagged + 1)), {}, no_categories)
+        intercept, weights = _fitted(counts, list(traits))
+        expected = _with_score(extend(rows, __category_weight="0D"), intercept, weights)
+        return cls(intercept, weights, staged(_category_weights(expected)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a scorecard that ``save`` wrote."""
-        return cls(**json.loads(Location(spark, path).read_text()))
+        traits = json.loads(Location(spark, f"{path}/traits.json").read_text())
+        categories = spark.read.schema(_CATEGORY_WEIGHTS).parquet(f"{path}/categories")
+        return cls(**traits, categories=categories)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the scorecard as a new JSON file that an auditor can read."""
-        Location(spark, path).create_text(json.dumps(asdict(self), indent=2))
+        """Write a new folder: the categories as Parquet, the rest as JSON for an auditor."""
+        self.categories.write.parquet(f"{path}/categories")
+        traits = {"intercept": self.intercept, "weights": self.weights}
+        Location(spark, f"{path}/traits.json").create(json.dumps(traits, indent=2).encode())
 
     def score(self, transactions: DataFrame) -> DataFrame:
         """Add ``score``, the probability of fraud. It is never null and reads no label."""
-        traits = _traits(list(self.weights.get("category", ())))
-        levels = {f"__level_{trait}": traits[trait] for trait in self.weights}
-        log_odds = [literal(self.intercept)]
-        for trait, weights in self.weights.items():
-            kind = str if trait == "category" else int
-            table = ", ".join(f"{literal(kind(key))}, {literal(w)}" for key, w in weights.items())
-            log_odds.append(f"coalesce(try_element_at(map({table}), __level_{trait}), 0)")
-        score = f"1 / (1 + exp(-({' + '.join(log_odds)}))) AS score"
-        rows = extend(with_typed_values(transactions), **levels)
-        return rows.selectExpr(*map(quoted, transactions.columns), score)
-
-
-def _traits(categories: list[str]) -> dict[str, str]:
-    """SQL for each trait's level, never null: text for the category, else a small integer."""
+        rows = extend(with_typed_values(transactions), __category=_CATEGORY)
+        known = self.categories.toDF("__category", "__category_weight")
+        rows = lookup(rows, known, ["__category"], [typed("timestamp"), _AMOUNT], "left")
+        scored = _with_score(rows, self.intercept, self.weights)
+        return scored.selectExpr(*map(quoted, transactions.columns), "__score AS score")
+
+
+def _with_score(
+    rows: DataFrame, intercept: float, weights: dict[str, dict[str, float]]
+) -> DataFrame:
+    """Add ``__score`` to rows with typed values and their ``__category_weight``."""
+    traits = _traits()
+    log_odds = [literal(intercept), "coalesce(__category_weight, 0)"]
+    for trait, by_level in weights.items():
+        table = ", ".join(f"{literal(int(level))}, {literal(w)}" for level, w in by_level.items())
+        log_odds.append(f"coalesce(try_element_at(map({table}), __level_{trait}), 0)")
+    levels = extend(rows, **{f"__level_{trait}": traits[trait] for trait in weights})
+    return extend(levels, __score=f"1 / (1 + exp(-({' + '.join(log_odds)})))")
+
+
+def _category_weights(scored: DataFrame) -> DataFrame:
+    """Per category, the log of its odds of fraud over the odds that its other traits predict."""
+
+    def log_ratio(seen: str, expected: str) -> str:
+        return f"ln((count_if({seen}) + {_CATEGORY_PRIOR}) / (sum({expected}) + {_CATEGORY_PRIOR}))"
+
+    weight = f"{log_ratio(_LABEL, '__score')} - {log_ratio(f'NOT {_LABEL}', '1 - __score')}"
+    return scored.groupBy(*named(category=_CATEGORY)).agg(*named(weight=f"round({weight}, 8)"))
+
+
+def _traits() -> dict[str, str]:
+    """SQL for each trait's level: a small integer, never null."""
     flags = {
         **warning_signs(),
         "new_account": f"{typed('account_age_days')} < 30",
@@ -87,7 +114,6 @@ def _traits(categories: list[str]) -> dict[str, str]:
         **{name: f"IF({condition}, 1L, 0L)" for name, condition in flags.items()},
         "amount_band": f"floor(2 * log10(least(greatest({_AMOUNT}, 1), 1e6)))",
         "count_band": f"floor(log2(least(greatest({typed('daily_tx_count')}, 1), 256)) / 2)",
-        "category": f"IF({is_in(_CATEGORY, categories)}, {_CATEGORY}, '')",
     }
 
 
@@ -108,8 +134,3 @@ def _fitted(counts: pd.DataFrame, traits: list[str]) -> tuple[float, dict[str, d
     for (trait, level), weight in zip(levels, (points @ fitted).tolist(), strict=True):
         weights[trait][str(level)] = weight
     return intercept, weights
-
-
-def _commonest_categories(rows: DataFrame) -> list[str]:
-    counts = rows.groupBy(*named(category=_CATEGORY)).count().where("category IS NOT NULL")
-    return [row.category for row in counts.orderBy(F.desc("count"), "category").take(_CATEGORIES)]

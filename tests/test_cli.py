@@ -90,8 +90,8 @@ def test_stored_tables_from_parquet(run, spark, data_root, tmp_path):
 
 def test_train_and_score(run, data_root, tmp_path):
     history = data_root / "sf0.001" / "bank_transactions.parquet"
-    run("train", history, tmp_path / "model.json")
-    run("score", history, tmp_path / "scored", "--model", tmp_path / "model.json")
+    run("train", history, tmp_path / "model")
+    run("score", history, tmp_path / "scored", "--model", tmp_path / "model")
     scores = pq.read_table(tmp_path / "scored")["score"]
     assert (len(scores), scores.null_count) == (pq.read_metadata(history).num_rows, 0)
 

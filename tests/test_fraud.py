@@ -30,14 +30,21 @@ def test_a_saved_scorecard_scores_like_the_trained_one(spark, tmp_path):
     risky = {"merchant_category": "it's risky", "is_flagged": True}
     rows = transactions(spark, *[risky] * 40, *[{}] * 160, dict.fromkeys(["amount", "timestamp"]))
     trained = Scorecard.train(rows)
-    trained.save(spark, str(tmp_path / "model.json"))
-    loaded = Scorecard.load(spark, str(tmp_path / "model.json"))
+    trained.save(spark, str(tmp_path / "model"))
+    loaded = Scorecard.load(spark, str(tmp_path / "model"))
     scores = values(loaded.score(rows.drop("is_flagged")), "score")
     assert loaded == trained
     assert scores[0] > 0.5 > scores[40] > 0
     assert 0 < scores[-1] < 1
 
 
+def test_a_rare_risky_category_among_many_gets_its_own_weight(spark):
+    common = ({"merchant_category": f"c{i % 60}", "is_flagged": i < 120} for i in range(1200))
+    rows = transactions(spark, *[{"merchant_category": "rare", "is_flagged": True}] * 12, *common)
+    scores = values(Scorecard.train(rows).score(rows), "score")
+    assert scores[0] > 2 * max(scores[12:])
+
+
 @pytest.mark.parametrize("label", [True, False, None])
 def test_without_both_labels_all_scores_are_equal(spark, label):
     rows = transactions(spark, {"is_flagged": label}, {"is_flagged": label, "country_code": "CU"})
