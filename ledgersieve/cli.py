@@ -13,11 +13,13 @@ from ledgersieve.session import get_session
 from ledgersieve.sizing import reusable
 from ledgersieve.sources import results as saved
 from ledgersieve.sources.policies import POLICY_VARIABLE, current_version, load_policy
+from ledgersieve.sources.stored_table import StoredTable
 from ledgersieve.sources.tables import SCHEMAS
 from ledgersieve.storage import save_table
 from ledgersieve.streaming import accounts, alerts, batches, daily_limit, drop_folder, requests
+from ledgersieve.streaming.review_cases import start_review_cases
 
-_RESULTS_SCHEMA = f"{SCHEMAS['bank_transactions']}, validation_status string"
+_RESULTS_SCHEMA = f"{SCHEMAS['bank_transactions']}, validation_status string, violated_rules string"
 
 # Each stream job on Parquet input: its schema, how it starts, and whether it applies a policy.
 _STREAMS = {
@@ -82,6 +84,11 @@ def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
     upkeep.apply_deliveries(spark.read.parquet(args.input), args.output, load_policy(args.policy))
 
 
+def _edition(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply a Parquet table's new deliveries, and publish that edition of the reports."""
+    publish.publish_edition(spark.read.parquet(args.input), args.output, load_policy(args.policy))
+
+
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge saved Parquet results into one current row per transaction id."""
     upkeep.upsert_latest(saved.read_results_table(spark, args.input), args.output)
@@ -94,7 +101,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Train a fraud scorecard on a Parquet table, and save it as a new JSON file."""
+    """Train a fraud scorecard on a Parquet table, and save it as a new folder."""
     Scorecard.train(spark.read.parquet(args.input)).save(spark, args.output)
 
 
@@ -105,20 +112,30 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate each new CSV file in a drop folder."""
+    start = drop_folder.start_folder_results if args.one_table else drop_folder.start_watching
     policy = load_policy(args.policy)
-    query = drop_folder.start_watching(spark, args.input, args.output, policy, every=args.every)
-    query.awaitTermination()
+    start(spark, args.input, args.output, policy, args.every, args.archive).awaitTermination()
+
+
+def _cases(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the review queue on the Parquet results and decisions that appear in two folders."""
+    results = batches.arriving_files(spark, _RESULTS_SCHEMA, args.archive).parquet(args.input)
+    log = batches.arriving_files(spark, SCHEMAS["review_decisions"], args.archive)
+    decisions = log.parquet(args.decisions)
+    start_review_cases(results, decisions, args.output, args.every).awaitTermination()
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the Parquet files that appear in a folder."""
     schema, start, applies_policy = _STREAMS[args.job]
-    source = batches.arriving_files(spark, schema).parquet(args.input)
+    source = batches.arriving_files(spark, schema, args.archive).parquet(args.input)
     options = {"policy": load_policy(args.policy)} if applies_policy else {}
     start(source, args.output, every=args.every, **options).awaitTermination()
 
 
 def _saved_results(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if (stored := StoredTable(spark, args.input)).exists:
+        return stored.read()
     if args.format == "parquet":
         return saved.read_results_table(spark, args.input)
     text = saved.read_results_csv(spark, args.input)
@@ -139,9 +156,7 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     validate = add("validate", _validate, policy=True)
-    validate.add_argument(
-        "--order", nargs="+", default=["ingest_seq"], help="unique Parquet columns that settle ties"
-    )
+    validate.add_argument("--order", nargs="+", help="unique Parquet columns that settle ties")
     validate.add_argument("--missing", nargs="+", default=[], help="CSV cells that mean no value")
     for command in (validate, add("report", _report), add("analyze", _analyze, policy=True)):
         command.add_argument("--format", choices=("csv", "parquet"), default="csv")
@@ -153,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     add("run", _run, policy=True)
     add("query", _query).add_argument("--name", choices=QUERIES, metavar="NAME", required=True)
     add("deliver", _deliver, policy=True)
+    add("edition", _edition, policy=True)
     add("upsert", _upsert)
     add("backfill", _backfill).add_argument("--environment", default="production")
     add("train", _train)
@@ -160,6 +176,11 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = add("stream", _stream, policy=True)
     stream.add_argument("--job", choices=_STREAMS, required=True)
-    for command in (stream, add("watch", _watch, policy=True)):
+    watch = add("watch", _watch, policy=True)
+    watch.add_argument("--one-table", action="store_true", help="let day totals cross files")
+    cases = add("cases", _cases)
+    cases.add_argument("--decisions", required=True, help="the folder of the reviewers' log")
+    for command in (stream, watch, cases):
+        command.add_argument("--archive", help="a folder to which processed files move")
         command.add_argument("--every", help="such as '1 minute'; else stop when input runs out")
     return parser

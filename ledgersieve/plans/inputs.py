@@ -29,6 +29,11 @@ def request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "validation_requests")
 
 
+def decision_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of the manual review desk."""
+    return read_table(spark, data_dir, "review_decisions")
+
+
 def policy_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored policy versions."""
     return read_table(spark, data_dir, "rule_policies")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgersieve.fraud.model import Scorecard
 from ledgersieve.jobs import publish, upkeep
 from ledgersieve.plans.inputs import (
-    CSV_COLUMNS,
+    decision_log,
     history,
     output,
     policy_table,
@@ -15,11 +15,12 @@ from ledgersieve.plans.inputs import (
 from ledgersieve.schema import VERDICT_COLUMNS
 from ledgersieve.sources.archive import with_full_names
 from ledgersieve.sources.policies import current_version
+from ledgersieve.sources.results import typed_results
 from ledgersieve.sources.stored_table import StoredTable
 from ledgersieve.sources.tables import read_table
 from ledgersieve.storage import staged
-from ledgersieve.streaming import accounts, alerts, daily_limit, drop_folder, requests
-from ledgersieve.streaming.batches import replay
+from ledgersieve.streaming import accounts, alerts, daily_limit, drop_folder, requests, review_cases
+from ledgersieve.streaming.batches import replay, replay_together
 
 _RUNS = 3
 _MOVEMENT_COLUMNS = ("ingest_seq", "account_id", "amount", "timestamp")
@@ -35,6 +36,14 @@ def incremental_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return StoredTable(spark, path).read().select(*kept)
 
 
+def incremental_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every edition of the four reports, when each week's deliveries are applied and published."""
+    folder = output(spark, "compliance")
+    for deliveries in upkeep.in_weeks(history(spark, data_dir)):
+        publish.publish_edition(deliveries, folder)
+    return publish.read_editions(spark, folder)
+
+
 def upsert_latest_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current result per transaction id, after merging the deliveries run by run."""
     folder = output(spark, "current")
@@ -125,5 +134,25 @@ def stream_account_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of a watched folder into which the CSV deliveries were dropped."""
     deliveries = read_table(spark, data_dir, "csv_files")
-    log = drop_folder.read_file_log(spark, drop_folder.replay_deliveries(deliveries, CSV_COLUMNS))
-    return with_full_names(log, deliveries)
+    folder = drop_folder.replay_deliveries(deliveries, drop_folder.start_watching)
+    return with_full_names(drop_folder.read_file_log(spark, folder), deliveries)
+
+
+def stream_folder_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one results table that a watched folder of the CSV deliveries leads to."""
+    deliveries = read_table(spark, data_dir, "csv_files")
+    folder = drop_folder.replay_deliveries(deliveries, drop_folder.start_folder_results)
+    return typed_results(drop_folder.read_folder_results(spark, folder)).select(
+        *("file_id", "record_no", "transaction_id"),
+        *("validation_status", "violated_rules", "violations", "extras"),
+    )
+
+
+def stream_review_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review cases, as the streams of results and of the reviewers' decisions leave them."""
+    judged = results(spark, data_dir).select(
+        "ingest_seq", "account_id", "validation_status", "violated_rules"
+    )
+    tables = [(judged, "ingest_seq"), (decision_log(spark, data_dir), "decision_id")]
+    folder = replay_together(tables, review_cases.start_review_cases)
+    return review_cases.read_review_cases(spark, folder)

@@ -10,7 +10,7 @@ from ledgersieve.plans.inputs_sql import (
     strip,
 )
 from ledgersieve.plans.profiles_sql import ACCOUNT_RISK_PROFILE
-from ledgersieve.plans.reporting_sql import REVIEW_FIGURES, TOP_REJECTED_ACCOUNTS
+from ledgersieve.plans.reporting_sql import FINAL_DECISIONS, REVIEW_FIGURES, TOP_REJECTED_ACCOUNTS
 from ledgersieve.plans.screening_sql import UNDER_LATEST_POLICY, VERDICT
 
 INCREMENTAL_VALIDATION = f"""{WITH_RESULTS}
@@ -78,3 +78,14 @@ SELECT *, (SELECT max("timestamp") FROM bank_transactions) AS anchor FROM ({TOP_
 """
 
 STREAM_ACCOUNT_RISK_PROFILE = ACCOUNT_RISK_PROFILE
+
+STREAM_REVIEW_CASES = f"""{WITH_RESULTS}
+SELECT ingest_seq, account_id, violated_rules, count(decision_id) AS decisions,
+    max(d.decided_at) AS decided_at,
+    CASE first(verdict ORDER BY d.decided_at DESC, decision_id DESC)
+        WHEN 'RELEASED' THEN 'APPROVED' WHEN 'DECLINED' THEN 'REJECTED' ELSE 'REVIEW'
+    END AS final_status,
+    count(DISTINCT verdict) = 2 AS overturned
+FROM results LEFT JOIN {FINAL_DECISIONS} AS d USING (ingest_seq)
+WHERE validation_status = 'REVIEW' GROUP BY 1, 2, 3
+"""

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgersieve.jobs import publish
 from ledgersieve.jobs.batch import validate_table
 from ledgersieve.operators import monitoring, period, reports
+from ledgersieve.operators.review_desk import queue_ageing
 from ledgersieve.operators.validation import validate
-from ledgersieve.plans.inputs import history, output, recent_results, results
+from ledgersieve.plans.inputs import decision_log, history, output, recent_results, results
 
 
 def trailing_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +52,11 @@ def review_queue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.publish_review_queue(validate(history(spark, data_dir)), output(spark, "queue"))
 
 
+def review_queue_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each day's cases wait for a decision, and how many wait for over 24 hours."""
+    return queue_ageing(results(spark, data_dir), decision_log(spark, data_dir))
+
+
 def daily_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's day that went over the limit, with the transaction that crossed it."""
     return monitoring.daily_limit_breaches(history(spark, data_dir))

@@ -1,6 +1,6 @@
 """DuckDB statements of what the reports, alerts and queues return."""
 
-from ledgersieve.plans.inputs_sql import FINITE_AMOUNT, WITH_RESULTS, WITH_TOTALS
+from ledgersieve.plans.inputs_sql import FINITE_AMOUNT, WITH_RESULTS, WITH_TOTALS, strip
 
 _LATEST = "(SELECT max(v_time) FROM typed)"
 
@@ -90,6 +90,33 @@ SELECT tx_date, count(*) AS cases,
 FROM results WHERE validation_status = 'REVIEW' GROUP BY ALL
 """
 
+FINAL_DECISIONS = f"""(
+    SELECT DISTINCT ingest_seq, decision_id, decided_at, upper({strip("outcome")}) AS verdict
+    FROM review_decisions WHERE decided_at IS NOT NULL AND verdict IN ('RELEASED', 'DECLINED')
+)"""
+
+REVIEW_QUEUE_AGEING = f"""{WITH_RESULTS}, cases AS (
+    SELECT tx_date, min(decided_at) IS NULL AS is_open,
+        greatest(
+            (SELECT max("timestamp") FROM typed), (SELECT max(decided_at) FROM review_decisions)
+        ) AS latest,
+        min(decided_at) AS decided, any_value("timestamp") AS opened
+    FROM results LEFT JOIN {FINAL_DECISIONS} USING (ingest_seq)
+    WHERE validation_status = 'REVIEW' GROUP BY ingest_seq, tx_date
+), waits AS (
+    SELECT *, greatest(epoch_us(coalesce(decided, latest)) - epoch_us(opened), 0) / 3.6e9 AS hours
+    FROM cases
+)
+SELECT tx_date, count(*) AS cases, count(*) FILTER (is_open) AS still_open,
+    count(*) FILTER (NOT is_open AND hours > 24) AS decided_late,
+    count(*) FILTER (is_open AND hours > 24) AS open_overdue,
+    count(*) FILTER (hours > 24) / count(*) AS missed_rate,
+    quantile_cont(hours, 0.5) FILTER (NOT is_open) AS p50_wait_hours,
+    quantile_cont(hours, 0.9) FILTER (NOT is_open) AS p90_wait_hours,
+    max(hours) FILTER (is_open) AS oldest_open_hours, max(latest) AS as_of
+FROM waits GROUP BY tx_date
+"""
+
 DAILY_LIMIT_BREACHES = f"""{WITH_TOTALS}
 SELECT account_id, tx_date, max(t.day_total) AS day_total, count(*) AS n_tx,
     first(ingest_seq ORDER BY v_time, ingest_seq) FILTER (t.day_total > 50000) AS crossing_seq,

@@ -1,14 +1,14 @@
 """Queries that apply the rules: one at a time, as a chain, and under other policies and totals."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgersieve.jobs.batch import validate_table
 from ledgersieve.operators import totals, validation, versions
-from ledgersieve.operators.normalize import typed
+from ledgersieve.operators.conversion import validate_converted
+from ledgersieve.plans.house_rules import large_bet, structuring
 from ledgersieve.plans.inputs import history, output, policy_table, raw_feed
-from ledgersieve.policy import SHIPPED, Action, Policy, Rule, Severity
-from ledgersieve.schema import VERDICT_COLUMNS
+from ledgersieve.policy import SHIPPED
+from ledgersieve.schema import FIELDS, VERDICT_COLUMNS
 from ledgersieve.sources.policies import current_version, policy_versions
 from ledgersieve.sources.results import saved_form
 from ledgersieve.sources.tables import read_table
@@ -108,33 +108,24 @@ def validate_with_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_custom_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's verdicts with two house rules added to the chain."""
-    results = validation.validate(history(spark, data_dir), _with_house_rules(), reasons=False)
+    policy = SHIPPED.with_rule(large_bet(), position=4).with_rule(structuring())
+    results = validation.validate(history(spark, data_dir), policy, reasons=False)
     return results.select("ingest_seq", *VERDICT_COLUMNS)
 
 
-def _with_house_rules() -> Policy:
-    amount = F.col(typed("amount"))
-    large_bet = Rule(
-        "CX-001",
-        Severity.CRITICAL,
-        Action.REVIEW,
-        condition=(F.upper(typed("merchant_category")) == "BETTING") & (amount > 1_000),
-        message="Bet above $1,000; manual review required",
-        field="merchant_category",
-        needs_day_total=False,
-    )
-    structuring = Rule(
-        "CX-002",
-        Severity.LOW,
-        Action.REJECT,
-        condition=(F.upper(typed("transaction_type")) == "DEPOSIT")
-        & (amount >= 8_000)
-        & (amount < 10_000),
-        message="Deposit just below the $10,000 reporting threshold",
-        field="amount",
-        needs_day_total=False,
+def validate_plain_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdicts on the history's twelve fields alone, without any column that orders them."""
+    plain = history(spark, data_dir).select(*FIELDS)
+    return validation.validate(plain, total_as="daily_accumulated_usd", reasons=False)
+
+
+def converted_daily_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history's verdicts with day totals in US dollars, and which ones that changes."""
+    rates = read_table(spark, data_dir, "exchange_rates")
+    return validate_converted(history(spark, data_dir), rates).select(
+        *("ingest_seq", "usd_per_unit", "amount_usd", "daily_accumulated_usd"),
+        *("validation_status", "violated_rules", "batch_status", "changed"),
     )
-    return SHIPPED.with_rule(large_bet, position=4).with_rule(structuring)
 
 
 def _screen(spark: SparkSession, data_dir: str, rule_id: str) -> DataFrame:

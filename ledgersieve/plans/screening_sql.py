@@ -8,6 +8,7 @@ from ledgersieve.plans.inputs_sql import (
     WITH_RESULTS,
     WITH_TOTALS,
     judged,
+    running_total,
     strip,
 )
 
@@ -180,3 +181,29 @@ _HOUSE_RULES = ((3, "CX-001", _LARGE_BET, True, False), (9, "CX-002", _STRUCTURI
 VALIDATE_CUSTOM_RULE = f"""{WITH_TOTALS}
 SELECT ingest_seq, {VERDICT} FROM {judged("totals", added=_HOUSE_RULES)}
 """
+
+VALIDATE_PLAIN_TABLE = f"""{WITH_HISTORY}, totals AS (
+    SELECT *, {running_total(f"v_time, {FIELD_LIST}, ingest_seq")} AS day_total FROM typed
+)
+SELECT {FIELD_LIST}, day_total AS daily_accumulated_usd, {VERDICT} FROM {judged("totals")}
+"""
+
+CONVERTED_DAILY_LIMIT = f"""{WITH_RESULTS}, rated AS (
+    SELECT *, if(v_currency = 'USD', 1, (
+        SELECT first(usd_per_unit ORDER BY rate_date DESC, rate_id DESC) FROM exchange_rates AS x
+        WHERE upper({strip("x.currency")}) = v_currency AND rate_date <= tx_date
+            AND isfinite(usd_per_unit) AND usd_per_unit > 0
+    )) AS rate FROM typed
+), priced AS (
+    SELECT *, CASE WHEN isinf(v_amount) THEN v_amount ELSE round(
+        v_amount::DECIMAL(22, 6) * coalesce(rate, 1)::DECIMAL(16, 10), 6)::DOUBLE END AS amount_usd
+    FROM rated
+), converted AS (
+    SELECT *, {running_total("v_time, ingest_seq")} AS day_total
+    FROM (SELECT * REPLACE (if(amount_usd > 0, amount_usd, 0) AS contribution) FROM priced)
+)
+SELECT ingest_seq, rate AS usd_per_unit, amount_usd, c.day_total AS daily_accumulated_usd,
+    c.validation_status, c.violated_rules, results.validation_status AS batch_status,
+    c.validation_status != results.validation_status AS changed
+FROM {judged("converted")} AS c JOIN results USING (ingest_seq)
+"""

@@ -1,11 +1,15 @@
 """Queries for those who tune the rules: what each one does, and what a change would do."""
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.operators import calibration, effectiveness, versions, what_if
 from ledgersieve.operators.accepted_only import validate_accepted_only
+from ledgersieve.operators.policy_audit import policy_changes
+from ledgersieve.plans.house_rules import STRUCTURING, structuring
 from ledgersieve.plans.inputs import history, policy_table, results
-from ledgersieve.sources.policies import policy_versions
+from ledgersieve.sources.policies import load_policy, policy_versions
 
 
 def status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,5 +105,20 @@ def accepted_only_daily_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.drop("violation_count", "rules_evaluated")
 
 
+def policy_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which threshold, list or switch each policy version changed, from what to what, and when."""
+    return policy_changes(policy_table(spark, data_dir))
+
+
+def custom_rule_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the structuring rule would newly reject under each of the policy files in ``trials``."""
+    trials = {}
+    for file in sorted((resources.files(__package__) / "trials").iterdir(), key=str):
+        with resources.as_file(file) as path:
+            policy = load_policy(str(path)).with_configured_rule(STRUCTURING, structuring)
+        trials[file.name.removesuffix(".yaml")] = policy
+    return versions.rule_trials(history(spark, data_dir), STRUCTURING, trials)
+
+
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return effectiveness.outcomes(results(spark, data_dir))

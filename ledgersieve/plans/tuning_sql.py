@@ -2,6 +2,7 @@
 
 from ledgersieve.plans.inputs_sql import (
     POSITIVE_AMOUNT,
+    SHIPPED_POLICY,
     STORED_POLICY,
     WITH_HISTORY,
     WITH_RESULTS,
@@ -207,3 +208,52 @@ SELECT ingest_seq, spent::DOUBLE AS spent_before, validation_status, violated_ru
     baseline_status AS batch_status
 FROM {judged("walked", f"spent + {exact('least(contribution, 60000)')}")}
 """
+
+
+def _changes_of(setting: str) -> str:
+    now, first = STORED_POLICY[setting], SHIPPED_POLICY[setting]
+    shown = "was::DOUBLE AS old_number, now::DOUBLE AS new_number, NULL AS added, NULL AS removed"
+    if first.startswith("["):
+        entry = "e" if setting in ("disabled_rules", "required_fields") else "upper(e)"
+        now, first = (f"list_sort(list_distinct([{entry} FOR e IN {x}]))" for x in (now, first))
+        shown = """NULL AS old_number, NULL AS new_number,
+            [e FOR e IN now IF e NOT IN was] AS added,
+            [e FOR e IN was IF e NOT IN now] AS removed"""
+    return f"""
+        SELECT policy_id, '{setting}' AS setting, environment, effective_from, previous_policy_id,
+            {shown}, superseded
+        FROM (
+            SELECT *, coalesce(lag(now) OVER versions, {first}) AS was,
+                lag(policy_id) OVER versions AS previous_policy_id,
+                coalesce(lead(effective_from) OVER versions = effective_from, false) AS superseded
+            FROM (SELECT *, {now} AS now FROM rule_policies)
+            WINDOW versions AS (PARTITION BY environment ORDER BY effective_from, policy_id)
+        ) WHERE was != now"""
+
+
+POLICY_CHANGE_AUDIT = " UNION ALL ".join(map(_changes_of, SHIPPED_POLICY))
+
+
+def _trial(name: str, types: str, low: int, high: int, disabled: str = "[]::VARCHAR[]") -> str:
+    condition = f"v_type IN ({types}) AND v_amount >= {low} AND v_amount < {high}"
+    added = ((8, "CX-002", condition, False, True),)
+    return f"""
+        SELECT '{name}' AS trial, count(*) FILTER (rules_evaluated = 9) AS reached,
+            count(*) FILTER ('CX-002' IN reported) AS violations,
+            count(*) FILTER (is_new) AS newly_rejected,
+            count(DISTINCT account_id) FILTER (is_new) AS accounts,
+            count(*) FILTER (is_new AND is_flagged) AS fraud_caught
+        FROM (
+            SELECT t.*,
+                t.validation_status = 'REJECTED' AND r.validation_status != 'REJECTED' AS is_new
+            FROM {judged("totals", policy={"disabled_rules": disabled}, added=added)} AS t
+            JOIN results AS r USING (ingest_seq)
+        )"""
+
+
+CUSTOM_RULE_TRIAL = f"""{WITH_RESULTS}
+{_trial("default", "'DEPOSIT'", 8000, 10000)}
+UNION ALL {_trial("lower", "'DEPOSIT'", 5000, 10000)}
+UNION ALL {_trial("debits", "'WITHDRAWAL', 'TRANSFER'", 8000, 12500)}
+UNION ALL {_trial("off", "'DEPOSIT'", 8000, 10000, "['CX-002']")}
+"""

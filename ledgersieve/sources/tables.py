@@ -15,6 +15,10 @@ SCHEMAS = {
         "request_id bigint, received_at timestamp, body string, daily_accumulated_usd double"
     ),
     "supplied_totals": "transaction_id string, daily_accumulated_usd double, supplied_at timestamp",
+    "review_decisions": (
+        "decision_id bigint, ingest_seq bigint, decided_at timestamp, outcome string"
+    ),
+    "exchange_rates": "rate_id bigint, currency string, rate_date date, usd_per_unit double",
     "rule_policies": """
         policy_id bigint, environment string, effective_from timestamp,
         disabled_rules array<string>, daily_limit_usd double, max_daily_tx bigint,

@@ -57,7 +57,7 @@ ODD_TEXTS = {
         "2025",
         "03:15:00",
     ],
-    "account_age_days": ["0022", "22.0", "22.5", "1e1", "inf", "1e19"],
+    "account_age_days": ["0022", "22.0", "22.5", "1e1", "inf", "1e19", "9007199254740993"],
     "daily_tx_count": [" 25 ", "2_5", "many", "true"],
     "is_flagged": ["TRUE", " 1", "0", "pending", ""],
     "balance_before": ["nan", "", "\t", "1e-7"],
@@ -70,6 +70,7 @@ BROKEN_BODIES += ['{"amount": 1,}', '{"amount": 01}', "{} OK", "{}{}", "{},{}",
 BROKEN_BODIES += ["{1: 2}", '{"a": "tab\there"}', '{"a": 1 /* note */}', '{"amount": +1}']
 ODD_BODIES = ["{}", ' \n{"amount": 1, "amount": null}\r\n', '{"\\u0061mount": -0, "Amount": 5}']
 ODD_BODIES += ['{"transaction_id": 12.50, "amount": 1e400}', '{"tx": {"amount": 5}}']
+ODD_BODIES += ['{"transaction_id": [1.50, {"2": -1e999, "x": "3 \\" 4"}, 0.12345678901234567890]}']
 ODD_JSON_VALUES = [True, [], [2025, 3.5, "x y"], {"amount": 5, "\xe9": [None]}, "[1, 2]", 20250305]
 
 POLICIES = [
@@ -109,6 +110,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> Path:
         "validation_requests": _requests(chance),
         "supplied_totals": _claims(chance, history),
         "rule_policies": policies,
+        "review_decisions": _decisions(chance, history),
+        "exchange_rates": _rates(chance),
     }
     return _write(folder, tables)
 
@@ -207,3 +210,20 @@ def _claims(chance: random.Random, history: list[dict]) -> list[tuple]:
         (chance.choice([*ids, "none"]), chance.choice(figures), chance.choice([START, LATEST]))
         for _ in range(300)
     ]
+
+
+def _decisions(chance: random.Random, history: list[dict]) -> list[tuple]:
+    cases = [None, -999, *(row["ingest_seq"] for row in history)]
+    outcomes = ["RELEASED", "declined", "\xa0Released ", "ESCALATED", "", None]
+    times = [None, START, LATEST, LATEST + timedelta(hours=24), START + timedelta(days=9)]
+    log = [(i, *map(chance.choice, (cases, times, outcomes))) for i in range(1500)]
+    return log + chance.choices(log, k=50)
+
+
+def _rates(chance: random.Random) -> list[tuple]:
+    currencies = ["DOP", " dop", "EUR", "USD", "", None]
+    days = [None, *((START + timedelta(days=day)).date() for day in (3, 4, 7, 20))]
+    rates = [None, NAN, 0.0, -1.0, INF, 0.0163934426, 0.5, 1.0812345678, 3.0]
+    return [
+        (i, chance.choice(currencies), chance.choice(days), chance.choice(rates)) for i in range(80)
+    ]

@@ -32,29 +32,41 @@ def csv_records(content: str, columns=CSV_COLUMNS) -> list[dict]:
         malformed = len(cells) > len(header)
         bound = {} if malformed else dict(zip(header, cells))
         texts = {name: bound.get(name) or None for name in columns}
-        rows.append({"record_no": number, **texts, "malformed": malformed})
+        others = sorted(name for name in bound if bound[name] and name not in FIELDS)
+        extras = [{"name": name, "value": bound[name]} for name in others]
+        rows.append({"record_no": number, **texts, "malformed": malformed, "extras": extras})
     return rows
 
 
+class _Number(str):
+    """A JSON number as it was written."""
+
+
+def _compact(value) -> str:
+    if isinstance(value, list):
+        return f"[{','.join(map(_compact, value))}]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_compact(k)}:{_compact(v)}" for k, v in value.items()) + "}"
+    return value if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
+
+
 def json_fields(body: str | None) -> dict | None:
     """The text of each field, or None unless the body is one JSON object."""
     try:
-        parsed, verbatim = json.loads(body), json.loads(body, parse_int=str, parse_float=str)
+        parsed = json.loads(body, parse_int=_Number, parse_float=_Number)
     except (TypeError, ValueError):
         return None
     if not isinstance(parsed, dict):
         return None
-    texts = {field: verbatim.get(field) for field in FIELDS}
-    for field, text in texts.items():
-        if not isinstance(text, str | None):
-            texts[field] = json.dumps(parsed[field], separators=(",", ":"), ensure_ascii=False)
-    return texts
+    found = {field: parsed.get(field) for field in FIELDS}
+    return {f: v if isinstance(v, str | None) else _compact(v) for f, v in found.items()}
 
 
 class Expected:
     """The rows of the queries that read CSV or JSON, by query name."""
 
     def __init__(self, tables: duckdb.DuckDBPyConnection):
+        self.tables = tables
         self.files = _dicts(tables.sql("FROM csv_files ORDER BY file_id"))
         self.records = [
             file | record for file in self.files for record in csv_records(file["content"])
@@ -90,6 +102,21 @@ class Expected:
             log.setdefault(file["file_name"], (file["file_name"], sum(counts), *counts))
         return list(log.values())
 
+    def stream_folder_results(self):
+        first = {file["file_name"]: file["file_id"] for file in reversed(self.files)}
+        results = _judged([row for row in self.records if row["file_id"] in first.values()])
+        verdict = ("validation_status", "violated_rules", "violations")
+        return _pick(results, "file_id", "record_no", "transaction_id", *verdict, "extras")
+
+    def incremental_reports(self):
+        rows = []
+        weeks = "SELECT max(load_date) FROM bank_transactions GROUP BY yearweek(load_date)"
+        for (edition,) in self.tables.sql(weeks).fetchall():
+            so_far = self.tables.sql(f"FROM bank_transactions WHERE load_date <= '{edition}'")
+            then = duckdb.connect().register("bank_transactions", so_far.to_arrow_table())
+            rows += [(edition, *row) for row in then.sql(reporting_sql.PUBLISH_REPORTS).fetchall()]
+        return rows
+
     def scan_transactions_json(self):
         rows = []
         normalized = _on(self.requests, feeds_sql.NORMALIZE_TRANSACTIONS)

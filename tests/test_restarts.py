@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from ledgersieve.fraud.model import Scorecard
 from ledgersieve.jobs import publish, upkeep
 from ledgersieve.plans import inputs, live_sql
 from ledgersieve.schema import VERDICT_COLUMNS
@@ -16,8 +17,8 @@ from ledgersieve.sources.archive import unpack_deliveries
 from ledgersieve.sources.policies import current_version, policy_versions
 from ledgersieve.sources.tables import read_table
 from ledgersieve.storage import Location
-from ledgersieve.streaming import accounts, alerts, daily_limit, drop_folder, requests
-from ledgersieve.streaming.batches import replay
+from ledgersieve.streaming import accounts, alerts, daily_limit, drop_folder, requests, review_cases
+from ledgersieve.streaming.batches import replay, replay_together
 from tests import awkward
 from tests.by_hand import Expected
 from tests.support import (
@@ -29,6 +30,7 @@ from tests.support import (
     utc,
     values,
 )
+from tests.test_queries import check_result
 
 STOP = "stopped for the test"
 
@@ -148,6 +150,39 @@ def test_a_stream_loses_and_doubles_nothing(interrupted_streams, folder, name):
         assert_same_table(result, tables.sql(getattr(live_sql, name.upper())).to_arrow_table())
 
 
+def test_the_stream_of_fraud_scores_loses_and_doubles_nothing(spark, folder, stops, tmp_path):
+    model = str(tmp_path / "model")
+    Scorecard.train(inputs.history(spark, folder)).save(spark, model)
+
+    def persevere(stream, output):
+        return until_done(finished, requests.start_scoring, stream, output, model)
+
+    output = replay(inputs.request_log(spark, folder), "request_id", persevere, 2)
+    scores = requests.read_scores(spark, output)
+    check_result("stream_fraud_score", scores.drop("received_at").toArrow(), folder)
+
+
+def test_review_cases_wait_for_decisions_and_decisions_for_cases(spark, folder, stops):
+    def persevere(*arguments):
+        return until_done(finished, review_cases.start_review_cases, *arguments)
+
+    results, log = inputs.results(spark, folder), inputs.decision_log(spark, folder)
+    output = replay_together([(results, "ingest_seq"), (log, "decision_id")], persevere, 2)
+    cases = review_cases.read_review_cases(spark, output)
+    check_result("stream_review_cases", cases.toArrow(), folder)
+
+
+def test_the_folders_one_table_loses_and_doubles_nothing(spark, folder, stops):
+    def persevere(*arguments):
+        return until_done(finished, drop_folder.start_folder_results, *arguments)
+
+    output = drop_folder.replay_deliveries(read_table(spark, folder, "csv_files"), persevere, 2)
+    stored = drop_folder.read_folder_results(spark, output)
+    found = stored.select("file_id", "record_no", "transaction_id", *VERDICT_COLUMNS[:2])
+    wanted = [row[:5] for row in Expected(duck(folder)).stream_folder_results()]
+    assert_same_rows(rows_of(found), wanted)
+
+
 def test_a_stream_refuses_its_tables_without_its_checkpoint(spark, tmp_path):
     (tmp_path / "day_totals").mkdir()
     with pytest.raises(FileExistsError):
@@ -155,7 +190,7 @@ def test_a_stream_refuses_its_tables_without_its_checkpoint(spark, tmp_path):
 
 
 def test_the_drop_folder_processes_each_name_once(spark, folder, stops, tmp_path):
-    deliveries = read_table(spark, folder, "csv_files").where("content != ''")
+    deliveries = read_table(spark, folder, "csv_files")
     again = deliveries.selectExpr("file_id + 1000 AS file_id", "file_name", "'a\\n1' AS content")
     inbox, output = str(tmp_path / "inbox"), str(tmp_path / "output")
     for wave in (deliveries, again):
