@@ -55,8 +55,8 @@ def edited(chance: random.Random, words: list[str], edits: int) -> list[str]:
 
 def families(chance: random.Random) -> list[str | None]:
     """A crowd around the threshold, a drifting chain, copies, a shared passage and odd texts."""
-    crowd, drifting, passage, long = (prose(chance, n) for n in (70, 90, 40, 30_000))
-    texts = [edited(chance, crowd, chance.randint(0, 3)) for _ in range(60)]
+    crowd, drifting, passage, long = (prose(chance, n) for n in (100, 90, 40, 30_000))
+    texts = [edited(chance, crowd, chance.randint(1, 3)) for _ in range(60)]
     texts += [drifting := edited(chance, drifting, 1) for _ in range(15)]
     texts += [passage + prose(chance, chance.randint(0, 25)) for _ in range(25)]
     texts += [long, edited(chance, long, 200), long[:20_000], crowd[:20], crowd[:23], crowd[:24]]

@@ -127,7 +127,7 @@ def test_every_document_survives_encoding(result_of):
 def test_held_out_accuracy(result_of, tables, query, is_right, truth):
     tables.register("result", result_of(query))
     joined = f"FROM result JOIN {truth} USING (doc_id) WHERE held_out"
-    assert tables.sql(f"SELECT avg(({is_right})::INT) {joined}").fetchone()[0] >= 0.9
+    assert tables.sql(f"SELECT avg(({is_right})::INT) {joined}").fetchall()[0][0] >= 0.9
 
 
 def test_the_pipeline_keeps_the_clean_documents_and_no_others(result_of, tables):
