@@ -10,9 +10,10 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     The paths come from the index that Spark builds for any read, so no file is opened.
     """
     files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    # One call fetches them all. They are URIs, so none holds a space.
-    listed = spark._jvm.java.util.Arrays.toString(files._jdf.inputFiles())
-    paths = pa.array(filter(None, listed[1:-1].split(", ")), pa.string())
+    # DataFrame.inputFiles would make one call to the JVM per file.
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    listed = sequences.unsafeWrapArray(files._jdf.inputFiles()).mkString("\n")
+    paths = pa.array(filter(None, listed.split("\n")), pa.string())
     return spark.createDataFrame(pa.table({"file_path": paths}))
 
 
