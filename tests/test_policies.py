@@ -31,7 +31,8 @@ def test_the_argument_beats_the_environment_which_beats_the_shipped_values(tmp_p
 def test_what_a_policy_leaves_out_is_shipped_except_the_countries():
     assert policies.policy_from_mapping({}) == NO_COUNTRIES
     document = {"rules": {"RG-003": {"enabled": False}, "RG-004": None, "RG-999": {"size": 3}}}
-    assert policies.policy_from_mapping(document) == NO_COUNTRIES.without("RG-003")
+    wanted = replace(NO_COUNTRIES.without("RG-003"), rule_parameters={"RG-999": {"size": 3}})
+    assert policies.policy_from_mapping(document) == wanted
 
 
 @pytest.mark.parametrize(

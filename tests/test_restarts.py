@@ -13,7 +13,7 @@ from ledgersieve.fraud.model import Scorecard
 from ledgersieve.jobs import publish, upkeep
 from ledgersieve.plans import inputs, live_sql
 from ledgersieve.schema import VERDICT_COLUMNS
-from ledgersieve.sources.archive import unpack_deliveries
+from ledgersieve.sources.archive import unpack_deliveries, with_full_names
 from ledgersieve.sources.policies import current_version, policy_versions
 from ledgersieve.sources.tables import read_table
 from ledgersieve.storage import Location
@@ -196,9 +196,9 @@ def test_the_drop_folder_processes_each_name_once(spark, folder, stops, tmp_path
     for wave in (deliveries, again):
         unpack_deliveries(wave, inbox)
         until_done(finished, drop_folder.start_watching, spark, inbox, output)
-    names = values(deliveries, "file_name", by="file_id")
-    wanted = [row for row in Expected(duck(folder)).stream_csv_folder() if row[0] in names]
-    assert_same_rows(rows_of(drop_folder.read_file_log(spark, output)), wanted)
+    wanted = Expected(duck(folder)).stream_csv_folder()
+    log = with_full_names(drop_folder.read_file_log(spark, output), deliveries)
+    assert_same_rows(rows_of(log), wanted)
     assert drop_folder.read_file_results(spark, output).count() == sum(row[1] for row in wanted)
 
 
