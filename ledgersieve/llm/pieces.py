@@ -6,7 +6,7 @@ out as themselves. Scoring a step 0 where that holds and minus infinity where it
 same search give exactly the ids that the model was trained with.
 """
 
-from functools import cache
+from functools import cache, lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -56,6 +56,8 @@ class Pieces:
         self._inner_pairs = pd.Index([left * self._symbols + right for left, right in inner])
         self._build_suffix_trie(number_of)
         self._history = cache(self._merge_history)
+        self.endings = cache(self._endings)
+        self.step_score = lru_cache(1 << 16)(self._step_score)
         # Verdicts on pairs of pieces, each overwritten by the next pair that hashes to its slot.
         self._remembered = np.full(1 << _SLOT_BITS, -1)
 
@@ -93,6 +95,16 @@ class Pieces:
             entries[missed] = judged[which]
         return np.array([_NEVER, 0.0]).take(entries & 1)
 
+    def _step_score(self, previous: int, piece: int) -> float:
+        """``step_scores`` for one step."""
+        return self.step_scores(np.array([previous]), np.array([piece])).item()
+
+    def _endings(self, piece: int) -> list[tuple[int, int]]:
+        """A piece and all the shorter ones that end like it, each with its length."""
+        if piece == START:
+            return []
+        return [(piece, int(self.lengths[piece])), *self.endings(int(self.shorter[piece]))]
+
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether two pieces both form, best merge first, without a merge across their border."""
         ours, theirs = self._history(left), self._history(right)

@@ -13,6 +13,8 @@ from ledgersieve.llm.pieces import START, Pieces
 _STREAM_LENGTH = 128
 # How many characters every stream takes in between two looks for a common boundary.
 _FEED = 48
+# A long run that offers no cut ends up nearly alone, and plain loops are then faster than arrays.
+_FEW_STREAMS, _FEED_OF_FEW = 8, 4096
 
 
 def segment(pieces: Pieces, symbols: np.ndarray) -> np.ndarray:
@@ -23,7 +25,9 @@ def segment(pieces: Pieces, symbols: np.ndarray) -> np.ndarray:
     chosen = np.full(len(symbols), START, np.int32)
     window = Window(pieces, symbols, *_streams(pieces, symbols))
     while len(window.starts):
-        window.feed(_FEED)
+        # Where paths do not meet, the window grows, and looking less often keeps the work linear.
+        usual = _FEED if len(window.starts) > _FEW_STREAMS else _FEED_OF_FEW
+        window.feed(max(usual, len(window.back)))
         window.commit(chosen)
     return chosen
 
@@ -53,6 +57,11 @@ class Window:
         self.best = np.vstack([self.best, np.full((len(ends), len(self.starts)), -np.inf)])
         is_live = ends <= self.sizes
         longest = self.pieces.longest(self.symbols, (self.starts + ends - 1)[is_live])
+        if len(self.starts) <= _FEW_STREAMS:
+            streams = np.nonzero(is_live)[1]
+            for stream in range(len(self.starts)):
+                self._relax_one(stream, ends[0, 0] - self.base, longest[streams == stream])
+            return
         by_end = np.split(longest, np.cumsum(is_live.sum(axis=1))[:-1])
         for end, candidates in zip(ends[:, 0], by_end):
             self._relax(end - self.base, candidates)
@@ -95,6 +104,19 @@ class Window:
             more = np.flatnonzero(piece != START)
             stream, piece = stream[more], piece[more]
 
+    def _relax_one(self, stream: int, first_row: int, longest: np.ndarray) -> None:
+        """``_relax`` for consecutive boundaries of a single stream."""
+        back, best = (rows[:first_row, stream].tolist() for rows in (self.back, self.best))
+        for ending in longest.tolist():
+            winner, top = START, -np.inf
+            for piece, length in self.pieces.endings(ending):
+                score = best[-length] + self.pieces.step_score(back[-length], piece)
+                if score > top:
+                    winner, top = piece, score
+            back.append(winner)
+            best.append(top)
+        self.back[: len(back), stream], self.best[: len(best), stream] = back, best
+
     def _meeting_points(self, streams: int) -> np.ndarray:
         """For each of the first streams, the last boundary on all paths that can still go on."""
         oldest = max(len(self.back) - self.pieces.reach, 0)

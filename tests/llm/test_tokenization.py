@@ -39,7 +39,7 @@ def as_unigram(bpe: bytes) -> bytes:
 def test_ids_and_texts_equal_the_librarys(spark, bpe, kind):
     chance, model = random.Random(7), bpe if kind == "bpe" else as_unigram(bpe)
     texts = ["".join(chance.choices(PARTS, k=chance.randrange(90))) for _ in range(300)]
-    texts += [*ODD_TEXTS[1:], "ab" * 400, " " * 300, " ".join(prose(chance, 3000))]
+    texts += [*ODD_TEXTS[1:], "ab" * 400, " " * 9000, "a" * 20_000, " ".join(prose(chance, 3000))]
     tokenizer, library = Tokenizer(model), SentencePieceProcessor(model_proto=model)
     docs = table(spark, DOCS, enumerate([*texts, None]), parts=1)
     encoded = docs.withColumn("ids", tokenizer.encode("text"))
