@@ -37,6 +37,18 @@ def test_validation_shuffles_once_even_with_hot_accounts(any_session, sample, pl
     assert "Python" not in plan
 
 
+def test_slicing_costs_two_more_passes_and_no_others(cramped, sample):
+    history, seen = inputs.history(cramped, sample), cramped.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    validate(history.mapInArrow(counted, history.schema)).write.save(format="noop", mode="append")
+    assert seen.value == 3 * history.count()
+
+
 def test_hot_accounts_are_shuffled_by_slice(cramped, sample, plan_of):
     assert re.search(r"hashpartitioning\(.*__slice", plan_of(inputs.results(cramped, sample)))
 
