@@ -82,7 +82,7 @@ def profile_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def blocks(
     docs: DataFrame, profiles: DataFrame, chosen: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """The (group, doc_id) of the ``chosen`` profiles' blocks with two members or more.
+    """The (group, size, doc_id) of the ``chosen`` profiles' blocks with two members or more.
 
     Blocks with the same members, which near copies produce by the dozen, count once.
     """
@@ -96,16 +96,16 @@ def blocks(
         .distinct()
     )
     rosters = entries.groupBy("group").agg(
+        F.count("*").alias("size"),
         F.min("doc_id").alias("first"),
-        F.max("doc_id").alias("last"),
         F.bit_xor(F.xxhash64("doc_id")).alias("members"),
     )
     distinct = (
-        rosters.where("first < last")
-        .groupBy("first", "last", "members")
+        rosters.where("size > 1")
+        .groupBy("size", "first", "members")
         .agg(F.min("group").alias("group"))
     )
-    return entries.join(distinct, "group", "left_semi")
+    return distinct.select("group", "size").join(entries, "group")
 
 
 def _shared_shingles(docs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:

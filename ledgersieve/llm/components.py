@@ -18,28 +18,25 @@ LINKS = "doc_id bigint, component_id bigint"
 def connected_components(links: DataFrame) -> DataFrame:
     """Turn links (doc_id, component_id) into one from each node to its component's smallest node.
 
-    That smallest node itself gets no row. Each pass contracts bounded shares of the links, then
-    moves every link on to its target's own target. Links are dealt out by their larger end, so the
-    centre of a huge component is never gathered in one task. Every pass is written to shared
-    storage.
+    Each pass contracts bounded shares of the links, then moves every link on to its target's own
+    target. Links are dealt out by their larger end, so the centre of a huge component is never
+    gathered in one task. Every pass is written to shared storage.
     """
     share = slice_rows(links.sparkSession)
     links = staged(links.select("doc_id", "component_id"))
     while (tasks := math.ceil(links.count() / share)) > 1:
         dealt = links.distinct().repartition(tasks, "doc_id")
         stars = staged(map_batches(dealt, _contract, LINKS))
-        onward = stars.groupBy(F.col("doc_id").alias("target")).agg(
-            F.min("component_id").alias("beyond")
+        onward = stars.groupBy(F.col("doc_id").alias("before")).agg(
+            F.min("component_id").alias("component_id")
         )
-        jumped = staged(
-            stars.join(onward, F.col("component_id") == F.col("target"), "left").select(
-                "doc_id", F.coalesce("beyond", "component_id").alias("component_id"), "beyond"
-            )
+        jumped = staged(stars.withColumnRenamed("component_id", "before").join(onward, "before"))
+        links = jumped.drop("before")
+        targets = jumped.groupBy("doc_id").agg(
+            F.min("component_id").alias("component_id"), F.max("before").alias("before")
         )
-        links = jumped.drop("beyond")
-        per_node = jumped.groupBy("doc_id").agg((F.count("*") + F.count("beyond")).alias("steps"))
-        if per_node.where("steps > 1").isEmpty():
-            return links
+        if targets.where("component_id != before").isEmpty():
+            return staged(targets.drop("before"))
     return staged(map_batches(links.coalesce(1), _contract, LINKS))
 
 
@@ -54,5 +51,4 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while (root != root[root]).any():
             root = root[root]
-    moved = nodes != nodes[root]
-    yield pa.record_batch({"doc_id": nodes[moved], "component_id": nodes[root[moved]]})
+    yield pa.record_batch({"doc_id": nodes, "component_id": nodes[root]})

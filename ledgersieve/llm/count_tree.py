@@ -14,7 +14,7 @@ from ledgersieve.llm.ragged import Ragged
 
 GROUPS = 128
 
-_LEAF_POINTS = 32
+_LEAF_POINTS = 64
 _FAN_OUT = 4
 
 
@@ -61,6 +61,8 @@ def surviving_pairs(
     """
     sizes = counts.sum(axis=1, dtype=np.int64)
     root = _Node(np.column_stack([counts, sizes]), np.arange(len(counts)))
+    # No sum of minima exceeds a set's size, so the narrowest type that holds the sizes is enough.
+    counts = counts.astype(np.min_scalar_type(sizes.max()))
     pending = [(root, root)]
     while pending:
         left, right = pending.pop()
@@ -74,8 +76,10 @@ def surviving_pairs(
         elif left.children or right.children:
             pending.extend(product(left.children or [left], right.children or [right]))
         else:
-            bound = np.minimum(counts[left.rows, None], counts[right.rows]).sum(axis=2)
+            minima = np.minimum(counts[left.rows, None], counts[right.rows])
+            bound = np.einsum("ijk->ij", minima).astype(np.int64)
             survives = is_similar(bound, sizes[left.rows, None] + sizes[right.rows], percent)
+            survives &= here[:, None] != there
             if left is right:
                 survives &= left.rows[:, None] < right.rows
             for at in np.flatnonzero(survives.any(axis=1)):

@@ -31,7 +31,7 @@ from ledgersieve.llm.components import LINKS, connected_components
 from ledgersieve.llm.count_tree import GROUPS, count_vectors, is_similar, surviving_pairs
 from ledgersieve.llm.ragged import Ragged, offsets_of
 from ledgersieve.llm.words import shingle_sets
-from ledgersieve.sizing import join_side, slice_rows
+from ledgersieve.sizing import broadcastable, slice_rows
 from ledgersieve.storage import staged
 
 _FINGERPRINT = ["n_shingles", "sum", "mixed_sum"]
@@ -55,7 +55,7 @@ class JaccardJoin:
         smallest with the same set. Pairs that are already connected are not verified, so a crowd
         of near copies costs about as much as its size.
         """
-        linked = _connect(self.candidates, self.similarity.percent)
+        linked = _connect(_with_tile_count(self.candidates), self.similarity.percent)
         by_representative = linked.withColumnRenamed("doc_id", "representative_id")
         return self.members.join(by_representative, "representative_id", "left").select(
             "doc_id",
@@ -91,10 +91,10 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Jacc
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     profiles = staged(profile_sets(docs, similarity))
     linkable = F.expr("n_shingles > 0 AND doc_id IS NOT NULL")
-    smallest = staged(
+    smallest = (
         profiles.where(linkable)
-        .groupBy(*_FINGERPRINT, "spare")
-        .agg(F.min("doc_id").alias("representative_id"))
+        .groupBy(*_FINGERPRINT)
+        .agg(F.min("doc_id").alias("representative_id"), F.min("spare").alias("spare"))
     )
     members = profiles.join(smallest, _FINGERPRINT, "left").select(
         "doc_id",
@@ -105,12 +105,13 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Jacc
     )
 
     chosen = smallest.withColumnRenamed("representative_id", "doc_id")
-    points = blocks(docs, profiles, chosen, similarity).join(
-        profiles.select("doc_id", "counts", F.lit(1).alias("load")), "doc_id"
+    points = (
+        staged(blocks(docs, profiles, chosen, similarity))
+        .withColumn("tiles", _tiles_for(F.col("size"), docs))
+        .join(profiles.select("doc_id", "counts", F.lit(1).alias("load")), "doc_id")
     )
-    near = _connect(staged(points), similarity.percent)
-    centres = near.select(F.col("component_id").alias("doc_id"), "component_id").distinct()
-    neighbourhoods = join_side(near.union(centres).withColumnRenamed("component_id", "group"))
+    near = _connect(points, similarity.percent)
+    neighbourhoods = _computed(near.withColumnRenamed("component_id", "group"))
 
     def sets_and_counts(texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, similarity.words)
@@ -132,7 +133,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     A row without words is a component of its own, and rows without id all stay.
     """
     components = jaccard_join(docs, similarity).components().where("doc_id IS NOT NULL")
-    not_alone = join_side(
+    not_alone = _computed(
         components.groupBy("doc_id")
         .agg(F.expr("bool_or(doc_id = component_id) AS stays"), F.count("*").alias("rows"))
         .where("NOT stays OR rows > 1")
@@ -148,27 +149,22 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _connect(points: DataFrame, percent: int) -> DataFrame:
     """The components that links within the groups of ``points`` form.
 
-    ``points`` has group, doc_id, load and counts. If it has shingles too, a link is a verified
-    pair; otherwise it is any pair that survives the bound.
+    ``points`` has group, tiles, doc_id, load and counts. If it has shingles too, a link is a
+    verified pair; otherwise it is any pair that survives the bound.
     """
-    tiled = _with_tile_count(points)
     # Every member of a large group goes to two tiles, through which a crowd finds itself at once.
     two_tiles = [F.pmod(F.xxhash64("group", "doc_id", F.lit(draw)), "tiles") for draw in (0, 1)]
     cell = F.explode(F.array_distinct(F.array(*(F.xxhash64("group", t) for t in two_tiles))))
-    first = tiled.withColumn("label", F.col("doc_id")).withColumn("cell", cell)
+    first = points.withColumn("label", F.col("doc_id")).withColumn("cell", cell)
     found = connected_components(_links(first, percent))
 
     # What is left are the pairs with a member outside their group's largest component so far.
-    crowded = tiled.where("tiles > 1")
-    if crowded.isEmpty():
+    crowded = points.where("tiles > 1").join(found, "doc_id", "left")
+    labelled = staged(crowded.withColumn("label", F.coalesce("component_id", "doc_id")))
+    if labelled.isEmpty():
         return found
-    labelled = staged(
-        crowded.join(found, "doc_id", "left").withColumn(
-            "label", F.coalesce("component_id", "doc_id")
-        )
-    )
     loads = labelled.groupBy("group", "label").agg(F.sum("load").alias("load"))
-    unsettled = staged(
+    unsettled = _computed(
         loads.groupBy("group")
         .agg(
             F.max(F.struct("load", "label"))["label"].alias("core"),
@@ -189,7 +185,13 @@ def _connect(points: DataFrame, percent: int) -> DataFrame:
 def _with_tile_count(points: DataFrame) -> DataFrame:
     """Add into how many ``tiles`` each row's group must be cut."""
     counts = points.groupBy("group").agg(_tiles_for(F.sum("load"), points).alias("tiles"))
-    return points.join(join_side(counts.where("tiles > 1")), "group", "left").fillna({"tiles": 1})
+    return points.join(_computed(counts.where("tiles > 1")), "group", "left").fillna({"tiles": 1})
+
+
+def _computed(table: DataFrame) -> DataFrame:
+    """A narrow table computed once for a join: broadcast if it measures small, else staged."""
+    small = broadcastable(table)
+    return staged(table) if small is None else small
 
 
 def _tiles_for(load: Column, points: DataFrame) -> Column:
@@ -225,7 +227,7 @@ def _links(cells: DataFrame, percent: int) -> DataFrame:
 
     carried = [name for name in ("counts", "shingles") if name in cells.columns]
     narrow = cells.select("cell", "doc_id", "label", *carried)
-    return map_groups(narrow, "cell", connect, LINKS).distinct()
+    return map_groups(narrow, "cell", connect, LINKS)
 
 
 def _each_cell(rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[tuple]:

@@ -110,4 +110,4 @@ def test_components_of_a_graph_beyond_one_task(tight):
     links += [(chance.randrange(2000, 2400), chance.randrange(2000, 2400)) for _ in range(200)]
     wanted = smallest_reachable({node for link in links for node in link}, links)
     found = rows_of(connected_components(table(tight, LINKS, links)))
-    assert sorted(found) == sorted(pair for pair in wanted.items() if pair[0] != pair[1])
+    assert sorted(found) == sorted(wanted.items())
