@@ -14,6 +14,8 @@ from ledgersieve.session import ship_package
 # Working arrays are tens of times larger than the text, and at this size they stay in the cache.
 PORTION_SIZE = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def apply_to(column: Column | str, compute: Callable[[pa.Array], pa.Array], result: str) -> Column:
     """One value of type ``result`` for each text or list in ``column``, a portion at a time."""
@@ -23,7 +25,7 @@ def apply_to(column: Column | str, compute: Callable[[pa.Array], pa.Array], resu
             for start, end in _portions(batch, PORTION_SIZE):
                 yield compute(batch[start:end])
 
-    ship_package(SparkSession.active())
+    _prepare(SparkSession.active())
     return F.arrow_udf(by_portion, result)(column)
 
 
@@ -33,7 +35,7 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """``mapInArrow`` for a function that needs this package."""
-    ship_package(df.sparkSession)
+    _prepare(df.sparkSession)
     return df.mapInArrow(compute, schema)
 
 
@@ -85,6 +87,16 @@ def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Send the package along and, unless the deployment has chosen, ask for small Arrow batches.
+
+    A batch is held several times over outside the heap, and Spark's default allows 64 MB.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * PORTION_SIZE)
+
+
 def _portions(column: pa.Array, size: int) -> Iterable[tuple[int, int]]:
     """Row ranges that hold at most ``size`` bytes or elements, plus one more row."""
     if not len(column):
