@@ -15,7 +15,7 @@ and text, and a null text is empty. A quote without a known source is removed al
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersieve.llm.reply_order import numbered, reading_order
+from ledgersieve.llm.reply_order import in_reading_order
 from ledgersieve.storage import staged
 
 # The ChatML layout of one message, from its role and its text.
@@ -56,35 +56,10 @@ def link_replies(messages: DataFrame) -> DataFrame:
     """
     split = messages.selectExpr(f"{_KEY} AS key", "role", f"{_LINES} AS lines")
     parsed = split.withColumn("lines", F.expr(_WITHOUT_ATTRIBUTIONS))
-    numbers = numbered(parsed.select("key").distinct(), "key")
-    roots = numbers.groupBy(F.struct("key.conv_id").alias("thread")).agg(
-        F.min("number").alias("root")
-    )
-    sources = _quoted_parents(parsed).join(
-        numbers.selectExpr("key AS source", "number AS quoted"), "source"
-    )
-    tree = staged(
-        numbers.withColumn("thread", F.struct("key.conv_id"))
-        .join(roots, "thread")
-        .join(sources, "key", "left")
-        .selectExpr(
-            "key",
-            "number AS message",
-            "root",
-            "IF(number > root, coalesce(quoted, number - 1), NULL) AS parent",
-            "quoted IS NOT NULL AS linked",
-        )
-    )
+    ordered = in_reading_order(staged(_quoted_parents(parsed)))
     texts = parsed.selectExpr("key", "role", f"{_OWN_TEXT} AS text").dropDuplicates(["key"])
-    return texts.join(reading_order(tree), "key").selectExpr(
-        "key.conv_id",
-        "key.turn",
-        "role",
-        "text",
-        "message - root AS message_no",
-        "parent - root AS reply_to",
-        "linked",
-        "position",
+    return texts.join(ordered, "key").select(
+        "key.conv_id", "key.turn", "role", "text", "message_no", "reply_to", "linked", "position"
     )
 
 
@@ -111,7 +86,7 @@ def format_conversations(
 
 
 def _quoted_parents(parsed: DataFrame) -> DataFrame:
-    """(key, source) for the messages of which some quote shows what they reply to."""
+    """Each distinct ``key``, with the ``source`` that it replies to if some quote shows that."""
     passages = (
         parsed.selectExpr("key", "lines", "explode(array_distinct(lines.level)) AS level")
         .selectExpr("key", "level", f"{_TEXT_OF_LEVEL} AS part")
@@ -134,6 +109,7 @@ def _quoted_parents(parsed: DataFrame) -> DataFrame:
         passages.where("level > 0")
         .join(originals, ["passage", "weight"])
         .where("first < key")
+        .repartition("key")
         .groupBy("key", "level", F.expr("IF(last < key, last, first)").alias("source"))
         .agg(
             F.expr("sum(IF(first = last, weight, 0))").alias("unmistakable"),
@@ -154,6 +130,8 @@ def _quoted_parents(parsed: DataFrame) -> DataFrame:
     )
     return (
         claims.where("source < key")
+        .select("key", F.struct("hearsay", "source").alias("claim"))
+        .unionByName(parsed.select("key"), allowMissingColumns=True)
         .groupBy("key")
-        .agg(F.min(F.struct("hearsay", "source"))["source"].alias("source"))
+        .agg(F.min("claim")["source"].alias("source"))
     )

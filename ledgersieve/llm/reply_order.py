@@ -1,12 +1,16 @@
-"""Numbering rows, and putting reply trees in reading order, with Spark SQL alone.
+"""Putting reply trees in reading order, with Spark SQL alone.
 
-Neither step uses a window over a conversation, so one conversation may be any share of the table.
+Each message is followed by its replies, oldest first, and by theirs. A walk around the tree enters
+message m at step 2m and leaves it at step 2m + 1, and a message's position is the number of
+messages entered before it. A conversation of ordinary length has its walk built within one row. A
+longer one, which may be any share of the table, is never gathered: its walk is ranked by joins.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.sql import named
+from ledgersieve.sizing import join_side, slice_rows
 from ledgersieve.storage import staged
 
 # Spark's increasing ids hold the partition above this bit, and the row within it below.
@@ -14,7 +18,66 @@ _PARTITION_SHIFT = 33
 _JUMPS_PER_PASS = 2
 
 
-def numbered(rows: DataFrame, *order: str) -> DataFrame:
+def in_reading_order(links: DataFrame) -> DataFrame:
+    """Give each message its message_no, reply_to, linked and position.
+
+    ``links`` has one row per message: its ``key``, a struct that starts with conv_id and sorts in
+    the order of writing, and as ``source`` the key of the earlier message that it replies to. Null
+    there means the message just before.
+    """
+    links = links.withColumn("thread", F.struct("key.conv_id"))
+    # The work within one row grows with the square of its length.
+    longest = int(slice_rows(links.sparkSession) ** 0.5)
+    long_threads = join_side(links.groupBy("thread").count().where(F.col("count") > longest))
+    ordered = _within_rows(links.join(long_threads, "thread", "left_anti"))
+    if long_threads.isEmpty():
+        return ordered
+    return ordered.union(_by_joins(links.join(long_threads, "thread", "left_semi")))
+
+
+def _within_rows(links: DataFrame) -> DataFrame:
+    parents = """transform(sources, (source, m) ->
+        IF(m = 0, NULL, coalesce(array_position(keys, source), m) - 1))"""
+    # A message's two steps go just before the step that leaves its parent.
+    at = "int(array_position(steps, 2 * parent + 1))"
+    walk = f"""aggregate(array_compact(parents), array(0L, 1L), (steps, parent) ->
+        array_insert(array_insert(steps, {at}, size(steps) + 1L), {at}, size(steps) + 0L))"""
+    order = f"transform(filter({walk}, step -> step % 2 = 0), step -> int(step DIV 2))"
+    messages = f"""transform({order}, (m, position) -> named_struct(
+        'key', keys[m], 'message_no', bigint(m), 'reply_to', parents[m],
+        'linked', sources[m] IS NOT NULL, 'position', bigint(position)))"""
+    return (
+        links.groupBy("thread")
+        .agg(F.sort_array(F.collect_list(F.struct("key", "source"))).alias("links"))
+        .select(*named(keys="links.key", sources="links.source"))
+        .withColumn("parents", F.expr(parents))
+        .selectExpr(f"inline({messages})")
+    )
+
+
+def _by_joins(links: DataFrame) -> DataFrame:
+    numbers = _numbered(links, "key")
+    roots = numbers.groupBy("thread").agg(*named(root="min(number)", size="count(*)"))
+    tree = staged(
+        numbers.join(roots, "thread")
+        .join(numbers.select(*named(source="key", quoted="number")), "source", "left")
+        .select(
+            "key",
+            "root",
+            "size",
+            *named(
+                message="number",
+                parent="IF(number > root, coalesce(quoted, number - 1), NULL)",
+                linked="source IS NOT NULL",
+            ),
+        )
+    )
+    return tree.join(_positions(tree.select("message", "parent", "size")), "message").select(
+        "key", *named(message_no="message - root", reply_to="parent - root"), "linked", "position"
+    )
+
+
+def _numbered(rows: DataFrame, *order: str) -> DataFrame:
     """Add ``number``: each row's place in the whole table, from 0. ``order`` must be unique."""
     ranged = staged(
         rows.repartitionByRange(*order)
@@ -26,31 +89,16 @@ def numbered(rows: DataFrame, *order: str) -> DataFrame:
     before = F.sum("rows").over(Window.orderBy("partition")) - F.col("rows")
     shifts = sizes.select("partition", (before - F.col("low")).alias("shift"))
     return (
-        ranged.join(F.broadcast(shifts), "partition")
+        ranged.join(F.broadcast(staged(shifts)), "partition")
         .withColumn("number", F.col("number") + F.col("shift"))
         .drop("partition", "shift")
     )
 
 
-def reading_order(tree: DataFrame) -> DataFrame:
-    """Add ``position``, from 0: each message is followed by its replies, oldest first, and theirs.
-
-    ``tree`` has message, parent and root. A conversation's messages are consecutive numbers from
-    its root on, and every message but the root has an earlier one as its parent.
-
-    A walk around a tree enters and leaves every message once, and a message's position is the
-    number of messages entered before it. Each step of the walk knows the step before, and pointer
-    jumping adds the counts up in a logarithmic number of joins. Conversations in which every
-    message answers the previous one are already in order, and take no part.
-    """
-    branching = staged(
-        tree.groupBy("root")
-        .agg(F.count("*").alias("size"), F.expr("bool_or(parent != message - 1)").alias("branches"))
-        .where("branches")
-        .select("root", "size")
-    )
-    longest = branching.agg(F.max("size")).first()[0] or 0
-    walk = _walk(tree.select("message", "parent", "root").join(branching, "root"))
+def _positions(tree: DataFrame) -> DataFrame:
+    """Each step knows the step before it, and pointer jumping counts back to the walk's start."""
+    longest = tree.agg(F.max("size")).first()[0]
+    walk = _walk(tree)
     positions = walk.limit(0).select("step", "entered")
     covered = 1
     while covered < 2 * longest:
@@ -60,17 +108,13 @@ def reading_order(tree: DataFrame) -> DataFrame:
         finished = walk.where(2 * F.col("size") <= covered)
         positions = positions.union(finished.select("step", "entered"))
         walk = walk.where(2 * F.col("size") > covered)
-    moved = positions.where("step % 2 = 0").selectExpr("step DIV 2 AS message", "entered")
-    return (
-        tree.join(moved, "message", "left")
-        .withColumn("position", F.expr("coalesce(entered - 1, message - root)"))
-        .drop("entered")
-    )
+    entering = positions.where("step % 2 = 0")
+    return entering.select(*named(message="step DIV 2", position="entered - 1"))
 
 
 def _walk(tree: DataFrame) -> DataFrame:
-    """Step 2m enters message m and step 2m + 1 leaves it. Each points to the step before it."""
-    siblings = numbered(tree, "parent", "message")
+    """Each step, the step before it, and whether it enters a message."""
+    siblings = _numbered(tree, "parent", "message")
     elder = siblings.selectExpr("parent", "number + 1 AS number", "message AS elder")
     youngest = siblings.groupBy("parent").agg(F.max("message").alias("youngest"))
     entering = siblings.join(elder, ["parent", "number"], "left").select(

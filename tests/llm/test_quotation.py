@@ -31,9 +31,9 @@ def random_thread(chance: random.Random, size: int) -> tuple[list[str], list[tup
     return texts, read(0, None)
 
 
-def test_threads_follow_their_quotes(spark):
+def test_threads_follow_their_quotes(either_session):
     chance = random.Random(12)
-    sizes = {1: 3, 2: 9, None: 30}
+    sizes = {1: 1, 2: 9, 4: 21, None: 40}
     threads = {conv_id: random_thread(chance, size) for conv_id, size in sizes.items()}
     texts = [
         "Is it round? I wonder.\nThanks!",
@@ -54,7 +54,7 @@ def test_threads_follow_their_quotes(spark):
         (6, texts[6], 5),
     ]
     rows = [(c, turn, "user", text) for c in threads for turn, text in enumerate(threads[c][0])]
-    messages = table(spark, TURNS, chance.sample(rows + rows[:5], len(rows) + 5))
+    messages = table(either_session, TURNS, chance.sample(rows + rows[:5], len(rows) + 5))
     linked = link_replies(with_clashing_columns(messages, "key", "lines", "position"))
     found = rows_of(linked.orderBy("position").select("conv_id", "turn", "text", "reply_to"))
     for conv_id, (_, wanted) in threads.items():
