@@ -20,6 +20,12 @@ class Chains(NamedTuple):
     features: np.ndarray
     is_first: np.ndarray
 
+    @property
+    def neighbourhoods(self) -> np.ndarray:
+        """The previous item, the item itself and the next. At a chain's end it stands in itself."""
+        item = np.arange(len(self.is_first))
+        return np.stack([item - ~self.is_first, item, item + ~np.roll(self.is_first, -1)])
+
 
 class Field(NamedTuple):
     """The weights for label 1 against label 0."""
@@ -34,9 +40,8 @@ class Field(NamedTuple):
     def pair_marginals(self, chains: Chains) -> np.ndarray:
         """The probabilities (previous label, label, item)."""
         follows = ~chains.is_first
-        for_next, evidence, for_previous = (chains.features @ self.evidence).T.copy()
-        evidence[1:] += for_next[:-1] * follows[1:]
-        evidence[:-1] += for_previous[1:] * follows[1:]
+        by_role = (chains.features @ self.evidence).T
+        evidence = np.take_along_axis(by_role, chains.neighbourhoods, axis=1).sum(axis=0)
         # The matrix of a chain's first item has equal rows, which cuts it off from the one before.
         scores = self.transitions[:, :, None] * follows
         scores[:, 1] += evidence.clip(-_MAX_EVIDENCE, _MAX_EVIDENCE)
@@ -57,7 +62,7 @@ class Field(NamedTuple):
         surplus = self.pair_marginals(chains)
         surplus[np.roll(labels, 1), labels, np.arange(len(labels))] -= 1
         error = surplus[:, 1].sum(axis=0)
-        by_role = np.stack([np.roll(error * follows, -1), error, np.roll(error, 1) * follows])
+        by_role = np.stack([np.bincount(item, error, len(error)) for item in chains.neighbourhoods])
         return Field((by_role @ chains.features).T, (surplus * follows).sum(axis=2))
 
 

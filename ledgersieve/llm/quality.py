@@ -118,7 +118,7 @@ def train_quality_model(
     lines = Ragged(runs.values.reshape(-1, width).astype(np.float64), runs.offsets // width)
     chains = Chains(lines.values, lines.places() == 0)
     line_labels = lines.spread(examples["quality"].to_numpy())
-    return QualityModel(fit_field(chains, line_labels, steps=120, penalty=0.3))
+    return QualityModel(fit_field(chains, line_labels, steps=120, penalty=0.03))
 
 
 def _describe_lines(column: pa.Array) -> _Lines:

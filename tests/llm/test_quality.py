@@ -13,7 +13,7 @@ from tests.support import values
 
 
 def labelling_weights(field: Field, features: np.ndarray) -> dict[tuple, float]:
-    padded = np.pad(features, ((1, 1), (0, 0)))
+    padded = np.pad(features, ((1, 1), (0, 0)), mode="edge")
     evidence = sum(padded[at : at + len(features)] @ field.evidence[:, at] for at in range(3))
     return {
         labels: np.exp(evidence @ labels + field.transitions[labels[:-1], labels[1:]].sum())
