@@ -1,4 +1,4 @@
-"""A Bloom filter of bounded size, which keeps most rows that cannot match out of a join."""
+"""A Bloom filter of bounded size as an array, for hashes that only exist inside a task."""
 
 from dataclasses import dataclass
 
@@ -6,11 +6,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgersieve.llm.sieve import BIT_PLACES, filter_words
+
 # 32 MiB. More keys than this suits only let more rows through to the join.
 _MAX_WORDS = 1 << 22
 _WORDS_PER_KEY = 16
-# A key's low bits choose a word, and the six bits from each of these places one bit in it.
-_BIT_PLACES = (28, 34, 40, 46, 52, 58)
 
 
 @dataclass(frozen=True)
@@ -21,12 +21,7 @@ class BloomFilter:
     def of(cls, table: DataFrame, column: str) -> "BloomFilter":
         """Build the filter in Spark from a column of well-mixed 64-bit hashes."""
         size = min(1 << (table.count() * _WORDS_PER_KEY).bit_length(), _MAX_WORDS)
-        bits = " | ".join(f"shiftleft(1L, int({column} >> {place} & 63))" for place in _BIT_PLACES)
-        filled = (
-            table.groupBy(F.expr(f"{column} & {size - 1}").alias("word"))
-            .agg(F.expr(f"bit_or({bits})").alias("bits"))
-            .toArrow()
-        )
+        filled = filter_words(table, F.col(column), size).toArrow()
         words = np.zeros(size, np.int64)
         words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
         return cls(words)
@@ -35,6 +30,6 @@ class BloomFilter:
         """The positions of the hashes that may be keys. No key is ever held back."""
         words = self.words[hashes & (len(self.words) - 1)]
         positions = np.flatnonzero(words)
-        for place in _BIT_PLACES:
+        for place in BIT_PLACES:
             positions = positions[words[positions] >> (hashes[positions] >> place & 63) & 1 == 1]
         return positions

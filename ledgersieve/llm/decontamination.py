@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from ledgersieve.llm.batches import apply_to, map_texts, struct_of
 from ledgersieve.llm.bloom import BloomFilter
 from ledgersieve.llm.ragged import Ragged, slices
+from ledgersieve.llm.sieve import without
 from ledgersieve.llm.words import ALPHANUMERIC, shingles, split_words, text_bytes
-from ledgersieve.sizing import join_side
 from ledgersieve.storage import staged
 
 # Tells rows apart even where ids are null or repeated.
@@ -69,8 +69,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: Contamination = Contamination()
 ) -> DataFrame:
     """The rows of ``docs`` that are not contaminated, with all their columns."""
-    found = join_side(_judge(docs, benchmark, rule).where("contaminated").select("row"))
-    return docs.join(found, F.expr(_ROW) == found["row"], "left_anti")
+    found = staged(_judge(docs, benchmark, rule).where("contaminated").select("row"))
+    return without(docs, F.expr(_ROW), found)
 
 
 def _judge(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -> DataFrame:
