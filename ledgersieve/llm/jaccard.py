@@ -30,8 +30,9 @@ from ledgersieve.llm.blocking import Similarity, blocks, profile_sets
 from ledgersieve.llm.components import LINKS, connected_components
 from ledgersieve.llm.count_tree import GROUPS, count_vectors, is_similar, surviving_pairs
 from ledgersieve.llm.ragged import Ragged, offsets_of
+from ledgersieve.llm.sieve import joined, without
 from ledgersieve.llm.words import shingle_sets
-from ledgersieve.sizing import broadcastable, slice_rows
+from ledgersieve.sizing import join_side, slice_rows
 from ledgersieve.storage import staged
 
 _FINGERPRINT = ["n_shingles", "sum", "mixed_sum"]
@@ -91,7 +92,8 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Jacc
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     profiles = staged(profile_sets(docs, similarity))
     linkable = F.expr("n_shingles > 0 AND doc_id IS NOT NULL")
-    smallest = (
+    # Spark splits the hot keys of a join only if neither side comes straight from an aggregate.
+    smallest = staged(
         profiles.where(linkable)
         .groupBy(*_FINGERPRINT)
         .agg(F.min("doc_id").alias("representative_id"), F.min("spare").alias("spare"))
@@ -111,7 +113,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Jacc
         .join(profiles.select("doc_id", "counts", F.lit(1).alias("load")), "doc_id")
     )
     near = _connect(points, similarity.percent)
-    neighbourhoods = _computed(near.withColumnRenamed("component_id", "group"))
+    neighbourhoods = staged(near.withColumnRenamed("component_id", "group"))
 
     def sets_and_counts(texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, similarity.words)
@@ -119,7 +121,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Jacc
 
     described = apply_to("text", sets_and_counts, "counts array<int>, shingles array<bigint>")
     candidates = (
-        docs.join(neighbourhoods, "doc_id")
+        joined(docs, neighbourhoods, "doc_id")
         .select("group", "doc_id", described.alias("set"))
         .select("group", "doc_id", "set.*")
         .withColumn("load", F.expr(f"1 + size(shingles) DIV {_SHINGLES_PER_LOAD}"))
@@ -133,17 +135,17 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     A row without words is a component of its own, and rows without id all stay.
     """
     components = jaccard_join(docs, similarity).components().where("doc_id IS NOT NULL")
-    not_alone = _computed(
+    not_alone = staged(
         components.groupBy("doc_id")
         .agg(F.expr("bool_or(doc_id = component_id) AS stays"), F.count("*").alias("rows"))
         .where("NOT stays OR rows > 1")
     )
-    kept = docs.join(not_alone, "doc_id", "left_anti")
-    repeated = not_alone.where("stays")
-    if not repeated.isEmpty():
-        once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-        kept = kept.union(once)
-    return kept.select(*map(quoted, docs.columns))
+    kept = without(docs, F.col("doc_id"), not_alone.select("doc_id"))
+    repeated = not_alone.where("stays").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    once = joined(docs, repeated, "doc_id").dropDuplicates(["doc_id", "text"])
+    return kept.union(once.select(*map(quoted, docs.columns)))
 
 
 def _connect(points: DataFrame, percent: int) -> DataFrame:
@@ -164,7 +166,7 @@ def _connect(points: DataFrame, percent: int) -> DataFrame:
     if labelled.isEmpty():
         return found
     loads = labelled.groupBy("group", "label").agg(F.sum("load").alias("load"))
-    unsettled = _computed(
+    unsettled = join_side(
         loads.groupBy("group")
         .agg(
             F.max(F.struct("load", "label"))["label"].alias("core"),
@@ -185,13 +187,7 @@ def _connect(points: DataFrame, percent: int) -> DataFrame:
 def _with_tile_count(points: DataFrame) -> DataFrame:
     """Add into how many ``tiles`` each row's group must be cut."""
     counts = points.groupBy("group").agg(_tiles_for(F.sum("load"), points).alias("tiles"))
-    return points.join(_computed(counts.where("tiles > 1")), "group", "left").fillna({"tiles": 1})
-
-
-def _computed(table: DataFrame) -> DataFrame:
-    """A narrow table computed once for a join: broadcast if it measures small, else staged."""
-    small = broadcastable(table)
-    return staged(table) if small is None else small
+    return points.join(join_side(counts.where("tiles > 1")), "group", "left").fillna({"tiles": 1})
 
 
 def _tiles_for(load: Column, points: DataFrame) -> Column:
@@ -219,8 +215,8 @@ def _links(cells: DataFrame, percent: int) -> DataFrame:
                     shared = overlaps(row, others)
                     others = others[is_similar(shared, sizes[row] + sizes[others], percent)]
                 if len(others):
-                    joined = np.append(labels[others], labels[row])
-                    labels[(labels[:, None] == joined).any(axis=1)] = joined.min()
+                    united = np.append(labels[others], labels[row])
+                    labels[(labels[:, None] == united).any(axis=1)] = united.min()
             merged.append(labels)
         before, after = rows["label"].to_numpy(), np.concatenate(merged)
         yield pa.record_batch({"doc_id": before, "component_id": after}).filter(before != after)

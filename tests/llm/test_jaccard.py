@@ -81,12 +81,12 @@ def test_components_and_pairs_equal_brute_force(request, session_name, similarit
     assert len(links) > 100
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+def test_one_row_of_each_group_stays_with_all_its_columns(either_session):
     words = prose(random.Random(1), 200)
     text, near, other = " ".join(words), " ".join(words[3:]), " ".join(words[100:])
     docs = [("a", 5, text), ("b", 2, near), ("b", 2, near), ("c", 9, other), ("d", 3, None)]
     docs += [("e", 4, None), ("f", None, text)]
-    kept = drop_near_duplicates(table(spark, f"rows string, {DOCS}", docs))
+    kept = drop_near_duplicates(table(either_session, f"rows string, {DOCS}", docs))
     assert_same_rows(rows_of(kept), docs[2:])
 
 
