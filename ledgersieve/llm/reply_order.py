@@ -57,7 +57,7 @@ def _within_rows(links: DataFrame) -> DataFrame:
 
 def _by_joins(links: DataFrame) -> DataFrame:
     numbers = _numbered(links, "key")
-    roots = numbers.groupBy("thread").agg(*named(root="min(number)", size="count(*)"))
+    roots = join_side(numbers.groupBy("thread").agg(*named(root="min(number)", size="count(*)")))
     tree = staged(
         numbers.join(roots, "thread")
         .join(numbers.select(*named(source="key", quoted="number")), "source", "left")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgersieve.llm.batches import map_texts
 from ledgersieve.llm.html_tree import BLOCK_BREAK, Element, Page
 from ledgersieve.llm.page_roles import densest_content, furniture, marked_content
-from ledgersieve.sizing import broadcast_rows
+from ledgersieve.sizing import broadcast_rows, join_side
 from ledgersieve.storage import staged
 
 _HOST = r"lower(regexp_extract(coalesce(url, ''), '^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)'))"
@@ -59,7 +59,8 @@ def extract_main_text(
         shared = dict(templates.collect())
         sited = sited.withColumn("own", F.lit(None).cast("map<bigint, boolean>"))
     else:
-        per_page = (
+        # Staged, so that Spark can split the join where one page has very many copies.
+        per_page = staged(
             hashed.dropDuplicates(["source"])
             .select("source", F.explode("subtrees").alias("subtree"))
             .join(templates, "subtree")
@@ -96,7 +97,7 @@ def _hash_subtrees(rows: pa.RecordBatch) -> pa.RecordBatch:
 def _templates(hashed: DataFrame, around: Recurrence, within: Recurrence) -> DataFrame:
     """The recurring subtrees, and whether each recurs enough to be deleted within an article."""
     distinct = hashed.dropDuplicates(["page"])
-    host_sizes = distinct.groupBy("host").agg(F.count("*").alias("host_pages"))
+    host_sizes = join_side(distinct.groupBy("host").agg(F.count("*").alias("host_pages")))
     return (
         distinct.select("host", F.explode("subtrees").alias("subtree"))
         .groupBy("host", "subtree")
