@@ -15,7 +15,9 @@ and text, and a null text is empty. A quote without a known source is removed al
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgersieve.functions.sql import named
 from ledgersieve.llm.reply_order import in_reading_order
+from ledgersieve.llm.sieve import sift
 from ledgersieve.storage import staged
 
 # The ChatML layout of one message, from its role and its text.
@@ -42,6 +44,7 @@ _WITHOUT_ATTRIBUTIONS = r"""
 """
 _TEXT_OF_LEVEL = r"array_join(transform(lines, l -> IF(l.level = level, l.line, '')), '\n')"
 _PASSAGES = r"array_union(split(part, '(?<=[.!?])\\s+|\\n[ \\t>]*\\n'), split(part, '\\n'))"
+_LETTERS = r"regexp_replace(lower(passage), '[^\\p{L}\\p{N}]+', '')"
 _OWN_TEXT = r"""
     btrim(array_join(transform(filter(lines, l -> l.level = 0), l -> l.line), '\n'), ' \t\n')
 """
@@ -85,13 +88,13 @@ def format_conversations(
     )
 
 
-def _quoted_parents(parsed: DataFrame) -> DataFrame:
-    """Each distinct ``key``, with the ``source`` that it replies to if some quote shows that."""
-    passages = (
-        parsed.selectExpr("key", "lines", "explode(array_distinct(lines.level)) AS level")
+def _passages(parsed: DataFrame, levels: str) -> DataFrame:
+    """Each message's distinct passages at these levels. ``weight`` counts letters and digits."""
+    normalized = f"array_distinct(transform({_PASSAGES}, passage -> {_LETTERS}))"
+    return (
+        parsed.selectExpr("key", "lines", f"explode({levels}) AS level")
         .selectExpr("key", "level", f"{_TEXT_OF_LEVEL} AS part")
-        .selectExpr("key", "level", f"explode({_PASSAGES}) AS passage")
-        .withColumn("letters", F.regexp_replace(F.lower("passage"), r"[^\p{L}\p{N}]+", ""))
+        .selectExpr("key", "level", f"explode(array_remove({normalized}, '')) AS letters")
         .selectExpr(
             "key",
             "level",
@@ -99,15 +102,19 @@ def _quoted_parents(parsed: DataFrame) -> DataFrame:
             "length(letters) AS weight",
         )
     )
-    originals = (
-        passages.where("level = 0")
-        .groupBy("passage", "weight")
-        .agg(F.min("key").alias("first"), F.max("key").alias("last"))
+
+
+def _quoted_parents(parsed: DataFrame) -> DataFrame:
+    """Each distinct ``key``, with the ``source`` that it replies to if some quote shows that."""
+    quotes = staged(_passages(parsed, "array_remove(array_distinct(lines.level), 0)"))
+    written, _ = sift(_passages(parsed, "array(0)"), F.col("passage"), quotes.select("passage"))
+    # Staged, so that Spark can split the join where a whole thread quotes one passage.
+    originals = staged(
+        written.groupBy("passage", "weight").agg(*named(first="min(key)", last="max(key)"))
     )
     # A passage that several messages wrote counts only where the unmistakable ones leave a tie.
     votes = (
-        passages.where("level > 0")
-        .join(originals, ["passage", "weight"])
+        quotes.join(originals, ["passage", "weight"])
         .where("first < key")
         .repartition("key")
         .groupBy("key", "level", F.expr("IF(last < key, last, first)").alias("source"))
@@ -115,7 +122,6 @@ def _quoted_parents(parsed: DataFrame) -> DataFrame:
             F.expr("sum(IF(first = last, weight, 0))").alias("unmistakable"),
             F.sum("weight").alias("matched"),
         )
-        .where("matched > 0")
     )
     chains = (
         votes.groupBy("key", "level")
