@@ -62,11 +62,11 @@ def test_hits_equal_brute_force(request, session_name, rule):
     assert_same_rows(rows_of(found), [brute_force(*doc, items, rule) for doc in docs])
 
 
-def test_only_contaminated_rows_are_dropped(spark):
+def test_only_contaminated_rows_are_dropped(either_session):
     docs = [(1, "the quick fox", "r"), (1, "another text", "r"), (None, "Quick, fox!", "r")]
     docs += [(2, None, "r"), (3, "quick fox " + "and " * 400_000, "r")]
-    rows = table(spark, f"{DOCS}, row string", docs)
-    kept = drop_contaminated(rows, table(spark, ITEMS, [(1, "quick fox")]))
+    rows = table(either_session, f"{DOCS}, row string", docs)
+    kept = drop_contaminated(rows, table(either_session, ITEMS, [(1, "quick fox")]))
     assert_same_rows(rows_of(kept), [docs[1], *docs[3:]])
 
 
