@@ -2,10 +2,10 @@
 
 A line's quote level is its number of leading ``>`` marks, except within a fenced code block. At
 each level the sentences and the lines are normalized and hashed, which lets a quote be partial,
-wrapped anew, or differ in case and punctuation. Quoted passages are joined to the earlier message
-of the same conversation that wrote them. A message replies to the source of its outermost quote.
-If it quotes nothing known, a later message's nested quote may show what it replied to; otherwise
-it replies to the message before it.
+wrapped anew, or differ in case and punctuation. Quoted passages are joined to the earlier messages
+of the same conversation that wrote them, of which ``quote_sources`` picks the one that fits best.
+A message replies to the source of its outermost quote. If it quotes nothing known, a later
+message's nested quote may show what it replied to; otherwise it replies to the message before it.
 
 Input rows are (conv_id, turn, role, text), and other columns are ignored. Repeated rows count once.
 Null ids form one conversation, null turns come first, equal turns are ordered by a hash of role
@@ -15,7 +15,7 @@ and text, and a null text is empty. A quote without a known source is removed al
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersieve.functions.sql import named
+from ledgersieve.llm.quote_sources import find_sources
 from ledgersieve.llm.reply_order import in_reading_order
 from ledgersieve.llm.sieve import sift
 from ledgersieve.storage import staged
@@ -108,24 +108,8 @@ def _quoted_parents(parsed: DataFrame) -> DataFrame:
     """Each distinct ``key``, with the ``source`` that it replies to if some quote shows that."""
     quotes = staged(_passages(parsed, "array_remove(array_distinct(lines.level), 0)"))
     written, _ = sift(_passages(parsed, "array(0)"), F.col("passage"), quotes.select("passage"))
-    # Staged, so that Spark can split the join where a whole thread quotes one passage.
-    originals = staged(
-        written.groupBy("passage", "weight").agg(*named(first="min(key)", last="max(key)"))
-    )
-    # A passage that several messages wrote counts only where the unmistakable ones leave a tie.
-    votes = (
-        quotes.join(originals, ["passage", "weight"])
-        .where("first < key")
-        .repartition("key")
-        .groupBy("key", "level", F.expr("IF(last < key, last, first)").alias("source"))
-        .agg(
-            F.expr("sum(IF(first = last, weight, 0))").alias("unmistakable"),
-            F.sum("weight").alias("matched"),
-        )
-    )
     chains = (
-        votes.groupBy("key", "level")
-        .agg(F.max(F.struct("unmistakable", "matched", "source"))["source"].alias("source"))
+        find_sources(quotes, written)
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(F.struct("level", "source")))["source"].alias("chain"))
     )

@@ -2,6 +2,7 @@
 
 import random
 import textwrap
+from collections import Counter
 
 from ledgersieve.llm.quotation import format_conversations, link_replies
 from tests.llm.support import prose, table, with_clashing_columns
@@ -61,6 +62,48 @@ def test_threads_follow_their_quotes(either_session):
         assert [row[1:] for row in found if row[0] == conv_id] == wanted
 
 
+def test_a_repeated_passage_leads_to_the_nearest_writer_of_the_whole_quote(spark):
+    again, red, blue = "Try again.", "It is red.", "It was blue."
+    both = f"{red}\n{blue}"
+    threads = {
+        1: [again, "No.", again, "Why?", quoted(again), again],
+        2: [red, blue, both, "Why?", quoted(both), red, blue],
+        3: [red, blue, both, red, blue, red, blue, quoted(both), both],
+        4: [again, again, "No.", f"{quoted(again)}\n{again}"],
+    }
+    rows = [(c, turn, "user", text) for c in threads for turn, text in enumerate(threads[c])]
+    linked = link_replies(table(spark, TURNS, rows)).where("linked")
+    found = sorted(rows_of(linked.select("conv_id", "turn", "reply_to")))
+    assert found == [(1, 4, 2), (2, 4, 2), (3, 7, 2), (4, 3, 1)]
+
+
+def test_sources_equal_brute_force_across_slices(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    chance = random.Random(15)
+    rows, wanted = [], {}
+    for conv_id, variety in [(None, 3), (1, 12), (2, 150)]:
+        pool = [f"{'x' * (i % 4)}say{i}." for i in range(variety)]
+        odds = [1 / (i + 1) for i in range(variety)]
+        earlier = []
+        for turn in range(150):
+            own, quote = (set(chance.choices(pool, odds, k=chance.randint(1, 5))) for _ in range(2))
+            text = "\n".join([*map(quoted, sorted(quote)), *sorted(own)])
+            rows.append((conv_id, turn, "user", text))
+            writers = Counter(line for lines in earlier for line in lines)
+            scores = [
+                (sum(len(p) - 1 for p in held if writers[p] == 1), sum(len(p) - 1 for p in held), i)
+                for i, lines in enumerate(earlier)
+                if (held := lines & quote)
+            ]
+            if scores:
+                wanted[conv_id, turn] = max(scores)[-1]
+            earlier.append(own)
+    linked = link_replies(table(session, TURNS, rows + rows[::7])).where("linked")
+    found = rows_of(linked.select("conv_id", "turn", "reply_to"))
+    assert {(conv_id, turn): parent for conv_id, turn, parent in found} == wanted
+
+
 def test_transcripts_take_odd_rows_and_run_without_python(spark, capsys):
     long = "word. " * 30_000 + "end"
     rows = [(1, 5, "user", long), (1, None, None, None), (1, 7, "assistant", "> word.\r\n100%s")]
