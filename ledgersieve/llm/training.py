@@ -13,10 +13,10 @@ def bounded_sample(rows: DataFrame, size: int, identity: Column, stratum: Column
     """At most ``size`` rows, taken in turns from each stratum so that rare ones are not missed.
 
     The hash of ``identity`` decides, so the sample does not depend on the rows' order or
-    partitioning. Each stratum is thinned before anything is sorted.
+    partitioning, and copies count once. Each stratum is thinned before anything is sorted.
     """
     drawn = rows.withColumns({"__stratum": stratum, "__draw": F.pmod(F.xxhash64(identity), _DRAWS)})
-    strata = drawn.groupBy("__stratum").count().limit(size + 1).collect()
+    strata = drawn.groupBy("__stratum").agg(F.count_distinct("__draw")).limit(size + 1).collect()
     if len(strata) > size:
         raise ValueError(f"a sample of {size} rows cannot hold every class")
     if not strata:
