@@ -11,6 +11,16 @@ from ledgersieve.llm.licenses import find_licenses
 from tests.llm.support import DOCS, ODD_TEXTS, prose, table
 from tests.support import values
 
+ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event
+will the authors be held liable for any damages arising from the use of this software. Permission is
+granted to anyone to use this software for any purpose, including commercial applications, and to
+alter it and redistribute it freely, subject to the following restrictions: 1. The origin of this
+software must not be misrepresented; you must not claim that you wrote the original software. If you
+use this software in a product, an acknowledgment in the product documentation would be appreciated
+but is not required. 2. Altered source versions must be plainly marked as such, and must not be
+misrepresented as being the original software. 3. This notice may not be removed or altered from any
+source distribution."""
+
 
 def scan(spark, texts, *options) -> list[list[dict]]:
     docs = table(spark, DOCS, enumerate(texts)).withColumn("found", find_licenses("text", *options))
@@ -47,6 +57,24 @@ def test_spelling_and_layout_do_not_count_but_words_do(spark):
     assert found == list(cases.values())
 
 
+def test_notices_that_speak_of_terms_and_bare_licence_texts_are_found(spark):
+    cases = {
+        "Shared under the terms of the MIT License.": ["MIT"],
+        "under the terms of the GNU General Public License, which": ["GPL"],
+        "under the terms of the GNU General Public License, version 3": ["GPL-3.0"],
+        "under the terms of the GNU Lesser General Public License.": ["LGPL"],
+        "under the terms of CC BY-SA 4.0": ["CC-BY-SA-4.0"],
+        "under the terms of the lease, and under the terms of the License": [],
+        "under the terms of the MIT campus lease": [],
+        "under the terms of a Creative Commons Attribution-NonCommercial-ShareAlike license": [],
+        ZLIB: ["Zlib"],
+    }
+    found = [[match["license"] for match in matches] for matches in scan(spark, cases)]
+    assert found == list(cases.values())
+    with_text = {name for name, text in standard_templates() if len(text.split()) > 100}
+    assert with_text >= {"Zlib", "Unlicense", "CC0-1.0"}
+
+
 def test_the_best_passage_equals_brute_force(spark, tmp_path):
     chance = random.Random(10)
     wording = [f"w{i}" for i in range(40)]
