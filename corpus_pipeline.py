@@ -13,6 +13,7 @@ from ledgersieve.llm.jaccard import drop_near_duplicates
 from ledgersieve.storage import staged
 
 MIN_LANGUAGE_SCORE = 0.3
+MIN_FAMILIARITY = 0.75
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,12 +24,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters, and those for which no learned language is likely enough.
 
+    Among a few languages one is always likely, so texts that are spelled unlike them all go too.
     If no document has a language to learn from, only the texts without letters go.
     """
     model = queries.language_model(docs)
     if not model.languages:
         return docs.where(docs["text"].rlike(r"\p{L}"))
-    return docs.where(model.identify("text")["score"] >= MIN_LANGUAGE_SCORE)
+    return docs.where(model.recognizes("text", MIN_LANGUAGE_SCORE, MIN_FAMILIARITY))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.llm.batches import apply_to, struct_of
+from ledgersieve.llm.familiarity import Spelling
 from ledgersieve.llm.gru import PADDING, Network
 from ledgersieve.llm.training import bounded_sample, descend
 
@@ -30,6 +31,7 @@ class LanguageModel:
 
     languages: tuple[str, ...]
     network: Network | None
+    spelling: Spelling | None = None
 
     def identify(self, text: Column | str) -> Column:
         """A struct of the likeliest language, ``lang``, and its probability, ``score``.
@@ -39,6 +41,23 @@ class LanguageModel:
         """
         return apply_to(text, self._identify, "lang string, score double")
 
+    def recognizes(self, text: Column | str, min_score: float, min_familiarity: float) -> Column:
+        """Whether a text's likeliest language reaches the score, and its spelling the familiarity.
+
+        It is false for every text that ``identify`` leaves undetermined.
+        """
+
+        def recognize(texts: pa.Array) -> pa.Array:
+            found = self._identify(texts)
+            langs = found.field("lang").to_numpy(zero_copy_only=False)
+            scores = found.field("score").to_numpy()
+            known = (scores > 0) & (scores >= min_score)
+            if self.spelling is not None:
+                known &= self.spelling.familiarity(texts.to_pylist(), langs) >= min_familiarity
+            return pa.array(known)
+
+        return apply_to(text, recognize, "boolean")
+
     def _identify(self, texts: pa.Array) -> pa.Array:
         pooled = np.zeros((len(texts), 1 + len(self.languages)))
         if self.network is not None:
@@ -69,9 +88,9 @@ def train_language_model(
     sample = bounded_sample(usable, sample_rows, F.col("text"), F.col("lang"))
     stride = f"greatest({_WINDOW_BYTES}, int(ceil(length(bytes) / {_EXCERPTS_PER_TEXT})))"
     excerpts = (
-        sample.selectExpr("lang", "CAST(text AS binary) AS bytes")
+        sample.selectExpr("lang", "xxhash64(text) AS example", "CAST(text AS binary) AS bytes")
         .selectExpr("*", f"explode(sequence(1, length(bytes), {stride})) AS start")
-        .selectExpr("lang", f"substring(bytes, start, {_WINDOW_BYTES}) AS excerpt")
+        .selectExpr("lang", "example", f"substring(bytes, start, {_WINDOW_BYTES}) AS excerpt")
         .toArrow()
         .sort_by([("lang", "ascending"), ("excerpt", "ascending")])
     )
@@ -87,7 +106,16 @@ def train_language_model(
         return network.gradients(np.ascontiguousarray(windows[drawn].T), labels[drawn])
 
     descend(network, gradients, steps, rate=0.03)
-    return LanguageModel(tuple(languages), network)
+    return LanguageModel(tuple(languages), network, Spelling.learned_from(_rejoined(excerpts)))
+
+
+def _rejoined(excerpts: pa.Table) -> dict[str, list[str]]:
+    """Per language, the excerpts of each example as one text, without characters cut in two."""
+    texts: dict[str, list[str]] = {}
+    for row in excerpts.group_by(["lang", "example"]).aggregate([("excerpt", "list")]).to_pylist():
+        text = b" ".join(row["excerpt_list"]).decode(errors="ignore")
+        texts.setdefault(row["lang"], []).append(text)
+    return texts
 
 
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from corpus_pipeline import keep_known_languages
 from ledgersieve.llm.gru import PADDING, Network
 from ledgersieve.llm.language import train_language_model
 from tests.llm.support import DOCS, prose, table, with_clashing_columns
@@ -55,3 +56,29 @@ def test_held_out_texts_are_read_whole(spark):
     assert [guess["lang"] for guess in found[400:460]] == langs[400:]
     assert found[460] == {"lang": "ba", "score": pytest.approx(0.75, abs=0.03)}
     assert found[461:] == [{"lang": "und", "score": 0}] * 3
+
+
+@pytest.mark.parametrize("learned", [1, 2, 3])
+def test_texts_in_no_learned_language_go_and_short_clean_ones_stay(spark, learned):
+    chance = random.Random(16)
+
+    def text_of(syllables, words: int) -> str:
+        return " ".join(prose(chance, words, syllables))
+
+    langs = [*SYLLABLES][:learned]
+    clean = [(text_of(SYLLABLES[lang], 30), lang) for lang in langs * 40]
+    clean += [(text_of(SYLLABLES[lang], n).upper(), None) for lang in langs for n in (1, 2, 3, 8)]
+    others = ["abcdefghijklmnopqrstuvwxyz", ["ita", "osk", "nla"], ["κα", "λη"]]
+    rows = clean + [(text_of(syllables, n), None) for syllables in others for n in (12, 300)]
+    docs = table(spark, f"{DOCS}, lang string", ((i, *row) for i, row in enumerate(rows)))
+    kept = keep_known_languages(spark, docs, "")
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(len(clean)))
+
+
+def test_a_language_with_few_examples_keeps_its_unseen_texts(spark):
+    chance = random.Random(17)
+    signs = [chr(0x4E00 + i) for i in range(3000)]
+    rows = [(" ".join(prose(chance, 30, SYLLABLES["ab"])), "ab") for _ in range(60)]
+    rows += [("".join(prose(chance, 30, signs)), lang) for lang in ["zh"] * 5 + [None] * 20]
+    docs = table(spark, f"{DOCS}, lang string", ((i, *row) for i, row in enumerate(rows)))
+    assert keep_known_languages(spark, docs, "").count() == len(rows)
