@@ -46,13 +46,17 @@ def map_texts(
     portion_size: int = PORTION_SIZE,
 ) -> DataFrame:
     """Turn the rows of a table with a ``text`` column into other rows, a portion at a time."""
+    return map_batches(df, lambda rows: map(compute, text_portions(rows, portion_size)), schema)
 
-    def by_portion(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, end in _portions(batch["text"], portion_size):
-                yield compute(batch[start:end])
 
-    return map_batches(df, by_portion, schema)
+def text_portions(
+    batches: Iterable[pa.RecordBatch], size: int, max_rows: int = PORTION_SIZE
+) -> Iterator[pa.RecordBatch]:
+    """The rows in portions of at most ``size`` bytes of ``text``, plus one more row."""
+    for batch in batches:
+        for start, end in _portions(batch["text"], size):
+            for first in range(start, end, max_rows):
+                yield batch[first : min(first + max_rows, end)]
 
 
 def map_groups(

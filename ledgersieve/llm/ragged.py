@@ -19,6 +19,15 @@ class Ragged:
         sizes = lists.value_lengths().fill_null(0).to_numpy()
         return cls(lists.flatten().to_numpy(), offsets_of(sizes))
 
+    @classmethod
+    def of_bytes(cls, binary: pa.LargeBinaryArray) -> "Ragged":
+        """An Arrow array of byte strings without nulls, sharing its memory."""
+        if not len(binary):
+            return cls(np.empty(0, np.uint8), np.zeros(1, np.int64))
+        _, bounds, data = binary.buffers()
+        offsets = np.frombuffer(bounds, np.int64, len(binary) + 1, 8 * binary.offset)
+        return cls(np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -53,6 +62,11 @@ class Ragged:
     def to_arrow(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 
+    def to_binary(self) -> pa.LargeBinaryArray:
+        """Lists of bytes as Arrow byte strings, sharing their memory."""
+        buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.values)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
+
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where lists of these sizes start when laid end to end, and where the last one ends."""
@@ -71,3 +85,9 @@ def slices(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Ragged:
     """One slice of ``values`` for each start and size."""
     at = ranges(starts, sizes)
     return Ragged(values[at.values], at.offsets)
+
+
+def concatenated(table: pa.LargeBinaryArray, rows: Ragged) -> pa.LargeBinaryArray:
+    """For each list of row numbers, those byte strings of ``table`` laid end to end."""
+    taken = Ragged.of_bytes(table.take(rows.values))
+    return Ragged(taken.values, taken.offsets[rows.offsets]).to_binary()

@@ -60,6 +60,16 @@ def split_words(texts: Ragged, alphabet: bytes) -> Words:
     return Words(Ragged(hashes, np.searchsorted(starts, texts.offsets)), starts, ends)
 
 
+def spelled_words(texts: pa.Array, alphabet: bytes) -> pa.LargeListArray:
+    """The words of each text as byte strings, for uses that cannot risk a collision of hashes."""
+    joined = text_bytes(texts)
+    folded = joined.values.tobytes().translate(alphabet)
+    edges = np.flatnonzero(np.diff(np.frombuffer(folded, np.uint8) != _SPACE, prepend=False))
+    letters = np.frombuffer(folded.translate(None, b" "), np.uint8)
+    words = Ragged(letters, offsets_of(edges[1::2] - edges[::2])).to_binary()
+    return pa.LargeListArray.from_arrays(np.searchsorted(edges[::2], joined.offsets), words)
+
+
 def shingles(words: Ragged, width: int, *, short_whole: bool = False) -> Ragged:
     """The hash of every run of ``width`` words, in text order.
 
