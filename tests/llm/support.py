@@ -1,10 +1,16 @@
 """Small corpora for the tests. All their texts are made up."""
 
 import random
+from collections.abc import Callable
+from functools import cache
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
+
+from ledgersieve.llm.encoders import tokenizer_file
 
 DOCS = "doc_id bigint, text string"
 ODD_TEXTS = [None, "", " \t\n", "x", "12345 ...", "\0", "\N{GRINNING FACE}" * 3, "\xc9T\xc9\r\n"]
@@ -16,6 +22,30 @@ def prose(chance: random.Random, words: int, syllables=_SYLLABLES) -> list[str]:
     return ["".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words)]
 
 
+def scrambled_texts(seed: int) -> list[str]:
+    """Mixes of everything that tokenizers treat specially."""
+    scraps = [*" " * 9, *"\n\n\t\r\x1c\x85\xa0\u2003\u2028\u3000\u0301\u03a3\u0130\ufb01\0'.;7"]
+    scraps += ["the", "Word", "'s", "caf\xe9", "\u4e2d\u6587", "\N{GRINNING FACE}"]
+    scraps += ["<|endoftext|>", "<s>", "<0x41>"]
+    chance = random.Random(seed)
+    return ["".join(chance.choices(scraps, k=chance.choice([1, 3, 40]))) for _ in range(400)]
+
+
+@cache
+def library_encoder(name: str, spaced: bool = False) -> Callable[[str | None], list[int]]:
+    """A library's ids for a whole text; if ``spaced``, after a space and with no special tokens."""
+    if name.endswith(".model"):
+        model = SentencePieceProcessor(model_file=tokenizer_file(name))
+        return lambda text: model.encode(text or "")
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    tokenizer.encode_special_tokens = spaced
+
+    def encode(text: str | None) -> list[int]:
+        return tokenizer.encode(" " * spaced + text, add_special_tokens=False).ids if text else []
+
+    return encode
+
+
 def table(spark, schema: str, rows, parts: int = 3) -> DataFrame:
     """Rows as tuples, dealt over a few partitions."""
     empty = spark.createDataFrame([], schema)
