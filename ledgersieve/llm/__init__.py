@@ -11,6 +11,9 @@
 ``quality``        document quality, from a conditional random field over lines
 ``jaccard``        near duplicates, by R-trees over count vectors
 ``language``       language identification with a recurrent network over bytes
+``search``         the best documents for each query under BM25, pruned by vector lengths
+``packing``        training sequences filled by vector best-fit
+``alignment``      how two tokenizers line up, and which of their ids go together
 ================== =========================================================================
 
 ``queries`` applies each of them to the corpus tables in a folder.

@@ -1,18 +1,21 @@
 """Each operator applied to the corpus tables in a folder, as functions of (spark, data_dir)."""
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgersieve.llm.alignment import align_tokenizers
+from ledgersieve.llm.best_fit import Capacity
 from ledgersieve.llm.blocking import Similarity
 from ledgersieve.llm.decontamination import find_contamination
+from ledgersieve.llm.encoders import Encoder, tokenizer_file
 from ledgersieve.llm.jaccard import jaccard_join
 from ledgersieve.llm.language import LanguageModel, train_language_model
 from ledgersieve.llm.licenses import find_licenses
 from ledgersieve.llm.neighbours import nearest_neighbours
+from ledgersieve.llm.packing import cut_into_pieces, pack_pieces
 from ledgersieve.llm.quality import QualityModel, train_quality_model
 from ledgersieve.llm.quotation import format_conversations
+from ledgersieve.llm.search import search
 from ledgersieve.llm.sharding import assign_shards, text_size
 from ledgersieve.llm.site_templates import extract_main_text
 from ledgersieve.llm.tokenization import Tokenizer
@@ -45,7 +48,7 @@ def tokenized(docs: DataFrame, model_path: str | None = None) -> DataFrame:
 
     The model defaults to ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names.
     """
-    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    path = model_path or tokenizer_file("piece_bpe_32k.model")
     encoded = Tokenizer.from_file(path).encode_and_verify("text")
     return docs.select("doc_id", encoded.alias("encoded")).select(
         "doc_id",
@@ -136,6 +139,35 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that score highest under BM25 for each benchmark item."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return search(docs, read_corpus_table(spark, data_dir, "benchmark"), k=20)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document goes in sequences of 4,096 tokens, and its checksum."""
+    encoder = Encoder.from_file(tokenizer_file("word_bpe_49k.json"), by_word=True)
+    docs, capacity = read_corpus_table(spark, data_dir, "documents"), Capacity(tokens=4096)
+    pieces = cut_into_pieces(docs, encoder, capacity, end_id=1)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level BPE and a SentencePiece model line up on each document."""
+    a, b = (
+        Encoder.from_file(path, leading_space=True, plain_specials=True, by_word=True)
+        for path in map(tokenizer_file, ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    )
+    docs = read_corpus_table(spark, data_dir, "documents")
+    aligned = align_tokenizers(docs, a, b, condense=_digest_unless_empty)
+    return aligned.documents.withColumnRenamed("groups", "groups_sha256")
+
+
+def _digest_unless_empty(text: Column) -> Column:
+    return F.when(text != "", F.sha2(text, 256)).otherwise(text)
+
+
 def _digest_of_list(column: str) -> Column:
     as_text = F.sort_array(F.col(column).cast("array<string>"))
     return F.sha2(F.array_join(as_text, ","), 256)

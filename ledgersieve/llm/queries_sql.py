@@ -51,3 +51,27 @@ SELECT doc_id, len({_WORDS}) AS n_words, coalesce(hits.n_hit, 0) AS n_hit,
     coalesce(20 * hits.n_hit >= n_words, false) AS contaminated
 FROM documents LEFT JOIN hits USING (doc_id)
 """
+
+BENCHMARK_SEARCH = f"""WITH counts AS (
+    SELECT doc_id, term, count(*) AS tf
+    FROM (SELECT doc_id, unnest({_WORDS}) AS term FROM documents) GROUP BY ALL
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS documents, sum(tf) AS terms FROM counts
+), impacts AS (
+    SELECT doc_id, term,
+        floor(1000 * ln((2 * documents + 2) / (2 * count(*) OVER (PARTITION BY term) + 1))) AS w,
+        75 + 25 * sum(tf) OVER (PARTITION BY doc_id) * documents // terms AS m,
+        w::BIGINT * (1000000000 * tf // (1000 * tf + 12 * m)) AS impact
+    FROM counts, corpus
+), asked AS (
+    SELECT item_id, text, unnest({_WORDS}) AS term
+    FROM (SELECT DISTINCT item_id, text FROM benchmark)
+), scores AS (
+    SELECT item_id, text, doc_id, sum(impact)::BIGINT AS score
+    FROM asked JOIN impacts USING (term) GROUP BY ALL HAVING score > 0
+)
+SELECT item_id,
+    (row_number() OVER (PARTITION BY item_id, text ORDER BY score DESC, doc_id))::INT AS rank,
+    doc_id, score
+FROM scores QUALIFY rank <= 20
+"""
