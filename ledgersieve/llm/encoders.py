@@ -12,19 +12,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ledgersieve.llm.ragged import Ragged, concatenated, offsets_of
+from ledgersieve.llm.ragged import Ragged, offsets_of
+from ledgersieve.llm.word_cache import PIECE_SPACE, WordCache
 
 TOKENIZER_VARIABLE = "TOKENIZER_DIR"
 
 # The usual layout of ids in token files.
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of between one and two times so many words per tokenizer.
-_REMEMBERED_WORDS = 400_000
-_LONGEST_REMEMBERED = 64
-
-_PIECE_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
-
 
 def tokenizer_file(name: str) -> str:
     """The path of a vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
@@ -41,9 +36,9 @@ class Encoder:
     model would add itself. ``plain_specials`` reads spelled-out special tokens as ordinary text,
     which SentencePiece always does.
 
-    ``by_word`` promises that no token reaches from a word into the space or line feed after it, as
-    holds for byte-level and word-level BPE and for SentencePiece models that leave spaces as they
-    are. Each distinct word is then encoded only once, which gives the same ids several times faster.
+    ``by_word`` promises that no token reaches from a word into the white space or the stop after
+    it, as holds for byte-level and word-level BPE and for SentencePiece models that leave spaces as
+    they are. Each distinct word is then encoded once, which gives the same ids many times faster.
     """
 
     model: bytes = field(repr=False)
@@ -59,7 +54,7 @@ class Encoder:
     @property
     def token_bytes(self) -> pa.Array:
         """The bytes that each id stands for."""
-        return _loaded(self).library.token_bytes
+        return _library(self).token_bytes
 
     def prepared(self, texts: pa.Array) -> pa.Array:
         """The bytes that are encoded for each text; none if it is null or empty."""
@@ -71,16 +66,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each whole text."""
-        cache, content = _loaded(self), self.prepared(texts)
-        if self.by_word:
-            words, offsets = _cut_after_words(content)
-            distinct = words.dictionary_encode()
-            known = pa.array(cache.lookup(distinct.dictionary.to_pylist()), pa.large_binary())
-            encoded = concatenated(known, Ragged(distinct.indices.to_numpy(), offsets))
-        else:
-            encoded = _packed(cache.library.encode(content.to_pylist()))
-        packed = Ragged.of_bytes(encoded)
-        return Ragged(packed.values.view(ID_TYPE), packed.offsets // ID_TYPE.itemsize)
+        return (_cache(self) if self.by_word else _library(self)).encode(self.prepared(texts))
 
 
 class _JsonTokenizer:
@@ -93,11 +79,13 @@ class _JsonTokenizer:
         self._tokenizer.encode_special_tokens = encoder.plain_specials
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        normalizer = self._tokenizer.normalizer
+        self.folds = bool(normalizer) and normalizer.normalize_str("a\nAb") == "a ab"
 
-    def encode(self, texts: Sequence[bytes]) -> list[list[int]]:
-        decoded = [text.decode(errors="replace") for text in texts]
+    def encode(self, texts: pa.Array) -> Ragged:
+        decoded = [text.decode(errors="replace") for text in texts.to_pylist()]
         found = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [encoding.ids for encoding in found]
+        return _ragged([encoding.ids for encoding in found])
 
     @cached_property
     def token_bytes(self) -> pa.Array:
@@ -119,72 +107,32 @@ class _PieceTokenizer:
         model = ModelProto.FromString(encoder.model)
         model.normalizer_spec.add_dummy_prefix = False
         self._processor = SentencePieceProcessor(model_proto=model.SerializeToString())
+        self.folds = False
 
-    def encode(self, texts: Sequence[bytes]) -> list[list[int]]:
-        return self._processor.encode(list(texts), num_threads=1) if texts else []
+    def encode(self, texts: pa.Array) -> Ragged:
+        return _ragged([self._processor.encode(text) for text in texts.to_pylist()])
 
     @cached_property
     def token_bytes(self) -> pa.Array:
         def spelled(piece: str) -> bytes:
             byte = re.fullmatch("<0x([0-9A-F]{2})>", piece)
-            return bytes.fromhex(byte[1]) if byte else piece.replace(_PIECE_SPACE, " ").encode()
+            return bytes.fromhex(byte[1]) if byte else piece.replace(PIECE_SPACE, " ").encode()
 
         pieces = map(self._processor.id_to_piece, range(len(self._processor)))
         return pa.array(map(spelled, pieces), pa.large_binary())
 
 
-class _WordCache:
-    """The packed ids of recent words. Those unused for a whole generation are forgotten."""
+@lru_cache(maxsize=2)
+def _library(encoder: Encoder) -> _JsonTokenizer | _PieceTokenizer:
+    return (_JsonTokenizer if encoder.model.startswith(b"{") else _PieceTokenizer)(encoder)
 
-    def __init__(self, library: _JsonTokenizer | _PieceTokenizer):
-        self.library = library
-        self._young: dict[bytes, bytes] = {}
-        self._old: dict[bytes, bytes] = {}
 
-    def lookup(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._young.get, words))
-        absent = [i for i, ids in enumerate(found) if ids is None]
-        for i in absent:
-            found[i] = self._old.pop(words[i], None)
-        unknown = [i for i in absent if found[i] is None]
-        encoded = _packed(self.library.encode([words[i] for i in unknown]))
-        for i, ids in zip(unknown, encoded.to_pylist(), strict=True):
-            found[i] = ids
-        self._young |= {words[i]: found[i] for i in absent if len(words[i]) <= _LONGEST_REMEMBERED}
-        if len(self._young) > _REMEMBERED_WORDS:
-            self._old, self._young = self._young, {}
-        return found
+@lru_cache(maxsize=2)
+def _cache(encoder: Encoder) -> WordCache:
+    library = _library(encoder)
+    return WordCache(library.encode, library.folds)
 
 
-@lru_cache(maxsize=2)
-def _loaded(encoder: Encoder) -> _WordCache:
-    is_json = encoder.model.startswith(b"{")
-    return _WordCache((_JsonTokenizer if is_json else _PieceTokenizer)(encoder))
-
-
-def _packed(id_lists: Sequence[Sequence[int]]) -> pa.Array:
-    ids = np.fromiter(chain.from_iterable(id_lists), ID_TYPE)
-    sizes = np.fromiter(map(len, id_lists), np.int64) * ID_TYPE.itemsize
-    return Ragged(ids.view(np.uint8), offsets_of(sizes)).to_binary()
-
-
-def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, each with the white space before it, and where each text's start."""
-    content = Ragged.of_bytes(texts)
-    data = content.values
-    gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
-    before = data[np.maximum(gaps - 2, 0)], data[gaps - 1]
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[gaps[~_white_space_endings()[before]]] = is_cut[content.offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    return Ragged(data, cuts).to_binary(), np.searchsorted(cuts, content.offsets)
-
-
-@lru_cache(maxsize=1)
-def _white_space_endings() -> np.ndarray:
-    """For any two bytes, whether a character that a tokenizer takes for a space can end in them."""
-    endings = np.zeros((256, 256), bool)
-    for character in [*filter(str.isspace, map(chr, range(0x3001))), _PIECE_SPACE]:
-        *earlier, last = character.encode()
-        endings[earlier[-1] if earlier else slice(None), last] = True
-    return endings
+def _ragged(id_lists: Sequence[Sequence[int]]) -> Ragged:
+    sizes = np.fromiter(map(len, id_lists), np.int64)
+    return Ragged(np.fromiter(chain.from_iterable(id_lists), ID_TYPE), offsets_of(sizes))

@@ -24,9 +24,9 @@ def prose(chance: random.Random, words: int, syllables=_SYLLABLES) -> list[str]:
 
 def scrambled_texts(seed: int) -> list[str]:
     """Mixes of everything that tokenizers treat specially."""
-    scraps = [*" " * 9, *"\n\n\t\r\x1c\x85\xa0\u2003\u2028\u3000\u0301\u03a3\u0130\ufb01\0'.;7"]
+    scraps = [*" " * 9, *"\n\n\t\r\x1c\x85\xa0\u2003\u2028\u3000\u0301\u03a3\u0130\ufb01\0'.,;:!?7"]
     scraps += ["the", "Word", "'s", "caf\xe9", "\u4e2d\u6587", "\N{GRINNING FACE}"]
-    scraps += ["<|endoftext|>", "<s>", "<0x41>"]
+    scraps += ["<|endoftext|>", "<s>", "<0x41>", "J\u030c", "abcdefghijklmnopqrstuvw"]
     chance = random.Random(seed)
     return ["".join(chance.choices(scraps, k=chance.choice([1, 3, 40]))) for _ in range(400)]
 

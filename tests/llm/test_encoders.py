@@ -3,7 +3,7 @@
 import pyarrow as pa
 import pytest
 
-from ledgersieve.llm import encoders
+from ledgersieve.llm import word_cache
 from ledgersieve.llm.encoders import Encoder, tokenizer_file
 from tests.llm.support import ODD_TEXTS, library_encoder, scrambled_texts
 
@@ -14,9 +14,10 @@ from tests.llm.support import ODD_TEXTS, library_encoder, scrambled_texts
     [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True), ("piece_bpe_32k.model", True)],
 )
 def test_ids_equal_the_librarys(name, spaced, by_word, monkeypatch):
-    monkeypatch.setattr(encoders, "_REMEMBERED_WORDS", 500)
+    monkeypatch.setattr(word_cache, "_MAX_WORDS", 1500)
     options = {"leading_space": spaced, "plain_specials": spaced, "by_word": by_word}
-    encoder, whole = Encoder.from_file(tokenizer_file(name), **options), library_encoder(name, spaced)
+    encoder = Encoder.from_file(tokenizer_file(name), **options)
+    whole = library_encoder(name, spaced)
     for texts in (*map(scrambled_texts, range(4)), ODD_TEXTS, [None], []):
         ids = encoder.encode(pa.array(["skipped", *texts], pa.string())[1:])
         assert [ids[i].tolist() for i in range(len(ids))] == list(map(whole, texts))
