@@ -65,18 +65,23 @@ def validate_csv_files(
     policy_file: str | None = None,
     columns: Sequence[str] | None = None,
     missing: Sequence[str] = (),
+    *,
+    multiline: bool = True,
+    added_rules: Callable[[Policy], Policy] = lambda policy: policy,
 ) -> Run:
     """Validate a CSV file or a folder of them as one input, and save the results as CSV.
 
     Day totals run across the files. A record with too many cells gets the status ERROR, and no
-    record stops the job. The policy comes from ``load_policy``, and ``read_csv_files`` explains
-    ``columns`` and ``missing``.
+    record stops the job. The policy comes from ``load_policy``, and ``added_rules`` may extend it.
+    ``read_csv_files`` explains ``columns``, ``missing`` and ``multiline``.
     """
     started = time.perf_counter()
     require_outside(spark, output, source)
-    policy = load_policy(policy_file)
-    records = read_csv_files(spark, source, columns, missing).drop("record_text")
-    results = validate(records, policy, order=RECORD_ORDER, unreadable="malformed")
+    policy = added_rules(load_policy(policy_file))
+    records = read_csv_files(spark, source, columns, missing, multiline=multiline)
+    results = validate(
+        records.drop("record_text"), policy, order=RECORD_ORDER, unreadable="malformed"
+    )
     kept = results.drop("file_path", "malformed")
     return _save(kept, saved.write_results_csv, output, policy, started)
 
@@ -114,11 +119,10 @@ def quarantine_bad_records(records: DataFrame, request_log: DataFrame, output: s
 
     A repeated request is read each time but set aside once, so only bad records are shuffled.
     """
-    parsed = Observation()
-    bad_csv = online.malformed_records(records.observe(parsed, *named(rows="count(*)")))
+    bad_csv = online.malformed_records(records)
     bad_json = online.undecodable_requests(decode_bodies(request_log, fields=[])).distinct()
     table = save_table(bad_csv.union(bad_json), output)
-    read = {"csv": parsed.get["rows"], "json": request_log.count()}
+    read = {"csv": records.count(), "json": request_log.count()}
     set_aside = dict(table.groupBy("source").count().collect())
     counts = {name: {"read": n, "set_aside": set_aside.get(name, 0)} for name, n in read.items()}
     for source, figures in counts.items():

@@ -21,8 +21,6 @@ BROADCAST_ROWS_SETTING = "spark.ledgersieve.broadcastRows"
 
 # Up to so many Parquet files are counted from their footers directly, which spares starting a job.
 _MAX_FOOTERS = 32
-# A file that is read whole is plain text, in which a transaction takes at least so many bytes.
-_BYTES_PER_RECORD = 32
 # A table that takes more than so many bytes for each row of a slice is large without counting.
 _LARGE_BYTES_PER_ROW = 1024
 
@@ -107,8 +105,6 @@ def _row_count(spark: SparkSession, table: JavaObject) -> int:
     if statistics.rowCount().isDefined():
         return int(statistics.rowCount().get())
     source = table.relation().toString() if table.nodeName() == "LogicalRelation" else None
-    if source == "binaryFile":
-        return int(statistics.sizeInBytes()) // _BYTES_PER_RECORD
     if source == "parquet" and len(files := table.relation().inputFiles()) <= _MAX_FOOTERS:
         return sum(Location(spark, unquote(file)).parquet_rows() for file in files)
     dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")

@@ -1,24 +1,13 @@
-"""Delivered CSV files as one all-text table, without losing a record.
+"""Delivered CSV files as one all-text table, each cell bound by the header of its own file."""
 
-Spark's CSV source takes one header for all files, does not number records, and cannot split a file
-whose cells hold line breaks. Deliveries need all three, so the files are read as text and cut with
-Spark's string functions. A small file is cut where it is read, with no shuffle. Large and
-compressed ones are read as lines, by as many tasks as their format allows; see ``csv_blocks``.
-
-The dialect: commas, double quotes that are doubled inside a cell, LF or CRLF after a record, and
-backslashes as ordinary characters. A byte-order mark and empty lines are ignored.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersieve.functions.sql import distinct_names, extend, is_in, literal, named
+from ledgersieve.functions.sql import array_of, distinct_names, extend, is_in, literal, named
 from ledgersieve.schema import FIELDS, RESULT_COLUMNS
-from ledgersieve.sources.csv_blocks import LargeFiles
-from ledgersieve.sources.csv_syntax import cells, records, without_byte_order_mark
-
-WHOLE_FILE_SETTING = "spark.ledgersieve.wholeFileBytes"
+from ledgersieve.sizing import broadcastable
+from ledgersieve.sources.csv_records import BLOCK, CsvRecords
 
 # What the reader says about each record.
 RECORD_COLUMNS = ("file_id", "file_name", "file_path", "record_no", "malformed", "record_text")
@@ -26,62 +15,64 @@ RECORD_COLUMNS = ("file_id", "file_name", "file_path", "record_no", "malformed",
 # Delivery order: by delivery number, then by path, then as the records stand in the file.
 RECORD_ORDER = ("file_id", "file_path", "record_no")
 
-# Header names beyond so many do not become columns; their cells are listed in ``extras``.
-_NAMED_COLUMNS = 200
-_COMPRESSED = "[.](gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
+# A name that a header repeats is told apart by its position there.
+_BOUND_NAMES = """transform(header, (name, i) ->
+    IF(array_position(header, name) = i + 1, name, concat(name, ' (column ', i + 1, ')')))"""
 
 
 def read_csv_files(
     spark: SparkSession,
-    paths: str | Sequence[str],
+    paths: str | Iterable[str],
     columns: Sequence[str] | None = None,
     missing: Sequence[str] = (),
     *,
     extras: bool = False,
+    multiline: bool = True,
 ) -> DataFrame:
-    """One row per record of the files in ``paths``, its cells bound by each file's own header.
+    """One row per record of the files in ``paths``; ``csv_records`` describes the dialect.
 
-    ``columns`` defaults to every name in any header. A cell is null if it is empty, spells one of
-    ``missing``, or is lacking from its record or file. ``record_no`` counts from 1 in each file. A
-    record with more cells than its header is ``malformed``: its columns are null and
-    ``record_text`` holds it. See ``file_identity`` for ``file_id`` and ``file_name``.
+    ``columns`` defaults to every name that heads a record, however many there are. A cell is null
+    if it is empty, spells one of ``missing``, or is lacking from its record or file. ``record_no``
+    counts from 1 in each file. A record with more cells than its header, or with a quote that never
+    closes, is ``malformed``: its columns are null and ``record_text`` holds it. See
+    ``file_identity`` for ``file_id`` and ``file_name``.
 
     A name that the reader or the results use gets the prefix ``input_``, and one that differs from
-    another only by case gets a number. The column ``extras`` lists the name and value of every
-    filled cell that has no column. It is added on request, and whenever names that are repeated in
-    a header, or too many, keep some from becoming columns.
+    another only by case gets a number. With ``extras``, a column of that name lists the name and
+    value of every filled cell that has no column.
+
+    Cells may hold line breaks, so each file is cut into records by one task; all later work is
+    spread. Where they hold none, ``multiline=False`` lets many tasks share a large file.
     """
-    small, large = _by_size(spark, [paths] if isinstance(paths, str) else list(paths))
+    records = CsvRecords.read(spark, [paths] if isinstance(paths, str) else paths, multiline)
+    headers = extend(records.headers(), names=_BOUND_NAMES)
     if columns is None:
-        columns, are_all = _header_names(small, large)
-        extras = extras or not are_all
-
-    # Each header is looked through once, before its file is spread out into records.
-    positions = ", ".join(f"int(array_position(header, {literal(name)})) - 1" for name in columns)
-    layout = {"positions": f"CAST(array({positions}) AS array<int>)", "width": "size(header)"}
+        columns = _in_order_of_appearance(headers)
+
+    # Each header is looked through once, not once per record.
+    wanted = f"CAST({array_of(columns)} AS array<string>)"
+    layout = {
+        **file_identity("file_path"),
+        "positions": f"transform({wanted}, name -> int(array_position(names, name)) - 1)",
+        "width": "size(header)",
+    }
     if extras:
-        is_bound = f"{is_in('h.name', columns)} AND array_position(header, h.name) = h.i + 1"
         headings = "transform(header, (name, i) -> named_struct('name', name, 'i', i))"
-        layout["unbound"] = f"sort_array(filter({headings}, h -> NOT ({is_bound})))"
-    per_file = {**file_identity("file_path"), "file_path": "file_path", **layout}
-    rows = (
-        small.select(*named(**per_file), "texts")
-        .selectExpr(*per_file, "posexplode_outer(texts) AS (record_no, text)")
-        .where("record_no > 0")
-    )
-    if large is not None:
-        rows = rows.unionByName(large.records(per_file))
+        is_bound = is_in("names[h.i]", columns)
+        layout["unbound"] = f"sort_array(filter({headings}, h -> NOT {is_bound}))"
+    layouts = extend(headers, **layout).drop("header", "names")
+    few = broadcastable(layouts)
+    rows = records.texts.join(layouts if few is None else few, BLOCK).where("place > origin")
 
-    split = extend(extend(rows, cells=cells("text")), malformed="size(cells) > width")
     values = {name: _cell(i, missing) for i, name in enumerate(_column_names(columns))}
     if extras:
         found = "transform(unbound, h -> named_struct('name', h.name, 'value', get(cells, h.i)))"
-        values["extras"] = f"filter({found}, cell -> cell.value != '' AND NOT malformed)"
-    return split.select(
+        values["extras"] = f"filter({found}, cell -> cell.value != end_mark AND NOT malformed)"
+    return records.with_cells(rows).select(
         "file_id",
         "file_name",
         "file_path",
-        *named(record_no="bigint(record_no)", **values),
+        *named(record_no="place - origin", **values),
         "malformed",
         *named(record_text="IF(malformed, text, NULL)"),
     )
@@ -102,50 +93,19 @@ def file_identity(path: str) -> dict[str, str]:
     }
 
 
-def _by_size(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, LargeFiles | None]:
-    """The small files, each a row of ``file_path``, ``header`` and ``texts``; and any others."""
-    limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(32 << 20)))
-    is_small = f"_metadata.file_size <= {limit} AND NOT _metadata.file_name RLIKE '{_COMPRESSED}'"
-    files = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
-    texts = records(without_byte_order_mark("string(content)"))
-    cut = files.where(is_small).select(*named(file_path="_metadata.file_path", texts=texts))
-    small = extend(cut, header=cells("get(texts, 0)"))
-    if files.where(f"NOT ({is_small})").isEmpty():
-        return small, None
-    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-    return small, LargeFiles(lines.where(f"NOT ({is_small})"))
-
-
-def _header_names(small: DataFrame, large: LargeFiles | None) -> tuple[list[str], bool]:
-    """The names that become columns, in order of appearance, and whether they bind every cell.
-
-    The fields come first in that choice, then the names in the most files.
-    """
-    headers = small.select("file_path", "header")
-    if large is not None:
-        headers = headers.unionByName(large.headers)
-    found = (
-        extend(headers, repeats="size(array_distinct(header)) < size(header)")
-        .selectExpr("file_path", "repeats", "posexplode_outer(header) AS (position, name)")
-        .where("name IS NOT NULL")
+def _in_order_of_appearance(headers: DataFrame) -> list[str]:
+    names = (
+        headers.selectExpr("file_path", "posexplode_outer(names) AS (position, name)")
         .groupBy("name")
-        .agg(
-            *named(
-                weight=f"IF({is_in('name', FIELDS)}, NULL, -count(*))",
-                first="min(struct(file_path, position))",
-                repeats="bool_or(repeats)",
-            )
-        )
-        .orderBy("weight", "first")
-        .take(_NAMED_COLUMNS + 1)
+        .agg(*named(first="min(struct(file_path, position))"))
     )
-    names = [row.name for row in sorted(found[:_NAMED_COLUMNS], key=lambda row: row.first)]
-    return names, len(names) == len(found) and not any(row.repeats for row in found)
+    return [row.name for row in sorted(names.collect(), key=lambda row: row.first)]
 
 
 def _column_names(headings: Sequence[str]) -> list[str]:
+    """Of names that differ only by case, the one in lower case stays as it is."""
     reserved = (*RECORD_COLUMNS, *RESULT_COLUMNS, "extras")
-    others = [name for name in headings if name not in FIELDS]
+    others = sorted((name for name in headings if name not in FIELDS), key=lambda n: n != n.lower())
     wanted = (f"input_{n}" if n.lower() in reserved or n.startswith("__") else n for n in others)
     renamed = dict(zip(others, distinct_names(wanted, FIELDS), strict=True))
     return [renamed.get(name, name) for name in headings]
@@ -153,4 +113,4 @@ def _column_names(headings: Sequence[str]) -> list[str]:
 
 def _cell(column: int, missing: Sequence[str]) -> str:
     text = f"get(cells, positions[{column}])"
-    return f"IF(malformed OR {is_in(text, ['', *missing])}, NULL, {text})"
+    return f"IF(malformed OR {text} = end_mark OR {is_in(text, missing)}, NULL, {text})"

@@ -8,7 +8,6 @@ from ledgersieve.functions.sql import extend, let, literal, named, quoted
 from ledgersieve.operators.normalize import is_missing, typed, with_typed_values
 from ledgersieve.operators.skew import running_sums
 from ledgersieve.schema import FIELD_TYPES, FIELDS
-from ledgersieve.sources.listing import comparable, list_files
 from ledgersieve.storage import staged
 
 _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
@@ -30,15 +29,13 @@ def read_json_files(spark: SparkSession, path: str, *, lines: bool = False) -> D
     empty for an empty file. Nothing is decoded yet, so no content can fail it.
     """
     text = spark.read.text(path, wholetext=not lines, recursiveFileLookup=True)
-    file_path = named(file_path=comparable("_metadata.file_path"))
+    file_path = named(file_path=_in_one_spelling("_metadata.file_path"))
     if lines:
         place = named(block="_metadata.file_block_start", line_id="monotonically_increasing_id()")
         placed = staged(text.select(*file_path, *place, *named(body="value")))
         numbered = running_sums(placed, ["file_path"], ["block", "line_id"], line_no="1")
         return numbered.where("trim(body) != ''").select("file_path", "line_no", "body")
-    filled = spark.read.format("binaryFile").load(path, recursiveFileLookup=True).select(*file_path)
-    listed = extend(list_files(spark, path), file_path=comparable("file_path"), body="''")
-    empty = listed.join(filled, "file_path", "left_anti")
+    empty = extend(_empty_files(spark, path), body="''")
     return text.select(*file_path, *named(body="value")).union(empty)
 
 
@@ -82,6 +79,22 @@ def typed_requests(requests: DataFrame) -> DataFrame:
     return extend(with_typed_values(decoded), **clean, unusable_fields=listed).drop(*clean.values())
 
 
+def _empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """Spark's readers give no row for a file of zero bytes, but their index of the folder has it."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    indexed = sequences.unsafeWrapArray(files._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(indexed, as_text).toDF(), spark)
+    filled = files.select(*named(file_path=_in_one_spelling("_metadata.file_path")))
+    return listed.select(*named(file_path=_in_one_spelling("value"))).subtract(filled)
+
+
+def _in_one_spelling(uri: str) -> str:
+    """``file:/a`` and ``file:///a`` are the same file."""
+    return f"regexp_replace({uri}, '^([^/]*:)///', '$1/')"
+
+
 def _field_text(field: str) -> str:
     """The rare lists and objects are read again, their numbers in marked quotes that then go."""
     text, mark = f"__object.{quoted(field)}", "string(xxhash64(body))"

@@ -6,6 +6,7 @@ from ledgersieve.functions import clock
 from ledgersieve.functions.sql import extend, named, quoted
 from ledgersieve.operators.normalize import normalize
 from ledgersieve.schema import FIELD_TYPES, SET_ASIDE, VERDICT_COLUMNS, VIOLATIONS_TYPE
+from ledgersieve.sources.csv_records import MAX_CELLS
 from ledgersieve.storage import replace_output, require_complete, save_table
 
 RESULTS_VIEW = "validation_results"
@@ -82,7 +83,7 @@ def read_results_csv(spark: SparkSession, path: str, columns: list[str] | None =
     schema = ", ".join(f"{quoted(name)} string" for name in columns) if columns else None
     # Left at its default, the last option makes the reader drop NUL characters beside a quote.
     reader = spark.read.options(**_CSV_OPTIONS, multiLine=True, charToEscapeQuoteEscaping='"')
-    text = reader.csv(path, schema=schema)
+    text = reader.csv(path, schema=schema, maxColumns=MAX_CELLS)
     counts = ("violation_count", "rules_evaluated")
     return extend(text, **{name: f"try_cast({name} AS int)" for name in counts})
 

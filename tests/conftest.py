@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ledgersieve.sizing import BROADCAST_ROWS_SETTING, SLICE_ROWS_SETTING
-from ledgersieve.sources.csv_files import WHOLE_FILE_SETTING
 
 pytest.register_assert_rewrite("tests.estimates", "tests.support")
 
@@ -36,7 +35,6 @@ def cramped(spark):
     session = spark.newSession()
     session.conf.set(SLICE_ROWS_SETTING, "12")
     session.conf.set(BROADCAST_ROWS_SETTING, "1")
-    session.conf.set(WHOLE_FILE_SETTING, "3000")
     session.conf.set("spark.sql.files.maxPartitionBytes", "16384")
     session.conf.set("spark.sql.files.openCostInBytes", "1024")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")

@@ -13,78 +13,84 @@ from ledgersieve import Policy, validate
 from ledgersieve.jobs import batch
 from ledgersieve.operators.requests import answer_requests
 from ledgersieve.schema import FIELDS
+from ledgersieve.sources import csv_records as cutting
 from ledgersieve.sources import results as saved
 from ledgersieve.sources.archive import unpack_deliveries
-from ledgersieve.sources.csv_files import WHOLE_FILE_SETTING, read_csv_files
+from ledgersieve.sources.csv_files import read_csv_files
 from ledgersieve.sources.json_requests import decode_bodies
 from ledgersieve.sources.tables import SCHEMAS
 from tests.by_hand import csv_records
-from tests.support import CLEAN, frame, rows_of, text_transactions, transactions, utc, values
+from tests.support import (
+    CLEAN,
+    assert_same_rows,
+    frame,
+    rows_of,
+    text_transactions,
+    transactions,
+    utc,
+    values,
+)
 
 PIECES = [",", '"', "\n", "\r\n", "\r", " ", "\\", "a", "bc", "\xe9", "#", "\t"]
 PIECES += ["\N{LINE SEPARATOR}", "\0", "\x85", "\N{BOM}", "\N{GRINNING FACE}", "'", "null"]
+PIECES += ["\uffff"]
 
 
 def nasty_text(chance: random.Random) -> str:
     return "".join(chance.choices(PIECES, k=chance.choice([0, 1, 1, 2, 5, 9, 120])))
 
 
-@pytest.fixture(scope="module")
-def tiny_blocks(spark):
-    """A session that reads every file in blocks shorter than many of its records."""
-    session = spark.newSession()
-    session.conf.set(WHOLE_FILE_SETTING, "0")
-    session.conf.set("spark.sql.files.maxPartitionBytes", "150")
-    session.conf.set("spark.sql.files.openCostInBytes", "0")
-    return session
-
-
-@pytest.mark.parametrize("session_name", ["spark", "tiny_blocks"])
-def test_csv_is_read_as_the_standard_parser_reads_it(request, session_name, tmp_path):
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_csv_is_read_as_the_standard_parser_reads_it(any_session, pack, tmp_path):
     chance, wanted = random.Random(8), []
-    for name in ("one.csv", "two.csv"):
-        text = io.StringIO()
-        writer = csv.writer(text, lineterminator="\n" if name == "one.csv" else "\r\n\r\n")
-        writer.writerow(chance.sample("abc", 3))
-        for _ in range(60):
-            writer.writerow([nasty_text(chance) for _ in range(chance.choice([1, 3, 3, 3, 4]))])
-        (tmp_path / name).write_text(text.getvalue(), encoding="utf-8-sig", newline="")
+    endings = [["\n"], ["\r\n\r\n"], ["\r\n", "\n", "\n\n", "\n\r\n"]]
+    for number, line_ends in enumerate(endings):
+        text, name = io.StringIO(), f"{number}.csv" + ".gz" * (pack is not bytes)
+        sizes = chance.choices([1, 2, 3, 3, 3, 4, 40], k=150)
+        rows = [chance.sample("abc", 3), *([nasty_text(chance) for _ in range(n)] for n in sizes)]
+        rows.insert(9, ["longer than the parser's buffer,\r\n" * 70_000, "x"])
+        for row in rows:
+            csv.writer(text, lineterminator=chance.choice(line_ends)).writerow(row)
+        (tmp_path / name).write_bytes(pack(text.getvalue().encode("utf-8-sig")))
         wanted += [(name, *row.values())[:-1] for row in csv_records(text.getvalue(), "abc")]
-    records = read_csv_files(request.getfixturevalue(session_name), str(tmp_path), list("abc"))
+    records = read_csv_files(any_session, str(tmp_path), list("abc"))
     found = records.select("file_name", "record_no", *"abc", "malformed")
-    assert rows_of(found.orderBy("file_name", "record_no")) == wanted
+    assert_same_rows(rows_of(found), wanted)
 
 
-def test_records_do_not_depend_on_size_or_compression(spark, tiny_blocks, tmp_path):
+def test_broken_files_stop_nothing_and_hide_no_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cutting, "_PATHS_AT_ONCE", 4)
     chance = random.Random(10)
     scraps = ['"', '"', '""', ',"', '",', ",", "\n", "\n", "\r\n", "\r", "text"]
     contents = {
         "stray": b'a,b\n1,pipe 5"\n' + b"next,2\n" * 50,
-        "unclosed": b'a,b\nfirst,1\n"oops,2\n' + b"next,2\n" * 50 + b'"last",3\n"oops,4',
+        "unclosed": b'a,b\nfirst,1\n"oops,2\nnext,3',
         "binary": b"a,b\n\xff\xfe,4\n",
-        "junk": ",".join(map(str, range(1001))).encode() + b"\n1,2\n",
+        "commas": b"a,b\n" + b"," * 50_000 + b"\nnext,2",
+        "noise": "".join(["a,b\n", *chance.choices(scraps, k=1500)]).encode(),
     }
-    for name in ("noise-1", "noise-2", "noise-3"):
-        contents[name] = "".join(["a,b\n", *chance.choices(scraps, k=500)]).encode()
-    for folder in ("plain", "packed"):
-        (tmp_path / folder).mkdir()
     for name, content in contents.items():
-        (tmp_path / "plain" / name).write_bytes(content)
-        (tmp_path / "packed" / f"{name}.gz").write_bytes(gzip.compress(content))
-
-    def read(session, folder):
-        records = read_csv_files(session, str(tmp_path / folder), ["a", "b"])
-        columns = ("replace(file_name, '.gz')", "record_no", "a", "b", "record_text")
-        return sorted(rows_of(records.selectExpr(*columns)), key=lambda row: row[:2])
-
-    whole = read(spark, "plain")
-    assert read(spark, "packed") == whole == read(tiny_blocks, "plain")
-    cells = {name: [row[2:4] for row in whole if row[0] == name] for name in contents}
-    following = [("next", "2")] * 50
-    assert cells["stray"] == [("1", 'pipe 5"'), *following]
-    assert cells["unclosed"][:2] == [("first", "1"), ('"oops', "2")]
-    assert cells["unclosed"][2:] == [*following, ("last", "3"), ('"oops', "4")]
-    assert cells["binary"] == [("\N{REPLACEMENT CHARACTER}" * 2, "4")]
+        (tmp_path / name).write_bytes(content)
+        (tmp_path / f"{name}.gz").write_bytes(gzip.compress(content))
+    records = read_csv_files(spark, map(str, tmp_path.iterdir()), ["a", "b"])
+    found = values(records, "file_name", "a", "b", "record_text", by="record_no")
+    cells = {file.name: [r[1:] for r in found if r[0] == file.name] for file in tmp_path.iterdir()}
+    assert all(cells[name] == cells[f"{name}.gz"] for name in contents)
+    assert cells["stray"] == [("1", 'pipe 5"', None), *[("next", "2", None)] * 50]
+    assert cells["unclosed"] == [("first", "1", None), (None, None, '"oops,2\nnext,3')]
+    assert cells["binary"] == [("\N{REPLACEMENT CHARACTER}" * 2, "4", None)]
+    assert cells["commas"] == [(None, None, "," * 50_000), ("next", "2", None)]
+
+
+def test_without_line_breaks_in_cells_many_tasks_share_a_file(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    lines = ["b,a", *(f'"{i},",{i}' for i in range(1, 400)), '"oops,1', "next,401"]
+    (tmp_path / "large.csv").write_bytes("\r\n\n".join(lines).encode("utf-8-sig"))
+    assert cutting.CsvRecords.read(session, [str(tmp_path)], multiline=False).blocks.count() > 8
+    records = read_csv_files(session, str(tmp_path), multiline=False)
+    wanted = [(i, str(i), f"{i},") for i in range(1, 400)] + [(400, None, None), (401, "401", "next")]
+    assert values(records, "record_no", "a", "b", by="record_no") == wanted
 
 
 def test_columns_are_discovered_across_plain_and_compressed_files(spark, tmp_path):
@@ -98,14 +104,14 @@ def test_columns_are_discovered_across_plain_and_compressed_files(spark, tmp_pat
 
 def test_no_header_stops_the_csv_job_or_loses_a_cell(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "1.csv").write_text("amount,violations,rules_evaluated\n5,mine,ours\n")
+    (tmp_path / "in" / "1.csv").write_text("c0,violations,rules_evaluated,c0\n5,mine,ours,6\n")
     junk = ",".join(f"c{i}" for i in range(1001))
     (tmp_path / "in" / "2.csv").write_text(f"{junk}\nfirst{',' * 1000}last\n")
     run = batch.validate_csv_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
-    columns = ("violations", "input_rules_evaluated", "c0", "extras")
+    columns = ("violations", "input_rules_evaluated", "c0", "c0 (column 4)", "c1000")
     assert values(run.results, *columns, by="file_name") == [
-        ("mine", "ours", None, "[]"),
-        (None, None, "first", '[{"name":"c1000","value":"last"}]'),
+        ("mine", "ours", "5", "6", None),
+        (None, None, "first", None, "last"),
     ]
 
 
