@@ -3,7 +3,8 @@
 Bit *i* of a row's *hits* is set when the row meets the condition of the *i*-th rule. The chain ends
 at the lowest critical bit, and the status, the reported rules and the number of rules reached all
 follow from the bits up to there. Rules that need no day total are checked before the shuffle, so a
-report carries eight bytes through it in place of all the fields that they read.
+report carries eight bytes through it in place of all the fields that they read. A rule that can
+fail has a second bit after its own, which is set instead where it did.
 """
 
 from collections.abc import Callable
@@ -31,39 +32,57 @@ class RuleChain:
     def __init__(self, policy: Policy, transactions: DataFrame):
         self.transactions = transactions
         self.rules = rules_of(policy, dict(transactions.dtypes))
-        if len(self.rules) > MAX_RULES:
-            raise ValueError(f"a chain holds at most {MAX_RULES} rules, not {len(self.rules)}")
-        self.bits = {rule.rule_id: 1 << i for i, rule in enumerate(self.rules)}
-        self.enabled = self.mask(lambda rule: rule.rule_id not in policy.disabled_rules)
+        self.bits, self._failures, used = {}, 0, 0
+        for rule in self.rules:
+            failure = 0 if rule.failed is None else 2 << used
+            self.bits[rule.rule_id] = 1 << used | failure
+            self._failures |= failure
+            used = self.bits[rule.rule_id].bit_length()
+        if used > MAX_RULES:
+            raise ValueError(f"a chain holds at most {MAX_RULES} rules, fallible ones counting twice")
+        switched_on = self.mask(lambda rule: rule.rule_id not in policy.disabled_rules)
+        self.enabled = switched_on & ~self._failures
         self.critical = self.mask(lambda rule: rule.severity is Severity.CRITICAL)
-        self.rejecting = self.mask(lambda rule: rule.action is Action.REJECT)
+        self.rejecting = self.mask(lambda rule: rule.action is Action.REJECT) | self._failures
+
+    @property
+    def computed(self) -> dict[str, Column]:
+        """The columns that the enabled rules need worked out once the day total is known."""
+        return {name: column for rule in self._in_use for name, column in rule.computed.items()}
+
+    @property
+    def _in_use(self) -> list[Rule]:
+        return [rule for rule in self.rules if self.bits[rule.rule_id] & self.enabled]
 
     def mask(self, chosen: Callable[[Rule], bool]) -> int:
         """The bits of the chosen rules."""
         return sum(self.bits[rule.rule_id] for rule in self.rules if chosen(rule))
 
-    def screened(self) -> DataFrame:
-        """The transactions with their typed values and ``ROW_HITS``."""
-        rows = with_typed_values(self.transactions)
+    def screened(self, extended: DataFrame | None = None) -> DataFrame:
+        """The transactions, or these with more columns, with typed values and ``ROW_HITS``."""
+        rows = with_typed_values(self.transactions if extended is None else extended)
         return rows.withColumn(ROW_HITS, self.hits(needs_day_total=False))
 
     def judged(self, screened: DataFrame, day_total: str | None = None) -> DataFrame:
         """Add ``HITS``. The daily limit judges ``day_total``, or else the rows' ``DAY_TOTAL``."""
         if day_total is not None:
             screened = extend(screened, **{DAY_TOTAL: day_total})
-        return screened.withColumn(HITS, self.hits(needs_day_total=True, start=ROW_HITS))
+        hits = self.hits(needs_day_total=True, start=ROW_HITS)
+        return screened.withColumns(self.computed).withColumn(HITS, hits)
 
     def hits(self, *, needs_day_total: bool, start: str = "0L") -> Column:
         """``start`` plus the bits of the enabled rules of one kind whose condition holds."""
         as_text, as_columns = [start], []
-        for rule in self.rules:
-            bit = self.bits[rule.rule_id] & self.enabled
-            if not bit or rule.needs_day_total != needs_day_total:
+        for rule in self._in_use:
+            if rule.needs_day_total != needs_day_total:
                 continue
-            if isinstance(rule.condition, str):
+            bit, is_text = self.bits[rule.rule_id] & self.enabled, isinstance(rule.condition, str)
+            if is_text and rule.failed is None:
                 as_text.append(f"IF({rule.condition}, {literal(bit)}, 0L)")
-            else:
-                as_columns.append(F.when(rule.condition, bit).otherwise(0))
+                continue
+            condition = F.expr(rule.condition) if is_text else rule.condition
+            hit = bit if rule.failed is None else F.when(rule.failed, 2 * bit).otherwise(bit)
+            as_columns.append(F.when(condition, hit).otherwise(0))
         return sum(as_columns, F.expr(" + ".join(as_text)))
 
     def reached(self, hits: str = HITS) -> str:
@@ -102,10 +121,11 @@ class RuleChain:
         """The reported violations in chain order. Only their messages are ever built."""
         entries = [
             F.when(F.expr(self.has(rule.rule_id, self.reported())), violation(rule))
-            for rule in self.rules
+            for rule in self._in_use
         ]
         none = F.expr(f"CAST(array() AS {VIOLATIONS_TYPE})")
-        return F.when(F.expr(f"{HITS} = 0"), none).otherwise(F.array_compact(F.array(*entries)))
+        listed = F.array_compact(F.array(*entries)) if entries else none
+        return F.when(F.expr(f"{HITS} = 0"), none).otherwise(listed)
 
 
 def violation(rule: Rule) -> Column:

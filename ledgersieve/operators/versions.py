@@ -4,7 +4,7 @@ Day totals do not depend on the policy, so any number of versions share one scan
 Their parameters are constants in the plan, and nothing is joined.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -60,7 +60,7 @@ def validate_as_of(
     screened = with_typed_values(transactions).withColumn(
         ROW_HITS, by_chain(lambda chain: chain.hits(needs_day_total=False, start=_NO_HITS))
     )
-    judged = with_day_total(screened, order).withColumns(
+    judged = _with_totals(screened, [first, *chains.values()], order).withColumns(
         {
             HITS: by_chain(lambda chain: chain.hits(needs_day_total=True, start=ROW_HITS)),
             "__enabled": by_chain(lambda chain: F.lit(chain.enabled)),
@@ -116,20 +116,23 @@ def rule_trials(
     base = RuleChain(baseline, transactions)
     chains = {f"__hits_{i}": RuleChain(p, transactions) for i, p in enumerate(trials.values())}
     judged = _judged_by_each(transactions, {HITS: base, **chains}, order)
-    newly, rows = {}, []
+    counts, rows = {}, []
     for trial, (hits, chain) in zip(trials, chains.items(), strict=True):
-        new = f"{hits}_rejects"
-        newly[new] = f"{chain.status(hits)} = 'REJECTED' AND {base.status()} != 'REJECTED'"
-        reached = chain.has(rule_id, f"({chain.reached(hits)} & {literal(chain.enabled)})")
-        rows.append(
-            f"""{literal(trial)}, count_if({reached}),
-            count_if({chain.has(rule_id, chain.reported(hits))}), count_if({new}),
-            count(DISTINCT IF({new}, account_id, NULL)),
-            count_if({new} AND {typed("is_flagged")})"""
-        )
+        newly = f"{chain.status(hits)} = 'REJECTED' AND {base.status()} != 'REJECTED'"
+        conditions = {
+            "reached": chain.has(rule_id, f"({chain.reached(hits)} & {literal(chain.enabled)})"),
+            "violations": chain.has(rule_id, chain.reported(hits)),
+            "newly": newly,
+            "fraud": f"{newly} AND {typed('is_flagged')}",
+        }
+        counts |= {f"{hits}_{name}": f"count_if({sql})" for name, sql in conditions.items()}
+        reached, violations, rejected, fraud = (f"nvl(sum({hits}_{n}), 0)" for n in conditions)
+        accounts = f"count_if({hits}_newly > 0 AND account_id IS NOT NULL)"
+        rows.append(", ".join([literal(trial), reached, violations, rejected, accounts, fraud]))
     columns = "trial, reached, violations, newly_rejected, accounts, fraud_caught"
     stacked = f"stack({len(rows)}, {', '.join(rows)}) AS ({columns})"
-    return extend(judged, **newly).selectExpr(stacked)
+    # Counting by account first spares copying every row once for each trial's distinct count.
+    return judged.groupBy("account_id").agg(*named(**counts)).selectExpr(stacked)
 
 
 def _judged_by_each(
@@ -139,11 +142,17 @@ def _judged_by_each(
     screened = with_typed_values(transactions).withColumns(
         {name: chain.hits(needs_day_total=False, start=_NO_HITS) for name, chain in chains.items()}
     )
-    return with_day_total(screened, order).withColumns(
+    return _with_totals(screened, chains.values(), order).withColumns(
         {name: chain.hits(needs_day_total=True, start=name) for name, chain in chains.items()}
     )
 
 
+def _with_totals(rows: DataFrame, chains: Iterable[RuleChain], order: Sequence[str]) -> DataFrame:
+    """Add the day total, and what the chains' rules compute from it."""
+    computed = {name: column for chain in chains for name, column in chain.computed.items()}
+    return with_day_total(rows, order).withColumns(computed)
+
+
 def _as_of(choices: dict[int, Column], before_all: Column) -> Column:
     """The choice with the latest start at or before the row's timestamp."""
     cases = F.when(F.lit(False), None)

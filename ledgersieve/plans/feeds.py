@@ -6,6 +6,7 @@ from ledgersieve.functions.sql import extend
 from ledgersieve.jobs import batch, publish
 from ledgersieve.operators.normalize import normalize
 from ledgersieve.operators.validation import validate
+from ledgersieve.plans.house_rules import with_python_rules
 from ledgersieve.plans.inputs import CSV_COLUMNS, delivery_folder, output, raw_feed, request_log
 from ledgersieve.schema import FIELDS, VERDICT_COLUMNS
 from ledgersieve.sources import results as saved
@@ -47,6 +48,15 @@ def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.select("file_id", "record_no", *CSV_COLUMNS, *VERDICT_COLUMNS)
 
 
+def contain_rule_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the delivered CSV files with two more rules in Python, which raise on some records."""
+    source, target = delivery_folder(spark, data_dir), output(spark, "results")
+    run = batch.validate_csv_files(spark, source, target, added_rules=with_python_rules)
+    numbered = extend(run.results, file_id="bigint(file_id)", record_no="bigint(record_no)")
+    verdict = ("validation_status", "violations", "rules_evaluated")
+    return saved.typed_results(numbered).select("file_id", "record_no", *verdict)
+
+
 def run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the delivered CSV files to published reports, and return the run's summary."""
     source, target = delivery_folder(spark, data_dir), output(spark, "run")

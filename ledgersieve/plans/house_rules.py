@@ -1,11 +1,12 @@
-"""Two rules beyond the built-in ones, which show how a bank adds its own."""
+"""Rules beyond the built-in ones, which show how a bank adds its own: as columns or in Python."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import functions as F
 
 from ledgersieve.operators.normalize import typed
-from ledgersieve.policy import Action, Rule, Severity
+from ledgersieve.operators.python_rules import Finding, Record, python_rule
+from ledgersieve.policy import Action, Policy, Rule, Severity
 
 STRUCTURING = "CX-002"
 
@@ -39,3 +40,27 @@ def structuring(
         field="amount",
         needs_day_total=False,
     )
+
+
+def total_within_balance(record: Record, day_total: float | None) -> Finding | None:
+    """Objects to a day total above the balance, and raises if there is none to compare it with."""
+    balance = record.typed("balance_before")
+    if not balance:
+        raise ValueError("no balance")
+    is_over = day_total is not None and day_total > balance
+    return Finding("Total exceeds balance", "balance_before") if is_over else None
+
+
+def no_gift_memo(record: Record, day_total: float | None) -> Finding | None:
+    """Objects to a memo that speaks of a gift, and raises on one that it cannot read."""
+    memo = record.get("memo") or ""
+    if not memo.isascii():
+        raise ValueError("not ASCII")
+    return Finding("Gift memo", "memo") if "gift" in memo.lower() else None
+
+
+def with_python_rules(policy: Policy) -> Policy:
+    """The balance check right after the frequency rule, and the memo check after the funds rule."""
+    balance = python_rule("CX-003", Severity.MEDIUM, Action.REVIEW, total_within_balance)
+    memo = python_rule("CX-004", Severity.CRITICAL, Action.REVIEW, no_gift_memo)
+    return policy.with_rule(balance, position=4).with_rule(memo, position=8)

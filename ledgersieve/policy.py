@@ -1,7 +1,8 @@
 """What to enforce: the parameters of the built-in rules and any rules of the user's own."""
 
+import dataclasses
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from enum import StrEnum
 from typing import Any, Self
 
@@ -30,8 +31,11 @@ class Rule:
 
     ``condition`` is a boolean column or SQL text, as for ``DataFrame.where``; null means that the
     row passes. ``message`` and ``field`` are columns or plain text. All three may use the input
-    columns and the columns that ``ledgersieve.typed`` and ``ledgersieve.DAY_TOTAL`` name. They
-    should not throw on bad values, so prefer Spark's ``try_`` functions.
+    columns and the columns that ``ledgersieve.typed`` and ``ledgersieve.DAY_TOTAL`` name, and those
+    in ``computed``, which are worked out once beforehand. They should not throw on bad values, so
+    prefer Spark's ``try_`` functions; ``ledgersieve.python_rule`` is for code that may raise.
+
+    ``failed`` marks the violations that are the rule's own errors. They reject, whatever its action.
 
     A rule that does not look at the day total may say ``needs_day_total=False``. It is then
     checked before the shuffle, which spares carrying its columns through it.
@@ -44,10 +48,14 @@ class Rule:
     message: Column | str
     field: Column | str | None = None
     needs_day_total: bool = True
+    failed: Column | None = None
+    computed: dict[str, Column] = dataclasses.field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if not self.rule_id or "|" in self.rule_id:
             raise ValueError(f"a rule id must be non-empty and free of '|': {self.rule_id!r}")
+        if self.computed and not self.needs_day_total:
+            raise ValueError("computed columns are only there once the day total is")
         object.__setattr__(self, "severity", Severity(self.severity))
         object.__setattr__(self, "action", Action(self.action))
 
@@ -80,7 +88,9 @@ class Policy:
     disabled_rules: tuple[str, ...] = ()
     added_rules: tuple[tuple[int | None, Rule], ...] = ()
     # What a policy file sets for rules other than the built-in ones, by rule id.
-    rule_parameters: Mapping[str, Mapping[str, Any]] = field(default_factory=dict, hash=False)
+    rule_parameters: Mapping[str, Mapping[str, Any]] = dataclasses.field(
+        default_factory=dict, hash=False
+    )
 
     def with_rule(self, rule: Rule, position: int | None = None) -> Self:
         """This policy with one more rule, at ``position`` (counted from 1) or else at the end."""

@@ -4,6 +4,8 @@ import csv
 import io
 import json
 from collections import Counter
+from datetime import timedelta
+from decimal import Decimal
 
 import duckdb
 
@@ -23,6 +25,8 @@ REPORTS = (
 )
 ERROR = dict(zip(VERDICT_COLUMNS, ("ERROR", "", 0, 0)), violations=[])
 
+csv.field_size_limit(1 << 30)
+
 
 def csv_records(content: str, columns=CSV_COLUMNS) -> list[dict]:
     lines = io.StringIO(content.removeprefix("\N{BOM}"), newline="")
@@ -82,6 +86,14 @@ class Expected:
     def validate_csv_files(self):
         return _pick(_judged(self.records), "file_id", "record_no", *CSV_COLUMNS, *VERDICT_COLUMNS)
 
+    def contain_rule_errors(self):
+        statement = f"{screening_sql.feed_with_reasons('day_total')} SELECT * FROM results"
+        rows = []
+        for record, known in zip(_judged(self.records), _on(self.records, statement), strict=True):
+            verdict = ("ERROR", [], 0) if record["malformed"] else _with_python_rules(record, known)
+            rows.append((record["file_id"], record["record_no"], *verdict))
+        return rows
+
     def run_end_to_end(self):
         results = _judged(self.records)
         statuses = Counter(row["validation_status"] for row in results)
@@ -141,6 +153,24 @@ class Expected:
         verdict = ("validation_status", "violations", "rules_evaluated")
         return _pick(self.answers(), "request_id", "transaction_id", *verdict, "received_at")
 
+    def stream_end_to_end(self):
+        arrived, totals = sorted(self.requests, key=lambda request: request["request_id"]), Counter()
+        for request, clean in zip(arrived, _on(arrived, feeds_sql.NORMALIZE_TRANSACTIONS)):
+            at = request["at"] = clean["timestamp"]
+            day = (request["account_id"], at.date()) if at else request["request_id"]
+            totals[day] += Decimal(f"{max(clean['amount'] or 0, 0):.6f}")
+            request["daily_accumulated_usd"] = None if request["malformed"] else float(totals[day])
+        rows, reviews = [], []
+        for answer in _judged(arrived, "daily_accumulated_usd"):
+            recent, account = None, answer["account_id"]
+            if answer["validation_status"] == "REVIEW":
+                reviews.append((account, answer["at"]))
+                since = answer["received_at"] - timedelta(hours=24)
+                recent = sum(other == account and at >= since for other, at in reviews)
+            rows.append(answer | {"recent": recent, "alert": (recent or 0) > 3})
+        verdict = ("validation_status", "violations", "rules_evaluated", "recent", "alert")
+        return _pick(rows, "request_id", "account_id", "daily_accumulated_usd", *verdict)
+
     def stream_rule_health(self):
         hours = {}
         for answer in self.answers():
@@ -183,6 +213,32 @@ def _judged(rows: list[dict], total: str = "day_total") -> list[dict]:
     return [row | (ERROR if row["malformed"] else found) for row, found in zip(rows, verdicts)]
 
 
+def _with_python_rules(record: dict, known: dict) -> tuple[str, list[dict], int]:
+    """Walk the chain of ten rules, given what the eight built-in ones report on their own."""
+    found = {violation["rule_id"]: violation for violation in record["violations"]}
+
+    def report(rule_id, severity, message, field=None):
+        message = message if field else f"Internal error evaluating rule: {message}"
+        found[rule_id] = dict(rule_id=rule_id, severity=severity, message=message, field=field)
+
+    if not known["v_balance"]:
+        report("CX-003", "MEDIA", "no balance")
+    elif known["day_total"] > known["v_balance"]:
+        report("CX-003", "MEDIA", "Total exceeds balance", "balance_before")
+    if max(record["memo"] or " ") > "\x7f":
+        report("CX-004", "CRITICA", "not ASCII")
+    elif "GIFT" in (record["memo"] or "").upper():
+        report("CX-004", "CRITICA", "Gift memo", "memo")
+
+    chain = [*RULE_IDS[:3], "CX-003", *RULE_IDS[3:6], "CX-004", *RULE_IDS[6:]]
+    critical = [chain.index(rule) + 1 for rule in found if found[rule]["severity"] == "CRITICA"]
+    reached = min(critical, default=len(chain))
+    listed = [found[rule] for rule in chain[:reached] if rule in found]
+    reviewing = ("RG-005", "RG-007", "CX-003", "CX-004")
+    mild = all(violation["rule_id"] in reviewing and violation["field"] for violation in listed)
+    return ("REVIEW" if mild else "REJECTED") if listed else "APPROVED", listed, reached
+
+
 def _report_sizes(records: list[dict]) -> dict[str, int]:
     connection = _as_feed(records)
     typed = connection.sql(feeds_sql.SCAN_RESULTS)
