@@ -10,6 +10,8 @@ larger or infinite amount without failing. It also sums faster.
 
 from ledgersieve.functions.sql import literal
 
+MONEY_TYPE = "struct<units: double, millionths: bigint>"
+
 _INFINITY = literal(float("inf"))
 
 
@@ -85,6 +87,18 @@ def mean_to_cents(money: str, count: str) -> str:
     return f"coalesce({exact}, try_divide({money}.units, {count}))"
 
 
+def converted(amount: str, rate: str) -> str:
+    """The amount to six decimals times the rate to ten, rounded half away from zero to six.
+
+    Only a factor or product too large for a decimal is taken as a double, which at that size has no
+    decimals left to round. An infinite amount stays as it is.
+    """
+    factors = f"try_cast({amount} AS decimal(38, 6))", f"try_cast({rate} AS decimal(38, 10))"
+    exact = f"double(round(try_multiply({', '.join(factors)}), 6))"
+    huge = f"coalesce(double({factors[0]}), {amount}) * coalesce(double({factors[1]}), {rate})"
+    return f"IF(abs({amount}) = {_INFINITY}, {amount}, coalesce({exact}, {huge}))"
+
+
 def spelled(amount: str, decimals: int) -> str:
     """A double with thousands commas, its exact value rounded half to even; or ``inf``, ``-inf``.
 

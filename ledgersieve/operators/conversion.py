@@ -16,10 +16,6 @@ from ledgersieve.policy import SHIPPED, Policy
 from ledgersieve.schema import ARRIVAL_ORDER
 
 _AMOUNT = typed("amount")
-_RATE = "coalesce(__rate, 1D)"
-# These two decimals multiply without rounding. Beyond them, a double has no decimals left to lose.
-_EXACT = f"try_cast({_AMOUNT} AS decimal(21, 6)) * try_cast({_RATE} AS decimal(16, 10))"
-_IN_USD = f"coalesce(double(round({_EXACT}, 6)), {_AMOUNT} * {_RATE})"
 
 
 def validate_converted(
@@ -37,7 +33,8 @@ def validate_converted(
     chain = RuleChain(policy, transactions)
     rows = extend(with_day(chain.screened()), __code=f"upper({typed('currency')})")
     rows = lookup(rows, _rates_in_force(rows, exchange_rates), ["__code", DAY], order, "left")
-    rows = extend(extend(rows, __rate="IF(__code = 'USD', 1D, __rate)"), __usd=_IN_USD)
+    rows = extend(rows, __rate="IF(__code = 'USD', 1D, __rate)")
+    rows = extend(rows, __usd=money.converted(_AMOUNT, "coalesce(__rate, 1D)"))
 
     units, millionths = money.parts(money.contribution("__usd")).values()
     rows = with_day_total(rows, order, __usd_units=units, __usd_millionths=millionths)

@@ -19,6 +19,8 @@ from ledgersieve.operators.skew import sliced_join
 from ledgersieve.operators.totals import DAY_TOTAL, with_arrival_total, with_day_total
 from ledgersieve.policy import SHIPPED, Policy
 from ledgersieve.schema import ARRIVAL_ORDER, FIELDS, SET_ASIDE, VIOLATIONS_TYPE
+from ledgersieve.sizing import is_small
+from ledgersieve.storage import staged
 
 OWN_AMOUNT = typed("amount")
 
@@ -40,13 +42,12 @@ def validate(
     another. Totals do not cross values of the columns in ``within``. ``total_as`` names a column in
     which to return the total.
     """
-    chain = RuleChain(policy, transactions)
-    rows = chain.screened()
+    chain, rows = RuleChain(policy, transactions), transactions
     if order is None and set(ARRIVAL_ORDER) <= set(transactions.columns):
         order = ARRIVAL_ORDER
     elif order is None:
-        rows, order = extend(rows, __content=_by_content(transactions.columns)), ["__content"]
-    judged = chain.judged(with_day_total(rows, order, within))
+        rows, order = _ordered_by_content(transactions), ["__content", "__copy"]
+    judged = chain.judged(with_day_total(chain.screened(rows), order, within))
     extras = {total_as: DAY_TOTAL} if total_as else {}
     return results_of(chain, judged, extras, unreadable=unreadable, reasons=reasons)
 
@@ -76,6 +77,7 @@ def validate_in_arrival_order(
     *,
     opening: DataFrame | None = None,
     order: Sequence[str] = ARRIVAL_ORDER,
+    unreadable: str | None = None,
     reasons: bool = True,
 ) -> DataFrame:
     """Judge each transaction against what had arrived of its day, ``daily_accumulated_usd``.
@@ -84,7 +86,8 @@ def validate_in_arrival_order(
     """
     chain = RuleChain(policy, transactions)
     judged = chain.judged(with_arrival_total(chain.screened(), order, opening))
-    return results_of(chain, judged, {"daily_accumulated_usd": DAY_TOTAL}, reasons=reasons)
+    extras = {"daily_accumulated_usd": DAY_TOTAL}
+    return results_of(chain, judged, extras, unreadable=unreadable, reasons=reasons)
 
 
 def validate_with_totals(
@@ -154,7 +157,8 @@ def screen(
     rows = with_typed_values(transactions)
     if rule.needs_day_total:
         rows = with_day_total(rows, order)
-    described = rows.where(rule.condition).withColumn("__violation", violation(rule))
+    violating = rows.withColumns(rule.computed).where(rule.condition)
+    described = violating.withColumn("__violation", violation(rule))
     return described.selectExpr(*map(quoted, transactions.columns), "__violation.*")
 
 
@@ -194,12 +198,20 @@ def results_of(
     return judged.select(*columns)
 
 
-def _by_content(columns: Sequence[str]) -> str:
-    """SQL for a sort key of the fields in their order, nulls last, and then the other columns."""
-    fields = [quoted(name) for name in FIELDS if name in columns]
-    others = ", ".join(quoted(name) for name in columns if name not in FIELDS)
+def _ordered_by_content(transactions: DataFrame) -> DataFrame:
+    """Add a sort key of the fields in their order, nulls last, and then of the other columns.
+
+    Exact copies may come in any order. In a large table they get stored numbers as well, which let
+    a crowd of them be cut into slices.
+    """
+    fields = [quoted(name) for name in FIELDS if name in transactions.columns]
+    others = ", ".join(quoted(name) for name in transactions.columns if name not in FIELDS)
     keys = [key for field in fields for key in (f"{field} IS NULL", field)]
-    return f"struct({', '.join([*keys, f'to_json(struct({others}))'])})"
+    content = f"struct({', '.join([*keys, f'to_json(struct({others}))'])})"
+    if is_small(transactions):
+        return extend(transactions, __content=content, __copy="0L")
+    numbered = staged(extend(transactions, __copy="monotonically_increasing_id()"))
+    return extend(numbered, __content=content)
 
 
 def _or_own_amount(total: str) -> str:

@@ -3,7 +3,7 @@
 import math
 import random
 from datetime import UTC, datetime, timedelta, timezone
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 from fractions import Fraction
 
 import pytest
@@ -167,3 +167,19 @@ def test_percentages_are_rounded_on_the_exact_fraction(spark):
 def test_any_text_can_be_a_constant_or_a_column_name(spark, text):
     assert spark.range(1).selectExpr(literal(text)).first()[0] == text
     assert spark.range(1).toDF(text).selectExpr(f"{quoted(text)} + 1").first()[0] == 1
+
+
+def test_conversion_rounds_its_factors_at_any_size(spark):
+    def rounded(number, places):
+        return Decimal(str(number)).quantize(Decimal(10) ** -places, ROUND_HALF_UP)
+
+    amounts = [0.0250004, -0.0000005, 1234.5678905, 3e15 + 1, 7e31, -2e40]
+    rates = [2e6, 4e-11, 0.0163934426, 0.49999999995, 123456789.123456, 5e29]
+    pairs = [(amount, rate) for amount in amounts for rate in rates]
+    with localcontext(prec=200):
+        wanted = [float(rounded(rounded(a, 6) * rounded(r, 10), 6)) for a, r in pairs]
+    table = frame(spark, "amount double, rate double", [*pairs, (-INF, 4e-11), (None, 2.0)])
+    found = [row[0] for row in rows_of(table.selectExpr(f"{money.converted('amount', 'rate')} usd"))]
+    assert found[-2:] == [-INF, None]
+    for got, exact in zip(found, wanted):
+        assert got == (exact if abs(exact) < 1e22 else pytest.approx(exact, rel=1e-15))

@@ -7,6 +7,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from ledgersieve import validate
 from ledgersieve.operators import accepted_only
 from ledgersieve.operators.accepted_only import validate_accepted_only
 from ledgersieve.operators.order_statistics import percentiles
@@ -139,3 +140,17 @@ def test_rows_enter_python_only_from_their_days_first_overflow(spark, monkeypatc
     rows = transactions(spark, *amounts, *[{"account_id": "modest"}] * 20)
     assert values(validate_accepted_only(rows), "spent_before")[:4] == [0, 30_000, 40_000, 40_000]
     assert walked == [2, 3]
+
+
+def test_exact_copies_in_a_plain_table_are_sliced(cramped, monkeypatch):
+    sizes, carry_in = [], Slices.carry_in
+
+    def spy(slices, rows, slice_sums):
+        sizes.extend(size for _, size in rows.groupBy(SLICE).count().collect())
+        return carry_in(slices, rows, slice_sums)
+
+    monkeypatch.setattr(Slices, "carry_in", spy)
+    copies = transactions(cramped, *[{}] * 300).drop("ingest_seq", "load_date")
+    totals = values(validate(copies, total_as="total"), "total", by="total")
+    assert totals == [240.0 * n for n in range(1, 301)]
+    assert max(sizes) <= 12
