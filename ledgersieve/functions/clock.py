@@ -26,6 +26,11 @@ def utc_date_text(since_epoch: int) -> str:
     return str(np.datetime64(since_epoch, "us").astype("datetime64[D]"))
 
 
+def day_order(day: str) -> tuple[int, ...]:
+    """A sort key for the text of a date, valid for years of any sign and length."""
+    return tuple(map(int, day.rsplit("-", 2)))
+
+
 def instant_at(since_epoch: int | None) -> str:
     """The constant timestamp that lies so many microseconds after 1970."""
     return f"timestamp_micros(bigint({literal(since_epoch)}))"

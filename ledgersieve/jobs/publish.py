@@ -11,17 +11,18 @@ from functools import reduce
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersieve.functions.sql import literal
+from ledgersieve.functions.clock import day_order
+from ledgersieve.functions.sql import extend, literal
 from ledgersieve.jobs.batch import validate_csv_files
-from ledgersieve.jobs.upkeep import apply_deliveries
+from ledgersieve.jobs.upkeep import apply_deliveries, days_from
 from ledgersieve.operators import amounts, effectiveness, monitoring, profiling, reports
 from ledgersieve.operators.period import ONE_DAY, Period
 from ledgersieve.operators.restatements import restatements, restatements_by_delivery
 from ledgersieve.policy import SHIPPED, Policy
 from ledgersieve.sizing import clustered
+from ledgersieve.sources.daily_table import DailyTable
 from ledgersieve.sources.results import register_results, typed_results
-from ledgersieve.sources.stored_table import day_order
-from ledgersieve.storage import Location, is_complete, replace_output, save_table, staged
+from ledgersieve.storage import Location, is_complete, save_table, staged
 
 logger = logging.getLogger(__name__)
 
@@ -55,7 +56,8 @@ _CONCURRENT_TABLES = 6
 def publish_reports(saved_results: DataFrame, output: str) -> dict[str, DataFrame]:
     """Register saved results for SQL, and write the four compliance reports and the wide table."""
     tables = _write_reports(register_results(saved_results), output)
-    _write_wide_rates(tables["rejection_rate_long"], f"{output}/rejection_rate_pivot")
+    wide = reports.rejection_rate_pivot(tables["rejection_rate_long"])
+    save_table(wide, f"{output}/rejection_rate_pivot")
     return tables
 
 
@@ -63,14 +65,17 @@ def publish_edition(deliveries: DataFrame, output: str, policy: Policy = SHIPPED
     """Apply new deliveries to the results under ``output``, and publish the reports from those.
 
     The reports go to ``editions/<latest delivery>``, with their digest last. An edition that has
-    its digest is finished, and is never written again.
+    its digest is finished, and is never written again. Of the results it reads only the last week
+    and the days that changed; all of history comes from the counts per day in ``daily_counts``.
     """
     spark = deliveries.sparkSession
     table = apply_deliveries(deliveries, f"{output}/results", policy)
     edition = max(table.notes["deliveries"], key=day_order, default=None)
     folder = f"{output}/editions/{edition}"
     if edition and not is_complete(spark, f"{folder}/digest"):
-        digest = report_digest(_write_reports(typed_results(table.read()), folder))
+        counts = _current_counts(table, f"{output}/daily_counts")
+        recent = table.read(days_from(table, Period.up_to_latest(counts).first_day))
+        digest = report_digest(_write_reports(typed_results(recent), folder, counts))
         save_table(digest.selectExpr(f"DATE '{edition}' AS edition", "*"), f"{folder}/digest")
 
 
@@ -158,7 +163,7 @@ def headline_figures(published: Mapping[str, DataFrame]) -> DataFrame:
 def publish_rate_pivot(results: DataFrame, output: str) -> DataFrame:
     """Write the wide table of rejection rates, and return its rows as lists of cells."""
     rates = staged(reports.rejection_rates(results))
-    _write_wide_rates(rates, output)
+    save_table(reports.rejection_rate_pivot(rates), output)
     return reports.rejection_rate_cells(rates)
 
 
@@ -205,27 +210,30 @@ def run_end_to_end(
     return save_table(report_digest(published).selectExpr(stacked), f"{output}/summary")
 
 
-def _write_reports(results: DataFrame, output: str) -> dict[str, DataFrame]:
-    week = Period.up_to_latest(results)
+def _write_reports(
+    results: DataFrame, output: str, counts: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Given the ``outcome_counts`` of all history, ``results`` need only hold its last week."""
+    history, weight = (results, "1") if counts is None else (counts, "weight")
+    week = Period.up_to_latest(history)
     return _write_all(
         results.sparkSession,
         output,
         top_rejected_accounts=lambda: reports.top_rejected_accounts(results, week),
-        rejection_rate_long=lambda: reports.rejection_rates(results),
-        top_rule_by_country=lambda: reports.top_rule_by_country(results),
+        rejection_rate_long=lambda: reports.rejection_rates(history, weight),
+        top_rule_by_country=lambda: reports.top_rule_by_country(history, weight),
         review_burst_alert=lambda: reports.review_burst_alert(results, week.last(ONE_DAY)),
     )
 
 
-def _write_wide_rates(rates: DataFrame, output: str) -> None:
-    """A table too wide for one is written as ``columns=0``, ``columns=1`` and so on."""
-    tables = list(reports.rejection_rate_pivots(rates))
-
-    def write(folder: str) -> None:
-        for number, table in enumerate(tables):
-            table.write.parquet(f"{folder}/columns={number}" if len(tables) > 1 else folder)
-
-    replace_output(rates.sparkSession, output, write)
+def _current_counts(results: DailyTable, path: str) -> DataFrame:
+    """The stored counts of every day, after recounting the days that were written since."""
+    counts, written = DailyTable(results.spark, path, "day"), results.times_written()
+    counted = counts.notes.get("written", {})
+    if stale := [day for day in written if written[day] != counted.get(day)]:
+        changed = extend(results.read(stale), day=results.day)
+        counts.replace(reports.outcome_counts(changed, "day"), written=written)
+    return counts.read()
 
 
 def _write_all(

@@ -1,37 +1,36 @@
 """Keeping stored results current as deliveries arrive and policies change.
 
-A delivery is the rows of one ``load_date``. Each job records what it has applied in the same commit
+A delivery is the rows of one ``load_date``. Each job notes what it has applied in the same update
 as the rows, so it can be stopped at any point and run again without losing or doubling anything.
 A delivery must come whole: one that comes again with other rows is refused.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.functions import clock
+from ledgersieve.functions.clock import day_order
 from ledgersieve.functions.parsing import is_blank
-from ledgersieve.functions.sql import extend, literal, named, quoted
-from ledgersieve.operators.skew import join_null_safe
+from ledgersieve.functions.sql import extend, is_in, literal, named, quoted
+from ledgersieve.operators.skew import lookup
 from ledgersieve.operators.validation import validate_alone
 from ledgersieve.operators.versions import validate_as_of
 from ledgersieve.policy import SHIPPED, Policy, PolicyVersion
-from ledgersieve.schema import RESULT_COLUMNS
-from ledgersieve.sizing import broadcastable
+from ledgersieve.schema import ARRIVAL_ORDER, RESULT_COLUMNS
+from ledgersieve.sources.daily_table import DailyTable
 from ledgersieve.sources.policies import version_as_json, version_from_json
 from ledgersieve.sources.results import saved_form
-from ledgersieve.sources.stored_table import StoredTable, day_order
-from ledgersieve.sources.tally import Tally
 
 _TX_DATE = clock.utc_date("timestamp")
 _STORED_TOTAL = "daily_accumulated_usd"
 _ACCOUNT_DAY = ["account_id", "tx_date"]
-_ID_BUCKETS = 16
 
 # Rows without a timestamp are never revised, so they are filed by delivery and written only once.
 _UNDATED = "undated-"
 _BY_DAY = f"coalesce(string({_TX_DATE}), concat('{_UNDATED}', load_date))"
+_BY_DELIVERY = "string(load_date)"
 
 LATEST_COLUMNS = (
     "ingest_seq",
@@ -77,13 +76,13 @@ def in_weeks(transactions: DataFrame) -> list[DataFrame]:
     return [_delivered_on(transactions, week.dates) for week in in_order]
 
 
-def apply_deliveries(transactions: DataFrame, path: str, policy: Policy = SHIPPED) -> StoredTable:
+def apply_deliveries(transactions: DataFrame, path: str, policy: Policy = SHIPPED) -> DailyTable:
     """Add the deliveries that the results table under ``path`` has not seen yet.
 
     The table holds saved results, reasons included, so the reports can be published from it.
     ``policy`` applies wherever no version has been backfilled.
     """
-    table = StoredTable(transactions.sparkSession, path, _BY_DAY)
+    table = DailyTable(transactions.sparkSession, path, _BY_DAY)
     new, applied = _not_applied(transactions, _fingerprints(transactions), table)
 
     def judge(rows: DataFrame) -> DataFrame:
@@ -93,47 +92,53 @@ def apply_deliveries(transactions: DataFrame, path: str, policy: Policy = SHIPPE
 
     if new is not None:
         rows = extend(new, previous_status="string(NULL)", tx_date=_TX_DATE)
-        merge_results(table, rows, judge, deliveries=applied)
+        merge_results(table, rows, judge, ARRIVAL_ORDER, deliveries=applied)
     return table
 
 
 def merge_results(
-    table: StoredTable, new: DataFrame, judge: Callable[[DataFrame], DataFrame], **notes: Any
+    table: DailyTable,
+    new: DataFrame,
+    judge: Callable[[DataFrame], DataFrame],
+    order: Sequence[str],
+    **notes: Any,
 ) -> None:
     """Add rows to a results table that is filed by ``tx_date``, and revise what they change.
 
-    A late row raises the totals of the rows that follow it in its account's day, so those
-    account-days are judged again. The rest of their days is copied without a shuffle, unless so
-    many are touched that judging the whole days is simpler. Other days are not even read.
+    A late row raises the totals of the rows that follow it in its account's day, so just those
+    account-days are judged again. The rest of their days is copied as it is, and other days are not
+    even read. ``order`` names unique columns, along which a hot account is spread.
     """
     rows, kept = new, None
-    if days := table.touched_by(new.where("tx_date IS NOT NULL")):
-        stored = table.read(days)
-        touched = broadcastable(table.within(days, new).select(*_ACCOUNT_DAY).distinct())
-        if touched is not None:
-            kept = join_null_safe(stored, touched, _ACCOUNT_DAY, "left_anti")
-            stored = join_null_safe(stored, touched, _ACCOUNT_DAY, "left_semi")
-        rows = new.union(stored.select(*map(quoted, new.columns)))
-    table.replace(days, judge(rows), kept=kept, **notes)
+    if days := table.touched_by(new):
+        arrived = new.where(is_in(table.day, days)).where("tx_date IS NOT NULL")
+        touched = extend(arrived.select(*_ACCOUNT_DAY).distinct(), __touched="true")
+        stored = lookup(table.read(days), touched, _ACCOUNT_DAY, order, "left")
+        kept = stored.where("__touched IS NULL").drop("__touched")
+        rows = new.union(stored.where("__touched").select(*map(quoted, new.columns)))
+    table.replace(judge(rows), kept, **notes)
 
 
-def backfill(spark: SparkSession, path: str, version: PolicyVersion) -> StoredTable:
+def days_from(table: DailyTable, first_day: tuple[int, ...]) -> list[str]:
+    """The days of a results table from this one on, which is in the form of ``day_order``."""
+    dated = (day for day in table.days if not day.startswith(_UNDATED))
+    return [day for day in dated if day_order(day) >= first_day]
+
+
+def backfill(spark: SparkSession, path: str, version: PolicyVersion) -> DailyTable:
     """Judge the results table under ``path`` again from the moment ``version`` took effect.
 
     Those rows get its ``policy_id`` and keep their former status as ``previous_status``. Earlier
     days are left alone, and the stored day totals still hold. Versions must come in their order.
     """
-    table = StoredTable(spark, path)
+    table = DailyTable(spark, path, _BY_DAY)
     earlier = _backfilled_versions(table)
     if any(other.policy_id == version.policy_id for other in earlier):
         return table
     if any(other.precedence > version.precedence for other in earlier):
         raise ValueError(f"a later version than {version.policy_id} has been backfilled already")
-    first_day = day_order(clock.utc_date_text(version.effective_from))
-    dated = [name for name in table.partitions if not name.startswith(_UNDATED)]
-    days = [day for day in dated if day_order(day) >= first_day]
 
-    stored = table.read(days)
+    stored = table.read(days_from(table, day_order(clock.utc_date_text(version.effective_from))))
     revised = [*RESULT_COLUMNS, "policy_id", "previous_status"]
     before = extend(stored, __before=f"struct({', '.join(revised)})").drop(*revised)
     after = extend(
@@ -144,7 +149,7 @@ def backfill(spark: SparkSession, path: str, version: PolicyVersion) -> StoredTa
     reached = f"timestamp >= {clock.instant_at(version.effective_from)}"
     rows = extend(after, **{name: f"IF({reached}, {name}, __before.{name})" for name in revised})
     history = [version_as_json(applied) for applied in (*earlier, version)]
-    table.replace(days, rows.select(*map(quoted, stored.columns)), shuffle=False, policies=history)
+    table.replace(kept=rows.select(*map(quoted, stored.columns)), policies=history)
     return table
 
 
@@ -152,36 +157,38 @@ def upsert_latest(results: DataFrame, output: str) -> None:
     """Merge new deliveries of results into one current row per transaction id.
 
     The row with the greatest ``ingest_seq`` wins whole, so deliveries may come in any order. Rows
-    without an id go to the table ``quarantine`` under ``output``. A run writes one row per id that
-    it brings, and reads none of the stored ones.
+    without an id go to the table ``quarantine`` under ``output``. A delivery writes one row per id
+    that it brings, and reads none of the stored ones.
     """
     spark = results.sparkSession
     deliveries, without_id = _fingerprints(results), is_blank("transaction_id")
 
-    quarantine = StoredTable(spark, f"{output}/quarantine")
+    quarantine = DailyTable(spark, f"{output}/quarantine", _BY_DELIVERY)
     new, applied = _not_applied(results, deliveries, quarantine)
     if new is not None:
-        quarantine.append(new.where(without_id), deliveries=applied)
+        quarantine.replace(new.where(without_id), deliveries=applied)
 
-    latest = _latest(spark, output)
+    latest = DailyTable(spark, f"{output}/latest", _BY_DELIVERY)
     new, applied = _not_applied(results, deliveries, latest)
     if new is not None:
-        rows = new.where(f"NOT {without_id}").select("transaction_id", *named(**_ONE_DELIVERY))
-        latest.append(latest.fold(rows), deliveries=applied)
+        keys = ("load_date", "transaction_id")
+        rows = new.where(f"NOT {without_id}").select(*keys, *named(**_ONE_DELIVERY))
+        latest.replace(rows.groupBy(*keys).agg(*named(**_COMBINE_DELIVERIES)), deliveries=applied)
 
 
 def read_latest(spark: SparkSession, output: str) -> DataFrame:
     """The current result of each transaction id, as ``upsert_latest`` maintains it."""
-    latest = _latest(spark, output).read()
+    delivered = DailyTable(spark, f"{output}/latest").read()
+    latest = delivered.groupBy("transaction_id").agg(*named(**_COMBINE_DELIVERIES))
     return latest.select("transaction_id", "row.*", "first_ingest_seq", "deliveries")
 
 
 def read_unidentified(spark: SparkSession, output: str) -> DataFrame:
     """The results that ``upsert_latest`` set aside for having no transaction id."""
-    return StoredTable(spark, f"{output}/quarantine").read()
+    return DailyTable(spark, f"{output}/quarantine").read()
 
 
-def _backfilled_versions(table: StoredTable) -> list[PolicyVersion]:
+def _backfilled_versions(table: DailyTable) -> list[PolicyVersion]:
     return [version_from_json(saved) for saved in table.notes.get("policies", [])]
 
 
@@ -190,11 +197,6 @@ def _delivered_on(transactions: DataFrame, dates: list[str]) -> DataFrame:
     return transactions.where(f"load_date IN ({listed})" if dates else "false")
 
 
-def _latest(spark: SparkSession, output: str) -> Tally:
-    bucket = f"pmod(xxhash64(transaction_id), {_ID_BUCKETS})"
-    return Tally(spark, f"{output}/latest", ["transaction_id"], _COMBINE_DELIVERIES, bucket)
-
-
 def _fingerprints(rows: DataFrame) -> dict[str, str]:
     """Per delivery, a text that changes with its set of rows."""
     fingerprint = named(fingerprint="concat(count(*), ':', bit_xor(xxhash64(ingest_seq)))")
@@ -202,7 +204,7 @@ def _fingerprints(rows: DataFrame) -> dict[str, str]:
 
 
 def _not_applied(
-    rows: DataFrame, deliveries: dict[str, str], table: StoredTable
+    rows: DataFrame, deliveries: dict[str, str], table: DailyTable
 ) -> tuple[DataFrame | None, dict[str, str]]:
     """The rows of the deliveries new to the table, or None; and all that it will then have."""
     applied = table.notes.get("deliveries", {})

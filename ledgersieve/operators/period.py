@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from ledgersieve.functions.clock import epoch_micros, instant_at, micros
+from ledgersieve.functions.clock import day_order, epoch_micros, instant_at, micros, utc_date_text
 from ledgersieve.functions.sql import extend
 
 ONE_DAY = timedelta(days=1)
@@ -38,6 +38,11 @@ class Period:
     def start(self) -> int | None:
         return None if self.anchor is None else self.anchor - micros(self.length)
 
+    @property
+    def first_day(self) -> tuple[int, ...]:
+        """The UTC date on which the period starts, in the form of ``day_order``."""
+        return day_order(utc_date_text(self.start or 0))
+
     def last(self, length: timedelta) -> Self:
         """The period of another length with the same anchor."""
         return type(self)(self.anchor, length)

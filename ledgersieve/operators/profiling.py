@@ -89,11 +89,6 @@ def account_risk_profile(results: DataFrame) -> DataFrame:
 
     ``n_tx`` counts only rows with a transaction id, so ``rejection_rate`` can exceed 1.
     """
-    return risk_profiles_from(account_sums(results))
-
-
-def account_sums(results: DataFrame) -> DataFrame:
-    """Per account, the figures of its profile that can be added up from part to part."""
     amount = money.finite("amount")
     figures = named(
         n_tx="count(transaction_id)",
@@ -104,11 +99,7 @@ def account_sums(results: DataFrame) -> DataFrame:
         flagged="count_if(is_flagged)",
         account_age="max(account_age_days)",
     )
-    return results.where("account_id IS NOT NULL").groupBy("account_id").agg(*figures)
-
-
-def risk_profiles_from(sums: DataFrame) -> DataFrame:
-    """The profiles that follow from ``account_sums``."""
+    sums = results.where("account_id IS NOT NULL").groupBy("account_id").agg(*figures)
     total = money.value("total")
     return sums.select(
         "account_id",

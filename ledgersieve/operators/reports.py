@@ -4,10 +4,7 @@ They group by values as stored, so ``payment`` and ``PAYMENT`` are reported apar
 finite amounts without converting currencies.
 """
 
-from collections.abc import Iterator
-from itertools import batched, chain, tee
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.functions import money
@@ -50,13 +47,27 @@ def most_rejected(rejections: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
-def rejection_rates(results: DataFrame) -> DataFrame:
-    """Volume and rejection rate per transaction type and merchant category, worst first."""
-    rate = percent_half_up("count_if(validation_status = 'REJECTED')", "count(*)", 1)
+def outcome_counts(results: DataFrame, *keys: str) -> DataFrame:
+    """The results of each group, reduced to what the two reports on all of history read.
+
+    A row stands for ``weight`` results, of which it has the latest ``timestamp``.
+    """
+    kinds = ("transaction_type", "merchant_category", "country_code")
+    grouped = results.groupBy(*keys, *kinds, "validation_status", "violated_rules")
+    return grouped.agg(*named(weight="count(*)", timestamp="max(timestamp)"))
+
+
+def rejection_rates(results: DataFrame, weight: str = "1") -> DataFrame:
+    """Volume and rejection rate per transaction type and merchant category, worst first.
+
+    ``weight`` says for how many results a row stands.
+    """
+    rejected = f"sum(IF(validation_status = 'REJECTED', {weight}, 0))"
+    rate = percent_half_up(rejected, f"sum({weight})", 1)
     category = f"coalesce(merchant_category, {literal(NO_CATEGORY)})"
     return (
         results.groupBy("transaction_type", *named(merchant_category=category))
-        .agg(*named(total_tx="count(*)", rejection_rate_pct=rate))
+        .agg(*named(total_tx=f"sum({weight})", rejection_rate_pct=rate))
         .orderBy(
             F.asc_nulls_last("transaction_type"), F.desc("rejection_rate_pct"), "merchant_category"
         )
@@ -75,30 +86,30 @@ def rejection_rate_cells(rates: DataFrame) -> DataFrame:
     )
 
 
-def rejection_rate_pivots(rates: DataFrame) -> Iterator[DataFrame]:
-    """``rejection_rates`` as a wide table: a row per type and a column per category.
+def rejection_rate_pivot(rates: DataFrame) -> DataFrame:
+    """``rejection_rates`` as a wide table: a row per type and a column per category, however many.
+
+    Column names must differ by more than case, so a category that clashes with an earlier one gets
+    a number, as in ``dining (2)``. The empty category is headed ``(empty)``.
+    """
+    categories = sorted(name for (name,) in rates.select("merchant_category").distinct().collect())
+    headings = distinct_names(categories, ["transaction_type"])
+    columns = {heading: f"in_order[{i}]" for i, heading in enumerate(headings)}
+    # A generator's output is never computed again for each column that reads it.
+    rows = extend(rejection_rate_cells(rates), in_order="explode(array(cells.rejection_rate_pct))")
+    return rows.select("transaction_type", *named(**columns))
+
+
+def top_rule_by_country(results: DataFrame, weight: str = "1") -> DataFrame:
+    """The most often reported rule in each country; tied rules all appear.
 
-    Beyond ``spark.sql.pivotMaxValues`` categories the columns go on in further tables, each with
-    all the types. Column names must differ by more than case, so a category that clashes with an
-    earlier one gets a number, as in ``dining (2)``. The empty category is headed ``(empty)``.
+    ``weight`` says for how many results a row stands.
     """
-    width = int(rates.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = rates.select("merchant_category").distinct().orderBy("merchant_category")
-    categories, to_name = tee(name for (name,) in found.toLocalIterator())
-    groups = batched(zip(distinct_names(to_name, ["transaction_type"]), categories), width)
-    by_type = _rates_by_type(rates).orderBy(F.asc_nulls_last("transaction_type"))
-    for group in chain([next(groups, ())], groups):
-        columns = {heading: f"try_element_at(rates, {literal(name)})" for heading, name in group}
-        yield by_type.select("transaction_type", *named(**columns))
-
-
-def top_rule_by_country(results: DataFrame) -> DataFrame:
-    """The most often reported rule in each country; tied rules all appear."""
     # Counting whole rule lists first leaves only a few rows per country to split.
     lists = (
         results.where("country_code IS NOT NULL")
         .groupBy("country_code", "violated_rules")
-        .agg(*named(n="count(*)"))
+        .agg(*named(n=f"sum({weight})"))
     )
     counts = (
         extend(lists, most_frequent_rule="explode(array_remove(split(violated_rules, '[|]'), ''))")
@@ -120,7 +131,7 @@ def review_burst_alert(
     )
 
 
-def reviews_by(results: DataFrame, *keys: str) -> DataFrame:
+def reviews_by(results: DataFrame, *keys: Column | str) -> DataFrame:
     """Per group, the number of rows in review, their first and last time, and their ``total``."""
     figures = named(
         review_tx_24h="count(*)",

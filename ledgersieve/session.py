@@ -12,13 +12,18 @@ from ledgersieve.storage import Location, scratch_folder
 
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-_RECOMMENDED = {
+RECOMMENDED = {
     # The JVM never compiles a method beyond this size, which many added rules could bring about.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Unlike the default INT96, this type has statistics, so that period filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # By default Spark starts a task to look up each single file of a stream's batch.
     LISTING_TASKS_SETTING: "200",
+    # The streams never forget a key, so their state belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _PACKAGE_ARCHIVE = "ledgersieve-tasks.zip"
@@ -29,7 +34,7 @@ def get_session(name: str = "ledgersieve") -> SparkSession:
     """The application's session, with the recommended values where the deployment sets none."""
     spark = SparkSession.builder.appName(name).getOrCreate()
     deployment = spark.sparkContext.getConf()
-    for setting, value in _RECOMMENDED.items():
+    for setting, value in RECOMMENDED.items():
         if not deployment.contains(setting):
             spark.conf.set(setting, value)
     return spark

@@ -7,8 +7,9 @@ works here too.
 import re
 import tempfile
 import time
-from collections.abc import Callable
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -16,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that ``staged`` has made within the innermost ``freeing_stages`` block.
+_stages: ContextVar[list["Location"]] = ContextVar("stages")
+
 
 class Location:
     """A file or folder, with the few operations that DataFrame readers and writers lack."""
@@ -48,6 +52,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._system.isDirectory(self._hadoop_path)
 
+    def modified(self) -> int:
+        """When a file was written or a folder last got an entry, in milliseconds since 1970."""
+        return self._system.getFileStatus(self._hadoop_path).getModificationTime()
+
     def children(self) -> list[str]:
         """The names in this folder, sorted; none if it does not exist."""
         if not self.is_folder():
@@ -65,6 +73,10 @@ class Location:
         folder._system.deleteOnExit(folder._hadoop_path)
         return folder
 
+    def draft(self) -> "Location":
+        """A new name in this folder that Spark's readers skip, for what is not yet complete."""
+        return self / f"_draft-{uuid4().hex}"
+
     def move_to(self, target: "Location") -> None:
         """Rename; refuses a target that exists."""
         if target.exists() or not self._system.rename(self._hadoop_path, target._hadoop_path):
@@ -85,16 +97,12 @@ class Location:
         with closing(opener.open(file.fromPath(self._hadoop_path, settings))) as reader:
             return reader.getRecordCount()
 
-    def remove_own_folder(self) -> None:
-        """Delete a folder that this process has itself created."""
-        self._system.delete(self._hadoop_path, True)
-
     def create_text(self, text: str) -> None:
         self.create(text.encode())
 
     def create(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all; refuses to replace one."""
-        draft = self.parent / f"_draft-{uuid4().hex}"
+        draft = self.parent.draft()
         stream = self._system.create(draft._hadoop_path, False)
         try:
             stream.write(content)
@@ -122,9 +130,31 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def staged(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into shared scratch space, where it outlives any lost executor."""
     spark = df.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = Location(spark, scratch_folder(spark, "stage"))
+    _stages.get([]).append(folder)
+    df.write.parquet(f"{folder.path}/rows")
+    return spark.read.schema(df.schema).parquet(f"{folder.path}/rows")
+
+
+@contextmanager
+def freeing_stages() -> Iterator[None]:
+    """Remove the tables that are ``staged`` within the block when it ends.
+
+    A long job would otherwise keep them all. Whatever must last has to be saved within the block.
+    """
+    token = _stages.set(made := [])
+    try:
+        yield
+    finally:
+        _stages.reset(token)
+        for folder in made:
+            folder._system.cancelDeleteOnExit(folder._hadoop_path)
+            folder._system.delete(folder._hadoop_path, True)
+
+
+def stamped(name: str) -> str:
+    """A name made unique, with the present time in it for the operator's retention rules."""
+    return f"{name}-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid4().hex[:8]}"
 
 
 def replace_output(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
@@ -141,8 +171,7 @@ def replace_output(spark: SparkSession, path: str, write: Callable[[str], None])
     if not target.is_folder() or not all(map(_is_spark_output, target.children())):
         raise FileExistsError(f"{path} holds something other than earlier output")
     # Spark's readers skip names that start with an underscore, unless they hold an equals sign.
-    name = target.name.replace("=", "-")
-    stamp = f"{name}-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid4().hex[:8]}"
+    stamp = stamped(target.name.replace("=", "-"))
     incoming, replaced = target.parent / f"_incoming-{stamp}", target.parent / "_replaced"
     write(incoming.path)
     replaced.make_folder()

@@ -1,9 +1,9 @@
 """Structured Streaming jobs: online validation, alerts, health metrics and live profiles.
 
-A compliance job may not drop a row for being late, so none of them sets a watermark. State that
-would then grow without end is kept in stored tables, to which a batch appends only what it
-changes. Every table records the last batch that it has taken, in the same commit as the rows, so a
-batch that is replayed after a stop adds nothing.
+A compliance job may not drop a row for being late, so none of them sets a watermark. Repeats are
+dropped, and running aggregates kept, in Spark's state store, which on a cluster should be RocksDB.
+All outputs are plain Parquet: Spark's file sink, a folder per batch, or a ``change_log``. A batch
+that is replayed after a stop changes none of them.
 
 Each ``start_`` function takes a streaming DataFrame and an output folder, which also holds the
 stream's checkpoint. The ``read_`` function beside it returns what the job has stored so far.

@@ -7,12 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgersieve.functions import clock, money
 from ledgersieve.functions.sql import extend, named
 from ledgersieve.operators.period import Period
-from ledgersieve.operators.profiling import account_sums, risk_profiles_from
+from ledgersieve.operators.profiling import account_risk_profile
 from ledgersieve.operators.reports import most_rejected, rejections_by
-from ledgersieve.sources.stored_table import StoredTable, day_order
-from ledgersieve.sources.tally import Tally
-from ledgersieve.streaming import batches
+from ledgersieve.storage import save_table
+from ledgersieve.streaming import batches, change_log
 
+_REJECTIONS = f"account_id string, rejected_tx bigint, amounts bigint, total {money.MONEY_TYPE}"
 _COMBINE_REJECTIONS = {
     "rejected_tx": "sum(rejected_tx)",
     "amounts": "sum(amounts)",
@@ -25,32 +25,25 @@ def start_top_rejected(
 ) -> StreamingQuery:
     """Keep the list of the most rejected accounts of the seven days up to the latest timestamp.
 
-    Rejections are stored at two grains: per account and day for the days that count whole, and per
-    instant for the day that the period's start cuts through. Days that fall behind it are dropped.
+    A batch logs its rejections at two grains: per account and day for the days that count whole,
+    and per instant for the day that the period's start cuts through. Earlier days are never read.
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rejections = StoredTable(spark, f"{output}/rejections", "concat(grain, '_', tx_date)")
-        ranking = StoredTable(spark, f"{output}/top")
-        anchors = (rejections.notes.get("anchor"), Period.up_to_latest(batch).anchor)
-        week = Period(max((anchor for anchor in anchors if anchor is not None), default=None))
-        if batches.is_new(rejections, batch_id):
-            expired = [name for name in rejections.partitions if _day(name) < _first_day(week)]
-            arrived = _at_both_grains(week.rows(batch))
-            rejections.compact()
-            rejections.replace(expired, arrived, anchor=week.anchor, batch_id=batch_id)
-        if batches.is_new(ranking, batch_id):
-            leaders = most_rejected(_per_account(rejections, week), top)
-            dated = extend(leaders, anchor=clock.instant_at(week.anchor))
-            ranking.replace(ranking.partitions, dated, batch_id=batch_id)
+        week = _week_so_far(batch, f"{output}/anchors", batch_id)
+        recent = extend(week.rows(batch), tx_date=clock.utc_date("timestamp"))
+        for name, grain in (("days", []), ("instants", ["timestamp"])):
+            rejections = rejections_by(recent, "tx_date", *grain, "account_id")
+            change_log.append(rejections, f"{output}/{name}", batch_id, day="tx_date")
+        leaders = most_rejected(_per_account(batch.sparkSession, output, week), top)
+        save_table(extend(leaders, anchor=clock.instant_at(week.anchor)), f"{output}/top")
 
     return batches.start(results, output, apply_batch, every)
 
 
 def read_top_rejected(spark: SparkSession, output: str) -> DataFrame:
     """The current list, each row with the ``anchor`` at which its period ends."""
-    leaders = StoredTable(spark, f"{output}/top").read()
+    leaders = spark.read.parquet(f"{output}/top")
     return leaders.orderBy(F.desc_nulls_last("total_rejected_usd"), F.asc_nulls_last("account_id"))
 
 
@@ -58,46 +51,27 @@ def start_risk_profiles(
     results: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep every account's risk profile current. A batch writes one row per account in it."""
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        sums = _account_sums(batch.sparkSession, output)
-        if batches.is_new(sums, batch_id):
-            sums.append(account_sums(batch), batch_id=batch_id)
-
-    return batches.start(results, output, apply_batch, every)
+    return change_log.start(account_risk_profile(results), output, "profiles", every)
 
 
 def read_risk_profiles(spark: SparkSession, output: str) -> DataFrame:
     """The profiles so far."""
-    return risk_profiles_from(_account_sums(spark, output).read())
-
+    return change_log.current(spark.read.parquet(f"{output}/profiles"), ["account_id"])
 
-def _account_sums(spark: SparkSession, output: str) -> Tally:
-    counts = ("n_tx", "amounts", "rejected", "in_review", "flagged")
-    combine = {name: f"sum({name})" for name in counts}
-    combine |= {"total": money.merged("total"), "account_age": "max(account_age)"}
-    return Tally(spark, f"{output}/profiles", ["account_id"], combine)
 
+def _week_so_far(batch: DataFrame, path: str, batch_id: int) -> Period:
+    spark, seen = batch.sparkSession, batch.select("timestamp")
+    if batch_id > 0:
+        seen = seen.union(spark.read.schema(seen.schema).parquet(f"{path}/batch={batch_id - 1}"))
+    latest = seen.agg(*named(timestamp="max(timestamp)"))
+    return Period.up_to_latest(batches.append_once(spark, path, batch_id, lambda: latest))
 
-def _at_both_grains(results: DataFrame) -> DataFrame:
-    dated = extend(results, tx_date=clock.utc_date("timestamp"))
-    twice = extend(dated, grain="explode(array('day', 'instant'))")
-    keyed = extend(twice, timestamp="IF(grain = 'instant', timestamp, NULL)")
-    return rejections_by(keyed, "grain", "tx_date", "timestamp", "account_id")
 
-
-def _per_account(rejections: StoredTable, week: Period) -> DataFrame:
+def _per_account(spark: SparkSession, output: str, week: Period) -> DataFrame:
     """The week's rejections: the instants of its first day, and the totals of the later days."""
-    first = _first_day(week)
-    cut = [name for name in rejections.partitions if "instant" in name and _day(name) == first]
-    whole = [name for name in rejections.partitions if "day" in name and _day(name) > first]
-    counted = week.rows(rejections.read(cut)).union(rejections.read(whole))
-    return counted.groupBy("account_id").agg(*named(**_COMBINE_REJECTIONS))
-
-
-def _day(partition: str) -> tuple[int, ...]:
-    return day_order(partition.partition("_")[2])
-
-
-def _first_day(week: Period) -> tuple[int, ...]:
-    return day_order(clock.utc_date_text(week.start or 0))
+    first, timed = week.first_day, f"timestamp timestamp, {_REJECTIONS}"
+    cut = change_log.read_days(spark, f"{output}/instants", timed, lambda day: day == first)
+    whole = change_log.read_days(spark, f"{output}/days", _REJECTIONS, lambda day: day > first)
+    # What a replayed batch has logged twice counts once.
+    entries = week.rows(cut).unionByName(whole, allowMissingColumns=True).distinct()
+    return entries.groupBy("account_id").agg(*named(**_COMBINE_REJECTIONS))

@@ -1,77 +1,25 @@
-"""The review alert on the stream of results, over 24-hour windows that start every full UTC hour.
-
-The state is one row per account and hour. One row per window would be 24 times as much, so the
-windows are put together from the hours, and only those that a batch adds a review to.
-"""
+"""The review alert on the stream of results, over 24-hour windows that start every UTC hour."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgersieve.functions import clock, money
-from ledgersieve.functions.sql import extend, named
+from ledgersieve.functions.sql import named
 from ledgersieve.operators.reports import TOLERATED_REVIEWS, review_alerts, reviews_by
-from ledgersieve.operators.skew import matching
-from ledgersieve.sources.tally import Tally
-from ledgersieve.streaming import batches
-
-_ACCOUNT_HOUR = ["account_id", "hour"]
-_COMBINE = {
-    "review_tx_24h": "sum(review_tx_24h)",
-    "first_review": "min(first_review)",
-    "last_review": "max(last_review)",
-    "total": money.merged("total"),
-}
+from ledgersieve.streaming import change_log
 
 
 def start_review_alerts(
     results: DataFrame, output: str, tolerated: int = TOLERATED_REVIEWS, every: str | None = None
 ) -> StreamingQuery:
     """Insert and update an alert for each account and window with too many reviews."""
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        hours = Tally(spark, f"{output}/hours", _ACCOUNT_HOUR, _COMBINE, clock.utc_date("hour"))
-        if batches.is_new(hours, batch_id):
-            dated = extend(batch.where("timestamp IS NOT NULL"), hour=clock.hour_start("timestamp"))
-            hours.append(reviews_by(dated, *_ACCOUNT_HOUR), batch_id=batch_id)
-        alerts = _alerts(spark, output)
-        if batches.is_new(alerts, batch_id):
-            arrived = hours.last_written()
-            nearby = matching(hours.partial_rows(_days_around(arrived)), arrived, ["account_id"])
-            alerts.append(review_alerts(_windows(nearby, arrived), tolerated), batch_id=batch_id)
-
-    return batches.start(results, output, apply_batch, every)
+    windows = reviews_by(results, F.window("timestamp", "24 hours", "1 hour"), "account_id")
+    bounds = named(window_start="window.start", window_end="window.end")
+    alerts = review_alerts(windows, tolerated).select(*bounds, "*").drop("window")
+    return change_log.start(alerts, output, "alerts", every)
 
 
 def read_review_alerts(spark: SparkSession, output: str) -> DataFrame:
     """The alerts so far, one per window and account, windows that are still open included."""
-    return _alerts(spark, output).read()
-
-
-def _alerts(spark: SparkSession, output: str) -> Tally:
-    """A window only ever gains reviews, so its current alert is the one that counts the most."""
-    figures = ("review_tx_24h", "first_review", "last_review", "total_amount_usd")
-    latest = {name: f"max_by({name}, review_tx_24h)" for name in figures}
     keys = ["window_start", "window_end", "account_id"]
-    return Tally(spark, f"{output}/alerts", keys, latest, clock.utc_date("window_start"))
-
-
-def _days_around(hours: DataFrame) -> list[str]:
-    """The days that share a window with one of these hours."""
-    day = clock.utc_date("hour")
-    days = hours.selectExpr(f"explode(array({day} - 1, {day}, {day} + 1)) AS day").distinct()
-    return [name for (name,) in days.selectExpr("string(day)").collect()]
-
-
-def _windows(hours: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The figures of the windows that hold one of the ``arrived`` hours."""
-    marks = arrived.select(*_ACCOUNT_HOUR, *named(is_new="true"))
-    bounds = named(window_start="window.start", window_end="window.end")
-    return (
-        hours.unionByName(marks, allowMissingColumns=True)
-        .groupBy(F.window("hour", "24 hours", "1 hour"), "account_id")
-        .agg(*named(**_COMBINE, is_new="bool_or(is_new)"))
-        .where("is_new")
-        .select(*bounds, "account_id", *_COMBINE)
-    )
+    return change_log.current(spark.read.parquet(f"{output}/alerts"), keys)

@@ -1,15 +1,29 @@
 """Starting a stream, applying each of its batches once, and replaying a table as a stream."""
 
+import json
 from collections.abc import Callable, Sequence
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from ledgersieve.functions.sql import array_of, extend, literal, quoted
-from ledgersieve.sources.stored_table import StoredTable
-from ledgersieve.storage import Location, is_complete, save_table, scratch_folder
+from ledgersieve.functions.sql import array_of, extend, is_in, literal, quoted
+from ledgersieve.session import session_with
+from ledgersieve.sizing import is_small
+from ledgersieve.storage import Location, freeing_stages, scratch_folder
+
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+
+def writer(stream: DataFrame, output: str, every: str | None = None) -> DataStreamWriter:
+    """A writer that runs at intervals of ``every``, or else until the input runs out."""
+    # Without its checkpoint a stream counts batches from 0 again, and its tables would skip them.
+    existing = Location(stream.sparkSession, output).children()
+    if existing and "checkpoint" not in existing:
+        raise FileExistsError(f"{output} is neither empty nor holds this stream's checkpoint")
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return stream.writeStream.trigger(**trigger).option("checkpointLocation", f"{output}/checkpoint")
 
 
 def start(
@@ -19,29 +33,29 @@ def start(
     every: str | None = None,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``apply_batch`` at intervals of ``every``, or else until the input runs out."""
-    # Without its checkpoint a stream counts batches from 0 again, and its tables would skip them.
-    existing = Location(stream.sparkSession, output).children()
-    if existing and "checkpoint" not in existing:
-        raise FileExistsError(f"{output} is neither empty nor holds this stream's checkpoint")
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(apply_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{output}/checkpoint").start()
+    """Call ``apply_batch`` on each batch, and free the tables that it stages."""
 
+    def apply_and_free(batch: DataFrame, batch_id: int) -> None:
+        with freeing_stages():
+            apply_batch(batch, batch_id)
 
-def is_new(table: StoredTable, batch_id: int) -> bool:
-    """Whether the table has yet to take this batch. Its updates must note ``batch_id``."""
-    return batch_id > table.notes.get("batch_id", -1)
+    return writer(stream, output, every).outputMode(mode).foreachBatch(apply_and_free).start()
 
 
 def append_once(
     spark: SparkSession, path: str, batch_id: int, compute: Callable[[], DataFrame]
 ) -> DataFrame:
-    """Add a batch's rows to a plain Parquet dataset, unless it has them; returns them as stored."""
-    folder = f"{path}/batch={batch_id}"
-    if is_complete(spark, folder):
-        return spark.read.parquet(folder)
-    return save_table(compute(), folder)
+    """Add the folder ``batch=<id>`` to a Parquet dataset, unless it has it; returns its rows.
+
+    The folder appears whole or not at all, so a replayed batch adds nothing.
+    """
+    folder = Location(spark, f"{path}/batch={batch_id}")
+    if folder.exists():
+        return spark.read.parquet(folder.path)
+    rows, draft = compute(), folder.parent.draft()
+    rows.write.parquet(draft.path)
+    draft.move_to(folder)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def read_appended(spark: SparkSession, path: str) -> DataFrame:
@@ -49,6 +63,25 @@ def read_appended(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch")
 
 
+def files_of_batch(spark: SparkSession, output: str, batch_id: int) -> DataFrame:
+    """The ``file_path`` of each file in a batch of a stream with one file source.
+
+    The batch itself has no row for an empty file, so they come from the stream's own record.
+    """
+    checkpoint = Location(spark, f"{output}/checkpoint")
+
+    def listings_through(batch: int) -> int:
+        if batch < 0:
+            return 0
+        offset = (checkpoint / f"offsets/{batch}").read_text().splitlines()[-1]
+        return json.loads(offset)["logOffset"] + 1
+
+    listings = range(listings_through(batch_id - 1), listings_through(batch_id))
+    logs = [f"{checkpoint.path}/sources/0/{{{n},{n}.compact}}" for n in listings]
+    files = spark.read.json(logs, "path string, batchId bigint")
+    return files.where(is_in("batchId", listings)).selectExpr("path AS file_path")
+
+
 def arriving_files(
     spark: SparkSession, schema: StructType | str, archive: str | None = None
 ) -> DataStreamReader:
@@ -93,6 +126,10 @@ def replay_together(
 ) -> str:
     """``replay`` for a job that takes several streams, each given as a table and its order."""
     spark = tables[0][0].sparkSession
+    if all(is_small(table) for table, _ in tables):
+        # A stream's state has a file per shuffle partition and batch, and Spark never merges them.
+        partitions = int(spark.conf.get(_PARTITIONS_SETTING)), spark.sparkContext.defaultParallelism
+        spark = session_with(spark, {_PARTITIONS_SETTING: min(partitions)})
     folder = Location(spark, scratch_folder(spark, "replay"))
     output = (folder / "output").path
     inboxes = [folder / f"inbox-{i}" for i in range(len(tables))]

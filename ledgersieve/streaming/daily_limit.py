@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgersieve.functions import money
+from ledgersieve.functions.clock import day_order
 from ledgersieve.functions.sql import named
 from ledgersieve.operators.skew import matching
 from ledgersieve.operators.totals import account_day_totals
 from ledgersieve.operators.validation import validate_in_arrival_order
 from ledgersieve.policy import SHIPPED, Policy
 from ledgersieve.sources.results import saved_form
-from ledgersieve.sources.tally import Tally
-from ledgersieve.streaming import batches
+from ledgersieve.storage import staged
+from ledgersieve.streaming import batches, change_log
 
 _ACCOUNT_DAY = ["account_id", "tx_date"]
+_TOTALS = f"""account_id string, tx_date date, n_tx bigint, total {money.MONEY_TYPE},
+    last_timestamp timestamp"""
 _COMBINE = {
     "n_tx": "sum(n_tx)",
     "total": money.merged("total"),
@@ -25,20 +28,15 @@ def start_day_totals(
     transactions: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Maintain every account's total per UTC day, for callers of the daily limit to look up."""
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        totals = _totals(batch.sparkSession, output)
-        if batches.is_new(totals, batch_id):
-            totals.append(account_day_totals(batch), batch_id=batch_id)
-
-    return batches.start(transactions, output, apply_batch, every)
+    totals = account_day_totals(transactions)
+    return change_log.start(totals, output, "day_totals", every, day="tx_date")
 
 
 def read_day_totals(spark: SparkSession, output: str) -> DataFrame:
-    """The totals so far, as either job of this module maintains them."""
-    stored = _totals(spark, output).read()
-    day_total = named(day_total=money.value("total"))
-    return stored.select(*_ACCOUNT_DAY, "n_tx", *day_total, "last_timestamp")
+    """The totals so far, of any job that keeps them."""
+    entries = change_log.read_days(spark, f"{output}/day_totals", _TOTALS)
+    figures = ("n_tx", *named(day_total=money.value("total")), "last_timestamp")
+    return change_log.current(entries, _ACCOUNT_DAY).select(*_ACCOUNT_DAY, *figures)
 
 
 def start_daily_limit(
@@ -50,20 +48,11 @@ def start_daily_limit(
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        totals = _totals(batch.sparkSession, output)
-        if not batches.is_new(totals, batch_id):
-            return
-        arrived = account_day_totals(batch)
-
         def judge() -> DataFrame:
-            opening = None
-            if days := totals.touched_by(arrived):
-                opening = totals.fold(matching(totals.partial_rows(days), arrived, _ACCOUNT_DAY))
+            opening = carry_totals(batch, output, batch_id)
             return saved_form(validate_in_arrival_order(batch, policy, opening=opening))
 
-        # Verdicts go first, so that after a stop the totals are still the opening ones.
         batches.append_once(batch.sparkSession, f"{output}/verdicts", batch_id, judge)
-        totals.append(arrived, batch_id=batch_id)
 
     return batches.start(transactions, output, apply_batch, every)
 
@@ -73,5 +62,20 @@ def read_verdicts(spark: SparkSession, output: str) -> DataFrame:
     return batches.read_appended(spark, f"{output}/verdicts")
 
 
-def _totals(spark: SparkSession, output: str) -> Tally:
-    return Tally(spark, f"{output}/day_totals", _ACCOUNT_DAY, _COMBINE, "tx_date")
+def carry_totals(batch: DataFrame, output: str, batch_id: int) -> DataFrame | None:
+    """Log the closing totals of a batch's account-days, and return their opening ones, if any.
+
+    Spark's keyed state would hand all rows of a hot account to one task. Totals that are looked up
+    leave the batch free to be sliced. Only the folders of the batch's own days are read.
+    """
+    spark, path = batch.sparkSession, f"{output}/day_totals"
+    arrived = staged(account_day_totals(batch))
+    days = set(map(day_order, arrived.selectExpr("collect_set(string(tx_date))").first()[0]))
+    earlier = change_log.read_days(spark, path, _TOTALS, lambda day: day in days)
+    opening, closing = None, arrived
+    if batch_id > 0:
+        known = matching(earlier.where(f"batch < {batch_id}"), arrived, _ACCOUNT_DAY)
+        opening = staged(change_log.current(known, _ACCOUNT_DAY))
+        closing = arrived.union(opening).groupBy(*_ACCOUNT_DAY).agg(*named(**_COMBINE))
+    change_log.append(closing, path, batch_id, day="tx_date")
+    return opening

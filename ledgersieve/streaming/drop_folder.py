@@ -8,6 +8,7 @@ With ``archive``, Spark moves processed files to that folder, which keeps the li
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,16 +17,16 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgersieve.functions import clock, parsing
 from ledgersieve.functions.sql import extend, named
 from ledgersieve.jobs.upkeep import merge_results
+from ledgersieve.operators.skew import matching
 from ledgersieve.operators.validation import validate
 from ledgersieve.policy import SHIPPED, Policy
 from ledgersieve.schema import FIELDS
 from ledgersieve.session import LISTING_TASKS_SETTING, session_with
 from ledgersieve.sources.archive import unpack_deliveries
 from ledgersieve.sources.csv_files import RECORD_ORDER, file_identity, read_csv_files
-from ledgersieve.sources.listing import list_files
+from ledgersieve.sources.daily_table import DailyTable
 from ledgersieve.sources.results import saved_form
-from ledgersieve.sources.stored_table import StoredTable
-from ledgersieve.storage import literal_path, require_outside, scratch_folder, staged
+from ledgersieve.storage import Location, literal_path, require_outside, scratch_folder, staged
 from ledgersieve.streaming import batches
 
 _LOG_COUNTS = {
@@ -48,9 +49,7 @@ def start_watching(
     """Append each new file's results, and log it with its counts. Totals stay within a file."""
 
     def apply_batch(files: DataFrame, batch_id: int) -> None:
-        log = StoredTable(files.sparkSession, f"{output}/log")
-        if not batches.is_new(log, batch_id):
-            return
+        spark = files.sparkSession
 
         def judge() -> DataFrame:
             records = _records_of(files)
@@ -59,19 +58,19 @@ def start_watching(
             )
             return saved_form(judged.drop("file_path", "malformed"))
 
-        results = batches.append_once(files.sparkSession, f"{output}/results", batch_id, judge)
+        results = batches.append_once(spark, f"{output}/results", batch_id, judge)
         statuses = results.select("file_name", "validation_status")
         every_file = statuses.union(files.select("file_name", F.lit(None)))
-        log.append(every_file.groupBy("file_name").agg(*named(**_LOG_COUNTS)), batch_id=batch_id)
+        entries = every_file.groupBy("file_name").agg(*named(**_LOG_COUNTS))
+        batches.append_once(spark, f"{output}/log", batch_id, lambda: entries)
 
     return _watch(spark, folder, output, apply_batch, every, archive)
 
 
 def read_file_log(spark: SparkSession, output: str) -> DataFrame:
     """One row per processed file name, with the number of its records in each status."""
-    log = StoredTable(spark, f"{output}/log")
-    if log.exists:
-        return log.read()
+    if Location(spark, f"{output}/log/batch=0").exists():
+        return batches.read_appended(spark, f"{output}/log")
     return spark.range(0).select(*named(file_name="string(id)", **dict.fromkeys(_LOG_COUNTS, "id")))
 
 
@@ -91,17 +90,20 @@ def start_folder_results(
     """Keep one results table of all files. Day totals cross files, and late records revise it."""
 
     def apply_batch(files: DataFrame, batch_id: int) -> None:
-        table = _folder_results(files.sparkSession, output)
-        if batches.is_new(table, batch_id):
+        # Rows without a timestamp are never revised, so they are filed by batch and written once.
+        day = f"coalesce(string(tx_date), 'undated-{batch_id}')"
+        table = DailyTable(files.sparkSession, f"{output}/results", day)
+        if batch_id > table.notes.get("batch_id", -1):
             new = staged(_dated(_records_of(files)))
-            merge_results(table, new, lambda rows: _judged(rows, policy), batch_id=batch_id)
+            judge = partial(_judged, policy=policy)
+            merge_results(table, new, judge, RECORD_ORDER, batch_id=batch_id)
 
     return _watch(spark, folder, output, apply_batch, every, archive)
 
 
 def read_folder_results(spark: SparkSession, output: str) -> DataFrame:
     """The current results of all files, in the saved form that the reports read."""
-    table = _folder_results(spark, output)
+    table = DailyTable(spark, f"{output}/results")
     if table.exists:
         return table.read()
     no_files = spark.range(0).select(*named(file_path="string(id)"))
@@ -136,15 +138,19 @@ def _watch(
     require_outside(spark, output, folder)
 
     def apply_batch(arrived: DataFrame, batch_id: int) -> None:
-        taken = StoredTable(arrived.sparkSession, f"{output}/files")
-        if batches.is_new(taken, batch_id):
-            # The batch itself has no row for an empty file, so the folder is listed.
-            waiting = extend(list_files(arrived.sparkSession, folder), **file_identity("file_path"))
-            if taken.exists:
-                waiting = waiting.join(taken.read().select("file_name"), "file_name", "left_anti")
+        session, taken = arrived.sparkSession, f"{output}/files"
+
+        def first_deliveries() -> DataFrame:
+            files = batches.files_of_batch(session, output, batch_id)
+            named_files = extend(files, **file_identity("file_path"))
             first = named(file_path="min(struct(file_id, file_path)).file_path")
-            taken.append(waiting.groupBy("file_name").agg(*first), batch_id=batch_id)
-        process(taken.last_written(), batch_id)
+            new = named_files.groupBy("file_name").agg(*first)
+            if batch_id == 0:
+                return new
+            known = matching(batches.read_appended(session, taken), new, ["file_name"])
+            return new.join(known, "file_name", "left_anti")
+
+        process(batches.append_once(session, taken, batch_id, first_deliveries), batch_id)
 
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     source = batches.arriving_files(spark, schema, archive).load(folder, "binaryFile")
@@ -152,7 +158,7 @@ def _watch(
 
 
 def _records_of(files: DataFrame) -> DataFrame:
-    paths = [literal_path(row.file_path) for row in files.collect()]
+    paths = (literal_path(path) for (path,) in files.select("file_path").toLocalIterator())
     return read_csv_files(files.sparkSession, paths, FIELDS, extras=True).drop("record_text")
 
 
@@ -162,7 +168,3 @@ def _dated(records: DataFrame) -> DataFrame:
 
 def _judged(records: DataFrame, policy: Policy) -> DataFrame:
     return saved_form(validate(records, policy, order=RECORD_ORDER, unreadable="malformed"))
-
-
-def _folder_results(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, f"{output}/results", "coalesce(string(tx_date), 'undated')")

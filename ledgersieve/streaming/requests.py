@@ -1,48 +1,38 @@
-"""Jobs on the stream of validation requests: answers, fraud scores and health metrics.
-
-The log is written at least once. A repeat is an exact copy, so it falls on the same day as the
-original, however much later it arrives, and only that day has to be searched for it.
-"""
-
-from collections.abc import Callable
+"""Jobs on the stream of validation requests: answers, fraud scores and health metrics."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgersieve.fraud.model import Scorecard
 from ledgersieve.functions import clock
-from ledgersieve.functions.sql import array_of, extend, named
+from ledgersieve.functions.sql import extend, literal, named
 from ledgersieve.operators.effectiveness import reports_rule
 from ledgersieve.operators.requests import answer_requests, judge_requests
 from ledgersieve.operators.rules import rules_of
 from ledgersieve.policy import SHIPPED, Policy
-from ledgersieve.sources.json_requests import distinct_requests
 from ledgersieve.sources.results import as_documents
-from ledgersieve.sources.stored_table import StoredTable
-from ledgersieve.sources.tally import Tally
-from ledgersieve.streaming import batches
+from ledgersieve.storage import staged
+from ledgersieve.streaming import batches, change_log
 
 _REQUEST = ("request_id", "received_at")
-_HEALTH_COUNTS = ("requests", "errors", "rejected", "violations")
+
+
+def first_arrivals(requests: DataFrame) -> DataFrame:
+    """Each request once, however much later the log repeats it. The state holds only the ids."""
+    return requests.dropDuplicates(["request_id"])
 
 
 def start_answering(
     requests: DataFrame, output: str, policy: Policy = SHIPPED, every: str | None = None
 ) -> StreamingQuery:
     """Append one result document for each request as it arrives."""
-
-    def answer(new: DataFrame) -> DataFrame:
-        return as_documents(answer_requests(new, policy, keep=_REQUEST))
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        _append_unseen(batch, batch_id, f"{output}/documents", answer)
-
-    return batches.start(requests, output, apply_batch, every)
+    documents = as_documents(answer_requests(first_arrivals(requests), policy, keep=_REQUEST))
+    return batches.writer(documents, output, every).start(f"{output}/documents", "parquet")
 
 
 def read_answers(spark: SparkSession, output: str) -> DataFrame:
     """The result documents so far."""
-    return StoredTable(spark, f"{output}/documents").read()
+    return spark.read.parquet(f"{output}/documents")
 
 
 def start_scoring(
@@ -55,71 +45,40 @@ def start_scoring(
     """Append each request's status under the rules and its fraud score; ERROR has no score."""
     scorecard = Scorecard.load(requests.sparkSession, model_path)
 
-    def score(new: DataFrame) -> DataFrame:
-        scored = scorecard.score(judge_requests(new, policy, reasons=False))
-        return scored.select(*_REQUEST, "status", *named(score="IF(decodable, score, NULL)"))
-
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        _append_unseen(batch, batch_id, f"{output}/scores", score)
+        # Even a replayed batch has to be read, or Spark would not save its state.
+        scored = scorecard.score(staged(batch))
+        scores = scored.select(*_REQUEST, "status", *named(score="IF(decodable, score, NULL)"))
+        batches.append_once(batch.sparkSession, f"{output}/scores", batch_id, lambda: scores)
 
-    return batches.start(requests, output, apply_batch, every)
+    judged = judge_requests(first_arrivals(requests), policy, reasons=False).drop("body")
+    return batches.start(judged, output, apply_batch, every)
 
 
 def read_scores(spark: SparkSession, output: str) -> DataFrame:
     """The decisions and scores so far."""
-    return StoredTable(spark, f"{output}/scores").read()
+    return batches.read_appended(spark, f"{output}/scores")
 
 
 def start_health_metrics(
     requests: DataFrame, output: str, policy: Policy = SHIPPED, every: str | None = None
 ) -> StreamingQuery:
     """Keep hourly counts of requests, errors, rejections and each rule's violations."""
-
-    def judge(new: DataFrame) -> DataFrame:
-        judged = judge_requests(new, policy, reasons=False)
-        return judged.select(*_REQUEST, "status", "violated_rules")
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        verdicts = _append_unseen(batch, batch_id, f"{output}/verdicts", judge)
-        metrics = _metrics(batch.sparkSession, output)
-        if batches.is_new(metrics, batch_id):
-            metrics.append(_hourly_counts(verdicts.last_written(), policy), batch_id=batch_id)
-
-    return batches.start(requests, output, apply_batch, every)
+    rule_ids = [literal(rule.rule_id) for rule in rules_of(policy)]
+    by_rule = ", ".join(f"{rule_id}, count_if({reports_rule(rule_id)})" for rule_id in rule_ids)
+    counts = named(
+        requests="count(*)",
+        errors="count_if(status = 'ERROR')",
+        rejected="count_if(status = 'REJECTED')",
+        by_rule=f"map({by_rule})",
+    )
+    judged = judge_requests(first_arrivals(requests), policy, reasons=False)
+    hours = judged.groupBy(*named(hour_start=clock.hour_start("received_at"))).agg(*counts)
+    metrics = hours.selectExpr("*", "explode(by_rule) AS (rule_id, violations)").drop("by_rule")
+    return change_log.start(metrics, output, "metrics", every)
 
 
 def read_health_metrics(spark: SparkSession, output: str) -> DataFrame:
     """The metrics so far: a row per UTC hour with requests and per rule, with its rate."""
-    return extend(_metrics(spark, output).read(), violation_rate="violations / requests")
-
-
-def _metrics(spark: SparkSession, output: str) -> Tally:
-    """A few rows per hour stay small for centuries, so they need no partitions."""
-    combine = {name: f"sum({name})" for name in _HEALTH_COUNTS}
-    return Tally(spark, f"{output}/metrics", ["hour_start", "rule_id"], combine)
-
-
-def _append_unseen(
-    batch: DataFrame, batch_id: int, path: str, process: Callable[[DataFrame], DataFrame]
-) -> StoredTable:
-    """Process the requests that the table under ``path`` does not hold yet, and append them."""
-    table = StoredTable(batch.sparkSession, path, clock.utc_date("received_at"))
-    if batches.is_new(table, batch_id):
-        new = distinct_requests(batch)
-        if days := table.touched_by(batch):
-            new = new.join(table.read(days).select("request_id"), "request_id", "left_anti")
-        table.append(process(new), batch_id=batch_id)
-    return table
-
-
-def _hourly_counts(verdicts: DataFrame, policy: Policy) -> DataFrame:
-    hour = named(hour_start=clock.hour_start("received_at"))
-    kinds = verdicts.groupBy(*hour, "status", "violated_rules").agg(*named(n="count(*)"))
-    each_rule = f"explode({array_of(rule.rule_id for rule in rules_of(policy))})"
-    counts = named(
-        requests="n",
-        errors="IF(status = 'ERROR', n, 0)",
-        rejected="IF(status = 'REJECTED', n, 0)",
-        violations=f"IF({reports_rule('rule_id')}, n, 0)",
-    )
-    return extend(kinds, rule_id=each_rule).select("hour_start", "rule_id", *counts)
+    metrics = change_log.current(spark.read.parquet(f"{output}/metrics"), ["hour_start", "rule_id"])
+    return extend(metrics, violation_rate="violations / requests")

@@ -5,18 +5,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgersieve.functions.sql import named
 from ledgersieve.operators.review_desk import final_decisions
-from ledgersieve.operators.skew import matching
-from ledgersieve.sources.stored_table import StoredTable
-from ledgersieve.sources.tally import Tally
-from ledgersieve.streaming import batches
-
-# Decisions are mostly about recent transactions, so a batch touches few ranges of arrivals.
-_BY_ARRIVAL = "shiftright(ingest_seq, 28)"
+from ledgersieve.streaming import change_log
 
 _FROM_EVENTS = {
     "account_id": "max(account_id)",
     "violated_rules": "max(violated_rules)",
-    "decisions": "count(DISTINCT decision_id)",
+    "decisions": "count(decision_id)",
     "decided_at": "max(decided_at)",
     "final_status": """CASE max(struct(decided_at, decision_id, released)).released
         WHEN true THEN 'APPROVED' WHEN false THEN 'REJECTED' ELSE 'REVIEW' END""",
@@ -29,33 +23,18 @@ def start_review_cases(
 ) -> StreamingQuery:
     """Open a case for each result in review, and settle it by the latest decision on it.
 
-    Both streams are kept as events, so a decision may come before its case or any time after it.
-    A batch works out again only the cases that its own events are about.
+    Both streams feed one aggregate per transaction, so a decision may come before its case or any
+    time after it. It waits in the state until there is a case to show it in.
     """
     opened = results.where("validation_status = 'REVIEW'").select(
         "ingest_seq", "account_id", "violated_rules"
     )
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        events = StoredTable(batch.sparkSession, f"{output}/events", _BY_ARRIVAL)
-        if batches.is_new(events, batch_id):
-            events.append(batch, batch_id=batch_id)
-        cases = _cases(batch.sparkSession, output)
-        if batches.is_new(cases, batch_id):
-            arrived = events.last_written()
-            known = matching(events.read(events.touched_by(arrived)), arrived, ["ingest_seq"])
-            current = known.groupBy("ingest_seq").agg(*named(**_FROM_EVENTS))
-            cases.append(current.where("violated_rules IS NOT NULL"), batch_id=batch_id)
-
-    both = opened.unionByName(final_decisions(decision_log), allowMissingColumns=True)
-    return batches.start(both, output, apply_batch, every)
+    decided = final_decisions(decision_log).dropDuplicates(["decision_id"])
+    events = opened.unionByName(decided, allowMissingColumns=True)
+    cases = events.groupBy("ingest_seq").agg(*named(**_FROM_EVENTS))
+    return change_log.start(cases.where("violated_rules IS NOT NULL"), output, "cases", every)
 
 
 def read_review_cases(spark: SparkSession, output: str) -> DataFrame:
     """Every case so far. ``overturned`` says whether its decisions disagree."""
-    return _cases(spark, output).read()
-
-
-def _cases(spark: SparkSession, output: str) -> Tally:
-    latest = {name: f"max_by({name}, decisions)" for name in _FROM_EVENTS}
-    return Tally(spark, f"{output}/cases", ["ingest_seq"], latest, _BY_ARRIVAL)
+    return change_log.current(spark.read.parquet(f"{output}/cases"), ["ingest_seq"])

@@ -77,14 +77,12 @@ def test_published_reports_are_complete_ordered_and_replaced_on_a_rerun(spark, t
     assert (empty.num_rows, empty.num_columns) == (0, 5)
 
 
-def test_the_wide_table_goes_on_in_groups_of_columns_and_replaces_the_old_one(spark, tmp_path):
+def test_the_wide_table_is_one_table_beyond_sparks_limit_for_pivots(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.pivotMaxValues", "2")
-    for categories in ("z", "abc"):
+    for categories in (["z"], [f"c{i:03d}" for i in range(300)]):
         rows = transactions(session, *({"merchant_category": name} for name in categories))
         publish.publish_reports(saved_form(validate(rows)), str(tmp_path))
-    groups = sorted((tmp_path / "rejection_rate_pivot").iterdir())
-    assert [pq.read_table(group).to_pylist() for group in groups] == [
-        [{"transaction_type": "PAYMENT", "a": 0.0, "b": 0.0}],
-        [{"transaction_type": "PAYMENT", "c": 0.0}],
-    ]
+    wide = session.read.parquet(str(tmp_path / "rejection_rate_pivot"))
+    assert wide.columns == ["transaction_type", *categories]
+    assert rows_of(wide) == [("PAYMENT", *[0.0] * 300)]

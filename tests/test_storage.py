@@ -1,14 +1,12 @@
 """Outputs are replaced safely, and stored tables change all at once or not at all."""
 
-from pathlib import Path
-
 import pytest
 
 from ledgersieve import storage
-from ledgersieve.session import session_with
+from ledgersieve.functions.clock import day_order
+from ledgersieve.sources.daily_table import DailyTable
 from ledgersieve.sources.results import read_results_table
-from ledgersieve.sources.stored_table import KEPT_VERSIONS_SETTING, StoredTable, day_order
-from ledgersieve.sources.tally import Tally
+from ledgersieve.streaming import change_log
 from tests.support import frame, rows_of
 
 SCHEMA = "day string, n bigint"
@@ -49,52 +47,61 @@ def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     assert storage.scratch_folder(spark, "test").startswith(shared)
 
 
-def test_a_tally_folds_its_updates_and_rewrites_only_crowded_partitions(spark, tmp_path):
-    table = Tally(spark, str(tmp_path), ["day"], {"n": "sum(n)"}, "day")
-    table.append(frame(spark, SCHEMA, [("mon", 1), ("tue", 2)]), step=1)
-    snapshot = table.read()
-    table.append(frame(spark, SCHEMA, [("tue", 5), ("wed", 3)]), step=2)
-    assert sorted(rows_of(table.read())) == [("mon", 1), ("tue", 7), ("wed", 3)]
-    before = dict(table.partitions)
-    table.compact(max_folders=1)
+def test_only_the_tables_staged_within_a_block_are_freed(spark):
+    before = storage.staged(spark.range(2))
+    with storage.freeing_stages():
+        within = storage.staged(before).inputFiles()
+    assert not any(storage.Location(spark, file).exists() for file in within)
+    assert before.count() == 2
+
+
+def test_a_daily_table_is_plain_parquet_and_keeps_untouched_days(spark, tmp_path):
+    table = DailyTable(spark, str(tmp_path), "day")
+    table.replace(frame(spark, SCHEMA, [("mon", 1), ("tue", 2)]), step=1, owner="me")
+    monday = table.read(["mon"]).inputFiles()
+    table.replace(frame(spark, SCHEMA, [("tue", 5), ("wed", 3)]), step=2)
+
+    reopened, wanted = DailyTable(spark, str(tmp_path)), [("mon", 1), ("tue", 5), ("wed", 3)]
+    assert sorted(rows_of(reopened.read())) == wanted
+    assert sorted(rows_of(spark.read.parquet(str(tmp_path)).select("day", "n"))) == wanted
+    assert reopened.notes == {"step": 2, "owner": "me"}
+    assert reopened.read(["mon"]).inputFiles() == monday
 
-    reopened = StoredTable(spark, str(tmp_path))
-    assert sorted(rows_of(reopened.read())) == [("mon", 1), ("tue", 7), ("wed", 3)]
-    assert reopened.notes == {"step": 2}
-    assert reopened.partitions["mon"] == before["mon"]
-    assert sorted(rows_of(snapshot)) == [("mon", 1), ("tue", 2)]
-    assert reopened.unused_folders() == [str(tmp_path / folder) for folder in before["tue"]]
 
+def test_a_half_swapped_update_is_refused_to_readers_and_finished_by_the_writer(
+    spark, tmp_path, monkeypatch
+):
+    table, move = DailyTable(spark, str(tmp_path), "day"), storage.Location.move_to
+    table.replace(frame(spark, SCHEMA, [("mon", 1), ("tue", 2)]), step=1)
 
-def test_retention_removes_only_superseded_folders_written_under_it(spark, tmp_path):
-    StoredTable(spark, str(tmp_path)).append(frame(spark, SCHEMA, [("before", 0)]))
-    table = StoredTable(session_with(spark, {KEPT_VERSIONS_SETTING: 2}), str(tmp_path))
-    for n in range(1, 5):
-        table.replace(table.partitions, frame(spark, SCHEMA, [("mon", n)]))
-    left = spark.read.parquet(str(tmp_path / "data" / "*"))
-    assert sorted(rows_of(left)) == [("before", 0), ("mon", 3), ("mon", 4)]
-    assert spark.conf.get(KEPT_VERSIONS_SETTING, None) is None
+    def stopping(source, target):
+        if target.path == str(tmp_path / "filed_day=tue"):
+            raise KeyboardInterrupt
+        move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(storage.Location, "move_to", stopping)
+        table.replace(frame(spark, SCHEMA, [("mon", 3), ("tue", 4)]), step=2)
+    with pytest.raises(OSError, match="unfinished"):
+        DailyTable(spark, str(tmp_path))
+    finished = DailyTable(spark, str(tmp_path), "day")
+    assert sorted(rows_of(finished.read())) == [("mon", 3), ("tue", 4)]
+    assert finished.notes == {"step": 2}
 
 
 def test_of_two_writers_the_second_fails_and_changes_nothing(spark, tmp_path):
-    first, second = StoredTable(spark, str(tmp_path)), StoredTable(spark, str(tmp_path))
-    first.append(frame(spark, SCHEMA, [("mon", 1)]))
+    first, second = (DailyTable(spark, str(tmp_path), "day") for _ in range(2))
+    first.replace(frame(spark, SCHEMA, [("mon", 1)]))
     with pytest.raises(OSError):
-        second.append(frame(spark, SCHEMA, [("mon", 2)]))
-    table = StoredTable(spark, str(tmp_path))
-    assert rows_of(table.read()) == [("mon", 1)]
-    assert [Path(folder).exists() for folder in table.unused_folders()] == [True]
-
-
-def test_compaction_keeps_rows_and_notes(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), "day")
-    for n in range(3):
-        table.append(frame(spark, SCHEMA, [("mon", n)]), step=n)
-    table = StoredTable(spark, str(tmp_path))
-    table.compact(max_folders=2)
-    assert [len(folders) for folders in table.partitions.values()] == [1]
-    assert sorted(rows_of(table.read(["mon"]))) == [("mon", 0), ("mon", 1), ("mon", 2)]
-    assert table.notes == {"step": 2}
+        second.replace(frame(spark, SCHEMA, [("mon", 2)]))
+    assert rows_of(DailyTable(spark, str(tmp_path)).read()) == [("mon", 1)]
+
+
+def test_a_change_log_gives_the_latest_row_of_each_key_despite_replays(spark, tmp_path):
+    for batch_id, rows in [(0, [("mon", 7), ("tue", 9)]), (1, [("tue", 5)]), (1, [("tue", 5)])]:
+        change_log.append(frame(spark, SCHEMA, rows), str(tmp_path), batch_id)
+    current = change_log.current(spark.read.parquet(str(tmp_path)), ["day"])
+    assert sorted(rows_of(current)) == [("mon", 7), ("tue", 5)]
 
 
 def test_days_sort_by_the_calendar():

@@ -4,36 +4,70 @@ from datetime import timedelta
 
 import pytest
 
-from ledgersieve import validate
+from ledgersieve import Policy, validate
 from ledgersieve.functions.sql import extend
 from ledgersieve.jobs import publish, upkeep
+from ledgersieve.session import RECOMMENDED, session_with
+from ledgersieve.sources.daily_table import DailyTable
 from ledgersieve.sources.results import typed_results
-from ledgersieve.sources.stored_table import StoredTable
 from ledgersieve.streaming import accounts, alerts, batches, daily_limit, drop_folder
-from tests.support import CLEAN, rows_of, transactions, values
+from tests.support import CLEAN, assert_same_rows, rows_of, transactions, values
 
 NEXT_DAY = CLEAN["timestamp"].date() + timedelta(days=1)
 
 
 @pytest.mark.parametrize(
-    ("start", "most_rows"),
+    ("start", "log", "rows"),
     [
-        (accounts.start_risk_profiles, {"profiles": 1}),
-        (daily_limit.start_daily_limit, {"day_totals": 1}),
-        (alerts.start_review_alerts, {"hours": 1, "alerts": 24}),
+        (accounts.start_risk_profiles, "profiles", 1),
+        (daily_limit.start_daily_limit, "day_totals", 1),
+        (daily_limit.start_day_totals, "day_totals", 1),
+        (alerts.start_review_alerts, "alerts", 24),
     ],
 )
-def test_a_batch_of_one_row_writes_next_to_nothing(spark, tmp_path, start, most_rows):
+def test_a_batch_of_one_row_writes_next_to_nothing(spark, tmp_path, start, log, rows):
     many = transactions(spark, *({"account_id": f"a-{i % 100}"} for i in range(500)))
     results = extend(many, validation_status="'REVIEW'")
     inbox, output = str(tmp_path / "inbox"), str(tmp_path / "output")
     for batch in (results, results.limit(1)):
         batch.write.mode("append").parquet(inbox)
-        stream = batches.arriving_files(spark, results.schema).parquet(inbox)
-        start(stream, output).awaitTermination()
-    for name, rows in most_rows.items():
-        table = StoredTable(spark, f"{output}/{name}")
-        assert (table.last_written().count(), table.read().count()) == (rows, 101 * rows)
+        stream = batches.arriving_files(session_with(spark, RECOMMENDED), results.schema)
+        start(stream.parquet(inbox), output).awaitTermination()
+    written = spark.read.parquet(f"{output}/{log}").groupBy("batch").count()
+    assert sorted(rows_of(written)) == [(0, 100 * rows), (1, rows)]
+
+
+def test_untouched_accounts_keep_their_verdicts_at_any_size(any_session, tmp_path):
+    late = ({"account_id": name, "load_date": NEXT_DAY} for name in ("a-0", "a-1", None))
+    history = transactions(any_session, *({"account_id": f"a-{i % 9}"} for i in range(180)), *late)
+    first, second = upkeep.in_runs(history, 2)
+    untouched = "account_id NOT IN ('a-0', 'a-1')"
+    before = rows_of(upkeep.apply_deliveries(first, str(tmp_path)).read().where(untouched))
+    stored = upkeep.apply_deliveries(second, str(tmp_path), Policy(daily_limit_usd=1)).read()
+    assert_same_rows(rows_of(stored.where(untouched)), before)
+    assert stored.where("validation_status = 'REJECTED'").count() == 43
+
+
+def test_an_edition_reads_only_the_last_week_and_the_changed_days(spark, tmp_path, monkeypatch):
+    def row(days_ago, **changes):
+        return {"timestamp": CLEAN["timestamp"] - timedelta(days=days_ago), **changes}
+
+    late = row(30, load_date=NEXT_DAY, amount=0.0)
+    history = transactions(spark, *map(row, (0, 20, 30, 40)), late)
+    first, second = upkeep.in_runs(history, 2)
+    publish.publish_edition(first, str(tmp_path))
+    opened, read = set(), DailyTable.read
+
+    def spy(table, days=None):
+        if "deliveries" in table.notes:
+            opened.update(table.days if days is None else days)
+        return read(table, days)
+
+    monkeypatch.setattr(DailyTable, "read", spy)
+    publish.publish_edition(second, str(tmp_path))
+    assert opened == {"2025-02-02", "2025-03-04"}
+    rates = publish.read_editions(spark, str(tmp_path)).where("report = 'rejection_rate_long'")
+    assert values(rates, "n", "figure", by="edition") == [(4, 0.0), (5, 20.0)]
 
 
 def test_a_late_row_has_only_its_accounts_day_judged_again(spark, tmp_path, monkeypatch):
@@ -65,7 +99,7 @@ def test_a_resend_writes_one_row_and_a_delivery_may_not_grow(spark, tmp_path):
     results = validate(rows, reasons=False)
     for run in upkeep.in_runs(results.where("ingest_seq > 0"), 2):
         upkeep.upsert_latest(run, str(tmp_path))
-    assert StoredTable(spark, str(tmp_path / "latest")).last_written().count() == 1
+    assert DailyTable(spark, str(tmp_path / "latest")).read([str(NEXT_DAY)]).count() == 1
     with pytest.raises(ValueError, match="2025-03-04 were applied with other rows"):
         upkeep.upsert_latest(results, str(tmp_path))
 
@@ -82,3 +116,18 @@ def test_the_drop_folder_keeps_empty_files_extra_cells_and_the_lowest_delivery(s
     drop_folder.start_watching(spark, str(inbox), output).awaitTermination()
     extras = values(drop_folder.read_file_results(spark, output), "extras", by="record_no")
     assert extras == [[{"name": "Memo", "value": "too"}, {"name": "memo", "value": "first"}]]
+
+
+def test_a_batch_lists_only_its_own_files_also_once_the_log_is_compacted(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.streaming.fileSource.log.compactInterval": 2})
+    inbox, output, listed = tmp_path / "inbox", str(tmp_path / "output"), []
+    inbox.mkdir()
+    for number in range(5):
+        (inbox / f"{number}.txt").write_text("x" * (number % 2))
+
+    def note(batch, batch_id):
+        listed.append(batches.files_of_batch(session, output, batch_id).count())
+
+    files = batches.arriving_files(session, "value string").option("maxFilesPerTrigger", 2)
+    batches.start(files.text(str(inbox)), output, note).awaitTermination()
+    assert listed == [2, 2, 1]
