@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,11 +13,12 @@ from ledgersieve.plans.catalog import QUERIES
 from ledgersieve.session import get_session
 from ledgersieve.sizing import reusable
 from ledgersieve.sources import results as saved
+from ledgersieve.sources.daily_table import DailyTable
 from ledgersieve.sources.policies import POLICY_VARIABLE, current_version, load_policy
-from ledgersieve.sources.stored_table import StoredTable
 from ledgersieve.sources.tables import SCHEMAS
 from ledgersieve.storage import save_table
 from ledgersieve.streaming import accounts, alerts, batches, daily_limit, drop_folder, requests
+from ledgersieve.streaming.online_service import start_service
 from ledgersieve.streaming.review_cases import start_review_cases
 
 _RESULTS_SCHEMA = f"{SCHEMAS['bank_transactions']}, validation_status string, violated_rules string"
@@ -24,6 +26,7 @@ _RESULTS_SCHEMA = f"{SCHEMAS['bank_transactions']}, validation_status string, vi
 # Each stream job on Parquet input: its schema, how it starts, and whether it applies a policy.
 _STREAMS = {
     "answers": (SCHEMAS["validation_requests"], requests.start_answering, True),
+    "service": (SCHEMAS["validation_requests"], start_service, True),
     "health": (SCHEMAS["validation_requests"], requests.start_health_metrics, True),
     "daily-limit": (SCHEMAS["bank_transactions"], daily_limit.start_daily_limit, True),
     "day-totals": (SCHEMAS["bank_transactions"], daily_limit.start_day_totals, False),
@@ -43,11 +46,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate CSV files, or a Parquet table, and save the results in the same format."""
+    add_rules = resolve_name(args.rules) if args.rules else lambda policy: policy
     if args.format == "csv":
-        batch.validate_csv_files(spark, args.input, args.output, args.policy, missing=args.missing)
+        reading = {"missing": args.missing, "multiline": not args.single_line}
+        batch.validate_csv_files(
+            spark, args.input, args.output, args.policy, added_rules=add_rules, **reading
+        )
     else:
         table = spark.read.parquet(args.input)
-        batch.validate_table(table, args.output, load_policy(args.policy), args.order)
+        batch.validate_table(table, args.output, add_rules(load_policy(args.policy)), args.order)
 
 
 def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -134,7 +141,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _saved_results(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    if (stored := StoredTable(spark, args.input)).exists:
+    if (stored := DailyTable(spark, args.input)).exists:
         return stored.read()
     if args.format == "parquet":
         return saved.read_results_table(spark, args.input)
@@ -158,6 +165,8 @@ def _parser() -> argparse.ArgumentParser:
     validate = add("validate", _validate, policy=True)
     validate.add_argument("--order", nargs="+", help="unique Parquet columns that settle ties")
     validate.add_argument("--missing", nargs="+", default=[], help="CSV cells that mean no value")
+    validate.add_argument("--single-line", action="store_true", help="no CSV cell spans lines")
+    validate.add_argument("--rules", help="module:function that adds your own rules to a policy")
     for command in (validate, add("report", _report), add("analyze", _analyze, policy=True)):
         command.add_argument("--format", choices=("csv", "parquet"), default="csv")
 

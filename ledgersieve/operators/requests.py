@@ -14,6 +14,13 @@ from ledgersieve.sources.json_requests import decode_bodies
 _CALLERS_TOTAL = "daily_accumulated_usd"
 
 
+def decode_requests(requests: DataFrame, policy: Policy) -> DataFrame:
+    """Add the fields of each ``body`` that the policy reads, and whether it is ``undecodable``."""
+    taken = {name.lower() for name in (*FIELDS, *requests.columns)}
+    also_required = sorted({name for name in policy.required_fields if name.lower() not in taken})
+    return extend(decode_bodies(requests, [*FIELDS, *also_required]), undecodable="NOT decodable")
+
+
 def judge_requests(
     requests: DataFrame, policy: Policy = SHIPPED, *, reasons: bool = True
 ) -> DataFrame:
@@ -21,10 +28,7 @@ def judge_requests(
 
     The daily limit judges the column ``daily_accumulated_usd``, if the requests have it.
     """
-    taken = {name.lower() for name in (*FIELDS, *requests.columns)}
-    also_required = sorted({name for name in policy.required_fields if name.lower() not in taken})
-    fields = decode_bodies(requests, [*FIELDS, *also_required])
-    decoded = extend(fields, undecodable="NOT decodable")
+    decoded = decode_requests(requests, policy)
     supplied = _CALLERS_TOTAL if _CALLERS_TOTAL in requests.columns else None
     judged = validate_alone(
         decoded, policy, supplied_total=supplied, unreadable="undecodable", reasons=reasons

@@ -14,12 +14,20 @@ from ledgersieve.plans.inputs import (
 )
 from ledgersieve.schema import VERDICT_COLUMNS
 from ledgersieve.sources.archive import with_full_names
+from ledgersieve.sources.daily_table import DailyTable
 from ledgersieve.sources.policies import current_version
 from ledgersieve.sources.results import typed_results
-from ledgersieve.sources.stored_table import StoredTable
 from ledgersieve.sources.tables import read_table
 from ledgersieve.storage import staged
-from ledgersieve.streaming import accounts, alerts, daily_limit, drop_folder, requests, review_cases
+from ledgersieve.streaming import (
+    accounts,
+    alerts,
+    daily_limit,
+    drop_folder,
+    online_service,
+    requests,
+    review_cases,
+)
 from ledgersieve.streaming.batches import replay, replay_together
 
 _RUNS = 3
@@ -33,7 +41,7 @@ def incremental_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     for deliveries in upkeep.in_runs(history(spark, data_dir), _RUNS):
         upkeep.apply_deliveries(deliveries, path)
     kept = ("ingest_seq", "tx_date", "daily_accumulated_usd", "validation_status", "violated_rules")
-    return StoredTable(spark, path).read().select(*kept)
+    return DailyTable(spark, path).read().select(*kept)
 
 
 def incremental_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +84,15 @@ def stream_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The online service's answers, judged by its own day totals and with its review alerts."""
+    folder = replay(request_log(spark, data_dir), "request_id", online_service.start_service)
+    return online_service.read_answers(spark, folder).select(
+        *("request_id", "account_id", "day_total", "status", "violations", "rules_evaluated"),
+        *("review_tx_24h", "alert"),
+    )
+
+
 def stream_fraud_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed request's status, and its score from a model trained on the history."""
     model_path = output(spark, "scorecard")

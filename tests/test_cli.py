@@ -11,7 +11,7 @@ import pytest
 from ledgersieve import cli
 from ledgersieve.jobs import upkeep
 from ledgersieve.plans.catalog import QUERIES
-from ledgersieve.sources.stored_table import StoredTable
+from ledgersieve.sources.daily_table import DailyTable
 from ledgersieve.streaming import daily_limit, drop_folder
 from tests.support import CLEAN, rows_of
 
@@ -52,6 +52,15 @@ def test_validate_then_report_and_analyze(run, delivery, tmp_path, caplog, capsy
     assert "mean_amount" in capsys.readouterr().out
 
 
+def test_validate_with_rules_of_ones_own(run, tmp_path):
+    (tmp_path / "in.csv").write_text("amount,balance_before\n5,0\n")
+    rules = ("--rules", "ledgersieve.plans.house_rules:with_python_rules")
+    run("validate", tmp_path / "in.csv", tmp_path / "out", "--single-line", *rules)
+    (part,) = (tmp_path / "out").glob("*.csv")
+    (row,) = csv.DictReader(part.read_text().splitlines())
+    assert row["violated_rules"] == "CX-003|RG-004"
+
+
 def test_results_may_not_be_written_into_the_input_folder(run, delivery):
     with pytest.raises(ValueError, match="within the input"):
         run("validate", delivery, delivery / "results")
@@ -80,7 +89,7 @@ def test_stored_tables_from_parquet(run, spark, data_root, tmp_path):
     history = data_root / "sf0.001" / "bank_transactions.parquet"
     run("deliver", history, tmp_path / "stored")
     run("backfill", data_root / "sf0.001" / "rule_policies.parquet", tmp_path / "stored")
-    stored = StoredTable(spark, str(tmp_path / "stored")).read()
+    stored = DailyTable(spark, str(tmp_path / "stored")).read()
     assert 0 < stored.where("policy_id IS NOT NULL").count() < stored.count()
 
     run("validate", history, tmp_path / "results", "--format", "parquet")

@@ -1,11 +1,13 @@
 """Jobs that are stopped at the worst moments, and started again, end with the right rows.
 
-Each commit of a stored table fails twice: first just before it takes effect, and then just after.
-The second makes Spark replay a batch that some of the job's tables have already taken.
+Each rename that publishes rows fails twice: first just before it takes effect, and then just after.
+Each append to a change log fails once, just after it. Spark then replays a batch that some of the
+job's outputs have already taken. Finally every stream loses the record of its last batch.
 """
 
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -17,7 +19,16 @@ from ledgersieve.sources.archive import unpack_deliveries, with_full_names
 from ledgersieve.sources.policies import current_version, policy_versions
 from ledgersieve.sources.tables import read_table
 from ledgersieve.storage import Location
-from ledgersieve.streaming import accounts, alerts, daily_limit, drop_folder, requests, review_cases
+from ledgersieve.streaming import (
+    accounts,
+    alerts,
+    change_log,
+    daily_limit,
+    drop_folder,
+    online_service,
+    requests,
+    review_cases,
+)
 from ledgersieve.streaming.batches import replay, replay_together
 from tests import awkward
 from tests.by_hand import Expected
@@ -35,6 +46,7 @@ from tests.test_queries import check_result
 STOP = "stopped for the test"
 
 ANSWER = ("request_id", "transaction_id", "status", "violations", "rules_evaluated", "received_at")
+SERVED = ("request_id", "account_id", "day_total", *ANSWER[2:5], "review_tx_24h", "alert")
 
 # Per job: its input, the column that orders arrivals, and how to start it and read its output.
 # "shuffled" is an arbitrary order that also spreads the copies of a request over the batches.
@@ -45,6 +57,12 @@ STREAMS = {
         requests.start_answering,
         lambda spark, output: requests.read_answers(spark, output).select(*ANSWER),
     ),
+    "stream_end_to_end": (
+        inputs.request_log,
+        "request_id",
+        online_service.start_service,
+        lambda spark, output: online_service.read_answers(spark, output).select(*SERVED),
+    ),
     "stream_rule_health": (
         inputs.request_log,
         "shuffled",
@@ -93,18 +111,28 @@ def folder(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def stops():
-    """Makes commits fail, and counts the attempts at each."""
-    attempts, create = Counter(), Location.create_text
-
-    def unreliable(location, text):
-        attempts[location.path] += 1
-        if attempts[location.path] > 1:
-            create(location, text)
+    """Makes writes fail, and counts the attempts at each."""
+    attempts, move, append = Counter(), Location.move_to, change_log.append
+
+    def unreliable_move(source, target):
+        if not (source.name.startswith("_draft") and source.is_folder()):
+            return move(source, target)
+        attempts[target.path] += 1
+        if attempts[target.path] % 2 == 0:
+            move(source, target)
         raise RuntimeError(STOP)
 
+    def unreliable_append(changes, path, batch_id, day=None):
+        append(changes, path, batch_id, day)
+        attempts[path, batch_id] += 1
+        if attempts[path, batch_id] == 1:
+            raise RuntimeError(STOP)
+
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Location, "create_text", unreliable)
-        yield attempts
+        patch.setattr(Location, "move_to", unreliable_move)
+        patch.setattr(change_log, "append", unreliable_append)
+        yield
+    assert attempts
 
 
 def until_done(job, *args):
@@ -131,11 +159,14 @@ def interrupted_streams(spark, folder, stops):
         arriving = rows.selectExpr("*", f"{orders.get(order, order)} AS arrival")
 
         def persevere(stream, output):
+            until_done(finished, start, stream.drop("arrival"), output)
+            commits = Path(output.removeprefix("file:")) / "checkpoint" / "commits"
+            last = max(commits.glob("[0-9]")).name
+            for record in commits.glob(f"*{last}*"):
+                record.unlink()
             return until_done(finished, start, stream.drop("arrival"), output)
 
-        output = replay(arriving, "arrival", persevere)
-        assert any(path.startswith(output) for path in list(stops))
-        return read(spark, output).toArrow()
+        return read(spark, replay(arriving, "arrival", persevere)).toArrow()
 
     with ThreadPoolExecutor(len(STREAMS)) as pool:
         yield {name: pool.submit(run, *job) for name, job in STREAMS.items()}
@@ -223,12 +254,12 @@ def test_upserts_can_come_in_any_order_and_twice(spark, folder, stops, tmp_path)
 
 def test_a_backfill_spares_earlier_days_and_can_run_twice(spark, folder, stops, tmp_path):
     path, version = str(tmp_path), current_version(inputs.policy_table(spark, folder))
-    before = until_done(upkeep.apply_deliveries, inputs.history(spark, folder), path).partitions
+    before = until_done(upkeep.apply_deliveries, inputs.history(spark, folder), path).times_written()
     until_done(upkeep.backfill, spark, path, version)
     table = upkeep.backfill(spark, path, version)
     wanted = duck(folder).sql(live_sql.BACKFILL_POLICY_CHANGE).to_arrow_table()
     assert_same_table(table.read().select(wanted.column_names), wanted)
-    rewritten = [day for day in before if table.partitions[day] != before[day]]
+    rewritten = [day for day, time in table.times_written().items() if time != before[day]]
     assert sorted(rewritten) == [f"2025-03-{day:02d}" for day in range(5, 13)]
 
 
@@ -255,13 +286,13 @@ def test_a_late_row_revises_its_own_day_and_no_other(spark, stops, tmp_path):
         row("2025-03-02T12:00", "2025-03-02", 30_000.0),
         row("2025-03-01T08:00", "2025-03-03", 30_000.0),
     )
-    first, second = (
-        until_done(upkeep.apply_deliveries, deliveries, str(tmp_path))
-        for deliveries in upkeep.in_runs(history, 2)
-    )
-    verdicts = [dict(values(t.read(), "ingest_seq", "violated_rules")) for t in (first, second)]
-    assert verdicts == [{0: "", 1: ""}, {0: "RG-002", 1: "", 2: ""}]
-    assert second.partitions["2025-03-02"] == first.partitions["2025-03-02"]
+    verdicts, untouched = [], []
+    for deliveries in upkeep.in_runs(history, 2):
+        table = until_done(upkeep.apply_deliveries, deliveries, str(tmp_path))
+        verdicts.append(values(table.read(), "violated_rules"))
+        untouched.append(table.read(["2025-03-02"]).inputFiles())
+    assert verdicts == [["", ""], ["RG-002", "", ""]]
+    assert untouched[0] == untouched[1]
 
 
 def test_the_end_to_end_run_can_be_repeated_after_a_stop(spark, folder, tmp_path, monkeypatch):
