@@ -28,9 +28,9 @@ class Spelling:
         """Learn from the texts of each language. The fewer it has, the less is expected of it."""
         usual, expected = [], {}
         for lang, texts in examples.items():
-            found = [_trigrams(text) for text in texts]
-            trigrams, counts = np.unique(np.concatenate(found), return_counts=True)
-            _, holders = np.unique(np.concatenate([*map(np.unique, found)]), return_counts=True)
+            found = np.hstack([np.unique(_trigrams(text), return_counts=True) for text in texts])
+            trigrams, which, holders = np.unique(found[0], return_inverse=True, return_counts=True)
+            counts = np.bincount(which, found[1])
             rising = np.sort(counts)
             is_usual = np.isin(counts, rising[rising.cumsum() >= _NOISE * counts.sum()])
             usual.append(trigrams[is_usual])

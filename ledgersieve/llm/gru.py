@@ -1,4 +1,4 @@
-"""A bidirectional gated recurrent network that labels every byte of a window.
+"""A bidirectional gated recurrent network that labels every byte of a text, window by window.
 
 Arrays are laid out as (direction, feature, window), so that one step of both directions over many
 windows is two matrix products and a few passes over contiguous memory.
@@ -11,6 +11,10 @@ import numpy as np
 # Fills a window beyond the end of its text. UTF-8 never uses this byte.
 PADDING = 0xFF
 
+# A long text is begun at every so many windows at once. States this close count as the same.
+_STRETCH_WINDOWS = 32
+_STATE_TOLERANCE = 1e-4
+
 
 class Network(NamedTuple):
     """The weights. Those with a leading axis of 2 exist once per reading direction."""
@@ -37,23 +41,61 @@ class Network(NamedTuple):
             np.zeros((classes, 1), np.float32),
         )
 
-    def probabilities(self, windows: np.ndarray, trace: list | None = None) -> np.ndarray:
-        """From bytes (position, window) to probabilities (position, class, window).
+    def blank_states(self, count: int) -> np.ndarray:
+        """The states (direction, feature, window) with which a text is begun at either end."""
+        return np.zeros((2, self.proposal.shape[1], count), self.gates.dtype)
+
+    def label_texts(self, windows: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+        """From texts in consecutive windows (window, position) to (window, class, position).
 
-        ``trace`` receives what backpropagation needs of each step.
+        Each window is entered with the state in which the one before it was left. To keep a long
+        text from taking one step per byte, its stretches are begun side by side from blank states.
+        A window is read again whenever the state handed to it changes, which soon dies out, since
+        the network forgets. The result is that of reading every text in one go.
         """
+        way, number = np.arange(2)[:, None], np.arange(len(windows))
+        in_reading_order = np.stack([windows, windows[::-1, ::-1]])
+        begins = np.stack([is_first, np.roll(is_first, -1)[::-1]])
+        is_due = (number - np.maximum.accumulate(number * begins, axis=1)) % _STRETCH_WINDOWS == 0
+        handed = np.ascontiguousarray(self.blank_states(len(windows)).mT)
+        handed[~is_due] = np.inf
+        votes = np.empty((2, len(windows), len(self.bias), windows.shape[1]), handed.dtype)
+        while is_due.any():
+            width = is_due.sum(axis=1).max()
+            due = np.stack([np.resize(np.flatnonzero(of_way), width) for of_way in is_due])
+            states, following = handed[way, due], (due + 1) % len(windows)
+            found = self._read(in_reading_order[way, due].transpose(2, 0, 1), states.mT)
+            votes[way, due] = found.transpose(1, 3, 2, 0)
+            differs = np.abs(handed[way, following] - states).max(axis=2) > _STATE_TOLERANCE
+            changed = np.nonzero(differs & ~begins[way, following])
+            is_due[...] = False
+            is_due[changed[0], following[changed]] = True
+            handed[changed[0], following[changed]] = states[changed]
+        return self._normalized(votes[0] + votes[1, ::-1, :, ::-1])
+
+    def probabilities(
+        self, windows: np.ndarray, states: np.ndarray, trace: list | None = None
+    ) -> np.ndarray:
+        """From separate windows (position, window) to (position, class, window).
+
+        ``states`` are moved on in place. ``trace`` receives what backpropagation needs.
+        """
+        votes = self._read(np.stack([windows, windows[::-1]], axis=1), states, trace)
+        return self._normalized(votes[:, 0] + votes[::-1, 1])
+
+    def _read(self, read: np.ndarray, states: np.ndarray, trace: list | None = None) -> np.ndarray:
+        """From bytes (step, direction, window) to votes (step, direction, class, window)."""
         size, kind = self.proposal.shape[1], self.gates.dtype
-        length, count = windows.shape
+        length, _, count = read.shape
         # Rows: state, byte features, a constant one, reset state. Each product reads one range.
         inputs = np.zeros((2, self.gates.shape[2] + size, count), kind)
-        inputs[:, -size - 1] = 1
+        inputs[:, :size], inputs[:, -size - 1] = states, 1
         state, features = inputs[:, :size], inputs[:, size : -size - 1]
         gates, proposal = np.empty((2, 2 * size, count), kind), np.empty((2, size, count), kind)
         votes = np.empty((length, 2, len(self.bias), count), kind)
-        indexes = windows.astype(np.intp)
-        for step in range(length):
-            self.embedding.take(indexes[step], 1, features[0], "wrap")
-            self.embedding.take(indexes[-1 - step], 1, features[1], "wrap")
+        for step, (forward, backward) in enumerate(read.astype(np.intp, order="C")):
+            self.embedding.take(forward, 1, features[0], "wrap")
+            self.embedding.take(backward, 1, features[1], "wrap")
             np.tanh(np.matmul(self.gates, inputs[:, :-size], out=gates), out=gates)
             gates += 1
             gates *= 0.5
@@ -65,18 +107,21 @@ class Network(NamedTuple):
             proposal *= gates[:, size:]
             state += proposal
             np.matmul(self.output, state, out=votes[step])
-        odds = votes[:, 0] + votes[::-1, 1]
+        states[...] = state
+        return votes
+
+    def _normalized(self, odds: np.ndarray) -> np.ndarray:
         odds += self.bias
         odds -= odds.max(axis=1, keepdims=True)
         np.exp(odds, out=odds)
         odds /= odds.sum(axis=1, keepdims=True)
         return odds
 
-    def gradients(self, windows: np.ndarray, labels: np.ndarray) -> "Network":
+    def gradients(self, windows: np.ndarray, labels: np.ndarray, states: np.ndarray) -> "Network":
         """Backpropagate through time the bytes' mean cross-entropy with their window's label."""
         size = self.proposal.shape[1]
         trace: list = []
-        error = self.probabilities(windows, trace)
+        error = self.probabilities(windows, states, trace)
         error[:, labels, np.arange(len(labels))] -= 1
         is_text = windows != PADDING
         error *= is_text[:, None] / is_text.sum()

@@ -1,6 +1,6 @@
 """Language identification: a recurrent network labels every byte, and the labels are pooled.
 
-A text is read whole, as consecutive windows that run through the network side by side. Its
+A text is read whole in both directions, and each carries its state from one end to the other. Its
 probability for a language is the mean of that language's probability over all its bytes.
 """
 
@@ -21,8 +21,7 @@ UNDETERMINED = "und"
 
 _WINDOW_BYTES = 48
 _STATE_SIZE, _BYTE_FEATURES = 16, 8
-_WINDOWS_PER_STEP, _WINDOWS_AT_ONCE = 96, 768
-_EXCERPTS_PER_TEXT = 24
+_WINDOWS_PER_STEP = 96
 
 
 @dataclass(frozen=True)
@@ -37,7 +36,8 @@ class LanguageModel:
         """A struct of the likeliest language, ``lang``, and its probability, ``score``.
 
         A text that is null or has no letter is ``und`` with score 0, and so is every text under a
-        model without languages. A tie goes to the language that sorts first.
+        model without languages. A tie goes to the language that sorts first. Every text is judged on
+        its own and at any length, whatever other rows and columns there are.
         """
         return apply_to(text, self._identify, "lang string, score double")
 
@@ -60,14 +60,11 @@ class LanguageModel:
 
     def _identify(self, texts: pa.Array) -> pa.Array:
         pooled = np.zeros((len(texts), 1 + len(self.languages)))
-        if self.network is not None:
-            windows, owners = _windows(texts)
-            for start in range(0, len(windows), _WINDOWS_AT_ONCE):
-                some = np.ascontiguousarray(windows[start : start + _WINDOWS_AT_ONCE].T)
-                labels = self.network.probabilities(some)
-                labels *= (some != PADDING)[:, None]
-                sums = labels.sum(axis=0).T.astype(np.float64)
-                np.add.at(pooled[:, 1:], owners[start : start + _WINDOWS_AT_ONCE], sums)
+        windows, owners = _windows(texts)
+        if self.network is not None and len(windows):
+            labels = self.network.label_texts(windows, np.diff(owners, prepend=-1) > 0)
+            is_text = (windows != PADDING).astype(labels.dtype)
+            np.add.at(pooled[:, 1:], owners, np.einsum("wcp,wp->wc", labels, is_text).astype(float))
         has_letter = pc.match_substring_regex(texts, r"\p{L}").fill_null(False)
         pooled *= has_letter.to_numpy(zero_copy_only=False)[:, None]
         totals = pooled.sum(axis=1)
@@ -80,42 +77,43 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn the ``lang`` of each ``text`` from at most ``sample_rows`` distinct examples.
 
-    Spark draws the sample, equally from every language as far as it has examples, and cuts a
-    fixed number of excerpts from all over each text. Rows without a language or without a letter
-    are left out. The same rows give the same model, however they are ordered or partitioned.
+    Spark draws the sample, equally from every language as far as it has examples, and its texts are
+    used whole. Rows without a language or without a letter are left out, and other columns are
+    ignored. The same rows give the same model, however they are ordered or partitioned.
     """
     usable = examples.select("lang", "text").where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
-    sample = bounded_sample(usable, sample_rows, F.col("text"), F.col("lang"))
-    stride = f"greatest({_WINDOW_BYTES}, int(ceil(length(bytes) / {_EXCERPTS_PER_TEXT})))"
-    excerpts = (
-        sample.selectExpr("lang", "xxhash64(text) AS example", "CAST(text AS binary) AS bytes")
-        .selectExpr("*", f"explode(sequence(1, length(bytes), {stride})) AS start")
-        .selectExpr("lang", "example", f"substring(bytes, start, {_WINDOW_BYTES}) AS excerpt")
-        .toArrow()
-        .sort_by([("lang", "ascending"), ("excerpt", "ascending")])
-    )
-    if not len(excerpts):
+    sample = bounded_sample(usable, sample_rows, F.col("text"), F.col("lang")).toArrow()
+    if not len(sample):
         return LanguageModel((), None)
-    languages, labels = np.unique(excerpts["lang"].to_numpy(), return_inverse=True)
-    windows, _ = _windows(excerpts["excerpt"].combine_chunks())
-    random = np.random.default_rng(0)
-    network = Network.untrained(len(languages), _STATE_SIZE, _BYTE_FEATURES, random)
+    sample = sample.sort_by([("lang", "ascending"), ("text", "ascending")])
+    languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
+    texts = sample["text"].combine_chunks()
+    by_language = {lang: texts.filter(labels == i).to_pylist() for i, lang in enumerate(languages)}
+    network = _fit_network(texts, labels, steps)
+    return LanguageModel(tuple(languages), network, Spelling.learned_from(by_language))
 
-    def gradients() -> Network:
-        drawn = random.integers(len(windows), size=_WINDOWS_PER_STEP)
-        return network.gradients(np.ascontiguousarray(windows[drawn].T), labels[drawn])
 
-    descend(network, gradients, steps, rate=0.03)
-    return LanguageModel(tuple(languages), network, Spelling.learned_from(_rejoined(excerpts)))
+def _fit_network(texts: pa.Array, labels: np.ndarray, steps: int) -> Network:
+    """Truncated backpropagation: at every step each of many readers takes a window of its text.
+
+    Half of them then move to another text, and half of those keep their state. That teaches the
+    network to begin a text, to build on what it has read, and to notice a change of language.
+    """
+    windows, owners = _windows(texts)
+    bounds, random = np.searchsorted(owners, np.arange(len(texts) + 1)), np.random.default_rng(0)
+    network = Network.untrained(labels.max() + 1, _STATE_SIZE, _BYTE_FEATURES, random)
+    reading = random.integers(len(texts), size=_WINDOWS_PER_STEP)
+    states = network.blank_states(_WINDOWS_PER_STEP)
 
+    def gradients() -> Network:
+        luck = random.random(_WINDOWS_PER_STEP)
+        np.copyto(reading, random.integers(len(texts), size=len(reading)), where=luck < 0.5)
+        states[..., luck < 0.25] = 0
+        drawn = windows[random.integers(bounds[reading], bounds[reading + 1])]
+        return network.gradients(np.ascontiguousarray(drawn.T), labels[reading], states)
 
-def _rejoined(excerpts: pa.Table) -> dict[str, list[str]]:
-    """Per language, the excerpts of each example as one text, without characters cut in two."""
-    texts: dict[str, list[str]] = {}
-    for row in excerpts.group_by(["lang", "example"]).aggregate([("excerpt", "list")]).to_pylist():
-        text = b" ".join(row["excerpt_list"]).decode(errors="ignore")
-        texts.setdefault(row["lang"], []).append(text)
-    return texts
+    descend(network, gradients, steps, rate=0.03)
+    return network
 
 
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

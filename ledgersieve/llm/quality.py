@@ -59,7 +59,10 @@ class QualityModel:
     field: Field
 
     def score(self, text: Column | str) -> Column:
-        """The quality of each whole text, from 0 to 1. A null, empty or blank text scores 0."""
+        """The quality of each whole text, from 0 to 1. A null, empty or blank text scores 0.
+
+        A score depends on the text alone, whatever other rows and columns there are, if any.
+        """
         return apply_to(text, self._score, "double")
 
     def label_lines(self, text: Column | str) -> Column:
@@ -80,13 +83,13 @@ class QualityModel:
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, *, sample_rows: int = 4000, sample_lines: int = 48
+    docs: DataFrame, labels: DataFrame, *, sample_rows: int = 4000
 ) -> QualityModel:
     """Learn from ``docs`` (doc_id, text) and their ``labels`` (doc_id, quality 0 or 1).
 
-    The field is fitted on at most ``sample_rows`` labelled documents, and on a run of at most
-    ``sample_lines`` lines from anywhere in each. A line takes its document's label. Labels that
-    are null, of another value or for no document are ignored; of conflicting ones the lower counts.
+    The field is fitted on all lines of at most ``sample_rows`` labelled documents, and a line takes
+    its document's label. Labels that are null, of another value or for no document are ignored; of
+    conflicting ones the lower counts. Repeated rows count once, and other columns are ignored.
     """
     known = (
         labels.where("quality IN (0, 1)")
@@ -96,26 +99,23 @@ def train_quality_model(
     )
     sample = join_side(bounded_sample(known, sample_rows, F.col("doc_id"), F.lit(0)))
 
-    def runs_of_lines(texts: pa.Array) -> pa.Array:
+    def features_of(texts: pa.Array) -> pa.Array:
         lines = _describe_lines(texts)
-        counts, width = lines.numbers.sizes, lines.features.shape[1]
-        taken = np.minimum(counts, sample_lines)
-        skipped = lines.numbers.sums(lines.lengths) % (counts - taken + 1)
-        runs = ranges(lines.numbers.offsets[:-1] + skipped, taken)
-        return Ragged(lines.features[runs.values].ravel(), runs.offsets * width).to_arrow()
+        offsets = lines.numbers.offsets * lines.features.shape[1]
+        return Ragged(lines.features.ravel(), offsets).to_arrow()
 
     examples = (
         docs.select("doc_id", "text")
         .join(sample, "doc_id")
-        .select("doc_id", "quality", apply_to("text", runs_of_lines, "array<float>").alias("run"))
+        .select("doc_id", "quality", apply_to("text", features_of, "array<float>").alias("lines"))
         .groupBy("doc_id", "quality")
-        .agg(F.max("run").alias("run"))
+        .agg(F.max("lines").alias("lines"))
         .toArrow()
         .sort_by("doc_id")
     )
     width = _describe_lines(pa.array([""])).features.shape[1]
-    runs = Ragged.of(examples["run"].combine_chunks())
-    lines = Ragged(runs.values.reshape(-1, width).astype(np.float64), runs.offsets // width)
+    flat = Ragged.of(examples["lines"].combine_chunks())
+    lines = Ragged(flat.values.reshape(-1, width).astype(np.float64), flat.offsets // width)
     chains = Chains(lines.values, lines.places() == 0)
     line_labels = lines.spread(examples["quality"].to_numpy())
     return QualityModel(fit_field(chains, line_labels, steps=120, penalty=0.03))

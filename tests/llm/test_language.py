@@ -24,19 +24,51 @@ def test_gradients_equal_finite_differences():
     network = Network(*(w.astype(np.float64) for w in Network.untrained(3, 5, 4, random)))
     windows = random.integers(97, 103, (9, 6)).astype(np.uint8)
     windows[6:, 0] = PADDING
-    labels = random.integers(3, size=6)
+    labels, states = random.integers(3, size=6), random.uniform(-1, 1, (2, 5, 6))
 
     def loss(changed: Network) -> float:
-        right = changed.probabilities(windows)[:, labels, np.arange(6)]
+        right = changed.probabilities(windows, states.copy())[:, labels, np.arange(6)]
         return -np.log(right)[windows != PADDING].mean()
 
-    for name, gradient in network.gradients(windows, labels)._asdict().items():
+    for name, gradient in network.gradients(windows, labels, states.copy())._asdict().items():
         step = random.normal(0, 1e-6, gradient.shape)
         up, down = (network._replace(**{name: getattr(network, name) + s}) for s in (step, -step))
         change = (loss(up) - loss(down)) / 2
         assert (gradient * step).sum() == pytest.approx(change, rel=1e-4, abs=0)
 
 
+def byte_by_byte(network: Network, text: np.ndarray) -> np.ndarray:
+    """The textbook recurrence, from one end of the text to the other and back."""
+    odds = np.tile(network.bias.T, (len(text), 1))
+    for way, places in enumerate([range(len(text)), reversed(range(len(text)))]):
+        state = np.zeros(network.proposal.shape[1])
+        for place in places:
+            seen = [*network.embedding[:, text[place]], 1]
+            reset, update = np.split(1 / (1 + np.exp(-2 * network.gates[way] @ [*state, *seen])), 2)
+            proposal = np.tanh(network.proposal[way] @ [*seen, *(reset * state)])
+            state = (1 - update) * state + update * proposal
+            odds[place] += network.output[way] @ state
+    return np.exp(odds) / np.exp(odds).sum(axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("reluctance_to_forget", [0, 3])
+def test_the_state_is_carried_through_whole_texts(reluctance_to_forget):
+    random = np.random.default_rng(5)
+    network = Network.untrained(3, 5, 4, random)
+    network.gates[:, 5:, -1] -= reluctance_to_forget
+    texts = [random.integers(97, 103, (size, 6)).astype(np.uint8) for size in (1, 150, 2, 32, 33)]
+    is_first = np.concatenate([np.arange(len(text)) == 0 for text in texts])
+    found = network.label_texts(np.vstack(texts), is_first).mT.reshape(-1, 3)
+    wanted = np.vstack([byte_by_byte(network, text.ravel()) for text in texts])
+    assert np.abs(found - wanted).max() < 2e-4
+
+
+def test_training_reads_the_whole_of_a_long_text(spark):
+    text = "tak " * 3000 + "quixotic " * 40 + "tak " * 3000
+    model = train_language_model(table(spark, "text string, lang string", [(text, "ab")]), steps=1)
+    assert int.from_bytes(b"ixo") in model.spelling.usual
+
+
 def test_held_out_texts_are_read_whole(spark):
     chance = random.Random(14)
 

@@ -6,6 +6,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from ledgersieve.llm import quality
 from ledgersieve.llm.crf import Chains, Field
 from ledgersieve.llm.quality import train_quality_model
 from tests.llm.support import DOCS, ODD_TEXTS, prose, table, with_clashing_columns
@@ -73,6 +74,26 @@ def test_held_out_texts_and_their_lines_are_judged_right(spark):
     assert all(verdicts[n] for n in range(28)) and not any(verdicts[n] for n in range(33, 41))
 
 
+def test_the_score_is_the_lines_probability_weighted_by_their_length(spark, monkeypatch):
+    chance, fitted, fit = random.Random(18), [], quality.fit_field
+
+    def spy(chains, labels, **options):
+        fitted.append(len(labels))
+        return fit(chains, labels, **options)
+
+    monkeypatch.setattr(quality, "fit_field", spy)
+    texts = [made_up_text(chance, False, 200), made_up_text(chance, True, 300)]
+    labels = table(spark, "doc_id bigint, quality int", [(0, 0), (1, 1)])
+    model = train_quality_model(table(spark, DOCS, enumerate(texts)), labels)
+    assert fitted == [500]
+
+    lines = [*texts[0].split("\n")[:3], "", *texts[1].split("\n")[:5]]
+    mixed = table(spark, DOCS, [(2, "\n".join(lines))])
+    score, labelled = mixed.select(model.score("text"), model.label_lines("text")).first()
+    lengths = [len(lines[entry.line].strip()) for entry in labelled]
+    assert score == pytest.approx(np.average([e.good for e in labelled], weights=lengths), abs=1e-8)
+
+
 def test_without_labels_every_text_is_in_doubt(spark):
     docs = table(spark, DOCS, [(1, "Some text.")])
     model = train_quality_model(docs, table(spark, "doc_id bigint, quality int", []))
