@@ -46,7 +46,7 @@ class Element:
     """An element whose subtree holds the page's runs from ``first`` up to ``end``."""
 
     __slots__ = """tag attributes parent block first end parts digest chars own_chars link_chars
-        has_main has_title has_paragraph""".split()
+        has_main has_article has_title has_heading has_paragraph""".split()
 
     def __init__(self, tag: str, attributes: str, parent: "Element | None", first: int):
         self.tag, self.attributes, self.parent, self.first = tag, attributes, parent, first
@@ -54,6 +54,7 @@ class Element:
         self.parts = [tag]
         self.chars = self.own_chars = self.link_chars = 0
         self.has_main, self.has_title, self.has_paragraph = tag == "main", tag == "h1", tag == "p"
+        self.has_article, self.has_heading = tag == "article", tag in HEADINGS
 
 
 class Page:
@@ -65,7 +66,7 @@ class Page:
 
     def __init__(self, html: str, host: str):
         self.runs: list[str] = []
-        self._seed = xxh3_64_intdigest(host.encode())
+        self.seed = xxh3_64_intdigest(host.encode())
         self._current = root = Element("", "", None, 0)
         self._open: dict[str, int] = {"": 1}
         self.elements = [root]
@@ -121,7 +122,7 @@ class Page:
         self._current = parent = element.parent
         self._open[element.tag] -= 1
         element.end = len(self.runs)
-        element.digest = xxh3_64_intdigest("\0".join(element.parts).encode(), self._seed) >> 1
+        element.digest = xxh3_64_intdigest("\0".join(element.parts).encode(), self.seed) >> 1
         if element.tag == "a":
             element.link_chars = element.chars
         if parent:
@@ -129,6 +130,8 @@ class Page:
             parent.chars += element.chars
             parent.link_chars += element.link_chars
             parent.has_main |= element.has_main
+            parent.has_article |= element.has_article
+            parent.has_heading |= element.has_heading
             parent.has_title |= element.has_title
             parent.has_paragraph |= element.has_paragraph
         return element

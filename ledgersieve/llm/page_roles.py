@@ -1,8 +1,9 @@
-"""What a page's own markup says about its parts: where the article is, and what is furniture."""
+"""Where a page's content is, and what its own markup says about the other parts."""
 
 import re
 from collections import Counter
-from collections.abc import Container
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 from functools import lru_cache
 
 from ledgersieve.llm.html_tree import HEADINGS, Element, Page
@@ -18,76 +19,165 @@ _FURNITURE_WORDS = frozenset(
     masthead menu menubar modal nav navbar navigation newsletter notice pagination popup promo
     related search share sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
+# Words that only say where or how a part is laid out, as in "comment-list" or "ad-slot".
+_LAYOUT_WORDS = frozenset(
+    """area article articles bar block body bottom box button buttons container content entry form
+    inline inner item left link links list main outer page panel post posts reader right section
+    side signup site slot stories story text thread top unit user wrap wrapper""".split()
+)
 _PARAGRAPH_TAGS = HEADINGS | {"p", "pre", "blockquote"}
+# A block without paragraphs is prose from this many characters on.
+_PROSE_CHARS = 80
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Classes such as "has-sidebar" or "tag-social" describe the content; they do not name the element.
 _DESCRIBING_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 
 
-def furniture(page: Page) -> set[Element]:
-    """The menus, headers, adverts, comments and the like, with everything inside them.
+@dataclass
+class Markup:
+    """What a page says of its elements. Without a page it says nothing.
 
-    An element that wraps the page's main content is spared, whatever it is called. So is a header
-    within an article, which holds its headline.
+    ``furniture`` is plainly no content, by its tag, its role or a name that means nothing else, and
+    includes all that lies within. ``suspects`` only have a telling word among others in their name.
     """
-    found, in_article = set(), set()
-    half = page.elements[0].chars / 2
-    for element in page.elements[1:]:
-        role = _role(element.tag, element.attributes)
-        if role == "article" or element.parent in in_article:
-            in_article.add(element)
-        if element.parent in found:
-            found.add(element)
-        elif role == "furniture" or (role == "header" and element not in in_article):
-            has_article = element.has_title and element.has_paragraph and element.chars > half
-            if not (element.has_main or has_article):
-                found.add(element)
-    return found
 
+    furniture: set[Element] = field(default_factory=set)
+    suspects: set[Element] = field(default_factory=set)
+    articles: set[Element] = field(default_factory=set)
+    mains: set[Element] = field(default_factory=set)
+    headlines: set[Element] = field(default_factory=set)
 
-def marked_content(page: Page, unwanted: set[Element]) -> set[Element]:
-    """The page's articles, or else its main elements; none if it marks neither."""
-    for wanted in ("article", "main"):
-        marked = {
-            element
-            for element in page.elements
-            if element.chars > element.link_chars
-            and element not in unwanted
-            and _role(element.tag, element.attributes) == wanted
-        }
-        if marked:
-            return marked
-    return set()
+    @classmethod
+    def of(cls, page: Page) -> "Markup":
+        markup, in_article, in_main, in_code = cls(), set(), set(), set()
+        for element in page.elements[1:]:
+            role, parent = _role(element.tag, element.attributes), element.parent
+            if element.tag in ("pre", "code") or parent in in_code:
+                in_code.add(element)
+            if role == "named":
+                is_in_sentence = element.chars < element.block.own_chars
+                role = None if is_in_sentence or element in in_code else "furniture"
+            elif role == "header" and parent not in in_article:
+                role = "headline" if parent in in_main and element.has_heading else "furniture"
+
+            if parent in markup.furniture:
+                markup.furniture.add(element)
+            elif role == "furniture" and (parent in in_article or not _wraps_content(element, page)):
+                markup.furniture.add(element)
+            elif role == "suspect":
+                markup.suspects.add(element)
+            elif role == "headline":
+                markup.headlines.add(element)
+            elif role == "main" and _has_text(element):
+                markup.mains.add(element)
+            elif role == "article" and _has_text(element) and parent not in in_article:
+                markup.articles.add(element)
+
+            if role == "article" or parent in in_article:
+                in_article.add(element)
+            if role == "main" or parent in in_main:
+                in_main.add(element)
+        return markup
+
+    def content(self, page: Page, recurring: set[Element]) -> set[Element]:
+        """The marked content: the articles, or the main element if they are only teasers.
+
+        An untitled article that the site repeats is a teaser where there is another. So are all of
+        them if none has a title and they have less text than the rest of the main element.
+        """
+        articles = {a for a in self.articles if a.has_title or a not in recurring} or self.articles
+        if not self.mains:
+            return articles
+        in_main = with_descendants(page, self.mains)
+        articles = (articles & in_main) or articles
+        rest = in_main - self.furniture - with_descendants(page, self.articles | recurring)
+        outweigh = _weight(with_descendants(page, articles)) >= _weight(rest)
+        has_title = any(article.has_title and article in in_main for article in articles)
+        if articles and (has_title or outweigh) and (articles <= in_main or not _is_story(rest)):
+            return articles if has_title else articles | (self.headlines - recurring)
+        return self.mains
 
 
-def densest_content(page: Page, unwanted: set[Element], site_wide: Container[int]) -> set[Element]:
-    """The element whose own paragraphs hold the most text, for pages that mark no content."""
+def densest_content(page: Page, excluded: set[Element], doubtful: set[Element]) -> set[Element]:
+    """The element whose own paragraphs hold the most text. What is doubtful counts a quarter."""
     weights: Counter[Element] = Counter()
     for element in page.elements[1:]:
-        if element.own_chars and element not in unwanted and element.digest not in site_wide:
+        if element.own_chars and element not in excluded:
             holder = element.parent.block if element.tag in _PARAGRAPH_TAGS else element
-            weights[holder] += max(element.own_chars - element.link_chars, 0)
+            weights[holder] += _weight([element]) * (1 if element in doubtful else 4)
     return {element for element, weight in weights.most_common(1) if weight}
 
 
+def with_descendants(page: Page, elements: set[Element]) -> set[Element]:
+    found = set(elements)
+    if found:
+        for element in page.elements:
+            if element.parent in found:
+                found.add(element)
+    return found
+
+
+def is_link_list(element: Element) -> bool:
+    return element.block is element and 2 * element.link_chars > element.chars
+
+
+def is_prose(element: Element) -> bool:
+    """Whether an element reads like part of an article: inline text, paragraphs, or a long block."""
+    is_written = element.has_paragraph or element.has_heading or element.chars >= _PROSE_CHARS
+    return element.block is not element or (is_written and not is_link_list(element))
+
+
+@lru_cache(maxsize=4096)
+def kind_of(tag: str, attribute_text: str) -> bytes:
+    """An element's tag and class words, which a template keeps from page to page."""
+    classes = _attributes(attribute_text).get("class", "")
+    return " ".join([tag, *_NAME_WORD.findall(classes)]).encode()
+
+
+def _has_text(element: Element) -> bool:
+    return element.chars > element.link_chars
+
+
+def _is_story(elements: Iterable[Element]) -> bool:
+    return any(element.tag == "p" and _has_text(element) for element in elements)
+
+
+def _weight(elements: Iterable[Element]) -> int:
+    return sum(max(element.own_chars - element.link_chars, 0) for element in elements)
+
+
+def _wraps_content(element: Element, page: Page) -> bool:
+    """Some frameworks put a whole page in a form, and some layouts are named after the sidebar."""
+    is_form, is_most = element.tag == "form", 2 * element.chars > page.elements[0].chars
+    is_titled = element.has_title or (is_form and element.has_heading)
+    has_story = is_most and is_titled and element.has_paragraph
+    return element.has_main or (is_form and element.has_article) or has_story
+
+
+def _attributes(text: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(text)}
+
+
 @lru_cache(maxsize=4096)
 def _role(tag: str, attribute_text: str) -> str | None:
-    attributes = {
-        name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)
-    }
-    # The id of a heading or of inline text usually repeats its words instead of naming a part.
-    is_text = tag in HEADINGS or tag in ("a", "span")
-    naming = ("class", "role") if is_text else ("class", "role", "id")
-    names = _DESCRIBING_CLASS.sub("", " ".join(attributes.get(name, "") for name in naming))
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    attributes = _attributes(attribute_text)
+    stated = attributes.get("role", "").lower()
     is_hidden = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", ""))
-    if tag in _FURNITURE_TAGS or is_hidden or not _FURNITURE_WORDS.isdisjoint(words):
+    if tag in _FURNITURE_TAGS or stated in _FURNITURE_WORDS or is_hidden:
         return "furniture"
-    if "article" in (tag, attributes.get("role")):
-        return "article"
-    if "main" in (tag, attributes.get("role")):
-        return "main"
-    return "header" if tag == "header" or ("header" in words and tag not in HEADINGS) else None
+    # The id of a heading or of inline text usually repeats its words instead of naming a part.
+    naming = ("class",) if tag in HEADINGS or tag in ("a", "span") else ("class", "id")
+    names = _DESCRIBING_CLASS.sub("", " ".join(attributes.get(name, "") for name in naming))
+    wordings = [{word.lower() for word in _NAME_WORD.findall(name)} for name in names.split()]
+    telling = [words - _FURNITURE_WORDS for words in wordings if words & _FURNITURE_WORDS]
+    if any(others <= _LAYOUT_WORDS for others in telling):
+        return "named"
+    for marked in ("article", "main"):
+        if marked in (tag, stated):
+            return marked
+    if tag == "header" or (tag not in HEADINGS and any("header" in words for words in wordings)):
+        return "header"
+    return "suspect" if telling else None

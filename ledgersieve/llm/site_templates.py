@@ -1,10 +1,12 @@
 """The main text of web pages, by removing what their site repeats.
 
-Every block's subtree is hashed together with the page's host, Spark counts the hashes, and the
-subtrees that recur on many of the host's pages are deleted. Recurrence alone cannot see the
-furniture of a host with few pages, nor an advert or a reader's comment that appears once, so the
-page's own markup (``page_roles``) then removes what is left of those. It also guards the article:
-there, only what nearly the whole site repeats is taken for template.
+Every block's subtree is hashed together with the page's host, and Spark counts the hashes. Subtrees
+that recur on many of the host's pages are its template. So are its *slots*: places in the page tree
+that nearly always hold a recurring subtree, such as that of a rotating advert. The content is then
+sought in what is left. Within it, only what nearly the whole site repeats is deleted.
+
+Recurrence cannot see the furniture of a host with few pages, nor a reader's comment, nor that a
+copied article is still an article. The page's own markup (``page_roles``) settles those.
 """
 
 from dataclasses import dataclass
@@ -12,15 +14,27 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
+from ledgersieve.functions.sql import named
 from ledgersieve.llm.batches import map_texts
 from ledgersieve.llm.html_tree import BLOCK_BREAK, Element, Page
-from ledgersieve.llm.page_roles import densest_content, furniture, marked_content
+from ledgersieve.llm.page_roles import (
+    Markup,
+    densest_content,
+    is_link_list,
+    is_prose,
+    kind_of,
+    with_descendants,
+)
 from ledgersieve.sizing import broadcast_rows, join_side
 from ledgersieve.storage import staged
 
 _HOST = r"lower(regexp_extract(coalesce(url, ''), '^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)'))"
 
+# A slot is template if this share of what stands in it also stands there on another page.
+_SLOT_PERCENT = 80
+
 
 @dataclass(frozen=True)
 class Recurrence:
@@ -39,18 +53,23 @@ def extract_main_text(
     *,
     around_article: Recurrence = Recurrence(pages=3, percent=1),
     within_article: Recurrence = Recurrence(pages=8, percent=80),
+    trust_markup: bool = True,
     block_separator: str = " ",
 ) -> DataFrame:
     """For each of ``pages`` (page_id, url, html): page_id, url, text and template_chars.
 
     Character references are decoded, white space within a block becomes one space, and the blocks
-    are joined in page order. ``template_chars`` says how much text recurrence deleted. Null html
-    gives empty text. Copies of a page count once, so they do not erase each other. A page without
-    a host has no template. Repeated rows each get a result, and other columns are ignored.
+    are joined in page order. ``template_chars`` says how much text recurrence deleted. Without
+    ``trust_markup``, no tag, role or name counts as content or furniture.
+
+    Null html gives empty text, and a page of any length or depth is read whole. Of two equally good
+    places for the content the first wins. Copies of a page count once, so they do not erase each
+    other. A page without a host has no template. Repeated rows and ids each get a result, other
+    columns are ignored, and no pages give no rows.
     """
     sited = pages.select("page_id", "url", F.expr(_HOST).alias("host"), F.col("html").alias("text"))
     sited = sited.withColumn("source", F.xxhash64("host", "text"))
-    schema = "host string, source bigint, page bigint, subtrees array<bigint>"
+    schema = "host string, source bigint, page bigint, subtrees array<bigint>, slots array<bigint>"
     hashed = staged(map_texts(sited.where("host != ''"), _hash_subtrees, schema))
     templates = staged(_templates(hashed, around_article, within_article))
 
@@ -62,21 +81,21 @@ def extract_main_text(
         # Staged, so that Spark can split the join where one page has very many copies.
         per_page = staged(
             hashed.dropDuplicates(["source"])
-            .select("source", F.explode("subtrees").alias("subtree"))
-            .join(templates, "subtree")
+            .selectExpr("source", "explode(array_union(subtrees, slots)) AS part")
+            .join(templates, "part")
             .groupBy("source")
-            .agg(F.expr("map_from_entries(collect_list(struct(subtree, site_wide))) AS own"))
+            .agg(F.expr("map_from_entries(collect_list(struct(part, site_wide))) AS own"))
         )
         sited = sited.join(per_page, "source", "left")
 
+    def main_text(html: str | None, host: str, own: list | None) -> tuple[str, int]:
+        page = Page(html or "", host)
+        markup = Markup.of(page) if trust_markup else Markup()
+        return _main_text(page, markup, dict(own) if own else shared, block_separator)
+
     def extract(rows: pa.RecordBatch) -> pa.RecordBatch:
         columns = (rows[name].to_pylist() for name in ("text", "host", "own"))
-        texts, removed = zip(
-            *(
-                _main_text(Page(html or "", host), dict(own) if own else shared, block_separator)
-                for html, host, own in zip(*columns)
-            )
-        )
+        texts, removed = zip(*map(main_text, *columns))
         found = rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
         return found.append_column("template_chars", pa.array(removed, pa.int64()))
 
@@ -84,40 +103,73 @@ def extract_main_text(
     return map_texts(sited.drop("source"), extract, f"{kept}, text string, template_chars bigint")
 
 
+def _slots(page: Page) -> dict[int, int]:
+    """Each distinct block of text by its digest, with a hash of the path to its first place."""
+    root, *others = page.elements
+    paths, slots = {root: page.seed}, {}
+    for element in others:
+        if element.chars and element.block is element:
+            kind = kind_of(element.tag, element.attributes)
+            paths[element] = xxh3_64_intdigest(kind, ~paths[element.parent.block] % (1 << 64)) >> 1
+            slots.setdefault(element.digest, paths[element])
+    return slots
+
+
 def _hash_subtrees(rows: pa.RecordBatch) -> pa.RecordBatch:
-    digests, subtrees = [], []
+    digests, slots, lists = [], [], pa.list_(pa.int64())
     for html, host in zip(rows["text"].to_pylist(), rows["host"].to_pylist()):
-        whole, *elements = Page(html or "", host).elements
-        digests.append(whole.digest)
-        subtrees.append(list({e.digest for e in elements if e.chars and e.block is e}))
-    hashed = rows.select(["host", "source"]).append_column("page", pa.array(digests, pa.int64()))
-    return hashed.append_column("subtrees", pa.array(subtrees, pa.list_(pa.int64())))
+        page = Page(html or "", host)
+        digests.append(page.elements[0].digest)
+        slots.append(_slots(page))
+    return (
+        rows.select(["host", "source"])
+        .append_column("page", pa.array(digests, pa.int64()))
+        .append_column("subtrees", pa.array([list(found) for found in slots], lists))
+        .append_column("slots", pa.array([list(found.values()) for found in slots], lists))
+    )
 
 
 def _templates(hashed: DataFrame, around: Recurrence, within: Recurrence) -> DataFrame:
-    """The recurring subtrees, and whether each recurs enough to be deleted within an article."""
+    """The template's subtrees and slots, and whether each is deleted even within an article."""
     distinct = hashed.dropDuplicates(["page"])
-    host_sizes = join_side(distinct.groupBy("host").agg(F.count("*").alias("host_pages")))
+    host_sizes = join_side(distinct.groupBy("host").agg(*named(host_pages="count(*)")))
+    counted = (
+        distinct.selectExpr("host", "inline(arrays_zip(subtrees, slots)) AS (subtree, slot)")
+        .groupBy("host", "subtree", "slot")
+        .agg(*named(pages="count(*)"))
+        .selectExpr("host", "pages", "stack(2, subtree, false, slot, true) AS (part, is_slot)")
+        .groupBy("host", "part", "is_slot")
+        .agg(*named(pages="sum(pages)", repeats="sum(IF(pages > 1, pages, 0))"))
+    )
     return (
-        distinct.select("host", F.explode("subtrees").alias("subtree"))
-        .groupBy("host", "subtree")
-        .agg(F.count("*").alias("pages"))
-        .where(F.col("pages") >= min(around.pages, within.pages))
+        counted.where(F.col("pages") >= min(around.pages, within.pages))
+        .where(f"NOT is_slot OR 100 * repeats >= {_SLOT_PERCENT} * pages")
         .join(host_sizes, "host")
         .where(f"{around.condition} OR {within.condition}")
-        .selectExpr("subtree", f"{within.condition} AS site_wide")
+        .selectExpr("part", f"{within.condition} AND NOT is_slot AS site_wide")
     )
 
 
-def _main_text(page: Page, templates: dict[int, bool], separator: str) -> tuple[str, int]:
+def _main_text(
+    page: Page, markup: Markup, templates: dict[int, bool], separator: str
+) -> tuple[str, int]:
     """The page's main text, and the number of characters that were deleted as template."""
-    unwanted = furniture(page)
-    marked = marked_content(page, unwanted)
-    site_wide = {element.digest for element in page.elements if templates.get(element.digest)}
-    content = marked or densest_content(page, unwanted, site_wide)
+    slots = _slots(page)
+    blocks = [element for element in page.elements if element.digest in slots]
+    recurring = {block for block in blocks if block.digest in templates}
+    site_wide = {block for block in recurring if templates[block.digest]}
+    in_slots = {block for block in blocks if slots[block.digest] in templates}
+
+    content = marked = markup.content(page, recurring)
+    if not marked:
+        certain = markup.furniture | with_descendants(page, site_wide | in_slots)
+        doubtful = with_descendants(page, recurring | markup.suspects)
+        content = densest_content(page, certain, doubtful)
+        # On a site of copied articles, their own slot looks like template.
+        content = content or densest_content(page, markup.furniture | site_wide, doubtful)
     holders = _with_ancestors(content)
     # If the site shows the same article everywhere, its paragraphs are still the article.
-    if any(element.digest in site_wide for element in content):
+    if content <= site_wide:
         site_wide = set()
 
     inside, deleted, template_chars = set(), set(), 0
@@ -134,14 +186,19 @@ def _main_text(page: Page, templates: dict[int, bool], separator: str) -> tuple[
             kept[span] = page.runs[span]
         if element in holders:
             continue
-        is_template = element.digest in (site_wide if element in inside else templates)
-        is_link_list = element.block is element and 2 * element.link_chars > element.chars
-        if is_template or element in unwanted or (is_link_list and element not in inside):
+        is_suspect = element in markup.suspects
+        if element in inside:
+            is_template = element in site_wide or (is_suspect and element in recurring)
+            is_furniture = is_suspect and not is_prose(element)
+        else:
+            is_template = element in recurring or element in in_slots
+            is_furniture = is_suspect or is_link_list(element)
+        if is_template or is_furniture or element in markup.furniture:
             template_chars += element.chars * is_template
             deleted.add(element)
             kept[span] = [""] * (element.end - element.first)
-    blocks = (" ".join(block.split()) for block in "".join(kept).split(BLOCK_BREAK))
-    return separator.join(filter(None, blocks)), template_chars
+    texts = (" ".join(block.split()) for block in "".join(kept).split(BLOCK_BREAK))
+    return separator.join(filter(None, texts)), template_chars
 
 
 def _with_ancestors(elements: set[Element]) -> set[Element]:

@@ -1,10 +1,13 @@
 """The main text of made-up sites, with and without markup that says where it is."""
 
+import html
 import random
+import re
+from collections import Counter
 
-from ledgersieve.llm.site_templates import extract_main_text
+from ledgersieve.llm.site_templates import Recurrence, extract_main_text
 from tests.llm.support import prose, table, with_clashing_columns
-from tests.support import values
+from tests.support import rows_of, values
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -34,6 +37,67 @@ def test_recurrence_alone_finds_the_template_of_each_host(either_session):
     assert set(found[12:]) == {(f"{slogan}Offer 1 {stories[0]} Tell a friend!", 0)}
 
 
+def test_deleted_blocks_equal_a_plain_count_per_host(either_session):
+    chance, sites = random.Random(20), {}
+    for host, size in (("a", 2), ("b", 9), ("c", 40)):
+        pool = [f"Shared line {i}" for i in range(12)]
+        sites[host] = [[*chance.sample(pool, 2), f"Own line {i}"] for i in range(size)]
+    pages, wanted = [], []
+    for host, lines_by_page in sites.items():
+        counts = Counter(line for lines in lines_by_page for line in lines)
+        needed = max(3, len(lines_by_page) * 0.15)
+        for lines in lines_by_page:
+            story = " ".join(prose(chance, 30))
+            around = "".join(f"<div>{line}</div>" for line in lines)
+            pages.append((f"http://{host}.example/", f"{around}<section><p>{story}</section>"))
+            wanted.append(" ".join([*(line for line in lines if counts[line] < needed), story]))
+    assert extracted(either_session, pages, around_article=Recurrence(3, 15)) == wanted
+
+
+def article_text(page: str) -> str:
+    article = re.search("<article>.*</article>", page, re.DOTALL)[0].replace("<b>", "")
+    return " ".join(html.unescape(re.sub("<.*?>", " ", article)).split())
+
+
+def test_on_large_sample_hosts_recurrence_finds_the_articles_without_markup(spark, data_root):
+    pages = spark.read.parquet(str(data_root / "sf0.1" / "pages.parquet"))
+    sized = pages.selectExpr("*", "count(*) OVER (PARTITION BY parse_url(url, 'HOST')) AS n")
+    large = sized.where("n >= 100")
+    wanted = [article_text(page) for page in values(large, "html", by="page_id")]
+
+    def share_right(**options) -> float:
+        found = values(extract_main_text(large, trust_markup=False, **options), "text", by="page_id")
+        return sum(map(str.__eq__, found, wanted)) / len(wanted)
+
+    never = Recurrence(pages=10**9, percent=100)
+    assert share_right() == 1
+    assert share_right(around_article=never, within_article=never) == 0
+
+
+def test_a_telling_word_in_a_name_deletes_no_prose(spark):
+    cases = {
+        '<article class="post comments-open"><h2>Title</h2><p>Story.</article>': "Title Story.",
+        "<form><nav>Menu</nav><article><h2>Title</h2><p>Story.</article></form>": "Title Story.",
+        "<main><p>The whole story.</main><article><h3>Next</h3><p>A teaser, longer than the story.": (
+            "The whole story."
+        ),
+        """<article><p>One.<section id="related-work"><h2>Two</h2></section>
+        <div id="binary-search"><p>Three.</div><div class="google-ad">Buy</div>""": "One. Two Three.",
+        '<article><pre><span class="comment"># why</span></pre><p>A <i class=ad>b</i>': "# why A b",
+        "<header><h1>Site</h1></header><main><header><h1>Head</h1></header><p>Story.": "Head Story.",
+        "<main><header><h1>Head</h1></header><article><p>Story.</article></main>": "Head Story.",
+        '<article><p>Story.</article><article class="comment"><p>First!</article>': "Story.",
+    }
+    assert extracted(spark, [(None, page) for page in cases]) == list(cases.values())
+
+
+def test_ties_and_repeated_ids(spark):
+    page = "<div class=my-promo><p>First</div><div class=my-promo><p>Later</div>"
+    pages = table(spark, PAGES, [(1, "http://a/", page)] * 2 + [(1, "http://a/", "<p>Other")])
+    found = sorted(rows_of(extract_main_text(pages).select("page_id", "text")))
+    assert found == [(1, "First"), (1, "First"), (1, "Other")]
+
+
 def test_single_pages_and_broken_markup(spark):
     furnished = """<!DOCTYPE html><title>Tab</title><style>p {}</style>
         <header><h1>Site</h1></header>
