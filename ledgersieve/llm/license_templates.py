@@ -1,5 +1,9 @@
-"""The wordings that a licence scan looks for: short notices, standard headers and short texts."""
+"""The wordings that a licence scan looks for: short notices, standard headers and whole texts."""
 
+import re
+import string
+from importlib.resources import files
+from importlib.resources.abc import Traversable
 from pathlib import Path
 from typing import NamedTuple
 
@@ -11,6 +15,7 @@ class Template(NamedTuple):
 
 # Kept short: with "under the terms of", a passage would match without the name's last word.
 _LEAD_INS = ["under", "the terms of"]
+_LABELS = ["SPDX-License-Identifier", "License"]
 # SPDX identifiers, each with the customary ways to name the licence after a lead-in.
 _NAMES = {
     "MIT": ["the MIT License", "MIT License"],
@@ -107,73 +112,6 @@ PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE
 DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT
 OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 
-_CC0 = """Statement of Purpose The laws of most jurisdictions throughout the world automatically
-confer exclusive Copyright and Related Rights (defined below) upon the creator and subsequent
-owner(s) (each and all, an "owner") of an original work of authorship and/or a database (each, a
-"Work"). Certain owners wish to permanently relinquish those rights to a Work for the purpose of
-contributing to a commons of creative, cultural and scientific works ("Commons") that the public can
-reliably and without fear of later claims of infringement build upon, modify, incorporate in other
-works, reuse and redistribute as freely as possible in any form whatsoever and for any purposes,
-including without limitation commercial purposes. These owners may contribute to the Commons to
-promote the ideal of a free culture and the further production of creative, cultural and scientific
-works, or to gain reputation or greater distribution for their Work in part through the use and
-efforts of others. For these and/or other purposes and motivations, and without any expectation of
-additional consideration or compensation, the person associating CC0 with a Work (the "Affirmer"),
-to the extent that he or she is an owner of Copyright and Related Rights in the Work, voluntarily
-elects to apply CC0 to the Work and publicly distribute the Work under its terms, with knowledge of
-his or her Copyright and Related Rights in the Work and the meaning and intended legal effect of CC0
-on those rights. 1. Copyright and Related Rights. A Work made available under CC0 may be protected
-by copyright and related or neighboring rights ("Copyright and Related Rights"). Copyright and
-Related Rights include, but are not limited to, the following: i. the right to reproduce, adapt,
-distribute, perform, display, communicate, and translate a Work; ii. moral rights retained by the
-original author(s) and/or performer(s); iii. publicity and privacy rights pertaining to a person's
-image or likeness depicted in a Work; iv. rights protecting against unfair competition in regards to
-a Work, subject to the limitations in paragraph 4(a), below; v. rights protecting the extraction,
-dissemination, use and reuse of data in a Work; vi. database rights (such as those arising under
-Directive 96/9/EC of the European Parliament and of the Council of 11 March 1996 on the legal
-protection of databases, and under any national implementation thereof, including any amended or
-successor version of such directive); and vii. other similar, equivalent or corresponding rights
-throughout the world based on applicable law or treaty, and any national implementations thereof. 2.
-Waiver. To the greatest extent permitted by, but not in contravention of, applicable law, Affirmer
-hereby overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and surrenders
-all of Affirmer's Copyright and Related Rights and associated claims and causes of action, whether
-now known or unknown (including existing as well as future claims and causes of action), in the Work
-(i) in all territories worldwide, (ii) for the maximum duration provided by applicable law or treaty
-(including future time extensions), (iii) in any current or future medium and for any number of
-copies, and (iv) for any purpose whatsoever, including without limitation commercial, advertising or
-promotional purposes (the "Waiver"). Affirmer makes the Waiver for the benefit of each member of the
-public at large and to the detriment of Affirmer's heirs and successors, fully intending that such
-Waiver shall not be subject to revocation, rescission, cancellation, termination, or any other legal
-or equitable action to disrupt the quiet enjoyment of the Work by the public as contemplated by
-Affirmer's express Statement of Purpose. 3. Public License Fallback. Should any part of the Waiver
-for any reason be judged legally invalid or ineffective under applicable law, then the Waiver shall
-be preserved to the maximum extent permitted taking into account Affirmer's express Statement of
-Purpose. In addition, to the extent the Waiver is so judged Affirmer hereby grants to each affected
-person a royalty-free, non transferable, non sublicensable, non exclusive, irrevocable and
-unconditional license to exercise Affirmer's Copyright and Related Rights in the Work (i) in all
-territories worldwide, (ii) for the maximum duration provided by applicable law or treaty (including
-future time extensions), (iii) in any current or future medium and for any number of copies, and
-(iv) for any purpose whatsoever, including without limitation commercial, advertising or promotional
-purposes (the "License"). The License shall be deemed effective as of the date CC0 was applied by
-Affirmer to the Work. Should any part of the License for any reason be judged legally invalid or
-ineffective under applicable law, such partial invalidity or ineffectiveness shall not invalidate
-the remainder of the License, and in such case Affirmer hereby affirms that he or she will not (i)
-exercise any of his or her remaining Copyright and Related Rights in the Work or (ii) assert any
-associated claims and causes of action with respect to the Work, in either case contrary to
-Affirmer's express Statement of Purpose. 4. Limitations and Disclaimers. a. No trademark or patent
-rights held by Affirmer are waived, abandoned, surrendered, licensed or otherwise affected by this
-document. b. Affirmer offers the Work as-is and makes no representations or warranties of any kind
-concerning the Work, express, implied, statutory or otherwise, including without limitation
-warranties of title, merchantability, fitness for a particular purpose, non infringement, or the
-absence of latent or other defects, accuracy, or the present or absence of errors, whether or not
-discoverable, all to the greatest extent permissible under applicable law. c. Affirmer disclaims
-responsibility for clearing rights of other persons that may apply to the Work or any use thereof,
-including without limitation any person's Copyright and Related Rights in the Work. Further,
-Affirmer disclaims responsibility for obtaining any necessary consents, permissions or other rights
-required for any use of the Work. d. Affirmer understands and acknowledges that Creative Commons is
-not a party to this document and has no duty or obligation with respect to this CC0 or use of the
-Work."""
-
 _APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the License at
 http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
@@ -189,6 +127,9 @@ _GNU_HEADER = """is free software: you can redistribute it and/or modify it unde
 {title} as published by the Free Software Foundation, either version {version} of the License, or
 (at your option) any later version."""
 
+# Where the terms of a long licence end, and the advice on applying it begins.
+_APPENDIX = re.compile(r"(?<=END OF TERMS AND CONDITIONS)|ADDENDUM:|E(?i:xhibit A) -")
+
 
 def standard_templates() -> list[Template]:
     """Templates for the common open licences, and for the notice that grants none."""
@@ -201,9 +142,9 @@ def standard_templates() -> list[Template]:
         Template("BSD-3-Clause", _BSD.format(third_clause=_BSD_THIRD_CLAUSE)),
         Template("Zlib", _ZLIB),
         Template("Unlicense", _UNLICENSE),
-        Template("CC0-1.0", _CC0),
         Template("Apache-2.0", _APACHE_HEADER),
         Template("MPL-2.0", _MOZILLA_HEADER),
+        *_whole_texts(),
     ]
     for family, (title, versions) in _GNU.items():
         templates += [Template(family, f"{lead_in} the {title}") for lead_in in _LEAD_INS]
@@ -221,11 +162,27 @@ def standard_templates() -> list[Template]:
     for identifier, spellings in names.items():
         for lead_in in _LEAD_INS:
             templates += [Template(identifier, f"{lead_in} {name}") for name in spellings]
-        templates.append(Template(identifier, f"SPDX-License-Identifier: {identifier}"))
+        templates += [Template(identifier, f"{label}: {identifier}") for label in _LABELS]
     return templates
 
 
 def load_templates(folder: str) -> list[Template]:
     """One template per file of a local folder, named after the file without any ``.txt``."""
-    files = sorted(path for path in Path(folder).iterdir() if path.is_file())
-    return [Template(path.name.removesuffix(".txt"), path.read_text("utf-8")) for path in files]
+    return _read_templates(Path(folder))
+
+
+def _read_templates(folder: Traversable) -> list[Template]:
+    texts = {file.name: file.read_text("utf-8") for file in folder.iterdir() if file.is_file()}
+    return [Template(name.removesuffix(".txt"), texts[name]) for name in sorted(texts)]
+
+
+def _whole_texts() -> list[Template]:
+    """The long licences, with and without their appendix. They outweigh the names within them."""
+    texts = dict(_read_templates(files(__package__) / "license_texts"))
+    # Nearly all of the Affero licence is the GPL's wording, so its title is what tells them apart.
+    texts["AGPL-3.0"] = re.sub(r"(?i)GNU(?=\s+General)", "GNU Affero", texts["GPL-3.0"])
+    return [
+        Template(name, wording.strip(string.whitespace + string.punctuation))
+        for name, text in texts.items()
+        for wording in dict.fromkeys([text, _APPENDIX.split(text)[0]])
+    ]

@@ -50,7 +50,8 @@ def find_licenses(
     A passage starts and ends with a run of a template's bigrams, and ``start`` and ``end`` are its
     offsets in characters. Where passages overlap, the one with the most shared bigrams times
     coefficient is reported; a tie goes to the earlier passage, then the earlier template. A null
-    or empty text has no licences.
+    or empty text has no licences. Every row is scanned on its own, so repeated rows, other columns
+    and an empty table need no care.
     """
     scanner = _Scanner(standard_templates() if templates is None else templates, min_percent)
     match = "struct<license: string, dice: double, start: bigint, end: bigint>"

@@ -1,15 +1,17 @@
 """Licence notices and texts within made-up prose."""
 
 import random
+import re
 from collections import Counter
+from importlib.resources import files
 from itertools import pairwise
 
 import pytest
 
 from ledgersieve.llm.license_templates import Template, load_templates, standard_templates
 from ledgersieve.llm.licenses import find_licenses
-from tests.llm.support import DOCS, ODD_TEXTS, prose, table
-from tests.support import values
+from tests.llm.support import DOCS, ODD_TEXTS, prose, table, with_clashing_columns
+from tests.support import rows_of, values
 
 ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event
 will the authors be held liable for any damages arising from the use of this software. Permission is
@@ -75,6 +77,33 @@ def test_notices_that_speak_of_terms_and_bare_licence_texts_are_found(spark):
     assert with_text >= {"Zlib", "Unlicense", "CC0-1.0"}
 
 
+def test_long_licences_give_their_own_name_and_none_that_they_mention(spark):
+    cases = {}
+    for file in (files("ledgersieve.llm") / "license_texts").iterdir():
+        text = "Copyright 2031 A. N. Other\n" + file.read_text("utf-8").replace("software", "sw", 3)
+        for wording in (text, text.partition("END OF TERMS AND CONDITIONS")[0]):
+            cases[wording] = [file.name.removesuffix(".txt")]
+    cases["License: MIT"] = ["MIT"]
+    found = [[match["license"] for match in matches] for matches in scan(spark, cases)]
+    assert found == list(cases.values())
+
+
+def test_the_choice_among_all_templates_equals_brute_force(spark):
+    chance = random.Random(19)
+    wordings = [(name, re.findall("[a-z0-9]+", text.lower())) for name, text in standard_templates()]
+    texts = [
+        [word for word in words if chance.random() > 0.01] for _, words in wordings if len(words) > 99
+    ]
+    for words, (match,) in zip(texts, scan(spark, map(" ".join, texts))):
+        assert match["license"] == max(wordings, key=lambda other: dice(words, other[1]))[0]
+
+
+def test_a_tie_goes_to_the_earlier_template_in_every_repeated_row(spark):
+    twins = [Template("First", "same words here"), Template("Second", "Same, words here!")]
+    docs = with_clashing_columns(table(spark, DOCS, [(1, "the same words here")] * 2), "license")
+    assert rows_of(docs.select(find_licenses("text", twins)["license"])) == [(["First"],)] * 2
+
+
 def test_the_best_passage_equals_brute_force(spark, tmp_path):
     chance = random.Random(10)
     wording = [f"w{i}" for i in range(40)]
