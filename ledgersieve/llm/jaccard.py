@@ -7,11 +7,13 @@
    pairs that survive the neighbourhood's R-tree are verified on the shingles themselves.
 
 A block or neighbourhood that is too large for one task is cut into tiles, and no link is lost.
+Crowds of near copies are not tiled against themselves, nor against crowds that they cannot reach.
 
 Words stand between ASCII white space, with A to Z lower-cased, and shingles are compared by 64-bit
 hashes. A text with fewer words than a shingle is one shingle. A null or blank text has the empty
 set and links with nothing. Ids should be unique: a repeated row gets the same answer as its twin,
-different texts under one id connect their components, and a row without id stays alone.
+different texts under one id connect their components, and a row without id stays alone. Texts of
+any length are read whole, and an empty table gives no rows.
 """
 
 from collections.abc import Callable, Iterator
@@ -24,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersieve.functions.sql import quoted
+from ledgersieve.functions.sql import extend, named, quoted
 from ledgersieve.llm.batches import apply_to, map_groups, struct_of
 from ledgersieve.llm.blocking import Similarity, blocks, profile_sets
 from ledgersieve.llm.components import LINKS, connected_components
@@ -160,30 +162,76 @@ def _connect(points: DataFrame, percent: int) -> DataFrame:
     first = points.withColumn("label", F.col("doc_id")).withColumn("cell", cell)
     found = connected_components(_links(first, percent))
 
-    # What is left are the pairs with a member outside their group's largest component so far.
+    # What is left are the pairs with a member outside their group's core.
     crowded = points.where("tiles > 1").join(found, "doc_id", "left")
-    labelled = staged(crowded.withColumn("label", F.coalesce("component_id", "doc_id")))
+    numbered = crowded.withColumn("row", F.monotonically_increasing_id())
+    labelled = staged(numbered.withColumn("label", F.coalesce("component_id", "doc_id")))
     if labelled.isEmpty():
         return found
-    loads = labelled.groupBy("group", "label").agg(F.sum("load").alias("load"))
+    crowds = _crowds(labelled)
+    rivals = crowds.where("label != largest")
+    marked = extend(labelled.join(crowds, ["group", "label"], "left"), is_core="largest IS NOT NULL")
+    if not rivals.isEmpty():
+        if "shingles" in points.columns:
+            contested = marked.where("is_core").join(rivals, "group", "left_semi")
+            reaching = join_side(extend(_reaching_other_crowds(contested, percent), reaches="true"))
+            stays = "is_core AND (label = largest OR reaches IS NULL)"
+            marked = extend(marked.join(reaching, "row", "left"), is_core=stays)
+        else:
+            # Count vectors cannot tell close crowds apart, so they become one neighbourhood.
+            found = connected_components(found.union(rivals.select("label", "largest")))
     unsettled = join_side(
-        loads.groupBy("group")
+        marked.groupBy("group")
         .agg(
-            F.max(F.struct("load", "label"))["label"].alias("core"),
-            _tiles_for(F.max("load"), points).alias("core_tiles"),
-            _tiles_for(F.sum("load") - F.max("load"), points).alias("other_tiles"),
+            _tiles_for(F.expr("sum(IF(is_core, load, 0))"), points).alias("core_tiles"),
+            _tiles_for(F.expr("sum(IF(is_core, 0, load))"), points).alias("other_tiles"),
         )
         .where("other_tiles > 0")
     )
     if unsettled.isEmpty():
         return found
-    tile = """IF(label = core,
+    tile = """IF(is_core,
         other_tiles + pmod(xxhash64(doc_id), core_tiles), pmod(xxhash64(doc_id), other_tiles))"""
-    partners = "other_tiles + IF(label = core, 0, core_tiles)"
-    rest = _cells_between(labelled.join(unsettled, "group"), F.expr(tile), F.expr(partners))
+    partners = "other_tiles + IF(is_core, 0, core_tiles)"
+    rest = _cells_between(marked.join(unsettled, "group"), F.expr(tile), F.expr(partners))
     return connected_components(found.union(_links(rest, percent)))
 
 
+def _crowds(labelled: DataFrame) -> DataFrame:
+    """The ``largest`` component of each group, and all its others that fill more than a tile."""
+    loads = staged(labelled.groupBy("group", "label").agg(*named(load="sum(load)")))
+    largest = join_side(loads.groupBy("group").agg(*named(largest="max(struct(load, label)).label")))
+    is_crowd = (_tiles_for(F.col("load"), labelled) > 1) | F.expr("label = largest")
+    return join_side(loads.join(largest, "group").where(is_crowd).drop("load"))
+
+
+def _reaching_other_crowds(members: DataFrame, percent: int) -> DataFrame:
+    """The ``row`` of each member of a crowd that may link with a member of another.
+
+    A set shares with any member of a crowd at most what it shares with all their shingles together.
+    This is the R-tree's bound against the crowd's box, with an axis for every single shingle. A
+    set's *margin* is by how much that passes for its own size; a link needs two that add up to 0.
+    """
+    held = members.selectExpr(
+        "group", "label", "row", "size(shingles) AS size", "explode(shingles) AS shingle"
+    )
+    holders = held.groupBy("group", "shingle").agg(*named(crowds="sort_array(collect_set(label))"))
+    member = ["group", "label", "row", "size"]
+    margins = staged(
+        held.join(join_side(holders.where("size(crowds) > 1")), ["group", "shingle"])
+        .groupBy(*member, "crowds")
+        .agg(*named(shared="count(*)"))
+        .selectExpr(*member, "shared", "explode(crowds) AS other")
+        .where("other != label")
+        .groupBy(*member, "other")
+        .agg(*named(margin=f"{100 + percent} * sum(shared) - {2 * percent}L * size"))
+    )
+    best = margins.groupBy("group", "label", "other").agg(*named(best="max(margin)"))
+    facing = join_side(best.selectExpr("group", "other AS label", "label AS other", "best"))
+    met = margins.join(facing, ["group", "label", "other"])
+    return met.where("margin + best >= 0").select("row").distinct()
+
+
 def _with_tile_count(points: DataFrame) -> DataFrame:
     """Add into how many ``tiles`` each row's group must be cut."""
     counts = points.groupBy("group").agg(_tiles_for(F.sum("load"), points).alias("tiles"))

@@ -7,11 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from ledgersieve.llm import jaccard
 from ledgersieve.llm.blocking import Similarity
 from ledgersieve.llm.components import LINKS, connected_components
 from ledgersieve.llm.count_tree import GROUPS, count_vectors, is_similar, surviving_pairs
 from ledgersieve.llm.jaccard import drop_near_duplicates, jaccard_join
 from ledgersieve.llm.words import shingle_sets
+from ledgersieve.sizing import SLICE_ROWS_SETTING
 from tests.llm.support import DOCS, ODD_TEXTS, prose, table, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
@@ -81,6 +83,27 @@ def test_components_and_pairs_equal_brute_force(request, session_name, similarit
     assert len(links) > 100
 
 
+def test_close_crowds_are_not_tiled_against_each_other_but_lose_no_link(spark, monkeypatch):
+    session, copied, cells_between = spark.newSession(), [], jaccard._cells_between
+    session.conf.set(SLICE_ROWS_SETTING, "5000")
+
+    def spy(*arguments):
+        copied.append(cells_between(*arguments).count())
+        return cells_between(*arguments)
+
+    def variant(shift: int, own: str) -> str:
+        return " ".join([*(f"w{i}" for i in range(shift, shift + 100)), own])
+
+    # Neighbouring crowds are four fifths alike. One pair of outliers links the last two.
+    texts = [variant(shift, f"x{shift}-{i}") for shift in (0, 10, 20) for i in range(150)]
+    docs = list(enumerate([*texts, variant(12, "left"), variant(18, "right")]))
+    monkeypatch.setattr(jaccard, "_cells_between", spy)
+    found = rows_of(jaccard_join(table(session, DOCS, docs), Similarity(4, 85)).components())
+    assert_same_rows(found, brute_force(docs, Similarity(4, 85))[0])
+    assert {row[2] for row in found} == {0, 150}
+    assert sum(copied) <= 2 * len(docs)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(either_session):
     words = prose(random.Random(1), 200)
     text, near, other = " ".join(words), " ".join(words[3:]), " ".join(words[100:])
