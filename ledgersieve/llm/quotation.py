@@ -1,23 +1,26 @@
 """From messages that quote each other to conversations in reply order, with Spark SQL alone.
 
-A line's quote level is its number of leading ``>`` marks, except within a fenced code block. At
-each level the sentences and the lines are normalized and hashed, which lets a quote be partial,
-wrapped anew, or differ in case and punctuation. Quoted passages are joined to the earlier messages
-of the same conversation that wrote them, of which ``quote_sources`` picks the one that fits best.
-A message replies to the source of its outermost quote. If it quotes nothing known, a later
-message's nested quote may show what it replied to; otherwise it replies to the message before it.
+A quote is a run of lines that start with ``>``, outside of code, and a line's level is its number
+of such marks. At each level the sentences and the lines are normalized and hashed, which lets a
+quote be partial, wrapped anew, or differ in case and punctuation. Quoted passages are joined to the
+earlier messages of the same conversation that wrote them, of which ``quote_sources`` picks the one
+that fits best. A message replies to the source of its outermost quote. If it quotes nothing known,
+a later message's nested quote may show what it replied to; otherwise it replies to the message
+before it. A quote is removed if half of it is found, and else stays, as the only copy of its text.
 
 Input rows are (conv_id, turn, role, text), and other columns are ignored. Repeated rows count once.
 Null ids form one conversation, null turns come first, equal turns are ordered by a hash of role
-and text, and a null text is empty. A quote without a known source is removed all the same.
+and text, and a null text is empty. Texts of any length are kept whole, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgersieve.functions.sql import extend, literal, named
 from ledgersieve.llm.quote_sources import find_sources
 from ledgersieve.llm.reply_order import in_reading_order
 from ledgersieve.llm.sieve import sift
+from ledgersieve.sizing import join_side
 from ledgersieve.storage import staged
 
 # The ChatML layout of one message, from its role and its text.
@@ -25,29 +28,40 @@ CHAT_ML = "<|im_start|>%s\n%s<|im_end|>\n"
 
 _KEY = "struct(conv_id, turn, xxhash64(role, role IS NULL, text, text IS NULL) AS digest)"
 
-# Splitting before every fence makes the odd sections code.
-_LINES = r"""
-    flatten(transform(
-        split(concat('\n', coalesce(text, '')), '\\r?\\n(?=```)'),
-        (section, i) -> transform(split(section, '\\r\\n|[\\r\\n]'), line -> named_struct(
-            'level',
-            IF(i % 2 = 1, 0, length(translate(regexp_extract(line, '^[ \\t>]*', 0), ' \t', ''))),
-            'line', line))))
-"""
+_FENCED = r"[ \t]*+(`{3,}+|~{3,}+)[^`\n]*+\n(?:(?![ \t]*+\2).*+\n)*+(?:.*+\n)?+"
+# Neither a comparison, nor an indented interpreter prompt or block of code, is a quoted line.
+_QUOTED_LINE = r"(?: {1,3}+(?!>>>))?+>(?!=).*+\n"
 # A line such as "On Monday, Kim wrote:" belongs to the quote that follows it.
-_WITHOUT_ATTRIBUTIONS = r"""
-    filter(lines, (this, i) -> NOT coalesce(
-        endswith(rtrim(this.line), ' wrote:') AND this.level < greatest(
-            get(lines, i + 1).level,
-            IF(get(lines, i + 1).line RLIKE '^[ \\t>]*$', get(lines, i + 2).level, 0)),
-        false))
+_ATTRIBUTION = r".* wrote:[ \t]*+\n(?:[ \t]*+\n)?+"
+# A block is fenced code (group 1) or a quote (group 3).
+_BLOCK = literal(rf"(?dm)^(?:({_FENCED})|((?:{_ATTRIBUTION})?(?:{_QUOTED_LINE})++))")
+
+_LINES = r"""transform(
+    filter(split(quote, '\\n'), line -> NOT endswith(rtrim(line), ' wrote:')),
+    line -> struct(
+        length(translate(regexp_extract(line, '^[ \\t>]*', 0), ' \t', '')) AS level, line AS line))
 """
 _TEXT_OF_LEVEL = r"array_join(transform(lines, l -> IF(l.level = level, l.line, '')), '\n')"
-_PASSAGES = r"array_union(split(part, '(?<=[.!?])\\s+|\\n[ \\t>]*\\n'), split(part, '\\n'))"
-_LETTERS = r"regexp_replace(lower(passage), '[^\\p{L}\\p{N}]+', '')"
-_OWN_TEXT = r"""
-    btrim(array_join(transform(filter(lines, l -> l.level = 0), l -> l.line), '\n'), ' \t\n')
-"""
+_SENTENCES = r"split(part, '(?<=[.!?])\\s+|\\n[ \\t>]*\\n')"
+_LETTERS = r"regexp_replace(lower({}), '[^\\p{{L}}\\p{{N}}]+', '')".format
+
+# A quote is looked up word for word among a message's runs of up to so many sentences.
+_EXCERPT_SENTENCES = 4
+
+_WITHOUT_FOUND_QUOTES = rf"""btrim(IF(
+    unfound IS NULL,
+    regexp_replace(body, {_BLOCK}, '$1'),
+    array_join(transform(
+        arrays_zip(
+            split(body, {_BLOCK}),
+            regexp_extract_all(body, {_BLOCK}, 1),
+            regexp_extract_all(body, {_BLOCK}, 3)),
+        (next, i) -> concat_ws('', next.`0`, next.`1`, IF(array_contains(unfound, i), next.`2`, ''))
+    ), '')
+), ' \t\n')"""
+
+# The start of a control token such as ChatML's, with which a text could forge a turn.
+_CONTROL_TOKEN = r"<(?=\|\w+\|>)"
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -57,10 +71,18 @@ def link_replies(messages: DataFrame) -> DataFrame:
     message_no; null for the first), linked (whether a quote showed that parent) and position (from
     0, in reply order).
     """
-    split = messages.selectExpr(f"{_KEY} AS key", "role", f"{_LINES} AS lines")
-    parsed = split.withColumn("lines", F.expr(_WITHOUT_ATTRIBUTIONS))
-    ordered = in_reading_order(staged(_quoted_parents(parsed)))
-    texts = parsed.selectExpr("key", "role", f"{_OWN_TEXT} AS text").dropDuplicates(["key"])
+    body = r"concat(regexp_replace(coalesce(text, ''), '\\r\\n?', '\n'), '\n')"
+    parsed = messages.select(*named(key=_KEY, body=body), "role")
+    quotes = staged(_quoted_passages(parsed))
+    own = parsed.select("key", *named(part=rf"regexp_replace(body, {_BLOCK}, '$1\n')"))
+    written, _ = sift(_passages(own), F.col("passage"), quotes.select("passage"))
+    sources, found = find_sources(quotes, written, _excerpts(own))
+
+    unfound = quotes.select("key", "block").subtract(found)
+    kept = join_side(unfound.groupBy("key").agg(*named(unfound="collect_list(block)")))
+    cleared = extend(parsed.join(kept, "key", "left"), text=_WITHOUT_FOUND_QUOTES)
+    texts = cleared.select("key", "role", "text").dropDuplicates(["key"])
+    ordered = in_reading_order(staged(_parents(parsed, sources)))
     return texts.join(ordered, "key").select(
         "key.conv_id", "key.turn", "role", "text", "message_no", "reply_to", "linked", "position"
     )
@@ -73,9 +95,12 @@ def format_conversations(
 
     ``messages`` lists turn, role, message_no, reply_to and linked. ``text`` is each message's role
     (``unknown`` for null) and text put into ``template``. A conversation of more than
-    ``part_messages`` goes on in further rows, so that no row or task grows with it.
+    ``part_messages`` goes on in further rows, so that no row or task grows with it. A spelled-out
+    control token gets a backslash, as in ``<\\|im_end|>``, so that no text can forge a turn.
     """
-    rendered = F.format_string(template, F.coalesce("role", F.lit("unknown")), "text")
+    fields = F.coalesce("role", F.lit("unknown")), F.col("text")
+    harmless = (F.regexp_replace(field, _CONTROL_TOKEN, r"<\\") for field in fields)
+    rendered = F.format_string(template, *harmless)
     about = F.struct("turn", "role", "message_no", "reply_to", "linked")
     entry = F.struct("position", about.alias("about"), rendered.alias("text"))
     return (
@@ -88,31 +113,45 @@ def format_conversations(
     )
 
 
-def _passages(parsed: DataFrame, levels: str) -> DataFrame:
-    """Each message's distinct passages at these levels. ``weight`` counts letters and digits."""
-    normalized = f"array_distinct(transform({_PASSAGES}, passage -> {_LETTERS}))"
-    return (
-        parsed.selectExpr("key", "lines", f"explode({levels}) AS level")
-        .selectExpr("key", "level", f"{_TEXT_OF_LEVEL} AS part")
-        .selectExpr("key", "level", f"explode(array_remove({normalized}, '')) AS letters")
-        .selectExpr(
-            "key",
-            "level",
-            "struct(key.conv_id, xxhash64(letters) AS digest) AS passage",
-            "length(letters) AS weight",
-        )
+def _quoted_passages(parsed: DataFrame) -> DataFrame:
+    """The passages of each block and level, with the ``size`` and ``wording`` of all its letters."""
+    blocks = parsed.where("contains(body, '>')").selectExpr(
+        "key", f"posexplode(regexp_extract_all(body, {_BLOCK}, 3)) AS (block, quote)"
     )
+    lined = extend(blocks.where("quote != ''"), lines=_LINES)
+    levels = extend(lined, level="explode_outer(array_remove(array_distinct(lines.level), 0))")
+    parts = extend(extend(levels, part=_TEXT_OF_LEVEL), whole=_LETTERS("part"))
+    described = extend(parts, size="length(whole)", wording="xxhash64(whole)")
+    return _passages(described, "block", "level", "size", "wording")
 
 
-def _quoted_parents(parsed: DataFrame) -> DataFrame:
+def _passages(parts: DataFrame, *kept: str) -> DataFrame:
+    """The distinct passages of each ``part``. ``weight`` counts letters and digits; null if none."""
+    pieces = rf"array_union({_SENTENCES}, split(part, '\\n'))"
+    spelled = extend(parts, letters=f"explode_outer(array_distinct({_normalized(pieces)}))")
+    passage = "struct(key.conv_id, xxhash64(letters) AS digest)"
+    return spelled.select("key", *kept, *named(passage=passage, weight="length(letters)"))
+
+
+def _excerpts(parts: DataFrame) -> DataFrame:
+    """The ``wording`` of each message's whole text, its lines, and its short runs of sentences."""
+    runs = f"""flatten(transform(sentences, (sentence, i) -> transform(
+        sequence(1, least({_EXCERPT_SENTENCES}, size(sentences) - i)),
+        n -> array_join(slice(sentences, i + 1, n), ''))))"""
+    lines = _normalized(r"split(part, '\\n')")
+    excerpts = f"explode(concat({runs}, {lines}, array(array_join(sentences, ''))))"
+    spelled = extend(extend(parts, sentences=_normalized(_SENTENCES)), letters=excerpts)
+    return spelled.select("key", *named(wording="xxhash64(letters)"))
+
+
+def _normalized(pieces: str) -> str:
+    return f"array_remove(transform({pieces}, piece -> {_LETTERS('piece')}), '')"
+
+
+def _parents(parsed: DataFrame, sources: DataFrame) -> DataFrame:
     """Each distinct ``key``, with the ``source`` that it replies to if some quote shows that."""
-    quotes = staged(_passages(parsed, "array_remove(array_distinct(lines.level), 0)"))
-    written, _ = sift(_passages(parsed, "array(0)"), F.col("passage"), quotes.select("passage"))
-    chains = (
-        find_sources(quotes, written)
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("level", "source")))["source"].alias("chain"))
-    )
+    outermost_first = named(chain="sort_array(collect_list(struct(level, source))).source")
+    chains = sources.groupBy("key").agg(*outermost_first)
     # The message replies to the first source in its chain, that one to the second, and so on.
     claims = chains.selectExpr(
         """inline(transform(chain, (source, i) -> named_struct(

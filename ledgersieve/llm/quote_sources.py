@@ -1,10 +1,11 @@
 """Finding the message that a quote was taken from, among all earlier ones, with Spark SQL alone.
 
-The source is the message that holds most of the quote, and the nearest of equals. A passage that
-only one earlier message wrote is unmistakable; the others count where those leave a tie. A message
-that holds the whole quote thus always wins, and later messages never matter.
+The source is the nearest message that has the quote word for word. That takes one as-of lookup of
+the quote's hash, however often a thread repeats itself. For a quote that was edited, it is the
+message that holds most of it, and the nearest of equals. A passage that only one earlier message
+wrote is unmistakable; the others count where those leave a tie. Later messages never matter.
 
-Pairing every quote with every writer would be quadratic where a thread repeats a passage. Passages
+Pairing edited quotes with all writers would be quadratic where a thread repeats a passage. Passages
 are put into tiers by their number of writers instead, and a quote makes one search per tier: the
 writers of its passages there are scored against these and all its commoner ones. Each writer gets
 its full score in the tier of the rarest passage that it holds. Equal searches are scored once, so
@@ -15,40 +16,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.sql import extend, named
+from ledgersieve.llm.sieve import sift
 from ledgersieve.storage import staged
 
 _PASSAGE = ["passage", "weight"]
 
 
-def find_sources(quotes: DataFrame, written: DataFrame) -> DataFrame:
-    """The key, level and ``source`` of each quote of which an earlier message wrote some passage.
+def find_sources(
+    quotes: DataFrame, written: DataFrame, excerpts: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The key, level and ``source`` of each known quote; the key and ``block`` of those half found.
 
-    Both tables have a message's ``key``, a ``passage`` and its ``weight``; ``quotes`` also has the
-    ``level``. Keys sort in the order of writing. Repeated rows count once.
+    ``quotes`` and ``written`` have a message's ``key``, a ``passage`` and its ``weight``. The first
+    also has the ``block`` and ``level``, with their ``size`` and ``wording``, and ``excerpts`` has
+    the wordings that each key wrote. Keys sort in the order of writing. Repeated rows count once.
     """
     written = staged(written.select("key", *_PASSAGE).distinct())
     known = quotes.join(_writers(written), _PASSAGE).where("first < key")
     entry = "struct(tier, passage, weight, IF(sole IS NULL, 0, weight) AS unmistakable)"
+    is_half_found = "2 * aggregate(passages, 0L, (total, p) -> total + p.weight) >= size"
     gathered = (
         extend(known, sole="IF(second < key, NULL, first)")
         .repartition("key")
+        .groupBy("key", "level", "block", "size", "wording")
+        .agg(*named(earliest="min(sole)", latest="max(sole)", passages=f"collect_set({entry})"))
         .groupBy("key", "level")
         .agg(
             *named(
-                source="IF(min(sole) = max(sole), min(sole), NULL)",
-                passages=f"sort_array(collect_set({entry}))",
+                found=f"collect_set(IF({is_half_found}, block, NULL))",
+                source="IF(min(earliest) = max(latest), min(earliest), NULL)",
+                wording="IF(min(wording) = max(wording), min(wording), NULL)",
+                passages="sort_array(array_distinct(flatten(collect_list(passages))))",
             )
         )
     )
     # Where one message wrote all the unmistakable passages, there is nothing to search for.
     gathered = staged(extend(gathered, passages="IF(source IS NULL, passages, NULL)"))
-    settled = gathered.where("source IS NOT NULL").drop("passages")
+    found = gathered.selectExpr("key", "explode(found) AS block")
+    sources = gathered.where("source IS NOT NULL").select("key", "level", "source")
     contested = gathered.where("source IS NULL")
     if contested.isEmpty():
-        return settled
-    searches = _searches(contested)
-    found = _best_before(searches.select("search", "key", "level"), _scores(searches, written))
-    return settled.union(found.groupBy("key", "level").agg(*named(source="max(score).key")))
+        return sources, found
+
+    verbatim = staged(_word_for_word(contested.where("wording IS NOT NULL"), excerpts))
+    edited = staged(contested.join(verbatim, ["key", "level"], "left_anti"))
+    if not edited.isEmpty():
+        searches = _searches(edited)
+        best = _best_before(searches.select("search", "key", "level"), _scores(searches, written))
+        sources = sources.union(best.groupBy("key", "level").agg(*named(source="max(score).key")))
+    return sources.union(verbatim), found
+
+
+def _word_for_word(quotes: DataFrame, excerpts: DataFrame) -> DataFrame:
+    """The nearest earlier writer of each quote's whole wording, for those that have one."""
+    search = named(search="struct(key.conv_id, wording)")
+    asking = quotes.select(*search, "key", "level")
+    wanted, _ = sift(excerpts, F.col("wording"), quotes.select("wording"))
+    answered = _best_before(asking, wanted.select(*search, "key", *named(score="key")).distinct())
+    return answered.where("score IS NOT NULL").selectExpr("key", "level", "score AS source")
 
 
 def _writers(written: DataFrame) -> DataFrame:
