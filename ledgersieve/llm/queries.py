@@ -18,7 +18,6 @@ from ledgersieve.llm.quotation import format_conversations
 from ledgersieve.llm.search import search
 from ledgersieve.llm.sharding import assign_shards, text_size
 from ledgersieve.llm.site_templates import extract_main_text
-from ledgersieve.llm.tokenization import Tokenizer
 
 GOOD_QUALITY = 0.3
 
@@ -48,6 +47,9 @@ def tokenized(docs: DataFrame, model_path: str | None = None) -> DataFrame:
 
     The model defaults to ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names.
     """
+    # Imported here, so that the other operators do without the sentencepiece package.
+    from ledgersieve.llm.tokenization import Tokenizer
+
     path = model_path or tokenizer_file("piece_bpe_32k.model")
     encoded = Tokenizer.from_file(path).encode_and_verify("text")
     return docs.select("doc_id", encoded.alias("encoded")).select(

@@ -1,10 +1,11 @@
 """The corpus queries and the pipeline on the sample tables, and on tables without rows."""
 
-import html
-import re
+import math
 import zlib
 from concurrent.futures import ThreadPoolExecutor
+from hashlib import sha256
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,8 +13,10 @@ import corpus_pipeline
 from ledgersieve.llm import queries, queries_sql
 from ledgersieve.llm.blocking import Similarity
 from ledgersieve.storage import staged
-from tests.llm.support import ODD_TEXTS, corpus_views, table, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, corpus_views, library_encoder, table, with_clashing_columns
+from tests.llm.test_alignment import count_by_hand
 from tests.llm.test_jaccard import brute_force
+from tests.llm.test_site_templates import article_text
 from tests.support import assert_same_rows, assert_same_table, rows_of
 
 QUERIES = [
@@ -28,6 +31,9 @@ QUERIES = [
     queries.document_tokens,
     queries.nearest_embeddings,
     queries.page_texts,
+    queries.benchmark_search,
+    queries.packed_pieces,
+    queries.tokenizer_alignment,
 ]
 
 
@@ -67,7 +73,9 @@ def test_empty_tables_give_no_rows_and_the_same_columns(result_of, query):
     assert result_of(query, True).column_names == result_of(query).column_names
 
 
-@pytest.mark.parametrize("query", [queries.nearest_embeddings, queries.benchmark_overlap])
+@pytest.mark.parametrize(
+    "query", [queries.nearest_embeddings, queries.benchmark_overlap, queries.benchmark_search]
+)
 def test_results_equal_their_sql(result_of, tables, query):
     statement = getattr(queries_sql, query.__name__.upper())
     assert_same_table(result_of(query), tables.sql(statement).to_arrow_table())
@@ -82,8 +90,7 @@ def test_near_duplicates_equal_brute_force(result_of, tables):
 def test_page_texts_are_the_articles(result_of, tables):
     wanted = []
     for page_id, url, page in tables.sql("FROM pages").fetchall():
-        article = re.search("<article>.*</article>", page, re.DOTALL)[0].replace("<b>", "")
-        text = " ".join(html.unescape(re.sub("<.*?>", " ", article)).split())
+        text = article_text(page)
         wanted.append((page_id, url, text, len(text)))
     assert_same_rows(rows_of(result_of(queries.page_texts).drop_columns("template_chars")), wanted)
 
@@ -106,6 +113,24 @@ def test_shards_state_each_texts_size_and_checksum(result_of, tables):
     assert set(shards["shard"].to_pylist()) == set(range(16))
 
 
+def test_packed_pieces_are_the_librarys_ids_in_the_fewest_sequences(result_of, tables):
+    wanted, encode = [], library_encoder("word_bpe_49k.json")
+    for doc_id, text in tables.sql("SELECT doc_id, text FROM documents").fetchall():
+        ids = np.array([*encode(text), 1], "<u4")
+        for piece, part in enumerate(np.split(ids, range(4096, len(ids), 4096))):
+            wanted.append((doc_id, piece, 4096 * piece, len(part), zlib.crc32(part)))
+    rows = rows_of(result_of(queries.packed_pieces))
+    assert_same_rows([row[:5] for row in rows], wanted)
+    assert max(row[3] + row[6] for row in rows) <= 4096
+    assert len({row[5] for row in rows}) == math.ceil(sum(row[3] for row in rows) / 4096)
+
+
+def test_alignment_equals_brute_force(result_of, tables):
+    documents, _ = count_by_hand(tables.sql("SELECT doc_id, text FROM documents").fetchall())
+    wanted = [(*row, groups and sha256(groups.encode()).hexdigest()) for *row, groups in documents]
+    assert_same_rows(rows_of(result_of(queries.tokenizer_alignment)), wanted)
+
+
 def test_licence_lines_are_found_and_nothing_else(result_of, tables):
     lines = "regexp_matches(text, 'icensed under|eleased under|rights reserved')"
     scanned = rows_of(result_of(queries.document_licenses))
@@ -143,6 +168,7 @@ def test_every_stage_takes_odd_rows_and_extra_columns(spark, sample):
     docs = queries.read_corpus_table(spark, str(sample), "documents")
     odd = [(1000 + i, text, None, None, None) for i, text in enumerate(ODD_TEXTS)]
     odd += [(None, "Thand of the theron in it, and to the.", "en", "s", 1)]
+    odd += [(2000, "Thand of the theron in it, and to the.\n" * 9000, None, None, None)]
     repeated = docs.where("doc_id < 9").union(table(spark, docs.schema.toDDL(), odd * 2))
     docs = with_clashing_columns(docs.union(repeated), "score", "row", "component_id", "encoded")
     columns = docs.columns
