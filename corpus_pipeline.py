@@ -3,6 +3,7 @@
 Each stage is a function of (spark, docs, sf_dir) that works on all that the stage before it kept.
 ``sf_dir`` is the folder of the corpus tables: documents, labels and benchmark. The four filters
 return the columns that they were given, extra ones included, and an empty table stays empty.
+Every stage reads texts of any length whole, and all but the third keep or drop repeated rows alike.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgersieve.llm import queries
 from ledgersieve.llm.decontamination import drop_contaminated
 from ledgersieve.llm.jaccard import drop_near_duplicates
-from ledgersieve.storage import staged
+from ledgersieve.storage import freeing_stages, save_table, scratch_folder
 
 MIN_LANGUAGE_SCORE = 0.3
 MIN_FAMILIARITY = 0.75
@@ -63,6 +64,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents, writing each result as Parquet to shared storage."""
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+    folder = scratch_folder(spark, "pipeline")
+    for name, stage in STAGES:
+        with freeing_stages():
+            docs = save_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
