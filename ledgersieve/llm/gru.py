@@ -1,7 +1,8 @@
 """A bidirectional gated recurrent network that labels every byte of a text, window by window.
 
 Arrays are laid out as (direction, feature, window), so that one step of both directions over many
-windows is two matrix products and a few passes over contiguous memory.
+windows is two matrix products and a few passes over contiguous memory. Gates and proposals are
+squashed by the softsign x / (1 + |x|), which costs a fraction of a hyperbolic tangent.
 """
 
 from typing import NamedTuple
@@ -92,15 +93,15 @@ class Network(NamedTuple):
         inputs[:, :size], inputs[:, -size - 1] = states, 1
         state, features = inputs[:, :size], inputs[:, size : -size - 1]
         gates, proposal = np.empty((2, 2 * size, count), kind), np.empty((2, size, count), kind)
-        votes = np.empty((length, 2, len(self.bias), count), kind)
+        votes, spare = np.empty((length, 2, len(self.bias), count), kind), np.empty_like(gates)
         for step, (forward, backward) in enumerate(read.astype(np.intp, order="C")):
             self.embedding.take(forward, 1, features[0], "wrap")
             self.embedding.take(backward, 1, features[1], "wrap")
-            np.tanh(np.matmul(self.gates, inputs[:, :-size], out=gates), out=gates)
+            _squash(np.matmul(self.gates, inputs[:, :-size], out=gates), spare)
             gates += 1
             gates *= 0.5
             np.multiply(gates[:, :size], state, out=inputs[:, -size:])
-            np.tanh(np.matmul(self.proposal, inputs[:, size:], out=proposal), out=proposal)
+            _squash(np.matmul(self.proposal, inputs[:, size:], out=proposal), spare[:, :size])
             if trace is not None:
                 trace.append((inputs.copy(), gates.copy(), proposal.copy()))
             proposal -= state
@@ -136,11 +137,11 @@ class Network(NamedTuple):
             before, reset, update = inputs[:, :size], gates[:, :size], gates[:, size:]
             change = proposal - before
             by_state += self.output.mT @ errors[step]
-            by_proposal = by_state * update * (1 - proposal * proposal)
+            by_proposal = by_state * update * (1 - np.abs(proposal)) ** 2
             via_proposal = self.proposal.mT @ by_proposal
             by_reset_state = via_proposal[:, -size:]
             by_gates = np.concatenate([by_reset_state * before, by_state * change], axis=1)
-            by_gates *= 2 * gates * (1 - gates)
+            by_gates *= 2 * np.minimum(gates, 1 - gates) ** 2
             via_gates = self.gates.mT @ by_gates
 
             total.output[...] += errors[step] @ (before + update * change).mT
@@ -153,3 +154,9 @@ class Network(NamedTuple):
         read = np.stack([windows, windows[::-1]], axis=1).ravel()
         total.embedding[...] = [np.bincount(read, row.ravel(), 256) for row in by_feature]
         return total
+
+
+def _squash(values: np.ndarray, spare: np.ndarray) -> None:
+    np.abs(values, out=spare)
+    spare += 1
+    values /= spare

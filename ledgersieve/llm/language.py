@@ -36,8 +36,8 @@ class LanguageModel:
         """A struct of the likeliest language, ``lang``, and its probability, ``score``.
 
         A text that is null or has no letter is ``und`` with score 0, and so is every text under a
-        model without languages. A tie goes to the language that sorts first. Every text is judged on
-        its own and at any length, whatever other rows and columns there are.
+        model without languages. A tie goes to the language that sorts first. Every text is judged
+        on its own and at any length, whatever other rows and columns there are.
         """
         return apply_to(text, self._identify, "lang string, score double")
 
@@ -73,7 +73,7 @@ class LanguageModel:
 
 
 def train_language_model(
-    examples: DataFrame, *, sample_rows: int = 4000, steps: int = 200
+    examples: DataFrame, *, sample_rows: int = 4000, steps: int = 400
 ) -> LanguageModel:
     """Learn the ``lang`` of each ``text`` from at most ``sample_rows`` distinct examples.
 

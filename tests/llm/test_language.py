@@ -37,6 +37,10 @@ def test_gradients_equal_finite_differences():
         assert (gradient * step).sum() == pytest.approx(change, rel=1e-4, abs=0)
 
 
+def softsign(values: np.ndarray) -> np.ndarray:
+    return values / (1 + abs(values))
+
+
 def byte_by_byte(network: Network, text: np.ndarray) -> np.ndarray:
     """The textbook recurrence, from one end of the text to the other and back."""
     odds = np.tile(network.bias.T, (len(text), 1))
@@ -44,8 +48,8 @@ def byte_by_byte(network: Network, text: np.ndarray) -> np.ndarray:
         state = np.zeros(network.proposal.shape[1])
         for place in places:
             seen = [*network.embedding[:, text[place]], 1]
-            reset, update = np.split(1 / (1 + np.exp(-2 * network.gates[way] @ [*state, *seen])), 2)
-            proposal = np.tanh(network.proposal[way] @ [*seen, *(reset * state)])
+            reset, update = np.split((1 + softsign(network.gates[way] @ [*state, *seen])) / 2, 2)
+            proposal = softsign(network.proposal[way] @ [*seen, *(reset * state)])
             state = (1 - update) * state + update * proposal
             odds[place] += network.output[way] @ state
     return np.exp(odds) / np.exp(odds).sum(axis=1, keepdims=True)
