@@ -208,7 +208,7 @@ def _merge_groups(runs: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.Recor
 
 
 def _handed_back(runs: DataFrame, totals: DataFrame, groups: int) -> DataFrame:
-    """``n_best`` and ``count_sum`` by spill and slot. Each group of runs gets a copy of its totals."""
+    """``n_best`` and ``count_sum`` by spill and slot. Each group of runs is sent its totals."""
     copies = extend(totals, group=f"explode(sequence(0L, {groups - 1}L))")
     together = (
         extend(runs, group=f"pmod(xxhash64(spill), {groups})")

@@ -69,8 +69,8 @@ def best_fit(lengths: np.ndarray, capacity: Capacity, rule: Rule) -> np.ndarray:
     for demand, count in zip(demands(distinct, capacity)[::-1], counts[::-1], strict=True):
         fitting = np.flatnonzero(left[:opened, 0] >= demand[0])
         after = (left[fitting] - demand) / limits
-        slack = (after * (after if rule == Rule.RESIDUAL_NORM else demand / limits) * weights).sum(1)
-        fitting = fitting[np.argsort(slack, kind="stable")]
+        other = after if rule == Rule.RESIDUAL_NORM else demand / limits
+        fitting = fitting[np.argsort((after * other * weights).sum(axis=1), kind="stable")]
         room = (left[fitting] // demand).min(axis=1)
 
         room_in_new = (limits // demand).min()

@@ -170,7 +170,8 @@ def _connect(points: DataFrame, percent: int) -> DataFrame:
         return found
     crowds = _crowds(labelled)
     rivals = crowds.where("label != largest")
-    marked = extend(labelled.join(crowds, ["group", "label"], "left"), is_core="largest IS NOT NULL")
+    in_crowds = labelled.join(crowds, ["group", "label"], "left")
+    marked = extend(in_crowds, is_core="largest IS NOT NULL")
     if not rivals.isEmpty():
         if "shingles" in points.columns:
             contested = marked.where("is_core").join(rivals, "group", "left_semi")
@@ -200,9 +201,9 @@ def _connect(points: DataFrame, percent: int) -> DataFrame:
 def _crowds(labelled: DataFrame) -> DataFrame:
     """The ``largest`` component of each group, and all its others that fill more than a tile."""
     loads = staged(labelled.groupBy("group", "label").agg(*named(load="sum(load)")))
-    largest = join_side(loads.groupBy("group").agg(*named(largest="max(struct(load, label)).label")))
+    largest = loads.groupBy("group").agg(*named(largest="max(struct(load, label)).label"))
     is_crowd = (_tiles_for(F.col("load"), labelled) > 1) | F.expr("label = largest")
-    return join_side(loads.join(largest, "group").where(is_crowd).drop("load"))
+    return join_side(loads.join(join_side(largest), "group").where(is_crowd).drop("load"))
 
 
 def _reaching_other_crowds(members: DataFrame, percent: int) -> DataFrame:

@@ -67,7 +67,7 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 10) -
     distance in double precision, and ties go to the smaller vec_id. A query never finds its own
     id, and meets only vectors of its own length. Rows without id, and vectors that are null, empty,
     zero or have a null or non-finite component, take no part. A repeated id counts once, with the
-    vector that sorts first.
+    vector that sorts first. If either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -65,8 +65,9 @@ class Markup:
 
             if parent in markup.furniture:
                 markup.furniture.add(element)
-            elif role == "furniture" and (parent in in_article or not _wraps_content(element, page)):
-                markup.furniture.add(element)
+            elif role == "furniture":
+                if parent in in_article or not _wraps_content(element, page):
+                    markup.furniture.add(element)
             elif role == "suspect":
                 markup.suspects.add(element)
             elif role == "headline":
@@ -125,7 +126,7 @@ def is_link_list(element: Element) -> bool:
 
 
 def is_prose(element: Element) -> bool:
-    """Whether an element reads like part of an article: inline text, paragraphs, or a long block."""
+    """Whether an element reads like an article: inline text, paragraphs, or a long block."""
     is_written = element.has_paragraph or element.has_heading or element.chars >= _PROSE_CHARS
     return element.block is not element or (is_written and not is_link_list(element))
 

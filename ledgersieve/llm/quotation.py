@@ -114,7 +114,7 @@ def format_conversations(
 
 
 def _quoted_passages(parsed: DataFrame) -> DataFrame:
-    """The passages of each block and level, with the ``size`` and ``wording`` of all its letters."""
+    """The passages of each block and level, with the ``size`` and ``wording`` of its letters."""
     blocks = parsed.where("contains(body, '>')").selectExpr(
         "key", f"posexplode(regexp_extract_all(body, {_BLOCK}, 3)) AS (block, quote)"
     )
@@ -126,7 +126,7 @@ def _quoted_passages(parsed: DataFrame) -> DataFrame:
 
 
 def _passages(parts: DataFrame, *kept: str) -> DataFrame:
-    """The distinct passages of each ``part``. ``weight`` counts letters and digits; null if none."""
+    """The distinct passages of each ``part``. ``weight`` counts letters and digits, if any."""
     pieces = rf"array_union({_SENTENCES}, split(part, '\\n'))"
     spelled = extend(parts, letters=f"explode_outer(array_distinct({_normalized(pieces)}))")
     passage = "struct(key.conv_id, xxhash64(letters) AS digest)"

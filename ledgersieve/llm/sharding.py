@@ -29,6 +29,7 @@ def assign_shards(rows: DataFrame, shards: int, order: Sequence[str], size: Colu
     middle byte falls, so a shard misses the mean by at most one row's size; with too few rows some
     stay empty. Ties in ``order`` are settled by the rows' content, and repeated rows each get a
     slot. A size that is null or below 1 counts as 1. Columns named shard or slot are replaced.
+    An empty table stays empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

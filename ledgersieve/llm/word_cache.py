@@ -54,7 +54,8 @@ class WordCache:
 
         unknown = np.flatnonzero(is_unknown)
         distinct = words.to_binary().take(unknown).dictionary_encode()
-        entries[unknown] = self._add(self._encode(distinct.dictionary)) + distinct.indices.to_numpy()
+        first_new = self._add(self._encode(distinct.dictionary))
+        entries[unknown] = first_new + distinct.indices.to_numpy()
         fitting = unknown[words.sizes[unknown] <= _KEY_BYTES]
         self._keys[entries[fitting]] = np.stack([key[fitting] for key in keys], axis=1)
         self._entry_in_slot[slots[fitting]] = entries[fitting]
@@ -95,7 +96,7 @@ def _keys(words: Ragged) -> list[np.ndarray]:
 
 
 def _fold(words: Ragged) -> None:
-    """Respell the start of each word. A capital must have a small letter after it, not an accent."""
+    """Respell the start of each word. A capital needs a small letter after it, not an accent."""
     data, starts = words.values, words.offsets[:-1][words.sizes > 2]
     data[starts[data[starts] == ord("\n")]] = ord(" ")
     capitals = starts[data[starts + 1] - ord("A") < 26] + 1

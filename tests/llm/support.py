@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from ledgersieve.llm.encoders import tokenizer_file
 
+CORPUS_TABLES = ("documents", "embeddings", "benchmark", "labels", "pages", "conversations")
 DOCS = "doc_id bigint, text string"
 ODD_TEXTS = [None, "", " \t\n", "x", "12345 ...", "\0", "\N{GRINNING FACE}" * 3, "\xc9T\xc9\r\n"]
 
@@ -61,6 +62,6 @@ def with_clashing_columns(df: DataFrame, *names: str) -> DataFrame:
 
 def corpus_views(folder) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in ("documents", "embeddings", "benchmark", "labels", "pages", "conversations"):
+    for name in CORPUS_TABLES:
         connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
     return connection

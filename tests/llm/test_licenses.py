@@ -90,10 +90,9 @@ def test_long_licences_give_their_own_name_and_none_that_they_mention(spark):
 
 def test_the_choice_among_all_templates_equals_brute_force(spark):
     chance = random.Random(19)
-    wordings = [(name, re.findall("[a-z0-9]+", text.lower())) for name, text in standard_templates()]
-    texts = [
-        [word for word in words if chance.random() > 0.01] for _, words in wordings if len(words) > 99
-    ]
+    wordings = [(t.license, re.findall("[a-z0-9]+", t.text.lower())) for t in standard_templates()]
+    long_ones = [words for _, words in wordings if len(words) > 99]
+    texts = [[word for word in words if chance.random() > 0.01] for words in long_ones]
     for words, (match,) in zip(texts, scan(spark, map(" ".join, texts))):
         assert match["license"] == max(wordings, key=lambda other: dice(words, other[1]))[0]
 

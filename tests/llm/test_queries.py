@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -13,7 +14,14 @@ import corpus_pipeline
 from ledgersieve.llm import queries, queries_sql
 from ledgersieve.llm.blocking import Similarity
 from ledgersieve.storage import staged
-from tests.llm.support import ODD_TEXTS, corpus_views, library_encoder, table, with_clashing_columns
+from tests.llm.support import (
+    CORPUS_TABLES,
+    ODD_TEXTS,
+    corpus_views,
+    library_encoder,
+    table,
+    with_clashing_columns,
+)
 from tests.llm.test_alignment import count_by_hand
 from tests.llm.test_jaccard import brute_force
 from tests.llm.test_site_templates import article_text
@@ -47,30 +55,44 @@ def tables(sample):
     return corpus_views(sample)
 
 
+def made_odd(rows: pa.Table) -> pa.Table:
+    """Some rows with repeats, a null in each column, and columns named like the operators' own."""
+    records = rows[:60].to_pylist()
+    records += records[:5] * 2 + [records[0] | {name: None} for name in rows.column_names]
+    odd = pa.Table.from_pylist([*records, {}], rows.schema)
+    for name in ("row", "key", "score", "ids", "size", "group", "found"):
+        odd = odd.append_column(name, pa.repeat("clash", len(odd)))
+    return odd
+
+
 @pytest.fixture(scope="module")
 def result_of(spark, sample, tmp_path_factory):
-    """The result of any query, on the sample or on empty tables. They run side by side."""
-    empty = tmp_path_factory.mktemp("empty")
-    for file in sample.glob("*.parquet"):
-        pq.write_table(pq.read_schema(file).empty_table(), empty / file.name)
+    """The result of any query, on the sample or on odd or empty tables. They run side by side."""
+    folders = {"sample": sample, **{k: tmp_path_factory.mktemp(k) for k in ("odd", "empty")}}
+    for name in CORPUS_TABLES:
+        rows = pq.read_table(sample / f"{name}.parquet")
+        pq.write_table(made_odd(rows), folders["odd"] / f"{name}.parquet")
+        pq.write_table(rows[:0], folders["empty"] / f"{name}.parquet")
 
-    def run(query, folder):
-        return query(spark, str(folder)).toArrow()
+    def run(query, kind):
+        return query(spark, str(folders[kind])).toArrow()
 
     with ThreadPoolExecutor(4) as pool:
-        running = {
-            (query, folder is empty): pool.submit(run, query, folder)
-            for query in QUERIES
-            for folder in (sample, empty)
-        }
-        yield lambda query, is_empty=False: running[query, is_empty].result()
+        running = {(q, kind): pool.submit(run, q, kind) for q in QUERIES for kind in folders}
+        yield lambda query, kind="sample": running[query, kind].result()
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", QUERIES)
 def test_empty_tables_give_no_rows_and_the_same_columns(result_of, query):
-    assert result_of(query, True).num_rows == 0
-    assert result_of(query, True).column_names == result_of(query).column_names
+    assert result_of(query, "empty").num_rows == 0
+    assert result_of(query, "empty").column_names == result_of(query).column_names
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_odd_tables_give_rows_and_the_same_columns(result_of, query):
+    assert result_of(query, "odd").num_rows > 0
+    assert result_of(query, "odd").column_names == result_of(query).column_names
 
 
 @pytest.mark.parametrize(

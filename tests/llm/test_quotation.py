@@ -97,8 +97,8 @@ def test_sources_equal_brute_force_across_slices(spark):
                 for i, lines in enumerate(earlier)
                 if (held := lines & quote)
             ]
-            asked = " ".join(["", *sorted(quote)])
-            verbatim = [i for i, held in enumerate(earlier) if asked in " ".join(["", *sorted(held)])]
+            asked, *said = (" ".join(["", *sorted(lines)]) for lines in (quote, *earlier))
+            verbatim = [i for i, wording in enumerate(said) if asked in wording]
             if scores:
                 wanted[conv_id, turn] = max(verbatim, default=max(scores)[-1])
             earlier.append(own)

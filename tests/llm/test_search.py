@@ -72,7 +72,8 @@ def test_rankings_equal_brute_force(either_session, block_bytes, k1, b):
     texts = [" ".join(prose(chance, chance.choice([3, 20, 200]))) + " The" for _ in range(150)]
     texts += [texts[0]] * 30 + ODD_TEXTS + ["Ba-DE_fi, " * 50_000, "\xc9t\xe9 \xe9T\xe9 a1"]
     docs = [*enumerate(texts, start=-9), (7, texts[16]), (None, texts[0])]
-    asked = [" ".join(prose(chance, 12)) for _ in range(8)] + [texts[0][:90], "the THE", "\xe9t\xe9"]
+    asked = [" ".join(prose(chance, 12)) for _ in range(8)]
+    asked += [texts[0][:90], "the THE", "\xe9t\xe9"]
     items = [*enumerate([*asked, *ODD_TEXTS, "unheard"]), (0, asked[0]), (1, "ba"), (None, "de")]
     found = search(
         with_clashing_columns(table(either_session, DOCS, docs), "length", "score", "query"),

@@ -66,8 +66,8 @@ def test_on_large_sample_hosts_recurrence_finds_the_articles_without_markup(spar
     wanted = [article_text(page) for page in values(large, "html", by="page_id")]
 
     def share_right(**options) -> float:
-        found = values(extract_main_text(large, trust_markup=False, **options), "text", by="page_id")
-        return sum(map(str.__eq__, found, wanted)) / len(wanted)
+        found = extract_main_text(large, trust_markup=False, **options)
+        return sum(map(str.__eq__, values(found, "text", by="page_id"), wanted)) / len(wanted)
 
     never = Recurrence(pages=10**9, percent=100)
     assert share_right() == 1
@@ -78,13 +78,12 @@ def test_a_telling_word_in_a_name_deletes_no_prose(spark):
     cases = {
         '<article class="post comments-open"><h2>Title</h2><p>Story.</article>': "Title Story.",
         "<form><nav>Menu</nav><article><h2>Title</h2><p>Story.</article></form>": "Title Story.",
-        "<main><p>The whole story.</main><article><h3>Next</h3><p>A teaser, longer than the story.": (
-            "The whole story."
-        ),
+        "<main><p>Story.</main><article><h3>Next</h3><p>A teaser, longer than that.": "Story.",
         """<article><p>One.<section id="related-work"><h2>Two</h2></section>
-        <div id="binary-search"><p>Three.</div><div class="google-ad">Buy</div>""": "One. Two Three.",
+        <div id="binary-search"><p>Three.</div>
+        <div class="google-ad">Buy</div>""": "One. Two Three.",
         '<article><pre><span class="comment"># why</span></pre><p>A <i class=ad>b</i>': "# why A b",
-        "<header><h1>Site</h1></header><main><header><h1>Head</h1></header><p>Story.": "Head Story.",
+        "<header><h1>Site</h1></header><main><header><h1>Head</h1></header><p>Text": "Head Text",
         "<main><header><h1>Head</h1></header><article><p>Story.</article></main>": "Head Story.",
         '<article><p>Story.</article><article class="comment"><p>First!</article>': "Story.",
     }
