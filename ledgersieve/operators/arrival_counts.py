@@ -2,9 +2,9 @@
 
 Arrival and time are two independent orders, so no single window gives this count, and a join would
 pair every row of a busy account with every other. Instead each account's arrivals are halved again
-and again. Any two rows fall into the two halves of exactly one span. Within a span arrival no longer
-matters, and a running sum over time counts the first half for the second. An account of n rows
-costs n log n, and ``running_sums`` slices it if it is hot.
+and again. Any two rows fall into the two halves of exactly one span. Within a span arrival no
+longer matters, and a running sum over time counts the first half for the second. An account of n
+rows costs n log n, and ``running_sums`` slices it if it is hot.
 """
 
 from pyspark.sql import DataFrame

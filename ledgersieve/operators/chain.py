@@ -39,7 +39,7 @@ class RuleChain:
             self._failures |= failure
             used = self.bits[rule.rule_id].bit_length()
         if used > MAX_RULES:
-            raise ValueError(f"a chain holds at most {MAX_RULES} rules, fallible ones counting twice")
+            raise ValueError(f"a chain holds at most {MAX_RULES} rules; fallible ones count twice")
         switched_on = self.mask(lambda rule: rule.rule_id not in policy.disabled_rules)
         self.enabled = switched_on & ~self._failures
         self.critical = self.mask(lambda rule: rule.severity is Severity.CRITICAL)

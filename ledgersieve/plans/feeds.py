@@ -49,7 +49,7 @@ def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contain_rule_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the delivered CSV files with two more rules in Python, which raise on some records."""
+    """Validate the delivered CSV files with two more rules in Python, which sometimes raise."""
     source, target = delivery_folder(spark, data_dir), output(spark, "results")
     run = batch.validate_csv_files(spark, source, target, added_rules=with_python_rules)
     numbered = extend(run.results, file_id="bigint(file_id)", record_no="bigint(record_no)")

@@ -35,7 +35,7 @@ class Rule:
     in ``computed``, which are worked out once beforehand. They should not throw on bad values, so
     prefer Spark's ``try_`` functions; ``ledgersieve.python_rule`` is for code that may raise.
 
-    ``failed`` marks the violations that are the rule's own errors. They reject, whatever its action.
+    ``failed`` marks the violations that are the rule's own errors. Those always reject.
 
     A rule that does not look at the day total may say ``needs_day_total=False``. It is then
     checked before the shuffle, which spares carrying its columns through it.

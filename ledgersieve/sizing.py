@@ -89,9 +89,11 @@ def broadcastable(table: DataFrame) -> DataFrame | None:
 
 
 def join_side(table: DataFrame) -> DataFrame:
-    """Stage a table of narrow rows for a join: broadcast if it counts few enough, else shuffled."""
+    """Stage a table for a join: broadcast if it has few enough rows and bytes, else shuffled."""
     table = staged(table)
-    return F.broadcast(table) if table.count() <= broadcast_rows(table.sparkSession) else table
+    is_light = int(_inputs(table)[0].stats().sizeInBytes()) <= _MAX_BROADCAST_BYTES
+    is_short = table.count() <= broadcast_rows(table.sparkSession)
+    return F.broadcast(table) if is_light and is_short else table
 
 
 def _inputs(df: DataFrame) -> list[JavaObject]:

@@ -71,7 +71,7 @@ class CsvRecords:
         return parsed.select(*BLOCK, "origin", "schema_width", *named(header=names))
 
     def with_cells(self, records: DataFrame) -> DataFrame:
-        """Add the ``cells`` of each ``text``, and whether it has more than ``width``: ``malformed``.
+        """Add the ``cells`` of each ``text``, and ``malformed``: whether they exceed ``width``.
 
         Empty cells are null, and the last cell is followed by ``end_mark``. Spark calls a record
         corrupt whether it has too many cells or too few, and the place of that mark tells which.

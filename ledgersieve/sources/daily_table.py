@@ -110,7 +110,7 @@ def filed_days(folder: Location) -> list[str]:
 
 
 def read_filed(folder: Location, schema: StructType | str, days: Iterable[str]) -> DataFrame:
-    """The rows of some days. Unlike a filter on the whole table, this lists no other day's files."""
+    """The rows of some days. Unlike a filter on the whole table, this lists no other files."""
     paths = [f"{folder.path}/{FILED_DAY}={day}" for day in days]
     return folder.spark.read.schema(schema).parquet(*paths)
 

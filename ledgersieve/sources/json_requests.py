@@ -80,7 +80,7 @@ def typed_requests(requests: DataFrame) -> DataFrame:
 
 
 def _empty_files(spark: SparkSession, path: str) -> DataFrame:
-    """Spark's readers give no row for a file of zero bytes, but their index of the folder has it."""
+    """Spark's readers give no row for a file of zero bytes, but their file index has it."""
     files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
     sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
     indexed = sequences.unsafeWrapArray(files._jdf.inputFiles())

@@ -23,7 +23,7 @@ def writer(stream: DataFrame, output: str, every: str | None = None) -> DataStre
     if existing and "checkpoint" not in existing:
         raise FileExistsError(f"{output} is neither empty nor holds this stream's checkpoint")
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.trigger(**trigger).option("checkpointLocation", f"{output}/checkpoint")
+    return stream.writeStream.trigger(**trigger).options(checkpointLocation=f"{output}/checkpoint")
 
 
 def start(

@@ -1,8 +1,8 @@
 """The whole online job: from arriving JSON requests to answers, day totals and review alerts.
 
-Under its output it keeps ``answers`` and ``alerts``, with a folder per batch, and what later batches
-look up, with a folder per day: ``day_totals`` and ``reviews``. A batch reads only what the batches
-before it logged, so it gives the same answers however often it is replayed.
+Under its output it keeps ``answers`` and ``alerts``, with a folder per batch, and what later
+batches look up, with a folder per day: ``day_totals`` and ``reviews``. A batch reads only what the
+batches before it logged, so it gives the same answers however often it is replayed.
 """
 
 from pyspark.sql import DataFrame, SparkSession

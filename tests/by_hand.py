@@ -154,7 +154,7 @@ class Expected:
         return _pick(self.answers(), "request_id", "transaction_id", *verdict, "received_at")
 
     def stream_end_to_end(self):
-        arrived, totals = sorted(self.requests, key=lambda request: request["request_id"]), Counter()
+        arrived, totals = sorted(self.requests, key=lambda row: row["request_id"]), Counter()
         for request, clean in zip(arrived, _on(arrived, feeds_sql.NORMALIZE_TRANSACTIONS)):
             at = request["at"] = clean["timestamp"]
             day = (request["account_id"], at.date()) if at else request["request_id"]

@@ -35,6 +35,7 @@ def cramped(spark):
     session = spark.newSession()
     session.conf.set(SLICE_ROWS_SETTING, "12")
     session.conf.set(BROADCAST_ROWS_SETTING, "1")
+    session.conf.set("spark.sql.csv.parser.inputBufferSize", "17")
     session.conf.set("spark.sql.files.maxPartitionBytes", "16384")
     session.conf.set("spark.sql.files.openCostInBytes", "1024")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")

@@ -179,7 +179,7 @@ def test_conversion_rounds_its_factors_at_any_size(spark):
     with localcontext(prec=200):
         wanted = [float(rounded(rounded(a, 6) * rounded(r, 10), 6)) for a, r in pairs]
     table = frame(spark, "amount double, rate double", [*pairs, (-INF, 4e-11), (None, 2.0)])
-    found = [row[0] for row in rows_of(table.selectExpr(f"{money.converted('amount', 'rate')} usd"))]
+    found = [usd for (usd,) in table.selectExpr(money.converted("amount", "rate")).collect()]
     assert found[-2:] == [-INF, None]
     for got, exact in zip(found, wanted):
         assert got == (exact if abs(exact) < 1e22 else pytest.approx(exact, rel=1e-15))

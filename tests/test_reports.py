@@ -81,7 +81,8 @@ def test_the_wide_table_is_one_table_beyond_sparks_limit_for_pivots(spark, tmp_p
     session = spark.newSession()
     session.conf.set("spark.sql.pivotMaxValues", "2")
     for categories in (["z"], [f"c{i:03d}" for i in range(300)]):
-        rows = transactions(session, *({"merchant_category": name} for name in categories))
+        changes = ({"merchant_category": name, "amount": 1.0} for name in categories)
+        rows = transactions(session, *changes)
         publish.publish_reports(saved_form(validate(rows)), str(tmp_path))
     wide = session.read.parquet(str(tmp_path / "rejection_rate_pivot"))
     assert wide.columns == ["transaction_type", *categories]

@@ -254,7 +254,8 @@ def test_upserts_can_come_in_any_order_and_twice(spark, folder, stops, tmp_path)
 
 def test_a_backfill_spares_earlier_days_and_can_run_twice(spark, folder, stops, tmp_path):
     path, version = str(tmp_path), current_version(inputs.policy_table(spark, folder))
-    before = until_done(upkeep.apply_deliveries, inputs.history(spark, folder), path).times_written()
+    history = inputs.history(spark, folder)
+    before = until_done(upkeep.apply_deliveries, history, path).times_written()
     until_done(upkeep.backfill, spark, path, version)
     table = upkeep.backfill(spark, path, version)
     wanted = duck(folder).sql(live_sql.BACKFILL_POLICY_CHANGE).to_arrow_table()

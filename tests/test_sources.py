@@ -89,7 +89,8 @@ def test_without_line_breaks_in_cells_many_tasks_share_a_file(spark, tmp_path):
     (tmp_path / "large.csv").write_bytes("\r\n\n".join(lines).encode("utf-8-sig"))
     assert cutting.CsvRecords.read(session, [str(tmp_path)], multiline=False).blocks.count() > 8
     records = read_csv_files(session, str(tmp_path), multiline=False)
-    wanted = [(i, str(i), f"{i},") for i in range(1, 400)] + [(400, None, None), (401, "401", "next")]
+    wanted = [(i, str(i), f"{i},") for i in range(1, 400)]
+    wanted += [(400, None, None), (401, "401", "next")]
     assert values(records, "record_no", "a", "b", by="record_no") == wanted
 
 
