@@ -54,7 +54,9 @@ class Markup:
     def of(cls, page: Page) -> "Markup":
         markup, in_article, in_main, in_code = cls(), set(), set(), set()
         for element in page.elements[1:]:
-            role, parent = _role(element.tag, element.attributes), element.parent
+            (role, is_suspect), parent = _role(element.tag, element.attributes), element.parent
+            if is_suspect:
+                markup.suspects.add(element)
             if element.tag in ("pre", "code") or parent in in_code:
                 in_code.add(element)
             if role == "named":
@@ -68,8 +70,6 @@ class Markup:
             elif role == "furniture":
                 if parent in in_article or not _wraps_content(element, page):
                     markup.furniture.add(element)
-            elif role == "suspect":
-                markup.suspects.add(element)
             elif role == "headline":
                 markup.headlines.add(element)
             elif role == "main" and _has_text(element):
@@ -86,10 +86,12 @@ class Markup:
     def content(self, page: Page, recurring: set[Element]) -> set[Element]:
         """The marked content: the articles, or the main element if they are only teasers.
 
-        An untitled article that the site repeats is a teaser where there is another. So are all of
-        them if none has a title and they have less text than the rest of the main element.
+        An untitled article is left out if the site repeats it, or if it is a suspect that follows
+        another. All are teasers if none has a title and the rest of the main element has more text.
         """
-        articles = {a for a in self.articles if a.has_title or a not in recurring} or self.articles
+        later = sorted(self.articles, key=lambda article: article.first)[1:]
+        doubtful = recurring | with_descendants(page, self.suspects).intersection(later)
+        articles = {a for a in self.articles if a.has_title or a not in doubtful} or self.articles
         if not self.mains:
             return articles
         in_main = with_descendants(page, self.mains)
@@ -163,22 +165,20 @@ def _attributes(text: str) -> dict[str, str]:
 
 
 @lru_cache(maxsize=4096)
-def _role(tag: str, attribute_text: str) -> str | None:
+def _role(tag: str, attribute_text: str) -> tuple[str | None, bool]:
+    """What an element is marked as, and whether its name makes it a suspect."""
     attributes = _attributes(attribute_text)
     stated = attributes.get("role", "").lower()
     is_hidden = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", ""))
     if tag in _FURNITURE_TAGS or stated in _FURNITURE_WORDS or is_hidden:
-        return "furniture"
+        return "furniture", False
     # The id of a heading or of inline text usually repeats its words instead of naming a part.
     naming = ("class",) if tag in HEADINGS or tag in ("a", "span") else ("class", "id")
     names = _DESCRIBING_CLASS.sub("", " ".join(attributes.get(name, "") for name in naming))
     wordings = [{word.lower() for word in _NAME_WORD.findall(name)} for name in names.split()]
     telling = [words - _FURNITURE_WORDS for words in wordings if words & _FURNITURE_WORDS]
     if any(others <= _LAYOUT_WORDS for others in telling):
-        return "named"
-    for marked in ("article", "main"):
-        if marked in (tag, stated):
-            return marked
-    if tag == "header" or (tag not in HEADINGS and any("header" in words for words in wordings)):
-        return "header"
-    return "suspect" if telling else None
+        return "named", False
+    is_header = tag == "header" or (tag not in HEADINGS and any("header" in w for w in wordings))
+    marked = (role for role in ("article", "main") if role in (tag, stated))
+    return next(marked, "header" if is_header else None), bool(telling)

@@ -189,7 +189,7 @@ def _main_text(
         is_suspect = element in markup.suspects
         if element in inside:
             is_template = element in site_wide or (is_suspect and element in recurring)
-            is_furniture = is_suspect and not is_prose(element)
+            is_furniture = is_suspect and (element.has_article or not is_prose(element))
         else:
             is_template = element in recurring or element in in_slots
             is_furniture = is_suspect or is_link_list(element)

@@ -86,6 +86,8 @@ def test_a_telling_word_in_a_name_deletes_no_prose(spark):
         "<header><h1>Site</h1></header><main><header><h1>Head</h1></header><p>Text": "Head Text",
         "<main><header><h1>Head</h1></header><article><p>Story.</article></main>": "Head Story.",
         '<article><p>Story.</article><article class="comment"><p>First!</article>': "Story.",
+        '<article><p>Story.</article><div class="comment-feed"><article><p>First!': "Story.",
+        '<article><p>Story.<article class="comment-card"><p>First!': "Story.",
     }
     assert extracted(spark, [(None, page) for page in cases]) == list(cases.values())
 
