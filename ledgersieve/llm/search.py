@@ -9,7 +9,7 @@ the tasks' best few documents per query, so a term that every document holds doe
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from ledgersieve.llm.norm_buckets import TopProducts, Vectors
 from ledgersieve.llm.ragged import Ragged
 from ledgersieve.llm.words import ALPHANUMERIC, spelled_words
 from ledgersieve.operators.skew import running_sums
-from ledgersieve.storage import staged
+from ledgersieve.storage import freeing_stages, scratch_folder, staged
 
 # A task orders about so many bytes of count vectors by length at a time.
 _WINDOW_BYTES = 16 << 20
@@ -88,11 +88,12 @@ def search(
     blocked = staged(extend(placed, block=f"bytes_so_far DIV {block_bytes}"))
 
     texts = docs.select(*named(doc_id="bigint(doc_id)"), "text")
-    found = (
-        _best_of_each_task(texts, blocked.where(F.col("block") == block), k, scoring)
-        for (block,) in blocked.select("block").distinct().toLocalIterator()
-    )
-    hits = reduce(DataFrame.union, found, docs.sparkSession.createDataFrame([], _HITS).limit(0))
+    folder = scratch_folder(docs.sparkSession, "hits")
+    for (block,) in blocked.select("block").distinct().collect():
+        with freeing_stages():
+            found = _best_of_each_task(texts, blocked.where(f"block = {block}"), k, scoring)
+            found.write.parquet(f"{folder}/{block}")
+    hits = docs.sparkSession.read.schema(_HITS).parquet(folder, recursiveFileLookup=True)
     grouped = extend(hits, group=f"pmod(xxhash64(doc_id), {_MERGE_GROUPS})")
     best = _ranked(_ranked(grouped, "query, group", k), "query", k)
     identified = best.join(numbered.select("query", "id"), "query")

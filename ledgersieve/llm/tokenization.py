@@ -1,9 +1,9 @@
 """SentencePiece encoding and decoding of text columns, without a shuffle.
 
 The model's own normalizer prepares the text. The segmentation is the streaming search in
-``viterbi``, which gives the ids of the SentencePiece library for unigram and BPE models. Each row is
-handled on its own, at any length: repeated rows get equal ids, other columns do not matter, and an
-empty table stays empty.
+``viterbi``, which gives the ids of the SentencePiece library for unigram and BPE models. Each row
+is handled on its own, at any length: repeated rows get equal ids, other columns do not matter, and
+an empty table stays empty.
 """
 
 from dataclasses import dataclass
