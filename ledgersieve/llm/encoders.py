@@ -110,7 +110,8 @@ class _PieceTokenizer:
         self.folds = False
 
     def encode(self, texts: pa.Array) -> Ragged:
-        return _ragged([self._processor.encode(text) for text in texts.to_pylist()])
+        found = self._processor.encode(texts.to_pylist(), num_threads=1) if len(texts) else []
+        return _ragged(found)
 
     @cached_property
     def token_bytes(self) -> pa.Array:
