@@ -87,9 +87,11 @@ def _carry_reviews(reviews: DataFrame, output: str, batch_id: int) -> DataFrame:
     """Log a batch's reviews, and give each ``request_id`` its ``review_tx_24h``."""
     spark, path = reviews.sparkSession, f"{output}/reviews"
     dated = reviews.select("account_id", "request_id", "timestamp").where("timestamp IS NOT NULL")
+    earliest = Period(reviews.selectExpr("unix_micros(min(received_at))").first()[0], ONE_DAY)
     change_log.append(dated, path, batch_id, day=clock.utc_date("timestamp"))
+    if earliest.anchor is None:
+        return reviews.select("request_id", *named(review_tx_24h="0L"))
 
-    earliest = Period(reviews.selectExpr("unix_micros(min(received_at))").first()[0], ONE_DAY)
     logged = change_log.read_days(spark, path, _REVIEWS, lambda day: day >= earliest.first_day)
     earlier = matching(logged.where(f"batch < {batch_id}"), reviews, ["account_id"]).distinct()
     since = f"timestamp_micros(unix_micros(received_at) - {literal(clock.micros(ONE_DAY))})"

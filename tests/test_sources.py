@@ -66,7 +66,7 @@ def test_broken_files_stop_nothing_and_hide_no_text(spark, tmp_path, monkeypatch
         "stray": b'a,b\n1,pipe 5"\n' + b"next,2\n" * 50,
         "unclosed": b'a,b\nfirst,1\n"oops,2\nnext,3',
         "binary": b"a,b\n\xff\xfe,4\n",
-        "commas": b"a,b\n" + b"," * 50_000 + b"\nnext,2",
+        "commas": b"a,b\n" + b"," * 50_000 + b"\nnext,2\n" + b"," * 100,
         "noise": "".join(["a,b\n", *chance.choices(scraps, k=1500)]).encode(),
     }
     for name, content in contents.items():
@@ -79,7 +79,22 @@ def test_broken_files_stop_nothing_and_hide_no_text(spark, tmp_path, monkeypatch
     assert cells["stray"] == [("1", 'pipe 5"', None), *[("next", "2", None)] * 50]
     assert cells["unclosed"] == [("first", "1", None), (None, None, '"oops,2\nnext,3')]
     assert cells["binary"] == [("\N{REPLACEMENT CHARACTER}" * 2, "4", None)]
-    assert cells["commas"] == [(None, None, "," * 50_000), ("next", "2", None)]
+    assert [text for *_, text in cells["commas"]] == ["," * 50_000, None, "," * 100]
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+def test_broken_quoting_never_reaches_into_the_next_file(spark, tmp_path, multiline):
+    session, chance = spark.newSession(), random.Random(11)
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    scraps = ['"', '""', ',"', '",', '" ', ",", "\n", "\r\n", "\r", "x", "\uffff", "\0"]
+    for size in range(20, 320):
+        noise = "".join(["a,b\n", *chance.choices(scraps, k=size)]).encode()[:size]
+        (tmp_path / f"noise-{size}").write_bytes(noise)
+        (tmp_path / f"sound-{size}").write_text("a,b\n1,2".ljust(size, "\n"))
+    records = read_csv_files(session, str(tmp_path), ["a", "b"], multiline=multiline)
+    found = rows_of(records.select("file_name", "record_no", "a", "b", "malformed"))
+    assert [row[1:] for row in found if "sound" in row[0]] == [(1, "1", "2", False)] * 300
 
 
 def test_without_line_breaks_in_cells_many_tasks_share_a_file(spark, tmp_path):
