@@ -42,7 +42,8 @@ class WordCache:
         if self._words >= _MAX_WORDS or self._bounds[self._words] >= _MAX_IDS:
             self._clear()
         content = Ragged.of_bytes(texts)
-        words = Ragged(np.append(content.values, np.zeros(_KEY_BYTES, np.uint8)), _cuts(content))
+        padded = np.append(content.values, np.zeros(_KEY_BYTES, np.uint8))
+        words = Ragged(padded, word_bounds(content))
         if self._folded:
             _fold(words)
         keys = _keys(words)
@@ -104,7 +105,7 @@ def _fold(words: Ragged) -> None:
     data[capitals[is_plain]] += ord("a") - ord("A")
 
 
-def _cuts(texts: Ragged) -> np.ndarray:
+def word_bounds(texts: Ragged) -> np.ndarray:
     """Where the words of the texts start, and where the last one ends."""
     data = texts.values
     kinds = np.frombuffer(data.tobytes().translate(_FOLLOWERS), np.uint8)

@@ -5,6 +5,7 @@ import pytest
 
 from ledgersieve.llm import word_cache
 from ledgersieve.llm.encoders import Encoder, tokenizer_file
+from ledgersieve.llm.ragged import Ragged
 from tests.llm.support import ODD_TEXTS, library_encoder, scrambled_texts
 
 
@@ -23,6 +24,12 @@ def test_ids_equal_the_librarys(name, spaced, by_word, monkeypatch):
         assert [ids[i].tolist() for i in range(len(ids))] == list(map(whole, texts))
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "piece_bpe_32k.model"])
+def test_no_token_of_the_vocabulary_spans_two_words(name):
+    tokens = Ragged.of_bytes(Encoder.from_file(tokenizer_file(name)).token_bytes)
+    assert word_cache.word_bounds(tokens).tolist() == tokens.offsets.tolist()
+
+
 def test_a_missing_tokenizer_folder_is_named(monkeypatch):
     monkeypatch.delenv("TOKENIZER_DIR")
     with pytest.raises(RuntimeError, match="set TOKENIZER_DIR"):
