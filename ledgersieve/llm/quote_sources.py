@@ -71,7 +71,9 @@ def _word_for_word(quotes: DataFrame, excerpts: DataFrame) -> DataFrame:
     """The nearest earlier writer of each quote's whole wording, for those that have one."""
     search = named(search="struct(key.conv_id, wording)")
     asking = quotes.select(*search, "key", "level")
-    wanted, _ = sift(excerpts, F.col("wording"), quotes.select("wording"))
+    # Spark applies the first filter before it cuts any text into excerpts.
+    nearby, _ = sift(excerpts, F.col("key.conv_id"), quotes.select("key.conv_id"))
+    wanted, _ = sift(nearby, F.col("wording"), quotes.select("wording"))
     answered = _best_before(asking, wanted.select(*search, "key", *named(score="key")).distinct())
     return answered.where("score IS NOT NULL").selectExpr("key", "level", "score AS source")
 
