@@ -8,7 +8,8 @@ stretches that do not fit, and the rest are verified shingle by shingle.
 
 Words are runs of ASCII letters, digits and characters beyond ASCII, with A to Z lower-cased.
 Shingles are compared by 64-bit hashes. A null text has no words, and an item without words no
-window. The corpus is read twice and never shuffled, and the benchmark may be of any size.
+window. The corpus is read twice and never shuffled, and the benchmark may be of any size. So may
+the texts. No documents give no rows, and an empty benchmark contaminates nothing.
 """
 
 from dataclasses import dataclass
@@ -94,7 +95,9 @@ def _judge(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -> DataFr
         .select("row", "start", "end", "width", "shingles")
     )
     items = (
-        contained.join(item_windows, ["width", "shingles"])
+        contained.select("row", "width", "shingles")
+        .distinct()
+        .join(item_windows, ["width", "shingles"])
         .groupBy("row")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
