@@ -43,12 +43,20 @@ def input_rows(df: DataFrame) -> int:
     return max(_row_count(df.sparkSession, table) for table in _inputs(df))
 
 
+def input_bytes(df: DataFrame) -> int:
+    """The size of the largest table that ``df`` reads, as it is stored."""
+    return max(int(table.stats().sizeInBytes()) for table in _inputs(df))
+
+
+def task_bytes(spark: SparkSession) -> int:
+    """The most bytes of a splittable file that Spark gives to one task."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def is_small(df: DataFrame) -> bool:
     """Whether each input of ``df`` is no more than one task's work, so that skew cannot matter."""
     rows = slice_rows(df.sparkSession)
-    if any(int(t.stats().sizeInBytes()) > rows * _LARGE_BYTES_PER_ROW for t in _inputs(df)):
-        return False
-    return input_rows(df) <= rows
+    return input_bytes(df) <= rows * _LARGE_BYTES_PER_ROW and input_rows(df) <= rows
 
 
 def reusable(df: DataFrame) -> DataFrame:
@@ -91,7 +99,7 @@ def broadcastable(table: DataFrame) -> DataFrame | None:
 def join_side(table: DataFrame) -> DataFrame:
     """Stage a table for a join: broadcast if it has few enough rows and bytes, else shuffled."""
     table = staged(table)
-    is_light = int(_inputs(table)[0].stats().sizeInBytes()) <= _MAX_BROADCAST_BYTES
+    is_light = input_bytes(table) <= _MAX_BROADCAST_BYTES
     is_short = table.count() <= broadcast_rows(table.sparkSession)
     return F.broadcast(table) if is_light and is_short else table
 

@@ -41,8 +41,8 @@ def read_csv_files(
     another only by case gets a number. With ``extras``, a column of that name lists the name and
     value of every filled cell that has no column.
 
-    Cells may hold line breaks, so each file is cut into records by one task; all later work is
-    spread. Where they hold none, ``multiline=False`` lets many tasks share a large file.
+    Many tasks share a large file unless one of its cells holds a line break. One task then cuts it
+    into records, and all later work is spread. With ``multiline=False`` every line is a record.
     """
     records = CsvRecords.read(spark, [paths] if isinstance(paths, str) else paths, multiline)
     headers = extend(records.headers(), names=_BOUND_NAMES)

@@ -4,6 +4,10 @@ Spark's CSV source takes one header for all files. It is therefore given a schem
 fits, so that its PERMISSIVE mode hands over every record as text, and ``from_csv`` then cuts each
 record to the width of its own file's header.
 
+That source gives a whole file to one task, since a cell may hold line breaks. A large file is
+therefore first read as lines, by many tasks. If the parser ends a record at every line end, those
+lines are the file's records. Only otherwise is it read again in one piece.
+
 The dialect: commas, double quotes that are doubled inside a cell, LF or CRLF after a record, and
 backslashes as ordinary characters. A byte-order mark and empty lines are ignored. As in any CSV
 reader, a cell that opens with a quote runs on to the next quote, over any number of lines.
@@ -14,14 +18,13 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import batched, chain
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersieve.functions.sql import extend, let, literal, named
+from ledgersieve.functions.sql import extend, is_in, let, literal, named
+from ledgersieve.sizing import input_bytes, task_bytes
 from ledgersieve.storage import staged
 
-# The parser sets aside room for so many cells whenever it opens a file.
-MAX_CELLS = 1 << 18
-
 BLOCK = ["file_path", "block"]
 
 _DIALECT = {
@@ -34,8 +37,17 @@ _DIALECT = {
 
 # ``from_csv`` needs a fixed schema, so headers are grouped by their width, in powers of two.
 _NARROWEST, _WIDEST = 1 << 4, 1 << 14
+# A line with quotes and more commas than the last of these has its file read in one piece.
+_LINE_WIDTHS = (1 << 5, 1 << 8)
 _PATHS_AT_ONCE = 10_000
 
+# The parser sets aside room for a record's cells, and a buffer, whenever it opens a file. Both are
+# kept small, and the files are read again with more room if some record needs it.
+_CELL_ROOMS = (1 << 16, 1 << 21, 1 << 26)
+_BUFFER_SETTING, _BUFFER_CHARACTERS = "spark.sql.csv.parser.inputBufferSize", 1 << 15
+
+_IS_SPLITTABLE = "_metadata.file_name NOT RLIKE '[.](deflate|gz|gzip|lz4|snappy|zst|zstd)$'"
+
 # ``from_csv`` takes this character for the end of its input.
 _END_OF_INPUT = literal(chr(0xFFFF))
 
@@ -46,12 +58,14 @@ class CsvRecords:
 
     ``texts`` has each record's block, ``text`` and ``place``. ``blocks`` has, for the files with
     more than a header, each block's ``heading`` and the ``origin`` that turns a place into a record
-    number. ``widths`` are the sizes of schema that these headings need.
+    number. ``widths`` are the sizes of schema that these headings need, and no record has more than
+    ``most_cells``.
     """
 
     texts: DataFrame
     blocks: DataFrame
     widths: Sequence[int]
+    most_cells: int
 
     @classmethod
     def read(cls, spark: SparkSession, paths: Iterable[str], multiline: bool) -> "CsvRecords":
@@ -60,8 +74,8 @@ class CsvRecords:
         parts = (cut(spark, page) for page in chain([next(pages, [])], pages))
         texts = reduce(DataFrame.union, parts)
         blocks = staged(_blocks(texts))
-        widths = blocks.selectExpr("collect_set(schema_width)").first()[0]
-        return cls(texts, blocks, sorted(widths) or [_NARROWEST])
+        widths, cells = blocks.selectExpr("collect_set(schema_width)", "max(most_cells)").first()
+        return cls(texts, blocks, sorted(widths) or [_NARROWEST], cells or 0)
 
     def headers(self) -> DataFrame:
         """The blocks, each with the list of names in its file's ``header``."""
@@ -76,7 +90,7 @@ class CsvRecords:
         Empty cells are null, and the last cell is followed by ``end_mark``. Spark calls a record
         corrupt whether it has too many cells or too few, and the place of that mark tells which.
         """
-        cases = " ".join(f"WHEN {width} THEN {_parsed(width)}" for width in self.widths)
+        cases = " ".join(f"WHEN {n} THEN {_parsed(n, self.most_cells)}" for n in self.widths)
         marked = extend(records, end_mark="hex(xxhash64(text))")
         restored = f"transform(parsed.cells, c -> replace(c, end_mark || '!', {_END_OF_INPUT}))"
         is_short = "array_position(parsed.cells, end_mark) BETWEEN 1 AND width"
@@ -87,22 +101,70 @@ class CsvRecords:
         ).drop("parsed")
 
 
-def _records(spark: SparkSession, paths: list[str], columns: int = 101) -> DataFrame:
-    """A record with just as many cells as the schema would lack its text, so another is tried."""
+def _records(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The lines of the large files whose lines are all records, and the records of the others."""
+    source, limit = _source(spark, paths), task_bytes(spark)
+    if input_bytes(source) > limit:
+        is_large = f"_metadata.file_size > {limit} AND {_IS_SPLITTABLE}"
+        lines = _lines(spark, paths, is_large, f"{_ends_record('value')} AS is_record")
+        spanning = lines.where("NOT is_record").select("file_path").distinct()
+        found = spanning.take(_PATHS_AT_ONCE + 1)
+        if len(found) <= _PATHS_AT_ONCE:
+            again = [path for (path,) in found]
+            others = f"NOT ({is_large}) OR {is_in('_metadata.file_path', again)}"
+            records = lines.where(f"NOT {is_in('file_path', again)}").drop("is_record")
+            return records.union(_file_by_file(source, paths, others))
+    return _file_by_file(source, paths, "true")
+
+
+def _source(
+    spark: SparkSession, paths: list[str], columns: int = 101, room: int = _CELL_ROOMS[0]
+) -> DataFrame:
     schema = "".join(f"c{i} string, " for i in range(columns)) + "text string"
     # A fixed line end keeps the parser from guessing one per file, and from respelling quoted ones.
-    options = {"multiLine": True, "lineSep": "\n", "columnPruning": False, "maxColumns": MAX_CELLS}
-    rows = spark.read.options(**_DIALECT, **options).csv(paths, schema, recursiveFileLookup=True)
-    # Spark refuses to read the text alone.
-    texts = _placed(rows.where("text != '' OR text IS NULL"), "c0 IS NULL AS unused").drop("unused")
-    if texts.where("text IS NULL").count():
-        return _records(spark, paths, 2 * columns + 1)
-    return texts
+    options = {"multiLine": True, "lineSep": "\n", "columnPruning": False, "maxColumns": room}
+    options["inputBufferSize"] = spark.conf.get(_BUFFER_SETTING, None) or _BUFFER_CHARACTERS
+    return spark.read.options(**_DIALECT, **options).csv(paths, schema, recursiveFileLookup=True)
 
 
-def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-    return _placed(extend(lines, text=r"regexp_replace(value, '\\r\\z', '')").where("text != ''"))
+def _file_by_file(source: DataFrame, paths: list[str], files: str) -> DataFrame:
+    """A record with just as many cells as the schema would lack its text, so another is tried."""
+    columns, (room, *more_room) = len(source.columns) - 1, _CELL_ROOMS
+    while True:
+        rows = source.where(files).where("text != '' OR text IS NULL")
+        try:
+            # Spark refuses to read the text alone.
+            texts = _placed(rows, "c0 IS NULL AS unused").drop("unused")
+        except Py4JJavaError as error:
+            if not more_room or f"column={room + 1}," not in str(error):
+                raise
+            room, *more_room = more_room
+        else:
+            if not texts.where("text IS NULL").count():
+                return texts
+            columns = 2 * columns + 1
+        source = _source(source.sparkSession, paths, columns, room)
+
+
+def _lines(spark: SparkSession, paths: list[str], files: str = "true", *more: str) -> DataFrame:
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(files)
+    text = r"regexp_replace(make_valid_utf8(value), '\\r\\z', '')"
+    return _placed(extend(lines, text=text).where("text != ''"), *more)
+
+
+def _ends_record(line: str) -> str:
+    """Whether ``line`` is known to end outside quotes: a mark after it is then its own cell."""
+    mark = f"hex(xxhash64({line}))"
+    marked = f"concat(',', replace({line}, {_END_OF_INPUT}, '?'), ',', {mark})"
+
+    def case(width: int) -> str:
+        names = [f"c{i}" for i in range(width + 2)]
+        has_mark = f"array_contains({_cells(names)}, {mark}) IS TRUE"
+        found = let("record", _from_csv(marked, names, 2 * width), has_mark)
+        return f"WHEN {_most_cells(line)} <= {width} THEN {found}"
+
+    cases = " ".join(map(case, _LINE_WIDTHS))
+    return f"""CASE WHEN NOT contains({line}, '"') THEN true {cases} ELSE false END"""
 
 
 def _placed(rows: DataFrame, *more: str) -> DataFrame:
@@ -113,20 +175,26 @@ def _placed(rows: DataFrame, *more: str) -> DataFrame:
 
 def _blocks(texts: DataFrame) -> DataFrame:
     in_file = "OVER (PARTITION BY file_path ORDER BY block)"
+    room = _CELL_ROOMS[0]
     sized = texts.groupBy(*BLOCK).agg(
-        *named(last="max(place)", size="count(*)", opening="min_by(text, place)")
+        *named(last="max(place)", size="count(*)", opening="min_by(text, place)"),
+        *named(most_cells=f"max(IF(octet_length(text) < {room}, {room}, {_most_cells('text')}))"),
     )
     described = named(
         origin=f"last + 1 - sum(size) {in_file}",
         heading=f"first(opening) {in_file}",
         records="sum(size) OVER (PARTITION BY file_path) - 1",
     )
-    most_cells = "length(heading) - length(replace(heading, ',')) + 1"
-    width = f"int(least(greatest(pow(2, ceil(log2({most_cells}))), {_NARROWEST}), {_WIDEST}))"
-    return extend(sized.select(*BLOCK, *described).where("records > 0"), schema_width=width)
+    width = f"greatest(pow(2, ceil(log2({_most_cells('heading')}))), {_NARROWEST})"
+    filled = sized.select(*BLOCK, "most_cells", *described).where("records > 0")
+    return extend(filled, schema_width=f"int(least({width}, {_WIDEST}))")
 
 
-def _parsed(schema_width: int) -> str:
+def _most_cells(text: str) -> str:
+    return f"octet_length({text}) - octet_length(replace({text}, ',')) + 1"
+
+
+def _parsed(schema_width: int, most_cells: int) -> str:
     """A record is padded so that it fills the schema exactly if it is as wide as its header.
 
     The cell before it keeps the parser from taking its first character for a byte-order mark.
@@ -134,8 +202,15 @@ def _parsed(schema_width: int) -> str:
     text = f"replace(text, {_END_OF_INPUT}, end_mark || '!')"
     padded = f"concat(',', {text}, ',', end_mark, repeat(',', {schema_width} - width))"
     names = [f"c{i}" for i in range(schema_width + 1)]
-    schema = ", ".join(f"{name} string" for name in ("before", *names, "text"))
-    options = ", ".join(map(literal, chain(*_DIALECT.items(), ("maxColumns", str(2 * MAX_CELLS)))))
-    cells = ", ".join(f"record.{name}" for name in names)
-    found = f"named_struct('cells', array({cells}), 'is_corrupt', record.text IS NOT NULL)"
-    return let("record", f"from_csv({padded}, '{schema}', map({options}))", found)
+    found = f"named_struct('cells', {_cells(names)}, 'is_corrupt', record.text IS NOT NULL)"
+    return let("record", _from_csv(padded, ["before", *names], most_cells + len(names) + 2), found)
+
+
+def _cells(names: Sequence[str]) -> str:
+    return f"array({', '.join(f'record.{name}' for name in names)})"
+
+
+def _from_csv(text: str, names: Sequence[str], room: int) -> str:
+    schema = ", ".join(f"{name} string" for name in (*names, "text"))
+    options = ", ".join(map(literal, chain(*_DIALECT.items(), ("maxColumns", str(room)))))
+    return f"from_csv({text}, '{schema}', map({options}))"

@@ -6,7 +6,6 @@ from ledgersieve.functions import clock
 from ledgersieve.functions.sql import extend, named, quoted
 from ledgersieve.operators.normalize import normalize
 from ledgersieve.schema import FIELD_TYPES, SET_ASIDE, VERDICT_COLUMNS, VIOLATIONS_TYPE
-from ledgersieve.sources.csv_records import MAX_CELLS
 from ledgersieve.storage import replace_output, require_complete, save_table
 
 RESULTS_VIEW = "validation_results"
@@ -27,6 +26,9 @@ _CSV_ROWS_PER_FILE = 500_000
 # Rows are judged in bulk by generated code. No row has a duration of its own, so that is null.
 _TIMING = {"processing_ms": "double(NULL)", "evaluated_at": clock.iso_text("current_timestamp()")}
 
+# Results keep every delivered column, which may be more than the parser expects.
+_MAX_COLUMNS = 1 << 18
+
 
 def saved_form(results: DataFrame) -> DataFrame:
     """The input columns followed by the seven result columns, with the violations as JSON text."""
@@ -83,7 +85,7 @@ def read_results_csv(spark: SparkSession, path: str, columns: list[str] | None =
     schema = ", ".join(f"{quoted(name)} string" for name in columns) if columns else None
     # Left at its default, the last option makes the reader drop NUL characters beside a quote.
     reader = spark.read.options(**_CSV_OPTIONS, multiLine=True, charToEscapeQuoteEscaping='"')
-    text = reader.csv(path, schema=schema, maxColumns=MAX_CELLS)
+    text = reader.csv(path, schema=schema, maxColumns=_MAX_COLUMNS)
     counts = ("violation_count", "rules_evaluated")
     return extend(text, **{name: f"try_cast({name} AS int)" for name in counts})
 

@@ -6,6 +6,7 @@ import io
 import json
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -109,6 +110,38 @@ def test_without_line_breaks_in_cells_many_tasks_share_a_file(spark, tmp_path):
     assert values(records, "record_no", "a", "b", by="record_no") == wanted
 
 
+def test_a_large_file_is_shared_only_where_that_gives_the_same_records(spark, tmp_path):
+    session, chance = spark.newSession(), random.Random(12)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    text = io.StringIO()
+    for size in chance.choices([1, 2, 2, 2, 3], k=300):
+        row = [nasty_text(chance).replace("\n", "") for _ in range(size)]
+        csv.writer(text, lineterminator=chance.choice(["\n", "\r\n", "\r\n\r\n"])).writerow(row)
+    flat = f"a,b\n{text.getvalue()}".encode("utf-8-sig") + b'\xff,pipe 5"\n \n1,\xfe,3\n'
+    contents = {"flat": flat, "one break+%": flat + b'"two\nlines",2\n' + flat, "small": b"a\n1"}
+    scraps = ['"', '""', ',"', '",', '" ', ",", "\r", "x", "\uffff", "\0"]
+    for i in range(80):
+        noise = "".join(chance.choices(scraps, k=1 + i % 8))
+        contents[f"noise-{i}"] = f'a,b\n{noise}\n"next",2\n{"x" * 2000}\n3,4'.encode()
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    blocks = cutting.CsvRecords.read(session, [str(tmp_path)], multiline=True).blocks
+    counts = Counter(path.rpartition("/")[2] for path in values(blocks, "file_path", by="block"))
+    assert counts["flat"] > 4 and counts["one%20break+%25"] == counts["small"] == 1
+    assert {counts[f"noise-{i}"] for i in range(80)} == {1, 2}
+    assert_same_rows(*(rows_of(read_csv_files(each, str(tmp_path))) for each in (session, spark)))
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+def test_a_record_of_a_million_cells_is_set_aside(spark, tmp_path, multiline):
+    (tmp_path / "1.csv").write_text(f"a,b\n1,2\n{',' * 1_000_000}\n3,4\n")
+    records = read_csv_files(spark, str(tmp_path), multiline=multiline)
+    found = records.selectExpr("record_no", "a", "malformed", "length(record_text)")
+    wanted = [(1, "1", False, None), (2, None, True, 1_000_000), (3, "3", False, None)]
+    assert_same_rows(rows_of(found), wanted)
+
+
 def test_columns_are_discovered_across_plain_and_compressed_files(spark, tmp_path):
     (tmp_path / "1.csv").write_text("b,a,record_no\n1,2\n")
     (tmp_path / "2.csv.gz").write_bytes(gzip.compress(b"a,,my note,B\n3,4,5,6\n"))
