@@ -1,9 +1,10 @@
 """Packing documents into training sequences, cutting only those that no sequence can hold.
 
-``cut_into_pieces`` tokenizes without a shuffle. ``pack_pieces`` deals the pieces at random into
-pools of bounded size and packs each by ``best_fit``. Every pool ends with one sequence that is
-partly empty, so the pieces of those are pooled and packed once more. ``assemble_sequences`` lays
-the ids of each sequence end to end.
+``cut_into_pieces`` tokenizes without a shuffle. ``pack_pieces`` sorts the pieces by length and
+deals them like cards into pools of bounded size, which thus all have the same mix of lengths. Each
+pool is packed by ``best_fit`` and ends with one sequence that is partly empty, so the pieces of
+those are pooled and packed once more. Only lengths take part in this; the ids join their places
+afterwards. ``assemble_sequences`` lays the ids of each sequence end to end.
 """
 
 import math
@@ -16,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersieve.functions.sql import named
+from ledgersieve.functions.sql import extend, literal, named
 from ledgersieve.llm.batches import map_groups, map_texts
 from ledgersieve.llm.best_fit import Capacity, Rule, best_fit
 from ledgersieve.llm.encoders import ID_TYPE, Encoder
+from ledgersieve.llm.numbering import numbered
 from ledgersieve.llm.ragged import Ragged, offsets_of, ranges
 from ledgersieve.storage import staged
 
@@ -59,30 +61,36 @@ def cut_into_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: Capacity, rule: Rule = Rule.RESIDUAL_NORM, pool_size: int = 8192
+    pieces: DataFrame,
+    capacity: Capacity,
+    rule: Rule = Rule.RESIDUAL_NORM,
+    pool_size: int = 8192,
+    seed: int = 0,
 ) -> DataFrame:
     """Add a ``sequence_id``, and the gapless ``offset`` there, to any table with a ``length``.
 
     No sequence exceeds any limit of ``capacity``, unless it holds just one piece that does so
-    alone. A length that is null or below 1 counts as 1. Pieces of equal length are placed in the
-    order in which they were read, and repeated rows each get a place. Other columns are kept, but
-    for those named like the two new ones. A task packs about ``pool_size`` pieces at a time.
+    alone. A length that is null or below 1 counts as 1, and repeated rows each get a place. Other
+    columns are kept, but for those named like the two new ones. No rows give no rows. A task packs
+    about ``pool_size`` pieces at a time.
+
+    Pieces of equal length are ordered by a hash of their columns and the ``seed``. The same rows
+    thus give the same sequences on any cluster, and another seed gives them other neighbours.
     """
-    numbered = pieces.drop("sequence_id", "offset").select(
-        F.struct("*").alias("piece"),
-        *named(size="bigint(greatest(length, 1))", number="monotonically_increasing_id()"),
-    )
+    whole = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
+    size, draw = "bigint(greatest(piece.length, 1))", f"xxhash64({literal(seed)}, string(piece))"
+    drawn = staged(extend(whole, size=size, draw=draw, row="monotonically_increasing_id()"))
 
-    def pack(waiting: DataFrame, together: str) -> DataFrame:
+    def pack(waiting: DataFrame, turn: str) -> DataFrame:
         pools = max(math.ceil(waiting.count() / pool_size), 1)
-        pool = named(pool=f"pmod(xxhash64({together}), {pools})")
-        dealt = waiting.select(*numbered.columns, *pool)
+        dealt = waiting.select("row", "size", "number", *named(pool=f"pmod({turn}, {pools})"))
         schema = f"{dealt.schema.toDDL()}, sequence_id bigint, offset bigint, is_last boolean"
         return map_groups(dealt, "pool", partial(_pack_pools, capacity, rule), schema)
 
-    placed = staged(pack(staged(numbered), "number"))
-    everything = placed.where("NOT is_last").union(pack(placed.where("is_last"), "sequence_id"))
-    return everything.select("piece.*", "sequence_id", "offset")
+    placed = staged(pack(numbered(drawn.drop("piece"), "size", "draw", "row"), "number"))
+    repacked = pack(placed.where("is_last"), "xxhash64(sequence_id)")
+    places = placed.where("NOT is_last").union(repacked)
+    return drawn.join(places, "row").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -6,15 +6,14 @@ messages entered before it. A conversation of ordinary length has its walk built
 longer one, which may be any share of the table, is never gathered: its walk is ranked by joins.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.sql import named
+from ledgersieve.llm.numbering import numbered
 from ledgersieve.sizing import join_side, slice_rows
 from ledgersieve.storage import staged
 
-# Spark's increasing ids hold the partition above this bit, and the row within it below.
-_PARTITION_SHIFT = 33
 _JUMPS_PER_PASS = 2
 
 
@@ -56,7 +55,7 @@ def _within_rows(links: DataFrame) -> DataFrame:
 
 
 def _by_joins(links: DataFrame) -> DataFrame:
-    numbers = _numbered(links, "key")
+    numbers = numbered(links, "key")
     roots = join_side(numbers.groupBy("thread").agg(*named(root="min(number)", size="count(*)")))
     tree = staged(
         numbers.join(roots, "thread")
@@ -77,24 +76,6 @@ def _by_joins(links: DataFrame) -> DataFrame:
     )
 
 
-def _numbered(rows: DataFrame, *order: str) -> DataFrame:
-    """Add ``number``: each row's place in the whole table, from 0. ``order`` must be unique."""
-    ranged = staged(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("number", F.monotonically_increasing_id())
-    ).withColumn("partition", F.shiftright("number", _PARTITION_SHIFT))
-    sizes = ranged.groupBy("partition").agg(*named(rows="count(*)", low="min(number)"))
-    # There is one row per partition here.
-    before = F.sum("rows").over(Window.orderBy("partition")) - F.col("rows")
-    shifts = sizes.select("partition", (before - F.col("low")).alias("shift"))
-    return (
-        ranged.join(F.broadcast(staged(shifts)), "partition")
-        .withColumn("number", F.col("number") + F.col("shift"))
-        .drop("partition", "shift")
-    )
-
-
 def _positions(tree: DataFrame) -> DataFrame:
     """Each step knows the step before it, and pointer jumping counts back to the walk's start."""
     longest = tree.agg(F.max("size")).first()[0]
@@ -114,7 +95,7 @@ def _positions(tree: DataFrame) -> DataFrame:
 
 def _walk(tree: DataFrame) -> DataFrame:
     """Each step, the step before it, and whether it enters a message."""
-    siblings = _numbered(tree, "parent", "message")
+    siblings = numbered(tree, "parent", "message")
     elder = siblings.selectExpr("parent", "number + 1 AS number", "message AS elder")
     youngest = siblings.groupBy("parent").agg(F.max("message").alias("youngest"))
     entering = siblings.join(elder, ["parent", "number"], "left").select(

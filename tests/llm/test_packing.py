@@ -93,6 +93,26 @@ def test_small_pools_waste_next_to_nothing(spark):
     assert placed.select("sequence_id").distinct().count() <= sum(lengths) / 256 * 1.01
 
 
+def test_the_rows_and_the_seed_alone_decide_the_packing(spark, tight):
+    rows = [*enumerate(some_lengths(900, 64).tolist()), *[(None, 9)] * 450, (9, None)]
+
+    def packing(session, given, partitions, seed=0):
+        pieces = table(session, "doc_id bigint, length bigint", given).repartition(partitions)
+        tagged = pieces.selectExpr("*", "map('any', 'type') AS tags")
+        return set(rows_of(pack_pieces(tagged, Capacity(64), pool_size=99, seed=seed).drop("tags")))
+
+    first, reseeded = packing(spark, rows, 1), packing(spark, rows, 1, seed=1)
+    assert len(first) == len(rows) and first == packing(tight, rows[::-1], 7)
+    layouts = [{(length or 1, *place) for _, length, *place in each} for each in (first, reseeded)]
+    assert reseeded != first and layouts[0] == layouts[1]
+
+
+def test_every_pool_gets_the_partners_of_its_pieces(spark):
+    lengths = [(length,) for length in range(1, 100) if length != 50] * 20
+    placed = pack_pieces(table(spark, "length int", lengths), Capacity(100), pool_size=98)
+    assert placed.where("offset = 0").count() == 49 * 20
+
+
 def test_the_last_sequences_of_the_pools_are_packed_together(spark):
     tiny = table(spark, "length int", [(10,)] * 90 + [(1,)] * 10)
     assert pack_pieces(tiny, Capacity(10), pool_size=20).where("offset = 0").count() == 91
