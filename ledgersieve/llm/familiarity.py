@@ -4,6 +4,7 @@ A classifier's probabilities add up to one over the languages that it knows, so
 text that is in none of them. This measure does not depend on how many languages there are.
 """
 
+import re
 import sys
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ import numpy as np
 _TRIGRAMS = 1 << 24
 # A language's rarest trigrams, up to this share of its text, are taken for typos, keys and junk.
 _NOISE = 0.01
+# An address, link, key or number: a run of visible ASCII with a digit, an at sign or a scheme.
+_IDENTIFIER = re.compile(r"(?<![!-~])[!-~]*?(?:[0-9@]|://)[!-~]*")
 
 
 @dataclass(frozen=True)
@@ -42,19 +45,25 @@ class Spelling:
         """Each whole text's share of usual trigrams over that expected of its language, up to 1.
 
         The share is raised by two standard errors at their largest, which gives short texts the
-        benefit of the doubt. A text without letters, or of a language not learned, has 0.
+        benefit of the doubt. Addresses, links and keys are spelled like no language, so a text is
+        also measured without them, and the better figure counts. A text without letters, or of a
+        language not learned, has 0.
         """
         is_usual = np.zeros(_TRIGRAMS, bool)
         is_usual[self.usual] = True
 
-        def measure(text: str | None, lang: str) -> float:
-            found = is_usual[_trigrams(text or "")]
+        def measure(text: str, lang: str) -> float:
+            found = is_usual[_trigrams(text)]
             if not len(found) or lang not in self.expected:
                 return 0.0
             share = np.count_nonzero(found) / len(found) + len(found) ** -0.5
             return share / max(self.expected[lang], share)
 
-        return np.fromiter(map(measure, texts, langs), float)
+        def at_best(text: str | None, lang: str) -> float:
+            whole = measure(text := text or "", lang)
+            return whole if whole == 1 else max(whole, measure(_IDENTIFIER.sub("", text), lang))
+
+        return np.fromiter(map(at_best, texts, langs), float)
 
 
 def _trigrams(text: str) -> np.ndarray:
