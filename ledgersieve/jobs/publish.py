@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgersieve.functions.clock import day_order
 from ledgersieve.functions.sql import extend, literal
 from ledgersieve.jobs.batch import validate_csv_files
-from ledgersieve.jobs.upkeep import apply_deliveries, days_from
+from ledgersieve.jobs.upkeep import apply_deliveries, dated_days, days_from
 from ledgersieve.operators import amounts, effectiveness, monitoring, profiling, reports
 from ledgersieve.operators.period import ONE_DAY, Period
 from ledgersieve.operators.restatements import restatements, restatements_by_delivery
@@ -72,10 +72,14 @@ def publish_edition(deliveries: DataFrame, output: str, policy: Policy = SHIPPED
     table = apply_deliveries(deliveries, f"{output}/results", policy)
     edition = max(table.notes["deliveries"], key=day_order, default=None)
     folder = f"{output}/editions/{edition}"
+
+    def results_in(period: Period) -> DataFrame:
+        return typed_results(table.read(days_from(table, period.first_day)))
+
     if edition and not is_complete(spark, f"{folder}/digest"):
         counts = _current_counts(table, f"{output}/daily_counts")
-        recent = table.read(days_from(table, Period.up_to_latest(counts).first_day))
-        digest = report_digest(_write_reports(typed_results(recent), folder, counts))
+        week = Period.up_to_latest(counts.read(dated_days(counts)[-1:]))
+        digest = report_digest(_write_reports(counts.read(), folder, "weight", week, results_in))
         save_table(digest.selectExpr(f"DATE '{edition}' AS edition", "*"), f"{folder}/digest")
 
 
@@ -211,29 +215,38 @@ def run_end_to_end(
 
 
 def _write_reports(
-    results: DataFrame, output: str, counts: DataFrame | None = None
+    history: DataFrame,
+    output: str,
+    weight: str = "1",
+    week: Period | None = None,
+    results_in: Callable[[Period], DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
-    """Given the ``outcome_counts`` of all history, ``results`` need only hold its last week."""
-    history, weight = (results, "1") if counts is None else (counts, "weight")
-    week = Period.up_to_latest(history)
+    """Write the four reports on a ``history`` of results, whose last ``week`` may be known.
+
+    The history may also be ``outcome_counts`` with their ``weight``. The two reports on a period
+    then read ``results_in`` that period.
+    """
+    week = week or Period.up_to_latest(history)
+    last_day = week.last(ONE_DAY)
+    of_week, of_day = map(results_in, (week, last_day)) if results_in else (history, history)
     return _write_all(
-        results.sparkSession,
+        history.sparkSession,
         output,
-        top_rejected_accounts=lambda: reports.top_rejected_accounts(results, week),
+        top_rejected_accounts=lambda: reports.top_rejected_accounts(of_week, week),
         rejection_rate_long=lambda: reports.rejection_rates(history, weight),
         top_rule_by_country=lambda: reports.top_rule_by_country(history, weight),
-        review_burst_alert=lambda: reports.review_burst_alert(results, week.last(ONE_DAY)),
+        review_burst_alert=lambda: reports.review_burst_alert(of_day, last_day),
     )
 
 
-def _current_counts(results: DailyTable, path: str) -> DataFrame:
+def _current_counts(results: DailyTable, path: str) -> DailyTable:
     """The stored counts of every day, after recounting the days that were written since."""
     counts, written = DailyTable(results.spark, path, "day"), results.times_written()
     counted = counts.notes.get("written", {})
     if stale := [day for day in written if written[day] != counted.get(day)]:
         changed = extend(results.read(stale), day=results.day)
         counts.replace(reports.outcome_counts(changed, "day"), written=written)
-    return counts.read()
+    return counts
 
 
 def _write_all(

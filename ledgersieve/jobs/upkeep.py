@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgersieve.functions import clock
 from ledgersieve.functions.clock import day_order
 from ledgersieve.functions.parsing import is_blank
-from ledgersieve.functions.sql import extend, is_in, literal, named, quoted
+from ledgersieve.functions.sql import extend, literal, named, quoted
 from ledgersieve.operators.skew import lookup
 from ledgersieve.operators.validation import validate_alone
 from ledgersieve.operators.versions import validate_as_of
@@ -22,6 +22,7 @@ from ledgersieve.schema import ARRIVAL_ORDER, RESULT_COLUMNS
 from ledgersieve.sources.daily_table import DailyTable
 from ledgersieve.sources.policies import version_as_json, version_from_json
 from ledgersieve.sources.results import saved_form
+from ledgersieve.storage import freeing_stages, staged
 
 _TX_DATE = clock.utc_date("timestamp")
 _STORED_TOTAL = "daily_accumulated_usd"
@@ -110,19 +111,26 @@ def merge_results(
     even read. ``order`` names unique columns, along which a hot account is spread.
     """
     rows, kept = new, None
-    if days := table.touched_by(new):
-        arrived = new.where(is_in(table.day, days)).where("tx_date IS NOT NULL")
-        touched = extend(arrived.select(*_ACCOUNT_DAY).distinct(), __touched="true")
-        stored = lookup(table.read(days), touched, _ACCOUNT_DAY, order, "left")
-        kept = stored.where("__touched IS NULL").drop("__touched")
-        rows = new.union(stored.where("__touched").select(*map(quoted, new.columns)))
-    table.replace(judge(rows), kept, **notes)
+    with freeing_stages():
+        days, arrived = table.touched_by(new, _ACCOUNT_DAY)
+        if days:
+            touched = extend(arrived.where("tx_date IS NOT NULL"), __touched="true")
+            stored = lookup(table.read(days), touched, _ACCOUNT_DAY, order, "left")
+            kept = stored.where("__touched IS NULL").drop("__touched")
+            # Judging takes up to three passes, each of which would read and join the whole days.
+            revised = staged(stored.where("__touched").select(*map(quoted, new.columns)))
+            rows = new.union(revised)
+        table.replace(judge(rows), kept, **notes)
+
+
+def dated_days(table: DailyTable) -> list[str]:
+    """The days of a results table whose rows have a timestamp, oldest first."""
+    return sorted((day for day in table.days if not day.startswith(_UNDATED)), key=day_order)
 
 
 def days_from(table: DailyTable, first_day: tuple[int, ...]) -> list[str]:
     """The days of a results table from this one on, which is in the form of ``day_order``."""
-    dated = (day for day in table.days if not day.startswith(_UNDATED))
-    return [day for day in dated if day_order(day) >= first_day]
+    return [day for day in dated_days(table) if day_order(day) >= first_day]
 
 
 def backfill(spark: SparkSession, path: str, version: PolicyVersion) -> DailyTable:

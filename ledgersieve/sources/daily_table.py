@@ -10,16 +10,16 @@ folders atomically. Nothing is deleted: replaced days move to ``_replaced``.
 """
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgersieve.functions.sql import extend
+from ledgersieve.functions.sql import extend, is_in
 from ledgersieve.sizing import clustered
-from ledgersieve.storage import Location, stamped
+from ledgersieve.storage import Location, staged, stamped
 
 FILED_DAY = "filed_day"
 
@@ -55,11 +55,17 @@ class DailyTable:
         """When each day was last written."""
         return {day: (self._root / f"{FILED_DAY}={day}").modified() for day in self.days}
 
-    def touched_by(self, rows: DataFrame) -> list[str]:
-        """The existing days under which some of ``rows`` would be filed."""
-        if not (days := set(self.days)):
-            return []
-        return [day for (day,) in rows.selectExpr(self.day).distinct().collect() if day in days]
+    def touched_by(self, rows: DataFrame, keys: Sequence[str]) -> tuple[list[str], DataFrame]:
+        """The existing days under which some of ``rows`` would be filed, and those rows' ``keys``.
+
+        One pass over ``rows`` finds both. A key comes once for each day that it touches.
+        """
+        if not (days := self.days):
+            return [], rows.select(*keys).limit(0)
+        landing = extend(rows, **{FILED_DAY: self.day}).where(is_in(FILED_DAY, days))
+        found = staged(landing.select(FILED_DAY, *keys).distinct())
+        touched = [day for (day,) in found.select(FILED_DAY).distinct().collect()]
+        return touched, found.drop(FILED_DAY)
 
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given days, or of all."""

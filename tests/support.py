@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 from ledgersieve.schema import FIELD_TYPES
@@ -69,6 +70,18 @@ def text_transactions(spark, *changes: dict) -> DataFrame:
     return frame(spark, SCHEMAS["raw_transactions"], rows)
 
 
+def watched(df: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter that every pass over them adds their number to."""
+    seen = df.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    return df.mapInArrow(counted, df.schema), seen
+
+
 def values(df: DataFrame, *columns: str, by: str = "ingest_seq") -> list:
     """The given columns in order of ``by``: plain values for one column, else tuples."""
     rows = rows_of(df.orderBy(by).select(*columns))

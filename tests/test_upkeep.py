@@ -9,9 +9,9 @@ from ledgersieve.functions.sql import extend
 from ledgersieve.jobs import publish, upkeep
 from ledgersieve.session import RECOMMENDED, session_with
 from ledgersieve.sources.daily_table import DailyTable
-from ledgersieve.sources.results import typed_results
+from ledgersieve.sources.results import saved_form, typed_results
 from ledgersieve.streaming import accounts, alerts, batches, daily_limit, drop_folder
-from tests.support import CLEAN, assert_same_rows, rows_of, transactions, values
+from tests.support import CLEAN, assert_same_rows, rows_of, transactions, values, watched
 
 NEXT_DAY = CLEAN["timestamp"].date() + timedelta(days=1)
 
@@ -70,6 +70,68 @@ def test_an_edition_reads_only_the_last_week_and_the_changed_days(spark, tmp_pat
     assert values(rates, "n", "figure", by="edition") == [(4, 0.0), (5, 20.0)]
 
 
+def test_an_edition_finds_its_periods_from_the_last_days_alone(spark, tmp_path, monkeypatch):
+    rows = ({"timestamp": CLEAN["timestamp"] - timedelta(days=n)} for n in (0, 1, 2, 5, 20))
+    anchored, alerted = [], []
+    latest, alert = publish.Period.up_to_latest, publish.reports.review_burst_alert
+
+    def spy_latest(df):
+        anchored.append(df.count())
+        return latest(df)
+
+    def spy_alert(df, period):
+        alerted.append(df.count())
+        return alert(df, period)
+
+    monkeypatch.setattr(publish.Period, "up_to_latest", spy_latest)
+    monkeypatch.setattr(publish.reports, "review_burst_alert", spy_alert)
+    publish.publish_edition(transactions(spark, *rows), str(tmp_path))
+    assert (anchored, alerted) == ([1], [2])
+
+
+def test_an_update_repeats_no_pass_over_new_or_stored_rows(cramped, tmp_path, monkeypatch):
+    history = transactions(cramped, *[{}] * 40, *[{"load_date": NEXT_DAY}] * 20)
+    first, second = upkeep.in_runs(history, 2)
+    upkeep.apply_deliveries(first, str(tmp_path))
+    stored, stored_seen = watched(DailyTable(cramped, str(tmp_path)).read())
+    new, new_seen = watched(cramped.createDataFrame(second.toArrow(), second.schema))
+    monkeypatch.setattr(DailyTable, "read", lambda table, days: stored)
+    upkeep.apply_deliveries(new, str(tmp_path))
+    # The fingerprints, the touched days, and three passes to judge a hot account.
+    assert new_seen.value == 5 * 20
+    # One pass for the rows that are revised, and one for those that are kept.
+    assert stored_seen.value == 2 * 40
+
+
+def test_editions_of_odd_rows_equal_the_reports_on_all_rows_so_far(spark, tmp_path):
+    def rows(copies, delivered, hours_ago, **changes):
+        at = None if hours_ago is None else CLEAN["timestamp"] - timedelta(hours=hours_ago)
+        load_date = NEXT_DAY + timedelta(days=delivered)
+        return [{"timestamp": at, "load_date": load_date, "amount": 30_000.0, **changes}] * copies
+
+    in_review = {"country_code": "KP", "amount": 5.0, "account_id": "a-2"}
+    history = transactions(
+        spark,
+        *rows(2, 0, None),
+        *rows(1, 1, 0, account_id=None, transaction_type="DEPOSIT"),
+        *rows(4, 1, 24, **in_review),
+        *rows(1, 1, 25, **in_review),
+        *rows(2, 2, 1, account_id=None, transaction_type="DEPOSIT"),
+        *rows(1, 2, None, account_id=None, amount=None),
+        *rows(1, 2, 7 * 24),
+    )
+    for number, deliveries in enumerate(upkeep.in_runs(history, 3)):
+        publish.publish_edition(deliveries, str(tmp_path / "stored"))
+        edition = f"DATE '{NEXT_DAY + timedelta(days=number)}'"
+        so_far = saved_form(validate(history.where(f"load_date <= {edition}")))
+        wanted = publish.report_digest(publish.publish_reports(so_far, str(tmp_path / "whole")))
+        found = publish.read_editions(spark, str(tmp_path / "stored"))
+        found = found.where(f"edition = {edition}").drop("edition")
+        assert_same_rows(rows_of(found), rows_of(wanted))
+    alerted = found.where("report = 'review_burst_alert'")
+    assert values(alerted, "subject", "n", by="n") == [("a-2", 4)]
+
+
 def test_a_late_row_has_only_its_accounts_day_judged_again(spark, tmp_path, monkeypatch):
     late = {"timestamp": CLEAN["timestamp"] - timedelta(hours=1), "load_date": NEXT_DAY}
     others = ({"account_id": f"other-{i}"} for i in range(50))
