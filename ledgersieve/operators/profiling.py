publish_analysis: hold less per distinct value when profiling columns

Symptom: The exact distinct counts of column_quality took far more task memory than any other step, so they are the first to spill as the input grows.
Evidence: Twelve count(DISTINCT) in one aggregation made Spark keep 13 keys and 13 counters for every distinct value. On 1.5 million transactions that stage peaked at 201 MB a task, and no other step passed 55 MB.
Fix: Turn the cells into rows of column position and value, with one field per type, and count those: four keys and one counter per value, still in one scan and still exact.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1242 -> 961 s, shuffle 3.33 -> 3.46 GB, spill 0.86 -> 0.00 GB, read 3.59 -> 3.59 GB, longest task 33 -> 18 s, peak JVM execution memory of a task 906 -> 436 MB; at 6 GB of input CPU 5580 -> 3913 s, shuffle 20.67 -> 21.44 GB, spill 5.23 -> 0.00 GB, read 22.92 -> 22.93 GB, longest task 53 -> 22 s, peak JVM execution memory of a task 876 -> 738 MB; with hot keys, at 1 GB of input CPU 1258 -> 971 s, shuffle 3.30 -> 3.43 GB, spill 0.91 -> 0.00 GB, read 3.55 -> 3.55 GB, longest task 33 -> 16 s, peak JVM execution memory of a task 906 -> 470 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgersieve.functions import clock, money
 from ledgersieve.functions.ratios import percent_half_even
-from ledgersieve.functions.sql import extend, literal, named, quoted
+from ledgersieve.functions.sql import array_of, extend, literal, named, quoted
 from ledgersieve.schema import FIELDS
 from ledgersieve.sizing import by_sketch_group
 
@@ -18,6 +18,9 @@ _SKETCH_BITS = 14
 
 _TX_DATE = clock.utc_date("timestamp")
 
+# Types that turn into whole numbers without loss, and can thus share a column with those.
+_AS_WHOLE_NUMBER = {"timestamp": "unix_micros", "boolean": "bigint"}
+
 
 def dataset_overview(transactions: DataFrame) -> DataFrame:
     """One row: the number of rows, their time range, and the exact number of accounts."""
@@ -39,21 +42,15 @@ def column_quality(
     Exact counts shuffle every distinct value. Estimates (``exact=False``) shuffle only sketches.
     """
     types = dict(transactions.dtypes)
-    values, counts, distinct, rows = {}, {"n": "count(*)"}, {}, []
+    values, rows = {}, []
     for i, column in enumerate(columns):
         value, name = f"value_{i}", quoted(column)
         # Adding 0 turns -0.0 into 0.0, so that the two count as one value.
         values[value] = f"nanvl({name}, NULL) + 0" if types[column] in ("float", "double") else name
-        counts[f"filled_{i}"] = f"count({value})"
-        distinct[f"distinct_{i}"] = f"count(DISTINCT {value})" if exact else _sketch(value)
         rows.append(f"{literal(column)}, {literal(types[column])}, n - filled_{i}, distinct_{i}")
     stacked = f"stack({len(rows)}, {', '.join(rows)}) AS (column_name, dtype, n_null, n_distinct)"
     cells = transactions.select(*named(**values))
-    counted = (cells if exact else by_sketch_group(cells)).agg(*named(**counts, **distinct))
-    if not exact:
-        sums = {name: f"coalesce(sum({name}), 0)" for name in counts}
-        unions = {name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in distinct}
-        counted = counted.agg(*named(**sums, **unions))
+    counted = _exact_counts(cells) if exact else _estimated_counts(cells)
     per_column = counted.selectExpr("n", stacked)
     share = named(null_pct=percent_half_even("n_null", "n", 2))
     return per_column.select("column_name", "dtype", "n_null", *share, "n_distinct")
@@ -146,6 +143,44 @@ def active_accounts(results: DataFrame) -> DataFrame:
     )
 
 
+def _exact_counts(cells: DataFrame) -> DataFrame:
+    """One row: the number ``n`` of rows, and ``filled_<i>`` and ``distinct_<i>`` for each column.
+
+    With a ``count(DISTINCT)`` per column, Spark would hold a key and a counter of every column for
+    each distinct value. Here a value has its column's place, one field per type and one counter.
+    """
+    as_numbers = {
+        name: f"{_AS_WHOLE_NUMBER[kind]}({name})"
+        for name, kind in cells.dtypes
+        if kind in _AS_WHOLE_NUMBER
+    }
+    cells, places, cases = extend(cells, **as_numbers), range(len(cells.columns)), {}
+    for i, (name, kind) in enumerate(cells.dtypes):
+        cases.setdefault(kind, []).append(f"WHEN {i} THEN {name}")
+    fields = {f"field_{i}": f"CASE place {' '.join(c)} END" for i, c in enumerate(cases.values())}
+    per_value = (
+        extend(cells, place=f"explode({array_of(places)})")
+        .groupBy("place", *named(**fields))
+        .agg(*named(copies="count(*)"))
+    )
+    is_filled = " OR ".join(f"{field} IS NOT NULL" for field in fields)
+    counts = {"n": "coalesce(sum(IF(place = 0, copies, 0)), 0)"}
+    for i in places:
+        counts[f"filled_{i}"] = f"coalesce(sum(IF(place = {i} AND is_filled, copies, 0)), 0)"
+        counts[f"distinct_{i}"] = f"count_if(place = {i} AND is_filled)"
+    return extend(per_value, is_filled=is_filled).agg(*named(**counts))
+
+
+def _estimated_counts(cells: DataFrame) -> DataFrame:
+    """Like ``_exact_counts``, with the distinct values estimated."""
+    counts, distinct = {"n": "count(*)"}, {}
+    for i, value in enumerate(cells.columns):
+        counts[f"filled_{i}"], distinct[f"distinct_{i}"] = f"count({value})", _sketch(value)
+    sums = {name: f"coalesce(sum({name}), 0)" for name in counts}
+    unions = {name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in distinct}
+    return by_sketch_group(cells).agg(*named(**counts, **distinct)).agg(*named(**sums, **unions))
+
+
 def _sketch(value: str) -> str:
     """Hashing first lets the sketch take any type, and empty text, which it would skip."""
     return f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {_SKETCH_BITS})"
