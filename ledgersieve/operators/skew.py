@@ -29,10 +29,13 @@ class Slices:
     """Where to cut the hot groups of ``df``, grouped by ``keys`` and sorted by ``order``.
 
     Finding the cuts takes extra passes over those columns of a large ``df``, so pass a table or a
-    cheap projection of one. Rows that are equal in ``order`` are never separated.
+    cheap projection of one. Rows that are equal in ``order`` are never separated. If the number of
+    rows in the ``largest`` group is known and fits a slice, ``df`` is not read at all.
     """
 
-    def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self, df: DataFrame, keys: Sequence[str], order: Sequence[str], largest: int | None = None
+    ):
         self.keys = list(keys)
         self.order = list(order)
         # Groups are told apart by a hash. A collision only cuts a group that did not need it.
@@ -41,7 +44,8 @@ class Slices:
         self._is_hot = "false"
         self._cuts: Column | None = None
         self._cut_count = 0
-        if not is_small(df):
+        fits = is_small(df) if largest is None else largest <= slice_rows(df.sparkSession)
+        if not fits:
             self._find_cuts(df)
 
     @property
@@ -117,14 +121,20 @@ class Slices:
 
 
 def running_sums(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], /, **terms: str
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    largest: int | None = None,
+    /,
+    **terms: str,
 ) -> DataFrame:
     """Add, for each keyword, the sum of that term over the row's group up to and including the row.
 
     Null keys form groups like any other. ``order`` must be unique within a group, and the terms
-    must not be null. The rows are shuffled once, whether or not a group is hot.
+    must not be null. The rows are shuffled once, whether or not a group is hot. ``Slices``
+    explains ``largest``.
     """
-    slices = Slices(df, keys, order)
+    slices = Slices(df, keys, order, largest)
     within_slice = {name: f"sum({term}) {slices.so_far}" for name, term in terms.items()}
     if not slices.any_hot:
         return extend(df, **within_slice)

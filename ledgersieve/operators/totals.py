@@ -50,28 +50,35 @@ def with_day_total(
 
 
 def with_arrival_total(
-    rows: DataFrame, order: Sequence[str], opening: DataFrame | None = None
+    rows: DataFrame,
+    order: Sequence[str],
+    opening: DataFrame | None = None,
+    busiest: int | None = None,
 ) -> DataFrame:
     """Add ``DAY`` and ``DAY_TOTAL`` in order of arrival, as an online service would see them.
 
     ``opening`` holds what arrived before these rows, in the form of ``account_day_totals``.
+    ``busiest`` is the most rows that one account has here on one day, or without a day, if known.
     """
     terms = _with_terms(rows)
     if opening is None:
-        return _accumulate(terms, (), order)
+        return _accumulate(terms, (), order, busiest)
     # Opening totals enter as rows that sort first, which spares a join on the skewed key.
     brought = {"__units": "total.units", "__millionths": "total.millionths", "__old": "true"}
     brought_forward = opening.select("account_id", *named(**{DAY: "tx_date"}, **brought))
     together = terms.unionByName(brought_forward, allowMissingColumns=True)
-    return _accumulate(together, (), order).where("__old IS NULL").drop("__old")
+    return _accumulate(together, (), order, busiest).where("__old IS NULL").drop("__old")
 
 
-def account_day_totals(transactions: DataFrame) -> DataFrame:
-    """Per account and ``tx_date``: ``n_tx``, the ``total`` as money, and ``last_timestamp``."""
+def account_day_totals(transactions: DataFrame, *, undated: bool = False) -> DataFrame:
+    """Per account and ``tx_date``: ``n_tx``, the ``total`` as money, and ``last_timestamp``.
+
+    With ``undated``, an account's rows without a usable timestamp come under a null ``tx_date``.
+    """
     instant = typed("timestamp")
     return (
         with_typed_values(transactions, ("account_id", "amount", "timestamp"))
-        .where(f"{instant} IS NOT NULL")
+        .where("true" if undated else f"{instant} IS NOT NULL")
         .groupBy("account_id", *named(tx_date=clock.utc_date(instant)))
         .agg(
             *named(
@@ -89,10 +96,15 @@ def _with_terms(rows: DataFrame) -> DataFrame:
 
 
 def _accumulate(
-    terms: DataFrame, within: Sequence[str], order: Sequence[str], **also: str
+    terms: DataFrame,
+    within: Sequence[str],
+    order: Sequence[str],
+    busiest: int | None = None,
+    /,
+    **also: str,
 ) -> DataFrame:
     parts = {"__day_units": "__units", "__day_millionths": "__millionths"}
-    sums = running_sums(terms, [*within, DAY, "account_id"], order, **parts, **also)
+    sums = running_sums(terms, [*within, DAY, "account_id"], order, busiest, **parts, **also)
     alone = money.value_of_parts("__units", "__millionths")
     so_far = money.value_of_parts("__day_units", "__day_millionths")
     totals = extend(sums, **{DAY_TOTAL: f"IF({DAY} IS NULL, {alone}, {so_far})"})

@@ -76,6 +76,7 @@ def validate_in_arrival_order(
     policy: Policy = SHIPPED,
     *,
     opening: DataFrame | None = None,
+    busiest: int | None = None,
     order: Sequence[str] = ARRIVAL_ORDER,
     unreadable: str | None = None,
     reasons: bool = True,
@@ -83,9 +84,10 @@ def validate_in_arrival_order(
     """Judge each transaction against what had arrived of its day, ``daily_accumulated_usd``.
 
     ``opening`` holds the totals of earlier batches, as ``account_day_totals`` returns them.
+    ``busiest``, the most rows that one account has on one day, spares the search for hot accounts.
     """
     chain = RuleChain(policy, transactions)
-    judged = chain.judged(with_arrival_total(chain.screened(), order, opening))
+    judged = chain.judged(with_arrival_total(chain.screened(), order, opening, busiest))
     extras = {"daily_accumulated_usd": DAY_TOTAL}
     return results_of(chain, judged, extras, unreadable=unreadable, reasons=reasons)
 

@@ -48,7 +48,8 @@ def start_service(
         spark, decoded = batch.sparkSession, staged(batch)
 
         def answer() -> DataFrame:
-            judged = staged(_judged(decoded, policy, carry_totals(decoded, output, batch_id)))
+            opening, _ = carry_totals(decoded, output, batch_id)
+            judged = staged(_judged(decoded, policy, opening))
             counts = _carry_reviews(judged.where("status = 'REVIEW'"), output, batch_id)
             counted = judged.drop("timestamp").join(counts, "request_id", "left")
             is_burst = f"(review_tx_24h > {literal(tolerated)}) IS TRUE"
